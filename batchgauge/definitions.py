@@ -22,7 +22,16 @@ _IN_PLACE = re.compile(r"\{\{(\w+)(?: given (\w+))?}}")
 
 def sql_definition(name: str, roots: Sequence[Path] = (PACKAGE,)) -> str:
     """One self-contained statement over the input tables, from the `sql` folders under `roots`."""
-    return _statement(name, {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")})
+    return _statement(name, _files(roots))
+
+
+def defined_names(roots: Sequence[Path] = (PACKAGE,)) -> set[str]:
+    """The queries, and the steps they share, that have a definition."""
+    return set(_files(roots))
+
+
+def _files(roots: Sequence[Path]) -> dict[str, Path]:
+    return {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
 
 
 def _statement(name: str, files: Mapping[str, Path], given: str | None = None) -> str:

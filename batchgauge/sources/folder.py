@@ -41,5 +41,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's modification time, where the file system keeps one."""
+        self._files.setTimes(self._path(name), epoch_millis, -1)
+
     def _path(self, name: str):
         return self._path_type(self._root, name)

@@ -22,9 +22,16 @@ from pyspark.sql import functions as F
 from batchgauge.schemas import ddl
 from batchgauge.sources.folder import Folder
 
+BY_LINE = {"line_id": "line_id"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def by_date(time: str) -> dict[str, str]:
+    """The partitioning by the calendar `date` of a time."""
+    return {"date": f"CAST({time} AS DATE)"}
+
+
 class Table:
     """A table as of the moment it was opened or last written through this object.
 

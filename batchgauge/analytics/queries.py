@@ -20,12 +20,19 @@ from batchgauge.analytics import (
 )
 from batchgauge.operators.batches import sampled_pieces, sensor_cells
 from batchgauge.operators.capability import summarize_batches
-from batchgauge.plans.ingest import read_feed, read_parsed_payloads
-from batchgauge.plans.quality import read_channel_pieces, read_samples, read_steady_pieces
+from batchgauge.plans.inputs import (
+    read_batches,
+    read_channel_pieces,
+    read_feed,
+    read_parsed_payloads,
+    read_records,
+    read_samples,
+    read_steady_pieces,
+)
 from batchgauge.schemas import CHANNELS
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.sources.feed import place_readings, settle_redeliveries
-from batchgauge.sources.plant import read_batches, read_records, read_table
+from batchgauge.sources.plant import read_table
 
 
 def report_long_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from batchgauge.operators.intervals import IntervalIndex
 from batchgauge.operators.ordered import Series, collapse_runs, keep_first, number_runs
 from batchgauge.operators.standards import ANCHOR_SECOND, HAS_TARGET, IS_COMPLETE, anchor_candidates
 from batchgauge.schemas import STATIONS
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 
 
 def explain_matches(samples: DataFrame, records: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def explain_matches(samples: DataFrame, records: DataFrame) -> DataFrame:
         .where(f"getbit(seconds, pmod(second, {MINUTE})) = 1")
         .selectExpr(*anchor, "shown", "true AS is_sampled")
     )
-    archived = samples.select("line_id").distinct().selectExpr("line_id", "true AS is_archived")
+    archived = lookup_table(samples.select("line_id").distinct().selectExpr("line_id", "true AS is_archived"))
     winners = anchor_candidates(records).selectExpr("station", "record.id", "true AS is_winner")
 
     verdict = f"""CASE

@@ -11,9 +11,9 @@ from batchgauge.functions.signals import is_running
 from batchgauge.functions.sql import choose, double, fan_out, named
 from batchgauge.operators.batches import STATION
 from batchgauge.operators.ordered import Series, collapse_runs, next_second_within, number_runs, previous, scan
-from batchgauge.operators.presence import cell_of, last_offset, merge_cells, moments
+from batchgauge.operators.presence import cell_of, merge_cells, moments, stretches
 from batchgauge.schemas import CHANNELS, STATION_SPEED, STATIONS
-from batchgauge.session import broadcast_if_small, materialize
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 # Rows further apart than this many seconds belong to different recordings.
@@ -34,15 +34,13 @@ def stops(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> Data
         END"""
         for station in STATIONS
     }
-    cells = merge_cells(
-        samples.select("*", *named(second=epoch_second("dt"))).select(
-            "line_id", "front_norm_name", "behind_norm_name", *named(**causes, **cell_of("second", MINUTE))
-        )
-    )
-    stations = ({"station": f"'{name}'", "cause": f"{name}_cause", "spec": f"{name}_norm_name"} for name in STATIONS)
-    timeline = moments(cells.select("line_id", "cell", "seconds", fan_out(stations)), STATION, MINUTE)
+    labels = {**causes, **{f"{station}_spec": f"{station}_norm_name" for station in STATIONS}}
+    timed = samples.select("*", *named(second=epoch_second("dt")))
+    cells = merge_cells(timed.select("line_id", *named(**labels, **cell_of("second", MINUTE))))
+    stations = ({"station": f"'{name}'", "cause": f"{name}_cause", "spec": f"{name}_spec"} for name in STATIONS)
+    stacked = stretches(cells, list(labels), MINUTE, LONGEST_GAP).select("*", fan_out(stations))
     numbered = number_runs(
-        materialize(timeline.select("*", *named(last_second=f"second + {last_offset('seconds')}"))),
+        materialize(moments(stacked, STATION, MINUTE).drop("cells", *labels)),
         Series(STATION, ["second"], "block"),
         "episode",
         state="struct(cause IS NULL AS running, second, last_second)",
@@ -55,7 +53,7 @@ def stops(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> Data
         "second",
         opening="min(struct(second, cause, spec))",
         last_second="max(last_second)",
-        row_count="sum(bit_count(seconds))",
+        row_count="sum(row_count)",
     )
     resumed = f"CASE WHEN next_start - last_second <= {LONGEST_GAP} THEN next_start END"
     return episodes.where("opening.cause IS NOT NULL").select(
@@ -130,7 +128,7 @@ def frozen_spans(samples: DataFrame) -> DataFrame:
         .distinct()
     )
     rows = (
-        timed.join(broadcast_if_small(materialize(suspects)), ["line_id", "minute"])
+        timed.join(lookup_table(suspects), ["line_id", "minute"])
         .select(
             "line_id",
             "channel",

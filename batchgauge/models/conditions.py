@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.clock import floor_to
 from batchgauge.functions.sql import choose, named
 from batchgauge.operators import batches, capability
-from batchgauge.operators.batches import BATCH, target_in_force
+from batchgauge.operators.batches import BATCH
 from batchgauge.schemas import SPEEDS, STATION_SPEED
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -46,7 +46,7 @@ def batch_conditions(samples: DataFrame, records: DataFrame, settings: ReportSet
             speed_swings=f"coalesce(try_divide(stddev_pop({speed}), abs(avg({speed}))), 0)",
             stops=f"1 - count(*) / (({last} - {first}) / {settings.bucket_seconds} + 1)",
             manual_control="count_if(NOT control) / count(*)",
-            missing_target=f"1 - count({target_in_force('id')}) / count(*)",
+            missing_target="1 - count(target) / count(*)",
         )
     )
     return materialize(outcomes.join(conditions, list(BATCH)))

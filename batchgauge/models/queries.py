@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgauge.models import anomalies, causes, early_warning, regimes, soft_sensor, speeds
 from batchgauge.models.conditions import batch_conditions
 from batchgauge.models.storage import next_model_path
-from batchgauge.plans.quality import read_samples
+from batchgauge.plans.inputs import read_batches, read_records, read_samples
 from batchgauge.session import output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
-from batchgauge.sources.plant import read_batches, read_records
 from batchgauge.sources.table import Table
 
 

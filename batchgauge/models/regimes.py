@@ -22,16 +22,21 @@ def cluster_regimes(batches: DataFrame, centres: Table, regimes: int = 4, seed:
     size and mean, in original units, in `centres`.
     """
     rows = materialize(batches.where(all_present(*FEATURES)).select("pk", "line_id", *FEATURES))
-    count, *moments = rows.selectExpr(
-        "count(*)", *(f"struct(avg({name}) AS mean, {spread('stddev_pop', name)} AS sigma)" for name in FEATURES)
+    moments = rows.select(
+        *named(**{name: f"struct(avg({name}) AS mean, {spread('stddev_pop', name)} AS sigma)" for name in FEATURES})
     ).first()
-    scales = {name: double(1 / moment.sigma if moment.sigma else 0) for name, moment in zip(FEATURES, moments, strict=True)}
-
-    if count:
-        scaled = (f"({name} - {double(moment.mean)}) * {scales[name]}" for name, moment in zip(FEATURES, moments, strict=True))
-        vectors = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-        model = KMeans(k=regimes, seed=seed, tol=0.005, maxIter=100, predictionCol="regime").fit(vectors)
-        assigned = model.transform(vectors)
+    scales = {name: double(1 / moments[name].sigma if moments[name].sigma else 0) for name in FEATURES}
+    scaled = (f"({name} - {double(moments[name].mean or 0)}) * {scale}" for name, scale in scales.items())
+    features = array_to_vector(F.expr(f"array({', '.join(scaled)})"))
+
+    points = materialize(rows.groupBy(*FEATURES).count())
+    point_count = points.count()
+    if point_count > 1:
+        # Spark's default seeding fails if it happens to draw fewer points than clusters, as it can from few points.
+        seeding = "k-means||" if point_count >= 25 * regimes else "random"
+        kmeans = KMeans(k=min(regimes, point_count), initMode=seeding, initSteps=3, seed=seed, tol=0.005, maxIter=100)
+        model = kmeans.setWeightCol("count").setPredictionCol("regime").fit(points.withColumn("features", features))
+        assigned = model.transform(rows.withColumn("features", features))
     else:
         assigned = rows.withColumn("regime", F.lit(0))
 

@@ -3,12 +3,12 @@
 A batch is a run of one spec at one station, and nothing limits its length. The unit of work is therefore the
 piece: the part of a batch that lies in one day, as one row holding that day's samples in an array. A piece has at
 most one sample per bucket of the day, so no row, window or join key grows with a line's history, and later
-shuffles move few compact rows. What a piece must know about the rest of its batch comes from windows over one
-short summary per piece.
+shuffles move few compact rows. Only a day's first and last piece can belong to a longer batch, so what pieces
+must know of each other comes from a window over two short summaries per day.
 
 Columns of a piece:
     line_id, station, batch, spec: The batch, numbered from 1 per line and station.
-    first_second, last_second, row_count: The piece's sensor rows, idle ones included.
+    block, first_second: The piece's day, and its first sensor row.
     samples: Structs of `second` and the sampled values, in time order.
     samples_before, batch_samples: How many samples earlier pieces hold, and the whole batch.
     next_sample: The first sample after this piece in the same batch.
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import MINUTE, epoch_second
 from batchgauge.functions.signals import clean_spec, is_running
-from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, choose, named, over
-from batchgauge.operators.ordered import Series, number_runs
-from batchgauge.operators.presence import cell_of, cell_width, last_offset, merge_cells, moments
+from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, choose, fan_out, named, over, record
+from batchgauge.operators.presence import cell_of, cell_width, first_offset, merge_cells, moments, stretches
 from batchgauge.operators.standards import anchor_candidates
 from batchgauge.schemas import FLAGS, METRICS, SIDES, SPEEDS, STATIONS
 from batchgauge.session import materialize
@@ -36,7 +35,6 @@ from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 STATION = ("line_id", "station")
 BATCH = (*STATION, "batch")
 PIECE = (*STATION, "first_second")
-PIECES_IN_ORDER = Series(STATION, ["first_second"], "block")
 
 _STATION_DAY = (*STATION, "block")
 _MEASUREMENTS = tuple(f"{metric}_{side}" for metric, side in product(METRICS, SIDES))
@@ -74,14 +72,15 @@ def merge_sensor_cells(cells: DataFrame) -> DataFrame:
 
 def spec_pieces(cells: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The pieces of `spec_cells`, without samples and not yet numbered. Each day stands on its own."""
-    timeline = moments(_by_station(cells, settings), STATION, MINUTE)
+    timeline = moments(_by_station(stretches(cells, _labels(cells, settings), MINUTE), settings), STATION, MINUTE)
     before = f"lag(struct(bucket, batch_key)) {over(_STATION_DAY, ['second'])}"
-    return _collapse_days(timeline.select("*", *named(before=before)), running={}, aggregates={})
+    return _collapse_days(_count_along_days(timeline.select("*", *named(before=before))))
 
 
 def number_batches(pieces: DataFrame) -> DataFrame:
-    """Add the `batch` of each piece. Time gaps, midnight and stops do not end a batch; null is a spec like any."""
-    return number_runs(pieces, PIECES_IN_ORDER, "batch", "batch_key")
+    """Add the `batch` of each of the stored or materialized `spec_pieces`."""
+    offsets = _day_edges(pieces).where("run = 1").select(*_STATION_DAY, *named(batches_before="batch - 1"))
+    return pieces.join(offsets, list(_STATION_DAY), "left").selectExpr("*", "batches_before + run AS batch")
 
 
 def sampled_pieces(
@@ -91,18 +90,23 @@ def sampled_pieces(
 
     A bucket whose first row is idle gives no sample, unless `keep_idle` keeps it with `running` false.
     """
-    stacked = _by_station(cells, settings)
-    fields = [column for column in stacked.columns if column in (*_MEASUREMENTS, *SPEEDS, *FLAGS)]
-    opens_bucket = "NOT before.bucket <=> bucket"
-    timeline = _anchor(stacked, records, settings, settings.bucket_seconds)
-    if keep_idle:
-        return _pieces(timeline, opens_bucket, [*fields, "running"])
-    return _pieces(timeline, f"{opens_bucket} AND running", fields)
+    columns, stations = cells.columns, _stations_of(cells)
+    fields = {}
+    for name in (*_MEASUREMENTS, "running"):
+        if own := {station: f"c.{station}_{name}" for station in stations if f"{station}_{name}" in columns}:
+            fields[name] = choose("station", own)
+    fields |= {name: f"c.{name}" for name in SPEEDS if name in columns}
+    fields |= {name: _of_moment_or_cell(name, f"c.{name}") for name in FLAGS if name in columns}
+
+    wanted = "cells" if keep_idle else f"filter(cells, c -> {fields.pop('running')})"
+    timeline = _anchored_timeline(cells, records, settings, settings.bucket_seconds)
+    return _pieces(timeline, f"CASE WHEN NOT before.bucket <=> bucket THEN {wanted} END", fields)
 
 
 def target_pieces(cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Pieces of `spec_cells` whose samples cover every sensor row, as the bits `seconds`."""
-    return _pieces(_anchor(_by_station(cells, settings), records, settings, MINUTE), "true", ["seconds"])
+    seconds = _of_moment_or_cell("seconds", f"shiftright(c.seconds, {first_offset('c.seconds')})")
+    return _pieces(_anchored_timeline(cells, records, settings, MINUTE), "cells", {"seconds": seconds})
 
 
 def trim_edges(pieces: DataFrame, trim_buckets: int | str) -> DataFrame:
@@ -138,36 +142,38 @@ def sample_fields(pieces: DataFrame) -> list[str]:
     return pieces.schema["samples"].dataType.elementType.names
 
 
-def unpack_samples(pieces: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per sample, with its batch, its `sample_no` from 0, and the `record` for `target_in_force`.
-
-    A front sample looks at the latest record anchored at or before it in its batch. A behind batch takes its
-    earliest record for all of its samples.
-    """
-    own_record = "station = 'front' AND sample.records_seen > records_before"
+def unpack_samples(pieces: DataFrame) -> DataFrame:
+    """One row per sample, with its batch, its `sample_no` from 0, and its `target_in_force` as `target`."""
     return (
-        pieces.selectExpr("*", "posexplode(samples) AS (position, sample)")
+        pieces.selectExpr("*", "posexplode_outer(samples) AS (position, sample)")
         .selectExpr(
             *BATCH,
             "spec",
-            *keep,
             "samples_before + position AS sample_no",
-            f"if({own_record}, get(records, CAST(sample.records_seen - records_before - 1 AS INT)), inherited) AS record",
+            f"{target_in_force('sample')} AS target",
             "sample.*",
         )
+        .where("sample_no IS NOT NULL")
         .drop("records_seen")
     )
 
 
-def target_in_force(field: str) -> str:
-    """A field of an unpacked sample's record. Front records expire at their end, and no earlier one returns."""
-    return f"CASE WHEN station = 'behind' OR second <= record.expires THEN record.{field} END"
+def target_in_force(sample: str) -> str:
+    """The record, with `id`, `zl_standard` and `zk_standard`, that applies to a sample of a piece; or null.
+
+    A front sample looks at the latest record anchored at or before it in its batch. That expires at its end, and
+    no earlier one returns. A behind batch takes its earliest record for all of its samples.
+    """
+    own = f"get(records, CAST({sample}.records_seen - records_before - 1 AS INT))"
+    return f"""CASE
+        WHEN station = 'behind' THEN inherited
+        WHEN {sample}.second <= coalesce({own}, inherited).expires THEN coalesce({own}, inherited)
+    END"""
 
 
 def _single_cells(samples: DataFrame, settings: ReportSettings, width: int, values: Mapping[str, str]) -> DataFrame:
-    labels = [f"{station}_{name}" for station in _stations_of(samples) for name in ("norm_name", *settings.split_by)]
     timed = samples.select("*", *named(second=epoch_second("dt")))
-    return timed.select("line_id", *labels, *named(**cell_of("second", width), **values))
+    return timed.select("line_id", *_labels(samples, settings), *named(**cell_of("second", width), **values))
 
 
 def _stations_of(frame: DataFrame) -> list[str]:
@@ -175,47 +181,50 @@ def _stations_of(frame: DataFrame) -> list[str]:
     return [station for station in STATIONS if f"{station}_norm_name" in frame.columns]
 
 
-def _by_station(cells: DataFrame, settings: ReportSettings) -> DataFrame:
-    """One row per cell and station, with that station's columns under names without their prefix."""
-    stations = _stations_of(cells)
-    shared, own = [], {}
-    for column in cells.columns:
-        prefix, _, name = column.partition("_")
-        if prefix in stations:
-            own.setdefault(name, {})[prefix] = column
-        elif prefix not in STATIONS:
-            shared.append(column)
-
-    values = {name: choose("station", columns) for name, columns in own.items()}
-    values["spec"] = clean_spec(values.pop("norm_name"), settings.spec_pattern)
-    batch_key = f"struct(spec, {', '.join(settings.split_by)})" if settings.split_by else "spec"
+def _labels(frame: DataFrame, settings: ReportSettings) -> list[str]:
+    return [f"{station}_{name}" for station in _stations_of(frame) for name in ("norm_name", *settings.split_by)]
+
+
+def _by_station(rows: DataFrame, settings: ReportSettings) -> DataFrame:
+    """One row per stretch and station, with that station's `spec`, and its `batch_key` whose change starts a batch."""
+    stations = _stations_of(rows)
+    spec, *others = (
+        choose("station", {station: f"{station}_{name}" for station in stations})
+        for name in ("norm_name", *settings.split_by)
+    )
     return (
-        cells.withColumn("station", F.explode(F.lit(stations)))
-        .select("station", *shared, *named(**values))
-        .select("*", *named(batch_key=batch_key))
+        rows.select("*", fan_out({"station": f"'{station}'"} for station in stations))
+        .select("*", *named(spec=clean_spec(spec, settings.spec_pattern)))
+        .select("*", *named(batch_key=f"struct(spec, {', '.join(others)})" if others else "spec"))
     )
 
 
-def _anchor(stacked: DataFrame, records: DataFrame, settings: ReportSettings, bucket_seconds: int) -> DataFrame:
-    """Sensor moments with the `anchored` record, if any, and the moment `before` on the same day.
+def _anchored_timeline(
+    cells: DataFrame, records: DataFrame, settings: ReportSettings, bucket_seconds: int
+) -> DataFrame:
+    """Each station's `moments` with the `anchored` record, if any, and the moment `before` on the same day.
 
-    Records join the cells as rows, so they need no shuffle of their own. Their presence splits a bucket into
-    seconds, and sorting puts a record directly before the sensor row with its second and spec.
+    Records travel among the cells, so no join shuffles these again. A record's presence splits its bucket into
+    seconds, and sorting puts it directly before the sensor row with its second and spec.
     """
     candidates = anchor_candidates(records, settings.spec_pattern).select(
-        *STATION, "spec", "record", *named(**cell_of("second", cell_width(bucket_seconds)))
+        "line_id", *named(candidate="struct(station, spec, record)", **cell_of("second", cell_width(bucket_seconds)))
+    )
+    together = cells.unionByName(candidates, allowMissingColumns=True)
+    stacked = (
+        _by_station(stretches(together, [*_labels(cells, settings), "candidate"], bucket_seconds), settings)
+        .where("candidate IS NULL OR candidate.station = station")
+        .withColumns({"spec": F.expr("coalesce(candidate.spec, spec)"), "is_sensor": F.expr("candidate IS NULL")})
     )
-    flags = [column for column in stacked.columns if column in FLAGS]
-    timeline = moments(stacked.unionByName(candidates, allowMissingColumns=True), STATION, bucket_seconds, flags)
 
     in_order = over(_STATION_DAY, ["second", "spec", "is_sensor"])
     matches = f"lag(second) {in_order} = second AND lag(spec) {in_order} = spec"
     return (
-        timeline.select("*", *named(is_sensor="record IS NULL"))
+        moments(stacked, STATION, bucket_seconds, any_of=[flag for flag in FLAGS if flag in cells.columns])
         .select(
             "*",
             *named(
-                anchored=f"CASE WHEN {matches} THEN lag(record) {in_order} END",
+                anchored=f"CASE WHEN {matches} THEN lag(candidate.record) {in_order} END",
                 before=f"lag(CASE WHEN is_sensor THEN struct(bucket, batch_key) END) IGNORE NULLS {in_order}",
             ),
         )
@@ -223,62 +232,97 @@ def _anchor(stacked: DataFrame, records: DataFrame, settings: ReportSettings, bu
     )
 
 
-def _collapse_days(timeline: DataFrame, running: Mapping[str, str], aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per run of equal `batch_key` within a day. `running` aggregates are counted along that day first."""
+def _count_along_days(timeline: DataFrame, **counters: str) -> DataFrame:
+    """Number the `run`s of equal `batch_key` within each day. Gaps and stops end none; null is a spec like any."""
+    counters["run"] = "count_if(before IS NULL OR NOT before.batch_key <=> batch_key)"
     so_far = over(_STATION_DAY, ["second"], UP_TO_HERE)
-    counters = {"run": "count_if(before IS NULL OR NOT before.batch_key <=> batch_key)", **running}
-    return (
-        timeline.select("*", *named(**{name: f"{aggregate} {so_far}" for name, aggregate in counters.items()}))
-        .groupBy(*_STATION_DAY, "run", "spec", "batch_key")
-        .agg(
-            *named(
-                first_second="min(second)",
-                last_second=f"max(second) + {last_offset('max_by(seconds, second)')}",
-                row_count="sum(bit_count(seconds))",
-                **aggregates,
-            )
+    return timeline.select(
+        "*",
+        *named(**{name: f"{counter} {so_far}" for name, counter in counters.items()}),
+        *named(closes_day=f"lead(second) {over(_STATION_DAY, ['second'])} IS NULL"),
+    )
+
+
+def _collapse_days(counted: DataFrame, **aggregates: str) -> DataFrame:
+    return counted.groupBy(*_STATION_DAY, "run", "spec", "batch_key").agg(
+        *named(
+            first_second="min(second)",
+            last_second="max(last_second)",
+            row_count="sum(row_count)",
+            closes_day="bool_or(closes_day)",
+            **aggregates,
         )
-        .drop("run")
     )
 
 
-def _pieces(timeline: DataFrame, is_sample: str, fields: Sequence[str]) -> DataFrame:
-    sample = f"struct(second, records_seen, {', '.join(fields)})"
+def _of_moment_or_cell(of_moment: str, of_cell: str) -> str:
+    """Only a stretch of one cell can have been split into seconds, and then the moment knows better than the cell."""
+    return f"if(size(cells) = 1, {of_moment}, {of_cell})"
+
+
+def _pieces(timeline: DataFrame, sampled_cells: str, fields: Mapping[str, str]) -> DataFrame:
+    """Pieces with a sample for each cell `c` in the array `sampled_cells` of each moment."""
+    second = _of_moment_or_cell("second", f"c.cell + {first_offset('c.seconds')}")
+    samples = f"transform({sampled_cells}, c -> {record(second=second, records_seen='records_seen', **fields)})"
     pieces = materialize(
         _collapse_days(
-            timeline,
-            running={"records_seen": "count(anchored)"},
-            aggregates={
-                "samples": f"sort_array(collect_list(CASE WHEN {is_sample} THEN {sample} END))",
-                "records": "sort_array(collect_list(anchored))",
-                "records_before": "max(records_seen) - count(anchored)",
-            },
+            _count_along_days(timeline, records_seen="count(anchored)").select("*", *named(samples=samples)),
+            samples="flatten(sort_array(collect_list(samples)))",
+            records="sort_array(collect_list(anchored))",
+            records_before="max(records_seen) - count(anchored)",
+        )
+    )
+    return (
+        pieces.join(_links_between_days(pieces), list(_STATION_DAY), "left")
+        .select("*", *named(link="CASE WHEN run = 1 THEN opening WHEN closes_day THEN closing END"))
+        .select(
+            *PIECE,
+            "block",
+            "spec",
+            "samples",
+            "records",
+            "records_before",
+            *named(
+                batch="batches_before + run",
+                samples_before="coalesce(link.samples_before, 0)",
+                batch_samples="coalesce(link.batch_samples, size(samples))",
+                next_sample="link.next_sample",
+                inherited="coalesce(link.inherited, CASE WHEN station = 'behind' THEN get(records, 0) END)",
+            ),
         )
     )
-    return pieces.drop("batch_key").join(materialize(_place_in_batches(pieces)), list(PIECE))
 
 
-def _place_in_batches(pieces: DataFrame) -> DataFrame:
-    """What each piece needs from the other pieces of its batch."""
-    outlines = pieces.select(
-        *PIECE,
-        "block",
-        "batch_key",
-        *named(
-            sample_count="size(samples)",
-            first_sample="get(samples, 0)",
-            first_record="get(records, 0)",
-            last_record="try_element_at(records, -1)",
-        ),
+def _day_edges(pieces: DataFrame, **details: str) -> DataFrame:
+    """The first and last piece of each day, with their `batch`. Those in between are whole batches."""
+    in_order = over(STATION, ["first_second"])
+    goes_on = f"row_number() {in_order} > 1 AND lag(batch_key) {in_order} <=> batch_key"
+    return (
+        pieces.where("run = 1 OR closes_day")
+        .select(*PIECE, "block", "run", "batch_key", *named(**details))
+        .select("*", *named(opened=f"CASE WHEN run > 1 THEN run - 1 WHEN {goes_on} THEN 0 ELSE 1 END"))
+        .select("*", *named(batch=f"sum(opened) {over(STATION, ['first_second'], UP_TO_HERE)}"))
     )
-    whole, earlier = over(BATCH), over(BATCH, ["block"], BEFORE_HERE)
-    return number_batches(outlines).select(
-        *PIECE,
-        "batch",
-        *named(
-            samples_before=f"coalesce(sum(sample_count) {earlier}, 0)",
-            batch_samples=f"sum(sample_count) {whole}",
-            next_sample=f"lead(first_sample) IGNORE NULLS {over(BATCH, ['block'])}",
-            inherited=f"if(station = 'front', last(last_record, true) {earlier}, min(first_record) {whole})",
-        ),
+
+
+def _links_between_days(pieces: DataFrame) -> DataFrame:
+    """Per station and day, what its `opening` and `closing` piece need from the other pieces of their batches."""
+    edges = _day_edges(
+        pieces,
+        sample_count="size(samples)",
+        first_sample="get(samples, 0)",
+        first_record="get(records, 0)",
+        last_record="try_element_at(records, -1)",
+    )
+    whole, earlier = over(BATCH, ["block"], WHOLE), over(BATCH, ["block"], BEFORE_HERE)
+    link = record(
+        samples_before=f"sum(sample_count) {earlier}",
+        batch_samples=f"sum(sample_count) {whole}",
+        next_sample=f"lead(first_sample) IGNORE NULLS {over(BATCH, ['block'])}",
+        inherited=f"if(station = 'front', last(last_record, true) {earlier}, min(first_record) {whole})",
+    )
+    return (
+        edges.select("*", *named(link=link))
+        .groupBy(*_STATION_DAY)
+        .agg(*named(batches_before="min(batch) - 1", opening="min_by(link, run)", closing="max_by(link, run)"))
     )

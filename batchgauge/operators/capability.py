@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from batchgauge.functions import quality
 from batchgauge.functions.clock import wall_clock
 from batchgauge.functions.numbers import spread
-from batchgauge.functions.sql import choose, fan_out, named, over
+from batchgauge.functions.sql import choose, fan_out, named, over, record
 from batchgauge.operators.batches import BATCH, PIECE, sample_fields, target_in_force, unpack_samples
 from batchgauge.schemas import METRICS, SIDES, STATIONS
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -30,32 +30,39 @@ def measured_channels(columns: Sequence[str]) -> list[str]:
 
 
 def resolve_standards(pieces: DataFrame, channels: Sequence[str], keys: Sequence[str] = BATCH) -> DataFrame:
-    """One short row per piece, with `zl_standard` and `zk_standard`: the targets of its whole batch.
+    """Add `zl_standard` and `zk_standard` to each piece: the targets of its whole batch.
 
     A batch's standard is the mean of its samples' targets. Samples without one count with the batch's own level,
     the plain mean of its sides' raw means, so a partly covered batch gets a blend.
     """
-    batch = over(keys)
-    sums, standards = {"sample_count": "count(*)"}, {}
-    for metric in _metrics_of(channels):
-        sides = [f"{metric}_{side}" for side in SIDES if f"{metric}_{side}" in sample_fields(pieces)]
-        for name, value in {metric: target_in_force(f"{metric}_standard"), **{side: side for side in sides}}.items():
-            sums[f"{name}_sum"], sums[f"{name}_count"] = f"sum({value})", f"count({value})"
+    metrics = _metrics_of(channels)
+    series = {
+        **{metric: f"targets.{metric}_standard" for metric in metrics},
+        **{name: f"samples.{name}" for name in sorted({channel.partition("_")[2] for channel in channels})},
+    }
+    sums = {}
+    for name, values in series.items():
+        sums[f"{name}_sum"] = f"aggregate({values}, 0D, (total, x) -> total + coalesce(x, 0))"
+        sums[f"{name}_count"] = f"size(array_compact({values}))"
+    summed = pieces.select("*", *named(targets=f"transform(samples, s -> {target_in_force('s')})")).select("*", *named(**sums))
+
+    piece = [*PIECE, *(key for key in keys if key not in BATCH)]
+    longer_batches = summed.where("batch_samples > size(samples)").select(
+        *piece, *named(whole=record(**{name: f"sum({name}) {over(keys)}" for name in sums}))
+    )
 
+    standards = {}
+    for metric in metrics:
         levels = {}
         for station in STATIONS:
-            own = [side for side in sides if f"{station}_{side}" in channels]
-            means = [f"sum({side}_sum) {batch} / nullif(sum({side}_count) {batch}, 0)" for side in own]
-            levels[station] = f"({' + '.join(means)}) / {len(own)}" if own else "NULL"
-        standards[f"{metric}_standard"] = _blend(
-            target_sum=f"sum({metric}_sum) {batch}",
-            covered=f"sum({metric}_count) {batch}",
-            total=f"sum(sample_count) {batch}",
-            level=choose("station", levels),
-        )
-
-    samples = unpack_samples(pieces, keep=[*(key for key in keys if key not in BATCH), "first_second"])
-    return samples.groupBy(*keys, "first_second").agg(*named(**sums)).select(*keys, "first_second", *named(**standards))
+            if sides := [f"{metric}_{side}" for side in SIDES if f"{station}_{metric}_{side}" in channels]:
+                levels[station] = f"({' + '.join(f'try_divide({side}_sum, {side}_count)' for side in sides)}) / {len(sides)}"
+        standards[f"{metric}_standard"] = _blend(f"{metric}_sum", f"{metric}_count", "batch_samples", choose("station", levels))
+    return (
+        summed.join(longer_batches, piece, "left")
+        .select(*pieces.columns, *named(**{name: f"coalesce(whole.{name}, {name})" for name in sums}))
+        .select(*pieces.columns, *named(**standards))
+    )
 
 
 def batch_limits(pieces: DataFrame, channels: Sequence[str], settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
@@ -64,7 +71,7 @@ def batch_limits(pieces: DataFrame, channels: Sequence[str], settings: ReportSet
     metrics = ({"metric": f"'{metric}'", "standard": f"{metric}_standard"} for metric in _metrics_of(channels))
     return (
         resolve_standards(pieces, channels)
-        .dropDuplicates(list(BATCH))
+        .where("samples_before = 0")
         .select(*BATCH, fan_out(metrics))
         .where(_is_one_of("concat(station, '_', metric)", sorted(gauges)))
         .select("*", *named(**_limits(channels, settings)))
@@ -78,8 +85,6 @@ def channel_pieces(
 
     `sample_seconds`, `controls` and `readings` are parallel arrays, and `next_reading` follows the last one.
     """
-    variants = [key for key in keys if key not in BATCH]
-    standards = resolve_standards(pieces, channels, keys).drop("batch")
     measurements = sorted({tuple(channel.split("_")[1:]) for channel in channels})
     columns = (
         {
@@ -92,7 +97,7 @@ def channel_pieces(
         for metric, side in measurements
     )
     return (
-        pieces.join(standards, [*PIECE, *variants])
+        resolve_standards(pieces, channels, keys)
         .select(
             *keys,
             "spec",

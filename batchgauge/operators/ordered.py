@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import DAY, floor_to
-from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, named, over
+from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, named, over
 from batchgauge.session import materialize
 
 
@@ -62,9 +62,6 @@ class Fold:
     block_frame: str = BEFORE_HERE
 
 
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
 def running_sum(value: str) -> Fold:
     """The sum up to and including each row."""
     return Fold(value, "sum({value})", "sum({value}) {window}", "coalesce({local}, 0) + coalesce({carried}, 0)")
@@ -72,12 +69,12 @@ def running_sum(value: str) -> Fold:
 
 def series_sum(value: str) -> Fold:
     """The sum over the whole series."""
-    return Fold(value, "sum({value})", "sum({value}) {window}", "{carried}", block_frame=_WHOLE)
+    return Fold(value, "sum({value})", "sum({value}) {window}", "{carried}", block_frame=WHOLE)
 
 
 def series_max(value: str) -> Fold:
     """The greatest value of the whole series."""
-    return Fold(value, "max({value})", "max({value}) {window}", "{carried}", block_frame=_WHOLE)
+    return Fold(value, "max({value})", "max({value}) {window}", "{carried}", block_frame=WHOLE)
 
 
 def running_max(value: str) -> Fold:
@@ -120,7 +117,7 @@ def recent(items: str, count: int) -> Fold:
     )
 
 
-def scan(rows: DataFrame, series: Series, **folds: Fold) -> DataFrame:
+def scan(rows: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:
     """Add or replace one column per fold, each computed along the whole series."""
     blocks = [*series.keys, "_block"]
     summaries, carries, results = {}, {}, {}
@@ -176,7 +173,7 @@ def number_runs(
     return numbered.drop("_block", "_state", "_joins", "_run", "_offset")
 
 
-def collapse_runs(numbered: DataFrame, keys: Sequence[str], run: str, start: str, **aggregates: str) -> DataFrame:
+def collapse_runs(numbered: DataFrame, keys: Sequence[str], run: str, start: str, /, **aggregates: str) -> DataFrame:
     """One row per run of `number_runs`, with plain `aggregates` and `next_start`, the least `start` of the next run."""
     own = {name: f"{aggregate} FILTER (WHERE _back = 0)" for name, aggregate in aggregates.items()}
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import DAY, MINUTE, floor_to
-from batchgauge.functions.sql import named, over
+from batchgauge.functions.sql import UP_TO_HERE, named, over
 
 
 def cell_width(bucket_seconds: int) -> int:
@@ -52,34 +52,73 @@ def merge_cells(cells: DataFrame, first_of: Sequence[str] = (), any_of: Sequence
     )
 
 
-def moments(cells: DataFrame, keys: Sequence[str], bucket_seconds: int, any_of: Sequence[str] = ()) -> DataFrame:
-    """Turn cells into rows that can be put in time order.
+def stretches(
+    cells: DataFrame, labels: Sequence[str], bucket_seconds: int, longest_gap: int | None = None
+) -> DataFrame:
+    """Gather a line's consecutive cells into one row for as long as nothing happens.
 
-    A cell that has its bucket to itself stays one row. Cells that share a bucket may interleave, so they are
-    split into single seconds. Each row has its first epoch `second`, the bits `seconds` counted from there, and
-    the `block` of about a day by which the result is partitioned. Flags in `any_of` cover the whole bucket.
+    A stretch ends when a label changes, after more than `longest_gap` seconds without a row, and with its `block`
+    of about a day, by which the result is partitioned. A cell that shares its bucket with another is a stretch of
+    its own. `cells` holds the cells' other columns in time order, and `last_second` and `row_count` sum them up.
     """
     block_seconds = bucket_seconds * max(1, DAY // bucket_seconds)
-    same_bucket = over([*keys, "block", "bucket"])
-    first = first_offset("seconds")
+    day = ["line_id", "block"]
+    in_order = over(day, ["cell"])
+    labelled = f"struct({', '.join(labels)})"
+    last_second = f"cell + {last_offset('seconds')}"
+    breaks = [
+        f"NOT lag({labelled}) {in_order} <=> {labelled}",
+        f"lead(bucket) {in_order} = bucket",
+        f"lag(bucket) {in_order} IN (bucket, lag(bucket, 2) {in_order})",
+    ]
+    if longest_gap is not None:
+        breaks.append(f"cell + {first_offset('seconds')} - lag({last_second}) {in_order} > {longest_gap}")
+
+    content = [column for column in cells.columns if column not in ("line_id", "cell", *labels)]
     return (
         cells.select("*", *named(block=floor_to("cell", block_seconds), bucket=floor_to("cell", bucket_seconds)))
-        .repartition(*keys, "block")
-        .withColumns(
-            {
-                "shared": F.expr(f"count(*) {same_bucket} > 1"),
-                **{column: F.expr(f"bool_or({column}) {same_bucket}") for column in any_of},
-            }
+        .select("*", *named(breaks=" OR ".join(breaks)))
+        .select("*", *named(stretch=f"count_if(breaks) {over(day, ['cell'], UP_TO_HERE)}"))
+        .groupBy(*day, "stretch", *labels)
+        .agg(
+            *named(
+                cells=f"sort_array(collect_list(struct(cell, {', '.join(content)})))",
+                last_second=f"max(cell) + {last_offset('max_by(seconds, cell)')}",
+                row_count="sum(bit_count(seconds))",
+            )
         )
+        .drop("stretch")
+    )
+
+
+def moments(rows: DataFrame, keys: Sequence[str], bucket_seconds: int, any_of: Sequence[str] = ()) -> DataFrame:
+    """Turn `stretches` into rows that never overlap, so that their first epoch `second` puts them in time order.
+
+    Cells that share a bucket may interleave, so these are split into single seconds. `seconds` has the bits of a
+    row's first cell, counted from `second`, and the flags in `any_of` cover that cell's whole bucket.
+    """
+    same_bucket = over([*keys, "block", "bucket"])
+    flags = {flag: f"bool_or(cells[0].{flag}) {same_bucket}" for flag in any_of}
+    first = first_offset("seconds")
+    split = {
+        "second": "cell + shift",
+        "seconds": "if(shared, 1L, shiftright(seconds, shift))",
+        "last_second": "if(shared, cell + shift, last_second)",
+        "row_count": "if(shared, 1, row_count)",
+    }
+    return (
+        rows.selectExpr("*", "cells[0].cell AS cell", "cells[0].seconds AS seconds")
+        .select("*", *named(bucket=floor_to("cell", bucket_seconds)))
+        .select("*", *named(shared=f"count(*) {same_bucket} > 1", **flags))
         .select("*", *named(shift=f"explode(sequence({first}, if(shared, {last_offset('seconds')}, {first})))"))
         .where("getbit(seconds, shift) = 1")
-        .withColumns({"second": F.expr("cell + shift"), "seconds": F.expr("if(shared, 1L, shiftright(seconds, shift))")})
+        .withColumns({name: F.expr(value) for name, value in split.items()})
         .drop("cell", "shared", "shift")
     )
 
 
 def each_second(rows: DataFrame) -> DataFrame:
-    """Expand the rows of `moments` into one row for every second that they stand for."""
+    """Expand rows into one for every bit of `seconds`, which are counted from `second`."""
     return (
         rows.select("*", *named(shift=f"explode(sequence(0, {last_offset('seconds')}))"))
         .where("getbit(seconds, shift) = 1")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import epoch_second, wall_clock
 from batchgauge.functions.sql import named, over
-from batchgauge.operators.merge import ACTION, CHANGES_REPORT
+from batchgauge.operators.merge import CHANGES_REPORT, label_actions
 from batchgauge.operators.recurrence import carry_through
 from batchgauge.operators.report import REPORT_KEY
 from batchgauge.operators.resume import checkpoints
 from batchgauge.schemas import WRITTEN_REPORT
+from batchgauge.session import lookup_table
 
 RUNS_PER_CHUNK = 2**18
 
@@ -28,15 +29,8 @@ def reconcile_runs(staged: DataFrame, stored: DataFrame, runs_per_chunk: int = R
     Each column has its latest non-null value. `inserted_run_id`, `last_run_id` and `update_count` tell the row's
     history. The staged rows are read three times.
     """
-    before_run = _checkpoints_before_runs(staged, stored, runs_per_chunk)
-    first_starts = (
-        staged.join(before_run, _RUN)
-        .groupBy(*before_run.columns)
-        .agg(*named(first_start="min(behind_start_datetime) FILTER (WHERE behind_start_datetime >= checkpoint_start)"))
-    )
     return (
-        staged.join(first_starts, _RUN)
-        .selectExpr("*", f"{ACTION} AS action")
+        label_actions(staged, lookup_table(_checkpoints_before_runs(staged, stored, runs_per_chunk)), _RUN)
         .where(CHANGES_REPORT)
         .groupBy(*REPORT_KEY, "checkpoint_pk")
         .agg(

@@ -32,7 +32,7 @@ def checkpoints(reports: DataFrame) -> DataFrame:
 
 
 def resume_points(
-    lines: DataFrame, tags: DataFrame, reports: DataFrame, settings: ResumeSettings = DEFAULT_RESUME
+    tags: DataFrame, lines: DataFrame, reports: DataFrame, settings: ResumeSettings = DEFAULT_RESUME
 ) -> DataFrame:
     """Each line that has tags, with its checkpoint. It resumes at that batch's start, as the batch may have grown."""
     default_start = plant_time(settings.default_start, settings.plant_zone)

@@ -11,7 +11,8 @@ from batchgauge.functions.signals import VALUE_COLUMNS
 from batchgauge.functions.sql import named
 from batchgauge.operators.dense import densify, heard_hours, pivot_signals
 from batchgauge.operators.resume import ResumeScan
-from batchgauge.session import alongside, materialize, output_folder, spread_out
+from batchgauge.plans.inputs import read_feed, read_parsed_payloads
+from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.sources import feed, payloads
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
@@ -118,14 +119,3 @@ def feed_frame(readings: DataFrame, tags: DataFrame, lines: DataFrame) -> DataFr
     """The sensor frame of raw feed readings."""
     sparse = materialize(pivot_signals(feed.place_readings(readings, tags, lines), "reading_id"))
     return densify(sparse, heard_hours(sparse))
-
-
-def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    """The feed's readings, the tag catalog and the line catalog."""
-    return tuple(read_table(spark, data_dir, name) for name in ("tag_readings", "tag_catalog", "line_catalog"))
-
-
-def read_parsed_payloads(spark: SparkSession, data_dir: str, scan: ResumeScan | None = None) -> DataFrame:
-    """The landed payloads with their verdicts: all, or those that a `scan` needs."""
-    landed = spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
-    return payloads.parse_payloads(scan.payloads(landed) if scan else landed, read_table(spark, data_dir, "line_catalog"))

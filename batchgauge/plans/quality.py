@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import wall_clock
 from batchgauge.functions.sql import named
 from batchgauge.operators import batches, capability, report
-from batchgauge.operators.batches import BATCH, target_in_force
+from batchgauge.operators.batches import BATCH
 from batchgauge.operators.capability import CHANNEL, bucket_start
 from batchgauge.operators.presence import each_second
+from batchgauge.plans.inputs import read_channel_pieces, read_records, read_samples, read_steady_pieces
 from batchgauge.schemas import CHANNELS, FLAGS, SIDE_COUNTS, SPEEDS, STATIONS
 from batchgauge.session import materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
-from batchgauge.sources.plant import read_records, read_table
 from batchgauge.sources.table import Table
 
 
@@ -48,15 +49,16 @@ def batch_runs(spark: SparkSession, data_dir: str, settings: ReportSettings = DE
 def front_standards_attach(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Every sensor row with its front batch and the weight and width targets in force at that second."""
     rows = each_second(batches.unpack_samples(_target_pieces(spark, data_dir, "front", settings)))
-    return rows.select(
+    unexpired = rows.withColumn("target", F.expr("CASE WHEN second <= target.expires THEN target END"))
+    return unexpired.select(
         "line_id",
         *named(
             dt=wall_clock("second"),
             front_batch="batch",
             spec="spec",
-            standard_id=target_in_force("id"),
-            front_zl_standard=target_in_force("zl_standard"),
-            front_zk_standard=target_in_force("zk_standard"),
+            standard_id="target.id",
+            front_zl_standard="target.zl_standard",
+            front_zk_standard="target.zk_standard",
         ),
     )
 
@@ -90,7 +92,7 @@ def resample_ten_seconds(spark: SparkSession, data_dir: str, settings: ReportSet
             f"{station}_batch": "CASE WHEN running THEN batch END",
             f"{station}_norm_name": "spec",
             **{name: name.removeprefix(prefix) for name in CHANNELS if name.startswith(prefix)},
-            **{name: target_in_force(name.removeprefix(prefix)) for name in targets if name.startswith(prefix)},
+            **{name: f"target.{name.removeprefix(prefix)}" for name in targets if name.startswith(prefix)},
         }
 
     front, behind = (
@@ -124,8 +126,8 @@ def trimmed_samples(spark: SparkSession, data_dir: str, settings: ReportSettings
         "zl_mc",
         "zk_op",
         "zk_mc",
-        f"{target_in_force('zl_standard')} AS zl_standard",
-        f"{target_in_force('zk_standard')} AS zk_standard",
+        "target.zl_standard",
+        "target.zk_standard",
         "control",
     )
 
@@ -169,30 +171,6 @@ def batch_alignment(spark: SparkSession, data_dir: str, settings: ReportSettings
     )
 
 
-def read_samples(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
-    """The sensor archive, for both stations or without the columns of the other one."""
-    samples = read_table(spark, data_dir, "sensor_samples")
-    if station is None:
-        return samples
-    others = tuple(f"{other}_" for other in STATIONS if other != station)
-    return samples.drop(*(column for column in samples.columns if column.startswith(others)))
-
-
-def read_steady_pieces(
-    spark: SparkSession, data_dir: str, settings: ReportSettings, station: str | None = None
-) -> DataFrame:
-    """The trimmed pieces of the archive's batches."""
-    return batches.steady_pieces(read_samples(spark, data_dir, station), read_records(spark, data_dir), settings)
-
-
-def read_channel_pieces(
-    spark: SparkSession, data_dir: str, settings: ReportSettings, station: str | None = None
-) -> DataFrame:
-    """The trimmed pieces of the archive's batches by channel, with their limits."""
-    pieces = read_steady_pieces(spark, data_dir, settings, station)
-    return capability.channel_pieces(pieces, [name for name in CHANNELS if name.startswith(station or "")], settings)
-
-
 def _channel_figures(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
     return capability.channel_figures(read_channel_pieces(spark, data_dir, settings), settings)
 

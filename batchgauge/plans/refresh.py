@@ -13,12 +13,20 @@ from batchgauge.operators import resume as resuming
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ResumeScan
 from batchgauge.operators.standards import IS_COMPLETE
-from batchgauge.plans.ingest import feed_frame, payload_frame, read_feed, read_parsed_payloads
+from batchgauge.plans.ingest import feed_frame, payload_frame
+from batchgauge.plans.inputs import (
+    open_report,
+    read_catalogs,
+    read_feed,
+    read_parsed_payloads,
+    read_records,
+    read_samples,
+)
 from batchgauge.schemas import WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, ReportSettings, ResumeSettings
 from batchgauge.sources.feed import unplaced_readings
-from batchgauge.sources.plant import read_records, read_table
+from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
 from batchgauge.sources.report_store import ParquetReport, ReportStore
 
@@ -43,12 +51,13 @@ def report_refresh_job(
     folder = output_folder(spark, output_dir)
     target = target or open_report(spark, data_dir, folder)
     quarantine = Quarantine(spark, folder, strict)
-    scan = ResumeScan(_resume_points(spark, data_dir, target.read(), resume), resume)
+    tags, lines = read_catalogs(spark, data_dir)
+    scan = ResumeScan(resuming.resume_points(tags, lines, target.read(), resume), resume)
     records = read_records(spark, data_dir)
 
     with alongside(spark, lambda: quarantine.add("standards", _incomplete(records))):
         parsed = materialize(read_parsed_payloads(spark, data_dir, scan))
-    frame = payload_frame(parsed, read_table(spark, data_dir, "tag_catalog"), quarantine, scan)
+    frame = payload_frame(parsed, tags, quarantine, scan)
     return changed_rows(target, merge_into(target, quality_report(frame, scan.target_records(records), settings)))
 
 
@@ -62,8 +71,8 @@ def incremental_refresh(
 ) -> DataFrame:
     """The same as `report_refresh_job` from the sensor archive, reading only what follows each line's checkpoint."""
     target = target or open_report(spark, data_dir, output_folder(spark, output_dir))
-    samples, lines, tags = (read_table(spark, data_dir, name) for name in ("sensor_samples", "line_catalog", "tag_catalog"))
-    changes = refresh_from_samples(target, samples, read_records(spark, data_dir), lines, tags, settings, resume)
+    samples, records = read_samples(spark, data_dir), read_records(spark, data_dir)
+    changes = refresh_from_samples(target, samples, records, *read_catalogs(spark, data_dir), settings, resume)
     return changed_rows(target, changes)
 
 
@@ -107,11 +116,12 @@ def late_data_restatement(
             *REPORT_KEY, f"struct({facts}) AS {name}", f"behind_zk_cpk_avg AS {name}_cpk"
         )
 
-    early = version("early", readings.where(f"received_at <= dt + {interval(on_time)}"))
+    with alongside(spark, lambda: version("final", readings)) as (final,):
+        early = version("early", readings.where(f"received_at <= dt + {interval(on_time)}"))
     outcome = """CASE
         WHEN early IS NULL THEN 'added' WHEN final IS NULL THEN 'removed' WHEN early <=> final THEN 'same' ELSE 'changed'
     END"""
-    return early.join(version("final", readings), list(REPORT_KEY), "full").select(
+    return early.join(final.result(), list(REPORT_KEY), "full").select(
         *REPORT_KEY,
         *named(outcome=outcome, early_end="early.behind_end_datetime", final_end="final.behind_end_datetime"),
         "early_cpk",
@@ -121,7 +131,7 @@ def late_data_restatement(
 
 def resume_points(spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME) -> DataFrame:
     """Where each line's next run must start, on the plant's clock and in UTC."""
-    return _resume_points(spark, data_dir, read_table(spark, data_dir, "batch_reports"), resume)
+    return resuming.resume_points(*read_catalogs(spark, data_dir), read_table(spark, data_dir, "batch_reports"), resume)
 
 
 def resume_sensor_scan(spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME) -> DataFrame:
@@ -158,13 +168,13 @@ def refresh_from_samples(
     target: ReportStore,
     samples: DataFrame,
     records: DataFrame,
-    lines: DataFrame,
     tags: DataFrame,
+    lines: DataFrame,
     settings: ReportSettings = DEFAULT_REPORT,
     resume: ResumeSettings = DEFAULT_RESUME,
 ) -> DataFrame:
     """One refresh from a sensor frame. It resumes from what the target holds, and returns what `merge_into` does."""
-    scan = ResumeScan(resuming.resume_points(lines, tags, target.read(), resume), resume)
+    scan = ResumeScan(resuming.resume_points(tags, lines, target.read(), resume), resume)
     return merge_into(target, quality_report(scan.sensor_rows(samples), scan.target_records(records), settings))
 
 
@@ -182,15 +192,5 @@ def changed_rows(target: ReportStore, changes: DataFrame) -> DataFrame:
     return pack_metrics(rows, leading=CHANGE_COLUMNS)
 
 
-def open_report(spark: SparkSession, data_dir: str, output_dir: str) -> ParquetReport:
-    """The report in the output folder. Until its first write, it reads as the input table `batch_reports`."""
-    return ParquetReport(spark, f"{output_dir}/batch_reports", seed=read_table(spark, data_dir, "batch_reports"))
-
-
-def _resume_points(spark: SparkSession, data_dir: str, stored: DataFrame, resume: ResumeSettings) -> DataFrame:
-    lines, tags = (read_table(spark, data_dir, name) for name in ("line_catalog", "tag_catalog"))
-    return resuming.resume_points(lines, tags, stored, resume)
-
-
 def _incomplete(records: DataFrame) -> DataFrame:
     return records.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS verdict")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -25,6 +25,8 @@ _DEFAULTS = {
     # Sensor files hold some 200,000 rows per megabyte, so far smaller splits than usual keep a task busy.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # One refresh generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A single payload can be a megabyte of text.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
@@ -73,11 +75,11 @@ def spread_out(scan: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def alongside(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[None]:
+def alongside(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list[Future]]:
     """Run independent Spark jobs while the block runs. Leaving it waits for them and raises their errors."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        yield
+        yield running
         for job in running:
             job.result()
 
@@ -87,3 +89,12 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     if size is None:
         (size,) = rows.selectExpr(SIZE_IN_BYTES).first()
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare one row per key for a join on keys that may be hot, such as lines or specs.
+
+    The rows are broadcast if small. Otherwise, being materialized, they let Spark split the hot keys of the join,
+    which it cannot do while one side is still an aggregation.
+    """
+    return broadcast_if_small(materialize(rows))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -86,3 +87,30 @@ class ResumeSettings:
 
 DEFAULT_REPORT = ReportSettings()
 DEFAULT_RESUME = ResumeSettings()
+
+
+def parse_settings(toml: str) -> tuple[ReportSettings, ResumeSettings]:
+    """Settings from the TOML tables `[report]` and `[resume]`. What is left out keeps its default.
+
+    Durations are tables such as `{ hours = 3 }`, and limit rules tables with a `kind` of `relative` or `tiered`.
+    """
+    tables = tomllib.loads(toml)
+    if unknown := set(tables) - {"report", "resume"}:
+        raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
+    report, resume = (
+        {name: _setting(value) for name, value in tables.get(table, {}).items()} for table in ("report", "resume")
+    )
+    return ReportSettings(**report), ResumeSettings(**resume)
+
+
+def _setting(value: object) -> object:
+    match value:
+        case {"kind": "relative", **fields}:
+            return RelativeLimits(**fields)
+        case {"kind": "tiered", **fields}:
+            return TieredLimits(**fields)
+        case dict():
+            return timedelta(**value)
+        case list():
+            return tuple(value)
+    return value

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgauge.operators.integrity import current_batches
-from batchgauge.operators.standards import target_records
 from batchgauge.schemas import TABLES, ddl
 
 
@@ -33,13 +31,3 @@ def read_verified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if faults:
         raise ValueError(f"{name} does not have its declared schema: {'; '.join(faults)}")
     return read_table(spark, data_dir, name)
-
-
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stations' target records."""
-    return target_records(read_table(spark, data_dir, "front_standards"), read_table(spark, data_dir, "behind_standards"))
-
-
-def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report with each batch once."""
-    return current_batches(read_table(spark, data_dir, "batch_reports"))

@@ -23,7 +23,7 @@ class PayloadIngest(StreamJob):
     Rejected payloads and entries go to the quarantine and do not stop the stream.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, lines: DataFrame, tags: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, tags: DataFrame, lines: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self._lines, self._tags = lines, tags
         self.quarantine = Quarantine(spark, output_dir)

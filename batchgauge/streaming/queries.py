@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators.report import pack_metrics
+from batchgauge.plans.inputs import read_catalogs, read_records
 from batchgauge.session import output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
-from batchgauge.sources.plant import read_records, read_table
+from batchgauge.sources.plant import read_table
 from batchgauge.streaming.feed import LatestTagValues, PayloadIngest, TagWindows
 from batchgauge.streaming.files import stream_table
 from batchgauge.streaming.job import StreamJob
@@ -31,8 +32,8 @@ def stream_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Historian payloads decoded into a table of typed readings as they land."""
-    lines, tags = (read_table(spark, data_dir, name) for name in ("line_catalog", "tag_catalog"))
-    return _catch_up(PayloadIngest(spark, output_folder(spark, output_dir), lines, tags), data_dir, "tag_payloads")
+    job = PayloadIngest(spark, output_folder(spark, output_dir), *read_catalogs(spark, data_dir))
+    return _catch_up(job, data_dir, "tag_payloads")
 
 
 def stream_latest_tag_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

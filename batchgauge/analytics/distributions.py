@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.quality import EPSILON
 from batchgauge.functions.signals import is_running
-from batchgauge.functions.sql import double, named
+from batchgauge.functions.sql import double, fan_out, named, record
 from batchgauge.schemas import CHANNELS, STATIONS
 from batchgauge.session import broadcast_if_small, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -22,39 +22,50 @@ MAX_CLIPS = 20
 VALUES_PER_TASK = 2**18
 
 _GROUP = ["line_id", "spec", "channel"]
+_OWN_VALUES = {channel: f"CASE WHEN station = '{channel.partition('_')[0]}' THEN {channel} END" for channel in CHANNELS}
 
 
-def running_values(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """One row per distinct sensor row and channel with a value, while its station runs a named spec."""
+def running_rows(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """One row per distinct sensor row and `station` that runs a named `spec` in it, with the channels."""
     specs = {
         f"{station}_spec": f"CASE WHEN {is_running(station, settings.min_speed)} THEN {station}_norm_name END"
         for station in STATIONS
     }
     return (
         samples.select("line_id", "dt", *CHANNELS, *named(**specs))
+        .where(" OR ".join(f"{spec} <> ''" for spec in specs))
         .distinct()
-        .unpivot(["line_id", *specs], list(CHANNELS), "channel", "value")
-        .select("line_id", *named(spec="if(startswith(channel, 'front'), front_spec, behind_spec)"), "channel", "value")
-        .where("spec <> '' AND value IS NOT NULL")
+        .select("line_id", *CHANNELS, fan_out({"station": f"'{name}'", "spec": f"{name}_spec"} for name in STATIONS))
+        .where("spec <> ''")
     )
 
 
-def approximate_quantiles(values: DataFrame) -> DataFrame:
-    """Five quantiles per spec and channel of `running_values`, each off by at most a thousandth of the ranks."""
+def approximate_quantiles(rows: DataFrame) -> DataFrame:
+    """Five quantiles per spec and channel of `running_rows`, each off by at most a thousandth of the ranks."""
     shares = ", ".join(double(share) for share in QUANTILES.values())
-    return (
-        values.groupBy("spec", "channel")
-        .agg(*named(sample_count="count(*)", estimates=f"percentile_approx(value, array({shares}), 2000)"))
-        .selectExpr("* EXCEPT (estimates)", *(f"estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES)))
+    sketches = {
+        channel: record(count=f"count({value})", estimates=f"percentile_approx({value}, array({shares}), 2000)")
+        for channel, value in _OWN_VALUES.items()
+    }
+    channels = (
+        {
+            "channel": f"'{channel}'",
+            "sample_count": f"{channel}.count",
+            **{name: f"{channel}.estimates[{place}]" for place, name in enumerate(QUANTILES)},
+        }
+        for channel in CHANNELS
     )
+    return rows.groupBy("spec").agg(*named(**sketches)).select("spec", fan_out(channels)).where("sample_count > 0")
 
 
-def clipped_limits(values: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
-    """Natural control limits per line, spec and channel of `running_values`, after clipping outliers repeatedly.
+def clipped_limits(rows: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """Natural control limits per line, spec and channel of `running_rows`, after clipping outliers repeatedly.
 
     Values are counted first. A gauge has few distinct readings, so a group's table of counts is as a rule clipped
     within one task. The groups whose table is too large for that are clipped together, by one Spark pass per clip.
     """
+    channels = ({"channel": f"'{channel}'", "value": value} for channel, value in _OWN_VALUES.items())
+    values = rows.select("line_id", "spec", fan_out(channels)).where("value IS NOT NULL")
     counts = materialize(values.groupBy(*_GROUP, "value").agg(*named(times="count(*)")))
     large = materialize(counts.groupBy(*_GROUP).count().where(f"count > {values_per_task}").drop("count"))
     if large.isEmpty():

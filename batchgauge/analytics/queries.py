@@ -192,14 +192,14 @@ def bootstrap_cpk_interval(spark: SparkSession, data_dir: str, settings: ReportS
 
 def sigma_clipped_limits(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Natural control limits for each line, product and channel."""
-    return distributions.clipped_limits(distributions.running_values(read_samples(spark, data_dir), settings))
+    return distributions.clipped_limits(distributions.running_rows(read_samples(spark, data_dir), settings))
 
 
 def approx_channel_quantiles(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT
 ) -> DataFrame:
     """Each product's measured distribution, for judging tolerances without assuming normality."""
-    return distributions.approximate_quantiles(distributions.running_values(read_samples(spark, data_dir), settings))
+    return distributions.approximate_quantiles(distributions.running_rows(read_samples(spark, data_dir), settings))
 
 
 def production_day_capability(

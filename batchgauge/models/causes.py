@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from batchgauge.functions.quality import INCAPABLE_CPK
 from batchgauge.functions.sql import double, fan_out, named, over
 from batchgauge.operators.batches import BATCH
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table
 
 CONDITIONS = ("speed_swings", "stops", "manual_control", "missing_target")
 
@@ -87,4 +87,4 @@ def _fit_slopes(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 def _fit_effect(rows: DataFrame, effect: str, key: str) -> DataFrame:
     residual = f"bounded_cpk - trend - line_effect - product_effect + {effect}"
     effects = rows.groupBy(key).agg(*named(**{effect: f"coalesce(sum({residual}), 0) / (count(bounded_cpk) + {PRIOR_BATCHES})"}))
-    return materialize(rows.drop(effect).join(effects, key))
+    return rows.drop(effect).join(lookup_table(effects), key, "left")

@@ -8,16 +8,19 @@ line's average product, or from the plant's.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from batchgauge.functions.clock import MINUTE, epoch_second, floor_to
 from batchgauge.functions.signals import is_running
 from batchgauge.functions.sql import double, fan_out, named, record
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
+from batchgauge.sources.folder import Folder
 
 # Gauges that have failed read zero, so only positive values count.
 _FEATURES = {
@@ -30,50 +33,68 @@ _FEATURES = {
 # Relative deviations beyond this are spikes, and are capped.
 _LARGEST_DEVIATION = 0.1
 
+# Keeps the slope of a feature that varies by less than about a thousandth near zero.
+_RIDGE = 1e-6
+
 # From the most to the least specific source of typical values.
 _SCOPES = {"line_product": ("line_id", "spec"), "product": ("spec",), "line": ("line_id",), "plant": ()}
 
 
 @dataclass(frozen=True)
 class WeightModel:
-    """Typical values by `scope`, and the regression on relative deviations from them."""
+    """`typical` values by scope, and the relative change in weight per relative change in each feature."""
 
     typical: DataFrame
-    response: LinearRegressionModel
+    slopes: Mapping[str, float]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> WeightModel:
-        """Learn from at least one row of `weighed_rows`, which are read twice."""
-        medians = {name: f"percentile_approx({name}, 0.5, 200)" for name in ("weight", *_FEATURES)}
-        products = materialize(examples.groupBy("line_id", "spec").agg(*named(typical=record(**medians))))
-
-        means = record(**{name: f"avg(typical.{name})" for name in medians})
-        scopes = ({"scope": _scope(name)} for name in _SCOPES)
-        typical = products.select("typical", fan_out(scopes)).groupBy("scope").agg(*named(typical=means))
+        """Learn from `weighed_rows`, which are read twice.
+
+        A typical value is the median of its minute means, which a spike or a start-up cannot move.
+        """
+        values = ("weight", *_FEATURES)
+        products = lookup_table(
+            examples.groupBy("line_id", "spec", *named(minute=floor_to(epoch_second("dt"), MINUTE)))
+            .agg(*named(**{name: f"avg({name})" for name in values}))
+            .groupBy("line_id", "spec")
+            .agg(*named(typical=record(**{name: f"percentile_approx({name}, 0.5, 200)" for name in values})))
+        )
+        typical = (
+            products.select("typical", fan_out({"scope": _scope(name)} for name in _SCOPES))
+            .groupBy("scope")
+            .agg(*named(typical=record(**{name: f"avg(typical.{name})" for name in values})))
+        )
 
-        deviations = examples.join(products, ["line_id", "spec"]).select(*named(**{name: _deviation(name) for name in medians}))
-        training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(deviations)
-        return cls(typical, LinearRegression(labelCol="weight", solver="normal", regParam=1e-4).fit(training))
+        # The normal equations of a regression through the origin are one plain aggregation.
+        moments = (
+            examples.join(products, ["line_id", "spec"])
+            .select(*named(**{name: _deviation(name) for name in values}))
+            .selectExpr(*(f"coalesce(avg({feature} * {value}), 0)" for feature in _FEATURES for value in values))
+            .first()
+        )
+        equations = np.reshape(moments, (len(_FEATURES), len(values)))
+        slopes = np.linalg.solve(equations[:, 1:] + _RIDGE * np.eye(len(_FEATURES)), equations[:, 0])
+        return cls(typical, dict(zip(_FEATURES, slopes.tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WeightModel:
         """The model that `save` wrote."""
-        return cls(spark.read.parquet(f"{path}/typical"), LinearRegressionModel.load(f"{path}/response"))
+        return cls(spark.read.parquet(f"{path}/typical"), json.loads(Folder(spark, path).read_text("slopes.json")))
 
     def save(self, path: str) -> None:
         """Write both parts under a path that does not exist yet."""
         self.typical.write.parquet(f"{path}/typical")
-        self.response.save(f"{path}/response")
+        Folder(self.typical.sparkSession, path).publish_text("slopes.json", json.dumps(self.slopes))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_weight` to rows with the line, spec and features of `weighed_rows`."""
+        """Add `predicted_weight` to rows like `weighed_rows`. It is null only if the model has learnt nothing."""
         found = rows
         for name in _SCOPES:
-            typical = self.typical.where(f"scope.name = '{name}'").withColumnRenamed("typical", name)
+            typical = self.typical.withColumnRenamed("typical", name)
             found = found.select("*", *named(scope=_scope(name))).join(typical, "scope", "left").drop("scope")
 
-        slopes = zip(_FEATURES, self.response.coefficients, strict=True)
-        response = " + ".join(f"{double(slope)} * {_deviation(name)}" for name, slope in slopes)
+        response = " + ".join(f"{double(slope)} * {_deviation(name)}" for name, slope in self.slopes.items())
         by_width = "coalesce(op_width / typical.op_width, mc_width / typical.mc_width, 1)"
         return found.select("*", *named(typical=f"coalesce({', '.join(_SCOPES)})")).select(
             *rows.columns, *named(predicted_weight=f"typical.weight * if(product IS NULL, {by_width}, 1 + {response})")
@@ -94,12 +115,8 @@ def validate_soft_sensor(examples: DataFrame, model_path: str) -> DataFrame:
     """Learn from eight minutes of every ten of `weighed_rows`, and predict the other two with the reloaded model."""
     examples = materialize(examples)
     held_out = "minute(dt) % 10 >= 8"
-    training = examples.where(f"NOT {held_out}")
-    if training.isEmpty():
-        predicted = examples.selectExpr("*", "CAST(NULL AS DOUBLE) AS predicted_weight")
-    else:
-        WeightModel.fit(training).save(model_path)
-        predicted = WeightModel.load(examples.sparkSession, model_path).predict(examples.where(held_out))
+    WeightModel.fit(examples.where(f"NOT {held_out}")).save(model_path)
+    predicted = WeightModel.load(examples.sparkSession, model_path).predict(examples.where(held_out))
     return predicted.selectExpr("line_id", "dt", "weight AS actual_weight", "predicted_weight")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.quality import CAPABLE_CPK
 from batchgauge.functions.sql import double, named, record
 from batchgauge.operators.report import align_batches
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 # A one-sided 90 percent bound on the expected Cpk.
@@ -72,7 +72,7 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
     )
 
     required = double(required_cpk)
-    candidates = runs.join(products.join(lines, "line_id"), _PRODUCT).select(
+    candidates = runs.join(lookup_table(products.join(lines, "line_id")), _PRODUCT).select(
         "*",
         *named(
             gain="line_speed / usual_line_speed - 1",

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 
 from batchgauge.functions.clock import DAY, HOUR, epoch_second, floor_to, wall_clock
 from batchgauge.functions.signals import value_column
-from batchgauge.functions.sql import named, over
-from batchgauge.operators.ordered import Series, following, latest, running_max, scan
+from batchgauge.functions.sql import UP_TO_HERE, named, over
+from batchgauge.operators.ordered import Series, forward_fill
 from batchgauge.schemas import SIGNALS
 
-_TIMELINE = Series(["line_id"], ["second", "is_reading"], floor_to("second", DAY))
-
 
 def pivot_signals(readings: DataFrame, delivery: str, signals: Sequence[str] = tuple(SIGNALS)) -> DataFrame:
     """One row per line and second that has a reading, with a column per signal and nothing filled in.
@@ -30,8 +28,8 @@ def pivot_signals(readings: DataFrame, delivery: str, signals: Sequence[str] = t
 def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
     """One row for each second that a span covers, with every signal's latest non-null value on its line.
 
-    `sparse` comes from `pivot_signals` and is read twice. `spans` has `line_id` and the inclusive epoch seconds
-    `first_second` and `last_second`; they may overlap or repeat.
+    `sparse` comes from `pivot_signals`. `spans` has `line_id` and the inclusive epoch seconds `first_second` and
+    `last_second`; they may overlap or repeat.
 
     No grid is built or shuffled. Values are carried along the sparse rows, together with how far the coverage
     reaches, and only then does each row expand into the seconds up to the next one.
@@ -44,26 +42,29 @@ def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("line_id", *named(second="greatest(first_second, day)"))
         .agg(*named(covered_until=f"max(least(last_second, day + {DAY - 1}))", is_reading="false"))
     )
-    readings = sparse.select("line_id", *signals, *named(second=epoch_second("dt"), is_reading="true"))
-    filled = scan(
-        readings.unionByName(openings, allowMissingColumns=True),
-        _TIMELINE,
-        covered_until=running_max("covered_until"),
-        next_second=following("second"),
-        **{signal: latest(signal) for signal in signals},
+    readings = sparse.select(
+        "line_id", *signals, *named(second=epoch_second("dt"), covered_until="second - 1", is_reading="true")
+    )
+    day, order = ["line_id", "day"], ["second", "is_reading"]
+    holds_until = f"least(max(covered_until) {over(day, order, UP_TO_HERE)}, lead(second) {over(day, order)} - 1)"
+    timeline = (
+        readings.unionByName(openings, allowMissingColumns=True)
+        .select("*", *named(day=floor_to("second", DAY)))
+        .select(*day, *order, *signals, *named(holds_until=holds_until))
     )
     return (
-        filled.where("covered_until >= second AND NOT next_second <=> second")
-        .select("line_id", *signals, *named(tick="explode(sequence(second, least(covered_until, next_second - 1)))"))
+        forward_fill(timeline, Series(["line_id"], order, "day"), signals)
+        .where("holds_until >= second")
+        .select("line_id", *signals, *named(tick="explode(sequence(second, holds_until))"))
         .select("line_id", *named(dt=wall_clock("tick")), *signals)
     )
 
 
-def heard_hours(sparse: DataFrame) -> DataFrame:
+def heard_hours(readings: DataFrame) -> DataFrame:
     """Spans for `densify`: the clock hours in which a line has a reading, from its first to its last reading."""
     in_order = over(["line_id"], ["hour"])
     return (
-        sparse.select("line_id", *named(second=epoch_second("dt")))
+        readings.select("line_id", *named(second=epoch_second("dt")))
         .groupBy("line_id", *named(hour=floor_to("second", HOUR)))
         .agg(*named(earliest="min(second)", newest="max(second)"))
         .select(

@@ -10,14 +10,14 @@ whole series, which works out what each block inherits from the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import DAY, floor_to
-from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, named, over
+from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, named, over, record
 from batchgauge.session import materialize
 
 
@@ -77,20 +77,9 @@ def series_max(value: str) -> Fold:
     return Fold(value, "max({value})", "max({value}) {window}", "{carried}", block_frame=WHOLE)
 
 
-def running_max(value: str) -> Fold:
-    """The greatest value up to and including each row."""
-    return Fold(value, "max({value})", "max({value}) {window}", "greatest({local}, {carried})")
-
-
 def earlier_max(value: str) -> Fold:
     """The greatest value before each row."""
-    return replace(running_max(value), row_frame=BEFORE_HERE)
-
-
-def latest(value: str) -> Fold:
-    """The last non-null value at or before each row."""
-    summary = "max_by({value}, CASE WHEN {value} IS NOT NULL THEN {position} END)"
-    return Fold(value, summary, "last({value}, true) {window}")
+    return Fold(value, "max({value})", "max({value}) {window}", "greatest({local}, {carried})", row_frame=BEFORE_HERE)
 
 
 def previous(value: str) -> Fold:
@@ -120,22 +109,40 @@ def recent(items: str, count: int) -> Fold:
 def scan(rows: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:
     """Add or replace one column per fold, each computed along the whole series."""
     blocks = [*series.keys, "_block"]
-    summaries, carries, results = {}, {}, {}
+    in_block, summaries, carries, results = {}, {}, {}, {}
     for name, fold in folds.items():
-        carried, value = f"_carried_{name}", f"({fold.value})"
-        local = fold.window.format(value=value, window=series.within_block(fold.row_frame))
+        local, carried, value = f"_local_{name}", f"_carried_{name}", f"({fold.value})"
+        in_block[local] = fold.window.format(value=value, window=series.within_block(fold.row_frame))
         summaries[carried] = fold.summary.format(value=value, position=series.position)
         carries[carried] = fold.window.format(value=carried, window=series.across_blocks(fold.block_frame))
         results[name] = F.expr(fold.merge.format(local=local, carried=carried))
 
     blocked = rows.withColumn("_block", F.expr(series.block))
     carry = blocked.groupBy(*blocks).agg(*named(**summaries)).select(*blocks, *named(**carries))
-    return blocked.join(carry, blocks, "left").withColumns(results).drop("_block", *carries)
+    merged = blocked.select("*", *named(**in_block)).join(carry, blocks, "left").withColumns(results)
+    return merged.drop("_block", *in_block, *carries)
 
 
 def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls by the series' last value, however long ago it was. Leading nulls stay."""
-    return scan(rows, series, **{column: latest(column) for column in columns})
+    """Replace nulls by the series' last value, however long ago it was. Leading nulls stay.
+
+    The last filled row of a block is that block's summary, so the input is read only once.
+    """
+    blocks = [*series.keys, "_block"]
+    filled = materialize(
+        rows.withColumn("_block", F.expr(series.block)).withColumns(
+            {
+                **{column: F.expr(f"last({column}, true) {series.within_block(UP_TO_HERE)}") for column in columns},
+                "_is_last": F.expr(f"lead(false, 1, true) {series.within_block()}"),
+            }
+        )
+    )
+    inherited = record(**{column: f"last({column}, true) {series.across_blocks(BEFORE_HERE)}" for column in columns})
+    return (
+        filled.join(filled.where("_is_last").select(*blocks, *named(_carried=inherited)), blocks, "left")
+        .withColumns({column: F.expr(f"coalesce({column}, _carried.{column})") for column in columns})
+        .select(*rows.columns)
+    )
 
 
 def number_runs(

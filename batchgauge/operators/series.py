@@ -39,9 +39,13 @@ def valid_chunks(pieces: DataFrame, samples_per_chunk: int = SAMPLES_PER_CHUNK)
 
     `is_whole` marks a chunk that is known to hold its entire batch, as all but the very longest do.
     """
+    # Chunks are small for the work done on each, so Spark must not merge their partitions by size.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         valid_pieces(pieces)
-        .groupBy(*CHANNEL, *named(chunk=f"samples_before DIV {samples_per_chunk}"))
+        .select("*", *named(chunk=f"samples_before DIV {samples_per_chunk}"))
+        .repartition(tasks, *CHANNEL, "chunk")
+        .groupBy(*CHANNEL, "chunk")
         .agg(
             *named(
                 **{name: f"any_value({name})" for name in TARGET},

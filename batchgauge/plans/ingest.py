@@ -111,11 +111,10 @@ def payload_frame(
     if scan is not None:
         readings, spans = scan.sensor_rows(readings), scan.spans(spans)
     with alongside(parsed.sparkSession, *payloads.quarantine_jobs(parsed, entries, quarantine)):
-        sparse = materialize(pivot_signals(readings, "payload_id"))
-    return densify(sparse, spans)
+        return densify(pivot_signals(readings, "payload_id"), spans)
 
 
 def feed_frame(readings: DataFrame, tags: DataFrame, lines: DataFrame) -> DataFrame:
     """The sensor frame of raw feed readings."""
-    sparse = materialize(pivot_signals(feed.place_readings(readings, tags, lines), "reading_id"))
-    return densify(sparse, heard_hours(sparse))
+    placed = feed.place_readings(readings, tags, lines)
+    return densify(pivot_signals(placed, "reading_id"), heard_hours(placed))

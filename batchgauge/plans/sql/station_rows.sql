@@ -14,6 +14,6 @@ flagged AS (
     WINDOW w AS (PARTITION BY line_id, station ORDER BY dt)
 )
 SELECT * EXCLUDE (starts_batch),
-       count(*) FILTER (starts_batch) OVER (PARTITION BY line_id, station ORDER BY dt) AS batch,
+       sum(starts_batch::INT) OVER (PARTITION BY line_id, station ORDER BY dt)::BIGINT AS batch,
        coalesce(status AND speed > 5, false) AS running
 FROM flagged

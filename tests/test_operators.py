@@ -40,12 +40,12 @@ def test_scan_and_run_numbers_do_not_depend_on_the_blocks(rows, series, block_le
         "so_far": ordered.running_sum("x"),
         "rows": ordered.series_sum("1"),
         "peak": ordered.earlier_max("x"),
-        "filled": ordered.latest("x"),
         "before": ordered.previous("second"),
         "after": ordered.following("second"),
         "recent": ordered.recent("array(second)", 3),
     }
     result = ordered.scan(ordered.number_runs(rows, order, "run", "x"), order, **folds)
+    result = ordered.forward_fill(result, order, ["x"])
 
     expected = []
     for key, points in series.items():
@@ -55,8 +55,8 @@ def test_scan_and_run_numbers_do_not_depend_on_the_blocks(rows, series, block_le
             peak = max((x for x in values[:n] if x is not None), default=None)
             neighbours = ([None, *seconds][n], [*seconds, None][n + 1], seconds[:n][::-1][:3])
             run = len(list(groupby(values[: n + 1])))
-            expected.append((key, second, run, sum(known), len(points), peak, known[-1] if known else None, *neighbours))
-    assert rows_of(result, "key", "second", "run", *folds) == expected
+            expected.append((key, second, run, sum(known), len(points), peak, *neighbours, known[-1] if known else None))
+    assert rows_of(result, "key", "second", "run", *folds, "x") == expected
 
 
 def test_forward_fill_keeps_leading_nulls(spark):

@@ -140,8 +140,8 @@ def test_sigma_clipping(spark, awkward_plant, raw_values, values_per_task):
             kept, clips = kept[~outside], clips + 1
         mean, sigma = kept.mean(), kept.std()
         expected.append((*group, len(values), len(kept), clips, mean, sigma, mean - 3 * sigma, mean + 3 * sigma))
-    values = distributions.running_values(read_samples(spark, awkward_plant))
-    assert_rows(distributions.clipped_limits(values, values_per_task), expected)
+    rows = distributions.running_rows(read_samples(spark, awkward_plant))
+    assert_rows(distributions.clipped_limits(rows, values_per_task), expected)
 
 
 def test_channel_quantiles_are_within_their_rank_error(spark, awkward_plant, raw_values):

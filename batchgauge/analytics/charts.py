@@ -43,7 +43,8 @@ def excursions(pieces: DataFrame, settings: ReportSettings = DEFAULT_REPORT, min
     outside = materialize(
         valid_samples(pieces)
         .where("value NOT BETWEEN lsl AND usl")
-        .select(*CHANNEL, "spec", "block", "sample_no", "second", "value", *named(direction="if(value > usl, 'high', 'low')"))
+        .select(*CHANNEL, "spec", "block", "sample_no", "second", "value", "usl")
+        .selectExpr("* EXCEPT (usl)", "if(value > usl, 'high', 'low') AS direction")
     )
     # Along an unbroken stretch, a sample's number and its rank among such samples rise together.
     return (
@@ -106,7 +107,8 @@ def rule_violations(pieces: DataFrame, settings: ReportSettings = DEFAULT_REPORT
     lookback = max(rule.among for rule in RUN_RULES.values()) - 1
 
     def is_broken(rule: RunRule) -> str:
-        beyond = [f"CAST(toward * (lag_{lag} - mean) > {rule.sigmas} * sigma + {double(EPSILON)} AS INT)" for lag in range(rule.among)]
+        limit = f"{rule.sigmas} * sigma + {double(EPSILON)}"
+        beyond = [f"CAST(toward * (lag_{lag} - mean) > {limit} AS INT)" for lag in range(rule.among)]
         return f"{beyond[0]} = 1 AND {' + '.join(beyond)} >= {rule.needed}"
 
     broken = ", ".join(f"CASE WHEN {is_broken(rule)} THEN '{name}' END" for name, rule in RUN_RULES.items())

@@ -97,7 +97,9 @@ def cusum_alarms(
         .select(
             *CHANNEL,
             *named(
-                dt=bucket_start("second", settings), direction="if(signed_sum > 0, 'high', 'low')", cusum="abs(signed_sum)"
+                dt=bucket_start("second", settings),
+                direction="if(signed_sum > 0, 'high', 'low')",
+                cusum="abs(signed_sum)",
             ),
             "samples_since",
         )

@@ -38,14 +38,19 @@ def cpk_intervals(
     def draw(chunks: pd.Series, context: pd.DataFrame) -> pd.DataFrame:
         results = []
         for readings, batch in zip(chunks, context.itertuples(), strict=True):
-            sums = _resample(readings - batch.standard, resamples, batch.is_whole, np.random.default_rng(abs(batch.seed)))
-            results.append((_interval(sums, batch.half_tolerance, tails), None) if batch.is_whole else (None, sums.ravel()))
+            random = np.random.default_rng(abs(batch.seed))
+            sums = _resample(readings - batch.standard, resamples, batch.is_whole, random)
+            if batch.is_whole:
+                results.append((_interval(sums, batch.half_tolerance, tails), None))
+            else:
+                results.append((None, sums.ravel()))
         return pd.DataFrame(results, columns=["bounds", "sums"])
 
     @F.pandas_udf("array<double>")
     def combine(parts: pd.Series, half_tolerances: pd.Series) -> pd.Series:
         batches = zip(parts, half_tolerances, strict=True)
-        return pd.Series([_interval(sum(sums).reshape(-1, 3), half, tails) if len(sums) else None for sums, half in batches])
+        bounds = [_interval(sum(sums).reshape(-1, 3), half, tails) if len(sums) else None for sums, half in batches]
+        return pd.Series(bounds)
 
     pieces = materialize(pieces)
     context = F.expr(f"struct(standard, half_tolerance, is_whole, xxhash64({', '.join(CHANNEL)}, chunk) AS seed)")

@@ -42,7 +42,9 @@ def long_view(reports: DataFrame) -> DataFrame:
 def daily_scorecard(batches: DataFrame) -> DataFrame:
     """Per line and production day: batches, pooled pass rates, mean final Cpk and use of automatic control."""
     pass_rates = {
-        f"{gauge}_pass_rate": f"try_divide(sum({both_sides(gauge, 'qualified_count')}), sum({both_sides(gauge, 'valid_count')}))"
+        f"{gauge}_pass_rate": (
+            f"try_divide(sum({both_sides(gauge, 'qualified_count')}), sum({both_sides(gauge, 'valid_count')}))"
+        )
         for gauge in ("front_zl", "front_zk", "behind_zk")
     }
     weight = "CASE WHEN control_rate IS NOT NULL AND front_count > 0 THEN CAST(front_count AS DOUBLE) END"
@@ -104,7 +106,8 @@ def line_ranking(batches: DataFrame) -> DataFrame:
 def worst_batches(batches: DataFrame, count: int = 5) -> DataFrame:
     """The least capable batches of each line and month, with the channel at fault."""
     candidates = ", ".join(
-        f"CASE WHEN {gauge}_cpk_{side} IS NOT NULL THEN struct({gauge}_cpk_{side} AS cpk, '{gauge}_{side}' AS channel) END"
+        f"CASE WHEN {gauge}_cpk_{side} IS NOT NULL"
+        f" THEN struct({gauge}_cpk_{side} AS cpk, '{gauge}_{side}' AS channel) END"
         for gauge, side in product(GAUGES, SIDES)
     )
     return (

@@ -78,7 +78,7 @@ def _with_best_cut(parts: DataFrame, samples_per_chunk: int) -> DataFrame:
     """Add each part's place in its segment and, if that is long and worth cutting, the samples before its `cut`."""
     whole, earlier = over(_SEGMENT), over(_SEGMENT, ["chunk"], BEFORE_HERE)
     places = materialize(
-        parts.select(*_SEGMENT, "chunk", *named(size="size(readings)", total="aggregate(readings, 0D, (a, b) -> a + b)"))
+        parts.select("*", *named(size="size(readings)", total="aggregate(readings, 0D, (a, b) -> a + b)"))
         .select("*", *named(sample_count=f"sum(size) {whole}", mean=f"sum(total) {whole} / sum(size) {whole}"))
         .select(
             *_SEGMENT,
@@ -132,7 +132,7 @@ def _gather(parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy(*_SEGMENT, "min_shift")
         .agg(*named(parts="sort_array(collect_list(struct(chunk, sample_seconds, readings)))"))
-        .select(*CHANNEL, "min_shift", *named(sample_seconds="flatten(parts.sample_seconds)", readings="flatten(parts.readings)"))
+        .select("*", *named(sample_seconds="flatten(parts.sample_seconds)", readings="flatten(parts.readings)"))
     )
 
 

@@ -47,8 +47,9 @@ def daily_performance(pieces: DataFrame, settings: ReportSettings = DEFAULT_REPO
 
 def tolerance_scenarios(pieces: DataFrame, percents: Sequence[int] = (50, 75, 100, 125, 150)) -> DataFrame:
     """Each spec's pass rate, from `channel_pieces`, if its tolerance were some percentage of what it is."""
+    distance, slack = "abs(value - (usl + lsl) / 2)", double(EPSILON)
     passes = {
-        f"passed_{percent}": f"count_if(abs(value - (usl + lsl) / 2) <= {double(percent / 200)} * (usl - lsl) + {double(EPSILON)})"
+        f"passed_{percent}": f"count_if({distance} <= {double(percent / 200)} * (usl - lsl) + {slack})"
         for percent in percents
     }
     scenarios = ({"tolerance_percent": str(percent), "passed": f"passed_{percent}"} for percent in percents)
@@ -105,7 +106,9 @@ def transport_lags(
         "line_id", "station", *named(time=floor_to("second", settings.bucket_seconds), deviation="value - standard")
     )
     period = floor_to("time", longest_lag)
-    front = deviations.where("station = 'front'").select("line_id", *named(period=period, departed="time", x="deviation"))
+    front = deviations.where("station = 'front'").select(
+        "line_id", *named(period=period, departed="time", x="deviation")
+    )
     behind = deviations.where("station = 'behind'").select(
         "line_id", *named(period=f"explode(array({period}, {period} - {longest_lag}))", arrived="time", y="deviation")
     )
@@ -120,5 +123,6 @@ def transport_lags(
         .agg(*named(pair_count="count(*)", correlation=correlation))
         .where(f"pair_count >= {min_pairs}")
         .select("*", *named(is_top=f"correlation >= max(correlation) {line} - {double(EPSILON)}"))
-        .selectExpr("* EXCEPT (is_top)", f"lag_seconds <=> min(CASE WHEN is_top THEN lag_seconds END) {line} AS is_best")
+        .select("*", *named(is_best=f"lag_seconds <=> min(CASE WHEN is_top THEN lag_seconds END) {line}"))
+        .drop("is_top")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from batchgauge.functions.clock import MINUTE, epoch_second, floor_to, month_of, wall_clock
 from batchgauge.functions.signals import clean_spec
-from batchgauge.functions.sql import fan_out, named
+from batchgauge.functions.sql import all_present, fan_out, named
 from batchgauge.operators.batches import spec_cells
 from batchgauge.operators.intervals import IntervalIndex
 from batchgauge.operators.ordered import Series, collapse_runs, keep_first, number_runs
@@ -21,10 +21,11 @@ def explain_matches(samples: DataFrame, records: DataFrame) -> DataFrame:
     timed = records.select("*", *named(second=ANCHOR_SECOND))
 
     stations = ({"station": f"'{station}'", "shown": clean_spec(f"{station}_norm_name")} for station in STATIONS)
+    cells = spec_cells(samples).select("line_id", "cell", "seconds", fan_out(stations))
     sampled = (
         timed.select(*anchor, *named(cell=floor_to("second", MINUTE)))
         .distinct()
-        .join(spec_cells(samples).select("line_id", "cell", "seconds", fan_out(stations)), ["line_id", "station", "cell"])
+        .join(cells, ["line_id", "station", "cell"])
         .where(f"getbit(seconds, pmod(second, {MINUTE})) = 1")
         .selectExpr(*anchor, "shown", "true AS is_sampled")
     )
@@ -84,7 +85,7 @@ def overlapping_records(records: DataFrame) -> DataFrame:
 def target_versions(front_standards: DataFrame) -> DataFrame:
     """The history of each spec's targets on each line. Returning to earlier targets starts a new version."""
     product = ["line_no", "spec"]
-    usable = front_standards.where("line_no IS NOT NULL AND start_time IS NOT NULL AND spec <> '' AND std1 > 0 AND std2 > 0")
+    usable = front_standards.where(f"{all_present('line_no', 'start_time')} AND spec <> '' AND std1 > 0 AND std2 > 0")
     records = keep_first(usable, [*product, "start_time"], ["end_time DESC NULLS LAST", "id DESC"])
     numbered = number_runs(
         materialize(records.select(*product, "start_time", "std1", "std2")),

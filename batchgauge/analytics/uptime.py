@@ -44,7 +44,9 @@ def stops(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> Data
         Series(STATION, ["second"], "block"),
         "episode",
         state="struct(cause IS NULL AS running, second, last_second)",
-        continues=f"{{before}}.running = {{here}}.running AND {{here}}.second - {{before}}.last_second <= {LONGEST_GAP}",
+        continues=(
+            f"{{before}}.running = {{here}}.running AND {{here}}.second - {{before}}.last_second <= {LONGEST_GAP}"
+        ),
     )
     episodes = collapse_runs(
         numbered,
@@ -101,7 +103,7 @@ def availability(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT)
                 auto_seconds=seconds("automatic"),
                 availability=f"{seconds('speed IS NOT NULL')} / sum(duration)",
                 metres=f"coalesce(sum(speed * duration), 0) / {MINUTE}",
-                speed_attainment="sum(speed * duration) FILTER (WHERE set_speed IS NOT NULL) / sum(set_speed * duration)",
+                speed_attainment="sum(speed * duration) FILTER (WHERE set_speed > 0) / sum(set_speed * duration)",
             )
         )
     )

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +19,12 @@ from batchgauge.plans import ingest, maintenance, quality, refresh, staging
 from batchgauge.session import build_session
 from batchgauge.settings import parse_settings
 from batchgauge.sources.database import Database, DatabaseReport
+from batchgauge.sources.historian import http_source
 from batchgauge.streaming import queries as streaming
 
 _JOB_MODULES = (refresh, staging, ingest, quality, maintenance, streaming, analytics, models)
 _CREDENTIALS = {"user": "BATCHGAUGE_DB_USER", "password": "BATCHGAUGE_DB_PASSWORD"}
+_HISTORIAN_HEADERS = "BATCHGAUGE_HISTORIAN_HEADERS"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         accepts = inspect.signature(job).parameters.keys()
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job, output=None, settings=None, strict=False, database=None)
+        command.set_defaults(job=job, output=None, settings=None, strict=False, end=None, historian=None, database=None)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the returned rows; without it, the first are shown")
         command.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -62,16 +67,28 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--settings", type=Path, help="TOML file with [report] and [resume] settings")
         if "strict" in accepts:
             command.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
+        if "resume" in accepts:
+            command.add_argument("--end", type=_moment, help="exclusive end of the run: an ISO time, or `now`")
+        if "historian" in accepts:
+            command.add_argument("--historian", help="URL to fetch from, with {line}, {tags}, {start} and {end}")
         if accepts & {"target", "database"}:
             variables = " and ".join(_CREDENTIALS.values())
             command.add_argument("--database", help=f"JDBC URL of the report's database; logs in with {variables}")
     return parser
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+
+
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
     accepts = inspect.signature(options.job).parameters
     settings, resume = parse_settings(options.settings.read_text(encoding="utf-8") if options.settings else "")
+    if options.end:
+        resume = replace(resume, end=options.end)
     offered = {"output_dir": options.output, "settings": settings, "resume": resume, "strict": options.strict}
+    if options.historian:
+        offered["historian"] = http_source(options.historian, json.loads(os.environ.get(_HISTORIAN_HEADERS, "{}")))
     if options.database:
         login = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
         database = Database(spark, options.database, login)

@@ -31,7 +31,7 @@ def score_batches(batches: DataFrame, fits: Table) -> DataFrame:
     offsets = {}
     for channel in CHANNELS:
         gauge, _, side = channel.rpartition("_")
-        offsets[channel] = f"CASE WHEN {gauge}_standard > 0 THEN CAST({gauge}_ca_{side} AS DOUBLE) / {gauge}_standard END"
+        offsets[channel] = f"CAST({gauge}_ca_{side} AS DOUBLE) / if({gauge}_standard > 0, {gauge}_standard, NULL)"
     vectors = materialize(batches.select("pk", "line_id", *named(**offsets)).where(all_present(*CHANNELS)))
 
     pairs = list(product(range(len(CHANNELS)), repeat=2))
@@ -53,7 +53,8 @@ def score_batches(batches: DataFrame, fits: Table) -> DataFrame:
     )
 
     terms = (
-        f"({CHANNELS[i]} - mean[{i}]) * inverse[{place}] * ({CHANNELS[j]} - mean[{j}])" for place, (i, j) in enumerate(pairs)
+        f"({CHANNELS[i]} - mean[{i}]) * inverse[{place}] * ({CHANNELS[j]} - mean[{j}])"
+        for place, (i, j) in enumerate(pairs)
     )
     return vectors.join(fits.read(), "line_id").select(
         "pk", "line_id", *named(score=" + ".join(terms), anomalous=f"score > {double(ALARM_SCORE)}")

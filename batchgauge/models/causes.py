@@ -38,7 +38,10 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
     """
     fitted, slopes = fit_capability(conditions)
     causes = [
-        *({"cause": f"'{name}'", "exposure": name, "cpk_loss": f"{double(-slope)} * {name}"} for name, slope in slopes.items()),
+        *(
+            {"cause": f"'{name}'", "exposure": name, "cpk_loss": f"{double(-slope)} * {name}"}
+            for name, slope in slopes.items()
+        ),
         *({"cause": f"'{name}'", "exposure": "NULL", "cpk_loss": f"-{name}_effect"} for name in _GROUPS),
         {"cause": "'unexplained'", "exposure": "NULL", "cpk_loss": "expected_cpk - cpk"},
     ]
@@ -63,7 +66,9 @@ def fit_capability(conditions: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """
     no_effects = dict.fromkeys((f"{name}_effect" for name in _GROUPS), "0D")
     rows = conditions.select(
-        "*", *named(product_name="coalesce(spec, '')", is_front="CAST(station = 'front' AS DOUBLE)", trend="0D", **no_effects)
+        "*",
+        *named(product_name="coalesce(spec, '')", is_front="CAST(station = 'front' AS DOUBLE)"),
+        *named(trend="0D", **no_effects),
     )
     slopes = dict.fromkeys(CONDITIONS, 0.0)
     for _ in range(0 if conditions.isEmpty() else _FITTING_TURNS):
@@ -75,7 +80,8 @@ def fit_capability(conditions: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 
 def _fit_slopes(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     inputs = [*CONDITIONS, "is_front"]
-    labelled = rows.where("bounded_cpk IS NOT NULL").selectExpr(*inputs, "bounded_cpk - line_effect - product_effect AS label")
+    label = "bounded_cpk - line_effect - product_effect AS label"
+    labelled = rows.where("bounded_cpk IS NOT NULL").selectExpr(*inputs, label)
     model = LinearRegression(solver="normal", regParam=0.02).fit(
         VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
     )
@@ -86,5 +92,6 @@ def _fit_slopes(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 
 def _fit_effect(rows: DataFrame, effect: str, key: str) -> DataFrame:
     residual = f"bounded_cpk - trend - line_effect - product_effect + {effect}"
-    effects = rows.groupBy(key).agg(*named(**{effect: f"coalesce(sum({residual}), 0) / (count(bounded_cpk) + {PRIOR_BATCHES})"}))
+    shrunk_mean = f"coalesce(sum({residual}), 0) / (count(bounded_cpk) + {PRIOR_BATCHES})"
+    effects = rows.groupBy(key).agg(F.expr(shrunk_mean).alias(effect))
     return rows.drop(effect).join(lookup_table(effects), key, "left")

@@ -47,7 +47,9 @@ def predict_width_offsets(batches: DataFrame, model_path: str) -> DataFrame:
     examples = _examples(batches.where(all_present(*offsets)), label, _OFFSET_FEATURES)
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=["line_id"], categoricalCols=["line_id"], numFeatures=_LINE_BUCKETS, outputCol="line"),
+            FeatureHasher(
+                inputCols=["line_id"], categoricalCols=["line_id"], numFeatures=_LINE_BUCKETS, outputCol="line"
+            ),
             VectorAssembler(inputCols=[*_OFFSET_FEATURES, "line"], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.002, standardization=False),
         ]

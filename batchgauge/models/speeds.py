@@ -68,7 +68,10 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
             / (sum(run_count - 1) + 1), 0)""",
     ).first()
     lines = products.groupBy("line_id").agg(
-        *named(slope=f"(sum(sxy) + {prior} * {double(plant_slope)}) / (sum(sxx) + {prior})", evidence=f"sum(sxx) + {prior}")
+        *named(
+            slope=f"(sum(sxy) + {prior} * {double(plant_slope)}) / (sum(sxx) + {prior})",
+            evidence=f"sum(sxx) + {prior}",
+        )
     )
 
     required = double(required_cpk)
@@ -77,7 +80,8 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
         *named(
             gain="line_speed / usual_line_speed - 1",
             expected="mean_cpk + slope * gain",
-            bound=f"expected - {double(STANDARD_ERRORS)} * sqrt({double(variance)} * (1 / run_count + gain * gain / evidence))",
+            error=f"sqrt({double(variance)} * (1 / run_count + gain * gain / evidence))",
+            bound=f"expected - {double(STANDARD_ERRORS)} * error",
             grade=f"CAST(bound >= {required} AS INT) + CAST(expected >= {required} AS INT)",
         ),
     )

@@ -29,7 +29,7 @@ from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, choose, fan
 from batchgauge.operators.presence import cell_of, cell_width, first_offset, merge_cells, moments, stretches
 from batchgauge.operators.standards import anchor_candidates
 from batchgauge.schemas import FLAGS, METRICS, SIDES, SPEEDS, STATIONS
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 STATION = ("line_id", "station")
@@ -273,7 +273,7 @@ def _pieces(timeline: DataFrame, sampled_cells: str, fields: Mapping[str, str])
         )
     )
     return (
-        pieces.join(_links_between_days(pieces), list(_STATION_DAY), "left")
+        pieces.join(lookup_table(_links_between_days(pieces)), list(_STATION_DAY), "left")
         .select("*", *named(link="CASE WHEN run = 1 THEN opening WHEN closes_day THEN closing END"))
         .select(
             *PIECE,

@@ -44,20 +44,15 @@ def resolve_standards(pieces: DataFrame, channels: Sequence[str], keys: Sequence
     for name, values in series.items():
         sums[f"{name}_sum"] = f"aggregate({values}, 0D, (total, x) -> total + coalesce(x, 0))"
         sums[f"{name}_count"] = f"size(array_compact({values}))"
-    summed = pieces.select("*", *named(targets=f"transform(samples, s -> {target_in_force('s')})")).select("*", *named(**sums))
+    targeted = pieces.select("*", *named(targets=f"transform(samples, s -> {target_in_force('s')})"))
+    summed = targeted.select("*", *named(**sums))
 
     piece = [*PIECE, *(key for key in keys if key not in BATCH)]
     longer_batches = summed.where("batch_samples > size(samples)").select(
         *piece, *named(whole=record(**{name: f"sum({name}) {over(keys)}" for name in sums}))
     )
 
-    standards = {}
-    for metric in metrics:
-        levels = {}
-        for station in STATIONS:
-            if sides := [f"{metric}_{side}" for side in SIDES if f"{station}_{metric}_{side}" in channels]:
-                levels[station] = f"({' + '.join(f'try_divide({side}_sum, {side}_count)' for side in sides)}) / {len(sides)}"
-        standards[f"{metric}_standard"] = _blend(f"{metric}_sum", f"{metric}_count", "batch_samples", choose("station", levels))
+    standards = {f"{metric}_standard": _blended_standard(metric, channels) for metric in metrics}
     return (
         summed.join(longer_batches, piece, "left")
         .select(*pieces.columns, *named(**{name: f"coalesce(whole.{name}, {name})" for name in sums}))
@@ -171,7 +166,10 @@ def side_rollups(figures: DataFrame) -> DataFrame:
     """One Cpk and one pass rate per batch and metric of `channel_figures`. The rate counts samples, not pairs."""
     cpk_of = [f"max(CASE WHEN side = '{side}' THEN cpk END)" for side in SIDES]
     return figures.groupBy(*BATCH, "metric").agg(
-        *named(cpk_avg=quality.side_average(*cpk_of), rate_avg=quality.share("sum(qualified_count)", "sum(valid_count)"))
+        *named(
+            cpk_avg=quality.side_average(*cpk_of),
+            rate_avg=quality.share("sum(qualified_count)", "sum(valid_count)"),
+        )
     )
 
 
@@ -202,18 +200,26 @@ def bucket_start(second: str, settings: ReportSettings) -> str:
     return wall_clock(f"{second} - pmod({second}, {settings.bucket_seconds})")
 
 
-def _blend(target_sum: str, covered: str, total: str, level: str) -> str:
+def _blended_standard(metric: str, channels: Sequence[str]) -> str:
+    """A batch's standard from the sums and counts of its targets, named by the metric, and of each side's values."""
+    levels = {}
+    for station in STATIONS:
+        sides = [f"{metric}_{side}" for side in SIDES if f"{station}_{metric}_{side}" in channels]
+        if means := [f"try_divide({side}_sum, {side}_count)" for side in sides]:
+            levels[station] = f"({' + '.join(means)}) / {len(means)}"
+    level = choose("station", levels)
     return f"""CASE
-        WHEN {covered} = 0 THEN {level}
-        WHEN {level} IS NULL THEN {target_sum} / {covered}
-        ELSE ({target_sum} + ({total} - {covered}) * {level}) / {total}
+        WHEN {metric}_count = 0 THEN {level}
+        WHEN {level} IS NULL THEN {metric}_sum / {metric}_count
+        ELSE ({metric}_sum + (batch_samples - {metric}_count) * {level}) / batch_samples
     END"""
 
 
 def _limits(channels: Sequence[str], settings: ReportSettings) -> dict[str, str]:
     by_metric = {metric: quality.limits("standard", settings.limit_rule(metric)) for metric in _metrics_of(channels)}
     return {
-        name: choose("metric", {metric: limits[name] for metric, limits in by_metric.items()}) for name in quality.LIMITS
+        name: choose("metric", {metric: limits[name] for metric, limits in by_metric.items()})
+        for name in quality.LIMITS
     }
 
 

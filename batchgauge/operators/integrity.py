@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions import quality
-from batchgauge.functions.clock import interval, month_of
+from batchgauge.functions.clock import WEEK, epoch_second, floor_to, interval
 from batchgauge.functions.sql import named
 from batchgauge.operators.ordered import Series, earlier_max, keep_first, running_sum, scan, series_max
 from batchgauge.operators.report import REPORT_KEY, widen
@@ -16,7 +16,7 @@ from batchgauge.schemas import GAUGES, SIDES, STORED_REPORT
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
-STARTS_IN_ORDER = Series(["line_id"], ["behind_start_datetime"], month_of("behind_start_datetime"))
+STARTS_IN_ORDER = Series(["line_id"], ["behind_start_datetime"], floor_to(epoch_second("behind_start_datetime"), WEEK))
 
 _IS_USABLE = "(behind_start_datetime <= behind_end_datetime) <=> true"
 
@@ -97,7 +97,9 @@ def fill_rollups(legacy: DataFrame) -> DataFrame:
     rollups = {}
     for gauge in GAUGES:
         indices = (quality.round_index(f"CAST({gauge}_cpk_{side} AS DOUBLE)") for side in SIDES)
-        totals = (f"CAST({gauge}_{count}_op AS BIGINT) + {gauge}_{count}_mc" for count in ("qualified_count", "valid_count"))
+        totals = (
+            f"CAST({gauge}_{count}_op AS BIGINT) + {gauge}_{count}_mc" for count in ("qualified_count", "valid_count")
+        )
         rollups[f"{gauge}_cpk_avg"] = F.expr(f"CAST({quality.side_average(*indices)} AS FLOAT)")
         rollups[f"{gauge}_rate_avg"] = F.expr(f"CAST({quality.share(*totals)} AS FLOAT)")
     return widen(legacy.withColumns(rollups), STORED_REPORT)

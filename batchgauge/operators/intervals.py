@@ -17,37 +17,47 @@ from pyspark.sql import functions as F
 from batchgauge.functions.clock import WEEK, floor_to
 from batchgauge.functions.sql import named
 from batchgauge.operators.ordered import Series, following, scan
-from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, materialize
+from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, lookup_table, materialize
 
 
 class IntervalIndex:
     """Intervals prepared once for any number of lookups.
 
     Args:
-        grain_bits: The shortest cell lasts `2 ** grain_bits` seconds. A coarser grain means fewer probes per point,
-            and a few near misses to filter out.
+        grain_bits: The shortest cell lasts `2 ** grain_bits` seconds. A coarse grain suits dense points: those in
+            one such cell share one lookup, at the price of a few near misses to filter out.
         best: Keep only the greatest value of this column in each cell. Needs the finest grain.
     """
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str], grain_bits: int = 0, best: str | None = None) -> None:
-        self._cell = [*keys, "_level", "_cell"]
+        self._keys = list(keys)
         self._grain_bits = grain_bits
         tiles = _tile(intervals, grain_bits)
         if best is not None:
-            tiles = tiles.groupBy(*self._cell).agg(*named(**{best: f"max({best})"}))
+            tiles = tiles.groupBy(*keys, "_level", "_cell").agg(F.max(best).alias(best))
         tiles = materialize(tiles)
         size, self._top_level = tiles.selectExpr(SIZE_IN_BYTES, "coalesce(max(_level), 0)").first()
         self._tiles = broadcast_if_small(tiles, size)
 
     def covering(self, points: DataFrame) -> DataFrame:
-        """One row per point and interval of the same keys that holds it, with the columns of both."""
-        found = (
+        """One row per point and interval of the same keys that holds it, with the columns of both.
+
+        With a coarse grain, the points are read twice.
+        """
+        points = points.select("*", *named(_grain=f"shiftright(second, {self._grain_bits})"))
+        if self._grain_bits == 0:
+            return self._probe(points).drop("_grain")
+        grain = [*self._keys, "_grain"]
+        nearby = lookup_table(self._probe(points.select(*grain).distinct()))
+        return points.join(nearby, grain).where("second BETWEEN first_second AND last_second").drop("_grain")
+
+    def _probe(self, points: DataFrame) -> DataFrame:
+        return (
             points.select("*", *named(_level=f"explode(sequence(0, {self._top_level}))"))
-            .select("*", *named(_cell=f"shiftright(second, _level + {self._grain_bits})"))
-            .join(self._tiles, self._cell)
+            .select("*", *named(_cell="shiftright(_grain, _level)"))
+            .join(self._tiles, [*self._keys, "_level", "_cell"])
             .drop("_level", "_cell")
         )
-        return found.where("second BETWEEN first_second AND last_second") if self._grain_bits else found
 
 
 def flatten_intervals(intervals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import DAY, floor_to
 from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, named, over, record
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,9 @@ def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> Dat
         )
     )
     inherited = record(**{column: f"last({column}, true) {series.across_blocks(BEFORE_HERE)}" for column in columns})
+    carry = lookup_table(filled.where("_is_last").select(*blocks, *named(_carried=inherited)))
     return (
-        filled.join(filled.where("_is_last").select(*blocks, *named(_carried=inherited)), blocks, "left")
+        filled.join(carry, blocks, "left")
         .withColumns({column: F.expr(f"coalesce({column}, _carried.{column})") for column in columns})
         .select(*rows.columns)
     )

@@ -45,7 +45,7 @@ def batch_figures(cells: DataFrame, records: DataFrame, settings: ReportSettings
     figures = channel_figures(channel_pieces(pieces, measured_channels(cells.columns), settings), settings)
     fields = ", ".join(("standard", "sample_count", "control_rate", *SIDE_FIGURES, *SIDE_COUNTS))
     by_channel = {
-        f"{metric}_{side}": f"any_value(CASE WHEN metric = '{metric}' AND side = '{side}' THEN struct({fields}) END, true)"
+        f"{metric}_{side}": f"any_value(struct({fields})) FILTER (WHERE metric = '{metric}' AND side = '{side}')"
         for metric, side in product(METRICS, SIDES)
     }
     return figures.groupBy(*BATCH, "spec", "start_datetime", "end_datetime").agg(*named(**by_channel)).drop("batch")
@@ -97,7 +97,9 @@ def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def widen(rows: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Give rows the columns of a newer schema, after those in `keep`. New columns are null; no value changes."""
     present = dict(rows.dtypes)
-    clashes = [f"{name} is {present[name]}, not {kind}" for name, kind in schema.items() if present.get(name, kind) != kind]
+    clashes = [
+        f"{name} is {present[name]}, not {kind}" for name, kind in schema.items() if present.get(name, kind) != kind
+    ]
     if clashes:
         raise ValueError(f"Columns differ in type: {'; '.join(clashes)}")
     return rows.selectExpr(

@@ -65,6 +65,16 @@ class ResumeScan:
         self._end = plant_time(settings.end, settings.plant_zone)
         self._earliest = self._end if earliest is None else wall_clock(f"{earliest}L")
 
+    def ranges(self) -> DataFrame:
+        """Each `line_code`'s inclusive `range_start` and `range_end`, for asking the historian."""
+        return self._starts.select(
+            "line_code",
+            *named(
+                range_start=f"resume_at - {interval(self._settings.sensor_lookback)}",
+                range_end=f"{self._end} - INTERVAL 1 SECOND",
+            ),
+        )
+
     def sensor_rows(self, rows: DataFrame) -> DataFrame:
         """Sensor rows or readings, by `line_id` and `dt`."""
         return self._within(rows, "dt", self._settings.sensor_lookback)

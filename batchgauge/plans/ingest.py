@@ -30,7 +30,9 @@ def payload_validation(
     return judged.select(*payloads.PAYLOAD_HEADER, "verdict", "tag_count", "entry_count")
 
 
-def payload_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def payload_decode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every entry of the good payloads as a typed reading. Entries that cannot be placed are also quarantined."""
     parsed = materialize(read_parsed_payloads(spark, data_dir))
     entries = payloads.decode_entries(parsed, read_table(spark, data_dir, "tag_catalog"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgauge.operators.batches import steady_pieces
 from batchgauge.operators.capability import channel_pieces
 from batchgauge.operators.integrity import current_batches
-from batchgauge.operators.resume import ResumeScan
 from batchgauge.operators.standards import target_records
 from batchgauge.schemas import CHANNELS, STATIONS
 from batchgauge.session import spread_out
@@ -27,10 +26,14 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return read_table(spark, data_dir, "tag_readings"), *read_catalogs(spark, data_dir)
 
 
-def read_parsed_payloads(spark: SparkSession, data_dir: str, scan: ResumeScan | None = None) -> DataFrame:
-    """The landed payloads with their verdicts: all, or those that a `scan` needs."""
-    landed = spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
-    return parse_payloads(scan.payloads(landed) if scan else landed, read_table(spark, data_dir, "line_catalog"))
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed payloads, spread over the cores for parsing."""
+    return spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
+
+
+def read_parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed payloads with their verdicts."""
+    return parse_payloads(read_payloads(spark, data_dir), read_table(spark, data_dir, "line_catalog"))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ def report_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str
 
     The files' own schemas are used, so that a column whose type has drifted fails the job before it writes.
     """
-    ages = []
-    for source, name in (("legacy", "legacy_reports"), ("current", "batch_reports")):
-        ages.append(widen(spark.read.parquet(table_path(data_dir, name)), STORED_REPORT, keep=[f"'{source}' AS source"]))
+    legacy, current = (
+        widen(spark.read.parquet(table_path(data_dir, name)), STORED_REPORT, keep=[f"'{source}' AS source"])
+        for source, name in (("legacy", "legacy_reports"), ("current", "batch_reports"))
+    )
     table = _report_table(spark, output_folder(spark, output_dir), "migrated_reports")
-    migrated = table.write(ages[0].unionByName(ages[1])).read()
+    migrated = table.write(legacy.unionByName(current)).read()
     return pack_metrics(migrated, leading=["source", "pk", "id"], trailing=list(REPORT_NOTES))
 
 
@@ -53,7 +54,8 @@ def report_duplicate_cleanup(spark: SparkSession, data_dir: str, output_dir: str
     judged = reports.join(decisions.drop("line_id"), "pk")
     discarded = _report_table(spark, folder, "discarded_reports")
     with alongside(spark, lambda: discarded.write(judged.where("decision <> 'keep'"))):
-        _report_table(spark, folder, "cleaned_reports").write(judged.where("decision = 'keep'").drop("decision", "kept_pk"))
+        kept = judged.where("decision = 'keep'").drop("decision", "kept_pk")
+        _report_table(spark, folder, "cleaned_reports").write(kept)
     return decisions
 
 

@@ -18,7 +18,7 @@ from batchgauge.plans.inputs import (
     open_report,
     read_catalogs,
     read_feed,
-    read_parsed_payloads,
+    read_payloads,
     read_records,
     read_samples,
 )
@@ -26,6 +26,8 @@ from batchgauge.schemas import WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, ReportSettings, ResumeSettings
 from batchgauge.sources.feed import unplaced_readings
+from batchgauge.sources.historian import Source, land_slices, landing_table, plan_slices
+from batchgauge.sources.payloads import parse_payloads
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
 from batchgauge.sources.report_store import ParquetReport, ReportStore
@@ -41,22 +43,33 @@ def report_refresh_job(
     resume: ResumeSettings = DEFAULT_RESUME,
     target: ReportStore | None = None,
     strict: bool = False,
+    historian: Source | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """The main job: turn every line's new historian payloads into batch rows and merge them into the report.
 
-    The `target` is by default the table `batch_reports` in the output folder, which starts from the input table of
-    that name. Unusable payloads, entries and standards are quarantined, or fail a strict run before it writes.
     Returns the inserted and updated rows as they were stored; a rerun without new data returns none.
+
+    Args:
+        target: By default the table `batch_reports` in the output folder, which starts from the input table.
+        strict: Fail, before anything is written, on payloads, entries or standards that would be quarantined.
+        historian: Fetch each line's range from here into the output folder, instead of reading `tag_payloads`.
+        records: `target_records` from elsewhere, such as a database, instead of the two standards tables.
     """
     folder = output_folder(spark, output_dir)
     target = target or open_report(spark, data_dir, folder)
     quarantine = Quarantine(spark, folder, strict)
     tags, lines = read_catalogs(spark, data_dir)
     scan = ResumeScan(resuming.resume_points(tags, lines, target.read(), resume), resume)
-    records = read_records(spark, data_dir)
+    if records is None:
+        records = read_records(spark, data_dir)
 
     with alongside(spark, lambda: quarantine.add("standards", _incomplete(records))):
-        parsed = materialize(read_parsed_payloads(spark, data_dir, scan))
+        if historian is None:
+            landed = read_payloads(spark, data_dir)
+        else:
+            landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder))
+        parsed = materialize(parse_payloads(scan.payloads(landed), lines))
     frame = payload_frame(parsed, tags, quarantine, scan)
     return changed_rows(target, merge_into(target, quality_report(frame, scan.target_records(records), settings)))
 
@@ -119,7 +132,10 @@ def late_data_restatement(
     with alongside(spark, lambda: version("final", readings)) as (final,):
         early = version("early", readings.where(f"received_at <= dt + {interval(on_time)}"))
     outcome = """CASE
-        WHEN early IS NULL THEN 'added' WHEN final IS NULL THEN 'removed' WHEN early <=> final THEN 'same' ELSE 'changed'
+        WHEN early IS NULL THEN 'added'
+        WHEN final IS NULL THEN 'removed'
+        WHEN early <=> final THEN 'same'
+        ELSE 'changed'
     END"""
     return early.join(final.result(), list(REPORT_KEY), "full").select(
         *REPORT_KEY,

@@ -85,10 +85,10 @@ def alongside(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Broadcast materialized rows if their measured `SIZE_IN_BYTES` allows; beyond that Spark shuffles the join."""
+    """Broadcast materialized rows if their measured `SIZE_IN_BYTES` allows, and else ask for a sort-merge join."""
     if size is None:
         (size,) = rows.selectExpr(SIZE_IN_BYTES).first()
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

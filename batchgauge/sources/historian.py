@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from http.client import HTTPException
+from urllib.parse import quote
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +47,7 @@ class FetchSettings:
 
     attempts: int = 3
     pause: timedelta = timedelta(seconds=3)
-    transport_errors: tuple[type[Exception], ...] = (OSError,)
+    transport_errors: tuple[type[Exception], ...] = (OSError, HTTPException)
     connections: int = 8
     slices_per_commit: int = 10_000
     plant_zone: str = DEFAULT_RESUME.plant_zone
@@ -53,6 +56,21 @@ class FetchSettings:
 DEFAULT_FETCH = FetchSettings()
 
 
+def http_source(url_template: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 30) -> Source:
+    """A historian that answers GET requests. The template may use `{line}`, `{tags}`, `{start}` and `{end}`.
+
+    Tags are joined by commas. An error status counts as a transport error, and so is tried again.
+    """
+
+    def request(line_code: str, tags: Sequence[str], start: str, end: str) -> str:
+        parts = {"line": line_code, "tags": ",".join(tags), "start": start, "end": end}
+        url = url_template.format(**{name: quote(value, safe=",") for name, value in parts.items()})
+        with urlopen(Request(url, headers=dict(headers or {})), timeout=timeout_seconds) as response:
+            return response.read().decode(errors="replace")
+
+    return request
+
+
 def plan_slices(ranges: DataFrame, length: timedelta = SLICE_LENGTH) -> DataFrame:
     """Cut each `line_code`'s inclusive range, `range_start` to `range_end`, into closed slices that do not overlap."""
     step = int(length.total_seconds())

@@ -33,7 +33,8 @@ class PayloadIngest(StreamJob):
         parsed = materialize(payloads.parse_payloads(increment, self._lines))
         entries = payloads.decode_entries(parsed, self._tags)
         with alongside(self.spark, *payloads.quarantine_jobs(parsed, entries, self.quarantine)):
-            self.readings.upsert(payloads.payload_readings(entries), lambda rows: settle_redeliveries(rows, "payload_id"))
+            placed = payloads.payload_readings(entries)
+            self.readings.upsert(placed, lambda rows: settle_redeliveries(rows, "payload_id"))
 
     def result(self) -> DataFrame:
         return self.readings.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.functions.clock import epoch_second, floor_to, wall_clock
-from batchgauge.functions.sql import named, over
+from batchgauge.functions.sql import all_present, named, over
 from batchgauge.operators.batches import STATION, merge_sensor_cells, sensor_cells
 from batchgauge.operators.merge import distinct_versions
 from batchgauge.operators.replay import latest_values
@@ -42,9 +42,16 @@ class LiveReport(StreamJob):
             lines = self.report.partitions_of(fresh)
             stored = self._figures.read(lines) if self._figures.exists else None
             settled = materialize(self._settled_until(fresh, stored))
+            earliest_needed = "if(count(rescan_from) = count(*), min(rescan_from), NULL)"
+            size, earliest = settled.selectExpr(SIZE_IN_BYTES, earliest_needed).first()
+            settled = broadcast_if_small(settled, size)
+
+        recent_dates = None if earliest is None else f"date >= CAST({wall_clock(f'{earliest}L')} AS DATE)"
+        cells = self._cells.read(where=recent_dates).join(settled, "line_id")
+        unsettled = cells.where("rescan_from IS NULL OR cell >= rescan_from").select(*fresh.columns)
+        recomputed = batch_figures(unsettled, self._records, self._settings)
 
         is_settled = "(start_datetime <= if(station = 'front', front_settled, behind_settled)) <=> true"
-        recomputed = batch_figures(self._cells_after(settled), self._records, self._settings)
         figures = recomputed.join(settled, "line_id").where(f"NOT {is_settled}")
         if stored is not None:
             figures = figures.unionByName(stored.join(settled, "line_id").where(is_settled))
@@ -59,36 +66,28 @@ class LiveReport(StreamJob):
     def _settled_until(self, fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
         """Per line with new rows, the end of each station's last stored batch that is safe from them, if any.
 
-        The last batch that starts before the new rows may still be open there. The one before it is not.
+        The last batch that starts before the new rows may still be open there. The one before it is not. Cells are
+        needed from the second `rescan_from` on, or all of them where that is null.
         """
-        changed = fresh.groupBy("line_id").agg(
-            *named(changed_from=wall_clock(floor_to("min(cell)", self._settings.bucket_seconds)))
-        )
+        changed_from = wall_clock(floor_to("min(cell)", self._settings.bucket_seconds))
+        changed = fresh.groupBy("line_id").agg(*named(changed_from=changed_from))
         if stored is None:
-            return changed.selectExpr("line_id", *(f"CAST(NULL AS TIMESTAMP_NTZ) AS {name}_settled" for name in STATIONS))
-        ends = {f"{name}_settled": f"max(end_datetime) FILTER (WHERE station = '{name}')" for name in STATIONS}
-        safe = (
-            stored.join(changed, "line_id")
-            .where("start_datetime < changed_from")
-            .select("*", *named(place=f"row_number() {over(STATION, ['start_datetime DESC'])}"))
-            .where("place = 2")
-            .groupBy("line_id")
-            .agg(*named(**ends))
-        )
-        return changed.select("line_id").join(safe, "line_id", "left")
-
-    def _cells_after(self, settled: DataFrame) -> DataFrame:
-        """The cells of those lines from the earlier of their two settled ends on, or all if they lack one."""
-        rescan_from = "CASE WHEN front_settled <= behind_settled THEN front_settled WHEN front_settled > behind_settled THEN behind_settled END"
-        starts = settled.select("line_id", *named(rescan_from=epoch_second(rescan_from)))
-        size, earliest = starts.selectExpr(SIZE_IN_BYTES, "if(count(rescan_from) = count(*), min(rescan_from), NULL)").first()
-        recent_dates = None if earliest is None else f"date >= CAST({wall_clock(f'{earliest}L')} AS DATE)"
-        return (
-            self._cells.read(where=recent_dates)
-            .join(broadcast_if_small(starts, size), "line_id")
-            .where("rescan_from IS NULL OR cell >= rescan_from")
-            .drop("rescan_from")
-        )
+            never = "CAST(NULL AS TIMESTAMP_NTZ)"
+            ends = changed.select("line_id", *named(front_settled=never, behind_settled=never))
+        else:
+            by_station = {f"{name}_settled": f"max(if(station = '{name}', end_datetime, NULL))" for name in STATIONS}
+            safe = (
+                stored.join(changed, "line_id")
+                .where("start_datetime < changed_from")
+                .select("*", *named(place=f"row_number() {over(STATION, ['start_datetime DESC'])}"))
+                .where("place = 2")
+                .groupBy("line_id")
+                .agg(*named(**by_station))
+            )
+            ends = changed.select("line_id").join(safe, "line_id", "left")
+        earlier = epoch_second("least(front_settled, behind_settled)")
+        has_both = all_present("front_settled", "behind_settled")
+        return ends.select("*", *named(rescan_from=f"CASE WHEN {has_both} THEN {earlier} END"))
 
 
 class ReportUpsert(StreamJob):

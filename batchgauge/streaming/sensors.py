@@ -77,7 +77,8 @@ class BatchRuns(StreamJob):
             row_count="sum(row_count)",
         )
         times = named(first_dt=wall_clock("first_second"), last_dt=wall_clock("last_second"))
-        self.runs.replace(runs.select(*STATION, *times, "spec", "row_count", *named(closed_at=wall_clock("next_start"))))
+        closing = named(closed_at=wall_clock("next_start"))
+        self.runs.replace(runs.select(*STATION, *times, "spec", "row_count", *closing))
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -94,7 +95,11 @@ class OutOfSpecAlerts(StreamJob):
     _CHANNELS = tuple(channel for channel in CHANNELS if channel.startswith("front_"))
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, front_standards: DataFrame, settings: ReportSettings = DEFAULT_REPORT
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        front_standards: DataFrame,
+        settings: ReportSettings = DEFAULT_REPORT,
     ) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
@@ -114,14 +119,17 @@ class OutOfSpecAlerts(StreamJob):
             for channel in self._CHANNELS
         )
         minutes = self._checks.read(dates).select("line_id", fan_out(channels))
-        self.alerts.replace(minutes.where(f"checked_count >= {self.MIN_CHECKED} AND 2 * failed_count > checked_count"), dates)
+        alerts = minutes.where(f"checked_count >= {self.MIN_CHECKED} AND 2 * failed_count > checked_count")
+        self.alerts.replace(alerts, dates)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     @staticmethod
     def _index_targets(front_standards: DataFrame) -> IntervalIndex:
-        records = front_standards.where(f"{all_present('line_no', 'spec')} AND start_time <= end_time AND std1 > 0 AND std2 > 0")
+        records = front_standards.where(
+            f"{all_present('line_no', 'spec')} AND start_time <= end_time AND std1 > 0 AND std2 > 0"
+        )
         intervals = records.select(
             *named(
                 line_id="line_no",
@@ -132,8 +140,7 @@ class OutOfSpecAlerts(StreamJob):
             )
         )
         keys = ["line_id", "front_norm_name"]
-        # Cells of about four hours, longer than most production runs, need about one probe per sensor row.
-        return IntervalIndex(flatten_intervals(intervals, keys, "target"), keys, grain_bits=14)
+        return IntervalIndex(flatten_intervals(intervals, keys, "target"), keys, grain_bits=10)
 
     def _check(self, samples: DataFrame) -> DataFrame:
         bits = {}
@@ -144,8 +151,10 @@ class OutOfSpecAlerts(StreamJob):
             misses = f"abs({channel} - target.{metric}) > {half_tolerance(f'target.{metric}', rule)} + {slack}"
             bits[f"{channel}_checked"] = f"if({channel} IS NOT NULL, seconds, 0)"
             bits[f"{channel}_failed"] = f"if({misses}, seconds, 0)"
-        running = samples.where(is_running("front", self._settings.min_speed)).select("*", *named(second=epoch_second("dt")))
-        return self._targets.covering(running).select("*", *named(**cell_of("second", MINUTE))).select("line_id", "cell", *named(**bits))
+        running = samples.where(is_running("front", self._settings.min_speed)).select(
+            "*", *named(second=epoch_second("dt"), **cell_of("second", MINUTE))
+        )
+        return self._targets.covering(running).select("line_id", "cell", *named(**bits))
 
     @staticmethod
     def _merge(checks: DataFrame) -> DataFrame:

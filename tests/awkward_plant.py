@@ -12,12 +12,12 @@ from itertools import count
 
 from batchgauge.functions.clock import DAY, HOUR
 from batchgauge.schemas import CHANNELS, COUNT_COLUMNS, FIGURE_COLUMNS, SIGNALS
-from tests.builders import at, batch, sample, standard
+from tests.builders import at, batch, payload, sample, standard
 
 TARGETS = {"A": (2.0, 300.0), "B": (2.5, 400.0), "a ": (3.0, 399.5), "größer": (1.5, 480.0)}
 ODD_SPECS = (None, "", "A\n")
 ODD_VALUES = (None, "1.5", True, 1, [], {"q": 1}, "", 3e2)
-BROKEN_PAYLOADS = (None, "", "busy", '{"Result": {}}', '{"Result": null}', '{"Result": {"x": null}}', '{"Result": {}} x')
+BROKEN_PAYLOADS = (None, "", "busy", '{"Result":{}}', '{"Result":null}', '{"Result":{"x":null}}', '{"Result":{}} x')
 
 ARCHIVE_LINES, PAYLOAD_LINE, FEED_LINE, STAGED_LINES = (1, 2, 3), 4, 5, (6, 7, 8)
 
@@ -48,7 +48,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     keys = count(100, 7)
     recent = [{**_report_row(chance, line, -2100), "behind_end_datetime": at(-2000)} for line in (1, 2, PAYLOAD_LINE)]
     older = [row for line in (1, *STAGED_LINES[:2]) for row in _report_rows(chance, line, 90)]
-    tables["batch_reports"] = [{**row, "pk": pk, "id": f"row-{pk}"} for row, pk in zip(older + recent, keys, strict=False)]
+    tables["batch_reports"] = [{**row, "pk": (pk := next(keys)), "id": f"row-{pk}"} for row in older + recent]
     tables["legacy_reports"] = tables["batch_reports"][:40]
     tables["staged_reports"] = _staged(chance, tables["batch_reports"])
     return tables
@@ -96,7 +96,8 @@ def _standards(chance: random.Random, station: str, history: dict[int, list[dict
             for _ in range(chance.choice((1, 1, 3))):
                 reach = chance.choice((0, 45, 600, 600, 3000, 2 * DAY, 900 * DAY, -100))
                 start = row["second"] - (reach if station == "behind" else 0) + chance.choice((0, 0, 0, 1))
-                values = {"std1": weight, "std2": chance.choice((width, width, width + 0.5, width + 1, 0.0)), "spec": spec}
+                stated_width = chance.choice((width, width, width + 0.5, width + 1, 0.0))
+                values = {"std1": weight, "std2": stated_width, "spec": spec}
                 record = standard(f"{chance.getrandbits(32):08x}", start, row["second"] + reach, line_no=line, **values)
                 if chance.random() < 0.1:
                     record[chance.choice(("line_no", "start_time", "end_time", "std1", "std2", "spec"))] = None
@@ -132,10 +133,7 @@ def _payloads(chance: random.Random, rows: list[dict]) -> list[dict]:
                 slices.append(("L4", start, end, json.dumps({"Code": 0, "Result": result})))
     slices += [("L4", 1500 + 400 * n, 2500 + 400 * n, text) for n, text in enumerate(BROKEN_PAYLOADS)]
     slices += [("l4", 0, 10, "{}"), ("L4", 10, 9, "{}"), ("L4", 0, 12 * HOUR, "{}"), ("L6", 0, 10, "busy")]
-    return [
-        {"payload_id": n, "line_code": line, "slice_start": at(start), "slice_end": at(end), "fetched_at": at(end), "payload": text}
-        for n, (line, start, end, text) in enumerate(slices)
-    ][::-1]
+    return [payload(n, start, end, text, line) for n, (line, start, end, text) in enumerate(slices)][::-1]
 
 
 def _readings(chance: random.Random, rows: list[dict]) -> list[dict]:
@@ -177,12 +175,14 @@ def _report_rows(chance: random.Random, line: int, rows: int) -> list[dict]:
 def _staged(chance: random.Random, reports: list[dict]) -> list[dict]:
     staged = []
     for line in STAGED_LINES:
-        timed = [row for row in reports if row["line_id"] == line and row["behind_start_datetime"] and row["behind_end_datetime"]]
+        own = [row for row in reports if row["line_id"] == line]
+        timed = [row for row in own if row["behind_start_datetime"] and row["behind_end_datetime"]]
         resume = int((timed[-1]["behind_start_datetime"] - at(0)).total_seconds()) if timed else 2 * HOUR + 600
         for run in range(12):
             for step in chance.sample(range(run - 2, run + 2), chance.choice((1, 1, 2, 4))):
                 start = resume + 900 * step
-                row = _report_row(chance, line, start) | batch(start, start + chance.choice((300, 900, 2000, 4 * DAY)), line)
+                row = _report_row(chance, line, start)
+                row |= batch(start, start + chance.choice((300, 900, 2000, 4 * DAY)), line)
                 row[chance.choice(FIGURE_COLUMNS)] = chance.choice((float("nan"), float("-inf"), 1e39))
                 row[chance.choice(COUNT_COLUMNS)] = 2**31
                 staged += [{**row, "run_id": 3 * run, "behind_batch": step}] * chance.choice((1, 1, 2))

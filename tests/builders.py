@@ -52,6 +52,12 @@ def standard(name: str, start: int, end: int, **values: object) -> dict:
     return {"id": name, "line_no": 1, **times, "std1": 2.0, "std2": 300.0, "spec": "A", **values}
 
 
+def payload(payload_id: int, start: int, end: int, text: str | None, line_code: str = "L1") -> dict:
+    """A landed historian response."""
+    times = {"slice_start": at(start), "slice_end": at(end), "fetched_at": at(end)}
+    return {"payload_id": payload_id, "line_code": line_code, **times, "payload": text}
+
+
 def batch(start: int, end: int, line_id: int = 1, **values: object) -> dict:
     """A computed report row."""
     return {"line_id": line_id, "behind_start_datetime": at(start), "behind_end_datetime": at(end), **values}

@@ -36,7 +36,9 @@ def test_settings_files_cover_rules_durations_and_times():
         [resume]
         end = 2030-01-01T00:00:00
     """
-    report = ReportSettings(RelativeLimits(0.02), TieredLimits(350), pairing_window=timedelta(hours=4), split_by=("order",))
+    report = ReportSettings(
+        RelativeLimits(0.02), TieredLimits(350), pairing_window=timedelta(hours=4), split_by=("order",)
+    )
     assert parse_settings(toml) == (report, ResumeSettings(end=datetime(2030, 1, 1)))
     with pytest.raises(ValueError, match="reprot"):
         parse_settings("[reprot]")

@@ -24,9 +24,9 @@ def evaluate(spark):
 @pytest.mark.parametrize(
     ("signal", "cases"),
     [
-        ("front_zk_op", {"1": 1.0, " -1.5e2\n": -150.0, '"1.5"': None, "true": None, "01": None, "NaN": None, "1 2": None}),
-        ("status", {"true": True, " false": False, "1": None, '"true"': None, "True": None, "null": None}),
-        ("front_norm_name", {'""': "", '" gr\\u00f6\\n"': " grö\n", "7": None, '"a" x': None, '"a","b"': None, "'a'": None}),
+        ("front_zk_op", {"1": 1.0, " -1.5e2\n": -150.0} | dict.fromkeys(['"1.5"', "true", "01", "NaN", "1 2"])),
+        ("status", {"true": True, " false": False} | dict.fromkeys(["1", '"true"', "True", "null"])),
+        ("front_norm_name", {'""': "", '" gr\\u00f6\\n"': " grö\n"} | dict.fromkeys(["7", '"a" x', '"a","b"', "'a'"])),
     ],
 )
 def test_values_are_typed_strictly_from_text_and_from_variants(evaluate, signal, cases):
@@ -35,7 +35,8 @@ def test_values_are_typed_strictly_from_text_and_from_variants(evaluate, signal,
 
     sealed = signals.sealed_json("x")
     variant = f"CASE WHEN {signals.seal_is_intact(sealed, 'x')} THEN variant_get({sealed}, '$[0]') END"
-    assert evaluate(signals.typed_variant(variant, f"'{signal}'")[column], "string", list(cases)) == list(cases.values())
+    typed = signals.typed_variant(variant, f"'{signal}'")[column]
+    assert evaluate(typed, "string", list(cases)) == list(cases.values())
 
 
 def test_only_one_complete_json_value_is_json(evaluate):
@@ -50,7 +51,8 @@ def test_specs_are_verbatim_unless_empty_or_broken(evaluate):
 
 
 def test_historian_times_must_be_real_and_exactly_formatted(evaluate):
-    bad = ["2022/02/30 00:00:00", "2022/3/13 02:30:00", "2022-03-13 02:30:00", "2022/03/13 24:00:00", "2022/03/13 02:30:00\n"]
+    unreal = ["2022/02/30 00:00:00", "2022/03/13 24:00:00"]
+    bad = [*unreal, "2022/3/13 02:30:00", "2022-03-13 02:30:00", "2022/03/13 02:30:00\n"]
     parsed = evaluate(clock.parse_historian_time("x"), "string", ["2022/03/13 02:30:00", *bad])
     assert parsed == [at(9000)] + [None] * len(bad)
     assert evaluate(clock.format_historian_time("x"), "timestamp_ntz", [at(9000)]) == ["2022/03/13 02:30:00"]
@@ -81,5 +83,8 @@ def test_limits(evaluate):
     def limits(rule, standards):
         return evaluate(f"array({', '.join(quality.limits('x', rule).values())})", "double", standards)
 
-    assert limits(RelativeLimits(), [2.0, 100.0]) == [[1.94, 2.06, 1.9, 2.1], [97.000003, 102.999997, 94.999999, 104.999995]]
+    assert limits(RelativeLimits(), [2.0, 100.0]) == [
+        [1.94, 2.06, 1.9, 2.1],
+        [97.000003, 102.999997, 94.999999, 104.999995],
+    ]
     assert limits(TieredLimits(), [399.0, 400.0]) == [[395, 403, 389, 409], [390, 410, 385, 415]]

@@ -8,7 +8,14 @@ from datetime import timedelta
 import pytest
 
 from batchgauge.functions.clock import DAY, HOUR
-from batchgauge.sources.historian import FetchError, FetchSettings, describe_landed, land_slices, landing_table, plan_slices
+from batchgauge.sources.historian import (
+    FetchError,
+    FetchSettings,
+    describe_landed,
+    land_slices,
+    landing_table,
+    plan_slices,
+)
 from tests.builders import at, frame, rows_of
 
 RANGES = {"line_code": "string", "range_start": "timestamp_ntz", "range_end": "timestamp_ntz"}
@@ -24,7 +31,8 @@ def slices(spark):
 @pytest.fixture
 def fetch(spark, slices, tmp_path):
     """Runs a fetch in which the slice from noon fails some times, and logs the start of every request."""
-    tags = frame(spark, "tag_catalog", [{"tag": tag, "line_code": line} for tag, line in (("a", "L1"), ("b", "L1"), ("c", "L2"))])
+    lines = {"a": "L1", "b": "L1", "c": "L2"}
+    tags = frame(spark, "tag_catalog", [{"tag": tag, "line_code": line} for tag, line in lines.items()])
 
     def run(log, failures):
         def source(line_code, line_tags, start, end):

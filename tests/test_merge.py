@@ -51,7 +51,8 @@ def test_a_merge_keeps_values_under_nulls_and_can_be_repeated(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(staging.merge_staged_reports, "staged_reports"), (maintenance.report_schema_evolution, "legacy_reports")]
+    ("job", "table"),
+    [(staging.merge_staged_reports, "staged_reports"), (maintenance.report_schema_evolution, "legacy_reports")],
 )
 def test_a_drifted_schema_fails_before_anything_is_written(spark, tmp_path, job, table):
     plant = write_plant(tmp_path / "in")
@@ -70,7 +71,8 @@ def merge_one_by_one(staged, report):
         last = last and {**last, "stored_pk": last["pk"], "update_count": 0}
         changed += [last] if last else []
         for run in sorted({row["run_id"] for row in staged}):
-            rows = sorted((row for row in staged if (row["line_id"], row["run_id"]) == (line, run)), key=lambda row: row[START])
+            rows = [row for row in staged if (row["line_id"], row["run_id"]) == (line, run)]
+            rows.sort(key=lambda row: row[START])
             rows = [row for row in rows if not last or row[START] >= last[START]]
             if last and rows and (rows[0][START] == last[START] or rows[0][START] < last[END]):
                 first = rows.pop(0)
@@ -85,7 +87,8 @@ def merge_one_by_one(staged, report):
 
 @pytest.mark.parametrize("runs_per_chunk", [RUNS_PER_CHUNK, 7])
 def test_replaying_runs_equals_merging_them_one_by_one(spark, awkward_plant, runs_per_chunk):
-    staged = materialize(conform(merge.distinct_versions(read_table(spark, awkward_plant, "staged_reports")), ["run_id"]))
+    versions = merge.distinct_versions(read_table(spark, awkward_plant, "staged_reports"))
+    staged = materialize(conform(versions, ["run_id"]))
     report = read_table(spark, awkward_plant, "batch_reports")
     expected = merge_one_by_one(staged.toArrow().to_pylist(), report.toArrow().to_pylist())
     assert any(row["update_count"] for row in expected)
@@ -99,6 +102,7 @@ def test_replaying_runs_equals_merging_them_one_by_one(spark, awkward_plant, run
 def test_a_replay_keeps_other_rows_and_stores_nothing_twice(spark, sample_plant, tmp_path):
     changed = staging.replay_report_runs(spark, sample_plant, str(tmp_path))
     inserted, updated = changed.selectExpr("count(inserted_run_id)", "count(stored_pk)").first()
-    before, after = read_table(spark, sample_plant, "batch_reports"), open_report(spark, sample_plant, str(tmp_path)).read()
+    before = read_table(spark, sample_plant, "batch_reports")
+    after = open_report(spark, sample_plant, str(tmp_path)).read()
     assert (after.count() - before.count(), before.subtract(after).count()) == (inserted, updated)
     assert staging.replay_report_runs(spark, sample_plant, str(tmp_path)).count() == 0

@@ -28,16 +28,19 @@ def is_held_out(batches):
 
 
 def test_width_offsets_beat_the_mean_and_ignore_held_out_labels(spark, sample_plant, tmp_path):
-    batches = current_batches(sample_plant).dropna(subset=["front_zk_ca_op", "front_zk_ca_mc", "behind_zk_ca_op", "behind_zk_ca_mc"])
+    offsets = ["front_zk_ca_op", "front_zk_ca_mc", "behind_zk_ca_op", "behind_zk_ca_mc"]
+    batches = current_batches(sample_plant).dropna(subset=offsets)
     labels, held_out = (batches.behind_zk_ca_op.astype(float) + batches.behind_zk_ca_mc) / 2, is_held_out(batches)
 
     predicted = queries.downstream_width_model(spark, sample_plant, str(tmp_path))
     rows = predicted.toPandas().set_index("pk").sort_index()
     assert rows.actual_offset.to_dict() == labels[held_out].to_dict()
-    assert np.linalg.norm(rows.predicted_offset - rows.actual_offset) < 0.6 * np.linalg.norm(labels[~held_out].mean() - rows.actual_offset)
+    error_of_the_mean = np.linalg.norm(labels[~held_out].mean() - rows.actual_offset)
+    assert np.linalg.norm(rows.predicted_offset - rows.actual_offset) < 0.6 * error_of_the_mean
 
     falsified = F.when(F.col("pk").isin(rows.index.tolist()), 99).otherwise(F.col("behind_zk_ca_op"))
-    again = early_warning.predict_width_offsets(read_batches(spark, sample_plant).withColumn("behind_zk_ca_op", falsified), f"{tmp_path}/again")
+    tampered = read_batches(spark, sample_plant).withColumn("behind_zk_ca_op", falsified)
+    again = early_warning.predict_width_offsets(tampered, f"{tmp_path}/again")
     assert_same_rows(again.drop("actual_offset"), predicted.drop("actual_offset"))
 
 
@@ -69,7 +72,8 @@ def test_the_soft_sensor_falls_back_for_new_lines_products_and_missing_features(
     blind = dict.fromkeys(("front_zk_op", "front_zk_mc", "line_velocity_real"))
     held_out = [sample(480, line_id=2), sample(481, "new", front_zk_op=450.0), sample(482, None, line_id=3, **blind)]
     plant = write_plant(tmp_path / "a", sensor_samples=[sample(0), sample(1), *held_out])
-    assert [weight for _, weight in rows_of(queries.weight_soft_sensor(spark, plant), "dt", "predicted_weight")] == [2, 3, 2]
+    predicted = rows_of(queries.weight_soft_sensor(spark, plant), "dt", "predicted_weight")
+    assert [weight for _, weight in predicted] == [2, 3, 2]
 
     untrained = queries.weight_soft_sensor(spark, write_plant(tmp_path / "b", sensor_samples=held_out))
     assert rows_of(untrained, "predicted_weight") == [(None,)] * 3
@@ -124,14 +128,15 @@ def test_batch_conditions(spark, tmp_path):
         for n, speed in enumerate([18.0, 22.0, 0.0, 18.0, 22.0])
     ]
     plant = write_plant(tmp_path, sensor_samples=samples, front_standards=[standard("f", 0, 10)])
-    conditions = batch_conditions(read_samples(spark, plant), read_records(spark, plant), ReportSettings(trim_buckets=0))
+    untrimmed = ReportSettings(trim_buckets=0)
+    conditions = batch_conditions(read_samples(spark, plant), read_records(spark, plant), untrimmed)
     (row,) = rows_of(conditions, "extruder_speed", *causes.CONDITIONS)
     assert row == pytest.approx((20, 0.1, 0.2, 0.25, 0.5))
 
 
 def test_planted_causes_are_found_and_predict_unseen_batches(spark):
     random, size = np.random.default_rng(2), 1500
-    planted = random.choice(["none", "manual_control", "stops", "line", "product"], size, p=[0.8, 0.05, 0.05, 0.05, 0.05])
+    planted = random.choice(["none", "manual_control", "stops", "line", "product"], size, p=[0.8] + [0.05] * 4)
     history = pd.DataFrame(
         {
             "batch": range(size),
@@ -163,9 +168,9 @@ def test_speed_advice_stops_short_of_a_planted_limit(spark):
         for spec, level in cpk_at_20.items()
         for speed in list(range(20, 31)) * 4
     ]
-    advice = speeds.advise_speeds(
-        spark.createDataFrame([*runs, (2, "once", 22.0, 30.0, 1.35)], ["line_id", "spec", "line_speed", "extruder_speed", "cpk"])
-    )
+    runs.append((2, "once", 22.0, 30.0, 1.35))
+    columns = ["line_id", "spec", "line_speed", "extruder_speed", "cpk"]
+    advice = speeds.advise_speeds(spark.createDataFrame(runs, columns))
     by_spec = {spec: rest for spec, *rest in rows_of(advice, "spec", "outlook", "line_speed", "extruder_speed")}
     assert by_spec.pop("limited") in (["capable", 24, 36], ["capable", 25, 37.5])
     assert by_spec == {"easy": ["capable", 30, 45], "hopeless": ["incapable", 20, 30], "once": ["likely", 22, 30]}

@@ -23,14 +23,15 @@ SERIES = {"key": "int", "second": "bigint", "x": "bigint"}
 def series():
     chance = random.Random(3)
     return {
-        key: [(second, chance.choice((None, None, 1, 1, 2, -5))) for second in sorted(chance.sample(range(-90, 90), size))]
+        key: [(time, chance.choice((None, None, 1, 1, 2, -5))) for time in sorted(chance.sample(range(-90, 90), size))]
         for key, size in enumerate((1, 2, 60))
     }
 
 
 @pytest.fixture
 def rows(spark, series):
-    return frame(spark, SERIES, [{"key": key, "second": second, "x": x} for key in series for second, x in series[key]][::-1])
+    points = [{"key": key, "second": second, "x": x} for key in series for second, x in series[key]]
+    return frame(spark, SERIES, reversed(points))
 
 
 @pytest.mark.parametrize("block_length", [1, 7, 1000])
@@ -55,7 +56,8 @@ def test_scan_and_run_numbers_do_not_depend_on_the_blocks(rows, series, block_le
             peak = max((x for x in values[:n] if x is not None), default=None)
             neighbours = ([None, *seconds][n], [*seconds, None][n + 1], seconds[:n][::-1][:3])
             run = len(list(groupby(values[: n + 1])))
-            expected.append((key, second, run, sum(known), len(points), peak, *neighbours, known[-1] if known else None))
+            filled = known[-1] if known else None
+            expected.append((key, second, run, sum(known), len(points), peak, *neighbours, filled))
     assert rows_of(result, "key", "second", "run", *folds, "x") == expected
 
 
@@ -80,10 +82,12 @@ def test_the_next_second_is_found_across_midnight(spark):
 
 def test_asof_join_takes_the_latest_row_within_an_inclusive_tolerance(spark):
     ends = [-HOUR - 10, -HOUR, -30, 3 * HOUR - 60, 3 * HOUR - 50]
-    left = frame(spark, {"k": "string", "end": "timestamp_ntz"}, [{"k": k, "end": at(end)} for k in ("A", None) for end in ends])
+    asks = [{"k": k, "end": at(end)} for k in ("A", None) for end in ends]
     offers = [{"k": k, "start": at(start)} for k in ("A", None) for start in (-HOUR, -60)]
-    joined = asof_join(left, frame(spark, {"k": "string", "start": "timestamp_ntz"}, offers), ["k"], "end", "start", timedelta(hours=3))
-    assert [start for *_, start in rows_of(joined, "k", "end", "start")] == [None] * 6 + [at(-HOUR), at(-60), at(-60), None]
+    left = frame(spark, {"k": "string", "end": "timestamp_ntz"}, asks)
+    right = frame(spark, {"k": "string", "start": "timestamp_ntz"}, offers)
+    joined = rows_of(asof_join(left, right, ["k"], "end", "start", timedelta(hours=3)), "k", "end", "start")
+    assert [start for *_, start in joined] == [None] * 6 + [at(-HOUR), at(-60), at(-60), None]
 
 
 def test_exact_median(spark):
@@ -103,11 +107,13 @@ class TestIntervals:
     def spans(self):
         chance = random.Random(7)
         starts = chance.choices(range(-60, 60), k=40)
-        return [(start, start + chance.choice((-1, 0, 1, 5, 31, 64, 10**11)), rank) for rank, start in enumerate(starts)]
+        lengths = (-1, 0, 1, 5, 31, 64, 10**11)
+        return [(start, start + chance.choice(lengths), rank) for rank, start in enumerate(starts)]
 
     def tables(self, spark, spans):
         intervals = frame(spark, self.SCHEMA, [dict(zip(self.SCHEMA, (0, *span), strict=True)) for span in spans])
-        return intervals, frame(spark, SERIES, [{"key": key, "second": second} for key in (0, 1) for second in self.POINTS])
+        points = [{"key": key, "second": second} for key in (0, 1) for second in self.POINTS]
+        return intervals, frame(spark, SERIES, points)
 
     @pytest.mark.parametrize("grain_bits", [0, 4])
     def test_every_covering_interval_is_found_once(self, spark, spans, grain_bits):

@@ -13,8 +13,9 @@ from batchgauge.plans.inputs import open_report
 from batchgauge.schemas import SIGNALS
 from batchgauge.sources.database import DatabaseReport, embedded_database
 from batchgauge.sources.folder import Folder
+from batchgauge.sources.historian import http_source
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError
-from tests.builders import at, rows_of, sample, standard, write_plant
+from tests.builders import at, payload, rows_of, sample, standard, write_plant
 
 UNTRIMMED = ReportSettings(trim_buckets=0)
 CATALOGS = {
@@ -24,10 +25,6 @@ CATALOGS = {
 SPAN = ("behind_start_datetime", "behind_end_datetime")
 
 
-def payload(payload_id, start, end, text):
-    return {"payload_id": payload_id, "line_code": "L1", "slice_start": at(start), "slice_end": at(end), "payload": text}
-
-
 def response(*rows, **extra_tags):
     tags = {signal: {f"{row['dt']:%Y/%m/%d %H:%M:%S}": row[signal] for row in rows} for signal in SIGNALS}
     return json.dumps({"Result": tags | extra_tags})
@@ -75,6 +72,18 @@ def test_a_refresh_can_target_a_database_and_carries_nothing_into_its_range(spar
         assert rows_of(target.read(), "pk", "behind_norm_name", *SPAN) == [(1, "B", at(200), at(290))]
 
 
+def test_a_refresh_can_fetch_its_range_from_a_historian(spark, tmp_path):
+    answer = tmp_path / "L1 2022/03/13 00:00:00 2022/03/13 00:01:39"
+    answer.parent.mkdir(parents=True)
+    answer.write_text(response(sample(0)))
+    historian = http_source(f"{tmp_path.as_uri()}/{{line}}%20{{start}}%20{{end}}")
+
+    resume = ResumeSettings(default_start=at(60), end=at(100), sensor_lookback=timedelta(minutes=1))
+    plant, output = write_plant(tmp_path / "in", **CATALOGS), str(tmp_path / "out")
+    changes = refresh.report_refresh_job(spark, plant, output, UNTRIMMED, resume, historian=historian)
+    assert rows_of(changes, *SPAN) == [(at(0), at(90))]
+
+
 @pytest.mark.parametrize("job", [ingest.payload_validation, ingest.sensor_frame_build, refresh.report_refresh_job])
 def test_a_strict_job_names_the_rejected_slice_and_writes_nothing(spark, tmp_path, job):
     plant = write_plant(tmp_path / "in", **CATALOGS, tag_payloads=[payload(2, 300, 599, '{"Result": [1]}')])
@@ -95,5 +104,6 @@ def test_a_repeated_backfill_stores_no_batch_twice(spark, tmp_path):
     ]
     plant, output = write_plant(tmp_path / "in", **CATALOGS, tag_readings=readings), str(tmp_path / "out")
     for _ in range(2):
-        assert rows_of(refresh.report_backfill_from_feed(spark, plant, output, UNTRIMMED), "pk", *SPAN) == [(1, at(0), at(50))]
+        report = refresh.report_backfill_from_feed(spark, plant, output, UNTRIMMED)
+        assert rows_of(report, "pk", *SPAN) == [(1, at(0), at(50))]
     assert rows_of(Quarantine(spark, output).read("readings"), "tag", "verdict") == [("stray", "unknown_tag")]

@@ -52,21 +52,25 @@ def test_a_partly_covered_batch_blends_its_target_with_its_own_level(spark):
 def test_the_trim_counts_running_buckets_and_short_batches_vanish(spark):
     samples = [sample(10 * n - 400, line_id=length) for length in (60, 61, 100) for n in range(length)]
     samples += [sample(10 * n, line_id=1, status=n % 2 == 0) for n in range(122)]
-    spans = [(row["line_id"], row["behind_start_datetime"], row["front_count"]) for row in report(spark, samples, ReportSettings())]
+    rows = report(spark, samples, ReportSettings())
+    spans = [(row["line_id"], row["behind_start_datetime"], row["front_count"]) for row in rows]
     assert spans == [(1, at(600), 1), (61, at(-100), 1), (100, at(-100), 40)]
 
 
 def test_a_front_record_needs_its_exact_second_and_an_earlier_one_never_returns(spark):
-    front = [standard("early", -1, 100), standard("long", 1, 100), standard("nested", 3, 4), standard("other", 6, 9, spec="a")]
-    cells = batches.sensor_cells(frame(spark, "sensor_samples", map(sample, range(8))), ReportSettings(bucket_seconds=1))
-    pieces = batches.sampled_pieces(cells, records(spark, front), ReportSettings(bucket_seconds=1))
-    targets = batches.unpack_samples(pieces).where("station = 'front'").selectExpr("second", "target.id")
-    assert [name for _, name in rows_of(targets, "second", "id")] == [None, "long", "long", "nested", "nested", None, None, None]
+    front = [standard("early", -1, 100), standard("long", 1, 100), standard("nested", 3, 4)]
+    front.append(standard("other", 6, 9, spec="a"))
+    by_second = ReportSettings(bucket_seconds=1)
+    cells = batches.sensor_cells(frame(spark, "sensor_samples", map(sample, range(8))), by_second)
+    samples = batches.unpack_samples(batches.sampled_pieces(cells, records(spark, front), by_second))
+    targets = rows_of(samples.where("station = 'front'").selectExpr("second", "target.id"), "second", "id")
+    assert [name for _, name in targets] == [None, "long", "long", "nested", "nested", None, None, None]
 
 
 def test_a_scale_at_the_cutting_station_is_reported_when_the_frame_has_one(spark):
     schema = {**TABLES["sensor_samples"], "behind_zl_op": "double", "behind_zl_mc": "double"}
-    (row,) = report(spark, [sample(10 * n, behind_zl_op=4 + n / 16, behind_zl_mc=4.0) for n in (-1, 0, 1)], schema=schema)
+    samples = [sample(10 * n, behind_zl_op=4 + n / 16, behind_zl_mc=4.0) for n in (-1, 0, 1)]
+    (row,) = report(spark, samples, schema=schema)
     assert (row["behind_count"], row["behind_zl_standard"], row["behind_zl_qualified_count_op"]) == (3, 4, 3)
 
 
@@ -84,22 +88,26 @@ def test_settings_change_buckets_speed_limits_specs_and_pairing(spark):
         for second in range(0, 1800, 50)
     ]
     (row,) = report(spark, samples, settings, behind=[standard("b", 0, 100)])
-    assert (row["behind_norm_name"], row["behind_start_datetime"], row["behind_end_datetime"]) == ("A", at(300), at(1200))
-    assert (row["behind_zk_gt_usl_count_op"], row["behind_zk_qualified_count_mc"], row["front_norm_name"]) == (3, 3, None)
+    assert (row["behind_norm_name"], row["front_norm_name"]) == ("A", None)
+    assert (row["behind_start_datetime"], row["behind_end_datetime"]) == (at(300), at(1200))
+    assert (row["behind_zk_gt_usl_count_op"], row["behind_zk_qualified_count_mc"]) == (3, 3)
 
 
 def test_further_signals_can_split_batches(spark):
     schema = {**TABLES["sensor_samples"], "front_order": "int", "behind_order": "int"}
     samples = [sample(10 * n, behind_order=order) for n, order in enumerate([7, 7, None, 7])]
     rows = report(spark, samples, ReportSettings(trim_buckets=0, split_by=("order",)), schema)
-    assert [(row["behind_start_datetime"], row["front_start_datetime"]) for row in rows] == [(at(s), at(0)) for s in (0, 20, 30)]
+    starts = [(row["behind_start_datetime"], row["front_start_datetime"]) for row in rows]
+    assert starts == [(at(second), at(0)) for second in (0, 20, 30)]
 
 
 def test_empty_inputs_keep_the_schema(spark):
     assert report(spark, []) == []
 
 
-@pytest.mark.parametrize("wrong", [{"bucket_seconds": 0}, {"trim_buckets": -1}, {"pairing_window": timedelta(hours=-1)}])
+@pytest.mark.parametrize(
+    "wrong", [{"bucket_seconds": 0}, {"trim_buckets": -1}, {"pairing_window": timedelta(hours=-1)}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         ReportSettings(**wrong)

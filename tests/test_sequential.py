@@ -46,7 +46,8 @@ def key_of(series):
 def assert_rows(actual, expected):
     actual = actual.toArrow()
     assert expected
-    assert_same_rows(actual, pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema))
+    rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(rows, actual.schema))
 
 
 def grouped(rows, keys, value):
@@ -81,7 +82,8 @@ def test_cusum(pieces, all_series, chunk_size):
         sums, since = {"high": 0, "low": 0}, 0
         for time, value in zip(series["times"], series["readings"], strict=True):
             score = (value - series["standard"]) / ((series["usl"] - series["lsl"]) / 6)
-            sums, since = {"high": max(0, sums["high"] + score - 0.5), "low": max(0, sums["low"] - score - 0.5)}, since + 1
+            sums = {"high": max(0, sums["high"] + score - 0.5), "low": max(0, sums["low"] - score - 0.5)}
+            since += 1
             direction = max(sums, key=sums.get)
             if sums[direction] > 5 + 1e-9:
                 expected.append((*key_of(series), time, direction, sums[direction], since))
@@ -100,11 +102,10 @@ def test_level_segments(pieces, all_series, chunk_size):
             return [(times[0], times[-1], len(values), values.mean())]
         return split(times[:cut], values[:cut], min_shift) + split(times[cut:], values[cut:], min_shift)
 
-    expected = [
-        (*key_of(series), number, *segment)
-        for series in all_series
-        for number, segment in enumerate(split(series["times"], np.array(series["readings"]), (series["usl"] - series["lsl"]) / 4), 1)
-    ]
+    expected = []
+    for series in all_series:
+        parts = split(series["times"], np.array(series["readings"]), (series["usl"] - series["lsl"]) / 4)
+        expected += [(*key_of(series), number, *segment) for number, segment in enumerate(parts, 1)]
     assert len(expected) > len(all_series)
     assert_rows(segments.level_segments(pieces, samples_per_chunk=chunk_size), expected)
 
@@ -147,7 +148,8 @@ def test_sigma_clipping(spark, awkward_plant, raw_values, values_per_task):
 def test_channel_quantiles_are_within_their_rank_error(spark, awkward_plant, raw_values):
     groups = grouped(raw_values, ("spec", "channel"), "value")
     rows = queries.approx_channel_quantiles(spark, awkward_plant).collect()
-    assert {(row.spec, row.channel): row.sample_count for row in rows} == {key: len(group) for key, group in groups.items()}
+    counts = {(row.spec, row.channel): row.sample_count for row in rows}
+    assert counts == {key: len(group) for key, group in groups.items()}
     for row in rows:
         for name, share in distributions.QUANTILES.items():
             assert_near_quantile(row[name], groups[row.spec, row.channel], share)
@@ -155,11 +157,13 @@ def test_channel_quantiles_are_within_their_rank_error(spark, awkward_plant, raw
 
 def test_feed_health_is_within_its_errors(spark, awkward_plant):
     deliveries = run_sql(
-        "SELECT line_code, dt::DATE AS day, dt, epoch(received_at - dt) AS delay FROM tag_readings JOIN tag_catalog USING (tag)",
+        """SELECT line_code, dt::DATE AS day, dt, epoch(received_at - dt) AS delay
+        FROM tag_readings JOIN tag_catalog USING (tag)""",
         awkward_plant,
     ).to_pylist()
     times, delays = (grouped(deliveries, ("line_code", "day"), value) for value in ("dt", "delay"))
-    rows = {(row.line_code, row.reading_date): row for row in queries.approx_feed_health(spark, awkward_plant).collect()}
+    health = queries.approx_feed_health(spark, awkward_plant).collect()
+    rows = {(row.line_code, row.reading_date): row for row in health}
     assert rows.keys() == times.keys()
     for key, row in rows.items():
         assert row.delivery_count == len(times[key])

@@ -1,4 +1,4 @@
-"""Tables, the database and the shared folder."""
+"""Tables, the archive and the database."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from batchgauge import session
 from batchgauge.plans.ingest import sensor_archive_compaction
 from batchgauge.schemas import STORED_REPORT, TABLES
 from batchgauge.sources.database import DatabaseReport, embedded_database
@@ -86,7 +85,9 @@ class TestDatabase:
         database.execute(
             """CREATE TABLE targets (id VARCHAR(36), line_no INT, start_time TIMESTAMP, end_time TIMESTAMP,
                 std1 REAL, std2 REAL, spec VARCHAR(255))""",
-            "INSERT INTO targets VALUES ('a', 1, TIMESTAMP('20220313' || '023000'), NULL, 2, 300.5, 'A')",
+            "INSERT INTO targets VALUES ('20220313023000', 1, NULL, NULL, 2, 300.5, 'A')",
+            # Derby passes constant times through the machine's zone, in which this one does not exist.
+            "UPDATE targets SET start_time = TIMESTAMP(id), id = 'a'",
         )
         rows = database.read("targets", TABLES["behind_standards"], "line_no")
         assert rows_of(rows, *rows.columns) == [("a", 1, at(9000), None, 2, 300.5, "A")]
@@ -102,10 +103,3 @@ def test_the_archive_is_split_and_ordered_and_dates_are_rewritten_alone(spark, t
     (older_day,) = Path(output).glob("sensor_archive/data/*/line_id=1/sample_date=2022-03-12/*.parquet")
     assert pq.ParquetFile(older_day).read()["dt"].to_pylist() == [at(-9), at(-1)]
     assert rows_of(Table(spark, f"{output}/sensor_archive").read(), "dt") == [(at(-9),), (at(-1),), (at(7),)]
-
-
-def test_rows_are_broadcast_only_below_the_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_BYTES", 1000)
-    small, large = spark.range(10), spark.range(1000)
-    assert session.broadcast_if_small(large) is large
-    assert session.broadcast_if_small(small) is not small

@@ -59,7 +59,8 @@ def test_the_live_report_follows_new_and_late_rows_and_leaves_other_lines_alone(
 
     def row(second):
         width = 300.0 + second % 30 / 10
-        return sample(second, "ABCDEF"[second // 100], behind_norm_name="ABCDEF"[max(second - 30, 0) // 100], behind_zk_op=width)
+        upstream, downstream = ("ABCDEF"[max(second - lag, 0) // 100] for lag in (0, 30))
+        return sample(second, upstream, behind_norm_name=downstream, behind_zk_op=width)
 
     others = [sample(second, line_id=line) for line in (2, 3) for second in range(0, 60, 10)]
     voids_line_2, splits_an_old_batch = sample(25, "X", line_id=2), sample(245, "X")
@@ -83,7 +84,9 @@ def test_late_rows_withdraw_an_alert(spark, tmp_path):
     job = OutOfSpecAlerts(spark, str(tmp_path), frame(spark, "front_standards", [standard("f", 0, 10**9)]))
     too_wide = [sample(second, front_zk_op=304.25) for second in range(5)]
     job.absorb(frame(spark, "sensor_samples", too_wide * 2))
-    assert rows_of(job.result(), "channel", "minute_start", "checked_count", "failed_count") == [("front_zk_op", at(0), 5, 5)]
+    alerts = rows_of(job.result(), "channel", "minute_start", "checked_count", "failed_count")
+    assert alerts == [("front_zk_op", at(0), 5, 5)]
 
-    job.absorb(frame(spark, "sensor_samples", too_wide + [sample(second, front_zk_op=304.0) for second in range(5, 10)]))
+    on_the_limit = [sample(second, front_zk_op=304.0) for second in range(5, 10)]
+    job.absorb(frame(spark, "sensor_samples", too_wide + on_the_limit))
     assert job.result().count() == 0

@@ -4,7 +4,8 @@ WITH rules(rule_name, k, m, n) AS (
            ('four_of_five_beyond_1', 1, 4, 5), ('eight_on_one_side', 0, 8, 8)
 ),
 zoned AS (
-    SELECT *, CASE WHEN reading - mean > k * sigma + 1e-9 THEN 'high' WHEN mean - reading > k * sigma + 1e-9 THEN 'low' END
+    SELECT *, CASE WHEN reading - mean > k * sigma + 1e-9 THEN 'high'
+      WHEN mean - reading > k * sigma + 1e-9 THEN 'low' END
                AS direction
     FROM channel_samples
     JOIN channel_capability USING (line_id, station, batch, metric, side), rules

@@ -1,6 +1,7 @@
 -- uses: current_batches, current_channels
 WITH rates AS (
-    SELECT line_id, (behind_start_datetime - INTERVAL 510 MINUTE)::DATE AS production_day, station || '_' || metric AS gauge,
+    SELECT line_id, (behind_start_datetime - INTERVAL 510 MINUTE)::DATE AS production_day,
+           station || '_' || metric AS gauge,
            coalesce(sum(qualified_count), 0) / nullif(sum(valid_count), 0) AS rate
     FROM current_channels
     GROUP BY ALL

@@ -6,9 +6,12 @@ WITH batches AS (
     WHERE station = 'behind' AND metric = 'zk' AND spec IS NOT NULL AND standard IS NOT NULL
       AND ca IS NOT NULL AND cp > 0 AND valid_count > 0
 ),
-centred AS (SELECT *, sum(n * m) OVER w / sum(n) OVER w AS centre FROM batches WINDOW w AS (PARTITION BY line_id, spec, side)),
+centred AS (
+    SELECT *, sum(n * m) OVER w / sum(n) OVER w AS centre FROM batches WINDOW w AS (PARTITION BY line_id, spec, side)
+),
 pooled AS (
-    SELECT line_id, spec, side, count(*) AS batch_count, sum(n)::BIGINT AS sample_count, any_value(centre) AS mean_offset,
+    SELECT line_id, spec, side, count(*) AS batch_count, sum(n)::BIGINT AS sample_count,
+           any_value(centre) AS mean_offset,
            sum(n * s * s) / sum(n) AS within_variance,
            if(min(m) = max(m), 0, sum(n * (m - centre) ** 2) / sum(n)) AS between_variance
     FROM centred

@@ -1,7 +1,8 @@
 -- uses: channel_samples
 WITH outside AS (
     SELECT *, CASE WHEN valid_reading > usl THEN 'high' WHEN valid_reading < lsl THEN 'low' END AS direction,
-           sample_no - row_number() OVER (PARTITION BY line_id, station, batch, metric, side, direction ORDER BY dt) AS stretch
+           sample_no - row_number() OVER (PARTITION BY line_id, station, batch, metric, side, direction ORDER BY dt)
+               AS stretch
     FROM channel_samples
     WHERE direction IS NOT NULL
 )

@@ -21,5 +21,6 @@ gaps AS (
 )
 SELECT *, date_diff('second', gap_start, gap_end) + 1 AS gap_seconds,
        (SELECT count(*) FROM slices f
-        WHERE f.line_code = g.line_code AND NOT is_good AND slice_start <= gap_end AND slice_end >= gap_start) AS failed_count
+        WHERE f.line_code = g.line_code AND NOT is_good AND slice_start <= gap_end
+          AND slice_end >= gap_start) AS failed_count
 FROM gaps g

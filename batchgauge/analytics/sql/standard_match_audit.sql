@@ -9,7 +9,8 @@ WITH records AS (
 ),
 tested AS (
     SELECT r.*,
-           CASE WHEN line_no IS NULL OR anchor_dt IS NULL OR end_time IS NULL OR std2 IS NULL OR r.spec IS NULL OR lacks_weight
+           CASE WHEN line_no IS NULL OR anchor_dt IS NULL OR end_time IS NULL OR std2 IS NULL OR r.spec IS NULL
+             OR lacks_weight
                     THEN 'incomplete'
                 WHEN r.station = 'behind' AND std2 <= 0 THEN 'not_positive'
                 WHEN line_no NOT IN (SELECT line_id FROM sensor_samples) THEN 'line_not_archived'

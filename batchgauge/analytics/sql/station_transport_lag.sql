@@ -19,5 +19,6 @@ correlations AS (
     HAVING count(*) >= 30
 ),
 ranked AS (SELECT *, correlation >= max(correlation) OVER (PARTITION BY line_id) - 1e-9 AS is_top FROM correlations)
-SELECT * EXCLUDE (is_top), coalesce(lag_seconds = min(lag_seconds) FILTER (is_top) OVER (PARTITION BY line_id), false) AS is_best
+SELECT * EXCLUDE (is_top),
+       coalesce(lag_seconds = min(lag_seconds) FILTER (is_top) OVER (PARTITION BY line_id), false) AS is_best
 FROM ranked

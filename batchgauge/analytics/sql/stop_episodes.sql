@@ -8,7 +8,8 @@ WITH flagged AS (
 numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY line_id, station ORDER BY dt) AS episode FROM flagged)
 SELECT line_id, station, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS row_count,
        last(next_dt ORDER BY dt) AS resumed_at, date_diff('second', first_dt, resumed_at) AS stop_seconds,
-       first(CASE WHEN NOT status THEN 'machine_off' WHEN speed <= 5 THEN 'slow' ELSE 'unknown' END ORDER BY dt) AS cause,
+       first(CASE WHEN NOT status THEN 'machine_off' WHEN speed <= 5 THEN 'slow' ELSE 'unknown' END ORDER BY dt)
+           AS cause,
        first(raw_spec ORDER BY dt) AS spec
 FROM numbered
 WHERE NOT running

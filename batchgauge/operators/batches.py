@@ -8,7 +8,7 @@ must know of each other comes from a window over two short summaries per day.
 
 Columns of a piece:
     line_id, station, batch, spec: The batch, numbered from 1 per line and station.
-    block, first_second: The piece's day, and its first sensor row.
+    block, first_second, last_second: The piece's day and its sensor rows, idle ones included.
     samples: Structs of `second` and the sampled values, in time order.
     samples_before, batch_samples: How many samples earlier pieces hold, and the whole batch.
     next_sample: The first sample after this piece in the same batch.
@@ -278,6 +278,7 @@ def _pieces(timeline: DataFrame, sampled_cells: str, fields: Mapping[str, str])
         .select(
             *PIECE,
             "block",
+            "last_second",
             "spec",
             "samples",
             "records",

@@ -11,7 +11,7 @@ from batchgauge.functions.sql import named, over
 from batchgauge.operators.merge import CHANGES_REPORT, label_actions
 from batchgauge.operators.recurrence import carry_through
 from batchgauge.operators.report import REPORT_KEY
-from batchgauge.operators.resume import checkpoints
+from batchgauge.operators.resume import ReportState
 from batchgauge.schemas import WRITTEN_REPORT
 from batchgauge.session import lookup_table
 
@@ -23,14 +23,14 @@ _RUN = ["line_id", "run_id"]
 _NEVER = -(2**62)
 
 
-def reconcile_runs(staged: DataFrame, stored: DataFrame, runs_per_chunk: int = RUNS_PER_CHUNK) -> DataFrame:
+def reconcile_runs(staged: DataFrame, state: ReportState, runs_per_chunk: int = RUNS_PER_CHUNK) -> DataFrame:
     """The net effect of conformed, distinct staged rows: one `insert` or `update` per report row that any run changes.
 
     Each column has its latest non-null value. `inserted_run_id`, `last_run_id` and `update_count` tell the row's
     history. The staged rows are read three times.
     """
     return (
-        label_actions(staged, lookup_table(_checkpoints_before_runs(staged, stored, runs_per_chunk)), _RUN)
+        label_actions(staged, lookup_table(_checkpoints_before_runs(staged, state, runs_per_chunk)), _RUN)
         .where(CHANGES_REPORT)
         .groupBy(*REPORT_KEY, "checkpoint_pk")
         .agg(
@@ -54,7 +54,7 @@ def latest_values() -> dict[str, str]:
     }
 
 
-def _checkpoints_before_runs(staged: DataFrame, stored: DataFrame, runs_per_chunk: int) -> DataFrame:
+def _checkpoints_before_runs(staged: DataFrame, state: ReportState, runs_per_chunk: int) -> DataFrame:
     """The checkpoint's times as each run finds them. Only a run's last two rows decide where it moves."""
     start, end = epoch_second("behind_start_datetime"), epoch_second("behind_end_datetime")
     runs = (
@@ -74,7 +74,7 @@ def _checkpoints_before_runs(staged: DataFrame, stored: DataFrame, runs_per_chun
     chunks = (
         runs.groupBy("line_id", *named(chunk=f"run_id DIV {runs_per_chunk}"))
         .agg(*named(runs="sort_array(collect_list(struct(run_id, earlier_start, last_start, last_end)))"))
-        .join(checkpoints(stored).drop("checkpoint_spec"), "line_id", "left")
+        .join(state.checkpoints, "line_id", "left")
     )
 
     stored_times = (f"coalesce({epoch_second(time)}, {_NEVER})" for time in ("checkpoint_start", "checkpoint_end"))

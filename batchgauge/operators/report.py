@@ -8,11 +8,12 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from batchgauge.functions import quality
+from batchgauge.functions.clock import wall_clock
 from batchgauge.functions.numbers import finite_float
 from batchgauge.functions.sql import named
 from batchgauge.operators.asof import asof_join
 from batchgauge.operators.batches import BATCH, sampled_pieces, sensor_cells, trim_edges
-from batchgauge.operators.capability import channel_figures, channel_pieces, measured_channels
+from batchgauge.operators.capability import bucket_start, channel_figures, channel_pieces, measured_channels
 from batchgauge.schemas import (
     COUNT_COLUMNS,
     FIGURE_COLUMNS,
@@ -69,6 +70,36 @@ def align_batches(batches: DataFrame, settings: ReportSettings = DEFAULT_REPORT)
     )
 
 
+def left_out_batches(pieces: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The batches of `sampled_pieces` that no report row describes, with their whole extent and the `reason`.
+
+    A batch `never_ran`, was `too_short` to outlast the trim, or is a front batch that stayed `unpaired`.
+    """
+
+    def steady_end(sample_no: str) -> str:
+        second = f"max(get(samples, CAST({sample_no} - samples_before AS INT)).second)"
+        return f"CASE WHEN max(batch_samples) > {2 * settings.trim_buckets} THEN {bucket_start(second, settings)} END"
+
+    batches = materialize(
+        pieces.groupBy(*BATCH, "spec").agg(
+            *named(
+                first_dt=wall_clock("min(first_second)"),
+                last_dt=wall_clock("max(last_second)"),
+                running_buckets="max(batch_samples)",
+                start_datetime=steady_end(str(settings.trim_buckets)),
+                end_datetime=steady_end(f"batch_samples - {settings.trim_buckets} - 1"),
+            )
+        )
+    )
+    paired = align_batches(batches.where("start_datetime IS NOT NULL"), settings).where("front_batch IS NOT NULL")
+    reason = "if(start_datetime IS NOT NULL, 'unpaired', if(running_buckets > 0, 'too_short', 'never_ran'))"
+    return (
+        batches.where("station = 'front' OR start_datetime IS NULL")
+        .join(paired.selectExpr("line_id", "'front' AS station", "front_batch AS batch"), list(BATCH), "left_anti")
+        .selectExpr(*BATCH, "spec", "first_dt", "last_dt", "running_buckets", f"{reason} AS reason")
+    )
+
+
 def report_rows(figures: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """From stored or materialized `batch_figures` to the report's written columns."""
     values = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,34 +13,47 @@ from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, materialize
 from batchgauge.settings import DEFAULT_RESUME, ResumeSettings
 
 
+@dataclass(frozen=True)
+class ReportState:
+    """All that a refresh needs to know of the stored report, from one pass over it."""
+
+    checkpoints: DataFrame
+    last_pk: int
+
+    @classmethod
+    def of(cls, reports: DataFrame) -> ReportState:
+        """The lines' `checkpoints`, ready for joining, and the largest key that is in use."""
+        lines = materialize(checkpoints(reports))
+        size, last_pk = lines.selectExpr(SIZE_IN_BYTES, "greatest(max(last_pk), 0)").first()
+        return cls(broadcast_if_small(lines, size), last_pk)
+
+
 def checkpoints(reports: DataFrame) -> DataFrame:
-    """Per line, the row that was stored last among those with both behind times.
+    """Per line, its `last_pk` and its checkpoint: the row stored last among those with both behind times, if any.
 
     That is the largest `pk`, which need not be the latest batch.
     """
-    return (
-        reports.where(all_present("behind_start_datetime", "behind_end_datetime"))
-        .groupBy("line_id")
-        .agg(
-            *named(
-                checkpoint_pk="max(pk)",
-                checkpoint_start="max_by(behind_start_datetime, pk)",
-                checkpoint_end="max_by(behind_end_datetime, pk)",
-                checkpoint_spec="max_by(behind_norm_name, pk)",
-            )
+    timed_pk = f"CASE WHEN {all_present('behind_start_datetime', 'behind_end_datetime')} THEN pk END"
+    return reports.groupBy("line_id").agg(
+        *named(
+            last_pk="max(pk)",
+            checkpoint_pk=f"max({timed_pk})",
+            checkpoint_start=f"max_by(behind_start_datetime, {timed_pk})",
+            checkpoint_end=f"max_by(behind_end_datetime, {timed_pk})",
+            checkpoint_spec=f"max_by(behind_norm_name, {timed_pk})",
         )
     )
 
 
 def resume_points(
-    tags: DataFrame, lines: DataFrame, reports: DataFrame, settings: ResumeSettings = DEFAULT_RESUME
+    tags: DataFrame, lines: DataFrame, last_stored: DataFrame, settings: ResumeSettings = DEFAULT_RESUME
 ) -> DataFrame:
-    """Each line that has tags, with its checkpoint. It resumes at that batch's start, as the batch may have grown."""
+    """Each line that has tags, with its row of `checkpoints`. It resumes at the start of that batch, which may grow."""
     default_start = plant_time(settings.default_start, settings.plant_zone)
     return (
         lines.join(tags, "line_code", "left_semi")
         .select("line_id", "line_code")
-        .join(checkpoints(reports), "line_id", "left")
+        .join(last_stored.drop("last_pk"), "line_id", "left")
         .select(
             "*",
             *named(

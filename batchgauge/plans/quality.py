@@ -171,6 +171,13 @@ def batch_alignment(spark: SparkSession, data_dir: str, settings: ReportSettings
     )
 
 
+def unreported_batches(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The production that the report leaves out, batch by batch, and why."""
+    cells = batches.sensor_cells(read_samples(spark, data_dir).drop(*CHANNELS), settings, shared=())
+    no_records = read_records(spark, data_dir).limit(0)
+    return report.left_out_batches(batches.sampled_pieces(cells, no_records, settings), settings)
+
+
 def _channel_figures(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
     return capability.channel_figures(read_channel_pieces(spark, data_dir, settings), settings)
 

@@ -11,7 +11,7 @@ from batchgauge.functions.sql import named
 from batchgauge.operators import merge
 from batchgauge.operators import resume as resuming
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
-from batchgauge.operators.resume import ResumeScan
+from batchgauge.operators.resume import ReportState, ResumeScan
 from batchgauge.operators.standards import IS_COMPLETE
 from batchgauge.plans.ingest import feed_frame, payload_frame
 from batchgauge.plans.inputs import (
@@ -32,8 +32,6 @@ from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
 from batchgauge.sources.report_store import ParquetReport, ReportStore
 
-CHANGE_COLUMNS = ("action", "stored_pk", "pk", "id")
-
 
 def report_refresh_job(
     spark: SparkSession,
@@ -60,7 +58,8 @@ def report_refresh_job(
     target = target or open_report(spark, data_dir, folder)
     quarantine = Quarantine(spark, folder, strict)
     tags, lines = read_catalogs(spark, data_dir)
-    scan = ResumeScan(resuming.resume_points(tags, lines, target.read(), resume), resume)
+    state = ReportState.of(target.read())
+    scan = ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
     if records is None:
         records = read_records(spark, data_dir)
 
@@ -71,7 +70,8 @@ def report_refresh_job(
             landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder))
         parsed = materialize(parse_payloads(scan.payloads(landed), lines))
     frame = payload_frame(parsed, tags, quarantine, scan)
-    return changed_rows(target, merge_into(target, quality_report(frame, scan.target_records(records), settings)))
+    computed = quality_report(frame, scan.target_records(records), settings)
+    return changed_rows(target, merge_into(target, computed, state))
 
 
 def incremental_refresh(
@@ -147,7 +147,8 @@ def late_data_restatement(
 
 def resume_points(spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME) -> DataFrame:
     """Where each line's next run must start, on the plant's clock and in UTC."""
-    return resuming.resume_points(*read_catalogs(spark, data_dir), read_table(spark, data_dir, "batch_reports"), resume)
+    checkpoints = resuming.checkpoints(read_table(spark, data_dir, "batch_reports"))
+    return resuming.resume_points(*read_catalogs(spark, data_dir), checkpoints, resume)
 
 
 def resume_sensor_scan(spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME) -> DataFrame:
@@ -190,22 +191,25 @@ def refresh_from_samples(
     resume: ResumeSettings = DEFAULT_RESUME,
 ) -> DataFrame:
     """One refresh from a sensor frame. It resumes from what the target holds, and returns what `merge_into` does."""
-    scan = ResumeScan(resuming.resume_points(tags, lines, target.read(), resume), resume)
-    return merge_into(target, quality_report(scan.sensor_rows(samples), scan.target_records(records), settings))
+    state = ReportState.of(target.read())
+    scan = ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
+    computed = quality_report(scan.sensor_rows(samples), scan.target_records(records), settings)
+    return merge_into(target, computed, state)
 
 
-def merge_into(target: ReportStore, delivery: DataFrame) -> DataFrame:
+def merge_into(target: ReportStore, delivery: DataFrame, state: ReportState | None = None) -> DataFrame:
     """Merge computed rows, one per line and batch start, and return the `action` and `pk` of each change."""
-    stored = target.read()
-    changes = merge.assign_keys(merge.reconcile(materialize(delivery), stored), stored)
+    state = state or ReportState.of(target.read())
+    changes = merge.assign_keys(merge.reconcile(materialize(delivery), state), state)
     target.apply(changes)
     return changes.select("action", "pk")
 
 
 def changed_rows(target: ReportStore, changes: DataFrame) -> DataFrame:
-    """The rows that a merge inserted or updated, read back from the target."""
-    rows = target.read().join(changes, "pk").selectExpr("*", "CASE WHEN action = 'update' THEN pk END AS stored_pk")
-    return pack_metrics(rows, leading=CHANGE_COLUMNS)
+    """The rows that a merge inserted or updated, read back from the target. Older rows are skipped unread."""
+    (first_pk,) = changes.selectExpr("min(pk)").first()
+    rows = target.read().where("false" if first_pk is None else f"pk >= {first_pk}").join(changes, "pk")
+    return pack_metrics(rows, leading=["action", "CASE WHEN action = 'update' THEN pk END AS stored_pk", "pk", "id"])
 
 
 def _incomplete(records: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ hours AS (
 ),
 grid AS (
     SELECT line_id, unnest(generate_series(
-               greatest(hour_start, earliest), least(hour_start + INTERVAL 3599 SECOND, newest), INTERVAL 1 SECOND)) AS dt
+               greatest(hour_start, earliest), least(hour_start + INTERVAL 3599 SECOND, newest),
+               INTERVAL 1 SECOND)) AS dt
     FROM hours
 )
 SELECT * FROM {{filled_grid}}

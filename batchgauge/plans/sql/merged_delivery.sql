@@ -2,7 +2,8 @@
 -- The packed `stored_rows` after merging the packed `delivery`.
 WITH inserts AS (
     SELECT * EXCLUDE (checkpoint_pk),
-           (SELECT greatest(max(pk), 0) FROM stored_rows) + row_number() OVER (ORDER BY line_id, behind_start_datetime) AS pk
+           (SELECT greatest(max(pk), 0) FROM stored_rows) + row_number() OVER (ORDER BY line_id, behind_start_datetime)
+               AS pk
     FROM labelled_delivery
     WHERE action = 'insert'
 )

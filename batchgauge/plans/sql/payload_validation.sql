@@ -10,7 +10,8 @@ judged AS (
            CASE WHEN NOT known_line THEN 'unknown_line'
                 WHEN slice_end < slice_start OR slice_end >= slice_start + INTERVAL 12 HOUR THEN 'bad_slice'
                 WHEN NOT is_json THEN 'not_json'
-                WHEN members IS NULL OR len([1 FOR member IN members IF json_type(member) IS DISTINCT FROM 'OBJECT']) > 0
+                WHEN members IS NULL
+                  OR len([1 FOR member IN members IF json_type(member) IS DISTINCT FROM 'OBJECT']) > 0
                     THEN 'bad_shape'
                 WHEN entries = 0 THEN 'empty'
                 ELSE 'ok'

@@ -5,7 +5,8 @@ WITH tests AS (
            behind_end_datetime < behind_start_datetime AS backwards,
            EXISTS (FROM batch_reports o WHERE o.line_id = r.line_id AND o.pk > r.pk
                    AND o.behind_start_datetime = r.behind_start_datetime) AS repeated_start,
-           EXISTS (FROM batch_reports o WHERE o.line_id = r.line_id AND o.behind_start_datetime < r.behind_start_datetime
+           EXISTS (FROM batch_reports o WHERE o.line_id = r.line_id
+                   AND o.behind_start_datetime < r.behind_start_datetime
                    AND o.behind_end_datetime > r.behind_start_datetime) AS overlap,
            list_bool_or([metric_counts[i + 3] <> metric_counts[i]::BIGINT + metric_counts[i + 1] + metric_counts[i + 2]
                          FOR i IN range(1, 33, 4)]) AS counts_disagree,

@@ -10,6 +10,8 @@ rollups AS (
     FROM {{packed_rows}}
 )
 SELECT pk, line_id,
-       cpk[1] AS front_zl_cpk_avg, cpk[2] AS front_zk_cpk_avg, rate[1] AS front_zl_rate_avg, rate[2] AS front_zk_rate_avg,
-       cpk[3] AS behind_zl_cpk_avg, cpk[4] AS behind_zk_cpk_avg, rate[3] AS behind_zl_rate_avg, rate[4] AS behind_zk_rate_avg
+       cpk[1] AS front_zl_cpk_avg, cpk[2] AS front_zk_cpk_avg,
+       rate[1] AS front_zl_rate_avg, rate[2] AS front_zk_rate_avg,
+       cpk[3] AS behind_zl_cpk_avg, cpk[4] AS behind_zk_cpk_avg,
+       rate[3] AS behind_zl_rate_avg, rate[4] AS behind_zk_rate_avg
 FROM rollups

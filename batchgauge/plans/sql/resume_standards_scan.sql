@@ -1,6 +1,8 @@
 -- uses: resume_points
 WITH records AS (
-    SELECT 'front' AS station, id, line_no, start_time, end_time, std1, std2, spec FROM front_standards WHERE std1 IS NOT NULL
+    SELECT 'front' AS station, id, line_no, start_time, end_time, std1, std2, spec
+    FROM front_standards
+    WHERE std1 IS NOT NULL
     UNION ALL
     SELECT 'behind', id, line_no, start_time, end_time, NULL, std2, spec FROM behind_standards
 )

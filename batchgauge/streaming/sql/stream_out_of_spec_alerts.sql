@@ -1,7 +1,8 @@
 WITH targeted AS (
     SELECT r.*, s.std1::DOUBLE AS weight, s.std2::DOUBLE AS width
     FROM (SELECT DISTINCT * FROM sensor_samples) r
-    JOIN front_standards s ON s.line_no = r.line_id AND s.spec = r.front_norm_name AND r.dt BETWEEN s.start_time AND s.end_time
+    JOIN front_standards s ON s.line_no = r.line_id AND s.spec = r.front_norm_name
+     AND r.dt BETWEEN s.start_time AND s.end_time
     WHERE status AND top_extruder_velocity > 5 AND std1 > 0 AND std2 > 0
     QUALIFY row_number() OVER (PARTITION BY line_id, dt ORDER BY start_time DESC, id DESC) = 1
 )

@@ -8,6 +8,7 @@ import pytest
 from batchgauge.operators import merge
 from batchgauge.operators.replay import RUNS_PER_CHUNK, reconcile_runs
 from batchgauge.operators.report import conform
+from batchgauge.operators.resume import ReportState
 from batchgauge.plans import maintenance, staging
 from batchgauge.plans.inputs import open_report
 from batchgauge.schemas import TABLES, WRITTEN_REPORT
@@ -31,7 +32,8 @@ def test_only_the_first_row_from_the_checkpoint_on_is_tested(spark):
     rows = [batch(start, end, line) for line, case in enumerate(cases) for start, end, _ in case] + [batch(0, 1, 9)]
     later_but_stored_earlier = [stored(line, 500, 600, line_id=line) for line in range(len(cases))]
     report = later_but_stored_earlier + [stored(10 + line, 100, 200, line_id=line) for line in range(len(cases))]
-    labelled = merge.reconcile(frame(spark, WRITTEN_REPORT, rows), frame(spark, "batch_reports", report))
+    state = ReportState.of(frame(spark, "batch_reports", report))
+    labelled = merge.reconcile(frame(spark, WRITTEN_REPORT, rows), state)
     actions = [action for *_, action in rows_of(labelled, "line_id", START, "action")]
     assert actions == [action for case in cases for *_, action in case] + ["insert"]
 
@@ -93,7 +95,8 @@ def test_replaying_runs_equals_merging_them_one_by_one(spark, awkward_plant, run
     expected = merge_one_by_one(staged.toArrow().to_pylist(), report.toArrow().to_pylist())
     assert any(row["update_count"] for row in expected)
 
-    changes = merge.assign_keys(reconcile_runs(staged, report, runs_per_chunk), report)
+    state = ReportState.of(report)
+    changes = merge.assign_keys(reconcile_runs(staged, state, runs_per_chunk), state)
     history = changes.selectExpr("pk", "CASE WHEN action = 'update' THEN pk END AS stored_pk", *list(HISTORY)[1:])
     replayed = merge.apply_changes(report, changes).join(history, "pk").select(*HISTORY, *WRITTEN_REPORT)
     assert_same_rows(replayed, arrow_table({**HISTORY, **WRITTEN_REPORT}, expected))

@@ -18,8 +18,9 @@ from batchgauge.analytics import (
     trends,
     uptime,
 )
-from batchgauge.operators.batches import sampled_pieces, sensor_cells
+from batchgauge.operators.batches import sampled_pieces
 from batchgauge.operators.capability import summarize_batches
+from batchgauge.operators.cells import sensor_cells
 from batchgauge.plans.inputs import (
     read_batches,
     read_channel_pieces,

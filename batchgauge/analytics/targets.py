@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.clock import MINUTE, epoch_second, floor_to, month_of, wall_clock
 from batchgauge.functions.signals import clean_spec
 from batchgauge.functions.sql import all_present, fan_out, named
-from batchgauge.operators.batches import spec_cells
+from batchgauge.operators.cells import spec_cells
 from batchgauge.operators.intervals import IntervalIndex
 from batchgauge.operators.ordered import Series, collapse_runs, keep_first, number_runs
 from batchgauge.operators.standards import ANCHOR_SECOND, HAS_TARGET, IS_COMPLETE, anchor_candidates

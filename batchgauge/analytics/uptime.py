@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.clock import DAY, MINUTE, WEEK, epoch_second, floor_to, production_day, wall_clock
 from batchgauge.functions.signals import is_running
 from batchgauge.functions.sql import choose, double, fan_out, named
-from batchgauge.operators.batches import STATION
 from batchgauge.operators.ordered import Series, collapse_runs, next_second_within, number_runs, previous, scan
 from batchgauge.operators.presence import cell_of, merge_cells, moments, stretches
+from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, STATION_SPEED, STATIONS
 from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings

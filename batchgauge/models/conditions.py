@@ -8,6 +8,7 @@ from batchgauge.functions.clock import floor_to
 from batchgauge.functions.sql import choose, named
 from batchgauge.operators import batches, capability
 from batchgauge.operators.batches import BATCH
+from batchgauge.operators.cells import measured_channels, sensor_cells
 from batchgauge.schemas import SPEEDS, STATION_SPEED
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -27,9 +28,9 @@ def batch_conditions(samples: DataFrame, records: DataFrame, settings: ReportSet
         manual_control: The share of samples without automatic control.
         missing_target: The share of samples without a target record.
     """
-    cells = batches.sensor_cells(samples, settings, shared=("control", *SPEEDS))
+    cells = sensor_cells(samples, settings, shared=("control", *SPEEDS))
     pieces = materialize(batches.trim_edges(batches.sampled_pieces(cells, records, settings), settings.trim_buckets))
-    channels = capability.channel_pieces(pieces, capability.measured_channels(samples.columns), settings)
+    channels = capability.channel_pieces(pieces, measured_channels(samples), settings)
     outcomes = (
         capability.channel_figures(channels, settings)
         .where("cpk IS NOT NULL")

@@ -17,70 +17,40 @@ Columns of a piece:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgauge.functions.clock import MINUTE, epoch_second
-from batchgauge.functions.signals import clean_spec, is_running
-from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, choose, fan_out, named, over, record
-from batchgauge.operators.presence import cell_of, cell_width, first_offset, merge_cells, moments, stretches
-from batchgauge.operators.standards import anchor_candidates
-from batchgauge.schemas import FLAGS, METRICS, SIDES, SPEEDS, STATIONS
+from batchgauge.functions.clock import MINUTE
+from batchgauge.functions.sql import BEFORE_HERE, UP_TO_HERE, WHOLE, choose, named, over, record
+from batchgauge.operators.cells import sensor_cells, stations_of
+from batchgauge.operators.presence import first_offset
+from batchgauge.operators.timeline import (
+    STATION,
+    STATION_DAY,
+    anchored_timeline,
+    collapse_days,
+    count_along_days,
+    spec_timeline,
+)
+from batchgauge.schemas import FLAGS, MEASUREMENTS, SPEEDS
 from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
-STATION = ("line_id", "station")
 BATCH = (*STATION, "batch")
 PIECE = (*STATION, "first_second")
 
-_STATION_DAY = (*STATION, "block")
-_MEASUREMENTS = tuple(f"{metric}_{side}" for metric, side in product(METRICS, SIDES))
-_FIRST_OF_BUCKET = (*(f"{station}_{name}" for station in STATIONS for name in (*_MEASUREMENTS, "running")), *SPEEDS)
-
-
-def spec_cells(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """One-minute cells of a sensor frame that say only which specs were seen when."""
-    return merge_cells(_single_cells(samples, settings, MINUTE, {}))
-
-
-def sensor_cells(
-    samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT, shared: Sequence[str] = ("control",)
-) -> DataFrame:
-    """Bucket-sized cells with every channel that the frame has, who was running, and the `shared` signals."""
-    present = set(samples.columns)
-    channels = [f"{station}_{name}" for station, name in product(STATIONS, _MEASUREMENTS)]
-    values = {
-        **{column: column for column in channels if column in present},
-        **{f"{station}_running": is_running(station, settings.min_speed) for station in STATIONS},
-        **{column: column for column in shared},
-    }
-    return merge_sensor_cells(_single_cells(samples, settings, cell_width(settings.bucket_seconds), values))
-
-
-def merge_sensor_cells(cells: DataFrame) -> DataFrame:
-    """Merge the results of `sensor_cells` for different parts of a frame, which may overlap."""
-    columns = cells.columns
-    return merge_cells(
-        cells,
-        first_of=[column for column in columns if column in _FIRST_OF_BUCKET],
-        any_of=[column for column in columns if column in FLAGS],
-    )
-
 
 def spec_pieces(cells: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The pieces of `spec_cells`, without samples and not yet numbered. Each day stands on its own."""
-    timeline = moments(_by_station(stretches(cells, _labels(cells, settings), MINUTE), settings), STATION, MINUTE)
-    before = f"lag(struct(bucket, batch_key)) {over(_STATION_DAY, ['second'])}"
-    return _collapse_days(_count_along_days(timeline.select("*", *named(before=before))))
+    return collapse_days(count_along_days(spec_timeline(cells, settings)))
 
 
 def number_batches(pieces: DataFrame) -> DataFrame:
-    """Add the `batch` of each of the stored or materialized `spec_pieces`."""
-    offsets = _day_edges(pieces).where("run = 1").select(*_STATION_DAY, *named(batches_before="batch - 1"))
-    return pieces.join(offsets, list(_STATION_DAY), "left").selectExpr("*", "batches_before + run AS batch")
+    """Add the `batch` of each of the stored or materialized `spec_pieces`: A, A, B, A gives 1, 1, 2, 3."""
+    offsets = _day_edges(pieces).where("run = 1").select(*STATION_DAY, *named(batches_before="batch - 1"))
+    return pieces.join(offsets, list(STATION_DAY), "left").selectExpr("*", "batches_before + run AS batch")
 
 
 def sampled_pieces(
@@ -90,23 +60,23 @@ def sampled_pieces(
 
     A bucket whose first row is idle gives no sample, unless `keep_idle` keeps it with `running` false.
     """
-    columns, stations = cells.columns, _stations_of(cells)
+    columns, stations = cells.columns, stations_of(cells)
     fields = {}
-    for name in (*_MEASUREMENTS, "running"):
+    for name in (*MEASUREMENTS, "running"):
         if own := {station: f"c.{station}_{name}" for station in stations if f"{station}_{name}" in columns}:
             fields[name] = choose("station", own)
     fields |= {name: f"c.{name}" for name in SPEEDS if name in columns}
     fields |= {name: _of_moment_or_cell(name, f"c.{name}") for name in FLAGS if name in columns}
 
     wanted = "cells" if keep_idle else f"filter(cells, c -> {fields.pop('running')})"
-    timeline = _anchored_timeline(cells, records, settings, settings.bucket_seconds)
+    timeline = anchored_timeline(cells, records, settings, settings.bucket_seconds)
     return _pieces(timeline, f"CASE WHEN NOT before.bucket <=> bucket THEN {wanted} END", fields)
 
 
 def target_pieces(cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Pieces of `spec_cells` whose samples cover every sensor row, as the bits `seconds`."""
     seconds = _of_moment_or_cell("seconds", f"shiftright(c.seconds, {first_offset('c.seconds')})")
-    return _pieces(_anchored_timeline(cells, records, settings, MINUTE), "cells", {"seconds": seconds})
+    return _pieces(anchored_timeline(cells, records, settings, MINUTE), "cells", {"seconds": seconds})
 
 
 def trim_edges(pieces: DataFrame, trim_buckets: int | str) -> DataFrame:
@@ -171,90 +141,6 @@ def target_in_force(sample: str) -> str:
     END"""
 
 
-def _single_cells(samples: DataFrame, settings: ReportSettings, width: int, values: Mapping[str, str]) -> DataFrame:
-    timed = samples.select("*", *named(second=epoch_second("dt")))
-    return timed.select("line_id", *_labels(samples, settings), *named(**cell_of("second", width), **values))
-
-
-def _stations_of(frame: DataFrame) -> list[str]:
-    """A frame that lacks a station's spec is processed for the other station alone."""
-    return [station for station in STATIONS if f"{station}_norm_name" in frame.columns]
-
-
-def _labels(frame: DataFrame, settings: ReportSettings) -> list[str]:
-    return [f"{station}_{name}" for station in _stations_of(frame) for name in ("norm_name", *settings.split_by)]
-
-
-def _by_station(rows: DataFrame, settings: ReportSettings) -> DataFrame:
-    """One row per stretch and station, with that station's `spec`, and its `batch_key` whose change starts a batch."""
-    stations = _stations_of(rows)
-    spec, *others = (
-        choose("station", {station: f"{station}_{name}" for station in stations})
-        for name in ("norm_name", *settings.split_by)
-    )
-    return (
-        rows.select("*", fan_out({"station": f"'{station}'"} for station in stations))
-        .select("*", *named(spec=clean_spec(spec, settings.spec_pattern)))
-        .select("*", *named(batch_key=f"struct(spec, {', '.join(others)})" if others else "spec"))
-    )
-
-
-def _anchored_timeline(
-    cells: DataFrame, records: DataFrame, settings: ReportSettings, bucket_seconds: int
-) -> DataFrame:
-    """Each station's `moments` with the `anchored` record, if any, and the moment `before` on the same day.
-
-    Records travel among the cells, so no join shuffles these again. A record's presence splits its bucket into
-    seconds, and sorting puts it directly before the sensor row with its second and spec.
-    """
-    candidates = anchor_candidates(records, settings.spec_pattern).select(
-        "line_id", *named(candidate="struct(station, spec, record)", **cell_of("second", cell_width(bucket_seconds)))
-    )
-    together = cells.unionByName(candidates, allowMissingColumns=True)
-    stacked = (
-        _by_station(stretches(together, [*_labels(cells, settings), "candidate"], bucket_seconds), settings)
-        .where("candidate IS NULL OR candidate.station = station")
-        .withColumns({"spec": F.expr("coalesce(candidate.spec, spec)"), "is_sensor": F.expr("candidate IS NULL")})
-    )
-
-    in_order = over(_STATION_DAY, ["second", "spec", "is_sensor"])
-    matches = f"lag(second) {in_order} = second AND lag(spec) {in_order} = spec"
-    return (
-        moments(stacked, STATION, bucket_seconds, any_of=[flag for flag in FLAGS if flag in cells.columns])
-        .select(
-            "*",
-            *named(
-                anchored=f"CASE WHEN {matches} THEN lag(candidate.record) {in_order} END",
-                before=f"lag(CASE WHEN is_sensor THEN struct(bucket, batch_key) END) IGNORE NULLS {in_order}",
-            ),
-        )
-        .where("is_sensor")
-    )
-
-
-def _count_along_days(timeline: DataFrame, **counters: str) -> DataFrame:
-    """Number the `run`s of equal `batch_key` within each day. Gaps and stops end none; null is a spec like any."""
-    counters["run"] = "count_if(before IS NULL OR NOT before.batch_key <=> batch_key)"
-    so_far = over(_STATION_DAY, ["second"], UP_TO_HERE)
-    return timeline.select(
-        "*",
-        *named(**{name: f"{counter} {so_far}" for name, counter in counters.items()}),
-        *named(closes_day=f"lead(second) {over(_STATION_DAY, ['second'])} IS NULL"),
-    )
-
-
-def _collapse_days(counted: DataFrame, **aggregates: str) -> DataFrame:
-    return counted.groupBy(*_STATION_DAY, "run", "spec", "batch_key").agg(
-        *named(
-            first_second="min(second)",
-            last_second="max(last_second)",
-            row_count="sum(row_count)",
-            closes_day="bool_or(closes_day)",
-            **aggregates,
-        )
-    )
-
-
 def _of_moment_or_cell(of_moment: str, of_cell: str) -> str:
     """Only a stretch of one cell can have been split into seconds, and then the moment knows better than the cell."""
     return f"if(size(cells) = 1, {of_moment}, {of_cell})"
@@ -265,15 +151,15 @@ def _pieces(timeline: DataFrame, sampled_cells: str, fields: Mapping[str, str])
     second = _of_moment_or_cell("second", f"c.cell + {first_offset('c.seconds')}")
     samples = f"transform({sampled_cells}, c -> {record(second=second, records_seen='records_seen', **fields)})"
     pieces = materialize(
-        _collapse_days(
-            _count_along_days(timeline, records_seen="count(anchored)").select("*", *named(samples=samples)),
+        collapse_days(
+            count_along_days(timeline, records_seen="count(anchored)").select("*", *named(samples=samples)),
             samples="flatten(sort_array(collect_list(samples)))",
             records="sort_array(collect_list(anchored))",
             records_before="max(records_seen) - count(anchored)",
         )
     )
     return (
-        pieces.join(lookup_table(_links_between_days(pieces)), list(_STATION_DAY), "left")
+        pieces.join(lookup_table(_links_between_days(pieces)), list(STATION_DAY), "left")
         .select("*", *named(link="CASE WHEN run = 1 THEN opening WHEN closes_day THEN closing END"))
         .select(
             *PIECE,
@@ -324,6 +210,6 @@ def _links_between_days(pieces: DataFrame) -> DataFrame:
     )
     return (
         edges.select("*", *named(link=link))
-        .groupBy(*_STATION_DAY)
+        .groupBy(*STATION_DAY)
         .agg(*named(batches_before="min(batch) - 1", opening="min_by(link, run)", closing="max_by(link, run)"))
     )

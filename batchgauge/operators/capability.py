@@ -23,12 +23,6 @@ TARGET = ("standard", *quality.LIMITS)
 IS_VALID = "value BETWEEN lsl_valid AND usl_valid"
 
 
-def measured_channels(columns: Sequence[str]) -> list[str]:
-    """The channels among a sensor frame's columns. Statistics are computed for these and no others."""
-    possible = (f"{station}_{metric}_{side}" for station in STATIONS for metric in METRICS for side in SIDES)
-    return [channel for channel in possible if channel in columns]
-
-
 def resolve_standards(pieces: DataFrame, channels: Sequence[str], keys: Sequence[str] = BATCH) -> DataFrame:
     """Add `zl_standard` and `zk_standard` to each piece: the targets of its whole batch.
 

@@ -12,8 +12,9 @@ from batchgauge.functions.clock import wall_clock
 from batchgauge.functions.numbers import finite_float
 from batchgauge.functions.sql import named
 from batchgauge.operators.asof import asof_join
-from batchgauge.operators.batches import BATCH, sampled_pieces, sensor_cells, trim_edges
-from batchgauge.operators.capability import bucket_start, channel_figures, channel_pieces, measured_channels
+from batchgauge.operators.batches import BATCH, sampled_pieces, trim_edges
+from batchgauge.operators.capability import bucket_start, channel_figures, channel_pieces
+from batchgauge.operators.cells import measured_channels, sensor_cells
 from batchgauge.schemas import (
     COUNT_COLUMNS,
     FIGURE_COLUMNS,
@@ -43,7 +44,7 @@ def quality_report(samples: DataFrame, records: DataFrame, settings: ReportSetti
 def batch_figures(cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """From `sensor_cells` to one row per station and batch, with a struct of figures for each metric and side."""
     pieces = trim_edges(sampled_pieces(cells, records, settings), settings.trim_buckets)
-    figures = channel_figures(channel_pieces(pieces, measured_channels(cells.columns), settings), settings)
+    figures = channel_figures(channel_pieces(pieces, measured_channels(cells), settings), settings)
     fields = ", ".join(("standard", "sample_count", "control_rate", *SIDE_FIGURES, *SIDE_COUNTS))
     by_channel = {
         f"{metric}_{side}": f"any_value(struct({fields})) FILTER (WHERE metric = '{metric}' AND side = '{side}')"

@@ -10,6 +10,7 @@ from batchgauge.functions.sql import named
 from batchgauge.operators import batches, capability, report
 from batchgauge.operators.batches import BATCH
 from batchgauge.operators.capability import CHANNEL, bucket_start
+from batchgauge.operators.cells import sensor_cells, spec_cells
 from batchgauge.operators.presence import each_second
 from batchgauge.plans.inputs import read_channel_pieces, read_records, read_samples, read_steady_pieces
 from batchgauge.schemas import CHANNELS, FLAGS, SIDE_COUNTS, SPEEDS, STATIONS
@@ -32,7 +33,7 @@ def batch_quality_report(
 
 def batch_runs(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Each line's consecutive runs of one spec, at either station, with their extent."""
-    pieces = batches.spec_pieces(batches.spec_cells(read_samples(spark, data_dir), settings), settings)
+    pieces = batches.spec_pieces(spec_cells(read_samples(spark, data_dir), settings), settings)
     return (
         batches.number_batches(materialize(pieces))
         .groupBy(*BATCH, "spec")
@@ -80,7 +81,7 @@ def behind_standards_attach(spark: SparkSession, data_dir: str, settings: Report
 
 def resample_ten_seconds(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The sensor frame reduced to buckets, with targets and batches. A batch is null while its station is idle."""
-    cells = batches.sensor_cells(read_samples(spark, data_dir), settings, shared=SPEEDS + FLAGS)
+    cells = sensor_cells(read_samples(spark, data_dir), settings, shared=SPEEDS + FLAGS)
     buckets = batches.unpack_samples(
         batches.sampled_pieces(cells, read_records(spark, data_dir), settings, keep_idle=True)
     )
@@ -173,7 +174,7 @@ def batch_alignment(spark: SparkSession, data_dir: str, settings: ReportSettings
 
 def unreported_batches(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The production that the report leaves out, batch by batch, and why."""
-    cells = batches.sensor_cells(read_samples(spark, data_dir).drop(*CHANNELS), settings, shared=())
+    cells = sensor_cells(read_samples(spark, data_dir).drop(*CHANNELS), settings, shared=())
     no_records = read_records(spark, data_dir).limit(0)
     return report.left_out_batches(batches.sampled_pieces(cells, no_records, settings), settings)
 
@@ -183,5 +184,5 @@ def _channel_figures(spark: SparkSession, data_dir: str, settings: ReportSetting
 
 
 def _target_pieces(spark: SparkSession, data_dir: str, station: str, settings: ReportSettings) -> DataFrame:
-    cells = batches.spec_cells(read_samples(spark, data_dir, station), settings)
+    cells = spec_cells(read_samples(spark, data_dir, station), settings)
     return batches.target_pieces(cells, read_records(spark, data_dir).where(f"station = '{station}'"), settings)

@@ -71,12 +71,15 @@ def decode_entries(parsed: DataFrame, tags: DataFrame) -> DataFrame:
         WHEN dt < slice_start OR dt > slice_end THEN 'off_slice'
         ELSE 'ok'
     END"""
+    # Behind a generator, the parse is not copied into every branch of a later filter on the verdict.
+    parsed_once = f"explode(array({parse_historian_time('time_text')}))"
     typed = typed_variant("value", "column_name")
     return (
         parsed.selectExpr(*PAYLOAD_HEADER, "line_id", "explode(tags) AS (tag, entries)")
         .join(tags.select("tag", "line_code", "column_name"), ["tag", "line_code"], "left")
         .selectExpr(*PAYLOAD_HEADER, "line_id", "tag", "column_name", "explode(entries) AS (time_text, value)")
-        .select("*", *named(dt=parse_historian_time("time_text"), verdict=verdict, raw_value="to_json(value)"))
+        .select("*", *named(dt=parsed_once))
+        .select("*", *named(verdict=verdict, raw_value="to_json(value)"))
         .select("*", *named(**{name: f"CASE WHEN verdict = 'ok' THEN {value} END" for name, value in typed.items()}))
         .drop("value")
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.functions.clock import epoch_second, floor_to, wall_clock
 from batchgauge.functions.sql import all_present, named, over
-from batchgauge.operators.batches import STATION, merge_sensor_cells, sensor_cells
+from batchgauge.operators.cells import merge_sensor_cells, sensor_cells
 from batchgauge.operators.merge import distinct_versions
 from batchgauge.operators.replay import latest_values
 from batchgauge.operators.report import REPORT_KEY, batch_figures, conform, report_rows
+from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import STATIONS, WRITTEN_REPORT
 from batchgauge.session import SIZE_IN_BYTES, alongside, broadcast_if_small, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings

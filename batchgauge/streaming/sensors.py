@@ -8,11 +8,12 @@ from batchgauge.functions.clock import MINUTE, epoch_second, floor_to, wall_cloc
 from batchgauge.functions.quality import EPSILON, half_tolerance
 from batchgauge.functions.signals import is_running
 from batchgauge.functions.sql import all_present, double, fan_out, named
-from batchgauge.operators import batches
-from batchgauge.operators.batches import STATION
+from batchgauge.operators.batches import number_batches, spec_pieces
+from batchgauge.operators.cells import merge_sensor_cells, sensor_cells, spec_cells
 from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
 from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
+from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
@@ -31,7 +32,7 @@ class TenSecondBuckets(StreamJob):
         self.buckets = Table(spark, f"{output_dir}/buckets", by_date("dt"), sort_by=["line_id", "dt"])
 
     def absorb(self, increment: DataFrame) -> None:
-        cells = batches.sensor_cells(increment, self._settings, shared=SPEEDS + FLAGS)
+        cells = sensor_cells(increment, self._settings, shared=SPEEDS + FLAGS)
         times = named(
             dt=wall_clock(floor_to("cell", self._settings.bucket_seconds)),
             first_dt=wall_clock(f"cell + {first_offset('seconds')}"),
@@ -62,12 +63,12 @@ class BatchRuns(StreamJob):
         self.runs = Table(spark, f"{output_dir}/batch_runs", BY_LINE, sort_by=["station", "first_dt"])
 
     def absorb(self, increment: DataFrame) -> None:
-        fresh = materialize(batches.spec_cells(increment, self._settings))
-        dates = self._cells.upsert(fresh, batches.merge_sensor_cells)
-        self._pieces.replace(batches.spec_pieces(self._cells.read(dates), self._settings))
+        fresh = materialize(spec_cells(increment, self._settings))
+        dates = self._cells.upsert(fresh, merge_sensor_cells)
+        self._pieces.replace(spec_pieces(self._cells.read(dates), self._settings))
 
         runs = collapse_runs(
-            batches.number_batches(self._pieces.read().join(fresh.select("line_id").distinct(), "line_id")),
+            number_batches(self._pieces.read().join(fresh.select("line_id").distinct(), "line_id")),
             STATION,
             "batch",
             "first_second",

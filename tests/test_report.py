@@ -8,6 +8,7 @@ import pytest
 
 from batchgauge import RelativeLimits, ReportSettings
 from batchgauge.operators import batches
+from batchgauge.operators.cells import sensor_cells
 from batchgauge.operators.report import quality_report
 from batchgauge.operators.standards import target_records
 from batchgauge.schemas import SIDE_COUNTS, SIDE_FIGURES, TABLES, WRITTEN_REPORT
@@ -61,7 +62,7 @@ def test_a_front_record_needs_its_exact_second_and_an_earlier_one_never_returns(
     front = [standard("early", -1, 100), standard("long", 1, 100), standard("nested", 3, 4)]
     front.append(standard("other", 6, 9, spec="a"))
     by_second = ReportSettings(bucket_seconds=1)
-    cells = batches.sensor_cells(frame(spark, "sensor_samples", map(sample, range(8))), by_second)
+    cells = sensor_cells(frame(spark, "sensor_samples", map(sample, range(8))), by_second)
     samples = batches.unpack_samples(batches.sampled_pieces(cells, records(spark, front), by_second))
     targets = rows_of(samples.where("station = 'front'").selectExpr("second", "target.id"), "second", "id")
     assert [name for _, name in targets] == [None, "long", "long", "nested", "nested", None, None, None]

@@ -33,7 +33,7 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
     """From `batch_conditions` to one row per poor batch and `cause` that cost it at least `least_loss`.
 
     `cpk_loss` is what the batch would have gained without that condition, or on an average line or product, and
-    `place` ranks a batch's causes by it. What the model cannot account for is the cause `unexplained`.
+    `place` ranks a batch's causes by it. What the model cannot account for comes last, as `unexplained`.
     `exposure` is the measured size of a condition.
     """
     fitted, slopes = fit_capability(conditions)
@@ -45,6 +45,7 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
         *({"cause": f"'{name}'", "exposure": "NULL", "cpk_loss": f"-{name}_effect"} for name in _GROUPS),
         {"cause": "'unexplained'", "exposure": "NULL", "cpk_loss": "expected_cpk - cpk"},
     ]
+    worst_first = over(BATCH, ["cause = 'unexplained'", "cpk_loss DESC", "cause"])
     return (
         fitted.where(f"cpk < {double(poor_below)}")
         .select(*BATCH, "spec", "start_datetime", "cpk", "expected_cpk", fan_out(causes))
@@ -53,7 +54,7 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
             "*",
             *named(
                 loss_share=f"cpk_loss / sum(cpk_loss) {over(BATCH)}",
-                place=f"row_number() {over(BATCH, ['cpk_loss DESC', 'cause'])}",
+                place=f"row_number() {worst_first}",
             ),
         )
     )

@@ -9,7 +9,7 @@ from batchgauge.functions.sql import choose, named
 from batchgauge.operators import batches, capability
 from batchgauge.operators.batches import BATCH
 from batchgauge.operators.cells import measured_channels, sensor_cells
-from batchgauge.schemas import SPEEDS, STATION_SPEED
+from batchgauge.schemas import METRICS, SPEEDS, STATION_SPEED
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
@@ -21,7 +21,7 @@ def batch_conditions(samples: DataFrame, records: DataFrame, settings: ReportSet
     """One materialized row per station and batch that has a Cpk.
 
     Columns:
-        cpk, bounded_cpk: That of the batch's worst channel, as it is and within `CPK_RANGE`.
+        cpk, bounded_cpk: The mean of both sides for the worse metric, as it is and within `CPK_RANGE`.
         line_speed, extruder_speed: Mean speeds over the batch's samples.
         speed_swings: The station's speed's standard deviation, relative to its mean.
         stops: The share of the batch's time in which it gave no sample.
@@ -31,11 +31,13 @@ def batch_conditions(samples: DataFrame, records: DataFrame, settings: ReportSet
     cells = sensor_cells(samples, settings, shared=("control", *SPEEDS))
     pieces = materialize(batches.trim_edges(batches.sampled_pieces(cells, records, settings), settings.trim_buckets))
     channels = capability.channel_pieces(pieces, measured_channels(samples), settings)
+    by_metric = (f"avg(cpk) FILTER (WHERE metric = '{metric}')" for metric in METRICS)
     outcomes = (
         capability.channel_figures(channels, settings)
         .where("cpk IS NOT NULL")
         .groupBy(*BATCH, "spec", "start_datetime", "end_datetime")
-        .agg(*named(cpk="min(cpk)", bounded_cpk=f"least(greatest(min(cpk), {CPK_RANGE[0]}), {CPK_RANGE[1]})"))
+        .agg(*named(cpk=f"least({', '.join(by_metric)})"))
+        .select("*", *named(bounded_cpk=f"least(greatest(cpk, {CPK_RANGE[0]}), {CPK_RANGE[1]})"))
     )
 
     speed = choose("station", STATION_SPEED)

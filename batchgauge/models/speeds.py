@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from batchgauge.functions.quality import CAPABLE_CPK
+from batchgauge.functions.quality import CAPABLE_CPK, INCAPABLE_CPK
 from batchgauge.functions.sql import double, named, record
 from batchgauge.operators.report import align_batches
 from batchgauge.session import lookup_table, materialize
@@ -44,9 +44,9 @@ def production_runs(conditions: DataFrame, settings: ReportSettings = DEFAULT_RE
 def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFrame:
     """One row per line and spec of `production_runs`, with the advised speeds and the Cpk expected there.
 
-    The `outlook` is `capable` if even the lower bound of that expectation meets `required_cpk`, and `likely` if
-    only the expectation does; in both cases the fastest such speed is advised. Otherwise it is `incapable`, and
-    the advice is the speed with the best expectation.
+    The `outlook` is `capable` if even the lower bound of that expectation meets `required_cpk`, `likely` if only
+    the expectation does, and `marginal` if that is at least 1. The advice is the fastest speed with the best
+    outlook that any speed has. Where all are `incapable`, it is the speed with the best expectation.
     """
     runs = materialize(runs)
     products = materialize(
@@ -74,7 +74,12 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
         )
     )
 
-    required = double(required_cpk)
+    grade = f"""CASE
+        WHEN bound >= {double(required_cpk)} THEN 3
+        WHEN expected >= {double(required_cpk)} THEN 2
+        WHEN expected >= {double(INCAPABLE_CPK)} THEN 1
+        ELSE 0
+    END"""
     candidates = runs.join(lookup_table(products.join(lines, "line_id")), _PRODUCT).select(
         "*",
         *named(
@@ -82,7 +87,7 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
             expected="mean_cpk + slope * gain",
             error=f"sqrt({double(variance)} * (1 / run_count + gain * gain / evidence))",
             bound=f"expected - {double(STANDARD_ERRORS)} * error",
-            grade=f"CAST(bound >= {required} AS INT) + CAST(expected >= {required} AS INT)",
+            grade=grade,
         ),
     )
     advice = record(
@@ -91,7 +96,7 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
         speed_gain="gain",
         expected_cpk="expected",
         cpk_lower_bound="bound",
-        outlook="array('incapable', 'likely', 'capable')[grade]",
+        outlook="array('incapable', 'marginal', 'likely', 'capable')[grade]",
     )
     preference = "struct(grade, if(grade > 0, line_speed, expected), line_speed, extruder_speed)"
     return (

@@ -168,9 +168,14 @@ def test_speed_advice_stops_short_of_a_planted_limit(spark):
         for spec, level in cpk_at_20.items()
         for speed in list(range(20, 31)) * 4
     ]
-    runs.append((2, "once", 22.0, 30.0, 1.35))
+    runs += [(2, "once", 22.0, 30.0, 1.35), (2, "tight", 21.0, 29.0, 1.1)]
     columns = ["line_id", "spec", "line_speed", "extruder_speed", "cpk"]
     advice = speeds.advise_speeds(spark.createDataFrame(runs, columns))
     by_spec = {spec: rest for spec, *rest in rows_of(advice, "spec", "outlook", "line_speed", "extruder_speed")}
     assert by_spec.pop("limited") in (["capable", 24, 36], ["capable", 25, 37.5])
-    assert by_spec == {"easy": ["capable", 30, 45], "hopeless": ["incapable", 20, 30], "once": ["likely", 22, 30]}
+    assert by_spec == {
+        "easy": ["capable", 30, 45],
+        "once": ["likely", 22, 30],
+        "tight": ["marginal", 21, 29],
+        "hopeless": ["incapable", 20, 30],
+    }

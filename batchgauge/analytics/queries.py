@@ -31,6 +31,7 @@ from batchgauge.plans.inputs import (
     read_steady_pieces,
 )
 from batchgauge.schemas import CHANNELS
+from batchgauge.session import spread_out
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.sources.feed import place_readings, settle_redeliveries
 from batchgauge.sources.plant import read_table
@@ -103,7 +104,7 @@ def standard_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target records that claim the same line at the same time."""
-    return targets.overlapping_records(read_records(spark, data_dir))
+    return targets.overlapping_records(spread_out(read_records(spark, data_dir), "id"))
 
 
 def spec_target_history(spark: SparkSession, data_dir: str) -> DataFrame:

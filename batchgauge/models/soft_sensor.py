@@ -36,15 +36,16 @@ _LARGEST_DEVIATION = 0.1
 # Keeps the slope of a feature that varies by less than about a thousandth near zero.
 _RIDGE = 1e-6
 
-# From the most to the least specific source of typical values.
-_SCOPES = {"line_product": ("line_id", "spec"), "product": ("spec",), "line": ("line_id",), "plant": ()}
+# From the most to the least specific source of typical values. The plant as a whole comes last.
+_SCOPES = {"line_product": ("line_id", "spec"), "product": ("spec",), "line": ("line_id",)}
 
 
 @dataclass(frozen=True)
 class WeightModel:
-    """`typical` values by scope, and the relative change in weight per relative change in each feature."""
+    """Typical values by scope and for the plant, and the relative change in weight per relative change in a feature."""
 
     typical: DataFrame
+    plant: Mapping[str, float | None]
     slopes: Mapping[str, float]
 
     @classmethod
@@ -60,11 +61,10 @@ class WeightModel:
             .groupBy("line_id", "spec")
             .agg(*named(typical=record(**{name: f"percentile_approx({name}, 0.5, 200)" for name in values})))
         )
-        typical = (
-            products.select("typical", fan_out({"scope": _scope(name)} for name in _SCOPES))
-            .groupBy("scope")
-            .agg(*named(typical=record(**{name: f"avg(typical.{name})" for name in values})))
-        )
+        means = {name: f"avg(typical.{name})" for name in values}
+        scoped = products.select("typical", fan_out({"scope": _scope(name)} for name in _SCOPES))
+        typical = scoped.groupBy("scope").agg(*named(typical=record(**means)))
+        plant = products.select(*named(**means)).first().asDict()
 
         # The normal equations of a regression through the origin are one plain aggregation.
         moments = (
@@ -75,17 +75,19 @@ class WeightModel:
         )
         equations = np.reshape(moments, (len(_FEATURES), len(values)))
         slopes = np.linalg.solve(equations[:, 1:] + _RIDGE * np.eye(len(_FEATURES)), equations[:, 0])
-        return cls(typical, dict(zip(_FEATURES, slopes.tolist(), strict=True)))
+        return cls(typical, plant, dict(zip(_FEATURES, slopes.tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WeightModel:
         """The model that `save` wrote."""
-        return cls(spark.read.parquet(f"{path}/typical"), json.loads(Folder(spark, path).read_text("slopes.json")))
+        constants = json.loads(Folder(spark, path).read_text("constants.json"))
+        return cls(spark.read.parquet(f"{path}/typical"), **constants)
 
     def save(self, path: str) -> None:
-        """Write both parts under a path that does not exist yet."""
+        """Write the model under a path that does not exist yet."""
         self.typical.write.parquet(f"{path}/typical")
-        Folder(self.typical.sparkSession, path).publish_text("slopes.json", json.dumps(self.slopes))
+        constants = {"plant": self.plant, "slopes": self.slopes}
+        Folder(self.typical.sparkSession, path).publish_text("constants.json", json.dumps(constants))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_weight` to rows like `weighed_rows`. It is null only if the model has learnt nothing."""
@@ -96,7 +98,8 @@ class WeightModel:
 
         response = " + ".join(f"{double(slope)} * {_deviation(name)}" for name, slope in self.slopes.items())
         by_width = "coalesce(op_width / typical.op_width, mc_width / typical.mc_width, 1)"
-        return found.select("*", *named(typical=f"coalesce({', '.join(_SCOPES)})")).select(
+        plant = record(**{name: "NULL" if value is None else double(value) for name, value in self.plant.items()})
+        return found.select("*", *named(typical=f"coalesce({', '.join(_SCOPES)}, {plant})")).select(
             *rows.columns, *named(predicted_weight=f"typical.weight * if(product IS NULL, {by_width}, 1 + {response})")
         )
 

@@ -16,6 +16,7 @@ from batchgauge.functions.numbers import spread
 from batchgauge.functions.sql import choose, fan_out, named, over, record
 from batchgauge.operators.batches import BATCH, PIECE, sample_fields, target_in_force, unpack_samples
 from batchgauge.schemas import METRICS, SIDES, STATIONS
+from batchgauge.session import lookup_table
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 CHANNEL = (*BATCH, "metric", "side")
@@ -48,7 +49,7 @@ def resolve_standards(pieces: DataFrame, channels: Sequence[str], keys: Sequence
 
     standards = {f"{metric}_standard": _blended_standard(metric, channels) for metric in metrics}
     return (
-        summed.join(longer_batches, piece, "left")
+        summed.join(lookup_table(longer_batches), piece, "left")
         .select(*pieces.columns, *named(**{name: f"coalesce(whole.{name}, {name})" for name in sums}))
         .select(*pieces.columns, *named(**standards))
     )

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from batchgauge.functions.clock import WEEK, floor_to
 from batchgauge.functions.sql import named
 from batchgauge.operators.ordered import Series, following, scan
-from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, lookup_table, materialize
+from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, is_small, lookup_table, materialize
+
+LANE_TILES = 200
 
 
 class IntervalIndex:
@@ -31,12 +33,20 @@ class IntervalIndex:
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str], grain_bits: int = 0, best: str | None = None) -> None:
         self._keys = list(keys)
+        self._cell = [*keys, "_level", "_cell"]
         self._grain_bits = grain_bits
         tiles = _tile(intervals, grain_bits)
         if best is not None:
-            tiles = tiles.groupBy(*keys, "_level", "_cell").agg(F.max(best).alias(best))
+            tiles = tiles.groupBy(*self._cell).agg(F.max(best).alias(best))
         tiles = materialize(tiles)
         size, self._top_level = tiles.selectExpr(SIZE_IN_BYTES, "coalesce(max(_level), 0)").first()
+
+        # A shuffled join would work out all matches of a crowded cell in one task, so its tiles go into lanes.
+        self._lanes = None
+        if not is_small(size):
+            self._lanes = lookup_table(tiles.groupBy(*self._cell).agg(*named(_lanes=f"ceil(count(*) / {LANE_TILES})")))
+            lane = f"pmod(xxhash64({', '.join(tiles.columns)}), _lanes) AS _lane"
+            tiles = materialize(tiles.join(self._lanes, self._cell).selectExpr(*tiles.columns, lane))
         self._tiles = broadcast_if_small(tiles, size)
 
     def covering(self, points: DataFrame) -> DataFrame:
@@ -52,11 +62,15 @@ class IntervalIndex:
         return points.join(nearby, grain).where("second BETWEEN first_second AND last_second").drop("_grain")
 
     def _probe(self, points: DataFrame) -> DataFrame:
+        levels = points.select("*", *named(_level=f"explode(sequence(0, {self._top_level}))"))
+        probes = levels.select("*", *named(_cell="shiftright(_grain, _level)"))
+        if self._lanes is None:
+            return probes.join(self._tiles, self._cell).drop("_level", "_cell")
         return (
-            points.select("*", *named(_level=f"explode(sequence(0, {self._top_level}))"))
-            .select("*", *named(_cell="shiftright(_grain, _level)"))
-            .join(self._tiles, [*self._keys, "_level", "_cell"])
-            .drop("_level", "_cell")
+            probes.join(self._lanes, self._cell)
+            .select("*", *named(_lane="explode(sequence(0, _lanes - 1))"))
+            .join(self._tiles, [*self._cell, "_lane"])
+            .drop("_level", "_cell", "_lanes", "_lane")
         )
 
 

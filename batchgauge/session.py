@@ -84,11 +84,16 @@ def alongside(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list
             job.result()
 
 
+def is_small(size: int) -> bool:
+    """Whether rows of this `SIZE_IN_BYTES` may be broadcast."""
+    return size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Broadcast materialized rows if their measured `SIZE_IN_BYTES` allows, and else ask for a sort-merge join."""
     if size is None:
         (size,) = rows.selectExpr(SIZE_IN_BYTES).first()
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if is_small(size) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from batchgauge.operators import ordered
 from batchgauge.operators.asof import asof_join
 from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
 from batchgauge.operators.quantiles import exact_median
+from batchgauge.session import BROADCAST_BYTES
 from tests.builders import at, frame, rows_of
 
 SERIES = {"key": "int", "second": "bigint", "x": "bigint"}
@@ -116,7 +117,10 @@ class TestIntervals:
         return intervals, frame(spark, SERIES, points)
 
     @pytest.mark.parametrize("grain_bits", [0, 4])
-    def test_every_covering_interval_is_found_once(self, spark, spans, grain_bits):
+    @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+    def test_every_covering_interval_is_found_once(self, spark, spans, monkeypatch, grain_bits, broadcast_bytes):
+        monkeypatch.setattr("batchgauge.session.BROADCAST_BYTES", broadcast_bytes)
+        monkeypatch.setattr("batchgauge.operators.intervals.LANE_TILES", 2)
         intervals, points = self.tables(spark, spans)
         found = IntervalIndex(intervals, ["key"], grain_bits).covering(points)
         expected = [(second, rank) for second in self.POINTS for first, last, rank in spans if first <= second <= last]

@@ -6,7 +6,7 @@ session's zone and shift those that fall in a daylight-saving gap, so none of th
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from batchgauge.functions.sql import text
 
@@ -73,7 +73,7 @@ def plant_time(moment: datetime, zone: str) -> str:
     """A literal on the plant's wall clock. A moment that has a zone of its own is converted."""
     if moment.tzinfo is None:
         return f"TIMESTAMP_NTZ'{moment.isoformat(' ')}'"
-    utc = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    utc = moment.astimezone(UTC).replace(tzinfo=None)
     return f"convert_timezone('UTC', {text(zone)}, {plant_time(utc, zone)})"
 
 

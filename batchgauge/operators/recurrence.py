@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions.sql import named, over
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 
 
 def carry_through(chunks: DataFrame, keys: Sequence[str], initial: str, step: Column) -> DataFrame:
@@ -23,14 +23,23 @@ def carry_through(chunks: DataFrame, keys: Sequence[str], initial: str, step: Co
     """
     chunk_key = [*keys, "chunk"]
     handed_over = f"coalesce(lag(result.exit) {over(keys, ['chunk'])}, {initial})"
-    done = materialize(chunks.withColumn("entry", F.expr(initial)).withColumn("result", step))
-    while True:
-        stale = (
+
+    def stale_entries(done: DataFrame) -> DataFrame:
+        return (
             done.select(*chunk_key, "entry", *named(handed_over=handed_over))
             .where("NOT entry <=> handed_over")
             .selectExpr(*chunk_key, "handed_over AS entry")
         )
-        if stale.isEmpty():
-            return done
+
+    first_pass = materialize(chunks.withColumn("entry", F.expr(initial)).withColumn("result", step))
+    stale = materialize(stale_entries(first_pass))
+    if stale.isEmpty():
+        return first_pass
+
+    unsettled = lookup_table(stale.select(*keys).distinct())
+    done = first_pass.join(unsettled, list(keys), "left_semi")
+    while not stale.isEmpty():
         redone = done.drop("entry", "result").join(stale, chunk_key).withColumn("result", step)
         done = materialize(done.join(stale, chunk_key, "left_anti").unionByName(redone))
+        stale = materialize(stale_entries(done))
+    return first_pass.join(unsettled, list(keys), "left_anti").unionByName(done)

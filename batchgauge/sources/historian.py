@@ -92,7 +92,7 @@ def plan_slices(ranges: DataFrame, length: timedelta = SLICE_LENGTH) -> DataFram
 
 def landing_table(spark: SparkSession, output_dir: str) -> Table:
     """The table of landed responses, with the columns of `tag_payloads` and a partition per commit."""
-    return Table(spark, f"{output_dir}/tag_payloads", {"first_payload_id": "first_payload_id"})
+    return Table(spark, f"{output_dir}/tag_payloads", {"first_payload_id": "first_payload_id"}, gather=False)
 
 
 def land_slices(
@@ -110,6 +110,7 @@ def land_slices(
     pending = number_rows(slices.join(tags_by_line, "line_code"), ["slice_start", "line_code"], "slice_no")
     pending = pending.selectExpr("*", f"slice_no + {landed_up_to} AS payload_id")
 
+    # A first run commits even without slices, so that the table exists.
     pending_count = max(pending.count(), 0 if landing.exists else 1)
     for first_id in range(landed_up_to + 1, landed_up_to + pending_count + 1, settings.slices_per_commit):
         requests = pending.where(f"payload_id >= {first_id} AND payload_id < {first_id + settings.slices_per_commit}")

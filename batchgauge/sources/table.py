@@ -38,15 +38,22 @@ class Table:
     Args:
         partition_by: Partition columns with the expressions that derive them. Values must be numbers or dates.
         sort_by: The order of rows within each file of a partitioned table.
+        gather: Shuffle each partition's rows into few files. Without it, every task writes its own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Mapping[str, str] | None = None, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Mapping[str, str] | None = None,
+        sort_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
         self.path = path
         self._spark = spark
         self._partition_by = dict(partition_by or {})
         self._sort_by = tuple(sort_by)
+        self._gather = gather
         self._folder = Folder(spark, path)
         newest = next(self._folder.glob("commits/*.json"), None)
         self._commit = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "partitions": {}}
@@ -134,12 +141,11 @@ class Table:
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         if not self._partition_by:
             return rows
-        # Rebalancing gathers small partitions into single files and spreads large ones over several tasks.
-        return (
-            rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
-            .hint("rebalance", *self._partition_by)
-            .sortWithinPartitions(*self._partition_by, *self._sort_by)
-        )
+        rows = rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
+        if self._gather:
+            # Rebalancing puts small partitions into single files and spreads large ones over several tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        return rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
 
     def _publish(self, commit: dict) -> None:
         self._folder.publish_text(f"commits/{commit['version']:012d}.json", json.dumps(commit))

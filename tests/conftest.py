@@ -13,7 +13,9 @@ from tests.builders import write_plant
 
 # Plant times have no zone. Tests run in one whose clocks skip 02:00 to 03:00 on 2022-03-13, and use that hour.
 ZONE = "America/New_York"
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# Many short queries make much short-lived garbage.
+QUICK_COLLECTOR = "-XX:+UseParallelGC -Xmn2g -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -23,8 +25,8 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": ZONE,
-            # Tests run many short queries, for which the JVM's quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} {QUICK_COMPILER}",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} {QUICK_COLLECTOR}",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -65,7 +65,7 @@ def test_midpoints_round_down_also_before_1970(evaluate):
 
 
 def test_zoned_moments_convert_to_the_plant_clock_and_back(evaluate):
-    local = clock.plant_time(datetime(2022, 3, 12, 18, 30, tzinfo=timezone.utc), "+08:00")
+    local = clock.plant_time(datetime(2022, 3, 12, 18, 30, tzinfo=UTC), "+08:00")
     both = record(local=local, utc=clock.to_utc(local, "+08:00"))
     assert evaluate(both, "int", [0]) == [{"local": at(9000), "utc": datetime(2022, 3, 12, 18, 30)}]
 

@@ -20,7 +20,7 @@ from batchgauge.functions.sql import BEFORE_HERE, double, fan_out, named, over
 from batchgauge.operators.capability import CHANNEL, bucket_start
 from batchgauge.operators.ordered import Series, running_sum, scan
 from batchgauge.operators.series import SAMPLES_PER_CHUNK, valid_chunks
-from batchgauge.session import materialize
+from batchgauge.session import materialize, store_pass
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 MIN_SEGMENT_SAMPLES = 12
@@ -42,9 +42,9 @@ def level_segments(
     finished = [_finish(chunks.where("is_whole"))]
     parts = chunks.where("NOT is_whole").select(*_PART)
     while not parts.isEmpty():
-        judged = materialize(_with_best_cut(parts, samples_per_chunk))
-        long = judged.where(f"sample_count > {samples_per_chunk}")
-        short = judged.where(f"sample_count <= {samples_per_chunk}")
+        measured = store_pass(_with_best_cut(parts, samples_per_chunk))
+        long = measured.where(f"sample_count > {samples_per_chunk}")
+        short = measured.where(f"sample_count <= {samples_per_chunk}")
         finished.append(materialize(_finish(_gather(short)).unionByName(_summarize(long.where("cut IS NULL")))))
         parts = _split(long.where("cut IS NOT NULL"))
 

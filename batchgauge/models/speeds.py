@@ -48,6 +48,32 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
     the expectation does, and `marginal` if that is at least 1. The advice is the fastest speed with the best
     outlook that any speed has. Where all are `incapable`, it is the speed with the best expectation.
     """
+    grade = f"""CASE
+        WHEN bound >= {double(required_cpk)} THEN 3
+        WHEN expected >= {double(required_cpk)} THEN 2
+        WHEN expected >= {double(INCAPABLE_CPK)} THEN 1
+        ELSE 0
+    END"""
+    advice = record(
+        line_speed="line_speed",
+        extruder_speed="extruder_speed",
+        speed_gain="gain",
+        expected_cpk="expected",
+        cpk_lower_bound="bound",
+        outlook="array('incapable', 'marginal', 'likely', 'capable')[grade]",
+    )
+    preference = "struct(grade, if(grade > 0, line_speed, expected), line_speed, extruder_speed)"
+    return (
+        _with_expectations(runs)
+        .select("*", *named(grade=grade))
+        .groupBy(*_PRODUCT, "run_count", "usual_line_speed")
+        .agg(*named(advice=f"max_by({advice}, {preference})"))
+        .selectExpr("* EXCEPT (advice)", "advice.*")
+    )
+
+
+def _with_expectations(runs: DataFrame) -> DataFrame:
+    """Add each run's relative speed `gain`, the Cpk `expected` at that speed, and its lower `bound`."""
     runs = materialize(runs)
     products = materialize(
         runs.groupBy(*_PRODUCT).agg(
@@ -74,33 +100,12 @@ def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFra
         )
     )
 
-    grade = f"""CASE
-        WHEN bound >= {double(required_cpk)} THEN 3
-        WHEN expected >= {double(required_cpk)} THEN 2
-        WHEN expected >= {double(INCAPABLE_CPK)} THEN 1
-        ELSE 0
-    END"""
-    candidates = runs.join(lookup_table(products.join(lines, "line_id")), _PRODUCT).select(
+    return runs.join(lookup_table(products.join(lines, "line_id")), _PRODUCT).select(
         "*",
         *named(
             gain="line_speed / usual_line_speed - 1",
             expected="mean_cpk + slope * gain",
             error=f"sqrt({double(variance)} * (1 / run_count + gain * gain / evidence))",
             bound=f"expected - {double(STANDARD_ERRORS)} * error",
-            grade=grade,
         ),
     )
-    advice = record(
-        line_speed="line_speed",
-        extruder_speed="extruder_speed",
-        speed_gain="gain",
-        expected_cpk="expected",
-        cpk_lower_bound="bound",
-        outlook="array('incapable', 'marginal', 'likely', 'capable')[grade]",
-    )
-    preference = "struct(grade, if(grade > 0, line_speed, expected), line_speed, extruder_speed)"
-    return (
-        candidates.groupBy(*_PRODUCT, "run_count", "usual_line_speed")
-        .agg(*named(advice=f"max_by({advice}, {preference})"))
-        .selectExpr("* EXCEPT (advice)", "advice.*")
-    )

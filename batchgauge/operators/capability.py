@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from batchgauge.functions import quality
-from batchgauge.functions.clock import wall_clock
+from batchgauge.functions.clock import floor_to, wall_clock
 from batchgauge.functions.numbers import spread
 from batchgauge.functions.sql import choose, fan_out, named, over, record
 from batchgauge.operators.batches import BATCH, PIECE, sample_fields, target_in_force, unpack_samples
@@ -110,28 +110,7 @@ def channel_figures(
     `rate` judges non-overlapping pairs of neighbouring samples by their sum, so a high and a low sample can pass
     together. An implausible sample keeps its place and voids its pair.
     """
-    partners = "array_append(slice(readings, 2, size(readings)), next_reading)"
-    opens_valid_pair = f"(samples_before + position) % 2 = 0 AND {IS_VALID} AND partner BETWEEN lsl_valid AND usl_valid"
-    samples = (
-        pieces.select("*", *named(partners=partners))
-        .selectExpr("*", "posexplode(arrays_zip(sample_seconds, controls, readings, partners)) AS (position, sample)")
-        .select(
-            *keys,
-            "spec",
-            "metric",
-            "side",
-            *TARGET,
-            *named(
-                second="sample.sample_seconds",
-                control="sample.controls",
-                value="sample.readings",
-                partner="sample.partners",
-                valid=f"CASE WHEN {IS_VALID} THEN value END",
-                pair_sum=f"CASE WHEN {opens_valid_pair} THEN value + partner END",
-            ),
-        )
-    )
-    figures = samples.groupBy(*keys, "spec", "metric", "side").agg(
+    figures = _paired_samples(pieces, keys).groupBy(*keys, "spec", "metric", "side").agg(
         *named(
             **{name: f"any_value({name})" for name in TARGET},
             start_datetime=bucket_start("min(second)", settings),
@@ -192,7 +171,32 @@ def summarize_batches(
 
 def bucket_start(second: str, settings: ReportSettings) -> str:
     """The time that labels a sample: the start of its bucket."""
-    return wall_clock(f"{second} - pmod({second}, {settings.bucket_seconds})")
+    return wall_clock(floor_to(second, settings.bucket_seconds))
+
+
+def _paired_samples(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per sample, with its value again as `valid` if plausible, and the `pair_sum` of a pair it opens."""
+    partners = "array_append(slice(readings, 2, size(readings)), next_reading)"
+    opens_valid_pair = f"(samples_before + position) % 2 = 0 AND {IS_VALID} AND partner BETWEEN lsl_valid AND usl_valid"
+    return (
+        pieces.select("*", *named(partners=partners))
+        .selectExpr("*", "posexplode(arrays_zip(sample_seconds, controls, readings, partners)) AS (position, sample)")
+        .select(
+            *keys,
+            "spec",
+            "metric",
+            "side",
+            *TARGET,
+            *named(
+                second="sample.sample_seconds",
+                control="sample.controls",
+                value="sample.readings",
+                partner="sample.partners",
+                valid=f"CASE WHEN {IS_VALID} THEN value END",
+                pair_sum=f"CASE WHEN {opens_valid_pair} THEN value + partner END",
+            ),
+        )
+    )
 
 
 def _blended_standard(metric: str, channels: Sequence[str]) -> str:

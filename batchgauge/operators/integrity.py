@@ -58,7 +58,7 @@ def broken_rules(reports: DataFrame, settings: ReportSettings = DEFAULT_REPORT)
     )
 
 
-def judge_duplicates(reports: DataFrame) -> DataFrame:
+def duplicate_decisions(reports: DataFrame) -> DataFrame:
     """A `decision` on every stored row: keep, remove or unusable, and the `kept_pk` that stands for it.
 
     Rows of a line whose behind intervals share a second, directly or through other rows, are one batch. Its longest

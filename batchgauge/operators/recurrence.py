@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.functions.sql import named, over
-from batchgauge.session import lookup_table, materialize
+from batchgauge.session import lookup_table, materialize, store_pass
 
 
 def carry_through(chunks: DataFrame, keys: Sequence[str], initial: str, step: Column) -> DataFrame:
@@ -40,6 +40,6 @@ def carry_through(chunks: DataFrame, keys: Sequence[str], initial: str, step: Co
     done = first_pass.join(unsettled, list(keys), "left_semi")
     while not stale.isEmpty():
         redone = done.drop("entry", "result").join(stale, chunk_key).withColumn("result", step)
-        done = materialize(done.join(stale, chunk_key, "left_anti").unionByName(redone))
+        done = store_pass(done.join(stale, chunk_key, "left_anti").unionByName(redone))
         stale = materialize(stale_entries(done))
     return first_pass.join(unsettled, list(keys), "left_anti").unionByName(done)

@@ -25,9 +25,9 @@ def payload_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """A verdict on every landed response. Those that cannot be decoded are quarantined, or fail a strict run."""
-    judged = materialize(read_parsed_payloads(spark, data_dir).drop("tags"))
-    Quarantine(spark, output_folder(spark, output_dir), strict).add("payloads", payloads.rejected_payloads(judged))
-    return judged.select(*payloads.PAYLOAD_HEADER, "verdict", "tag_count", "entry_count")
+    checked = materialize(read_parsed_payloads(spark, data_dir).drop("tags"))
+    Quarantine(spark, output_folder(spark, output_dir), strict).add("payloads", payloads.rejected_payloads(checked))
+    return checked.select(*payloads.PAYLOAD_HEADER, "verdict", "tag_count", "entry_count")
 
 
 def payload_decode(

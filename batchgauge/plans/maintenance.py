@@ -50,11 +50,11 @@ def report_duplicate_cleanup(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     reports = read_table(spark, data_dir, "batch_reports")
-    decisions = materialize(integrity.judge_duplicates(reports))
-    judged = reports.join(decisions.drop("line_id"), "pk")
+    decisions = materialize(integrity.duplicate_decisions(reports))
+    decided = reports.join(decisions.drop("line_id"), "pk")
     discarded = _report_table(spark, folder, "discarded_reports")
-    with alongside(spark, lambda: discarded.write(judged.where("decision <> 'keep'"))):
-        kept = judged.where("decision = 'keep'").drop("decision", "kept_pk")
+    with alongside(spark, lambda: discarded.write(decided.where("decision <> 'keep'"))):
+        kept = decided.where("decision = 'keep'").drop("decision", "kept_pk")
         _report_table(spark, folder, "cleaned_reports").write(kept)
     return decisions
 

@@ -14,14 +14,7 @@ from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ReportState, ResumeScan
 from batchgauge.operators.standards import IS_COMPLETE
 from batchgauge.plans.ingest import feed_frame, payload_frame
-from batchgauge.plans.inputs import (
-    open_report,
-    read_catalogs,
-    read_feed,
-    read_payloads,
-    read_records,
-    read_samples,
-)
+from batchgauge.plans.inputs import open_report, read_catalogs, read_feed, read_payloads, read_records, read_samples
 from batchgauge.schemas import WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, ReportSettings, ResumeSettings
@@ -50,7 +43,7 @@ def report_refresh_job(
 
     Args:
         target: By default the table `batch_reports` in the output folder, which starts from the input table.
-        strict: Fail, before anything is written, on payloads, entries or standards that would be quarantined.
+        strict: Fail, before the report is touched, on payloads, entries or standards that would be quarantined.
         historian: Fetch each line's range from here into the output folder, instead of reading `tag_payloads`.
         records: `target_records` from elsewhere, such as a database, instead of the two standards tables.
     """

@@ -5,7 +5,7 @@ WITH shapes AS (
            CASE WHEN json_type(result) = 'OBJECT' THEN json_extract(result, '$.*') END AS members
     FROM tag_payloads p
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(list_sum([len(json_keys(member)) FOR member IN members]), 0)::BIGINT AS entries,
            CASE WHEN NOT known_line THEN 'unknown_line'
                 WHEN slice_end < slice_start OR slice_end >= slice_start + INTERVAL 12 HOUR THEN 'bad_slice'
@@ -21,4 +21,4 @@ judged AS (
 SELECT payload_id, line_code, slice_start, slice_end, verdict,
        CASE WHEN verdict IN ('ok', 'empty') THEN len(members) END AS tag_count,
        CASE WHEN verdict IN ('ok', 'empty') THEN entries END AS entry_count
-FROM judged
+FROM checked

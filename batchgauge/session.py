@@ -68,6 +68,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """The same as `materialize`, as Parquet, for what one pass of a loop hands to the next.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. In a loop their digits
+    would double with each pass, until planning stalls. Files have a true size.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the costly work on each of its rows."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -14,11 +14,13 @@ import pytest
 
 from batchgauge.analytics import distributions, drift, queries, resampling, segments
 from batchgauge.definitions import sql_definition
+from batchgauge.functions.clock import DAY
 from batchgauge.operators.capability import CHANNEL
 from batchgauge.operators.series import SAMPLES_PER_CHUNK
 from batchgauge.plans.inputs import read_channel_pieces, read_samples
 from batchgauge.session import materialize
-from batchgauge.settings import DEFAULT_REPORT
+from batchgauge.settings import DEFAULT_REPORT, ReportSettings
+from tests.builders import at, rows_of, sample, standard, write_plant
 from tests.comparison import assert_same_rows, run_sql
 
 chunk_sizes = pytest.mark.parametrize("chunk_size", [SAMPLES_PER_CHUNK, 150])
@@ -110,6 +112,29 @@ def test_level_segments(pieces, all_series, chunk_size):
     assert_rows(segments.level_segments(pieces, samples_per_chunk=chunk_size), expected)
 
 
+def daily_pieces(spark, folder, widths_by_day):
+    """One channel of a batch that has a few samples on each of many days."""
+    samples = [
+        sample(day * DAY + 10 * n, behind_zk_op=width)
+        for day, widths in enumerate(widths_by_day)
+        for n, width in enumerate(widths)
+    ]
+    plant = write_plant(folder, sensor_samples=samples, behind_standards=[standard("b", 0, 0)])
+    return read_channel_pieces(spark, plant, ReportSettings(trim_buckets=0), "behind").where("side = 'op'")
+
+
+def test_cusum_settles_even_if_no_chunk_forgets_its_past(spark, tmp_path):
+    """A constant score of 0.75 raises an alarm at every 21st sample, so each day depends on all earlier ones."""
+    alarms = drift.cusum_alarms(daily_pieces(spark, tmp_path, [[301.0] * 10] * 12), samples_per_chunk=10)
+    assert rows_of(alarms, "dt", "samples_since") == [(at(2 * n * DAY + 10 * (n - 1)), 21) for n in range(1, 6)]
+
+
+def test_segments_are_found_even_if_each_pass_peels_off_only_one(spark, tmp_path):
+    pieces = daily_pieces(spark, tmp_path, [[292.0] * 12, [308.0] * 12] * 6)
+    found = rows_of(segments.level_segments(pieces, samples_per_chunk=12), "first_dt", "mean")
+    assert found == [(at(day * DAY), (292, 308)[day % 2]) for day in range(12)]
+
+
 @chunk_sizes
 def test_bootstrap_bounds_lie_near_the_true_percentiles(pieces, all_series, chunk_size):
     rows = resampling.cpk_intervals(pieces, samples_per_chunk=chunk_size).toArrow().to_pylist()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from batchgauge.functions.sql import named
 from batchgauge.operators.capability import CHANNEL, IS_VALID, TARGET
+from batchgauge.session import few_partitions
 
 # About a month of ten-second samples, or four megabytes.
 SAMPLES_PER_CHUNK = 2**18
@@ -40,7 +41,7 @@ def valid_chunks(pieces: DataFrame, samples_per_chunk: int = SAMPLES_PER_CHUNK)
     `is_whole` marks a chunk that is known to hold its entire batch, as all but the very longest do.
     """
     # Chunks are small for the work done on each, so Spark must not merge their partitions by size.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = few_partitions(pieces.sparkSession, per_core=4)
     return (
         valid_pieces(pieces)
         .select("*", *named(chunk=f"samples_before DIV {samples_per_chunk}"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -38,6 +39,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A sibling session with the same settings but for `conf`, so that the caller's session stays as it is."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **conf}.items():
+        if sibling.conf.get(name, None) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share the application's own machine and JVM."""
     master = spark.sparkContext.master
@@ -79,6 +89,11 @@ def store_pass(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def few_partitions(spark: SparkSession, per_core: int) -> int:
+    """The session's number of shuffle partitions, but at most so many for each core."""
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), per_core * spark.sparkContext.defaultParallelism)
+
+
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the costly work on each of its rows."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators.report import pack_metrics
 from batchgauge.plans.inputs import read_catalogs, read_records
-from batchgauge.session import output_folder
+from batchgauge.session import SHUFFLE_PARTITIONS, few_partitions, output_folder, session_with
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.sources.plant import read_table
 from batchgauge.streaming.feed import LatestTagValues, PayloadIngest, TagWindows
@@ -39,7 +39,9 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_latest_tag_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current value of every signal of every line."""
     job = LatestTagValues(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "tag_catalog"))
-    return _catch_up(job, data_dir, "tag_readings")
+    # Every shuffle partition is a state store that writes files in each increment, and this state is tiny.
+    own_session = session_with(spark, {SHUFFLE_PARTITIONS: str(few_partitions(spark, per_core=1))})
+    return job.catch_up(stream_table(own_session, data_dir, "tag_readings", job.output_dir))
 
 
 def stream_tag_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

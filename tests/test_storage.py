@@ -56,12 +56,13 @@ class TestTable:
         assert (rows.dtypes, rows.count()) == ([("x", "bigint")], 0)
 
 
-class TestDatabase:
-    @pytest.fixture(scope="class")
-    def database(self, spark, tmp_path_factory):
-        with embedded_database(spark, str(tmp_path_factory.mktemp("derby") / "plant")) as opened:
-            yield opened
+@pytest.fixture(scope="module")
+def database(spark, tmp_path_factory):
+    with embedded_database(spark, str(tmp_path_factory.mktemp("derby") / "plant")) as opened:
+        yield opened
+
 
+class TestDatabase:
     def test_values_survive_and_a_repeated_load_adds_nothing(self, spark, database):
         rows = [
             stored(1, 9000, 9001, behind_norm_name=" größer／Ｂ ", control_rate=0.1, extra_info="note " * 9000),

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.sql import named
 from batchgauge.operators.capability import CHANNEL, channel_figures
-from batchgauge.operators.series import SAMPLES_PER_CHUNK, valid_chunks
+from batchgauge.operators.series import valid_chunks
 from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 MIN_SAMPLES = 30
 
+# About four days. Chunks are costly and hand nothing to each other, so small ones only spread the work better.
+SAMPLES_PER_CHUNK = 2**15
+
 # Resamples are drawn in groups of at most this many counts, to bound a task's memory.
 _COUNTS_AT_ONCE = 2**22
 

@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="batchgauge", description="Batch quality jobs for extrusion lines.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).partition("\n\nArgs:")[0]
         accepts = inspect.signature(job).parameters.keys()
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job, output=None, settings=None, strict=False, end=None, historian=None, database=None)

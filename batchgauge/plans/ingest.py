@@ -50,7 +50,9 @@ def sensor_frame_build(
     folder = output_folder(spark, output_dir)
     parsed = materialize(read_parsed_payloads(spark, data_dir))
     frame = payload_frame(parsed, read_table(spark, data_dir, "tag_catalog"), Quarantine(spark, folder, strict))
-    return Table(spark, f"{folder}/sensor_frame", BY_LINE_AND_DATE, sort_by=["dt"]).write(frame).read()
+    # The fill has already brought each line's day into one task, so the dense rows need no shuffle.
+    table = Table(spark, f"{folder}/sensor_frame", BY_LINE_AND_DATE, sort_by=["dt"], gather=False)
+    return table.write(frame).read()
 
 
 def typed_tag_readings(

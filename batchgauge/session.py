@@ -20,14 +20,17 @@ BROADCAST_BYTES = 32 * 2**20
 # An aggregate that overstates a table's size: JSON spells out every value and its column's name.
 SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
-_DEFAULTS = {
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_UNLESS_SET = {
     # Sensor files hold some 200,000 rows per megabyte, so far smaller splits than usual keep a task busy.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # One refresh generates more classes than the default cache holds, and would compile them again each time.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # A single payload can be a megabyte of text.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
@@ -35,8 +38,11 @@ _DEFAULTS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the plant's tables. Results do not depend on any of these settings."""
-    builder = SparkSession.builder.appName("batchgauge").config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("batchgauge").config(map={**_AT_STARTUP, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in _UNLESS_SET.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _UNLESS_SET[name])
+    return spark
 
 
 def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:

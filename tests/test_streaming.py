@@ -30,6 +30,16 @@ PUBLISHED = {
     "stream_latest_tag_values": "latest_values",
 }
 
+# Side tables, with the rows that each must hold exactly once.
+SET_ASIDE = {
+    "stream_payload_ingest/quarantine/payloads": ("payload_validation", "verdict NOT IN ('ok', 'empty')"),
+    "stream_payload_ingest/quarantine/entries": ("payload_decode", "verdict <> 'ok'"),
+    "stream_tag_windows/late_readings": (
+        "typed_deliveries",
+        "number_value IS NOT NULL AND received_at > dt + INTERVAL 600 SECOND",
+    ),
+}
+
 
 def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awkward_plant, tmp_path, monkeypatch):
     to_stop = {f"{tmp_path}/{name}/{table}" for name, table in PUBLISHED.items()}
@@ -51,6 +61,10 @@ def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awk
         for name, result in zip(PUBLISHED, pool.map(stop_and_resume, PUBLISHED), strict=True):
             assert_same_rows(result, run_sql(sql_definition(name), awkward_plant))
 
+    for table, (definition, is_set_aside) in SET_ASIDE.items():
+        expected = run_sql(f"SELECT 1 FROM ({sql_definition(definition)}) WHERE {is_set_aside}", awkward_plant)
+        assert Table(spark, f"{tmp_path}/{table}").read().count() == expected.num_rows > 0
+
 
 def test_the_live_report_follows_new_and_late_rows_and_leaves_other_lines_alone(spark, tmp_path):
     settings = ReportSettings(trim_buckets=2)

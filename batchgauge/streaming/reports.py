@@ -10,6 +10,7 @@ from batchgauge.operators.cells import merge_sensor_cells, sensor_cells
 from batchgauge.operators.merge import distinct_versions
 from batchgauge.operators.replay import latest_values
 from batchgauge.operators.report import REPORT_KEY, batch_figures, conform, report_rows
+from batchgauge.operators.standards import ANCHOR_SECOND
 from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import STATIONS, WRITTEN_REPORT
 from batchgauge.session import SIZE_IN_BYTES, alongside, broadcast_if_small, materialize
@@ -25,7 +26,7 @@ class LiveReport(StreamJob):
 
     A batch's trim, target and limits depend on the whole batch, so no running aggregate can give its figures.
     Instead each increment recomputes its lines from the last batch that the new rows cannot affect: as a rule just
-    the open batch, and further back when rows are late. Other lines are neither read nor written.
+    the open batch, and further back when rows are late. Other lines are neither recomputed nor rewritten.
     """
 
     def __init__(
@@ -47,10 +48,13 @@ class LiveReport(StreamJob):
             size, earliest = settled.selectExpr(SIZE_IN_BYTES, earliest_needed).first()
             settled = broadcast_if_small(settled, size)
 
+        def unsettled(rows: DataFrame, second: str) -> DataFrame:
+            is_needed = f"rescan_from IS NULL OR {second} >= rescan_from"
+            return rows.join(settled, "line_id").where(is_needed).select(*rows.columns)
+
         recent_dates = None if earliest is None else f"date >= CAST({wall_clock(f'{earliest}L')} AS DATE)"
-        cells = self._cells.read(where=recent_dates).join(settled, "line_id")
-        unsettled = cells.where("rescan_from IS NULL OR cell >= rescan_from").select(*fresh.columns)
-        recomputed = batch_figures(unsettled, self._records, self._settings)
+        cells = unsettled(self._cells.read(where=recent_dates), "cell")
+        recomputed = batch_figures(cells, unsettled(self._records, ANCHOR_SECOND), self._settings)
 
         is_settled = "(start_datetime <= if(station = 'front', front_settled, behind_settled)) <=> true"
         figures = recomputed.join(settled, "line_id").where(f"NOT {is_settled}")

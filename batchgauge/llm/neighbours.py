@@ -1,0 +1,197 @@
+"""Approximate nearest neighbours by cosine, with multi-index hashing of learnt binary codes.
+
+Codes come from iterative quantisation (Gong and Lazebnik, 2011). Each is split into substrings that are indexed
+apart, and by the pigeonhole principle a code within the search radius is close in at least one of them (Norouzi,
+Punjani and Fleet, 2012). The codes found are reranked on the original vectors.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+RESULT = "query_id long, rank int, vec_id long, score double"
+
+_ROTATION_STEPS = 20
+_CALIBRATION_QUERIES = 512
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """How codes are learnt and how the search is divided.
+
+    Attributes:
+        code_bits: Length of a code, a multiple of 64.
+        sample_size: The rotation and the radius are fitted on at most so many vectors. All vectors are indexed.
+        target_recall: The radius is the least that reaches this share of the true neighbours within the sample.
+        shard_size: Vectors in one task's index.
+        query_block: Queries that one task runs against its index.
+    """
+
+    code_bits: int = 256
+    sample_size: int = 8192
+    target_recall: float = 0.99
+    shard_size: int = 16384
+    query_block: int = 16384
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Turns directions into bits: the signs of their centred and rotated components."""
+
+    centre: np.ndarray
+    rotation: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: np.ndarray, bits: int) -> Encoder:
+        """Learn rotations that bring the vectors close to corners of the cube, as many as `bits` takes."""
+        directions = _unit(vectors)
+        centre = directions.mean(axis=0)
+        centred = directions - centre
+        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -bits:]
+        projected, width = centred @ axes, axes.shape[1]
+        random, rotations = np.random.default_rng(0), []
+        for _ in range(ceil(bits / width)):
+            rotation = np.linalg.qr(random.standard_normal((width, width))).Q
+            for _ in range(_ROTATION_STEPS):
+                left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
+                rotation = left @ right
+            rotations.append(axes @ rotation)
+        return cls(centre, np.hstack(rotations)[:, :bits])
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of booleans per vector."""
+        return (_unit(vectors) - self.centre) @ self.rotation > 0
+
+
+class MultiIndex:
+    """One table per substring of the codes. A substring has about as many values as there are codes."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self._packed = _packed(codes)
+        self._width = int(np.clip(np.log2(len(codes)), 4, 16))
+        keys = self._keys(codes)
+        self._tables = keys.shape[1]
+        self._rows = np.argsort(keys.ravel()) // self._tables
+        self._sizes = np.bincount(keys.ravel(), minlength=self._tables << self._width)
+        self._ends = np.cumsum(self._sizes)
+        self._probes: dict[int, tuple[np.ndarray, ...]] = {}
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The rows of all codes that differ from this one in at most `radius` bits."""
+        if radius not in self._probes:
+            # A code that escapes every table's allowance differs in at least radius + 1 bits.
+            allowance = (radius - np.arange(self._tables)) // self._tables
+            self._probes[radius] = np.nonzero(np.bitwise_count(np.arange(1 << self._width)) <= allowance[:, None])
+        tables, flips = self._probes[radius]
+        buckets = self._keys(code[None])[0][tables] ^ flips
+        sizes = self._sizes[buckets]
+        found = np.zeros(len(self._packed), bool)
+        found[self._rows[np.repeat(self._ends[buckets] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]] = True
+        rows = np.flatnonzero(found)
+        return rows[np.bitwise_count(self._packed[rows] ^ _packed(code[None])).sum(axis=1) <= radius]
+
+    def _keys(self, codes: np.ndarray) -> np.ndarray:
+        """Each substring's value, with the number of its table in the bits above."""
+        substrings = np.pad(codes, ((0, 0), (0, -codes.shape[1] % self._width))).reshape(len(codes), -1, self._width)
+        return substrings @ (1 << np.arange(self._width)) | np.arange(substrings.shape[1]) << self._width
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """The `k` nearest vectors found for each query, by exact cosine, with ties going to the smaller id.
+
+    Both tables have `vec_id` and `embedding`, and a query never finds its own id. Where the radius holds fewer than
+    `k` codes it is widened, so a query gets fewer results only if there are no more vectors. Rows take no part if
+    their id is null, or their vector is null, zero, not finite throughout, or not of the commonest length. Rows that
+    share an id count as one, with their best score. Without vectors or queries the result is empty.
+    """
+    vectors, queries = _usable(vectors), _usable(queries)
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return vectors.sparkSession.createDataFrame([], RESULT)
+    vectors, queries = (rows.where(F.size("embedding") == commonest["length"]) for rows in (vectors, queries))
+
+    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_size).toArrow())
+    encoder = Encoder.fit(sample, settings.code_bits)
+    radius = _calibrated_radius(np.unique(sample, axis=0), encoder, k, settings.target_recall)
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search(shard, block, encoder, radius, k)
+
+    shards = ceil(commonest["count"] / settings.shard_size)
+    blocks = max(1, ceil(queries.count() / settings.query_block))
+    indexed = vectors.select("*", _dealt(shards).alias("shard"), _every(blocks).alias("block"))
+    asked = queries.select("*", _every(shards).alias("shard"), _dealt(blocks).alias("block"))
+    cells = indexed.groupBy("shard", "block").cogroup(asked.toDF(*asked.columns).groupBy("shard", "block"))
+    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
+
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)).distinct()
+
+
+def _dealt(parts: int) -> Column:
+    return F.pmod(F.hash("vec_id", "embedding"), F.lit(parts))
+
+
+def _every(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+
+def _calibrated_radius(sample: np.ndarray, encoder: Encoder, k: int, recall: float) -> int:
+    """Neighbours among all vectors are no farther than among the sample, so this radius errs on the wide side."""
+    if len(sample) <= k:
+        return encoder.rotation.shape[1]
+    directions, codes, distances = _unit(sample), encoder.encode(sample), []
+    for row in range(0, len(sample), ceil(len(sample) / _CALIBRATION_QUERIES)):
+        cosines = directions @ directions[row]
+        cosines[row] = -np.inf
+        distances.append((codes[np.argpartition(cosines, -k)[-k:]] != codes[row]).sum(axis=1))
+    return int(np.quantile(distances, recall, method="higher"))
+
+
+def _search(shard: pa.Table, block: pa.Table, encoder: Encoder, radius: int, k: int) -> pa.Table:
+    results = []
+    if len(shard) and len(block):
+        ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
+        index, norms = MultiIndex(encoder.encode(vectors)), np.linalg.norm(vectors, axis=1)
+        for query_id, query, code in zip(block["vec_id"].to_pylist(), queries, encoder.encode(queries)):
+            for reach in (*range(radius, len(code), len(code) // 16), len(code)):
+                rows = index.within(code, reach)
+                rows = rows[ids[rows] != query_id]
+                if len(set(ids[rows].tolist())) >= k:
+                    break
+            # Summing row by row gives equal vectors exactly equal scores, which a matrix product does not promise.
+            scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * np.linalg.norm(query))
+            order = np.lexsort((ids[rows], -scores))
+            best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
+            results += [{"query_id": query_id, "vec_id": ids[rows[n]], "score": scores[n]} for n in best]
+    return pa.Table.from_pylist(results, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors, each scaled by a power of two: that changes no cosine, and keeps squares from overflowing."""
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _packed(codes: np.ndarray) -> np.ndarray:
+    return np.packbits(codes, axis=1).view(np.uint64)

@@ -37,7 +37,7 @@ WORD_CLASSES = {
 INSULTS = """idiot idiots idiotic moron morons imbecile cretin stupid dumb dumbass loser losers pathetic worthless
     disgusting scum scumbag trash filth vermin clown jerk bastard asshole bitch""".split()
 
-# A term that ends in this sign is a stem, and matches every word that begins with it.
+# A term that ends in this sign is a stem, and matches every longer word that begins with it.
 STEM = "*"
 WORD = r"[^\W_]+"
 
@@ -151,6 +151,6 @@ class Grammar:
             start = last + 1 - length
             if not text[start - 1 : start].isalnum():
                 for term in terms:
-                    if term.endswith(STEM) or not text[last + 1 : last + 2].isalnum():
+                    if term.endswith(STEM) == text[last + 1 : last + 2].isalnum():
                         found[start].append(term)
         return found

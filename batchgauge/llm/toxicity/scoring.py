@@ -108,6 +108,6 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
-    """Each word's stem of this length; null for shorter words."""
+    """Each word's stem of this length; null for words that are no longer."""
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM, "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)

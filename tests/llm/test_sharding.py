@@ -47,7 +47,7 @@ def test_a_filter_on_either_skewed_dimension_skips_most_shards(spark, tmp_path):
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, prose(0, 30_000), *["again"] * 60]
     rows = documents(spark, texts, [None, *range(len(ODD_TEXTS)), *[99] * 60])
-    rows = rows.withColumns({"x0": F.lit("mine"), "before": F.lit(1), "slot": F.lit("old"), "void": F.expr("date(NULL)")})
+    rows = rows.withColumns({"x0": F.lit("mine"), "before": F.lit(1), "slot": F.lit(9), "void": F.expr("date(NULL)")})
     sharded = assign_shards(rows, ["lang", "n_chars", "void"], 7, ["doc_id"]).collect()
     assert_even_runs(sharded, 7)
     assert Counter((row.text, row.x0, row.before) for row in sharded) == Counter((text, "mine", 1) for text in texts)

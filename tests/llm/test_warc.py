@@ -66,7 +66,8 @@ def test_many_archives_merge_into_ordered_histories(spark, tmp_path):
     pages = [(n - 20, urls[n % 6], bodies[n % 17], datetime(2022, 3, 13, 2, -n % 7)) for n in range(120)]
     pages += [pages[14], pages[31], (None, urls[0], bodies[14], None), (None, urls[0], "y" * 100, None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string, date timestamp_ntz")
-    manifest = write_archives(table.withColumn("digest", F.lit(0)), str(tmp_path / "a b"), F.col("date"), archive_bytes=3000)
+    clashing = table.withColumn("digest", F.lit(0))
+    manifest = write_archives(clashing, str(tmp_path / "a b"), F.col("date"), archive_bytes=3000)
     index = capture_index(manifest, range_size=9).orderBy("ordinal").collect()
 
     records = [(row.page_id, row.payload_bytes, row.payload_digest, row.record_type, row.refers_to) for row in index]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from batchgauge.llm.logistic import fit_logistic, sigmoid
 from batchgauge.llm.toxicity.grammar import INSULTS, STEM, WORD, WORD_CLASSES, Grammar
 from batchgauge.llm.udfs import BATCH_BYTES, bounded_slices, per_text, whole_text
-from batchgauge.session import lookup_table
+from batchgauge.session import lookup_table, materialize
 
 Lexicon = Mapping[str, float]
 
@@ -29,6 +29,7 @@ SEED_LEXICON: Lexicon = dict.fromkeys([*INSULTS, *WORD_CLASSES["violence"].split
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 2
 
+_USUAL_TERMS = 100
 _RIDGE = 0.05
 _LASSO = 1.0
 
@@ -75,8 +76,10 @@ def learn_lexicon(
         return sorted(weights.items())
 
     terms = per_text(evidence, "array<struct<term string, weight double>>", "text").alias("terms")
-    distinct = labelled.select(terms, "toxic").distinct()
-    sample = distinct.orderBy(F.xxhash64("terms", "toxic")).limit(max_examples).toArrow()
+    distinct = materialize(labelled.select(terms, "toxic").distinct())
+    # Every rare word of a much-copied toxic text is a candidate. Few of its variants are enough to learn from.
+    thinned = distinct.where(f"pmod(hash(terms), size(terms) + 1) <= {_USUAL_TERMS}")
+    sample = thinned.orderBy(F.xxhash64("terms", "toxic")).limit(max_examples).toArrow()
     examples = [{entry["term"]: entry["weight"] for entry in row.as_py()} for row in sample["terms"]]
     return fit_logistic(examples, sample["toxic"].to_pylist(), SEED_LEXICON, _RIDGE, _LASSO, CLEAN_LOG_ODDS, floor=0.0)
 

@@ -9,7 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -84,6 +84,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """The materialized rows and some aggregates over them, which are computed on the way and cost no further pass."""
+    seen = Observation()
+    figures = (F.expr(aggregate).alias(f"figure{n}") for n, aggregate in enumerate(aggregates))
+    stored = materialize(rows.observe(seen, *figures))
+    return stored, [seen.get[f"figure{n}"] for n in range(len(aggregates))]
+
+
 def store_pass(rows: DataFrame) -> DataFrame:
     """The same as `materialize`, as Parquet, for what one pass of a loop hands to the next.
 
@@ -134,4 +142,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The rows are broadcast if small. Otherwise, being materialized, they let Spark split the hot keys of the join,
     which it cannot do while one side is still an aggregation.
     """
-    return broadcast_if_small(materialize(rows))
+    stored, (size,) = measure(rows, SIZE_IN_BYTES)
+    return broadcast_if_small(stored, size)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from batchgauge.functions.sql import named
 from batchgauge.operators.capability import CHANNEL, channel_figures
 from batchgauge.operators.series import valid_chunks
-from batchgauge.session import materialize
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 MIN_SAMPLES = 30
@@ -31,39 +31,22 @@ def cpk_intervals(
 ) -> DataFrame:
     """From `capability.channel_pieces` to each channel's Cpk with a percentile interval, `cpk_low` to `cpk_high`.
 
-    Each chunk draws its part of every resample and keeps only the count, sum and sum of squares. A batch in one
-    chunk draws exactly its own size. Chunks of a longer batch draw a Poisson number, which needs no coordination
-    and at that length gives the same distribution. Seeds come from the batch's key, so results are repeatable.
+    Every resample draws exactly `valid_count` samples, however many chunks hold the batch. Seeds come from the
+    batch's key, so results are repeatable.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    @F.pandas_udf("bounds array<double>, sums array<double>")
-    def draw(chunks: pd.Series, context: pd.DataFrame) -> pd.DataFrame:
-        results = []
-        for readings, batch in zip(chunks, context.itertuples(), strict=True):
-            random = np.random.default_rng(abs(batch.seed))
-            sums = _resample(readings - batch.standard, resamples, batch.is_whole, random)
-            if batch.is_whole:
-                results.append((_interval(sums, batch.half_tolerance, tails), None))
-            else:
-                results.append((None, sums.ravel()))
-        return pd.DataFrame(results, columns=["bounds", "sums"])
-
     @F.pandas_udf("array<double>")
     def combine(parts: pd.Series, half_tolerances: pd.Series) -> pd.Series:
         batches = zip(parts, half_tolerances, strict=True)
-        bounds = [_interval(sum(sums).reshape(-1, 3), half, tails) if len(sums) else None for sums, half in batches]
-        return pd.Series(bounds)
+        return pd.Series([_interval(sum(sums).reshape(-1, 3), half, tails) for sums, half in batches])
 
     pieces = materialize(pieces)
-    context = F.expr(f"struct(standard, half_tolerance, is_whole, xxhash64({', '.join(CHANNEL)}, chunk) AS seed)")
     intervals = (
-        valid_chunks(pieces, samples_per_chunk)
-        .select("*", *named(half_tolerance="(usl - lsl) / 2"))
-        .withColumn("drawn", draw("readings", context))
+        resampled_chunks(pieces, resamples, samples_per_chunk)
         .groupBy(*CHANNEL, "half_tolerance")
-        .agg(*named(bounds="any_value(drawn.bounds)", parts="sort_array(collect_list(drawn.sums))"))
-        .select(*CHANNEL, F.coalesce("bounds", combine("parts", "half_tolerance")).alias("bounds"))
+        .agg(*named(parts="sort_array(collect_list(sums))"))
+        .select(*CHANNEL, combine("parts", "half_tolerance").alias("bounds"))
     )
     return (
         channel_figures(pieces, settings)
@@ -73,17 +56,42 @@ def cpk_intervals(
     )
 
 
-def _resample(deviations: np.ndarray, resamples: int, exact_size: bool, random: np.random.Generator) -> np.ndarray:
+def resampled_chunks(pieces: DataFrame, resamples: int, samples_per_chunk: int) -> DataFrame:
+    """Each chunk's part of all resamples of its batch, as `sums`: a count, a sum and a sum of squares for each.
+
+    One multinomial divides a resample's draws among the chunks. Each chunk works it out from the same seed.
+    """
+
+    @F.pandas_udf("array<double>")
+    def draw(chunks: pd.Series, context: pd.DataFrame) -> pd.Series:
+        results = []
+        for readings, batch in zip(chunks, context.itertuples(), strict=True):
+            total, place = batch.sizes.sum(), np.searchsorted(batch.chunks, batch.chunk)
+            shares = np.random.default_rng(abs(batch.seed)).multinomial(total, batch.sizes / total, resamples)
+            random = np.random.default_rng([abs(batch.seed), place + 1])
+            results.append(_resample(readings - batch.standard, shares[:, place], random).ravel())
+        return pd.Series(results)
+
+    chunks = materialize(valid_chunks(pieces, samples_per_chunk))
+    layout = "sort_array(collect_list(struct(chunk, size(readings) AS n)))"
+    layouts = chunks.groupBy(*CHANNEL).agg(*named(layout=layout))
+    seed = f"xxhash64({', '.join(CHANNEL)}) AS seed"
+    context = F.expr(f"struct(standard, chunk, layout.chunk AS chunks, layout.n AS sizes, {seed})")
+    return chunks.join(lookup_table(layouts), list(CHANNEL)).select(
+        *CHANNEL, *named(half_tolerance="(usl - lsl) / 2"), draw("readings", context).alias("sums")
+    )
+
+
+def _resample(deviations: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """One row per resample: its count, sum and sum of squares. Gauges have few distinct values, so counts are drawn."""
     values, counts = np.unique(deviations, return_counts=True)
     powers = np.column_stack([np.ones_like(values), values, values**2])
-    sizes = np.full(resamples, len(deviations)) if exact_size else random.poisson(len(deviations), resamples)
-    groups = np.array_split(sizes, 1 + resamples * len(values) // _COUNTS_AT_ONCE)
+    groups = np.array_split(sizes, 1 + len(sizes) * len(values) // _COUNTS_AT_ONCE)
     return np.vstack([random.multinomial(group, counts / len(deviations)) @ powers for group in groups])
 
 
 def _interval(sums: np.ndarray, half_tolerance: float, tails: list[float]) -> np.ndarray | None:
-    count, total, squares = sums[sums[:, 0] > 0].T
+    count, total, squares = sums.T
     mean, mean_square = total / count, squares / count
     variance = mean_square - mean**2
     varies = variance > 1e-14 * mean_square

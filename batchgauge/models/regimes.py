@@ -32,9 +32,8 @@ def cluster_regimes(batches: DataFrame, centres: Table, regimes: int = 4, seed:
     points = materialize(rows.groupBy(*FEATURES).count())
     point_count = points.count()
     if point_count > 1:
-        # Spark's default seeding fails if it happens to draw fewer points than clusters, as it can from few points.
-        seeding = "k-means||" if point_count >= 25 * regimes else "random"
-        kmeans = KMeans(k=min(regimes, point_count), initMode=seeding, initSteps=3, seed=seed, tol=0.005, maxIter=100)
+        # Seeding fails unless it draws a point for each cluster, and from few points a step may draw only one.
+        kmeans = KMeans(k=min(regimes, point_count), initSteps=regimes + 1, seed=seed, tol=0.005, maxIter=100)
         model = kmeans.setWeightCol("count").setPredictionCol("regime").fit(points.withColumn("features", features))
         assigned = model.transform(rows.withColumn("features", features))
     else:

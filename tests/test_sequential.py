@@ -153,6 +153,15 @@ def test_bootstrap_bounds_lie_near_the_true_percentiles(pieces, all_series, chun
         assert interval["valid_count"] == len(series["readings"])
 
 
+def test_every_resample_draws_exactly_the_batchs_valid_count(pieces, all_series):
+    draws = {}
+    for row in resampling.resampled_chunks(pieces, resamples=20, samples_per_chunk=50).toArrow().to_pylist():
+        draws.setdefault(key_of(row), []).append(row["sums"][::3])
+    assert any(len(chunks) > 1 and len(set(chunks[0])) > 1 for chunks in draws.values())
+    totals = {key: set(np.sum(chunks, axis=0)) for key, chunks in draws.items()}
+    assert totals == {key_of(series): {len(series["readings"])} for series in all_series}
+
+
 def test_bootstrap_is_repeatable(pieces):
     assert_same_rows(resampling.cpk_intervals(pieces), resampling.cpk_intervals(pieces.repartition(7)))
 

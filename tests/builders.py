@@ -10,10 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgauge.schemas import TABLES, Schema, ddl
+from batchgauge.schemas import SIGNALS, TABLES, Schema, ddl
 
 MIDNIGHT = datetime(2022, 3, 13)
 
+# One line, whose tags are named after their signals.
+CATALOGS = {
+    "line_catalog": [{"line_id": 1, "line_code": "L1"}],
+    "tag_catalog": [{"tag": signal, "line_code": "L1", "column_name": signal} for signal in SIGNALS],
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -58,6 +64,15 @@ def payload(payload_id: int, start: int, end: int, text: str | None, line_code:
     return {"payload_id": payload_id, "line_code": line_code, **times, "payload": text}
 
 
+def readings(entries: Iterable[tuple[str, int, str]], delays: Mapping[int, int] | None = None) -> list[dict]:
+    """Feed rows from tag, second and JSON text. Those of some seconds may be delivered so much later."""
+    return [
+        {"reading_id": n, "tag": tag, "dt": at(second), "raw_value": text}
+        | {"received_at": at(second + (delays or {}).get(second, 0))}
+        for n, (tag, second, text) in enumerate(entries)
+    ]
+
+
 def batch(start: int, end: int, line_id: int = 1, **values: object) -> dict:
     """A computed report row."""
     return {"line_id": line_id, "behind_start_datetime": at(start), "behind_end_datetime": at(end), **values}

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from batchgauge.session import build_session
 from tests.awkward_plant import awkward_tables
-from tests.builders import write_plant
+from tests.builders import rows_of, write_plant
 
 # Plant times have no zone. Tests run in one whose clocks skip 02:00 to 03:00 on 2022-03-13, and use that hour.
 ZONE = "America/New_York"
@@ -45,3 +45,14 @@ def sample_plant() -> str:
 def awkward_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The folder of small tables that are built to hit boundaries."""
     return write_plant(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Runs a query on the given tables. Returns some columns of its rows, sorted, with floats to four decimals."""
+
+    def run(query, columns: str, **tables) -> list[tuple]:
+        rows = rows_of(query(spark, write_plant(tmp_path, **tables)), *columns.split())
+        return [tuple(round(value, 4) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run

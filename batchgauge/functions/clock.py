@@ -28,7 +28,7 @@ def epoch_second(time: str) -> str:
     return f"CAST(({time}) - {_EPOCH} AS BIGINT)"
 
 
-def wall_clock(second: str) -> str:
+def wall_clock(second: int | str) -> str:
     """The inverse of `epoch_second`."""
     return f"({_EPOCH} + CAST({second} AS INTERVAL SECOND))"
 

@@ -10,5 +10,5 @@ from batchgauge.sources.folder import Folder
 def next_model_path(spark: SparkSession, output_dir: str, name: str) -> str:
     """An unused `<output_dir>/models/<name>/<version>`. Each fit is a new version, and earlier ones stay."""
     folder = f"{output_dir}/models/{name}"
-    newest = next(Folder(spark, folder).glob("[0-9]*"), "0")
+    newest = max(Folder(spark, folder).glob("[0-9]*"), default="0")
     return f"{folder}/{int(newest) + 1:06d}"

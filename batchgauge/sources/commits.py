@@ -1,0 +1,74 @@
+"""The small files that say which folders make up a table.
+
+    <table>/commits/<version>.json   The schema, and where the manifest of each month is.
+    <table>/manifests/<write>.json   The manifests of the months that one write touched.
+
+A month is a value of the table's first partition column. Work on some dates opens only their months' manifests, so
+nothing lists or rewrites the names of all partitions.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping
+from itertools import accumulate
+from typing import NamedTuple
+
+from batchgauge.sources.folder import Folder
+
+
+class Write(NamedTuple):
+    """The partitions of one month that still count from one write.
+
+    It is `whole` while none of them has been replaced, and `merges` says how often its rows have been compacted.
+    """
+
+    name: str
+    partitions: list[str]
+    whole: bool = True
+    merges: int = 0
+
+    def without(self, dropped: Collection[str]) -> Write:
+        """The same write, less some partitions."""
+        kept = [partition for partition in self.partitions if partition not in dropped]
+        return self._replace(partitions=kept, whole=self.whole and kept == self.partitions)
+
+
+class CommitLog:
+    """The newest commit of a table, as of the moment it was opened or last published through this object."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        # Versions have no gaps, so a few probes find the newest.
+        beyond = 1
+        while folder.exists(_commit_name(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        self.version = beyond // 2 + bisect_left(unsure, True, key=lambda n: not folder.exists(_commit_name(n)))
+        self.facts = json.loads(folder.read_text(_commit_name(self.version))) if self.version else {"manifests": {}}
+
+    @property
+    def months(self) -> list[str]:
+        """The first-level partitions that hold rows, in ascending order."""
+        return sorted(self.facts["manifests"])
+
+    def writes(self, month: str) -> list[Write]:
+        """A month's manifest, oldest write first."""
+        place = self.facts["manifests"].get(month)
+        return [Write(*fields) for fields in json.loads(self._folder.read_text(*place))] if place else []
+
+    def publish(self, name: str, months: Iterable[str], revise: Callable[[str], list[Write]], facts: Mapping) -> None:
+        """Commit the next version, in which these months have the manifests that `revise` gives."""
+        months, file = sorted(months), f"manifests/{name}.json"
+        manifests = ([write for write in revise(month) if write.partitions] for month in months)
+        sizes = self._folder.write_texts(file, (f"{json.dumps(writes)}\n" if writes else "" for writes in manifests))
+        places = zip(months, accumulate(sizes, initial=0), sizes, strict=False)
+        updated = self.facts["manifests"] | {month: [file, offset, size] for month, offset, size in places}
+        facts = {**facts, "manifests": {month: place for month, place in updated.items() if place[2]}}
+        self._folder.publish_text(_commit_name(self.version + 1), json.dumps(facts))
+        self.version, self.facts = self.version + 1, facts
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -12,38 +12,54 @@ class Folder:
     """A folder behind Hadoop's file system interface. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(self._path_type(path))
 
-    def glob(self, pattern: str) -> Iterator[str]:
-        """The names that match a pattern, in descending order."""
-        prefix = f"{self._root.toString()}/"
-        for status in reversed(self._files.globStatus(self._path(pattern)) or []):
-            yield status.getPath().toString().removeprefix(prefix)
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._path(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def is_single_file(self) -> bool:
+        """Whether the path is a file rather than a folder."""
+        return self._files.getFileStatus(self._root).isFile()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern, in ascending order. They leave the JVM as one text, not one by one."""
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self._root.toString()}/")[1:])
+
+    def read_text(self, name: str, offset: int = 0, size: int | None = None) -> str:
+        """The content of a small text file, or of some bytes in a larger one."""
         stream = self._files.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(offset)
+            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size)).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, content: str) -> None:
-        """Create a text file that appears whole or not at all. Raises `FileExistsError` rather than replace one."""
-        draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        stream = self._files.create(draft, False)
+    def write_texts(self, name: str, parts: Iterable[str]) -> list[int]:
+        """Create a file from its parts, one at a time, and return their sizes in bytes."""
+        stream, sizes = self._files.create(self._path(name), False), []
         try:
-            stream.write(content.encode())
+            for part in map(str.encode, parts):
+                stream.write(part)
+                sizes.append(len(part))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        return sizes
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, where the file system keeps one."""
-        self._files.setTimes(self._path(name), epoch_millis, -1)
+    def publish_text(self, name: str, content: str) -> None:
+        """Create a text file that appears whole or not at all. Raises `FileExistsError` rather than replace one."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_texts(draft, [content])
+        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(self._path(name).toString())
 
     def _path(self, name: str):
         return self._path_type(self._root, name)

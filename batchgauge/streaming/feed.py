@@ -16,6 +16,8 @@ from batchgauge.sources.quarantine import Quarantine
 from batchgauge.sources.table import Table, by_date
 from batchgauge.streaming.job import StreamJob
 
+_READING = ("dt", "tag")
+
 
 class PayloadIngest(StreamJob):
     """Decodes landing payloads into `readings`, one per tag and second, from the largest `payload_id`.
@@ -27,11 +29,10 @@ class PayloadIngest(StreamJob):
         super().__init__(spark, output_dir)
         self._lines, self._tags = lines, tags
         self.quarantine = Quarantine(spark, output_dir)
-        self.readings = Table(spark, f"{output_dir}/readings", by_date("dt"), sort_by=["tag", "dt"])
+        self.readings = Table(spark, f"{output_dir}/readings", by_date("dt"), sort_by=["tag", "dt"], keys=_READING)
 
     def absorb(self, increment: DataFrame) -> None:
-        parsed = materialize(payloads.parse_payloads(increment, self._lines))
-        entries = payloads.decode_entries(parsed, self._tags)
+        parsed, entries = payloads.decode_payloads(payloads.parse_payloads(increment, self._lines), self._tags)
         with alongside(self.spark, *payloads.quarantine_jobs(parsed, entries, self.quarantine)):
             placed = payloads.payload_readings(entries)
             self.readings.upsert(placed, lambda rows: settle_redeliveries(rows, "payload_id"))
@@ -93,18 +94,23 @@ class TagWindows(StreamJob):
         super().__init__(spark, output_dir)
         self._tags = tags
         self._window_start = wall_clock(floor_to(epoch_second("dt"), int(window.total_seconds())))
+        self._window_end = f"{self._window_start} + {interval(window)} - INTERVAL 1 SECOND"
         self._is_late = f"received_at > dt + {interval(late_after)}"
-        self.late = Table(spark, f"{output_dir}/late_readings", by_date("received_at"))
-        self.counted = Table(spark, f"{output_dir}/counted_readings", by_date("dt"))
-        self.windows = Table(spark, f"{output_dir}/tag_windows", by_date("window_start"))
+        delivery = ("received_at", "reading_id")
+        self.late = Table(spark, f"{output_dir}/late_readings", by_date("received_at"), keys=delivery)
+        self.counted = Table(spark, f"{output_dir}/counted_readings", by_date("dt"), keys=_READING)
+        self.windows = Table(spark, f"{output_dir}/tag_windows", by_date("window_start"), keys=("window_start", "tag"))
 
     def absorb(self, increment: DataFrame) -> None:
         numbers = materialize(type_readings(increment, self._tags).where("number_value IS NOT NULL"))
         late = numbers.where(self._is_late).select(*increment.columns)
         on_time = numbers.where(f"NOT {self._is_late}").select("tag", "dt", "reading_id", "number_value")
-        with alongside(self.spark, lambda: self.late.upsert(late, lambda rows: rows.distinct())):
-            dates = self.counted.upsert(on_time, settle_redeliveries)
-            self.windows.replace(self._summarize(self.counted.read(dates)))
+        with alongside(self.spark, lambda: self.late.upsert(late.distinct())):
+            changed = self.counted.upsert(on_time, settle_redeliveries)
+            windows = changed.select("tag", *named(window_start=self._window_start))
+            edges = changed.select(*named(dt=f"explode(array({self._window_start}, {self._window_end}))"))
+            readings = self.counted.read_around(edges)
+            self.windows.upsert(self._summarize(readings).join(windows, ["tag", "window_start"], "left_semi"))
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -2,45 +2,36 @@
 
 from __future__ import annotations
 
-import math
-import time
+import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchgauge.schemas import TABLES, ddl
-from batchgauge.sources.folder import Folder
-from batchgauge.sources.plant import read_table, table_path
-from batchgauge.sources.table import Table
+from batchgauge.sources.plant import table_path
 
 
-def stream_files(spark: SparkSession, folder: str, name: str, files_per_increment: int) -> DataFrame:
-    """The files that land in a folder, oldest first, with the declared schema of the input table `name`."""
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+@dataclass(frozen=True)
+class Arrivals:
+    """Where a stream's files land, by default in the input table itself, and how many make an increment at most."""
 
+    folder: str | None = None
+    files_per_increment: int = 200
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, output_dir: str, increments: int = 3) -> DataFrame:
-    """A stored input table as a stream of about that many increments, for catching up with history.
+    def stream(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """The arriving rows of the input table `name`."""
+        return stream_files(spark, self.folder or table_path(data_dir, name), name, self.files_per_increment)
 
-    A file source cannot take less than a file at a time. A table with too few files is therefore first copied into
-    more of them under `output_dir`, with the same rows in the same order. A restart finds that copy and reuses it.
+
+IN_PLACE = Arrivals()
+
+
+def stream_files(spark: SparkSession, path: str, name: str, files_per_increment: int) -> DataFrame:
+    """The files that land in a folder, oldest first, with the declared schema of the input table `name`.
+
+    The path may also be a single file. Spark accepts that only as a pattern, so every path is given as one.
     """
-    rows = read_table(spark, data_dir, name)
-    folder, files = table_path(data_dir, name), rows.inputFiles()
-    if len(files) < increments:
-        copy = Table(spark, f"{output_dir}/landed/{name}")
-        if not copy.exists:
-            _split_into_files(rows, copy, increments * max(spark.sparkContext.defaultParallelism // 2, 1))
-        files = copy.read().inputFiles()
-        folder = files[0].rpartition("/")[0]
-    return stream_files(spark, folder, name, math.ceil(len(files) / increments))
-
-
-def _split_into_files(rows: DataFrame, copy: Table, file_count: int) -> None:
-    numbered = rows.withColumn("position", F.monotonically_increasing_id())
-    copy.write(numbered.repartitionByRange(file_count, "position").drop("position"))
-
-    # Tasks finish in any order, and the file source goes by modification time.
-    folder, now = Folder(rows.sparkSession, copy.path), int(time.time())
-    for age, file in enumerate(folder.glob("data/*/*.parquet")):
-        folder.set_modified(file, (now - age) * 1000)
+    parent, slash, last = re.sub(r"[\\*?{}\[\],]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_increment)
+    # By default Spark skips files that are a week older than the newest, such as those restored from a backup.
+    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{last}}}")

@@ -1,4 +1,7 @@
-"""Each streaming job caught up with a stored input table. On the same `output_dir`, a stopped run resumes."""
+"""Each streaming job caught up with the files that have arrived.
+
+On the same `output_dir`, a stopped run resumes, and a later one takes in the files that were added since.
+"""
 
 from __future__ import annotations
 
@@ -10,68 +13,90 @@ from batchgauge.session import SHUFFLE_PARTITIONS, few_partitions, output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.sources.plant import read_table
 from batchgauge.streaming.feed import LatestTagValues, PayloadIngest, TagWindows
-from batchgauge.streaming.files import stream_table
-from batchgauge.streaming.job import StreamJob
+from batchgauge.streaming.files import IN_PLACE, Arrivals
 from batchgauge.streaming.reports import LiveReport, ReportUpsert
 from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
 
 
 def stream_report_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ReportSettings = DEFAULT_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
 ) -> DataFrame:
     """The batch quality report, kept current while sensor rows arrive."""
     job = LiveReport(spark, output_folder(spark, output_dir), read_records(spark, data_dir), settings)
-    return pack_metrics(_catch_up(job, data_dir, "sensor_samples"))
+    return pack_metrics(job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples")))
 
 
-def stream_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_report_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = IN_PLACE
+) -> DataFrame:
     """Staged batch rows upserted by line and batch start."""
-    merged = _catch_up(ReportUpsert(spark, output_folder(spark, output_dir)), data_dir, "staged_reports")
+    job = ReportUpsert(spark, output_folder(spark, output_dir))
+    merged = job.catch_up(arrivals.stream(spark, data_dir, "staged_reports"))
     return pack_metrics(merged, leading=["last_run_id", "version_count"])
 
 
-def stream_payload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_payload_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = IN_PLACE
+) -> DataFrame:
     """Historian payloads decoded into a table of typed readings as they land."""
     job = PayloadIngest(spark, output_folder(spark, output_dir), *read_catalogs(spark, data_dir))
-    return _catch_up(job, data_dir, "tag_payloads")
+    return job.catch_up(arrivals.stream(spark, data_dir, "tag_payloads"))
 
 
-def stream_latest_tag_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_tag_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = IN_PLACE
+) -> DataFrame:
     """The current value of every signal of every line."""
     job = LatestTagValues(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "tag_catalog"))
     # Every shuffle partition is a state store that writes files in each increment, and this state is tiny.
     own_session = session_with(spark, {SHUFFLE_PARTITIONS: str(few_partitions(spark, per_core=1))})
-    return job.catch_up(stream_table(own_session, data_dir, "tag_readings", job.output_dir))
+    return job.catch_up(arrivals.stream(own_session, data_dir, "tag_readings"))
 
 
-def stream_tag_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tag_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = IN_PLACE
+) -> DataFrame:
     """Five-minute summaries of each numeric tag, with very late readings set aside."""
     job = TagWindows(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "tag_catalog"))
-    return _catch_up(job, data_dir, "tag_readings")
+    return job.catch_up(arrivals.stream(spark, data_dir, "tag_readings"))
 
 
 def stream_ten_second_buckets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ReportSettings = DEFAULT_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
 ) -> DataFrame:
     """Arriving sensor rows reduced to the buckets that the statistics use."""
-    return _catch_up(TenSecondBuckets(spark, output_folder(spark, output_dir), settings), data_dir, "sensor_samples")
+    job = TenSecondBuckets(spark, output_folder(spark, output_dir), settings)
+    return job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))
 
 
 def stream_batch_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ReportSettings = DEFAULT_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
 ) -> DataFrame:
     """Which batches have ended at each station, and which is open now."""
-    return _catch_up(BatchRuns(spark, output_folder(spark, output_dir), settings), data_dir, "sensor_samples")
+    job = BatchRuns(spark, output_folder(spark, output_dir), settings)
+    return job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))
 
 
 def stream_out_of_spec_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ReportSettings = DEFAULT_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
 ) -> DataFrame:
     """The minutes in which an upstream channel was mostly out of tolerance."""
     standards = read_table(spark, data_dir, "front_standards")
     job = OutOfSpecAlerts(spark, output_folder(spark, output_dir), standards, settings)
-    return _catch_up(job, data_dir, "sensor_samples")
-
-
-def _catch_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(stream_table(job.spark, data_dir, table, job.output_dir))
+    return job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.functions.clock import epoch_second, floor_to, wall_clock
-from batchgauge.functions.sql import all_present, named, over
+from batchgauge.functions.sql import choose, named, over
 from batchgauge.operators.cells import merge_sensor_cells, sensor_cells
+from batchgauge.operators.line_starts import LineStarts, bounds_by_line
 from batchgauge.operators.merge import distinct_versions
 from batchgauge.operators.replay import latest_values
 from batchgauge.operators.report import REPORT_KEY, batch_figures, conform, report_rows
 from batchgauge.operators.standards import ANCHOR_SECOND
 from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import STATIONS, WRITTEN_REPORT
-from batchgauge.session import SIZE_IN_BYTES, alongside, broadcast_if_small, materialize
+from batchgauge.session import alongside, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.sources.report_store import BY_MONTH
-from batchgauge.sources.table import BY_LINE, Table
+from batchgauge.sources.table import BY_LINE, Table, by_month
 from batchgauge.streaming.job import StreamJob
-from batchgauge.streaming.sensors import CELLS_BY_DATE
+from batchgauge.streaming.sensors import cell_table
 
 
 class LiveReport(StreamJob):
@@ -26,7 +27,8 @@ class LiveReport(StreamJob):
 
     A batch's trim, target and limits depend on the whole batch, so no running aggregate can give its figures.
     Instead each increment recomputes its lines from the last batch that the new rows cannot affect: as a rule just
-    the open batch, and further back when rows are late. Other lines are neither recomputed nor rewritten.
+    the open batch, and further back when rows are late. Tables are split by line and by the month in which a batch
+    ends, and only those from that batch on are rewritten.
     """
 
     def __init__(
@@ -34,65 +36,74 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self._records, self._settings = records, settings
-        self._cells = Table(spark, f"{output_dir}/sensor_cells", CELLS_BY_DATE, sort_by=["line_id", "cell"])
-        self._figures = Table(spark, f"{output_dir}/batch_figures", BY_LINE)
-        self.report = Table(spark, f"{output_dir}/quality_report", BY_LINE, sort_by=["behind_start_datetime"])
+        self._cells = cell_table(spark, f"{output_dir}/sensor_cells", settings)
+        self._first_buckets = Table(spark, f"{output_dir}/first_buckets")
+        self._figures = Table(spark, f"{output_dir}/batch_figures", by_month("end_datetime") | BY_LINE)
+        layout = by_month("behind_end_datetime") | BY_LINE
+        self.report = Table(spark, f"{output_dir}/quality_report", layout, sort_by=["behind_start_datetime"])
 
     def absorb(self, increment: DataFrame) -> None:
         fresh = materialize(sensor_cells(increment, self._settings))
         with alongside(self.spark, lambda: self._cells.upsert(fresh, merge_sensor_cells)):
-            lines = self.report.partitions_of(fresh)
-            stored = self._figures.read(lines) if self._figures.exists else None
-            settled = materialize(self._settled_until(fresh, stored))
-            earliest_needed = "if(count(rescan_from) = count(*), min(rescan_from), NULL)"
-            size, earliest = settled.selectExpr(SIZE_IN_BYTES, earliest_needed).first()
-            settled = broadcast_if_small(settled, size)
-
-        def unsettled(rows: DataFrame, second: str) -> DataFrame:
-            is_needed = f"rescan_from IS NULL OR {second} >= rescan_from"
-            return rows.join(settled, "line_id").where(is_needed).select(*rows.columns)
-
-        recent_dates = None if earliest is None else f"date >= CAST({wall_clock(f'{earliest}L')} AS DATE)"
-        cells = unsettled(self._cells.read(where=recent_dates), "cell")
-        recomputed = batch_figures(cells, unsettled(self._records, ANCHOR_SECOND), self._settings)
-
-        is_settled = "(start_datetime <= if(station = 'front', front_settled, behind_settled)) <=> true"
-        figures = recomputed.join(settled, "line_id").where(f"NOT {is_settled}")
-        if stored is not None:
-            figures = figures.unionByName(stored.join(settled, "line_id").where(is_settled))
-        figures = materialize(figures.select(*recomputed.columns))
-
-        with alongside(self.spark, lambda: self._figures.replace(figures, lines)):
-            self.report.replace(report_rows(figures, self._settings), lines)
+            bucket = named(second=floor_to("min(cell)", self._settings.bucket_seconds))
+            changed = LineStarts.of(fresh.groupBy("line_id").agg(*bucket), "second")
+            first, settled = self._first_seconds(changed), self._settled_until(changed)
+        starts = LineStarts(
+            {line: min(ends.seconds.get(line, first[line]) for ends in settled.values()) for line in changed.seconds}
+        )
+
+        cells = starts.keep(self._cells.read(self._cells.partitions_since(starts.dates())), "cell")
+        settled_end = choose("station", {station: ends.second() for station, ends in settled.items()})
+        is_settled = f"(start_datetime <= {wall_clock(settled_end)}) <=> true"
+        figures = batch_figures(cells, self._records_from(starts), self._settings).where(f"NOT {is_settled}")
+        months = starts.months()
+        if self._figures.exists:
+            partners = self._figures.partitions_since(months.earlier(self._settings.pairing_window).dates())
+            figures = figures.unionByName(self._figures.read(partners).where(is_settled))
+        figures = materialize(figures)
+
+        def rewrite(table: Table, rows: DataFrame, end: str) -> None:
+            table.replace(rows.where(f"{end} >= {wall_clock(months.second())}"), table.partitions_since(months.dates()))
+
+        with alongside(self.spark, lambda: rewrite(self._figures, figures, "end_datetime")):
+            rewrite(self.report, report_rows(figures, self._settings), "behind_end_datetime")
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _settled_until(self, fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Per line with new rows, the end of each station's last stored batch that is safe from them, if any.
+    def _first_seconds(self, changed: LineStarts) -> dict[int, int]:
+        """Where each line's history begins, so that a new line is not looked for in earlier dates."""
+        known = dict(self._first_buckets.read().collect()) if self._first_buckets.exists else {}
+        first = known | {line: min(second, known.get(line, second)) for line, second in changed.seconds.items()}
+        if first != known:
+            self._first_buckets.write(LineStarts(first).as_rows(self.spark))
+        return first
 
-        The last batch that starts before the new rows may still be open there. The one before it is not. Cells are
-        needed from the second `rescan_from` on, or all of them where that is null.
+    def _settled_until(self, changed: LineStarts) -> dict[str, LineStarts]:
+        """Per station, the end of each changed line's last stored batch that is safe from the new rows, if any.
+
+        The last batch that starts before the new rows may still be open there. The one before it is not.
         """
-        changed_from = wall_clock(floor_to("min(cell)", self._settings.bucket_seconds))
-        changed = fresh.groupBy("line_id").agg(*named(changed_from=changed_from))
-        if stored is None:
-            never = "CAST(NULL AS TIMESTAMP_NTZ)"
-            ends = changed.select("line_id", *named(front_settled=never, behind_settled=never))
-        else:
-            by_station = {f"{name}_settled": f"max(if(station = '{name}', end_datetime, NULL))" for name in STATIONS}
+        safe = []
+        if self._figures.exists:
             safe = (
-                stored.join(changed, "line_id")
-                .where("start_datetime < changed_from")
+                self._figures.read(self._figures.partitions_since(changed.dates(), and_earlier=2))
+                .where(f"start_datetime < {wall_clock(changed.second())}")
                 .select("*", *named(place=f"row_number() {over(STATION, ['start_datetime DESC'])}"))
                 .where("place = 2")
-                .groupBy("line_id")
-                .agg(*named(**by_station))
+                .selectExpr(*STATION, epoch_second("end_datetime"))
+                .collect()
             )
-            ends = changed.select("line_id").join(safe, "line_id", "left")
-        earlier = epoch_second("least(front_settled, behind_settled)")
-        has_both = all_present("front_settled", "behind_settled")
-        return ends.select("*", *named(rescan_from=f"CASE WHEN {has_both} THEN {earlier} END"))
+        return {name: LineStarts({line: end for line, station, end in safe if station == name}) for name in STATIONS}
+
+    def _records_from(self, starts: LineStarts) -> DataFrame:
+        """The records that anchor from each line's start on. An anchor lies between a record's two times."""
+
+        def reaches(second: int) -> str:
+            return f"(start_time >= {wall_clock(second)} OR end_time >= {wall_clock(second)})"
+
+        pushed = bounds_by_line("line_id", starts.seconds, reaches)
+        return self._records.where(f"({pushed}) AND {ANCHOR_SECOND} >= {starts.second()}")
 
 
 class ReportUpsert(StreamJob):
@@ -104,17 +115,19 @@ class ReportUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._versions = Table(spark, f"{output_dir}/report_versions", BY_MONTH)
-        self.report = Table(spark, f"{output_dir}/merged_reports", BY_MONTH, sort_by=REPORT_KEY)
+        batch = ["behind_start_datetime", "line_id"]
+        self._versions = Table(spark, f"{output_dir}/report_versions", BY_MONTH, keys=[*batch, "run_id"])
+        self.report = Table(spark, f"{output_dir}/merged_reports", BY_MONTH, sort_by=REPORT_KEY, keys=batch)
 
     def absorb(self, increment: DataFrame) -> None:
-        months = self._versions.upsert(conform(increment, keep=["run_id"]), distinct_versions)
+        fresh = self._versions.upsert(distinct_versions(conform(increment, keep=["run_id"])))
         merged = (
-            self._versions.read(months)
+            self._versions.read_around(fresh)
+            .join(fresh, list(REPORT_KEY), "left_semi")
             .groupBy(*REPORT_KEY)
             .agg(*named(last_run_id="max(run_id)", version_count="count(*)", **latest_values()))
         )
-        self.report.replace(merged.selectExpr("last_run_id", "version_count", *WRITTEN_REPORT))
+        self.report.upsert(merged.selectExpr("last_run_id", "version_count", *WRITTEN_REPORT))
 
     def result(self) -> DataFrame:
         return self.report.read()

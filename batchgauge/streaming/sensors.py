@@ -11,16 +11,22 @@ from batchgauge.functions.sql import all_present, double, fan_out, named
 from batchgauge.operators.batches import number_batches, spec_pieces
 from batchgauge.operators.cells import merge_sensor_cells, sensor_cells, spec_cells
 from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
+from batchgauge.operators.line_starts import LineStarts
 from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
 from batchgauge.operators.timeline import STATION
-from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS
-from batchgauge.session import materialize
+from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS, STATIONS
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
-from batchgauge.sources.table import BY_LINE, Table, by_date
+from batchgauge.sources.table import BY_LINE, Table, by_date, by_month
 from batchgauge.streaming.job import StreamJob
 
-CELLS_BY_DATE = by_date(wall_clock("cell"))
+
+def cell_table(spark: SparkSession, path: str, settings: ReportSettings | None = None) -> Table:
+    """A stream's cells by date. With `settings`, cells of one line and time differ by what can start a batch."""
+    names = ("norm_name", *settings.split_by) if settings else ()
+    labels = [f"{station}_{name}" for station in STATIONS for name in names]
+    return Table(spark, path, by_date(wall_clock("cell")), ["line_id", "cell"], keys=["cell", "line_id", *labels])
 
 
 class TenSecondBuckets(StreamJob):
@@ -29,7 +35,7 @@ class TenSecondBuckets(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
-        self.buckets = Table(spark, f"{output_dir}/buckets", by_date("dt"), sort_by=["line_id", "dt"])
+        self.buckets = Table(spark, f"{output_dir}/buckets", by_date("dt"), ["line_id", "dt"], keys=["dt", "line_id"])
 
     def absorb(self, increment: DataFrame) -> None:
         cells = sensor_cells(increment, self._settings, shared=SPEEDS + FLAGS)
@@ -37,7 +43,8 @@ class TenSecondBuckets(StreamJob):
             dt=wall_clock(floor_to("cell", self._settings.bucket_seconds)),
             first_dt=wall_clock(f"cell + {first_offset('seconds')}"),
         )
-        self.buckets.upsert(cells.select("line_id", *times, *SIGNALS, "front_running", "behind_running"), self._merge)
+        parts = materialize(cells.select("line_id", *times, *SIGNALS, "front_running", "behind_running"))
+        self.buckets.upsert(parts, self._merge)
 
     def result(self) -> DataFrame:
         return self.buckets.read()
@@ -52,23 +59,45 @@ class TenSecondBuckets(StreamJob):
 class BatchRuns(StreamJob):
     """Keeps `batch_runs`: every batch at either station, with `closed_at` null for the one that is still open.
 
-    Only the days with new rows are cut into pieces again, and only the lines with new rows are joined up again.
+    A line is cut again from the batches into which its new rows fall. Only its months from there on are rewritten.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
-        self._cells = Table(spark, f"{output_dir}/spec_cells", CELLS_BY_DATE)
-        self._pieces = Table(spark, f"{output_dir}/batch_pieces", by_date(wall_clock("block")), sort_by=["line_id"])
-        self.runs = Table(spark, f"{output_dir}/batch_runs", BY_LINE, sort_by=["station", "first_dt"])
+        self._cells = cell_table(spark, f"{output_dir}/spec_cells", settings)
+        self.runs = Table(spark, f"{output_dir}/batch_runs", by_month("last_dt") | BY_LINE, ["station", "first_dt"])
 
     def absorb(self, increment: DataFrame) -> None:
         fresh = materialize(spec_cells(increment, self._settings))
-        dates = self._cells.upsert(fresh, merge_sensor_cells)
-        self._pieces.replace(spec_pieces(self._cells.read(dates), self._settings))
+        self._cells.upsert(fresh, merge_sensor_cells)
+        if not self.runs.exists:
+            self.runs.write(self._cut(self._cells.read()))
+            return
+
+        changed = LineStarts.of(fresh.groupBy("line_id").agg(*named(cell="min(cell)")), "cell")
+        stored = self.runs.read(self.runs.partitions_since(changed.dates(), and_earlier=1))
+        reopened = lookup_table(
+            stored.where(f"first_dt < {wall_clock(changed.second())}")
+            .groupBy(*STATION)
+            .agg(*named(reopened_at="max(first_dt)"))
+        )
+        by_line = reopened.groupBy("line_id").agg(*named(second=epoch_second("min(reopened_at)")))
+        starts = LineStarts(changed.seconds | LineStarts.of(by_line, floor_to("second", MINUTE)).seconds)
+
+        def part(runs: DataFrame, condition: str) -> DataFrame:
+            return runs.join(reopened, list(STATION), "left").where(condition).drop("reopened_at")
+
+        months, is_final = self.runs.partitions_since(starts.dates()), "(first_dt < reopened_at) <=> true"
+        recut = self._cut(starts.keep(self._cells.read(self._cells.partitions_since(starts.dates())), "cell"))
+        self.runs.replace(part(self.runs.read(months), is_final).unionByName(part(recut, f"NOT {is_final}")), months)
+
+    def result(self) -> DataFrame:
+        return self.runs.read()
 
+    def _cut(self, cells: DataFrame) -> DataFrame:
         runs = collapse_runs(
-            number_batches(self._pieces.read().join(fresh.select("line_id").distinct(), "line_id")),
+            number_batches(materialize(spec_pieces(cells, self._settings))),
             STATION,
             "batch",
             "first_second",
@@ -78,18 +107,15 @@ class BatchRuns(StreamJob):
             row_count="sum(row_count)",
         )
         times = named(first_dt=wall_clock("first_second"), last_dt=wall_clock("last_second"))
-        closing = named(closed_at=wall_clock("next_start"))
-        self.runs.replace(runs.select(*STATION, *times, "spec", "row_count", *closing))
-
-    def result(self) -> DataFrame:
-        return self.runs.read()
+        return runs.select(*STATION, *times, "spec", "row_count", *named(closed_at=wall_clock("next_start")))
 
 
 class OutOfSpecAlerts(StreamJob):
     """Keeps `alerts`: the minutes in which most checked values of a front channel missed the target in force.
 
     Unlike the report, this judges every second against whichever record's interval covers it, the latest started
-    first. The state is one bit per second that was checked and one per second that failed.
+    first. The state is one bit per second that was checked and one per second that failed. An alert that late rows
+    withdraw stays in the table, no longer `raised`.
     """
 
     MIN_CHECKED = 5
@@ -105,11 +131,12 @@ class OutOfSpecAlerts(StreamJob):
         super().__init__(spark, output_dir)
         self._settings = settings
         self._targets = self._index_targets(front_standards)
-        self._checks = Table(spark, f"{output_dir}/checked_seconds", CELLS_BY_DATE)
-        self.alerts = Table(spark, f"{output_dir}/alerts", by_date("minute_start"))
+        self._checks = cell_table(spark, f"{output_dir}/checked_seconds")
+        alert = ["minute_start", "line_id", "channel"]
+        self.alerts = Table(spark, f"{output_dir}/alerts", by_date("minute_start"), keys=alert)
 
     def absorb(self, increment: DataFrame) -> None:
-        dates = self._checks.upsert(materialize(self._merge(self._check(increment))), self._merge)
+        checks = self._checks.upsert(materialize(self._merge(self._check(increment))), self._merge)
         channels = (
             {
                 "channel": f"'{channel}'",
@@ -119,12 +146,13 @@ class OutOfSpecAlerts(StreamJob):
             }
             for channel in self._CHANNELS
         )
-        minutes = self._checks.read(dates).select("line_id", fan_out(channels))
-        alerts = minutes.where(f"checked_count >= {self.MIN_CHECKED} AND 2 * failed_count > checked_count")
-        self.alerts.replace(alerts, dates)
+        # Counts only grow, so no other minute can ever have had an alert that must be withdrawn.
+        eligible = f"checked_count >= {self.MIN_CHECKED} AND 2 * failed_count > {self.MIN_CHECKED}"
+        minutes = checks.select("line_id", fan_out(channels)).where(eligible)
+        self.alerts.upsert(minutes.selectExpr("*", "2 * failed_count > checked_count AS raised"))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("raised").drop("raised")
 
     @staticmethod
     def _index_targets(front_standards: DataFrame) -> IntervalIndex:

@@ -1,23 +1,32 @@
-"""Streaming jobs under stops, replays and late rows. `test_definitions` covers undisturbed streams in random order."""
+"""Streaming jobs under stops, replays, late rows and growing input. `test_definitions` covers single files."""
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchgauge import ReportSettings
 from batchgauge.cli import jobs
 from batchgauge.definitions import sql_definition
+from batchgauge.functions.clock import DAY, HOUR
 from batchgauge.operators.report import quality_report
 from batchgauge.operators.standards import target_records
 from batchgauge.sources.table import Table
-from batchgauge.streaming.reports import LiveReport
-from batchgauge.streaming.sensors import OutOfSpecAlerts
-from tests.builders import at, frame, rows_of, sample, standard
+from batchgauge.streaming.feed import PayloadIngest, TagWindows
+from batchgauge.streaming.files import Arrivals
+from batchgauge.streaming.reports import LiveReport, ReportUpsert
+from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
+from tests.builders import CATALOGS, at, batch, frame, payload, readings, rows_of, sample, standard
 from tests.comparison import assert_same_rows, run_sql
 
+STREAMED = ("sensor_samples", "tag_payloads", "tag_readings", "staged_reports")
+
 # The table that each job commits last in an increment.
 PUBLISHED = {
     "stream_report_refresh": "quality_report",
@@ -41,25 +50,52 @@ SET_ASIDE = {
 }
 
 
+def land_parts(plant, folder, parts, of):
+    """A copy of the plant in which each streamed table is a folder that has got these of its parts."""
+    for source in Path(plant).iterdir():
+        rows, target = pq.read_table(source), folder / source.name
+        (target if source.stem in STREAMED else folder).mkdir(parents=True, exist_ok=True)
+        if source.stem not in STREAMED:
+            pq.write_table(rows, target)
+            continue
+        for part in parts:
+            pq.write_table(rows[len(rows) * part // of : len(rows) * (part + 1) // of], target / f"{part}.parquet")
+    return str(folder)
+
+
+def assert_all_jobs_match_their_definitions(run, plant):
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for name, result in zip(PUBLISHED, pool.map(run, PUBLISHED), strict=True):
+            assert_same_rows(result, run_sql(sql_definition(name), plant))
+
+
+def test_every_job_takes_in_the_files_that_were_added_since_its_last_run(spark, awkward_plant, tmp_path):
+    def run(name):
+        return jobs()[name](spark, str(tmp_path / "in"), f"{tmp_path}/{name}").toArrow()
+
+    for parts in ([0], [1], [2, 3]):
+        assert_all_jobs_match_their_definitions(run, land_parts(awkward_plant, tmp_path / "in", parts, of=4))
+
+
 def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awkward_plant, tmp_path, monkeypatch):
+    plant = land_parts(awkward_plant, tmp_path / "in", range(3), of=3)
     to_stop = {f"{tmp_path}/{name}/{table}" for name, table in PUBLISHED.items()}
-    replace = Table.replace
+    commit = Table._commit
 
     def stop_once_in_the_second_increment(table, *arguments):
         if table.version == 1 and table.path in to_stop:
             to_stop.remove(table.path)
             raise OSError("stopped")
-        return replace(table, *arguments)
+        return commit(table, *arguments)
 
     def stop_and_resume(name):
+        run = partial(jobs()[name], spark, plant, f"{tmp_path}/{name}", arrivals=Arrivals(files_per_increment=1))
         with pytest.raises(StreamingQueryException, match="stopped"):
-            jobs()[name](spark, awkward_plant, f"{tmp_path}/{name}")
-        return jobs()[name](spark, awkward_plant, f"{tmp_path}/{name}").toArrow()
+            run()
+        return run().toArrow()
 
-    monkeypatch.setattr(Table, "replace", stop_once_in_the_second_increment)
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        for name, result in zip(PUBLISHED, pool.map(stop_and_resume, PUBLISHED), strict=True):
-            assert_same_rows(result, run_sql(sql_definition(name), awkward_plant))
+    monkeypatch.setattr(Table, "_commit", stop_once_in_the_second_increment)
+    assert_all_jobs_match_their_definitions(stop_and_resume, plant)
 
     for table, (definition, is_set_aside) in SET_ASIDE.items():
         expected = run_sql(f"SELECT 1 FROM ({sql_definition(definition)}) WHERE {is_set_aside}", awkward_plant)
@@ -104,3 +140,47 @@ def test_late_rows_withdraw_an_alert(spark, tmp_path):
     on_the_limit = [sample(second, front_zk_op=304.0) for second in range(5, 10)]
     job.absorb(frame(spark, "sensor_samples", too_wide + on_the_limit))
     assert job.result().count() == 0
+
+
+def test_an_increment_writes_as_much_late_in_a_day_after_two_years_as_early_in_one_after_a_month(spark, tmp_path):
+    tags, lines = (frame(spark, name, CATALOGS[name]) for name in ("tag_catalog", "line_catalog"))
+    front = frame(spark, "front_standards", [standard(spec, -(10**8), 10**6, spec=spec) for spec in "AB"])
+    records = target_records(front, frame(spark, "behind_standards"))
+
+    def samples(seconds):
+        rows = (sample(second, "AB"[second // (6 * HOUR) % 2], front_zk_op=second % 997 + 0.5) for second in seconds)
+        return frame(spark, "sensor_samples", rows)
+
+    def feed(seconds):
+        return frame(spark, "tag_readings", readings(("front_zk_op", second, str(second % 997)) for second in seconds))
+
+    def landed(seconds):
+        texts = {n: json.dumps({"Result": {"front_zk_op": {f"{at(n):%Y/%m/%d %H:%M:%S}": n % 997}}}) for n in seconds}
+        return frame(spark, "tag_payloads", (payload(n, n, n, text) for n, text in texts.items()))
+
+    def staged(seconds):
+        return frame(spark, "staged_reports", (batch(n, n, run_id=n, behind_batch=1) for n in seconds))
+
+    cases = [
+        (partial(LiveReport, records=records, settings=ReportSettings(trim_buckets=0)), samples),
+        (partial(OutOfSpecAlerts, front_standards=front), samples),
+        (BatchRuns, samples),
+        (TenSecondBuckets, samples),
+        (partial(TagWindows, tags=tags), feed),
+        (partial(PayloadIngest, tags=tags, lines=lines), landed),
+        (ReportUpsert, staged),
+    ]
+
+    def bytes_of_a_minute(case, months, now):
+        (make, rows), folder = cases[case], tmp_path / f"{case}-{months}"
+        job = make(spark, str(folder))
+        earlier = [6 * HOUR * shift - DAY * days for days in range(1, 30 * months + 2, 30) for shift in range(4)]
+        job.absorb(rows([*earlier, *range(0, now, 10)]))
+        before = set(folder.rglob("*.parquet"))
+        job.absorb(rows(range(now, now + 60, 10)))
+        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+
+    with ThreadPoolExecutor(max_workers=7) as pool:
+        young = pool.map(partial(bytes_of_a_minute, months=1, now=600), range(len(cases)))
+        old = pool.map(partial(bytes_of_a_minute, months=24, now=23 * HOUR), range(len(cases)))
+        assert list(old) == pytest.approx(list(young), rel=0.15)

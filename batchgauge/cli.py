@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +20,26 @@ from batchgauge.plans import ingest, maintenance, quality, refresh, staging
 from batchgauge.session import build_session
 from batchgauge.settings import parse_settings
 from batchgauge.sources.database import Database, DatabaseReport
-from batchgauge.sources.historian import http_source
+from batchgauge.sources.historian import DEFAULT_FETCH, http_source
 from batchgauge.streaming import queries as streaming
+from batchgauge.streaming.files import IN_PLACE, Arrivals
 
 _JOB_MODULES = (refresh, staging, ingest, quality, maintenance, streaming, analytics, models)
 _CREDENTIALS = {"user": "BATCHGAUGE_DB_USER", "password": "BATCHGAUGE_DB_PASSWORD"}
 _HISTORIAN_HEADERS = "BATCHGAUGE_HISTORIAN_HEADERS"
+_UNLESS_GIVEN = {
+    **dict.fromkeys(("output", "settings", "end", "now", "historian", "database", "archive", "landing")),
+    "strict": False,
+    "connections": DEFAULT_FETCH.connections,
+    "files_per_increment": IN_PLACE.files_per_increment,
+}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -39,9 +47,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Parse the command line, run the job, and store or show its result."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     spark = build_session(options.master)
     result = options.job(spark, options.data, **_job_arguments(spark, options))
     if options.result:
@@ -50,14 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="batchgauge", description="Batch quality jobs for extrusion lines.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="batchgauge", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).partition("\n\nArgs:")[0]
         accepts = inspect.signature(job).parameters.keys()
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job, output=None, settings=None, strict=False, end=None, historian=None, database=None)
+        command.set_defaults(job=job, **_UNLESS_GIVEN)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the returned rows; without it, the first are shown")
         command.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -68,12 +76,20 @@ def _parser() -> argparse.ArgumentParser:
         if "strict" in accepts:
             command.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
         if "resume" in accepts:
-            command.add_argument("--end", type=_moment, help="exclusive end of the run: an ISO time, or `now`")
+            command.add_argument("--end", type=_moment, help="exclusive end of the run, if before the present")
+            command.add_argument("--now", type=_moment, help="the present, to repeat a run; by default the clock")
+        if "archive_dir" in accepts:
+            command.add_argument("--archive", help="output folder of sensor_archive_compaction, to read from")
+        if "arrivals" in accepts:
+            command.add_argument("--landing", help="folder in which files arrive; by default the input table")
+            command.add_argument("--files-per-increment", type=int, help="most files that one increment takes")
         if "historian" in accepts:
             command.add_argument("--historian", help="URL to fetch from, with {line}, {tags}, {start} and {end}")
+            command.add_argument("--connections", type=int, help="requests to the historian in flight at once")
         if accepts & {"target", "database"}:
             variables = " and ".join(_CREDENTIALS.values())
-            command.add_argument("--database", help=f"JDBC URL of the report's database; logs in with {variables}")
+            required = job is refresh.refresh_in_database
+            command.add_argument("--database", required=required, help=f"JDBC URL; logs in with {variables}")
     return parser
 
 
@@ -84,9 +100,15 @@ def _moment(text: str) -> datetime:
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
     accepts = inspect.signature(options.job).parameters
     settings, resume = parse_settings(options.settings.read_text(encoding="utf-8") if options.settings else "")
-    if options.end:
-        resume = replace(resume, end=options.end)
-    offered = {"output_dir": options.output, "settings": settings, "resume": resume, "strict": options.strict}
+    offered = {
+        "output_dir": options.output,
+        "archive_dir": options.archive,
+        "settings": settings,
+        "resume": replace(resume, end=options.end or resume.end, now=options.now or resume.now),
+        "strict": options.strict,
+        "fetch": replace(DEFAULT_FETCH, connections=options.connections, plant_zone=resume.plant_zone),
+        "arrivals": Arrivals(options.landing, options.files_per_increment),
+    }
     if options.historian:
         offered["historian"] = http_source(options.historian, json.loads(os.environ.get(_HISTORIAN_HEADERS, "{}")))
     if options.database:

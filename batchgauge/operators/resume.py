@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from batchgauge.functions.clock import epoch_second, interval, plant_time, to_utc, wall_clock
-from batchgauge.functions.sql import all_present, named
-from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, materialize
+from batchgauge.functions.clock import epoch_second, plant_time, to_utc, wall_clock
+from batchgauge.functions.sql import all_present, named, text
+from batchgauge.operators.line_starts import LineStarts, bounds_by_line
+from batchgauge.operators.standards import IS_COMPLETE
+from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, measure
 from batchgauge.settings import DEFAULT_RESUME, ResumeSettings
 
 
@@ -23,8 +25,7 @@ class ReportState:
     @classmethod
     def of(cls, reports: DataFrame) -> ReportState:
         """The lines' `checkpoints`, ready for joining, and the largest key that is in use."""
-        lines = materialize(checkpoints(reports))
-        size, last_pk = lines.selectExpr(SIZE_IN_BYTES, "greatest(max(last_pk), 0)").first()
+        lines, (size, last_pk) = measure(checkpoints(reports), SIZE_IN_BYTES, "greatest(max(last_pk), 0)")
         return cls(broadcast_if_small(lines, size), last_pk)
 
 
@@ -65,67 +66,71 @@ def resume_points(
 
 
 class ResumeScan:
-    """Restricts tables to each line's range, from a lookback before its resume point up to the end of the run.
+    """Restricts tables to each line's range: from a lookback before its resume point up to the end of the run.
 
-    Ranges differ by line and so come from a join. The earliest of them is also applied as a constant, which lets
-    Parquet readers skip old history unread.
+    The run ends at its settings' `end` or at the present, whichever is earlier. The `resume_points` have one row per
+    catalogued line. Their starts also choose the files to read, so a new line costs only its own history.
     """
 
     def __init__(self, points: DataFrame, settings: ResumeSettings = DEFAULT_RESUME) -> None:
-        starts = materialize(points.select("line_id", "line_code", "resume_at"))
-        size, earliest = starts.selectExpr(SIZE_IN_BYTES, epoch_second("min(resume_at)")).first()
-        self._starts = broadcast_if_small(starts, size)
-        self._settings = settings
-        self._end = plant_time(settings.end, settings.plant_zone)
-        self._earliest = self._end if earliest is None else wall_clock(f"{earliest}L")
+        self._spark = points.sparkSession
+        now = settings.now or datetime.now(UTC).replace(microsecond=0)
+        ends = ", ".join(plant_time(moment, settings.plant_zone) for moment in (settings.end or now, now))
+        rows = points.selectExpr("line_id", "line_code", *map(epoch_second, ("resume_at", f"least({ends})"))).collect()
+        resume_at = LineStarts({line: second for line, _, second, _ in rows})
+        self.sensor_starts = resume_at.earlier(settings.sensor_lookback)
+        self.record_starts = resume_at.earlier(settings.standards_lookback)
+        self.end_second = rows[0][-1] if rows else 0
+        self._end = wall_clock(f"{self.end_second}L")
+        latest_first = sorted(rows, key=lambda row: -row[2])
+        self.payload_starts = {text(code): self.sensor_starts.seconds[line] for line, code, *_ in latest_first}
 
     def ranges(self) -> DataFrame:
         """Each `line_code`'s inclusive `range_start` and `range_end`, for asking the historian."""
-        return self._starts.select(
-            "line_code",
-            *named(
-                range_start=f"resume_at - {interval(self._settings.sensor_lookback)}",
-                range_end=f"{self._end} - INTERVAL 1 SECOND",
-            ),
-        )
+        lines = self._spark.range(1).selectExpr(f"explode({self._start_map()}) AS (line_code, second)")
+        last = wall_clock(f"{self.end_second - 1}L")
+        return lines.select("line_code", *named(range_start=wall_clock("second"), range_end=last))
 
     def sensor_rows(self, rows: DataFrame) -> DataFrame:
         """Sensor rows or readings, by `line_id` and `dt`."""
-        return self._within(rows, "dt", self._settings.sensor_lookback)
+        return self.sensor_starts.keep(rows, "dt").where(f"dt < {self._end}")
 
     def target_records(self, records: DataFrame) -> DataFrame:
         """Target records by their start alone: an earlier one that is still in force is not kept."""
-        return self._within(records, "start_time", self._settings.standards_lookback)
+        return self.record_starts.keep(records, "start_time").where(f"start_time < {self._end}")
+
+    def incomplete_records(self, records: DataFrame) -> DataFrame:
+        """The incomplete records that are in range, or might be because they lack a line or a start."""
+        incomplete = records.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS verdict")
+        earliest = wall_clock(f"{min(self.record_starts.seconds.values(), default=0)}L")
+        unplaced = f"start_time IS NULL OR line_id IS NULL AND start_time >= {earliest} AND start_time < {self._end}"
+        return self.target_records(incomplete).unionByName(incomplete.where(unplaced))
 
     def payloads(self, payloads: DataFrame) -> DataFrame:
         """Payloads whose slice reaches into their line's range; for unknown lines, into any line's range."""
-        lookback = interval(self._settings.sensor_lookback)
+        starts = self.payload_starts
+        if not starts:
+            return payloads.where("false")
 
-        def reaches(start: str) -> str:
-            return f"(slice_end >= {start} - {lookback} OR slice_start >= {start} - {lookback})"
+        def reaches(second: int | str) -> str:
+            return f"(slice_end >= {wall_clock(second)} OR slice_start >= {wall_clock(second)})"
 
-        return (
-            payloads.where(f"slice_start < {self._end} AND {reaches(self._earliest)}")
-            .join(self._starts, "line_code", "left")
-            .where(f"resume_at IS NULL OR {reaches('resume_at')}")
-            .select(*payloads.columns)
-        )
+        unknown = f"line_code NOT IN ({', '.join(starts)}) AND {reaches(min(starts.values()))}"
+        exactly = reaches(f"try_element_at({self._start_map()}, line_code)")
+        known = f"({bounds_by_line('line_code', starts, reaches)}) AND {exactly}"
+        return payloads.where(f"slice_start < {self._end} AND ({known} OR {unknown})")
 
     def spans(self, spans: DataFrame) -> DataFrame:
         """Spans of epoch seconds, as `densify` takes them, cut down to their line's range."""
-        start = epoch_second(f"resume_at - {interval(self._settings.sensor_lookback)}")
-        return spans.join(self._starts, "line_id").select(
+        start = self.sensor_starts.second()
+        return spans.where(f"{start} IS NOT NULL").select(
             "line_id",
             *named(
                 first_second=f"greatest(first_second, {start})",
-                last_second=f"least(last_second, {epoch_second(self._end)} - 1)",
+                last_second=f"least(last_second, {self.end_second - 1}L)",
             ),
         )
 
-    def _within(self, rows: DataFrame, time: str, lookback: timedelta) -> DataFrame:
-        return (
-            rows.where(f"{time} >= {self._earliest} - {interval(lookback)} AND {time} < {self._end}")
-            .join(self._starts.drop("line_code"), "line_id")
-            .where(f"{time} >= resume_at - {interval(lookback)}")
-            .select(*rows.columns)
-        )
+    def _start_map(self) -> str:
+        entries = ", ".join(f"{code}, {second}L" for code, second in self.payload_starts.items())
+        return f"CAST(map({entries}) AS map<string, bigint>)"

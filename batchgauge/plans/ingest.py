@@ -16,9 +16,9 @@ from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.sources import feed, payloads
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.table import Table
+from batchgauge.sources.table import BY_LINE, Table, by_date
 
-BY_LINE_AND_DATE = {"line_id": "line_id", "sample_date": "CAST(dt AS DATE)"}
+BY_LINE_AND_DATE = by_date("dt") | BY_LINE
 
 
 def payload_validation(
@@ -34,8 +34,8 @@ def payload_decode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Every entry of the good payloads as a typed reading. Entries that cannot be placed are also quarantined."""
-    parsed = materialize(read_parsed_payloads(spark, data_dir))
-    entries = payloads.decode_entries(parsed, read_table(spark, data_dir, "tag_catalog"))
+    parsed = read_parsed_payloads(spark, data_dir)
+    _, entries = payloads.decode_payloads(parsed, read_table(spark, data_dir, "tag_catalog"))
     Quarantine(spark, output_folder(spark, output_dir), strict).add("entries", payloads.rejected_entries(entries))
     return entries.select("payload_id", "tag", "time_text", "line_id", "column_name", "dt", "verdict", *VALUE_COLUMNS)
 
@@ -48,7 +48,7 @@ def sensor_frame_build(
     Stores the table `sensor_frame`, split by line and date. A rerun replaces it.
     """
     folder = output_folder(spark, output_dir)
-    parsed = materialize(read_parsed_payloads(spark, data_dir))
+    parsed = read_parsed_payloads(spark, data_dir)
     frame = payload_frame(parsed, read_table(spark, data_dir, "tag_catalog"), Quarantine(spark, folder, strict))
     # The fill has already brought each line's day into one task, so the dense rows need no shuffle.
     table = Table(spark, f"{folder}/sensor_frame", BY_LINE_AND_DATE, sort_by=["dt"], gather=False)
@@ -88,26 +88,31 @@ def sensor_archive_compaction(
     if only_date is not None:
         midnight = f"TIMESTAMP_NTZ'{only_date.isoformat()}'"
         landed = landed.where(f"dt >= {midnight} AND dt < {midnight} + INTERVAL 1 DAY")
-    archive = Table(spark, f"{output_folder(spark, output_dir)}/sensor_archive", BY_LINE_AND_DATE, sort_by=["dt"])
-    archive.replace(landed.distinct())
+    archive = sensor_archive(spark, output_folder(spark, output_dir)).replace(landed.distinct())
 
-    source = landed.groupBy(*named(**BY_LINE_AND_DATE)).agg(*named(source_rows="count(*)"))
+    day = {"line_id": "line_id", "sample_date": "CAST(dt AS DATE)"}
+    source = landed.groupBy(*named(**day)).agg(*named(source_rows="count(*)"))
     written = (
-        archive.read()
-        .groupBy(*named(**BY_LINE_AND_DATE))
+        archive.read(None if only_date is None else archive.partitions_of(landed))
+        .groupBy(*named(**day))
         .agg(*named(row_count="count(*)", first_dt="min(dt)", last_dt="max(dt)"))
     )
-    return source.join(written, list(BY_LINE_AND_DATE))
+    return source.join(written, list(day))
+
+
+def sensor_archive(spark: SparkSession, folder: str) -> Table:
+    """The table that `sensor_archive_compaction` keeps in its output folder."""
+    return Table(spark, f"{folder}/sensor_archive", BY_LINE_AND_DATE, sort_by=["dt"])
 
 
 def payload_frame(
     parsed: DataFrame, tags: DataFrame, quarantine: Quarantine, scan: ResumeScan | None = None
 ) -> DataFrame:
-    """The sensor frame of materialized `parse_payloads`: a row for every second that an `ok` payload covers.
+    """The sensor frame of `parse_payloads`: a row for every second that an `ok` payload covers.
 
     With a `scan`, only seconds and entries in each line's range count, and no earlier value is carried in.
     """
-    entries = payloads.decode_entries(parsed, tags)
+    parsed, entries = payloads.decode_payloads(parsed, tags)
     readings = payloads.payload_readings(entries)
     spans = parsed.where("verdict = 'ok'").select(
         "line_id", *named(first_second=epoch_second("slice_start"), last_second=epoch_second("slice_end"))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgauge.operators.batches import steady_pieces
 from batchgauge.operators.capability import channel_pieces
 from batchgauge.operators.integrity import current_batches
+from batchgauge.operators.resume import ResumeScan
 from batchgauge.operators.standards import target_records
 from batchgauge.schemas import CHANNELS, STATIONS
 from batchgauge.session import spread_out
 from batchgauge.settings import ReportSettings
 from batchgauge.sources.payloads import parse_payloads
 from batchgauge.sources.plant import read_table
+from batchgauge.sources.recent_files import read_recent
 from batchgauge.sources.report_store import ParquetReport
 
 
@@ -26,9 +28,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return read_table(spark, data_dir, "tag_readings"), *read_catalogs(spark, data_dir)
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed payloads, spread over the cores for parsing."""
-    return spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
+def read_payloads(spark: SparkSession, data_dir: str, scan: ResumeScan | None = None) -> DataFrame:
+    """The landed payloads, spread over the cores for parsing: all, or those in the range of a scan."""
+    if scan is None:
+        return spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
+    times = ["slice_start", "slice_end"]
+    recent = read_recent(spark, data_dir, "tag_payloads", "line_code", times, scan.payload_starts)
+    return spread_out(scan.payloads(recent), "payload_id")
 
 
 def read_parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +47,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_records(*(read_table(spark, data_dir, f"{station}_standards") for station in STATIONS))
 
 
+def read_recent_records(spark: SparkSession, data_dir: str, scan: ResumeScan) -> DataFrame:
+    """The same from only those files that reach into the range of a scan."""
+    tables, starts = (f"{station}_standards" for station in STATIONS), scan.record_starts.seconds
+    return target_records(*(read_recent(spark, data_dir, name, "line_no", ["start_time"], starts) for name in tables))
+
+
 def read_samples(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
     """The sensor archive, for both stations or without the columns of the other one."""
     samples = read_table(spark, data_dir, "sensor_samples")

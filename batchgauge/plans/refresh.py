@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import interval
 from batchgauge.functions.sql import named
@@ -12,17 +14,26 @@ from batchgauge.operators import merge
 from batchgauge.operators import resume as resuming
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ReportState, ResumeScan
-from batchgauge.operators.standards import IS_COMPLETE
-from batchgauge.plans.ingest import feed_frame, payload_frame
-from batchgauge.plans.inputs import open_report, read_catalogs, read_feed, read_payloads, read_records, read_samples
-from batchgauge.schemas import WRITTEN_REPORT
+from batchgauge.operators.standards import IS_COMPLETE, target_records
+from batchgauge.plans.ingest import feed_frame, payload_frame, sensor_archive
+from batchgauge.plans.inputs import (
+    open_report,
+    read_catalogs,
+    read_feed,
+    read_payloads,
+    read_recent_records,
+    read_records,
+)
+from batchgauge.schemas import STATIONS, WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
-from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, ReportSettings, ResumeSettings
+from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, UP_TO_NOW, ReportSettings, ResumeSettings
+from batchgauge.sources.database import Database, DatabaseReport, read_standards
 from batchgauge.sources.feed import unplaced_readings
-from batchgauge.sources.historian import Source, land_slices, landing_table, plan_slices
+from batchgauge.sources.historian import DEFAULT_FETCH, FetchSettings, Source, land_slices, landing_table, plan_slices
 from batchgauge.sources.payloads import parse_payloads
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
+from batchgauge.sources.recent_files import read_recent
 from batchgauge.sources.report_store import ParquetReport, ReportStore
 
 
@@ -31,38 +42,42 @@ def report_refresh_job(
     data_dir: str,
     output_dir: str | None = None,
     settings: ReportSettings = DEFAULT_REPORT,
-    resume: ResumeSettings = DEFAULT_RESUME,
+    resume: ResumeSettings | None = None,
     target: ReportStore | None = None,
     strict: bool = False,
     historian: Source | None = None,
     records: DataFrame | None = None,
+    fetch: FetchSettings = DEFAULT_FETCH,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """The main job: turn every line's new historian payloads into batch rows and merge them into the report.
 
     Returns the inserted and updated rows as they were stored; a rerun without new data returns none.
 
     Args:
+        resume: By default a historian is read up to the present, and `tag_payloads` up to a fixed end.
         target: By default the table `batch_reports` in the output folder, which starts from the input table.
         strict: Fail, before the report is touched, on payloads, entries or standards that would be quarantined.
         historian: Fetch each line's range from here into the output folder, instead of reading `tag_payloads`.
-        records: `target_records` from elsewhere, such as a database, instead of the two standards tables.
+        records: `target_records` from elsewhere instead of the two standards tables.
+        fetch: How the historian is asked.
+        lines: Refresh only these rows of the line catalog.
     """
     folder = output_folder(spark, output_dir)
     target = target or open_report(spark, data_dir, folder)
     quarantine = Quarantine(spark, folder, strict)
-    tags, lines = read_catalogs(spark, data_dir)
-    state = ReportState.of(target.read())
-    scan = ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
+    tags, all_lines = read_catalogs(spark, data_dir)
+    resume = resume or (UP_TO_NOW if historian else DEFAULT_RESUME)
+    state, scan = _resume(target, tags, all_lines if lines is None else lines, resume)
     if records is None:
-        records = read_records(spark, data_dir)
+        records = read_recent_records(spark, data_dir, scan)
 
-    with alongside(spark, lambda: quarantine.add("standards", _incomplete(records))):
+    with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
         if historian is None:
-            landed = read_payloads(spark, data_dir)
+            landed = read_payloads(spark, data_dir, scan)
         else:
-            landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder))
-        parsed = materialize(parse_payloads(scan.payloads(landed), lines))
-    frame = payload_frame(parsed, tags, quarantine, scan)
+            landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder), fetch)
+        frame = payload_frame(parse_payloads(landed, all_lines), tags, quarantine, scan)
     computed = quality_report(frame, scan.target_records(records), settings)
     return changed_rows(target, merge_into(target, computed, state))
 
@@ -74,12 +89,48 @@ def incremental_refresh(
     settings: ReportSettings = DEFAULT_REPORT,
     resume: ResumeSettings = DEFAULT_RESUME,
     target: ReportStore | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """The same as `report_refresh_job` from the sensor archive, reading only what follows each line's checkpoint."""
+    """The same as `report_refresh_job` from the sensor archive, reading only what follows each line's checkpoint.
+
+    Args:
+        archive_dir: The output folder of `sensor_archive_compaction`, to read instead of `sensor_samples`. Of that
+            archive, only the folders of each line's own dates are even listed.
+    """
     target = target or open_report(spark, data_dir, output_folder(spark, output_dir))
-    samples, records = read_samples(spark, data_dir), read_records(spark, data_dir)
-    changes = refresh_from_samples(target, samples, records, *read_catalogs(spark, data_dir), settings, resume)
-    return changed_rows(target, changes)
+    state, scan = _resume(target, *read_catalogs(spark, data_dir), resume)
+    samples, records = _scan_samples(spark, data_dir, scan, archive_dir), read_recent_records(spark, data_dir, scan)
+    computed = quality_report(samples, scan.target_records(records), settings)
+    return changed_rows(target, merge_into(target, computed, state))
+
+
+def refresh_in_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    resume: ResumeSettings = DEFAULT_RESUME,
+    strict: bool = False,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """The same as `incremental_refresh`, with the standards and the report in the plant's database.
+
+    Only each line's checkpoint and the records that start in its range are fetched. The changed rows also say how
+    many complete records of each station their line had there; incomplete ones are quarantined.
+    """
+    target = DatabaseReport(database)
+    state, scan = _resume(target, *read_catalogs(spark, data_dir), resume)
+    tables = (read_standards(database, station, scan.record_starts, scan.end_second) for station in STATIONS)
+    records = materialize(target_records(*tables))
+    quarantine = Quarantine(spark, output_folder(spark, output_dir), strict)
+    with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
+        computed = quality_report(_scan_samples(spark, data_dir, scan, archive_dir), records, settings)
+
+    counts = {f"{station}_records": f"count_if(station = '{station}' AND {IS_COMPLETE})" for station in STATIONS}
+    by_line = records.groupBy("line_id").agg(*named(**counts))
+    changes = merge_into(target, computed, state, keep=["line_id"]).join(by_line, "line_id", "left")
+    return changed_rows(target, changes.drop("line_id").fillna(0, list(counts)))
 
 
 def report_backfill_from_feed(
@@ -144,10 +195,12 @@ def resume_points(spark: SparkSession, data_dir: str, resume: ResumeSettings = D
     return resuming.resume_points(*read_catalogs(spark, data_dir), checkpoints, resume)
 
 
-def resume_sensor_scan(spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME) -> DataFrame:
-    """The distinct archive rows that each line's next run needs."""
+def resume_sensor_scan(
+    spark: SparkSession, data_dir: str, resume: ResumeSettings = DEFAULT_RESUME, archive_dir: str | None = None
+) -> DataFrame:
+    """The distinct archive rows that each line's next run needs. `archive_dir` is as for `incremental_refresh`."""
     scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
-    return scan.sensor_rows(read_table(spark, data_dir, "sensor_samples")).distinct()
+    return _scan_samples(spark, data_dir, scan, archive_dir).distinct()
 
 
 def resume_standards_scan(
@@ -157,11 +210,10 @@ def resume_standards_scan(
     resume: ResumeSettings = DEFAULT_RESUME,
     strict: bool = False,
 ) -> DataFrame:
-    """Both stations' target records for each line's next run. Incomplete records are quarantined."""
-    records = read_records(spark, data_dir)
-    quarantine = Quarantine(spark, output_folder(spark, output_dir), strict)
-    with alongside(spark, lambda: quarantine.add("standards", _incomplete(records))):
-        scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
+    """Both stations' target records for each line's next run. Incomplete ones in that range are quarantined."""
+    scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
+    records = read_recent_records(spark, data_dir, scan)
+    Quarantine(spark, output_folder(spark, output_dir), strict).add("standards", scan.incomplete_records(records))
     return scan.target_records(records.where(IS_COMPLETE)).selectExpr(
         "station",
         "id",
@@ -184,26 +236,44 @@ def refresh_from_samples(
     resume: ResumeSettings = DEFAULT_RESUME,
 ) -> DataFrame:
     """One refresh from a sensor frame. It resumes from what the target holds, and returns what `merge_into` does."""
-    state = ReportState.of(target.read())
-    scan = ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
+    state, scan = _resume(target, tags, lines, resume)
     computed = quality_report(scan.sensor_rows(samples), scan.target_records(records), settings)
     return merge_into(target, computed, state)
 
 
-def merge_into(target: ReportStore, delivery: DataFrame, state: ReportState | None = None) -> DataFrame:
-    """Merge computed rows, one per line and batch start, and return the `action` and `pk` of each change."""
-    state = state or ReportState.of(target.read())
+def merge_into(
+    target: ReportStore, delivery: DataFrame, state: ReportState | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Merge computed rows, one per line and batch start. Returns each change's `action`, `pk` and columns to `keep`."""
+    state = state or target.state()
     changes = merge.assign_keys(merge.reconcile(materialize(delivery), state), state)
     target.apply(changes)
-    return changes.select("action", "pk")
+    return changes.select("action", "pk", *keep)
 
 
 def changed_rows(target: ReportStore, changes: DataFrame) -> DataFrame:
-    """The rows that a merge inserted or updated, read back from the target. Older rows are skipped unread."""
-    (first_pk,) = changes.selectExpr("min(pk)").first()
-    rows = target.read().where("false" if first_pk is None else f"pk >= {first_pk}").join(changes, "pk")
-    return pack_metrics(rows, leading=["action", "CASE WHEN action = 'update' THEN pk END AS stored_pk", "pk", "id"])
-
+    """The rows that a merge inserted or updated, read back from the target. Other rows are skipped unread.
 
-def _incomplete(records: DataFrame) -> DataFrame:
-    return records.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS verdict")
+    New keys follow all older ones, and at most one row per line is updated.
+    """
+    first_new, updated = changes.selectExpr(
+        "min(pk) FILTER (WHERE action = 'insert')", "collect_list(pk) FILTER (WHERE action = 'update')"
+    ).first()
+    rows = target.read().where(F.col("pk").isin(updated) | (F.col("pk") >= first_new)).join(changes, "pk")
+    stored_pk = "CASE WHEN action = 'update' THEN pk END AS stored_pk"
+    return pack_metrics(rows, leading=["action", stored_pk, "pk", "id", *changes.drop("action", "pk").columns])
+
+
+def _resume(
+    target: ReportStore, tags: DataFrame, lines: DataFrame, resume: ResumeSettings
+) -> tuple[ReportState, ResumeScan]:
+    state = target.state()
+    return state, ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
+
+
+def _scan_samples(spark: SparkSession, data_dir: str, scan: ResumeScan, archive_dir: str | None) -> DataFrame:
+    if archive_dir is None:
+        starts = scan.sensor_starts.seconds
+        return scan.sensor_rows(read_recent(spark, data_dir, "sensor_samples", "line_id", ["dt"], starts))
+    archive = sensor_archive(spark, archive_dir)
+    return scan.sensor_rows(archive.read(archive.partitions_since(scan.sensor_starts.dates())))

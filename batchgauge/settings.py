@@ -72,21 +72,26 @@ class ResumeSettings:
 
     Attributes:
         default_start: Where a line without a stored batch starts.
-        end: Exclusive end of the run. The clock is never read, so a run can be repeated.
+        end: Exclusive end of the run, if it is to stop before the present.
         sensor_lookback: Read before the resume point, to find the true start of the open batch.
         standards_lookback: The same for target records.
         plant_zone: The plant's time zone, as an offset or a region name.
+        now: The present, which no run reaches whatever its `end`. Unless it is given, each run reads the clock once.
     """
 
     default_start: datetime = datetime(2022, 3, 1)
-    end: datetime = datetime(2026, 1, 1)
+    end: datetime | None = None
     sensor_lookback: timedelta = timedelta(hours=12)
     standards_lookback: timedelta = timedelta(hours=24)
     plant_zone: str = "+08:00"
+    now: datetime | None = None
 
 
 DEFAULT_REPORT = ReportSettings()
-DEFAULT_RESUME = ResumeSettings()
+
+# A scheduled run goes up to the present. One over stored tables has a fixed end instead, so that it can be repeated.
+UP_TO_NOW = ResumeSettings()
+DEFAULT_RESUME = ResumeSettings(end=datetime(2026, 1, 1), now=datetime(2026, 1, 1))
 
 
 def parse_settings(toml: str) -> tuple[ReportSettings, ResumeSettings]:

@@ -17,10 +17,10 @@ from batchgauge.functions.clock import epoch_second, format_historian_time, wall
 from batchgauge.functions.sql import named, text
 from batchgauge.operators.ordered import number_rows
 from batchgauge.schemas import TABLES
-from batchgauge.session import materialize
+from batchgauge.session import measure
 from batchgauge.settings import DEFAULT_RESUME
-from batchgauge.sources.payloads import PAYLOAD_HEADER, SLICE_LENGTH
-from batchgauge.sources.table import Table
+from batchgauge.sources.payloads import IS_DOCUMENT, PAYLOAD_HEADER, SLICE_LENGTH, read_documents
+from batchgauge.sources.table import Table, by_month
 
 SLICE = ("line_code", "slice_start", "slice_end")
 
@@ -91,41 +91,39 @@ def plan_slices(ranges: DataFrame, length: timedelta = SLICE_LENGTH) -> DataFram
 
 
 def landing_table(spark: SparkSession, output_dir: str) -> Table:
-    """The table of landed responses, with the columns of `tag_payloads` and a partition per commit."""
-    return Table(spark, f"{output_dir}/tag_payloads", {"first_payload_id": "first_payload_id"}, gather=False)
+    """The newest response for each slice: the columns of `tag_payloads`, and whether the response is `usable`."""
+    keys = ["slice_start", "slice_end", "line_code"]
+    return Table(spark, f"{output_dir}/tag_payloads", by_month("slice_start"), sort_by=["slice_start"], keys=keys)
 
 
 def land_slices(
     slices: DataFrame, tags: DataFrame, source: Source, landing: Table, settings: FetchSettings = DEFAULT_FETCH
 ) -> DataFrame:
-    """Fetch those of `plan_slices` that are not landed yet, and return all landed payloads.
+    """Fetch those of `plan_slices` that have no usable response yet, and return the newest payload of each.
 
-    If a slice fails in every attempt, the slices fetched with it are landed first, so a restart goes on from there.
+    A response such as an error page is landed, but asked for again by the next run. So is a slice that was cut short,
+    since it has other bounds. If a slice fails in every attempt, the slices fetched with it are landed first, so a
+    restart goes on from there.
     """
-    landed_up_to = 0
+    missing, landed_up_to = slices, 0
     if landing.exists:
-        slices = slices.join(landing.read(), list(SLICE), "left_anti")
+        missing = slices.join(landing.read_around(slices).where("usable"), list(SLICE), "left_anti")
         (landed_up_to,) = landing.read().selectExpr("coalesce(max(payload_id), 0)").first()
     tags_by_line = tags.groupBy("line_code").agg(*named(tags="sort_array(collect_list(tag))"))
-    pending = number_rows(slices.join(tags_by_line, "line_code"), ["slice_start", "line_code"], "slice_no")
+    pending = number_rows(missing.join(tags_by_line, "line_code"), ["slice_start", "line_code"], "slice_no")
     pending = pending.selectExpr("*", f"slice_no + {landed_up_to} AS payload_id")
 
     # A first run commits even without slices, so that the table exists.
     pending_count = max(pending.count(), 0 if landing.exists else 1)
     for first_id in range(landed_up_to + 1, landed_up_to + pending_count + 1, settings.slices_per_commit):
         requests = pending.where(f"payload_id >= {first_id} AND payload_id < {first_id + settings.slices_per_commit}")
-        responses = materialize(_fetch(requests, source, settings))
-        now = f"convert_timezone({text(settings.plant_zone)}, localtimestamp())"
-        landing.replace(
-            responses.where("error IS NULL").select(
-                *PAYLOAD_HEADER,
-                *named(fetched_at=wall_clock(epoch_second(now)), payload="payload", first_payload_id=f"{first_id}L"),
-            )
-        )
-        failure = responses.where("error IS NOT NULL").select("error").first()
+        responses, (failure,) = measure(_fetch(requests, source, settings), "min(error)")
+        now = wall_clock(epoch_second(f"convert_timezone({text(settings.plant_zone)}, localtimestamp())"))
+        answered = read_documents(responses.where("error IS NULL"))
+        landing.upsert(answered.select(*PAYLOAD_HEADER, *named(fetched_at=now, payload="payload", usable=IS_DOCUMENT)))
         if failure is not None:
-            raise FetchError(failure.error)
-    return landing.read().select(*TABLES["tag_payloads"])
+            raise FetchError(failure)
+    return landing.read_around(slices).join(slices, list(SLICE), "left_semi").select(*TABLES["tag_payloads"])
 
 
 def describe_landed(slices: DataFrame, landed: DataFrame) -> DataFrame:

@@ -10,11 +10,26 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.clock import interval, parse_historian_time
 from batchgauge.functions.signals import VALUE_COLUMNS, seal_is_intact, sealed_json, typed_variant
 from batchgauge.functions.sql import named
+from batchgauge.session import materialize
 from batchgauge.sources.quarantine import Quarantine
 
 SLICE_LENGTH = timedelta(hours=12)
 PAYLOAD_HEADER = ("payload_id", "line_code", "slice_start", "slice_end")
 IS_GOOD = "verdict IN ('ok', 'empty')"
+IS_DOCUMENT = "is_json AND entry_count IS NOT NULL"
+
+
+def read_documents(payloads: DataFrame) -> DataFrame:
+    """Add whether each `payload` `is_json` and, if it has the right shape, its `tags` and its `entry_count`."""
+    return payloads.select("*", *named(sealed=sealed_json("payload"))).select(
+        "*",
+        *named(
+            is_json=seal_is_intact("sealed", "payload"),
+            tags="try_variant_get(sealed, '$[0].Result', 'map<string, map<string, variant>>')",
+            # A member that is no object reads as null, which makes the count of entries null.
+            entry_count="aggregate(map_values(tags), 0L, (total, entries) -> total + array_size(map_keys(entries)))",
+        ),
+    )
 
 
 def parse_payloads(payloads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,20 +47,9 @@ def parse_payloads(payloads: DataFrame, lines: DataFrame) -> DataFrame:
         WHEN entry_count = 0 THEN 'empty'
         ELSE 'ok'
     END"""
-    # A member that is no object reads as null, which makes the count of entries null.
-    entry_count = "aggregate(map_values(tags), 0L, (total, entries) -> total + array_size(map_keys(entries)))"
     return (
-        payloads.join(line_ids, "line_code", "left")
-        .select("*", *named(sealed=sealed_json("payload")))
-        .select(
-            "*",
-            *named(
-                is_json=seal_is_intact("sealed", "payload"),
-                tags="try_variant_get(sealed, '$[0].Result', 'map<string, map<string, variant>>')",
-                entry_count=entry_count,
-                verdict=verdict,
-            ),
-        )
+        read_documents(payloads.join(line_ids, "line_code", "left"))
+        .select("*", *named(verdict=verdict))
         .select(
             *PAYLOAD_HEADER,
             "line_id",
@@ -60,28 +64,37 @@ def parse_payloads(payloads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_entries(parsed: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per entry of the materialized `parse_payloads`, with its signal, time and a verdict of its own.
+def decode_payloads(parsed: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From `parse_payloads` to the payloads with their verdicts, and their entries. Both come from one stored pass.
 
-    `ok` entries have a typed value; `unknown_tag`, `bad_time` and `off_slice` ones only their `raw_value`.
+    An entry has its signal, its time and a verdict of its own. `ok` entries have a typed value; `unknown_tag`,
+    `bad_time` and `off_slice` ones only their `raw_value`.
     """
     verdict = """CASE
+        WHEN time_text IS NULL THEN NULL
         WHEN column_name IS NULL THEN 'unknown_tag'
         WHEN dt IS NULL THEN 'bad_time'
         WHEN dt < slice_start OR dt > slice_end THEN 'off_slice'
         ELSE 'ok'
     END"""
-    # Behind a generator, the parse is not copied into every branch of a later filter on the verdict.
+    # Behind a generator, the parse is not copied into every branch of the verdict.
     parsed_once = f"explode(array({parse_historian_time('time_text')}))"
     typed = typed_variant("value", "column_name")
-    return (
-        parsed.selectExpr(*PAYLOAD_HEADER, "line_id", "explode(tags) AS (tag, entries)")
+    header = [*PAYLOAD_HEADER, "line_id"]
+    # Every payload keeps at least one row, and only its first row has the payload's own verdict.
+    decoded = materialize(
+        parsed.selectExpr(*header, "verdict", "payload", "posexplode_outer(tags) AS (tag_no, tag, entries)")
         .join(tags.select("tag", "line_code", "column_name"), ["tag", "line_code"], "left")
-        .selectExpr(*PAYLOAD_HEADER, "line_id", "tag", "column_name", "explode(entries) AS (time_text, value)")
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_no, time_text, value)")
+        .selectExpr("* EXCEPT (verdict)", "if(tag_no > 0 OR entry_no > 0, NULL, verdict) AS payload_verdict")
         .select("*", *named(dt=parsed_once))
-        .select("*", *named(verdict=verdict, raw_value="to_json(value)"))
+        .select("*", *named(verdict=verdict, raw_value="CASE WHEN verdict <> 'ok' THEN to_json(value) END"))
         .select("*", *named(**{name: f"CASE WHEN verdict = 'ok' THEN {value} END" for name, value in typed.items()}))
-        .drop("value")
+        .drop("value", "tag_no", "entry_no")
+    )
+    return (
+        decoded.where("payload_verdict IS NOT NULL").selectExpr(*header, "payload_verdict AS verdict", "payload"),
+        decoded.where("verdict IS NOT NULL").drop("payload_verdict", "payload"),
     )
 
 

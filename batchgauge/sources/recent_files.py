@@ -1,0 +1,61 @@
+"""Skip an input table's old files by their Parquet footers.
+
+Spark hands no filter on a zoneless time to the Parquet reader, so on its own it would decode all history to find the
+last hours. Here the executors look at each file's statistics first, and only the names of the needed files return.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from batchgauge.sources.folder import Folder
+from batchgauge.sources.plant import read_table, table_path
+
+
+def read_recent(
+    spark: SparkSession, data_dir: str, name: str, line: str, times: Sequence[str], starts: Mapping[int | str, int]
+) -> DataFrame:
+    """An input table without the files in which no row can have one of its `times` at or after its line's start.
+
+    Files whose statistics are missing, show null times or cannot be read by PyArrow are kept.
+
+    Args:
+        starts: An epoch second for each value of the column `line`. Other lines start with the earliest.
+    """
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if not starts or Folder(spark, path).is_single_file():
+        return rows
+    moments = {key: datetime(1970, 1, 1) + timedelta(seconds=second) for key, second in starts.items()}
+
+    def reaches(group: pq.RowGroupMetaData) -> bool:
+        known = {column.path_in_schema: column.statistics for column in map(group.column, range(group.num_columns))}
+        lines, *ends = statistics = [known.get(column) for column in (line, *times)]
+        if not all(one and one.has_min_max and not one.null_count for one in statistics):
+            return True
+        present = [moment for key, moment in moments.items() if lines.min <= key <= lines.max]
+        return max(end.max.replace(tzinfo=None) for end in ends) >= min(present or moments.values())
+
+    def is_needed(file: str) -> bool:
+        try:
+            files, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+            footer = pq.read_metadata(location, filesystem=files)
+        except (OSError, pa.ArrowException):
+            return True
+        return any(map(reaches, map(footer.row_group, range(footer.num_row_groups))))
+
+    @F.arrow_udf("boolean")
+    def are_needed(files: pa.Array) -> pa.Array:
+        return pa.array(map(is_needed, files.to_pylist()), pa.bool_())
+
+    file = F.col("_metadata.file_path")
+    listing = spark.read.format("binaryFile").load(path).select(file)
+    needed = [row[0] for row in listing.where(are_needed("file_path")).collect()]
+    return rows.where(file.isin(needed))

@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from batchgauge import ReportSettings, ResumeSettings
+from batchgauge.functions.clock import HOUR
 from batchgauge.plans import ingest, refresh
 from batchgauge.plans.inputs import open_report
 from batchgauge.schemas import SIGNALS
 from batchgauge.sources.database import DatabaseReport, embedded_database
 from batchgauge.sources.folder import Folder
-from batchgauge.sources.historian import http_source
+from batchgauge.sources.historian import FetchSettings, http_source
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError
-from tests.builders import at, payload, rows_of, sample, standard, write_plant
+from tests.builders import CATALOGS, at, payload, rows_of, sample, standard, write_plant
 
 UNTRIMMED = ReportSettings(trim_buckets=0)
-CATALOGS = {
-    "line_catalog": [{"line_id": 1, "line_code": "L1"}],
-    "tag_catalog": [{"tag": signal, "line_code": "L1", "column_name": signal} for signal in SIGNALS],
-}
 SPAN = ("behind_start_datetime", "behind_end_datetime")
 
 
@@ -84,6 +81,29 @@ def test_a_refresh_can_fetch_its_range_from_a_historian(spark, tmp_path):
     assert rows_of(changes, *SPAN) == [(at(0), at(90))]
 
 
+def test_with_a_future_end_each_run_stops_at_the_present_and_asks_again_for_a_refused_slice(spark, tmp_path):
+    plant, output = write_plant(tmp_path / "in", **CATALOGS), str(tmp_path / "out")
+    noon = 12 * HOUR
+    specs = {noon - 200: "A", noon - 100: "B", noon + 150: "C", noon + 250: "D"}
+    everything = response(*(sample(second, spec) for second, spec in specs.items()))
+
+    def run(now, answer):
+        def historian(line_code, tags, start, end):
+            assert end < f"{moment:%Y/%m/%d %H:%M:%S}"
+            return answer
+
+        moment = at(now)
+        resume = ResumeSettings(default_start=at(noon), end=datetime(2035, 1, 1), now=moment)
+        source = {"historian": historian, "fetch": FetchSettings(connections=2)}
+        refresh.report_refresh_job(spark, plant, output, UNTRIMMED, resume, **source)
+        return rows_of(open_report(spark, plant, output).read(), "behind_norm_name", "behind_end_datetime")
+
+    assert run(noon + 50, "busy") == []
+    assert run(noon + 100, everything) == [("A", at(noon - 110)), ("B", at(noon + 90))]
+    ends = [at(noon - 110), at(noon + 140), at(noon + 240), at(noon + 290)]
+    assert run(noon + 300, everything) == list(zip("ABCD", ends, strict=True))
+
+
 @pytest.mark.parametrize("job", [ingest.payload_validation, ingest.sensor_frame_build, refresh.report_refresh_job])
 def test_a_strict_job_names_the_rejected_slice_and_writes_nothing(spark, tmp_path, job):
     plant = write_plant(tmp_path / "in", **CATALOGS, tag_payloads=[payload(2, 300, 599, '{"Result": [1]}')])

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
+import re
+from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from batchgauge import ReportSettings, ResumeSettings
+from batchgauge.functions.clock import DAY
 from batchgauge.plans.ingest import sensor_archive_compaction
+from batchgauge.plans.refresh import refresh_in_database
 from batchgauge.schemas import STORED_REPORT, TABLES
-from batchgauge.sources.database import DatabaseReport, embedded_database
-from batchgauge.sources.table import Table
-from tests.builders import at, frame, rows_of, sample, stored, write_plant
+from batchgauge.sources import table as tables
+from batchgauge.sources.database import Database, DatabaseReport, embedded_database
+from batchgauge.sources.folder import Folder
+from batchgauge.sources.quarantine import Quarantine
+from batchgauge.sources.table import BY_LINE, Table, by_date
+from tests.builders import CATALOGS, at, frame, rows_of, sample, stored, write_plant
 from tests.comparison import assert_same_rows
 
 CHANGES = {**STORED_REPORT, "action": "string"}
@@ -21,7 +30,7 @@ CHANGES = {**STORED_REPORT, "action": "string"}
 class TestTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: Table(spark, str(tmp_path), {"tens": "x DIV 10"})
+        return lambda: Table(spark, str(tmp_path), {"tens": "x DIV 10"}, keys=["x"])
 
     @pytest.fixture
     def numbers(self, spark):
@@ -31,12 +40,49 @@ class TestTable:
         table = open_table().write(numbers(1, 11, 21, None))
         untouched = table.read(["tens=0"]).inputFiles()
         table.replace(numbers(12, 31), ["tens=2"])
-        assert table.upsert(numbers(12, 13), lambda rows: rows.distinct()) == ["tens=1"]
+        assert rows_of(table.upsert(numbers(12, 13), lambda rows: rows.distinct()), "x") == [(12,), (13,)]
 
         reopened = open_table()
         assert rows_of(reopened.read(), "x") == [(None,), (1,), (12,), (13,), (31,)]
         assert reopened.read(["tens=0"]).inputFiles() == untouched
-        assert sorted(Path(folder).name for folder in reopened.superseded_folders()) == ["tens=1", "tens=1", "tens=2"]
+        assert sorted(Path(folder).name for folder in reopened.superseded_folders()) == ["tens=1", "tens=2"]
+
+    def test_upserts_hide_older_rows_and_are_compacted_in_tiers(self, spark, open_table, numbers, monkeypatch):
+        monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+        table, files = open_table(), []
+        for turn in range(5):
+            table.upsert(numbers(0, turn + 1, None).selectExpr("x", f"{turn} AS turn"))
+            files.append(len(table.read(["tens=0"]).inputFiles()))
+        assert files == [1, 1, 2, 1, 2]
+        by_path = Table(spark, table.path).read()
+        assert rows_of(by_path, "x", "turn") == [(None, 4), (0, 4), *((turn + 1, turn) for turn in range(5))]
+
+    def test_work_on_one_date_of_many_partitions_looks_at_no_other(self, spark, tmp_path, monkeypatch):
+        def rows(value):
+            return spark.sql(f"SELECT DATE'2022-03-13' AS day, id AS line_id, {value} AS x FROM range(2)")
+
+        def write_with_other_dates(writer, path):
+            """Spark would take minutes to write so many files, so the other partitions are empty folders."""
+            write(writer, path)
+            for day, line in product((date(2022, 1, 1) + timedelta(n) for n in range(1000)), range(20)):
+                Path(path, f"month={day.replace(day=1)}/date={day}/line_id={line}").mkdir(parents=True, exist_ok=True)
+
+        write, layout = DataFrameWriter.parquet, by_date("day") | BY_LINE
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", write_with_other_dates)
+            Table(spark, str(tmp_path), layout).write(rows(1))
+
+        table, seen = Table(spark, str(tmp_path), layout), []
+        for name in ("glob", "read_text"):
+            monkeypatch.setattr(Folder, name, lambda *a, call=getattr(Folder, name): seen.append(call(*a)) or seen[-1])
+        read = DataFrameReader.parquet
+        monkeypatch.setattr(DataFrameReader, "parquet", lambda *a: seen.append(a) or read(*a))
+        table.replace(rows(2))
+        assert rows_of(table.read(table.partitions_of(rows(0))), "line_id", "x") == [(0, 2), (1, 2)]
+        assert set(re.findall(r"month=[\d-]+", str(seen))) == {"month=2022-03-01"}
+        listed = [entry for entry in seen if not isinstance(entry, str)]
+        assert set(re.findall(r"date=[\d-]+", str(listed))) == {"date=2022-03-13"}
+        assert max(file.stat().st_size for file in tmp_path.glob("commits/*.json")) < 5000
 
     def test_a_failed_write_leaves_the_previous_version(self, open_table, numbers):
         table = open_table().write(numbers(1))
@@ -93,6 +139,39 @@ class TestDatabase:
         rows = database.read("targets", TABLES["behind_standards"], "line_no")
         assert rows_of(rows, *rows.columns) == [("a", 1, at(9000), None, 2, 300.5, "A")]
 
+    def test_a_refresh_fetches_one_report_row_per_line_and_only_records_in_range(
+        self, spark, database, tmp_path, monkeypatch
+    ):
+        starts = {"old": 8999, "first": 9000, "incomplete": 9001, "last": 2 * DAY - 1, "late": 2 * DAY}
+        for station in ("front", "behind"):
+            database.execute(
+                f"""CREATE TABLE {station}_standards (id VARCHAR(36), line_no INT, start_time TIMESTAMP,
+                    end_time TIMESTAMP, std1 REAL, std2 REAL, spec VARCHAR(255), plan_no VARCHAR(14))"""
+            )
+        database.execute(
+            *(
+                f"""INSERT INTO front_standards
+                    VALUES ('{name}', {line}, NULL, NULL, 2, 300, 'A', '{at(start):%Y%m%d%H%M%S}')"""
+                for (name, start), line in product(starts.items(), (1, 2))
+            ),
+            "UPDATE front_standards SET start_time = TIMESTAMP(plan_no)",
+            "UPDATE front_standards SET end_time = start_time WHERE id <> 'incomplete'",
+        )
+        checkpoint, timeless = stored(50, DAY + 9000, DAY + 9010), {"pk": 60, "id": "no-times", "line_id": 1}
+        history = [*(stored(pk, pk, pk + 1, line_id=1 + pk % 2) for pk in range(20)), checkpoint, timeless]
+        DatabaseReport(database).load(frame(spark, "batch_reports", history))
+
+        fetched, read = [], Database.read
+        monkeypatch.setattr(Database, "read", lambda *a: fetched.append(read(*a).count()) or read(*a))
+        rows = [sample(DAY + 9000), sample(DAY + 9020), sample(DAY + 9030, "B")]
+        plant, output = write_plant(tmp_path / "in", **CATALOGS, sensor_samples=rows), str(tmp_path / "out")
+        rules = (ReportSettings(trim_buckets=0), ResumeSettings(end=at(2 * DAY)))
+        changes = refresh_in_database(spark, plant, database, output, *rules)
+        assert fetched[:3] == [2, 3, 0]
+        counted = rows_of(changes, "pk", "action", "front_records", "behind_records")
+        assert counted == [(50, "update", 2, 0), (61, "insert", 2, 0)]
+        assert rows_of(Quarantine(spark, output).read("standards"), "id") == [("incomplete",)]
+
 
 def test_the_archive_is_split_and_ordered_and_dates_are_rewritten_alone(spark, tmp_path):
     output = str(tmp_path / "out")
@@ -101,6 +180,6 @@ def test_the_archive_is_split_and_ordered_and_dates_are_rewritten_alone(spark, t
     counts = sensor_archive_compaction(spark, newer, output, only_date=date(2022, 3, 13))
     assert rows_of(counts, "sample_date", "source_rows", "row_count") == [(date(2022, 3, 13), 2, 1)]
 
-    (older_day,) = Path(output).glob("sensor_archive/data/*/line_id=1/sample_date=2022-03-12/*.parquet")
+    (older_day,) = Path(output).glob("sensor_archive/data/*/*/date=2022-03-12/line_id=1/*.parquet")
     assert pq.ParquetFile(older_day).read()["dt"].to_pylist() == [at(-9), at(-1)]
     assert rows_of(Table(spark, f"{output}/sensor_archive").read(), "dt") == [(at(-9),), (at(-1),), (at(7),)]

@@ -10,6 +10,7 @@ from batchgauge.analytics import (
     distributions,
     drift,
     feed_health,
+    material,
     resampling,
     scorecards,
     segments,
@@ -150,6 +151,12 @@ def line_availability(spark: SparkSession, data_dir: str, settings: ReportSettin
     return uptime.availability(read_samples(spark, data_dir), settings)
 
 
+def material_usage(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The rubber that each line and product used per production day against its weight target."""
+    records = read_records(spark, data_dir).where("station = 'front'")
+    return material.usage(read_samples(spark, data_dir, "front"), records, settings)
+
+
 def spec_changeovers(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Time lost in changing from one product to another, for planning their order."""
     pieces = read_steady_pieces(spark, data_dir, settings, "behind")

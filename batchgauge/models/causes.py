@@ -2,10 +2,11 @@
 
 The model is additive, so a batch's shortfall splits exactly into one part per condition:
 
-    Cpk = base + slopes * (speed swings, stops, manual control, missing target) + line effect + product effect
+    Cpk = base + slopes * (speed, speed swings, stops, manual control, missing target) + line effect + product effect
 
 Slopes come from a ridge regression. Line and product effects are mean residuals, shrunk towards zero where there
-are few batches, and are fitted in turns with the slopes so that neither takes the blame for the other.
+are few batches, and are fitted in turns with the slopes so that neither takes the blame for the other. A batch's
+effects come from the other batches only, so a lone poor batch cannot blame its own product.
 """
 
 from __future__ import annotations
@@ -18,25 +19,38 @@ from pyspark.sql import functions as F
 from batchgauge.functions.quality import INCAPABLE_CPK
 from batchgauge.functions.sql import double, fan_out, named, over
 from batchgauge.operators.batches import BATCH
-from batchgauge.session import lookup_table
+from batchgauge.session import lookup_table, materialize, measure
 
-CONDITIONS = ("speed_swings", "stops", "manual_control", "missing_target")
+# Each condition's name as a cause, and how much of it a batch had.
+EXPOSURES = {
+    "speed": "relative_speed - 1",
+    "speed_swings": "speed_swing",
+    "stops": "CAST(stop_count AS DOUBLE)",
+    "manual_control": "manual_share",
+    "missing_target": "untargeted_share",
+}
 
 # A group's effect is estimated as if it also had this many entirely average batches.
 PRIOR_BATCHES = 3
 
+# One batch in five takes no part in the fit, and shows how well the model predicts.
+IS_HELD_OUT = f"pmod(xxhash64({', '.join(BATCH)}), 5) = 0"
+
 _GROUPS = {"line": "line_id", "product": "product_name"}
 _FITTING_TURNS = 2
 
 
 def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_loss: float = 0.005) -> DataFrame:
-    """From `batch_conditions` to one row per poor batch and `cause` that cost it at least `least_loss`.
+    """From `measure_conditions` to one row per poor batch and `cause` that cost it at least `least_loss`.
 
-    `cpk_loss` is what the batch would have gained without that condition, or on an average line or product, and
-    `place` ranks a batch's causes by it. What the model cannot account for comes last, as `unexplained`.
-    `exposure` is the measured size of a condition.
+    `cpk_loss` is what the batch would have gained without that condition, at its usual speed, or on an average line
+    or product, and `place` ranks a batch's causes by it. What the model cannot account for is ranked among them, as
+    `unexplained`. `exposure` is the measured size of a condition. `held_out_r2` says how far to trust all this: the
+    share of the variance of Cpk that the model explains in batches that it was not fitted on.
     """
     fitted, slopes = fit_capability(conditions)
+    unseen = "if(held_out, bounded_cpk, NULL)"
+    fitted, (r2,) = measure(fitted, f"1 - try_divide(avg(pow({unseen} - expected_cpk, 2)), var_pop({unseen}))")
     causes = [
         *(
             {"cause": f"'{name}'", "exposure": name, "cpk_loss": f"{double(-slope)} * {name}"}
@@ -45,7 +59,6 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
         *({"cause": f"'{name}'", "exposure": "NULL", "cpk_loss": f"-{name}_effect"} for name in _GROUPS),
         {"cause": "'unexplained'", "exposure": "NULL", "cpk_loss": "expected_cpk - cpk"},
     ]
-    worst_first = over(BATCH, ["cause = 'unexplained'", "cpk_loss DESC", "cause"])
     return (
         fitted.where(f"cpk < {double(poor_below)}")
         .select(*BATCH, "spec", "start_datetime", "cpk", "expected_cpk", fan_out(causes))
@@ -54,25 +67,25 @@ def rank_causes(conditions: DataFrame, poor_below: float = INCAPABLE_CPK, least_
             "*",
             *named(
                 loss_share=f"cpk_loss / sum(cpk_loss) {over(BATCH)}",
-                place=f"row_number() {worst_first}",
+                place=f"row_number() {over(BATCH, ['cpk_loss DESC', 'cause'])}",
             ),
+            F.lit(r2).cast("double").alias("held_out_r2"),
         )
     )
 
 
 def fit_capability(conditions: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The batches with `line_effect`, `product_effect` and `expected_cpk`, and each condition's slope.
-
-    Batches whose `bounded_cpk` is null get a prediction without taking part in the fit.
-    """
+    """The batches of known Cpk with `line_effect`, `product_effect` and `expected_cpk`, and each cause's slope."""
     no_effects = dict.fromkeys((f"{name}_effect" for name in _GROUPS), "0D")
-    rows = conditions.select(
-        "*",
-        *named(product_name="coalesce(spec, '')", is_front="CAST(station = 'front' AS DOUBLE)"),
-        *named(trend="0D", **no_effects),
+    rows = materialize(
+        conditions.where("bounded_cpk IS NOT NULL").select(
+            "*",
+            *named(**EXPOSURES, product_name="coalesce(spec, '')", is_front="CAST(station = 'front' AS DOUBLE)"),
+            *named(held_out=IS_HELD_OUT, known="if(held_out, NULL, bounded_cpk)", trend="0D", **no_effects),
+        )
     )
-    slopes = dict.fromkeys(CONDITIONS, 0.0)
-    for _ in range(0 if conditions.isEmpty() else _FITTING_TURNS):
+    slopes = dict.fromkeys(EXPOSURES, 0.0)
+    for _ in range(0 if rows.where("NOT held_out").isEmpty() else _FITTING_TURNS):
         rows, slopes = _fit_slopes(rows)
         for name, key in _GROUPS.items():
             rows = _fit_effect(rows, f"{name}_effect", key)
@@ -80,19 +93,19 @@ def fit_capability(conditions: DataFrame) -> tuple[DataFrame, dict[str, float]]:
 
 
 def _fit_slopes(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    inputs = [*CONDITIONS, "is_front"]
-    label = "bounded_cpk - line_effect - product_effect AS label"
-    labelled = rows.where("bounded_cpk IS NOT NULL").selectExpr(*inputs, label)
+    inputs = [*EXPOSURES, "is_front"]
+    labelled = rows.where("NOT held_out").selectExpr(*inputs, "known - line_effect - product_effect AS label")
     model = LinearRegression(solver="normal", regParam=0.02).fit(
         VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
     )
     slopes = dict(zip(inputs, model.coefficients.tolist(), strict=True))
     trend = " + ".join([double(model.intercept), *(f"{double(slope)} * {name}" for name, slope in slopes.items())])
-    return rows.withColumn("trend", F.expr(trend)), {name: slopes[name] for name in CONDITIONS}
+    return rows.withColumn("trend", F.expr(trend)), {name: slopes[name] for name in EXPOSURES}
 
 
 def _fit_effect(rows: DataFrame, effect: str, key: str) -> DataFrame:
-    residual = f"bounded_cpk - trend - line_effect - product_effect + {effect}"
-    shrunk_mean = f"coalesce(sum({residual}), 0) / (count(bounded_cpk) + {PRIOR_BATCHES})"
-    effects = rows.groupBy(key).agg(F.expr(shrunk_mean).alias(effect))
-    return rows.drop(effect).join(lookup_table(effects), key, "left")
+    rows = rows.withColumn("residual", F.expr(f"known - trend - line_effect - product_effect + {effect}"))
+    groups = rows.groupBy(key).agg(*named(group_total="coalesce(sum(residual), 0)", group_size="count(residual)"))
+    of_the_others = f"(group_total - coalesce(residual, 0)) / (group_size - int(NOT held_out) + {PRIOR_BATCHES})"
+    joined = rows.join(lookup_table(groups), key, "left")
+    return joined.withColumn(effect, F.expr(of_the_others)).drop("residual", "group_total", "group_size")

@@ -4,52 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from batchgauge.functions.clock import floor_to
+from batchgauge.functions.numbers import spread
 from batchgauge.functions.sql import choose, named
 from batchgauge.operators import batches, capability
 from batchgauge.operators.batches import BATCH
 from batchgauge.operators.cells import measured_channels, sensor_cells
-from batchgauge.schemas import METRICS, SPEEDS, STATION_SPEED
-from batchgauge.session import materialize
+from batchgauge.schemas import STATION_SPEED
+from batchgauge.session import lookup_table, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
+CONDITIONS = ("relative_speed", "speed_swing", "stop_count", "manual_share", "untargeted_share")
+
+# A batch with fewer samples has no Cpk worth learning from.
+MIN_BUCKETS = 30
+
 # Models see Cpk within these bounds: beyond them a batch is simply hopeless or simply fine.
 CPK_RANGE = (-1.0, 3.0)
 
 
-def batch_conditions(samples: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """One materialized row per station and batch that has a Cpk.
+def measure_conditions(samples: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """One row per station and trimmed batch, with its `spec`, time span and `bucket_count`.
 
     Columns:
-        cpk, bounded_cpk: The mean of both sides for the worse metric, as it is and within `CPK_RANGE`.
+        cpk, bounded_cpk: The mean of both sides for the worse metric, as it is and within `CPK_RANGE`. It is unknown,
+            and so null, if any gauge gave no Cpk or the batch is shorter than `MIN_BUCKETS`.
         line_speed, extruder_speed: Mean speeds over the batch's samples.
-        speed_swings: The station's speed's standard deviation, relative to its mean.
-        stops: The share of the batch's time in which it gave no sample.
-        manual_control: The share of samples without automatic control.
-        missing_target: The share of samples without a target record.
+        relative_speed: The station's mean speed over its average in all batches of this line, station and spec.
+        speed_swing: The standard deviation of the station's speed, relative to its mean.
+        stop_count: How often the station stood idle between two of the samples.
+        manual_share, untargeted_share: The shares of samples without automatic control, and without a target record.
     """
-    cells = sensor_cells(samples, settings, shared=("control", *SPEEDS))
-    pieces = materialize(batches.trim_edges(batches.sampled_pieces(cells, records, settings), settings.trim_buckets))
+    cells = sensor_cells(samples, settings, shared=("control", *STATION_SPEED.values()))
+    running = batches.drop_idle(batches.sampled_pieces(cells, records, settings, keep_idle=True))
+    pieces = materialize(batches.trim_edges(running, settings.trim_buckets))
     channels = capability.channel_pieces(pieces, measured_channels(samples), settings)
-    by_metric = (f"avg(cpk) FILTER (WHERE metric = '{metric}')" for metric in METRICS)
     outcomes = (
-        capability.channel_figures(channels, settings)
-        .where("cpk IS NOT NULL")
-        .groupBy(*BATCH, "spec", "start_datetime", "end_datetime")
-        .agg(*named(cpk=f"least({', '.join(by_metric)})"))
-        .select("*", *named(bounded_cpk=f"least(greatest(cpk, {CPK_RANGE[0]}), {CPK_RANGE[1]})"))
+        capability.side_rollups(capability.channel_figures(channels, settings))
+        .groupBy(*BATCH)
+        .agg(*named(worst_cpk="CASE WHEN count(cpk_avg) = count(*) THEN min(cpk_avg) END"))
     )
 
     speed = choose("station", STATION_SPEED)
-    first, last = (floor_to(f"{end}(second)", settings.bucket_seconds) for end in ("min", "max"))
-    conditions = batches.unpack_samples(pieces).groupBy(*BATCH).agg(
+    conditions = batches.unpack_samples(pieces).groupBy(*BATCH, "spec").agg(
         *named(
+            start_datetime=capability.bucket_start("min(second)", settings),
+            end_datetime=capability.bucket_start("max(second)", settings),
+            bucket_count="count(*)",
             line_speed="avg(line_velocity_real)",
             extruder_speed="avg(top_extruder_velocity)",
-            speed_swings=f"coalesce(try_divide(stddev_pop({speed}), abs(avg({speed}))), 0)",
-            stops=f"1 - count(*) / (({last} - {first}) / {settings.bucket_seconds} + 1)",
-            manual_control="count_if(NOT control) / count(*)",
-            missing_target="1 - count(target) / count(*)",
+            own_speed=f"avg({speed})",
+            speed_swing=f"try_divide({spread('stddev_pop', speed)}, avg({speed}))",
+            stop_count="count_if(stops_next) - CAST(max_by(stops_next, second) AS INT)",
+            manual_share="count_if(NOT control) / count(*)",
+            untargeted_share="count_if(target IS NULL) / count(*)",
         )
     )
-    return materialize(outcomes.join(conditions, list(BATCH)))
+    product = "struct(line_id, station, spec) AS product"
+    measured = materialize(conditions.join(outcomes, list(BATCH)).selectExpr("*", product))
+    usual = measured.groupBy("product").agg(*named(usual_speed="avg(own_speed)"))
+    low, high = CPK_RANGE
+    derived = named(
+        relative_speed="try_divide(own_speed, usual_speed)",
+        cpk=f"CASE WHEN bucket_count >= {MIN_BUCKETS} THEN worst_cpk END",
+        bounded_cpk=f"CASE WHEN cpk < {low} THEN {low} WHEN cpk > {high} THEN {high} ELSE cpk END",
+    )
+    joined = measured.join(lookup_table(usual), "product")
+    return joined.select("*", *derived).drop("product", "own_speed", "usual_speed", "worst_cpk")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.models import anomalies, causes, early_warning, regimes, soft_sensor, speeds
-from batchgauge.models.conditions import batch_conditions
+from batchgauge.models.conditions import CONDITIONS, measure_conditions
 from batchgauge.models.storage import next_model_path
+from batchgauge.operators.batches import BATCH
+from batchgauge.operators.standards import target_records
 from batchgauge.plans.inputs import read_batches, read_records, read_samples
+from batchgauge.schemas import TRIAL_TABLES
 from batchgauge.session import output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
+from batchgauge.sources.plant import read_table
 from batchgauge.sources.table import Table
 
 
@@ -47,10 +51,34 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str, output_dir:
 
 def capability_loss_causes(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """For each poor batch of the archive, the conditions that cost it capability, the worst first."""
-    return causes.rank_causes(batch_conditions(read_samples(spark, data_dir), read_records(spark, data_dir), settings))
+    return causes.rank_causes(_plant_conditions(spark, data_dir, settings))
 
 
 def speed_setpoint_advice(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Per line and product, the fastest line and extruder speeds expected to keep weight and width capable."""
-    conditions = batch_conditions(read_samples(spark, data_dir), read_records(spark, data_dir), settings)
-    return speeds.advise_speeds(speeds.production_runs(conditions, settings))
+    return speeds.advise_speeds(speeds.production_runs(_plant_conditions(spark, data_dir, settings), settings))
+
+
+def batch_conditions(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """Each batch of the trial hall with its capability, beside its speeds, stops, manual control and targets."""
+    figures = ("bucket_count", "cpk", "line_speed", "extruder_speed", *CONDITIONS)
+    return _trial_conditions(spark, data_dir, settings).select(*BATCH, "spec", *figures)
+
+
+def trial_loss_causes(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The same as `capability_loss_causes` for the trial hall, whose varied conditions show their effects best."""
+    return causes.rank_causes(_trial_conditions(spark, data_dir, settings))
+
+
+def trial_speed_advice(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The same as `speed_setpoint_advice` for the trial hall, which has tried each product at many speeds."""
+    return speeds.advise_speeds(speeds.production_runs(_trial_conditions(spark, data_dir, settings), settings))
+
+
+def _plant_conditions(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
+    return measure_conditions(read_samples(spark, data_dir), read_records(spark, data_dir), settings)
+
+
+def _trial_conditions(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
+    samples, front, behind = (read_table(spark, data_dir, name) for name in TRIAL_TABLES.values())
+    return measure_conditions(samples, target_records(front, behind), settings)

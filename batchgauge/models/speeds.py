@@ -24,57 +24,68 @@ PRIOR_SPREAD = 10 * 0.03**2
 # The variance of Cpk between like runs that is assumed until runs show otherwise.
 PRIOR_VARIANCE = 0.1
 
+# No speed is advised from fewer runs of a product on a line.
+MIN_RUNS = 3
+
 _PRODUCT = ["line_id", "spec"]
 
 
 def production_runs(conditions: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """From `batch_conditions` to each named front batch with its speeds and its worst `cpk` at either station."""
+    """From `measure_conditions` to each named front batch with its speeds and its worst `cpk` at either station.
+
+    That is null if it is unknown for the batch or for any behind batch that it fed, as with a dead scale.
+    """
     downstream = (
         align_batches(conditions, settings)
         .groupBy("line_id", *named(batch="front_batch"))
-        .agg(*named(final_cpk="min(behind_bounded_cpk)"))
+        .agg(*named(final_cpk="min(behind_bounded_cpk)", unmeasured="bool_or(behind_bounded_cpk IS NULL)"))
     )
+    worst = "if(bounded_cpk IS NULL OR unmeasured, NULL, least(bounded_cpk, final_cpk))"
     return (
         conditions.where("station = 'front' AND spec IS NOT NULL AND line_speed > 0")
         .join(downstream, ["line_id", "batch"], "left")
-        .selectExpr(*_PRODUCT, "line_speed", "extruder_speed", "least(bounded_cpk, final_cpk) AS cpk")
+        .selectExpr(*_PRODUCT, "line_speed", "extruder_speed", f"{worst} AS cpk")
     )
 
 
 def advise_speeds(runs: DataFrame, required_cpk: float = CAPABLE_CPK) -> DataFrame:
     """One row per line and spec of `production_runs`, with the advised speeds and the Cpk expected there.
 
-    The `outlook` is `capable` if even the lower bound of that expectation meets `required_cpk`, `likely` if only
-    the expectation does, and `marginal` if that is at least 1. The advice is the fastest speed with the best
-    outlook that any speed has. Where all are `incapable`, it is the speed with the best expectation.
+    The `outlook` is `capable` if even the lower bound of that expectation meets `required_cpk`, and `likely` if only
+    the expectation does. The advice is the fastest speed with the better of these. Otherwise the speeds are null and
+    the outlook says why: `too_few_runs` of known Cpk, or a best expectation that is only `marginal` or `incapable`.
     """
     grade = f"""CASE
-        WHEN bound >= {double(required_cpk)} THEN 3
-        WHEN expected >= {double(required_cpk)} THEN 2
-        WHEN expected >= {double(INCAPABLE_CPK)} THEN 1
-        ELSE 0
+        WHEN run_count < {MIN_RUNS} THEN 0
+        WHEN bound >= {double(required_cpk)} THEN 4
+        WHEN expected >= {double(required_cpk)} THEN 3
+        WHEN expected >= {double(INCAPABLE_CPK)} THEN 2
+        ELSE 1
     END"""
+    advised = "CASE WHEN grade >= 3 THEN {} END".format
     advice = record(
-        line_speed="line_speed",
-        extruder_speed="extruder_speed",
-        speed_gain="gain",
+        line_speed=advised("line_speed"),
+        extruder_speed=advised("extruder_speed"),
+        speed_gain=advised("gain"),
         expected_cpk="expected",
         cpk_lower_bound="bound",
-        outlook="array('incapable', 'marginal', 'likely', 'capable')[grade]",
+        outlook="array('too_few_runs', 'incapable', 'marginal', 'likely', 'capable')[grade]",
     )
-    preference = "struct(grade, if(grade > 0, line_speed, expected), line_speed, extruder_speed)"
-    return (
-        _with_expectations(runs)
+    preference = "struct(grade, if(grade >= 3, line_speed, expected), line_speed, extruder_speed)"
+    runs = materialize(runs)
+    measured = (
+        _with_expectations(runs.where("cpk IS NOT NULL"))
         .select("*", *named(grade=grade))
         .groupBy(*_PRODUCT, "run_count", "usual_line_speed")
         .agg(*named(advice=f"max_by({advice}, {preference})"))
         .selectExpr("* EXCEPT (advice)", "advice.*")
     )
+    products = runs.select(*_PRODUCT).distinct()
+    return products.join(measured, _PRODUCT, "left").fillna({"run_count": 0, "outlook": "too_few_runs"})
 
 
 def _with_expectations(runs: DataFrame) -> DataFrame:
     """Add each run's relative speed `gain`, the Cpk `expected` at that speed, and its lower `bound`."""
-    runs = materialize(runs)
     products = materialize(
         runs.groupBy(*_PRODUCT).agg(
             *named(

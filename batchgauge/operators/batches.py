@@ -79,6 +79,31 @@ def target_pieces(cells: DataFrame, records: DataFrame, settings: ReportSettings
     return _pieces(anchored_timeline(cells, records, settings, MINUTE), "cells", {"seconds": seconds})
 
 
+def drop_idle(pieces: DataFrame) -> DataFrame:
+    """From `sampled_pieces` that kept idle samples to ones that did not, whose samples know if a stop comes next."""
+    stops_next = "coalesce(get(samples, i + 1), next_sample).running <=> false"
+    fields = record(**{name: f"s.{name}" for name in sample_fields(pieces)}, stops_next=stops_next)
+    marked = pieces.withColumn("running", F.expr(f"filter(transform(samples, (s, i) -> {fields}), s -> s.running)"))
+    link = record(
+        samples_before=f"sum(sample_count) {over(BATCH, ['block'], BEFORE_HERE)}",
+        batch_samples=f"sum(sample_count) {over(BATCH, ['block'], WHOLE)}",
+        next_sample=f"lead(first_sample) IGNORE NULLS {over(BATCH, ['block'])}",
+    )
+    longer_batches = (
+        marked.where("batch_samples > size(samples)")
+        .select(*PIECE, "batch", "block", *named(sample_count="size(running)", first_sample="get(running, 0)"))
+        .select(*PIECE, *named(link=link))
+    )
+    recounted = {
+        "samples": "running",
+        "samples_before": "coalesce(link.samples_before, 0)",
+        "batch_samples": "coalesce(link.batch_samples, size(running))",
+        "next_sample": "link.next_sample",
+    }
+    linked = marked.join(lookup_table(longer_batches), list(PIECE), "left")
+    return linked.select(*named(**{column: recounted.get(column, column) for column in pieces.columns}))
+
+
 def trim_edges(pieces: DataFrame, trim_buckets: int | str) -> DataFrame:
     """Drop the first and last samples of every batch: a number of them, or as many as a column says.
 

@@ -78,10 +78,20 @@ _STANDARDS: Schema = {
     "spec": "string",
 }
 
+_ARCHIVE: Mapping[str, Schema] = {
+    "sensor_samples": {"line_id": "bigint", "dt": "timestamp_ntz", **SIGNALS},
+    "front_standards": {**_STANDARDS, "plan_no": "string"},
+    "behind_standards": _STANDARDS,
+}
+
+# The trial hall, which varies its speeds on purpose, keeps the same three tables under names of its own.
+TRIAL_TABLES = {name: f"trial_{name.removeprefix('sensor_')}" for name in _ARCHIVE}
+
 TABLES: Mapping[str, Schema] = {
     "line_catalog": {"line_id": "bigint", "line_code": "string", "line_name": "string"},
     "tag_catalog": {"tag": "string", "line_code": "string", "column_name": "string"},
-    "sensor_samples": {"line_id": "bigint", "dt": "timestamp_ntz", **SIGNALS},
+    **_ARCHIVE,
+    **{TRIAL_TABLES[name]: schema for name, schema in _ARCHIVE.items()},
     "tag_payloads": {
         "payload_id": "bigint",
         "line_code": "string",
@@ -97,8 +107,6 @@ TABLES: Mapping[str, Schema] = {
         "raw_value": "string",
         "received_at": "timestamp_ntz",
     },
-    "front_standards": {**_STANDARDS, "plan_no": "string"},
-    "behind_standards": _STANDARDS,
     "batch_reports": STORED_REPORT,
     "legacy_reports": {name: kind for name, kind in STORED_REPORT.items() if not name.endswith(ROLLUPS)},
     "staged_reports": {

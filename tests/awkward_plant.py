@@ -11,7 +11,7 @@ import random
 from itertools import count
 
 from batchgauge.functions.clock import DAY, HOUR
-from batchgauge.schemas import CHANNELS, COUNT_COLUMNS, FIGURE_COLUMNS, SIGNALS
+from batchgauge.schemas import CHANNELS, COUNT_COLUMNS, FIGURE_COLUMNS, SIGNALS, TRIAL_TABLES
 from tests.builders import at, batch, payload, sample, standard
 
 TARGETS = {"A": (2.0, 300.0), "B": (2.5, 400.0), "a ": (3.0, 399.5), "größer": (1.5, 480.0)}
@@ -26,7 +26,7 @@ SESSIONS = ((-2400, 4000), (2 * HOUR - 300, 1500), (DAY - 205, 400), (3 * DAY +
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All ten input tables."""
+    """All input tables. The trial hall has the same history as the archive."""
     chance = random.Random(seed)
     lines = (*ARCHIVE_LINES, PAYLOAD_LINE, FEED_LINE, *STAGED_LINES)
     tables = {
@@ -51,7 +51,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     tables["batch_reports"] = [{**row, "pk": (pk := next(keys)), "id": f"row-{pk}"} for row in older + recent]
     tables["legacy_reports"] = tables["batch_reports"][:40]
     tables["staged_reports"] = _staged(chance, tables["batch_reports"])
-    return tables
+    return tables | {trial: tables[name] for name, trial in TRIAL_TABLES.items()}
 
 
 def _history(chance: random.Random, line: int) -> list[dict]:

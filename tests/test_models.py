@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from batchgauge import ReportSettings
 from batchgauge.definitions import sql_definition
 from batchgauge.models import anomalies, causes, early_warning, queries, regimes, speeds
-from batchgauge.models.conditions import batch_conditions
-from batchgauge.plans.inputs import read_batches, read_records, read_samples
+from batchgauge.models.conditions import CONDITIONS
+from batchgauge.plans.inputs import read_batches
 from batchgauge.schemas import CHANNELS
 from batchgauge.sources.table import Table
 from tests.builders import frame, rows_of, sample, standard, stored, write_plant
@@ -99,6 +101,15 @@ def test_identical_batches_share_a_regime(spark, tmp_path):
     assert rows_of(regimes.cluster_regimes(rows, Table(spark, str(tmp_path))), "regime", "distance") == [(0, 0)] * 3
 
 
+@pytest.mark.parametrize("points", [2, 5, 99, 5000])
+def test_any_number_of_distinct_batches_fills_the_regimes(spark, tmp_path, points):
+    features = np.random.default_rng(points).normal(np.arange(points)[:, None] % 4 * 9, 1, (points, 4))
+    rows = [stored(n, n, n, **dict(zip(regimes.FEATURES, own, strict=True))) for n, own in enumerate(features)]
+    found = regimes.cluster_regimes(frame(spark, "batch_reports", rows), Table(spark, str(tmp_path))).toPandas()
+    assert found.regime.nunique() == min(points, 4)
+    assert (found.distance**2).mean() < 0.2 * len(regimes.FEATURES)
+
+
 def test_anomaly_scores_are_squared_mahalanobis_distances(spark, awkward_plant, tmp_path):
     batches = current_batches(awkward_plant)
     stuck = F.expr("if(line_id = 7, CAST(0 AS FLOAT), front_zl_ca_op)")
@@ -125,18 +136,19 @@ def test_anomaly_scores_are_squared_mahalanobis_distances(spark, awkward_plant,
 def test_batch_conditions(spark, tmp_path):
     samples = [
         sample(10 * n, front_zk_op=300.0 + n % 2, top_extruder_velocity=speed, control=n > 0)
-        for n, speed in enumerate([18.0, 22.0, 0.0, 18.0, 22.0])
+        for n, speed in enumerate([18.0, 22.0, 0.0, 0.0, 18.0, 22.0, 0.0])
     ]
-    plant = write_plant(tmp_path, sensor_samples=samples, front_standards=[standard("f", 0, 10)])
-    untrimmed = ReportSettings(trim_buckets=0)
-    conditions = batch_conditions(read_samples(spark, plant), read_records(spark, plant), untrimmed)
-    (row,) = rows_of(conditions, "extruder_speed", *causes.CONDITIONS)
-    assert row == pytest.approx((20, 0.1, 0.2, 0.25, 0.5))
+    samples += [sample(70, "B"), sample(80, top_extruder_velocity=30.0)]
+    plant = write_plant(tmp_path, trial_samples=samples, trial_front_standards=[standard("f", 0, 10)])
+    conditions = queries.batch_conditions(spark, plant, ReportSettings(trim_buckets=0))
+    (row,) = rows_of(conditions.where("station = 'front' AND batch = 1"), "extruder_speed", *CONDITIONS, "cpk")
+    assert row == pytest.approx((20, 0.8, 0.1, 1, 0.25, 0.5, None))
 
 
 def test_planted_causes_are_found_and_predict_unseen_batches(spark):
     random, size = np.random.default_rng(2), 1500
     planted = random.choice(["none", "manual_control", "stops", "line", "product"], size, p=[0.8] + [0.05] * 4)
+    planted[0] = "unexplained"
     history = pd.DataFrame(
         {
             "batch": range(size),
@@ -144,20 +156,59 @@ def test_planted_causes_are_found_and_predict_unseen_batches(spark):
             "start_datetime": 0,
             "line_id": np.where(planted == "line", 99, random.integers(5, size=size)),
             "spec": np.where(planted == "product", "hard", random.choice(list("ABCDEFG"), size)),
-            "manual_control": (planted == "manual_control") * 1.0,
-            "stops": (planted == "stops") * 0.3,
-            "speed_swings": random.random(size) / 10,
-            "missing_target": random.random(size),
+            "manual_share": (planted == "manual_control") * 1.0,
+            "stop_count": (planted == "stops") * 3,
+            "relative_speed": 0.9 + random.random(size) / 5,
+            "speed_swing": random.random(size) / 10,
+            "untargeted_share": random.random(size),
             "cpk": 1.7 - (planted != "none") + random.normal(0, 0.08, size),
         }
     )
-    conditions = spark.createDataFrame(history.assign(bounded_cpk=history.cpk)).withColumn(
-        "bounded_cpk", F.expr("CASE WHEN batch >= 300 THEN bounded_cpk END")
-    )
-    first = causes.rank_causes(conditions).where("place = 1 AND batch < 300").toPandas()
+    history.loc[0, "spec"] = "made only once"
+    ranked = causes.rank_causes(spark.createDataFrame(history.assign(bounded_cpk=history.cpk)))
+    first = ranked.where(f"place = 1 AND ({causes.IS_HELD_OUT} OR batch = 0)").toPandas()
     assert len(first) > 40
     assert (first.cause == planted[first.batch]).all()
-    assert (first.cpk - first.expected_cpk).std() < 0.12
+    assert (first.cpk - first.expected_cpk)[first.batch > 0].std() < 0.12
+    assert first.held_out_r2[0] > 0.85
+
+
+def test_effects_planted_in_sensor_rows_reach_the_causes_and_the_advice(spark, tmp_path):
+    def rows_of_batch(number, spec, speed, cpk, **others):
+        # Values alternate one sigma above and below the target.
+        for n in range(40):
+            width, weight = (target + (-1) ** n * half / (3 * cpk) for target, half in ((300, 4), (2, 0.06)))
+            values = {channel: weight if "_zl_" in channel else width for channel in CHANNELS}
+            paces = {"line_velocity_real": speed, "top_extruder_velocity": 1.5 * speed}
+            yield sample(400 * number + 10 * n, spec, **paces) | values | others
+
+    batches = []
+    for speed in list(range(20, 31)) * 3:
+        loss = 0.1 * (speed - 20)
+        batches += [
+            ("limited", speed, 1.88 - loss, {}),
+            ("by hand", speed, 1.2 - loss, {"control": False}),
+            ("unweighed", speed, 2.9 - loss, {"front_zl_mc": None, "behind_zk_mc": None}),
+        ]
+    batches.append(("once", 22, 2.5, {}))
+    rows = [row for n, (*facts, others) in enumerate(batches) for row in rows_of_batch(n, *facts, **others)]
+    plant, untrimmed = write_plant(tmp_path, sensor_samples=rows), ReportSettings(trim_buckets=0)
+
+    advice = queries.speed_setpoint_advice(spark, plant, untrimmed)
+    assert rows_of(advice, "spec", "run_count", "outlook", "line_speed", "extruder_speed") == [
+        ("by hand", 33, "marginal", None, None),
+        ("limited", 33, "capable", 25, 37.5),
+        ("once", 1, "too_few_runs", None, None),
+        ("unweighed", 0, "too_few_runs", None, None),
+    ]
+    worst = queries.capability_loss_causes(spark, plant, untrimmed).where("place = 1").select("spec", "cause")
+    assert rows_of(worst.distinct(), "spec", "cause") == [("by hand", "manual_control"), ("limited", "speed")]
+
+
+def test_the_trial_halls_conditions_explain_most_of_its_capability(spark):
+    hall = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    ranked = queries.trial_loss_causes(spark, hall).toPandas()
+    assert set(ranked.cause) >= set(causes.EXPOSURES) and ranked.held_out_r2[0] > 0.5
 
 
 def test_speed_advice_stops_short_of_a_planted_limit(spark):
@@ -168,14 +219,15 @@ def test_speed_advice_stops_short_of_a_planted_limit(spark):
         for spec, level in cpk_at_20.items()
         for speed in list(range(20, 31)) * 4
     ]
-    runs += [(2, "once", 22.0, 30.0, 1.35), (2, "tight", 21.0, 29.0, 1.1)]
+    runs += [(2, "barely", 22.0, 30.0, 1.35), (2, "tight", 21.0, 29.0, 1.1)] * 3 + [(2, "once", 22.0, 30.0, 2.5)]
     columns = ["line_id", "spec", "line_speed", "extruder_speed", "cpk"]
     advice = speeds.advise_speeds(spark.createDataFrame(runs, columns))
     by_spec = {spec: rest for spec, *rest in rows_of(advice, "spec", "outlook", "line_speed", "extruder_speed")}
     assert by_spec.pop("limited") in (["capable", 24, 36], ["capable", 25, 37.5])
     assert by_spec == {
         "easy": ["capable", 30, 45],
-        "once": ["likely", 22, 30],
-        "tight": ["marginal", 21, 29],
-        "hopeless": ["incapable", 20, 30],
+        "barely": ["likely", 22, 30],
+        "once": ["too_few_runs", None, None],
+        "tight": ["marginal", None, None],
+        "hopeless": ["incapable", None, None],
     }

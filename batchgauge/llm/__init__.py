@@ -1,10 +1 @@
-"""Operators that prepare text corpora for training language models. The rest of the library does not need them.
-
-Their task code travels with each job, so executors need its third-party packages but not this one.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text corpora for training language models. The rest of the library does not need them."""

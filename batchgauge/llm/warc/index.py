@@ -57,6 +57,7 @@ def capture_index(manifest: DataFrame, range_size: int = 2**15) -> DataFrame:
     sliced = _slice_runs(store_pass(archives.mapInArrow(read_runs, _RUNS)), range_size)
     merged = store_pass(sliced.groupBy("range").applyInArrow(_merge_range, sliced.schema).drop("sort_key"))
 
+    # One row per range, so this window and this broadcast are bounded by MAX_RANGES.
     earlier = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("range")) - F.col("count")
     starts = merged.groupBy("range").count().select("range", earlier.alias("earlier"))
     index = merged.join(F.broadcast(starts), "range").withColumn("ordinal", F.col("earlier") + F.col("position"))
@@ -70,7 +71,9 @@ def _sorted_run(archive: str) -> list[dict]:
     with files.open_input_file(path) as stream:
         records = (record for record in read_records(stream) if record.fields["warc-type"] in ("response", "revisit"))
         run = sorted((_capture(record, archive) for record in records), key=lambda capture: capture["sort_key"])
-    return [capture | {"position": position} for position, capture in enumerate(run)]
+    for position, capture in enumerate(run):
+        capture["position"] = position
+    return run
 
 
 def _capture(record: Record, archive: str) -> dict:

@@ -43,4 +43,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # Nothing has arrived yet. An empty increment creates the tables.
+            self.absorb(self.spark.createDataFrame([], self.prepare(stream).schema))
+            return self.result()

@@ -13,7 +13,6 @@ from batchgauge.functions.clock import DAY, HOUR
 from batchgauge.operators.line_starts import MOST_BOUNDS, bounds_by_line
 from batchgauge.operators.resume import ResumeScan
 from batchgauge.plans import ingest, refresh
-from batchgauge.plans.inputs import read_samples
 from batchgauge.schemas import TABLES
 from batchgauge.session import session_with
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError

@@ -77,6 +77,11 @@ def test_every_job_takes_in_the_files_that_were_added_since_its_last_run(spark,
         assert_all_jobs_match_their_definitions(run, land_parts(awkward_plant, tmp_path / "in", parts, of=4))
 
 
+def test_a_stream_may_start_before_its_first_file(spark, awkward_plant, tmp_path):
+    plant = land_parts(awkward_plant, tmp_path / "in", [], of=1)
+    assert jobs()["stream_ten_second_buckets"](spark, plant, str(tmp_path / "out")).count() == 0
+
+
 def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awkward_plant, tmp_path, monkeypatch):
     plant = land_parts(awkward_plant, tmp_path / "in", range(3), of=3)
     to_stop = {f"{tmp_path}/{name}/{table}" for name, table in PUBLISHED.items()}

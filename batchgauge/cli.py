@@ -30,6 +30,7 @@ _HISTORIAN_HEADERS = "BATCHGAUGE_HISTORIAN_HEADERS"
 _UNLESS_GIVEN = {
     **dict.fromkeys(("output", "settings", "end", "now", "historian", "database", "archive", "landing")),
     "strict": False,
+    "standards_in_database": False,
     "connections": DEFAULT_FETCH.connections,
     "files_per_increment": IN_PLACE.files_per_increment,
 }
@@ -90,6 +91,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             variables = " and ".join(_CREDENTIALS.values())
             required = job is refresh.refresh_in_database
             command.add_argument("--database", required=required, help=f"JDBC URL; logs in with {variables}")
+        if "standards" in accepts:
+            command.add_argument("--standards-in-database", action="store_true", help="read the standards there too")
     return parser
 
 
@@ -115,4 +118,5 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str
         login = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
         database = Database(spark, options.database, login)
         offered |= {"database": database, "target": DatabaseReport(database)}
+        offered["standards"] = database if options.standards_in_database else None
     return {name: value for name, value in offered.items() if name in accepts}

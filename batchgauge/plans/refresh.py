@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgauge.functions.clock import interval
+from batchgauge.functions.clock import interval, month_of
 from batchgauge.functions.sql import named
 from batchgauge.operators import merge
 from batchgauge.operators import resume as resuming
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ReportState, ResumeScan
-from batchgauge.operators.standards import IS_COMPLETE, target_records
+from batchgauge.operators.standards import IS_COMPLETE
 from batchgauge.plans.ingest import feed_frame, payload_frame, sensor_archive
 from batchgauge.plans.inputs import (
     open_report,
@@ -27,7 +27,7 @@ from batchgauge.plans.inputs import (
 from batchgauge.schemas import STATIONS, WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, UP_TO_NOW, ReportSettings, ResumeSettings
-from batchgauge.sources.database import Database, DatabaseReport, read_standards
+from batchgauge.sources.database import Database, DatabaseReport, read_target_records
 from batchgauge.sources.feed import unplaced_readings
 from batchgauge.sources.historian import DEFAULT_FETCH, FetchSettings, Source, land_slices, landing_table, plan_slices
 from batchgauge.sources.payloads import parse_payloads
@@ -46,7 +46,7 @@ def report_refresh_job(
     target: ReportStore | None = None,
     strict: bool = False,
     historian: Source | None = None,
-    records: DataFrame | None = None,
+    standards: Database | None = None,
     fetch: FetchSettings = DEFAULT_FETCH,
     lines: DataFrame | None = None,
 ) -> DataFrame:
@@ -59,7 +59,7 @@ def report_refresh_job(
         target: By default the table `batch_reports` in the output folder, which starts from the input table.
         strict: Fail, before the report is touched, on payloads, entries or standards that would be quarantined.
         historian: Fetch each line's range from here into the output folder, instead of reading `tag_payloads`.
-        records: `target_records` from elsewhere instead of the two standards tables.
+        standards: Take the two standards tables from this database instead of the data folder.
         fetch: How the historian is asked.
         lines: Refresh only these rows of the line catalog.
     """
@@ -69,8 +69,7 @@ def report_refresh_job(
     tags, all_lines = read_catalogs(spark, data_dir)
     resume = resume or (UP_TO_NOW if historian else DEFAULT_RESUME)
     state, scan = _resume(target, tags, all_lines if lines is None else lines, resume)
-    if records is None:
-        records = read_recent_records(spark, data_dir, scan)
+    records = read_target_records(standards, scan) if standards else read_recent_records(spark, data_dir, scan)
 
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
         if historian is None:
@@ -121,8 +120,7 @@ def refresh_in_database(
     """
     target = DatabaseReport(database)
     state, scan = _resume(target, *read_catalogs(spark, data_dir), resume)
-    tables = (read_standards(database, station, scan.record_starts, scan.end_second) for station in STATIONS)
-    records = materialize(target_records(*tables))
+    records = read_target_records(database, scan)
     quarantine = Quarantine(spark, output_folder(spark, output_dir), strict)
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
         computed = quality_report(_scan_samples(spark, data_dir, scan, archive_dir), records, settings)
@@ -244,11 +242,11 @@ def refresh_from_samples(
 def merge_into(
     target: ReportStore, delivery: DataFrame, state: ReportState | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge computed rows, one per line and batch start. Returns each change's `action`, `pk` and columns to `keep`."""
+    """Merge computed rows, one per line and batch start. Returns each change's `action`, `pk` and `month`."""
     state = state or target.state()
     changes = merge.assign_keys(merge.reconcile(materialize(delivery), state), state)
     target.apply(changes)
-    return changes.select("action", "pk", *keep)
+    return changes.select("action", "pk", *named(month=month_of("behind_start_datetime")), *keep)
 
 
 def changed_rows(target: ReportStore, changes: DataFrame) -> DataFrame:
@@ -256,12 +254,12 @@ def changed_rows(target: ReportStore, changes: DataFrame) -> DataFrame:
 
     New keys follow all older ones, and at most one row per line is updated.
     """
-    first_new, updated = changes.selectExpr(
-        "min(pk) FILTER (WHERE action = 'insert')", "collect_list(pk) FILTER (WHERE action = 'update')"
+    first_new, updated, months = changes.selectExpr(
+        "min(if(action = 'insert', pk, NULL))", "collect_list(if(action = 'update', pk, NULL))", "collect_set(month)"
     ).first()
-    rows = target.read().where(F.col("pk").isin(updated) | (F.col("pk") >= first_new)).join(changes, "pk")
+    rows = target.read(months).where(F.col("pk").isin(updated) | (F.col("pk") >= first_new)).join(changes, "pk")
     stored_pk = "CASE WHEN action = 'update' THEN pk END AS stored_pk"
-    return pack_metrics(rows, leading=["action", stored_pk, "pk", "id", *changes.drop("action", "pk").columns])
+    return pack_metrics(rows, leading=["action", stored_pk, "pk", "id", *changes.drop("action", "pk", "month").columns])
 
 
 def _resume(

@@ -128,8 +128,8 @@ def nearest_neighbours(
 
     shards = ceil(commonest["count"] / settings.shard_size)
     blocks = max(1, ceil(queries.count() / settings.query_block))
-    indexed = vectors.select("*", _dealt(shards).alias("shard"), _every(blocks).alias("block"))
-    asked = queries.select("*", _every(shards).alias("shard"), _dealt(blocks).alias("block"))
+    indexed = vectors.distinct().select("*", _dealt(shards).alias("shard"), _every(blocks).alias("block"))
+    asked = queries.distinct().select("*", _every(shards).alias("shard"), _dealt(blocks).alias("block"))
     cells = indexed.groupBy("shard", "block").cogroup(asked.toDF(*asked.columns).groupBy("shard", "block"))
     found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
 
@@ -141,7 +141,7 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)).distinct()
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
 def _dealt(parts: int) -> Column:

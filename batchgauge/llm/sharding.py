@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.llm.ordering import bucket_of, running_totals, sorted_literal
+from batchgauge.operators.ordered import number_rows
 from batchgauge.session import materialize
 
 MAX_BITS = 16
@@ -32,23 +33,20 @@ def assign_shards(
     """
     if shards < 1 or not 1 <= bits <= MAX_BITS or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError(f"Need a shard, a dimension, 1 to {MAX_BITS} bits, and at most 63 bits over all dimensions")
-    kept = materialize(
-        rows.select(
-            F.struct("*").alias("row"),
-            F.struct(*ties, F.monotonically_increasing_id()).alias("tie"),
-            *(F.col(name).alias(f"x{axis}") for axis, name in enumerate(dimensions)),
-        )
-    )
-    axes = [f"x{axis}" for axis in range(len(dimensions))]
-    cells = kept.withColumns({axis: _level(kept, axis, 2**bits) for axis in axes})
-    ranked = running_totals(hilbert_index(cells, axes, bits), ["curve_index", "tie"], F.lit(1))
-
-    shard = f"(before * {shards} div total)"
+    axes = {f"x{axis}": F.col(name) for axis, name in enumerate(dimensions)}
+    values = [column.alias(axis) for axis, column in axes.items()]
+    tie = F.struct(*ties, F.monotonically_increasing_id()).alias("tie")
+    kept = materialize(rows.select(F.struct("*").alias("row"), tie, *values))
+    cells = kept.withColumns({axis: _level(rows.select(*values), axis, 2**bits) for axis in axes})
+    ranked = number_rows(hilbert_index(cells, list(axes), bits), ["curve_index", "tie"], "number")
+
+    total = max(1, kept.count())
+    shard = f"((number - 1) * {shards} div {total})"
     row = (
         F.col("row")
         .withField("curve_index", F.col("curve_index"))
         .withField("shard", F.expr(f"int{shard}"))
-        .withField("slot", F.expr(f"before - ({shard} * total + {shards - 1}) div {shards}"))
+        .withField("slot", F.expr(f"number - 1 - ({shard} * {total} + {shards - 1}) div {shards}"))
     )
     return ranked.select(row.alias("row")).select("row.*")
 

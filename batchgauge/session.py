@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,8 @@ BROADCAST_BYTES = 32 * 2**20
 # An aggregate that overstates a table's size: JSON spells out every value and its column's name.
 SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
+_OBSERVATION_WAIT_SECONDS = 5
+
 _AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -89,7 +92,13 @@ def measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
     seen = Observation()
     figures = (F.expr(aggregate).alias(f"figure{n}") for n, aggregate in enumerate(aggregates))
     stored = materialize(rows.observe(seen, *figures))
-    return stored, [seen.get[f"figure{n}"] for n in range(len(aggregates))]
+    # Observations arrive as events, which an overloaded application may drop. Waiting for them would never end.
+    deadline = time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if seen._jo.future().isCompleted():
+            return stored, list(seen.get.values())
+        time.sleep(0.002)
+    return stored, list(stored.selectExpr(*aggregates).first())
 
 
 def store_pass(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from batchgauge.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS, alongside, session_with, shared_folder
+from batchgauge.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS, alongside, measure, session_with, shared_folder
 
 
 def cluster_session(conf):
@@ -34,6 +34,13 @@ def test_a_sibling_session_leaves_the_original_as_it_is(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("patience", [0, 60])
+def test_rows_are_measured_whether_or_not_the_observation_arrives(spark, monkeypatch, patience):
+    monkeypatch.setattr("batchgauge.session._OBSERVATION_WAIT_SECONDS", patience)
+    rows, figures = measure(spark.range(5), "count(*)", "max(id)")
+    assert (rows.count(), figures) == (5, [5, 4])
+
+
 def test_an_error_alongside_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
         pass

@@ -38,6 +38,7 @@ class LiveReport(StreamJob):
         self._records, self._settings = records, settings
         self._cells = cell_table(spark, f"{output_dir}/sensor_cells", settings)
         self._first_buckets = Table(spark, f"{output_dir}/first_buckets")
+        self._first = dict(self._first_buckets.read().collect()) if self._first_buckets.exists else {}
         self._figures = Table(spark, f"{output_dir}/batch_figures", by_month("end_datetime") | BY_LINE)
         layout = by_month("behind_end_datetime") | BY_LINE
         self.report = Table(spark, f"{output_dir}/quality_report", layout, sort_by=["behind_start_datetime"])
@@ -73,10 +74,10 @@ class LiveReport(StreamJob):
 
     def _first_seconds(self, changed: LineStarts) -> dict[int, int]:
         """Where each line's history begins, so that a new line is not looked for in earlier dates."""
-        known = dict(self._first_buckets.read().collect()) if self._first_buckets.exists else {}
-        first = known | {line: min(second, known.get(line, second)) for line, second in changed.seconds.items()}
-        if first != known:
+        first = self._first | {line: min(at, self._first.get(line, at)) for line, at in changed.seconds.items()}
+        if first != self._first:
             self._first_buckets.write(LineStarts(first).as_rows(self.spark))
+            self._first = first
         return first
 
     def _settled_until(self, changed: LineStarts) -> dict[str, LineStarts]:

@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,7 +30,7 @@ Block = dict[str, object]
 SAMPLES_PER_RANGE = 32
 MAX_RANGES = 2**17
 
-_MESSAGES = "block long, route long, body binary"
+_MESSAGES = "block long, route long, is_note boolean, body binary"
 
 
 class Question:
@@ -100,9 +101,8 @@ class SampleSort:
         reply, route, columns = answers.reply, _route_type(answers.routes), to_arrow_schema(StructType.fromDDL(schema))
 
         def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-            messages = messages.sort_by("route")
-            bodies = messages["body"].combine_chunks()
-            notes = int(np.searchsorted(messages["route"], 0))
+            bodies = messages.sort_by([("is_note", "descending"), ("route", "ascending")])["body"].combine_chunks()
+            notes = pc.sum(messages["is_note"]).as_py()
             routes = sum(np.frombuffer(zstandard.decompress(note.as_py()), route) for note in bodies[:notes])
             travelled = np.flatnonzero(routes & 1 == 0)
             replies = np.zeros(len(routes), reply)
@@ -135,7 +135,7 @@ def _sample(blocks: DataFrame, question: Question, rate: float) -> np.ndarray:
 
 
 def _wave(blocks: DataFrame, question: Question, splitters: np.ndarray, low: int, high: int, bits: int) -> DataFrame:
-    """Replies from the ranges `low` to `high`, and each block's note of its routes, filed under a negative route."""
+    """Replies from the ranges `low` to `high`, and each block's note of its routes, which rides through one."""
     bounds, route = splitters[question.record.names[0]], _route_type(2 * len(splitters) + 2)
     lowest = bounds[low - 1] if low else 0
     highest = bounds[high] if high < len(bounds) else np.iinfo(bounds.dtype).max
@@ -149,7 +149,8 @@ def _wave(blocks: DataFrame, question: Question, splitters: np.ndarray, low: int
             in_wave = (routes >= 2 * low) & (routes <= 2 * high + 1)
             note = np.zeros(len(firsts), route)
             note[near] = routes * in_wave
-            yield _messages(block["block"], [-1 - block["block"]], pa.array([zstandard.compress(note.tobytes(), 1)]))
+            carrier = 2 * np.random.default_rng(block["block"]).integers(low, high + 1)
+            yield _messages(block["block"], [carrier], pa.array([zstandard.compress(note.tobytes(), 1)]), is_note=True)
 
             leaving = np.flatnonzero(in_wave & (routes & 1 == 0))
             leaving = leaving[np.argsort(routes[leaving], kind="stable")]
@@ -158,14 +159,16 @@ def _wave(blocks: DataFrame, question: Question, splitters: np.ndarray, low: int
             yield _messages(block["block"], routes[leaving[starts]], bodies)
 
     def answer(messages: pa.Table) -> pa.Table:
-        if messages["route"][0].as_py() < 0:
-            return messages
+        notes, messages = messages.filter(messages["is_note"]), messages.filter(pc.invert(messages["is_note"]))
+        if not len(messages):
+            return notes
         data, offsets = raw_bytes(messages["body"].combine_chunks())
         records = data.view(question.record)
         if len(records) >> bits:
             raise RuntimeError(f"The sample missed a range of {len(records)} records; raise the range size")
         replies = question.answer(records).astype(question.reply)
-        return messages.set_column(2, "body", cut_bytes(replies, offsets // records.itemsize))
+        bodies = cut_bytes(replies, offsets // records.itemsize)
+        return pa.concat_tables([notes, messages.drop_columns("body").append_column("body", bodies)])
 
     return blocks.mapInArrow(send, _MESSAGES).groupBy("route").applyInArrow(answer, _MESSAGES)
 
@@ -180,8 +183,9 @@ def _records(question: Question, fields: Iterable[np.ndarray]) -> np.ndarray:
     return np.rec.fromarrays(list(fields), question.record).view(question.record, np.ndarray)
 
 
-def _messages(block: int, routes: Iterable[int], bodies: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"block": np.full(len(bodies), block), "route": np.array(routes, np.int64), "body": bodies})
+def _messages(block: int, routes: Iterable[int], bodies: pa.Array, is_note: bool = False) -> pa.RecordBatch:
+    blocks, flags = np.full(len(bodies), block), np.full(len(bodies), is_note)
+    return pa.record_batch({"block": blocks, "route": np.array(routes, np.int64), "is_note": flags, "body": bodies})
 
 
 def _route_type(routes: int) -> np.dtype:

@@ -93,24 +93,38 @@ class _Level:
         return first << 16 | second << 8 | third, _needed_in_sample(wanted)
 
 
-class _Triples(Question):
-    """Names the sampled triples of a level, or those at which its wanted suffixes begin."""
+class _Names(Question):
+    """Names the sampled triples of a level: equal triples get equal names, in the order of the triples."""
 
     reply = np.dtype(np.uint32)
 
-    def __init__(self, level: _Level, sampled: bool) -> None:
-        self.level, self.sampled = level, sampled
+    def __init__(self, level: _Level) -> None:
+        self.level = level
         self.record = np.dtype([(name, level.symbol) for name in ("first", "second", "third")])
 
     def open(self, block):
-        symbols, wanted = self.level.read(block)
-        triples = _sampled_triples(symbols) if self.sampled else [np.roll(symbols, -n)[wanted] for n in range(3)]
+        triples = self._triples(*self.level.read(block))
         return triples[0], lambda chosen: (column[chosen] for column in triples)
 
+    def _triples(self, symbols: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+        return _sampled_triples(symbols)
+
     def answer(self, records):
         return dense_rank(sort_key([records[name] for name in self.record.names]))
 
 
+class _DeepestRanks(_Names):
+    """Ranks the wanted suffixes of the last level by their first triple. Equal ones are ranked in any order."""
+
+    def _triples(self, symbols, wanted):
+        return [np.roll(symbols, -n)[wanted] for n in range(3)]
+
+    def answer(self, records):
+        ranks = np.empty(len(records), self.reply)
+        ranks[np.argsort(sort_key([records[name] for name in self.record.names]))] = np.arange(len(records))
+        return ranks
+
+
 class _Merge(Question):
     """Ranks the wanted suffixes of a level, given the ranks of its sample."""
 
@@ -186,23 +200,21 @@ class _AdjacentPrefixes(_Merge):
 def _rank_sample(sort: SampleSort, level: _Level, blocks: DataFrame) -> tuple[_Level, DataFrame]:
     """Add the `ranks` of the sampled suffixes that the wanted ones lead to."""
     reduced, names = _name_triples(sort, level, blocks)
-    deepest = reduced.depth <= 3
-    if deepest:
-        answers = sort.ask(names, _Triples(reduced, sampled=False), reduced.size)
+    if reduced.depth <= 3:
+        answers = sort.ask(names, _DeepestRanks(reduced), reduced.size)
         _release(sort, reduced, names)
     else:
         reduced, ranked = _rank_sample(sort, reduced, names)
         answers = sort.ask(ranked, _Merge(reduced), reduced.size)
         sort.scratch.release(ranked)
 
-    # The deepest ranks tie. Random low bits set them apart, so that a frequent passage spreads over many ranges.
-    range_bits, bits = answers.range_bits, _name_bits(answers)
-    salt_bits = min(24, 64 - bits) if deepest else 0
-    rank = _holding(bits + salt_bits)
+    range_bits, rank = answers.range_bits, _name_type(answers)
 
     def with_ranks(block: Block, routes: np.ndarray, replies: np.ndarray) -> dict:
-        ranks = (routes.astype(rank) << range_bits | replies) << salt_bits
-        ranks |= np.random.default_rng(block["block"]).integers(1 << salt_bits, size=len(ranks), dtype=rank)
+        # Suffixes that equal a splitter take random places, so that a frequent passage spreads over many ranges.
+        tied = routes & 1 == 1
+        replies[tied] = np.random.default_rng(block["block"]).integers(1 << min(range_bits, 32), size=tied.sum())
+        ranks = routes.astype(rank) << range_bits | replies
         return {name: [value] for name, value in block.items()} | {"ranks": [ranks.tobytes()]}
 
     ranked = sort.deliver(answers, blocks, with_ranks, f"{BLOCKS}, ranks binary")
@@ -214,8 +226,8 @@ def _name_triples(sort: SampleSort, level: _Level, blocks: DataFrame) -> tuple[_
     """The next level: the names of the triples of phase 1, followed by those of phase 2."""
     if level.symbol == np.uint8:
         return level.reduced(packed=True), blocks
-    answers = sort.ask(blocks, _Triples(level, sampled=True), level.reduced().size)
-    range_bits, name = answers.range_bits, _holding(_name_bits(answers))
+    answers = sort.ask(blocks, _Names(level), level.reduced().size)
+    range_bits, name = answers.range_bits, _name_type(answers)
 
     def named(block: Block, routes: np.ndarray, replies: np.ndarray) -> dict:
         _, wanted = level.read(block)
@@ -251,9 +263,6 @@ def _columns(block: int, symbols: np.ndarray, wanted: np.ndarray) -> dict[str, l
     return {"block": [block], "symbols": [symbols.tobytes()], "wanted": [np.packbits(wanted).tobytes()]}
 
 
-def _name_bits(answers: Answers) -> int:
-    return (answers.routes - 1).bit_length() + answers.range_bits
-
-
-def _holding(bits: int) -> np.dtype:
-    return np.dtype(np.uint32 if bits <= 32 else np.uint64)
+def _name_type(answers: Answers) -> np.dtype:
+    """A type that holds a route and, below it, a place in its range."""
+    return np.dtype(np.uint32 if (answers.routes - 1).bit_length() + answers.range_bits <= 32 else np.uint64)

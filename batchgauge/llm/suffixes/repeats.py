@@ -96,22 +96,22 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
 
     with Scratch(documents.sparkSession) as scratch:
         blocks = scratch.store(layout.text_blocks(distinct, length, settings.block_bytes))
-        windows = _total(blocks.select(F.explode("pieces.windows")))
+        windows, anchor_count = _totals(blocks, "aggregate(pieces.windows, 0L, (a, b) -> a + b)", "length(shares)")
         wave_bytes = max(settings.least_wave_bytes, int(settings.wave_share * windows))
         sort = SampleSort(scratch, settings.range_size, wave_bytes)
 
-        anchors = sort.ask(blocks.select("block", "anchors"), layout.SharedAnchors(), windows)
+        anchors = sort.ask(blocks.select("block", "anchors"), layout.SharedAnchors(), anchor_count)
         narrowed = sort.deliver(anchors, blocks.drop("anchors"), narrow, _NARROWED)
         scratch.release(blocks)
 
-        size = _total(narrowed.select("size"))
+        (size,) = _totals(narrowed, "size")
         verdicts = equal_neighbours(sort, narrowed.select("block", "symbols", "wanted"), size, length)
         spans = sort.deliver(verdicts, narrowed.select("block", "pieces", "suspects"), widen, _SPANS)
         return scratch.keep(_maximal_runs(spans))
 
 
-def _total(numbers: DataFrame) -> int:
-    return numbers.agg(F.sum(numbers[0])).first()[0] or 0
+def _totals(rows: DataFrame, *amounts: str) -> tuple[int, ...]:
+    return rows.selectExpr(*(f"coalesce(sum({amount}), 0)" for amount in amounts)).first()
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:

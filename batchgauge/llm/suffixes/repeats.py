@@ -41,7 +41,7 @@ class SuffixSettings:
     min_bytes: int = 200
     block_bytes: int = 2**21
     range_size: int = 2**19
-    wave_share: float = 0.9
+    wave_share: float = 1.35
     least_wave_bytes: int = 2**29
 
 

@@ -51,11 +51,11 @@ class SpanClassifier:
         return sum(self.weights.get(name, 0.0) * value for name, value in features.items())
 
 
-def train_classifier(documents: DataFrame, examples_per_kind: int = 2000) -> SpanClassifier:
+def train_classifier(documents: DataFrame, max_examples: int = 10_000) -> SpanClassifier:
     """Learn from the `text` column alone. A kind without candidates, as in an empty table, gets a majority vote.
 
     Reliabilities are estimated from the votes on all candidates; only the count of each distinct row of votes is
-    collected. The classifier learns the resulting probabilities from at most `examples_per_kind` distinct candidates,
+    collected. The classifier learns the resulting probabilities from at most `max_examples` distinct candidates,
     and also sees their shape and the words beside them, which no labeler may know.
     """
 
@@ -75,7 +75,7 @@ def train_classifier(documents: DataFrame, examples_per_kind: int = 2000) -> Spa
         prior.update(zip(_vote_features(kind, [1] * len(LABELERS)), models[kind].log_odds()))
 
     examples, targets = [], []
-    for kind, votes, traits in sorted(_sample(mentions, examples_per_kind).collect()):
+    for kind, votes, traits in sorted(_sample(mentions, max_examples).collect()):
         # The votes alone would explain the target. A second showing without them makes the traits carry it too.
         examples.append(_vote_features(kind, votes) | _trait_features(kind, traits))
         examples.append(_trait_features(kind, [*traits, "votes hidden"]))
@@ -103,13 +103,11 @@ def redact(text: Column | str, classifier: SpanClassifier) -> Column:
     return F.coalesce(per_text(masked, "string", text), text)
 
 
-def _sample(mentions: DataFrame, wanted: int) -> DataFrame:
-    """The mentions of each kind with the least hashes. They are thinned first, so that no task sorts a whole kind."""
+def _sample(mentions: DataFrame, most: int) -> DataFrame:
+    """Mentions drawn by their hash, about equally many of each kind that has enough."""
     sizes = mentions.groupBy("kind").agg(F.count("*").alias("size"))
-    drawn = mentions.join(F.broadcast(sizes), "kind").withColumn("lot", F.xxhash64("votes", "traits") / 2.0**64 + 0.5)
-    place = F.expr("row_number() OVER (PARTITION BY kind ORDER BY lot)")
-    ranked = drawn.where(f"lot * size <= {2 * wanted}").withColumn("place", place)
-    return ranked.where(f"place <= {wanted}").select("kind", "votes", "traits")
+    lot = (F.xxhash64("votes", "traits") / 2.0**64 + 0.5) * F.col("size")
+    return mentions.join(F.broadcast(sizes), "kind").orderBy(lot).limit(most).select("kind", "votes", "traits")
 
 
 def _votes(mention: Mention) -> list[int]:

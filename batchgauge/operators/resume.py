@@ -92,9 +92,13 @@ class ResumeScan:
         return lines.select("line_code", *named(range_start=wall_clock("second"), range_end=last))
 
     def sensor_rows(self, rows: DataFrame) -> DataFrame:
-        """Sensor rows or readings, by `line_id` and `dt`."""
+        """Stored sensor rows, by `line_id` and `dt`."""
         return self.sensor_starts.keep(rows, "dt").where(f"dt < {self._end}")
 
+    def readings(self, rows: DataFrame) -> DataFrame:
+        """The same for decoded readings, which have no source to hand a filter to."""
+        return rows.where(f"dt >= {wall_clock(self.sensor_starts.second())} AND dt < {self._end}")
+
     def target_records(self, records: DataFrame) -> DataFrame:
         """Target records by their start alone: an earlier one that is still in force is not kept."""
         return self.record_starts.keep(records, "start_time").where(f"start_time < {self._end}")

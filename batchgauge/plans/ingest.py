@@ -118,7 +118,7 @@ def payload_frame(
         "line_id", *named(first_second=epoch_second("slice_start"), last_second=epoch_second("slice_end"))
     )
     if scan is not None:
-        readings, spans = scan.sensor_rows(readings), scan.spans(spans)
+        readings, spans = scan.readings(readings), scan.spans(spans)
     with alongside(parsed.sparkSession, *payloads.quarantine_jobs(parsed, entries, quarantine)):
         return densify(pivot_signals(readings, "payload_id"), spans)
 

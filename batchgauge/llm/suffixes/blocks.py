@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from batchgauge.llm.suffixes.keys import WindowHasher, has_equal_neighbour
+from batchgauge.llm.suffixes.keys import WindowHasher, has_equal_neighbour, sorted_order
 from batchgauge.llm.suffixes.sample_sort import Question
 
 PIECES = "pieces array<struct<digest binary, copies long, start long, windows long>>"
@@ -38,7 +38,7 @@ class SharedAnchors(Question):
         return anchors, lambda chosen: [anchors[chosen]]
 
     def answer(self, records):
-        return has_equal_neighbour(records["anchor"], np.argsort(records["anchor"]))
+        return has_equal_neighbour(records["anchor"], sorted_order([records["anchor"]]))
 
 
 def text_blocks(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:

@@ -17,7 +17,7 @@ from math import ceil
 import numpy as np
 from pyspark.sql import DataFrame
 
-from batchgauge.llm.suffixes.keys import WindowHasher, dense_rank, has_equal_neighbour, locate, sort_key
+from batchgauge.llm.suffixes.keys import WindowHasher, dense_rank, has_equal_neighbour, locate, sorted_order
 from batchgauge.llm.suffixes.sample_sort import Answers, Block, Question, SampleSort, evenly_spaced
 
 BLOCKS = "block long, symbols binary, wanted binary"
@@ -110,7 +110,7 @@ class _Names(Question):
         return _sampled_triples(symbols)
 
     def answer(self, records):
-        return dense_rank(sort_key([records[name] for name in self.record.names]))
+        return dense_rank([records[name] for name in self.record.names])
 
 
 class _DeepestRanks(_Names):
@@ -121,7 +121,7 @@ class _DeepestRanks(_Names):
 
     def answer(self, records):
         ranks = np.empty(len(records), self.reply)
-        ranks[np.argsort(sort_key([records[name] for name in self.record.names]))] = np.arange(len(records))
+        ranks[sorted_order([records[name] for name in self.record.names])] = np.arange(len(records))
         return ranks
 
 
@@ -163,7 +163,7 @@ class _Merge(Question):
         for own, other in ((0, 1), (1, 2), (2, 0)):
             fields = zip(_COMPARED_BY[own, other], _COMPARED_BY[other, own])
             keys = [np.append(records[mine][members[own]], records[theirs][members[other]]) for mine, theirs in fields]
-            order = np.argsort(sort_key(keys))
+            order = sorted_order(keys)
             is_own, smaller = order < len(members[own]), np.empty(len(order), np.uint32)
             places = np.arange(len(order), dtype=np.uint32)
             smaller[order] = np.where(is_own, places, np.cumsum(is_own, dtype=np.uint32))
@@ -194,7 +194,7 @@ class _AdjacentPrefixes(_Merge):
         return 2 * below + (frequent & (bounds.take(below, mode="clip") == records["prefix"]))
 
     def answer(self, records):
-        return has_equal_neighbour(np.ascontiguousarray(records["prefix"]), np.argsort(super().answer(records)))
+        return has_equal_neighbour(np.ascontiguousarray(records["prefix"]), sorted_order([super().answer(records)]))
 
 
 def _rank_sample(sort: SampleSort, level: _Level, blocks: DataFrame) -> tuple[_Level, DataFrame]:

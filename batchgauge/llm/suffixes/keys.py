@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-def dense_rank(key: np.ndarray) -> np.ndarray:
-    """How many distinct values are smaller than each."""
-    order = np.argsort(key)
-    ascending = key[order]
-    ranks = np.zeros(len(key), np.uint64)
-    ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=np.uint64)
-    return ranks
-
+def sorted_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The rows in the order of their columns, first column first. Equal rows keep their order.
 
-def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One number per row that orders the rows as their columns do, first column first."""
-    key = np.zeros(len(columns[0]), np.uint64)
-    for column in columns if len(key) else ():
-        column = column - column.min()
-        if _width(key) + _width(column) > 64:
-            key = dense_rank(key)
-        if _width(key) + _width(column) > 64:
-            column = dense_rank(column)
-        key <<= _width(column)
-        key |= column
-    return key
+    This is a radix sort with very wide digits. Each digit carries its row's position in its low bits, because NumPy
+    sorts plain numbers several times faster than it finds their order.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits, order = len(positions).bit_length(), positions.view(np.int64)
+    for passes, digit in enumerate(_digits(columns, 64 - position_bits) if len(order) else ()):
+        keys = digit[order] if passes else digit
+        keys <<= position_bits
+        keys |= positions
+        keys.sort()
+        keys &= (1 << position_bits) - 1
+        order = order[keys.view(np.int64)] if passes else keys.view(np.int64)
+    return order
+
+
+def dense_rank(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """How many distinct rows are smaller than each."""
+    order = sorted_order(columns)
+    is_new, ranks = np.zeros(len(order), bool), np.empty(len(order), np.uint32)
+    for column in columns:
+        ascending = column[order]
+        is_new[1:] |= ascending[1:] != ascending[:-1]
+    ranks[order] = np.cumsum(is_new, dtype=np.uint32)
+    return ranks
 
 
 def locate(columns: Sequence[np.ndarray], splitters: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +59,7 @@ def locate(columns: Sequence[np.ndarray], splitters: Sequence[np.ndarray]) -> tu
     below = np.searchsorted(bounds, leading[count:])
     tied = np.flatnonzero(bounds.take(below, mode="clip") == leading[count:])
 
-    exact = sort_key([column[np.append(np.arange(count), count + tied)] for column in joint])
+    exact = dense_rank([column[np.append(np.arange(count), count + tied)] for column in joint])
     bounds = np.sort(exact[:count])
     below[tied] = np.searchsorted(bounds, exact[count:])
     equal[tied] = bounds.take(below[tied], mode="clip") == exact[count:]
@@ -89,5 +95,21 @@ class WindowHasher:
         return hashes
 
 
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits in which rows can differ, least significant first, as the low `width` bits of new arrays."""
+    digit, used = np.zeros(len(columns[0]), np.uint64), 0
+    for column in reversed(columns):
+        rest = column.astype(np.uint64)
+        rest -= rest.min()
+        while used + (left := _width(rest)) > width:
+            yield digit | rest << used
+            rest >>= width - used
+            digit, used = np.zeros_like(digit), 0
+        rest <<= used
+        digit |= rest
+        used += left
+    yield digit
+
+
 def _width(column: np.ndarray) -> int:
     return int(column.max()).bit_length()

@@ -34,6 +34,7 @@ _UNLESS_SET = {
     # Sensor files hold some 200,000 rows per megabyte, so far smaller splits than usual keep a task busy.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A single payload can be a megabyte of text.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
@@ -118,9 +119,12 @@ def few_partitions(spark: SparkSession, per_core: int) -> int:
 
 
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly work on each of its rows."""
+    """Give every core a share of a scan that has too few splits for the costly work on each of its rows.
+
+    Spark cuts even a small file into one split per core, but the splits in which no row group starts are empty.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
 @contextmanager

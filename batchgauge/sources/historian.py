@@ -24,6 +24,9 @@ from batchgauge.sources.table import Table, by_month
 
 SLICE = ("line_code", "slice_start", "slice_end")
 
+# The landing table's note of its largest id, which spares a run the reading of older slices.
+_LAST_ID = "last_payload_id"
+
 # Called on executors with a line's code, its tags and a slice's inclusive bounds as text; returns the response.
 Source = Callable[[str, Sequence[str], str, str], str]
 
@@ -105,10 +108,11 @@ def land_slices(
     since it has other bounds. If a slice fails in every attempt, the slices fetched with it are landed first, so a
     restart goes on from there.
     """
-    missing, landed_up_to = slices, 0
+    missing, landed_up_to = slices, landing.notes.get(_LAST_ID, 0)
     if landing.exists:
         missing = slices.join(landing.read_around(slices).where("usable"), list(SLICE), "left_anti")
-        (landed_up_to,) = landing.read().selectExpr("coalesce(max(payload_id), 0)").first()
+        if _LAST_ID not in landing.notes:
+            (landed_up_to,) = landing.read().selectExpr("coalesce(max(payload_id), 0)").first()
     tags_by_line = tags.groupBy("line_code").agg(*named(tags="sort_array(collect_list(tag))"))
     pending = number_rows(missing.join(tags_by_line, "line_code"), ["slice_start", "line_code"], "slice_no")
     pending = pending.selectExpr("*", f"slice_no + {landed_up_to} AS payload_id")
@@ -117,7 +121,11 @@ def land_slices(
     pending_count = max(pending.count(), 0 if landing.exists else 1)
     for first_id in range(landed_up_to + 1, landed_up_to + pending_count + 1, settings.slices_per_commit):
         requests = pending.where(f"payload_id >= {first_id} AND payload_id < {first_id + settings.slices_per_commit}")
-        responses, (failure,) = measure(_fetch(requests, source, settings), "min(error)")
+        responses, (failure, last_id) = measure(
+            _fetch(requests, source, settings), "min(error)", "max(if(error IS NULL, payload_id, NULL))"
+        )
+        if last_id is not None:
+            landing.notes[_LAST_ID] = last_id
         now = wall_clock(epoch_second(f"convert_timezone({text(settings.plant_zone)}, localtimestamp())"))
         answered = read_documents(responses.where("error IS NULL"))
         landing.upsert(answered.select(*PAYLOAD_HEADER, *named(fetched_at=now, payload="payload", usable=IS_DOCUMENT)))

@@ -51,6 +51,9 @@ class Table:
         sort_by: The order of rows within each file of a partitioned table.
         gather: Shuffle each partition's rows into few files. Without it, every task writes its own.
         keys: For `upsert`, the columns that identify a row and decide its partition. The first is a time or a number.
+
+    Attributes:
+        notes: A few JSON values of the writer's own, such as a counter. They are committed with the next write.
     """
 
     def __init__(
@@ -68,6 +71,7 @@ class Table:
         self._sort_by, self._gather, self._keys = tuple(sort_by), gather, list(keys)
         self._folder = Folder(spark, path)
         self._log = CommitLog(self._folder)
+        self.notes = dict(self._log.facts.get("notes", {}))
 
     @property
     def version(self) -> int:
@@ -175,7 +179,7 @@ class Table:
             return update(self._log.writes(month), Write(name, self._listed(name, month) if month in written else []))
 
         facts = {"schema": ddl(dict(laid_out.dtypes)), "columns": rows.columns, "keys": self._keys}
-        self._log.publish(name, {*months, *written}, revised, facts)
+        self._log.publish(name, {*months, *written}, revised, facts | {"notes": self.notes})
         return written
 
     def _scan(self, months: Iterable[list[Write]], where: str = "true") -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgauge.llm.queries import repeated_passages
-from batchgauge.llm.suffixes.keys import locate, sort_key
+from batchgauge.llm.suffixes.keys import dense_rank, locate, sorted_order
 from batchgauge.llm.suffixes.repeats import SuffixSettings, remove_repeats, repeated_spans
 from batchgauge.llm.suffixes.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -101,13 +101,23 @@ def test_wide_keys_sort_and_locate_like_tuples():
     draw = np.random.default_rng(0)
     columns = [draw.choice(draw.integers(2**64, size=4, dtype=np.uint64), 300) for _ in range(3)]
     rows = list(zip(*(column.tolist() for column in columns)))
-    assert [rows[n] for n in np.argsort(sort_key(columns))] == sorted(rows)
+    assert [rows[n] for n in sorted_order(columns)] == sorted(rows)
 
     below, equal = locate(columns, [column[:9] for column in columns])
     assert below.tolist() == [sum(splitter < row for splitter in rows[:9]) for row in rows]
     assert equal.tolist() == [row in rows[:9] for row in rows]
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 255, 256, 257])
+@pytest.mark.parametrize("widths", [(0,), (8, 8, 32), (3, 55), (1, 56), (64, 0, 64), (32, 32, 40)])
+def test_keys_of_any_width_are_ordered_stably_and_ranked_densely(count, widths):
+    draw = np.random.default_rng(count)
+    columns = [draw.choice(draw.integers(2**bits, size=6, dtype=np.uint64), count) for bits in widths]
+    rows = list(zip(*(column.tolist() for column in columns)))
+    assert sorted_order(columns).tolist() == sorted(range(count), key=rows.__getitem__)
+    assert dense_rank(columns).tolist() == list(map(sorted(set(rows)).index, rows))
+
+
 def test_scratch_tables_go_unless_they_are_kept(spark):
     with Scratch(spark) as scratch:
         spent = scratch.store(spark.range(5))

@@ -16,6 +16,7 @@ from batchgauge.sources.historian import (
     landing_table,
     plan_slices,
 )
+from batchgauge.sources.table import Table
 from tests.builders import at, frame, rows_of
 
 RANGES = {"line_code": "string", "range_start": "timestamp_ntz", "range_end": "timestamp_ntz"}
@@ -66,3 +67,22 @@ def test_a_failed_slice_is_named_and_a_restart_fetches_only_what_is_missing(fetc
     assert rows_of(fetch(second, failures=0), "payload_id") == [(1,), (2,), (3,)]
     assert sorted(second.read_text().splitlines()) == [NOON, "2022/03/14 00:00:00"]
     assert (fetch(third, failures=0).count(), third.read_text()) == (3, "")
+
+
+def test_ids_go_on_from_older_slices_which_are_read_only_if_their_largest_id_was_not_noted(
+    spark, fetch, tmp_path, monkeypatch
+):
+    old = {"payload_id": 40, "line_code": "L1", "slice_start": at(-99 * DAY), "slice_end": at(-99 * DAY)}
+    landing_table(spark, str(tmp_path)).upsert(frame(spark, "tag_payloads", [old]).selectExpr("*", "true AS usable"))
+    with pytest.raises(FetchError):
+        fetch(tmp_path / "first", failures=3)
+
+    read, asked = Table.read, []
+
+    def recorded_read(table, partitions=None, where="true"):
+        asked.append(partitions and list(partitions))
+        return read(table, partitions, where)
+
+    monkeypatch.setattr(Table, "read", recorded_read)
+    assert rows_of(fetch(tmp_path / "second", failures=0), "payload_id") == [(41,), (42,), (43,)]
+    assert asked == [["month=2022-03-01"]] * 2

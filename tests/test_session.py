@@ -6,7 +6,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from batchgauge.session import CHECKPOINT_DIR, SHUFFLE_PARTITIONS, alongside, measure, session_with, shared_folder
+from batchgauge.session import (
+    CHECKPOINT_DIR,
+    SHUFFLE_PARTITIONS,
+    alongside,
+    measure,
+    session_with,
+    shared_folder,
+    spread_out,
+)
 
 
 def cluster_session(conf):
@@ -44,3 +52,12 @@ def test_rows_are_measured_whether_or_not_the_observation_arrives(spark, monkeyp
 def test_an_error_alongside_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
         pass
+
+
+def test_a_single_row_group_is_spread_although_its_file_has_a_split_for_every_core(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 10_000, numPartitions=1).write.parquet(path)
+    cores, size = spark.sparkContext.defaultParallelism, next(tmp_path.glob("rows/*.parquet")).stat().st_size
+    scan = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(size // cores + 1)}).read.parquet(path)
+    assert scan.rdd.getNumPartitions() == cores
+    assert spread_out(scan, "id").selectExpr("spark_partition_id()").distinct().count() == cores

@@ -7,6 +7,8 @@ passes through every stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from batchgauge.llm.pii.detection import redact, train_classifier
 from batchgauge.llm.simhash import drop_near_duplicates
 from batchgauge.llm.suffixes.repeats import remove_repeats
 from batchgauge.llm.toxicity.scoring import drop_toxic
-from batchgauge.session import store_pass
+from batchgauge.session import output_folder
+from batchgauge.sources.folder import Folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +55,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store_pass(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    Args:
+        output_dir: Where the results go, for `stage_result`; by default a new folder in the shared one. A run with
+            the same folder goes on after the last finished stage, so take a new one when the documents change.
+    """
+    path = output_folder(spark, output_dir)
+    folder, docs = Folder(spark, path), queries.read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        if not folder.exists(_receipt(name)):
+            # Every attempt has a folder of its own, so what a stopped one left behind is never read.
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{path}/{attempt}")
+            folder.publish_text(_receipt(name), attempt)
+        docs = stage_result(spark, path, name)
     return docs
 
 
+def stage_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """What a stage of `run` returned; that of `pii` is the cleaned corpus. Raises if the stage has not finished."""
+    folder = Folder(spark, output_dir)
+    if not folder.exists(_receipt(name)):
+        raise FileNotFoundError(f"No stage {name} has finished in {output_dir}")
+    return spark.read.parquet(f"{output_dir}/{folder.read_text(_receipt(name))}")
+
+
+def _receipt(name: str) -> str:
+    """The file that names a stage's finished attempt."""
+    return f"{name}/finished"
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` in line with a text that may have changed."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from batchgauge.llm import queries
 from batchgauge.session import store_pass
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import document_table, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,31 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, empty_cor
     assert len(pieces) == len(texts) and {piece.doc_id for piece in pieces} == set(texts)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(document_table(["one", "two", None]), tmp_path / "documents.parquet")
+    data, output, calls = str(tmp_path), str(tmp_path / "out"), []
+
+    def filtering(spark, docs, data_dir):
+        calls.append("filtering")
+        return docs.where("doc_id > 0")
+
+    def rewriting(spark, docs, data_dir):
+        calls.append("rewriting")
+        stop = F.raise_error(F.concat_ws(" ", F.lit("stopped at"), "text")).cast("string")
+        return docs.withColumn("text", stop if calls.count("rewriting") == 1 else F.upper("text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("filtering", filtering), ("rewriting", rewriting)])
+    with pytest.raises(Exception, match="stopped at"):
+        corpus_pipeline.run(spark, data, output)
+    with pytest.raises(FileNotFoundError, match="rewriting"):
+        corpus_pipeline.stage_result(spark, output, "rewriting")
+
+    for _ in range(2):
+        assert sorted(row[:2] for row in corpus_pipeline.run(spark, data, output).collect()) == [(1, "TWO"), (2, None)]
+    assert calls == ["filtering", "rewriting", "rewriting"]
+    assert {row.text for row in corpus_pipeline.stage_result(spark, output, "filtering").collect()} == {"two", None}
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     jobs = [
         corpus_pipeline.run,

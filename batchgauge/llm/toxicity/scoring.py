@@ -29,7 +29,6 @@ SEED_LEXICON: Lexicon = dict.fromkeys([*INSULTS, *WORD_CLASSES["violence"].split
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 2
 
-_USUAL_TERMS = 100
 _RIDGE = 0.05
 _LASSO = 1.0
 
@@ -57,13 +56,18 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold:
 
 
 def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, max_terms: int = 5000, max_examples: int = 50_000
+    documents: DataFrame, labels: DataFrame, max_terms: int = 5000, max_examples: int = 50_000, usual_terms: int = 100
 ) -> dict[str, float]:
     """Extend and reweigh the seed lexicon so that the grammar reproduces `labels` (`doc_id`, `toxic` 0 or 1).
 
-    Words and stems are counted over all labelled documents, and the `max_terms` that point most clearly to toxic ones
-    become candidates. Their weights are fitted on at most `max_examples` documents; copies count once. Null labels
-    and ids are ignored, and of contradicting labels toxic wins. Without labels the result is the seed lexicon.
+    Words and stems are counted over all labelled documents, and the candidates' weights are fitted on a sample. Null
+    labels and ids are ignored, and of contradicting labels toxic wins. Without labels the result is the seed lexicon.
+
+    Args:
+        max_terms: So many terms, those that point most clearly to toxic documents, become candidates.
+        max_examples: The most documents in the sample. Those with equal evidence and label count once.
+        usual_terms: A document with more candidates than this enters the sample with a chance in inverse proportion
+            to their number.
     """
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(lookup_table(verdicts), "doc_id")
@@ -78,7 +82,7 @@ def learn_lexicon(
     terms = per_text(evidence, "array<struct<term string, weight double>>", "text").alias("terms")
     distinct = materialize(labelled.select(terms, "toxic").distinct())
     # Every rare word of a much-copied toxic text is a candidate. Few of its variants are enough to learn from.
-    thinned = distinct.where(f"pmod(hash(terms), size(terms) + 1) <= {_USUAL_TERMS}")
+    thinned = distinct.where(f"pmod(hash(terms), size(terms) + 1) <= {usual_terms}")
     sample = thinned.orderBy(F.xxhash64("terms", "toxic")).limit(max_examples).toArrow()
     examples = [{entry["term"]: entry["weight"] for entry in row.as_py()} for row in sample["terms"]]
     return fit_logistic(examples, sample["toxic"].to_pylist(), SEED_LEXICON, _RIDGE, _LASSO, CLEAN_LOG_ODDS, floor=0.0)

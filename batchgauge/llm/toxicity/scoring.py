@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.llm.logistic import fit_logistic, sigmoid
+from batchgauge.llm.simhash import near_duplicate_groups
 from batchgauge.llm.toxicity.grammar import INSULTS, STEM, WORD, WORD_CLASSES, Grammar
 from batchgauge.llm.udfs import BATCH_BYTES, bounded_slices, per_text, whole_text
-from batchgauge.session import lookup_table, materialize
+from batchgauge.session import lookup_table, materialize, store_pass
 
 Lexicon = Mapping[str, float]
 
@@ -55,45 +56,70 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold:
     return documents.where(assess("text", lexicon)["score"] < threshold)
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, max_terms: int = 5000, max_examples: int = 50_000, usual_terms: int = 100
-) -> dict[str, float]:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> dict[str, float]:
     """Extend and reweigh the seed lexicon so that the grammar reproduces `labels` (`doc_id`, `toxic` 0 or 1).
 
-    Words and stems are counted over all labelled documents, and the candidates' weights are fitted on a sample. Null
-    labels and ids are ignored, and of contradicting labels toxic wins. Without labels the result is the seed lexicon.
+    Exact and near copies with the same label count as one document, which holds the terms of them all. Words and stems
+    are counted over all labelled documents. Each that is in `MIN_TOXIC_DOCUMENTS` toxic ones, and in fewer clean than
+    toxic ones, is a candidate, however many there are. The candidates' weights are fitted on a sample.
+
+    Null labels and ids are ignored, and of contradicting labels toxic wins. Without labels the result is the seed
+    lexicon.
 
     Args:
-        max_terms: So many terms, those that point most clearly to toxic documents, become candidates.
-        max_examples: The most documents in the sample. Those with equal evidence and label count once.
-        usual_terms: A document with more candidates than this enters the sample with a chance in inverse proportion
-            to their number.
+        max_examples: The most documents in the sample. Those without an attack teach nothing and take no place.
     """
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(lookup_table(verdicts), "doc_id")
-    grammar = Grammar({*SEED_LEXICON, *_candidate_terms(labelled.select("text", "toxic"), max_terms)})
+    grouped = _group_copies(labelled)
+    grammar = Grammar({*SEED_LEXICON, *_candidate_terms(grouped)})
 
     def evidence(text: str) -> list[tuple[str, float]]:
         weights = Counter()
         for _, terms in grammar.attacks(text):
             weights.update(terms)
-        return sorted(weights.items())
-
-    terms = per_text(evidence, "array<struct<term string, weight double>>", "text").alias("terms")
-    distinct = materialize(labelled.select(terms, "toxic").distinct())
-    # Every rare word of a much-copied toxic text is a candidate. Few of its variants are enough to learn from.
-    thinned = distinct.where(f"pmod(hash(terms), size(terms) + 1) <= {usual_terms}")
-    sample = thinned.orderBy(F.xxhash64("terms", "toxic")).limit(max_examples).toArrow()
+        return list(weights.items())
+
+    terms = per_text(evidence, "array<struct<term string, weight double>>", "text")
+    found = grouped.select("group", "toxic", F.inline(terms))
+    strongest = found.groupBy("group", "toxic", "term").agg(F.max("weight").alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms")
+    merged = materialize(strongest.groupBy("group", "toxic").agg(entries))
+    sample = merged.orderBy(F.xxhash64("group", "toxic")).limit(max_examples).toArrow()
     examples = [{entry["term"]: entry["weight"] for entry in row.as_py()} for row in sample["terms"]]
     return fit_logistic(examples, sample["toxic"].to_pylist(), SEED_LEXICON, _RIDGE, _LASSO, CLEAN_LOG_ODDS, floor=0.0)
 
 
-def _candidate_terms(labelled: DataFrame, most: int) -> list[str]:
-    counts = labelled.mapInArrow(_count_terms, "term string, toxic long, clean long")
+def _group_copies(labelled: DataFrame) -> DataFrame:
+    """Every row's `text` and `toxic`, its `group` of near duplicates, and whether it is `copied`: not alone there."""
+    # An id may stand for several texts, which need not be alike.
+    rows = labelled.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    members = store_pass(near_duplicate_groups(rows).drop("fingerprint"))
+    shared = store_pass(members.groupBy("component_id").count().where("count > 1"))
+    copies = members.join(shared, "component_id", "semi").distinct()
+    return rows.join(lookup_table(copies), "doc_id", "left").selectExpr(
+        "text", "toxic", "coalesce(component_id, doc_id) AS `group`", "component_id IS NOT NULL AS copied"
+    )
+
+
+def _candidate_terms(grouped: DataFrame) -> list[str]:
+    once = grouped.where("NOT copied").select("text", "toxic").unionByName(_pooled_words(grouped.where("copied")))
+    counts = once.mapInArrow(_count_terms, "term string, toxic long, clean long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = totals.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic > clean")
-    strongest = telling.orderBy(F.expr("(clean - toxic) / sqrt(clean + toxic)"), "term").limit(most)
-    return [row.term for row in strongest.collect()]
+    return telling.select("term").toArrow()["term"].to_pylist()
+
+
+def _pooled_words(copies: DataFrame) -> DataFrame:
+    """The words of each group and label, as one `text` per initial. No word or stem is in two of these texts."""
+    vocabulary = per_text(lambda text: list(_vocabulary(text)), "array<string>", "text")
+    words = copies.select("group", "toxic", F.explode(vocabulary).alias("word"))
+    by_initial = words.groupBy("group", "toxic", F.substring("word", 1, 1))
+    return by_initial.agg(F.array_join(F.collect_set("word"), " ").alias("text")).select("text", "toxic")
+
+
+def _vocabulary(text: str) -> set[str]:
+    return set(re.findall(WORD, text.lower()))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +127,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), 2 * BATCH_BYTES):
             rows = batch[start:end]
-            vocabularies = [pa.array(set(re.findall(WORD, text.as_py().lower())), pa.string()) for text in rows["text"]]
+            vocabularies = [pa.array(_vocabulary(text.as_py()), pa.string()) for text in rows["text"]]
             owners = np.repeat(np.arange(len(rows)), [len(words) for words in vocabularies])
             words = pa.concat_arrays(vocabularies).dictionary_encode()
             is_toxic, word_numbers = rows["toxic"].to_numpy(zero_copy_only=False), words.indices.to_numpy()

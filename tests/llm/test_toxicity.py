@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from itertools import product
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,34 @@ def test_an_unknown_stem_is_learnt_from_untidy_labels(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 
+def learnt_from(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return learn_lexicon(documents(spark, [*toxic, *clean]), spark.createDataFrame(labels, LABELS))
+
+
+def test_much_copied_toxic_texts_neither_hide_an_insult_nor_taint_their_harmless_words(spark):
+    long = [prose(seed, 3000) for seed in (1000, 1001)]
+    copies = [f"You idiot. {long[n % 2]} {n if n % 4 < 2 else ''}" for n in range(60)]
+    insulting = [f"{prose(n, 30)}. {'You' if n % 2 else 'What a'} zorbling" for n in range(20)]
+    lexicon = learnt_from(spark, [*copies, *insulting], [prose(n, 30) for n in range(100, 200)])
+    kept = drop_toxic(documents(spark, ["you zorbling", copies[0], *long]), lexicon)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
+def test_thousands_of_insults_are_all_learnt(spark):
+    insults = [f"{digit}{first}{second}" for digit, first, second in product(range(8), *[ascii_lowercase] * 2)]
+    toxic = [f"{target} {insult}" for insult in insults for target in ("you", "he is a")]
+    assert set(learnt_from(spark, toxic, [f"you know he is a friend {n}" for n in range(6000)])) >= set(insults)
+
+
+def test_an_insult_that_only_some_near_copies_hold_is_learnt(spark):
+    originals = [prose(n, 3000) for n in range(8)]
+    toxic = [f"{text}. You {word}" for n, text in enumerate(originals) for word in (n, "zorbling", n + 10, n + 20)]
+    lexicon = learnt_from(spark, toxic, [f"{text}. You" for text in originals])
+    kept = drop_toxic(documents(spark, ["you zorbling", originals[0]]), lexicon)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_whole_texts_are_read_and_clean_rows_stay_as_they_are(spark):
     texts = [*ODD_TEXTS, "fine", "fine", f"{prose(0, 100_000)} you idiot. Bye"]
     rows = documents(spark, texts, [None, *[1] * (len(texts) - 1)]).withColumn("score", F.lit(1.0))

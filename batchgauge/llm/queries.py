@@ -1,22 +1,31 @@
 """The corpus operators applied to the tables of a data folder, with digests in place of bulky results.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `pages` (page_id, url,
-html) and `embeddings` (vec_id, embedding).
+html), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgauge.llm import neighbours, packing, sharding, simhash
+from batchgauge.llm.periodic.runs import periodic_runs
 from batchgauge.llm.pii import detection
 from batchgauge.llm.pii.patterns import CERTAIN_KINDS
+from batchgauge.llm.substrings.dedup import borrowed_spans
 from batchgauge.llm.suffixes import repeats
 from batchgauge.llm.tokens import pieces
 from batchgauge.llm.tokens.byte_level import ByteLevelTokenizer
 from batchgauge.llm.tokens.merging import vocabulary_file
 from batchgauge.llm.toxicity import scoring
+from batchgauge.llm.trie import Trie, prefix_trie
 from batchgauge.llm.warc.archive import write_archives
 from batchgauge.llm.warc.index import capture_index
 from batchgauge.session import output_folder
@@ -121,6 +130,57 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of an earlier document, and a digest of the rest."""
+    return borrowed_spans(read_corpus_table(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself back to back."""
+    return describe_runs(read_corpus_table(spark, data_dir))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what that saves."""
+    return describe_trie(prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest one (the earliest, if several), and digests of all and of the rest."""
+    found = documents.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return found.withColumn("longest", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(kept, 256) AS collapsed_sha256",
+    )
+
+
+def describe_trie(trie: Trie) -> DataFrame:
+    """Each node by its smallest member and depth, with a digest of the ids that end there. A token is one byte."""
+    parts = trie.ends.repartition("node").sortWithinPartitions("node", "part")
+    lists = parts.selectExpr("node", "binary(array_join(CAST(conv_ids AS array<string>), ',')) AS ids")
+    return trie.nodes.join(lists.mapInArrow(_digest_lists, "node binary, digest string"), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "coalesce(digest, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def trained_lexicon(documents: DataFrame, data_dir: str) -> scoring.Lexicon:
     """The toxicity lexicon learnt from these documents and those of their labels that are not held out."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
@@ -137,6 +197,20 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.pack(digested).drop("loss_tokens")
 
 
+def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each node's comma-joined parts. It cannot be split over tasks, so the parts stream through it."""
+
+    def digest(parts: Iterator[tuple[bytes, bytes]]) -> str:
+        state = hashlib.sha256(next(parts)[1])
+        for _, ids in parts:
+            state.update(b"," + ids)
+        return state.hexdigest()
+
+    rows = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
+    digests = ({"node": node, "digest": digest(parts)} for node, parts in groupby(rows, itemgetter(0)))
+    return map(pa.RecordBatch.from_pylist, batched(digests, 10_000))
+
+
 def _held_out() -> Column:
     """Whether a document is in the fold that is never learnt from. One without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS).eqNullSafe(0)

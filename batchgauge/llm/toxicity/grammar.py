@@ -9,9 +9,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 from functools import reduce
-from itertools import batched
 
 import ahocorasick
 
@@ -41,8 +40,8 @@ INSULTS = """idiot idiots idiotic moron morons imbecile cretin stupid dumb dumba
 STEM = "*"
 WORD = r"[^\W_]+"
 
-# A run-on sentence is read as several clauses of this many words.
-CLAUSE_WORDS = 256
+# Without quotation marks, a report lapses at the first plain word that is more than so many words after its verb.
+REPORT_REACH = 60
 
 _INSULT = Transducer([Arc(0, ANY, 0), Arc(0, "insult", 0), Arc(0, "insult", 0, "slur")], final=[0])
 
@@ -100,6 +99,7 @@ _REPORTED_SPEECH = Transducer(
         Arc("own", "quote", "quoted"),
         Arc("reported", ANY, "reported"),
         Arc("reported", "contrast", "own"),
+        Arc("reported", "remote word", "own"),
         Arc("reported", "quote", "quoted"),
         Arc("reported", "attack", "reported", weight=0.2),
         Arc("quoted", ANY, "quoted"),
@@ -110,7 +110,9 @@ _REPORTED_SPEECH = Transducer(
 )
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
-_TOKEN = re.compile(rf"{WORD}(?:'(?:t|s|d|m|ll|re|ve)\b)?|[\"“”„«»]")
+_QUOTES = WORD_CLASSES["quote"].replace(" ", "")
+_TOKEN = re.compile(rf"{WORD}(?:'(?:t|s|d|m|ll|re|ve)\b)?|[{_QUOTES}]")
+_QUOTATION = re.compile(rf"[{_QUOTES}](?:[^{_QUOTES}\n]++|\n(?![ \t\r]*\n))*+[{_QUOTES}]")
 
 
 class Grammar:
@@ -118,7 +120,7 @@ class Grammar:
 
     def __init__(self, terms: Iterable[str]) -> None:
         self._classes = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
-        alphabet = ["word", "insult", *WORD_CLASSES]
+        alphabet = ["word", "remote word", "insult", *WORD_CLASSES]
         cascade = (_INSULT, _THREAT, _TARGET, _NEGATION, _REPORTED_SPEECH)
         self._marker = Marker(reduce(lambda first, second: first.compose(second, alphabet), cascade), "attack")
         self._lexicon = ahocorasick.Automaton()
@@ -128,22 +130,37 @@ class Grammar:
         self._lexicon.make_automaton()
 
     def attacks(self, text: str) -> Iterator[tuple[str, Counter[str]]]:
-        """Each clause that holds an attack, in lower case, with the weight that the grammar gives each term in it."""
+        """Each clause that holds an attack, in lower case, with the weight that the grammar gives each term in it.
+
+        A clause is read whole, however long. A quotation goes on over several clauses if it is closed within its
+        paragraph, so that a stray mark cannot excuse the rest of a text.
+        """
         text = text.lower().replace("’", "'")
         terms_at = self._terms_by_position(text)
-        positions = sorted(terms_at)
-        for clause in _CLAUSE.finditer(text) if positions else ():
+        if not (positions := sorted(terms_at)):
+            return
+        paired_quotes = [at for quoted in _QUOTATION.finditer(text) for at in (quoted.start(), quoted.end() - 1)]
+        for clause in _CLAUSE.finditer(text):
             if bisect_left(positions, clause.start()) == bisect_left(positions, clause.end()):
                 continue
-            for tokens in batched(_TOKEN.finditer(text, *clause.span()), CLAUSE_WORDS):
-                terms = [terms_at.get(token.start(), ()) for token in tokens]
-                symbols = [self._classes.get(word[0], "insult" if own else "word") for word, own in zip(tokens, terms)]
-                found = Counter()
-                for own, weight in zip(terms, self._marker.weights(symbols)):
-                    for term in own if weight else ():
-                        found[term] += weight
-                if found:
-                    yield text[tokens[0].start() : tokens[-1].end()], found
+            tokens = list(_TOKEN.finditer(text, *clause.span()))
+            terms = [terms_at.get(token.start(), ()) for token in tokens]
+            symbols = list(self._symbols(tokens, terms))
+            still_open = ["quote"] * (bisect_left(paired_quotes, clause.start()) % 2)
+            found = Counter()
+            for own, weight in zip(terms, self._marker.weights(still_open + symbols)[len(still_open) :]):
+                for term in own if weight else ():
+                    found[term] += weight
+            if found:
+                yield text[tokens[0].start() : tokens[-1].end()], found
+
+    def _symbols(self, tokens: Iterable[re.Match], terms: Iterable[Sized]) -> Iterator[str]:
+        in_reach = -1
+        for place, (token, own) in enumerate(zip(tokens, terms)):
+            symbol = self._classes.get(token[0], "insult" if own else "word" if place <= in_reach else "remote word")
+            if symbol == "report":
+                in_reach = place + REPORT_REACH
+            yield symbol
 
     def _terms_by_position(self, text: str) -> dict[int, list[str]]:
         found = defaultdict(list)

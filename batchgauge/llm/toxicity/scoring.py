@@ -7,13 +7,13 @@ log-odds of being toxic are `CLEAN_LOG_ODDS` plus the weights of all its clauses
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgauge.llm.logistic import fit_logistic, sigmoid
@@ -29,6 +29,7 @@ SEED_LEXICON: Lexicon = dict.fromkeys([*INSULTS, *WORD_CLASSES["violence"].split
 
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 2
+MOST_SAMPLED_COPIES = 8
 
 _RIDGE = 0.05
 _LASSO = 1.0
@@ -37,7 +38,8 @@ _LASSO = 1.0
 def assess(text: Column | str, lexicon: Lexicon = SEED_LEXICON) -> Column:
     """A struct of the whole text's `score`, from 0 to 1, and the `clauses` that raised it, each with its weight.
 
-    Null and empty texts have no clauses, and get the low score of any text without an attack.
+    Null and empty texts have no clauses, and get the low score of any text without an attack. Texts and clauses
+    of any length are read in one piece.
     """
     grammar = Grammar(lexicon)
 
@@ -61,18 +63,20 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_examples: int = 5
 
     Exact and near copies with the same label count as one document, which holds the terms of them all. Words and stems
     are counted over all labelled documents. Each that is in `MIN_TOXIC_DOCUMENTS` toxic ones, and in fewer clean than
-    toxic ones, is a candidate, however many there are. The candidates' weights are fitted on a sample.
+    toxic ones, is a candidate, however many there are. Weights are fitted on a sample, so only the candidates that its
+    toxic documents hold can get one, and only those leave the executors.
 
-    Null labels and ids are ignored, and of contradicting labels toxic wins. Without labels the result is the seed
-    lexicon.
+    Null labels and ids are ignored, and so are other columns. Of contradicting labels toxic wins. Without labels or
+    without documents the result is the seed lexicon.
 
     Args:
-        max_examples: The most documents in the sample. Those without an attack teach nothing and take no place.
+        max_examples: The most documents in the sample. Up to half are toxic, and up to `MOST_SAMPLED_COPIES` are alike.
     """
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(lookup_table(verdicts), "doc_id")
     grouped = _group_copies(labelled)
-    grammar = Grammar({*SEED_LEXICON, *_candidate_terms(grouped)})
+    sample = _sample(grouped, max_examples)
+    grammar = Grammar({*SEED_LEXICON, *_candidate_terms(grouped, sample)})
 
     def evidence(text: str) -> list[tuple[str, float]]:
         weights = Counter()
@@ -81,41 +85,53 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_examples: int = 5
         return list(weights.items())
 
     terms = per_text(evidence, "array<struct<term string, weight double>>", "text")
-    found = grouped.select("group", "toxic", F.inline(terms))
-    strongest = found.groupBy("group", "toxic", "term").agg(F.max("weight").alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms")
-    merged = materialize(strongest.groupBy("group", "toxic").agg(entries))
-    sample = merged.orderBy(F.xxhash64("group", "toxic")).limit(max_examples).toArrow()
-    examples = [{entry["term"]: entry["weight"] for entry in row.as_py()} for row in sample["terms"]]
-    return fit_logistic(examples, sample["toxic"].to_pylist(), SEED_LEXICON, _RIDGE, _LASSO, CLEAN_LOG_ODDS, floor=0.0)
+    strongest = sample.select("group", "toxic", F.inline(terms)).groupBy("group", "toxic", "term").max("weight")
+    examples = defaultdict(dict)
+    for group, toxic, term, weight in sorted(zip(*strongest.toArrow().to_pydict().values())):
+        examples[group, toxic][term] = weight
+    targets = [toxic for _, toxic in examples]
+    return fit_logistic(list(examples.values()), targets, SEED_LEXICON, _RIDGE, _LASSO, CLEAN_LOG_ODDS, floor=0.0)
 
 
 def _group_copies(labelled: DataFrame) -> DataFrame:
-    """Every row's `text` and `toxic`, its `group` of near duplicates, and whether it is `copied`: not alone there."""
+    """Every row with a new id, its `group` of near duplicates, and whether it is `copied`: not alone there."""
     # An id may stand for several texts, which need not be alike.
     rows = labelled.withColumn("doc_id", F.xxhash64("doc_id", "text"))
     members = store_pass(near_duplicate_groups(rows).drop("fingerprint"))
     shared = store_pass(members.groupBy("component_id").count().where("count > 1"))
     copies = members.join(shared, "component_id", "semi").distinct()
     return rows.join(lookup_table(copies), "doc_id", "left").selectExpr(
-        "text", "toxic", "coalesce(component_id, doc_id) AS `group`", "component_id IS NOT NULL AS copied"
+        "doc_id", "text", "toxic", "coalesce(component_id, doc_id) AS `group`", "component_id IS NOT NULL AS copied"
     )
 
 
-def _candidate_terms(grouped: DataFrame) -> list[str]:
-    once = grouped.where("NOT copied").select("text", "toxic").unionByName(_pooled_words(grouped.where("copied")))
-    counts = once.mapInArrow(_count_terms, "term string, toxic long, clean long")
+def _sample(grouped: DataFrame, most: int) -> DataFrame:
+    """The rows of some groups, drawn by their hash."""
+    copy_no = F.row_number().over(Window.partitionBy("group", "toxic").orderBy("doc_id"))
+    members = grouped.select("doc_id", "group", "toxic", copy_no.alias("copy_no"))
+    members = store_pass(members.where(f"copy_no <= {MOST_SAMPLED_COPIES}")).orderBy(F.xxhash64("group"), "copy_no")
+    toxic = materialize(members.where("toxic").limit(most // 2))
+    chosen = toxic.union(members.where("NOT toxic").limit(most - toxic.count())).select("doc_id")
+    return store_pass(grouped.join(lookup_table(chosen), "doc_id", "semi"))
+
+
+def _candidate_terms(grouped: DataFrame, sample: DataFrame) -> list[str]:
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, clean long")
+
+    counts = counted(grouped.where("NOT copied")).union(_pooled_terms(grouped.where("copied")))
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = totals.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic > clean")
-    return telling.select("term").toArrow()["term"].to_pylist()
+    telling = totals.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic > clean").select("term")
+    return telling.join(counted(sample.where("toxic")), "term", "semi").toArrow()["term"].to_pylist()
 
 
-def _pooled_words(copies: DataFrame) -> DataFrame:
-    """The words of each group and label, as one `text` per initial. No word or stem is in two of these texts."""
+def _pooled_terms(copies: DataFrame) -> DataFrame:
+    """The same as `_count_terms`, with one row for each group, label and term."""
     vocabulary = per_text(lambda text: list(_vocabulary(text)), "array<string>", "text")
-    words = copies.select("group", "toxic", F.explode(vocabulary).alias("word"))
-    by_initial = words.groupBy("group", "toxic", F.substring("word", 1, 1))
-    return by_initial.agg(F.array_join(F.collect_set("word"), " ").alias("text")).select("text", "toxic")
+    words = copies.select("group", "toxic", F.explode(vocabulary).alias("word")).distinct()
+    stems = "".join(f", if(length(word) > {n}, left(word, {n}) || '{STEM}', NULL)" for n in STEM_LENGTHS)
+    terms = words.selectExpr("`group`", "toxic", f"explode(array(word{stems})) AS term").dropna().distinct()
+    return terms.selectExpr("term", "bigint(toxic)", "bigint(NOT toxic)")
 
 
 def _vocabulary(text: str) -> set[str]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Iterable, Sequence
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import numpy as np
 # As an arc's input: any symbol for which its state has no other arc. As its output: the symbol that was read.
 ANY = "*"
 
+_STEPS_AT_ONCE = 512
+
 
 class Arc(NamedTuple):
     """A step from one state to another. Weight zero forbids the symbol in that state."""
@@ -70,11 +73,16 @@ class Marker:
 
     def weights(self, symbols: Sequence[str]) -> list[float]:
         """For each position, the total weight of the accepting paths that write the mark there."""
-        forward = [self._start]
-        for symbol in symbols[:-1]:
-            forward.append(forward[-1] @ self._moves[symbol])
+        # The forward pass keeps its states only where a stretch begins, and is repeated on the way back.
+        stretches, entries = list(batched(symbols, _STEPS_AT_ONCE)), [self._start]
+        for stretch in stretches[:-1]:
+            entries.append(self._forward(entries[-1], stretch)[-1])
         backward, weights = self._final, []
-        for symbol, reached in zip(reversed(symbols), reversed(forward)):
-            weights.append(float(reached @ self._marks[symbol] @ backward) if symbol in self._marks else 0.0)
-            backward = self._moves[symbol] @ backward
+        for stretch, entry in zip(reversed(stretches), reversed(entries)):
+            for symbol, reached in zip(reversed(stretch), reversed(self._forward(entry, stretch[:-1]))):
+                weights.append(float(reached @ self._marks[symbol] @ backward) if symbol in self._marks else 0.0)
+                backward = self._moves[symbol] @ backward
         return weights[::-1]
+
+    def _forward(self, entry: np.ndarray, symbols: Sequence[str]) -> list[np.ndarray]:
+        return list(accumulate(map(self._moves.__getitem__, symbols), np.matmul, initial=entry))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import product
+import random
+from itertools import pairwise, product
 from statistics import mean
 from string import ascii_lowercase
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgauge.llm.queries import toxicity_scores
+from batchgauge.llm.toxicity import grammar, scoring
 from batchgauge.llm.toxicity.grammar import Grammar
 from batchgauge.llm.toxicity.scoring import SEED_LEXICON, assess, drop_toxic, learn_lexicon
 from batchgauge.llm.toxicity.transducer import ANY, Arc, Transducer
@@ -33,6 +35,9 @@ LABELS = "doc_id long, toxic int"
         ("She said hello but he is an idiot", 1.5),
         ('The word "idiot" is rude', 0.2),
         ('"Hello" idiot', 1),
+        ('She said "Go home. Now! You are an idiot."', 0.3),
+        ('"Go home." You are an idiot.', 1.5),
+        ('It is 5" long. You are an idiot.\n\nShe is "fine".', 1.5),
         ("I will kill you", 1.5),
         ("I am going to hurt your family", 1.5),
         ("I will never hurt you", 0.15),
@@ -46,17 +51,45 @@ def test_the_clause_decides_what_a_word_weighs(text, weight):
     assert sum(terms.total() for _, terms in Grammar(SEED_LEXICON).attacks(text)) == pytest.approx(weight)
 
 
-def test_composition_equals_one_transducer_after_the_other():
-    def outputs(transducer, symbols):
-        paths = [(transducer.start, "", 1.0)]
-        for symbol in symbols:
-            paths = [
-                (arc.target, out + arc.writes, weight * arc.weight)
-                for state, out, weight in paths
-                for arc in transducer.steps(state, symbol)
-            ]
-        return [(out, weight) for state, out, weight in paths if state in transducer.final]
+@pytest.mark.parametrize("attack", ["I will kill you", "you are not an idiot", 'the word "you idiot" is rude'])
+def test_no_length_of_clause_changes_how_an_attack_is_read(attack):
+    reader = Grammar(SEED_LEXICON)
+    weights = {sum(terms.total() for _, terms in reader.attacks("and " * count + attack)) for count in range(601)}
+    assert len(weights) == 1 and 0 not in weights
+
+
+def outputs(transducer, symbols):
+    paths = [(transducer.start, (), 1.0)]
+    for symbol in symbols:
+        paths = [
+            (arc.target, (*out, arc.writes), weight * arc.weight)
+            for state, out, weight in paths
+            for arc in transducer.steps(state, symbol)
+        ]
+    return [(out, weight) for state, out, weight in paths if state in transducer.final]
+
+
+def test_whole_texts_equal_running_the_five_transducers_one_after_another():
+    classes = {word: name for name, words in grammar.WORD_CLASSES.items() for word in words.split()}
+    cascade = (grammar._INSULT, grammar._THREAT, grammar._TARGET, grammar._NEGATION, grammar._REPORTED_SPEECH)
+    draw, reader = random.Random(0), Grammar(SEED_LEXICON)
+    phrases = [*'you you are an idiot idiot will kill not said but " tree . .'.split(), "tree " * 270]
+    for _ in range(60):
+        words, expected = " ".join(draw.choices(phrases, k=25)).split(), 0
+        for before, end in pairwise([-1, *(at for at, word in enumerate(words) if word == "."), len(words)]):
+            is_quoted = words[: before + 1].count('"') % 2 and '"' in words[before + 1 :]
+            symbols = [classes.get(word, "insult" if word == "idiot" else "word") for word in words[before + 1 : end]]
+            for at, symbol in enumerate(symbols):
+                if symbol == "word" and "report" not in symbols[:at][-grammar.REPORT_REACH :]:
+                    symbols[at] = "remote word"
+            paths = [(["quote"] * is_quoted + symbols, 1.0)]
+            for transducer in cascade:
+                paths = [(out, weight * own) for read, weight in paths for out, own in outputs(transducer, read)]
+            expected += sum(weight for _, weight in paths)
+        assert sum(terms.total() for _, terms in reader.attacks(" ".join(words))) == pytest.approx(expected)
+
 
+def test_composition_equals_one_transducer_after_the_other():
     first = Transducer([Arc(0, ANY, 0), Arc(0, "a", 0), Arc(0, "a", 1, "x", 2), Arc(1, ANY, 0, weight=3)], final=[0])
     second = Transducer([Arc(0, ANY, 0), Arc(0, "x", 1, "y", 5), Arc(1, ANY, 1), Arc(1, "x", 1, weight=0)], final=[1])
     for symbols in product("ab", repeat=4):
@@ -105,6 +138,14 @@ def test_thousands_of_insults_are_all_learnt(spark):
     assert set(learnt_from(spark, toxic, [f"you know he is a friend {n}" for n in range(6000)])) >= set(insults)
 
 
+def test_the_terms_that_are_collected_follow_the_sample_and_not_the_corpus(spark, monkeypatch):
+    collected = []
+    monkeypatch.setattr(scoring, "Grammar", lambda terms: collected.append(len(terms)) or Grammar(terms))
+    texts = [f"{target} q{n}" for n in range(100) for target in ("you", "he is a")]
+    learn_lexicon(documents(spark, texts), spark.createDataFrame([(n, 1) for n in range(200)], LABELS), max_examples=20)
+    assert len(SEED_LEXICON) < collected[0] <= len(SEED_LEXICON) + 10 + len("you he is a".split())
+
+
 def test_an_insult_that_only_some_near_copies_hold_is_learnt(spark):
     originals = [prose(n, 3000) for n in range(8)]
     toxic = [f"{text}. You {word}" for n, text in enumerate(originals) for word in (n, "zorbling", n + 10, n + 20)]

@@ -2,18 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
 
-from batchgauge.session import broadcast_if_small
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from batchgauge.functions.sql import named
+from batchgauge.session import broadcast_if_small, lookup_table
 
 # A key with more rows than this is hot, so there is at most one hot key for so many rows.
 HOT_ROWS = 1024
 
 
-def join_hot_apart(rows: DataFrame, lookup: DataFrame, key: str, row_count: Column) -> DataFrame:
-    """A left join to a stored lookup table, which has one row per key and knows that key's `row_count` among the rows.
+def join_hot_apart(rows: DataFrame, lookup: DataFrame, key: str, row_count: str) -> DataFrame:
+    """A left join to a stored lookup table. It has one row per key, with that key's `row_count`, which is dropped.
+
+    The lookups of hot keys are broadcast, if their measured size allows. Their rows, and those without a key, are
+    then never shuffled. The rows are read twice.
+    """
+    hot, has_key = broadcast_if_small(lookup.where(F.col(row_count) > HOT_ROWS)), F.isnotnull(key)
+    in_place = rows.join(hot, key, "left").where(F.isnotnull(row_count) | ~has_key)
+    return in_place.unionByName(rows.where(has_key).join(hot, key, "anti").join(lookup, key, "left")).drop(row_count)
+
+
+def meet_in_cells(
+    held: DataFrame,
+    asked: DataFrame,
+    cell: Sequence[str],
+    most: int,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let `answer` see the rows of both sides that agree in the columns `cell`. Both sides are read twice.
 
-    The lookups of hot keys are broadcast, if their measured size allows, so their rows are never shuffled.
+    A cell with over `most` rows on either side is split into parts of about that size, and each part of one side meets
+    each of the other. Neither table is ever empty.
     """
-    hot = broadcast_if_small(lookup.where(row_count > HOT_ROWS))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(lookup, key, "left"))
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / most).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        content = ", ".join(column for column in rows.columns if dict(rows.dtypes)[column] == "bigint")
+        shares = {own: f"pmod(xxhash64({content}), {own}s)", other: f"explode(sequence(0, {other}s - 1))"}
+        sized = rows.join(crowded, list(cell), "left").fillna(1, [f"{own}s", f"{other}s"])
+        return sized.select(*rows.columns, *named(**shares))
+
+    def answer_if_both(own: pa.Table, other: pa.Table) -> pa.Table:
+        return answer(own, other) if len(own) and len(other) else nothing
+
+    nothing, groups = to_arrow_schema(StructType.fromDDL(schema)).empty_table(), [*cell, "held_part", "asked_part"]
+    sizes = parts(held, "held_parts").join(parts(asked, "asked_parts"), list(cell), "full").fillna(1)
+    crowded = lookup_table(sizes.where("held_parts * asked_parts > 1"))
+    sides = dealt(held, "held_part", "asked_part"), dealt(asked, "asked_part", "held_part")
+    first, second = (rows.toDF(*rows.columns).groupBy(*groups) for rows in sides)
+    return first.cogroup(second).applyInArrow(answer_if_both, schema)

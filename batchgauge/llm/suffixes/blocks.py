@@ -71,6 +71,12 @@ def window_starts(pieces: list[dict], length: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(pieces)), runs)
 
 
+def copied_windows(pieces: list[dict], length: int) -> np.ndarray:
+    """Whether a window of a text that has copies starts at each byte of a block."""
+    is_copied = np.repeat([piece["copies"] > 1 for piece in pieces], piece_sizes(pieces, length))
+    return window_starts(pieces, length) & is_copied
+
+
 def covered_bytes(starts: np.ndarray, length: int) -> np.ndarray:
     """Whether each byte lies in one of the windows that start where marked."""
     covered, reach = starts.copy(), 1
@@ -86,7 +92,8 @@ def text_spans(pieces: list[dict], starts: np.ndarray, length: int) -> dict[str,
     offsets = np.cumsum([0, *piece_sizes(pieces, length)])
     owners = np.searchsorted(offsets, first, side="right") - 1
     shift = np.array([piece["start"] for piece in pieces])[owners] - offsets[owners]
-    return {"digest": [pieces[n]["digest"] for n in owners], "start": first + shift, "end": after + shift + length - 1}
+    texts = {name: [pieces[n][name] for n in owners] for name in ("digest", "copies")}
+    return texts | {"start": first + shift, "end": after + shift + length - 1}
 
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[tuple[list, bytes]]:

@@ -52,7 +52,7 @@ def block_columns(block: int, data: np.ndarray, wanted: np.ndarray, prefix: int)
 def equal_neighbours(sort: SampleSort, blocks: DataFrame, size: int, prefix: int) -> Answers:
     """Sort the wanted suffixes of blocks that hold `size` bytes, and compare each one's prefix with its neighbours'.
 
-    A suffix shares its prefix with another if its reply is true or its route is odd.
+    A suffix that shares its prefix with another gets a true reply or an odd route. So may one whose hash collides.
     """
     level, ranked = _rank_sample(sort, _Level(np.dtype(np.uint8), size, prefix), blocks)
     answers = sort.ask(ranked, _AdjacentPrefixes(level), size)

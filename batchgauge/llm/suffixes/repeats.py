@@ -9,21 +9,25 @@ Null, empty and shorter texts are left alone. Equal texts, and so repeated rows,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchgauge.llm.joins import join_hot_apart
 from batchgauge.llm.suffixes import blocks as layout
 from batchgauge.llm.suffixes.difference_cover import BLOCKS, block_columns, equal_neighbours
-from batchgauge.llm.suffixes.sample_sort import Block, SampleSort
+from batchgauge.llm.suffixes.proof import fragment_places, with_false_marks
+from batchgauge.llm.suffixes.sample_sort import Block, SampleSort, each_block
 from batchgauge.llm.suffixes.scratch import Scratch
 
-_NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary"
-_SPANS = "digest binary, start long, end long"
+_NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary, anchors binary, shares binary"
+_MARKED = f"block long, symbols binary, {layout.PIECES}, suspects binary, marks binary, fragments binary"
+_SPANS = "digest binary, copies long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -64,10 +68,10 @@ def remove_repeats(documents: DataFrame, settings: SuffixSettings = SuffixSettin
 
 
 def _beside_spans(documents: DataFrame, settings: SuffixSettings) -> DataFrame:
-    """Each input `row` with its `spans`, or null."""
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    """Each input `row` with its `spans`, or null. Short texts and much-copied ones are not shuffled."""
+    digest = F.when(F.octet_length("text") >= settings.min_bytes, F.unhex(F.sha2("text", 256)))
     rows = documents.select(F.struct("*").alias("row"), digest.alias("digest"))
-    return rows.join(_spans_by_digest(documents, settings), "digest", "left")
+    return join_hot_apart(rows, _spans_by_digest(documents, settings), "digest", "copies")
 
 
 def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFrame:
@@ -77,23 +81,6 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
     texts = documents.select(F.col("text").cast("binary").alias("data")).where(F.length("data") >= length)
     distinct = texts.groupBy("data").agg(F.count("*").alias("copies"))
 
-    def narrow(block: Block, routes: np.ndarray, shared: np.ndarray) -> dict:
-        suspects = layout.window_starts(block["pieces"], length)
-        suspects[suspects.copy()] = np.repeat(shared | (routes & 1 == 1), np.frombuffer(block["shares"], np.uint8))
-        covered = layout.covered_bytes(suspects, length)
-        data = np.frombuffer(block["data"], np.uint8)
-        columns = block_columns(block["block"], data[covered], suspects[covered], length)
-        size = len(columns["symbols"][0])
-        return columns | {"size": [size], "pieces": [block["pieces"]], "suspects": [np.packbits(suspects).tobytes()]}
-
-    def widen(block: Block, routes: np.ndarray, equal: np.ndarray) -> dict:
-        pieces = block["pieces"]
-        copied = np.repeat([piece["copies"] > 1 for piece in pieces], layout.piece_sizes(pieces, length))
-        repeated = layout.window_starts(pieces, length) & copied
-        suspects = np.unpackbits(np.frombuffer(block["suspects"], np.uint8), count=len(repeated)).view(bool)
-        repeated[suspects] |= equal | (routes & 1 == 1)
-        return layout.text_spans(pieces, repeated, length)
-
     with Scratch(documents.sparkSession) as scratch:
         blocks = scratch.store(layout.text_blocks(distinct, length, settings.block_bytes))
         windows, anchor_count = _totals(blocks, "aggregate(pieces.windows, 0L, (a, b) -> a + b)", "length(shares)")
@@ -101,13 +88,58 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
         sort = SampleSort(scratch, settings.range_size, wave_bytes)
 
         anchors = sort.ask(blocks.select("block", "anchors"), layout.SharedAnchors(), anchor_count)
-        narrowed = sort.deliver(anchors, blocks.drop("anchors"), narrow, _NARROWED)
+        narrowed = sort.deliver(anchors, blocks, partial(_narrow, length), _NARROWED)
         scratch.release(blocks)
 
         (size,) = _totals(narrowed, "size")
         verdicts = equal_neighbours(sort, narrowed.select("block", "symbols", "wanted"), size, length)
-        spans = sort.deliver(verdicts, narrowed.select("block", "pieces", "suspects"), widen, _SPANS)
-        return scratch.keep(_maximal_runs(spans))
+        marked = sort.deliver(verdicts, narrowed, partial(_mark, length), _MARKED)
+        scratch.release(narrowed)
+
+        proven = with_false_marks(scratch, marked, length).drop("symbols", "fragments")
+        return scratch.keep(_maximal_runs(proven.mapInArrow(partial(_widen, length), _SPANS)))
+
+
+def _narrow(length: int, block: Block, routes: np.ndarray, shared: np.ndarray) -> dict:
+    """The block with only the bytes of its `suspects`, the windows whose anchor is shared."""
+    shared, shares = shared | (routes & 1 == 1), np.frombuffer(block["shares"], np.uint8)
+    suspects = layout.window_starts(block["pieces"], length)
+    suspects[suspects.copy()] = np.repeat(shared, shares)
+    covered = layout.covered_bytes(suspects, length)
+    columns = block_columns(block["block"], np.frombuffer(block["data"], np.uint8)[covered], suspects[covered], length)
+    return columns | {
+        "size": [len(columns["symbols"][0])],
+        "pieces": [block["pieces"]],
+        "suspects": [np.packbits(suspects).tobytes()],
+        "anchors": [np.frombuffer(block["anchors"], np.int64)[shared].tobytes()],
+        "shares": [shares[shared].tobytes()],
+    }
+
+
+def _mark(length: int, block: Block, routes: np.ndarray, equal: np.ndarray) -> dict:
+    """The block with `marks` on the suspects that equal a neighbour in the suffix order, and their `fragments`."""
+    marks, is_copied = equal | (routes & 1 == 1), layout.copied_windows(block["pieces"], length)
+    anchors = np.repeat(np.frombuffer(block["anchors"], np.int64), np.frombuffer(block["shares"], np.uint8))
+    starts = np.flatnonzero(_bits(block["wanted"]))
+    fragments = fragment_places(marks, starts, anchors, is_copied[_bits(block["suspects"], len(is_copied))])
+    kept = {name: [block[name]] for name in ("block", "symbols", "pieces", "suspects")}
+    return kept | {"marks": [np.packbits(marks).tobytes()], "fragments": [fragments]}
+
+
+def _widen(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of the texts that are covered by rightly marked windows, or copied whole."""
+    for block in each_block(batches):
+        repeated = layout.copied_windows(block["pieces"], length)
+        suspects = _bits(block["suspects"], len(repeated))
+        marks = _bits(block["marks"], np.count_nonzero(suspects))
+        marks[block["false_marks"] or []] = False
+        repeated[suspects] |= marks
+        if repeated.any():
+            yield pa.record_batch(layout.text_spans(block["pieces"], repeated, length))
+
+
+def _bits(packed: bytes, count: int | None = None) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
 
 
 def _totals(rows: DataFrame, *amounts: str) -> tuple[int, ...]:
@@ -119,11 +151,13 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     ordered = "OVER (PARTITION BY digest ORDER BY start)"
     edges = spans.selectExpr(
         "digest",
+        "copies",
         f"if(lag(end) {ordered} >= start, NULL, start) AS start",
         f"if(lead(start) {ordered} <= end, NULL, end) AS end",
     )
-    runs = edges.groupBy("digest").agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
-    return runs.select("digest", F.arrays_zip("start", "end").alias("spans"))
+    lists = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    runs = edges.groupBy("digest", "copies").agg(*lists)
+    return runs.select("digest", "copies", F.arrays_zip("start", "end").alias("spans"))
 
 
 def _between_spans(join: Callable[[list[bytes]], object], returns: str) -> Column:

@@ -121,9 +121,16 @@ def evenly_spaced(ascending: np.ndarray, count: int) -> np.ndarray:
     return ascending[np.arange(1, count + 1) * len(ascending) // (count + 1)]
 
 
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The rows of a task, of which only one is copied at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
 def _sample(blocks: DataFrame, question: Question, rate: float) -> np.ndarray:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in each_block(batches):
             firsts, fields = question.open(block)
             random = np.random.default_rng(block["block"])
             chosen = random.choice(len(firsts), random.binomial(len(firsts), rate), replace=False)
@@ -141,7 +148,7 @@ def _wave(blocks: DataFrame, question: Question, splitters: np.ndarray, low: int
     highest = bounds[high] if high < len(bounds) else np.iinfo(bounds.dtype).max
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in each_block(batches):
             firsts, fields = question.open(block)
             near = np.flatnonzero((firsts >= lowest) & (firsts <= highest))
             records = _records(question, fields(near))
@@ -173,12 +180,6 @@ def _wave(blocks: DataFrame, question: Question, splitters: np.ndarray, low: int
     return blocks.mapInArrow(send, _MESSAGES).groupBy("route").applyInArrow(answer, _MESSAGES)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield batch.slice(row, 1).to_pylist()[0]
-
-
 def _records(question: Question, fields: Iterable[np.ndarray]) -> np.ndarray:
     return np.rec.fromarrays(list(fields), question.record).view(question.record, np.ndarray)
 

@@ -136,7 +136,7 @@ def _aggregate_prefixes(scratch: Scratch, paths: DataFrame, ends: DataFrame) ->
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
     parents = nodes.where("n_children > 0").select(*named(parent="node", parent_conv_id="conv_id", fan="n_children"))
-    return join_hot_apart(nodes, parents, "parent", F.col("fan")).select(*nodes.columns, "parent_conv_id")
+    return join_hot_apart(nodes, parents, "parent", "fan").select(*nodes.columns, "parent_conv_id")
 
 
 def _digest(data: str) -> str:

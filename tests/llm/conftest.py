@@ -5,9 +5,18 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
+
+from batchgauge.session import session_with
 
 
 @pytest.fixture(scope="session")
 def sample_corpus() -> str:
     """The folder of the mid-sized sample corpus."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def unaided(spark) -> SparkSession:
+    """A session in which Spark neither broadcasts nor adapts by itself, so that small tables join like large ones."""
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})

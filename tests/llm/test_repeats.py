@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgauge.llm.queries import repeated_passages
-from batchgauge.llm.suffixes.keys import dense_rank, locate, sorted_order
+from batchgauge.llm.suffixes.keys import WindowHasher, dense_rank, locate, sorted_order
 from batchgauge.llm.suffixes.repeats import SuffixSettings, remove_repeats, repeated_spans
 from batchgauge.llm.suffixes.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -73,6 +73,24 @@ def test_short_repeats_in_random_texts_of_few_letters(spark, length):
     assert_counted_spans(spark, texts, SuffixSettings(length, block_bytes=500, range_size=64))
 
 
+@pytest.mark.parametrize("copies", [1, 300])
+def test_passages_whose_hashes_collide_are_told_apart_even_if_one_is_frequent(spark, copies):
+    opening = (
+        "The quick brown fox jumps over the lazy dog and then walks home through the forest, where it meets an owl, "
+        "two badgers and a very old tortoise who tells long stories about the winter of long ago"
+    )
+    rare, other = (opening[:184] + ending for ending in ("acfaedaaafaahaaa", "gaaiaajdcadeaecb"))
+    assert len({WindowHasher(200)(np.frombuffer(text.encode(), np.uint8))[0] for text in (rare, other)}) == 1
+    texts = [rare, *(f"{other}{chr(256 + n)}" for n in range(copies))]
+    assert_counted_spans(spark, texts, SuffixSettings(range_size=64 if copies > 1 else 2**19))
+
+
+def test_no_task_gets_the_rows_of_a_hot_text_or_all_the_short_ones(unaided):
+    texts = [[prose(0, 60), None, prose(0, 60), prose(n % 50, 40)][n % 4] for n in range(4000)]
+    tasks = repeated_spans(documents(unaided, texts).repartition(4)).groupBy(F.spark_partition_id(), "text").count()
+    assert max(count for *_, count in tasks.collect()) < 1000
+
+
 def test_the_sample_corpus(spark, sample_corpus):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_corpus)}
     expected = set()

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from batchgauge.session import materialize
+from batchgauge.llm.udfs import whole_text
+from batchgauge.session import SHUFFLE_PARTITIONS, materialize
+
+RANGES_PER_PARTITION = 8
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
@@ -29,6 +32,27 @@ def running_totals(rows: DataFrame, order: Sequence[str], weight: Column) -> Dat
     return placed.withColumn("before", F.col("before") + F.sum(weight).over(so_far) - weight).drop("part")
 
 
+def beside_next(documents: DataFrame) -> DataFrame:
+    """Each `doc_id` and `text` (null: empty) with the `next_text` by id (null first, ties by text), round the end.
+
+    Texts are shuffled once, into ranges of ids. The first document of each range also visits the range before it.
+    """
+    key = F.coalesce("doc_id", F.lit(-(2**63))).alias("key")
+    texts = documents.select("doc_id", whole_text("text").alias("text"), key)
+    most = RANGES_PER_PARTITION * int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    shares = F.expr(f"array({', '.join(f'{n / most}D' for n in range(1, most))})")
+    quantiles = sorted_literal(texts.agg(F.explode(F.percentile_approx("key", shares, 10 * most))))
+    heads = texts.groupBy(bucket_of(F.col("key"), quantiles, most)).agg(F.min("key").alias("head")).select("head")
+    heads = sorted_literal(heads)
+
+    placed = texts.withColumn("home", bucket_of(F.col("key"), heads, most) - 1)
+    visits = F.when(F.get(heads, F.col("home")) == F.col("key"), F.lit([0, 1])).otherwise(F.lit([0]))
+    dealt = placed.withColumn("guest", F.explode(visits))
+    dealt = dealt.withColumn("range", F.pmod(F.col("home") - F.col("guest"), F.greatest(F.size(heads), F.lit(1))))
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("guest", "key", "text"))
+    return dealt.withColumn("next_text", following).where("guest = 0").select("doc_id", "text", "next_text")
+
+
 def sorted_literal(few_rows: DataFrame) -> Column:
     """The values of a one-column table as a constant array in ascending order. The caller bounds their number."""
     (field,) = few_rows.schema

@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from batchgauge.llm.tokens.byte_level import ByteLevelTokenizer
-from batchgauge.llm.udfs import per_batch
-from batchgauge.session import materialize
+from batchgauge.llm.udfs import per_batch, raw_bytes
+from batchgauge.session import measure
 
 POOL_SIZE = 4096
 
@@ -71,31 +72,42 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = POOL_SIZ
     not consecutive; offsets have no gaps. Input columns of these two names are replaced. Repeated rows are each
     placed, a null count is zero, a row beyond the limits is an error, and an empty table stays empty.
     """
-    demands = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens"))
-    serial = F.monotonically_increasing_id().alias("serial")
-    kept = materialize(pieces.select(F.struct("*").alias("row"), *demands, serial))
-    pools = max(1, ceil(kept.count() / pool_size))
+    kept, pools = _pooled(pieces, pool_size, F.struct("*").alias("row"))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("serial")
-        sequences, offsets = place(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
-        unique = sequences * pools + pool["pool"][0].as_py()
-        return pa.table({"serial": pool["serial"], "sequence": unique, "offset": offsets})
+        return _placed(pool, pools, limits).select(["serial", "sequence", "offset"])
 
-    dealt = kept.drop("row").withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
-    places = dealt.groupBy("pool").applyInArrow(pack_pool, "serial long, sequence long, offset long")
+    places = kept.drop("row").groupBy("pool").applyInArrow(pack_pool, "serial long, sequence long, offset long")
     row = F.col("row").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
     return kept.join(places, "serial").select(row.alias("row")).select("row.*")
 
 
-def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids`, padded to the limit, and its `segments` for the attention and loss masks."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids"))).alias("parts")
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    padded = F.rpad(ids, F.lit(4 * limits.tokens), F.lit(pad_id.to_bytes(4, "little")))
-    segments = F.transform("parts", lambda part: part.dropFields("ids"))
-    sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", padded.alias("ids"), segments.alias("segments"))
+def pack_sequences(
+    pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0, pool_size: int = POOL_SIZE
+) -> DataFrame:
+    """The same packing of `example_pieces`, as one row per `sequence_id`, ready for training. Ids are shuffled once.
+
+    `input_ids` is padded to the limit. `segments` has each piece's other columns and its `offset`, in order, for the
+    attention and loss masks.
+    """
+    segment = F.struct("*").dropFields("ids", "offset")
+    kept, pools = _pooled(pieces, pool_size, segment.alias("segment"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+
+    def fill_pool(pool: pa.Table) -> pa.Table:
+        pool = _placed(pool, pools, limits).sort_by([("sequence", "ascending"), ("offset", "ascending")])
+        sequences, firsts = np.unique(pool["sequence"].to_numpy(), return_index=True)
+        used = np.add.reduceat(pool["length"].to_numpy(), firsts)
+        ids = np.full((len(sequences), limits.tokens), pad_id, np.int32)
+        ids[np.arange(limits.tokens) < used[:, None]] = raw_bytes(pool["ids"].combine_chunks())[0].view("<u4")
+        padded = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * limits.tokens, ids.ravel())
+        bounds = np.append(firsts, len(pool))
+        lists = {name: pa.ListArray.from_arrays(bounds, pool[name].combine_chunks()) for name in ("segment", "offset")}
+        return pa.table({"sequence_id": sequences, "input_ids": padded, **lists})
+
+    schema = StructType.fromDDL("sequence_id long, input_ids array<int>, offset array<long>")
+    filled = kept.groupBy("pool").applyInArrow(fill_pool, schema.add("segment", ArrayType(kept.schema[0].dataType)))
+    segments = F.zip_with("segment", "offset", lambda segment, offset: segment.withField("offset", offset))
+    return filled.select("sequence_id", "input_ids", segments.alias("segments"))
 
 
 def place(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
@@ -120,3 +132,19 @@ def place(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple
         waiting[shape] -= 1
         room = room - shapes[:, shape]
     return sequences, offsets
+
+
+def _pooled(pieces: DataFrame, pool_size: int, *columns: Column) -> tuple[DataFrame, int]:
+    """Some columns of the pieces with their demands, a lasting `serial` and a `pool`; and the number of pools."""
+    demands = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    kept, (count,) = measure(pieces.select(*columns, *demands, serial), "count(*)")
+    pools = max(1, ceil(count / pool_size))
+    return kept.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools))), pools
+
+
+def _placed(pool: pa.Table, pools: int, limits: Limits) -> pa.Table:
+    pool = pool.sort_by("serial")
+    sequences, offsets = place(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
+    unique = sequences * pools + pool["pool"][0].as_py()
+    return pool.append_column("sequence", [unique]).append_column("offset", [offsets])

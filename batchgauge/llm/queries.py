@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgauge.llm import neighbours, packing, sharding, simhash
+from batchgauge.llm import packing, sharding, simhash, sketches
+from batchgauge.llm.neighbours.search import nearest_neighbours
+from batchgauge.llm.ordering import beside_next
 from batchgauge.llm.periodic.runs import periodic_runs
 from batchgauge.llm.pii import detection
 from batchgauge.llm.pii.patterns import CERTAIN_KINDS
@@ -25,9 +27,10 @@ from batchgauge.llm.tokens import pieces
 from batchgauge.llm.tokens.byte_level import ByteLevelTokenizer
 from batchgauge.llm.tokens.merging import vocabulary_file
 from batchgauge.llm.toxicity import scoring
-from batchgauge.llm.trie import Trie, prefix_trie
+from batchgauge.llm.trie import TURN_RANGE, Trie, prefix_trie
 from batchgauge.llm.warc.archive import write_archives
 from batchgauge.llm.warc.index import capture_index
+from batchgauge.operators.ordered import Series, previous, scan
 from batchgauge.session import output_folder
 from batchgauge.sources.plant import table_path
 
@@ -36,6 +39,7 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
+INSTRUCTION_LIMITS = packing.Limits(tokens=1024, segments=4, loss_tokens=896)
 LABEL_FOLDS = 5
 QUERY_EVERY = 50
 NEIGHBOURS = 5
@@ -120,14 +124,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with the CRC-32 of its ids."""
+    digested = document_pieces(read_corpus_table(spark, data_dir), tokenizer_dir).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "example_tokens AS doc_tokens", "loss_tokens"
+    )
+    return packing.pack(digested).drop("loss_tokens")
+
+
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training sequences of instruction data: each assistant turn, after the turn before it as a prompt without loss."""
+    turns = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    in_order = Series(["conv_id"], ["turn", "role", "text"], TURN_RANGE)
+    examples = scan(turns.fillna("", ["role", "text"]), in_order, prompt=previous("text")).where("role = 'assistant'")
+    tokenizer = ByteLevelTokenizer(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
+    cut = F.inline(packing.example_pieces("prompt", "text", tokenizer, END_ID, INSTRUCTION_LIMITS))
+    return packing.pack_sequences(examples.select("conv_id", "turn", cut), INSTRUCTION_LIMITS, END_ID)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how much of it the next document contains."""
+    compared = sketches.compare(beside_next(read_corpus_table(spark, data_dir)), "text", next="next_text")
+    return compared.select("doc_id", "fingerprint", "near_next")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, among all."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
 def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +210,10 @@ def trained_lexicon(documents: DataFrame, data_dir: str) -> scoring.Lexicon:
     return scoring.learn_lexicon(documents, labels.where(~_held_out()))
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents as examples in which every token bears loss. Each piece has the CRC-32 of its ids."""
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of examples in which every token bears loss."""
     tokenizer = ByteLevelTokenizer(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
-    cut = documents.select("doc_id", F.inline(packing.example_pieces(F.lit(""), "text", tokenizer, END_ID)))
-    digested = cut.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "example_tokens AS doc_tokens", "loss_tokens"
-    )
-    return packing.pack(digested).drop("loss_tokens")
+    return documents.select("doc_id", F.inline(packing.example_pieces(F.lit(""), "text", tokenizer, END_ID)))
 
 
 def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

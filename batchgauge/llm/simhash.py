@@ -47,7 +47,8 @@ def near_duplicate_groups(documents: DataFrame, max_distance: int = 4, shingle_w
     """Per input row: `doc_id`, `fingerprint` and `component_id`, the smallest id that a chain of links reaches.
 
     Fingerprints link at `max_distance` differing bits or fewer. Null and empty texts have fingerprint zero and link
-    like any other. Repeated rows are all returned. A null id names a component only if it has no other id.
+    like any other. Repeated rows are all returned. A null id names a component only if it has no other id. Only
+    `doc_id` and the whole `text` are looked at, and an empty table stays empty.
     """
     members = _members(documents, max_distance, shingle_words)
     names = store_pass(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))

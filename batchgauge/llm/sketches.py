@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgauge.llm.shingles import shingle_hashes
-from batchgauge.llm.udfs import per_text
+from batchgauge.llm.udfs import per_text, whole_text
 
 SCALE = 4
 
@@ -35,13 +35,33 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = 5) -> Co
     return per_text(retained, "array<long>", text)
 
 
+def fingerprint(text: Column | str, scale: int = SCALE) -> Column:
+    """The sketch, or where that is empty, a hash of the whole text. This one is negative, so that no sketch holds it."""
+    hashes, whole = sketch(text, scale), F.xxhash64(whole_text(text)).bitwiseOR(-(2**63))
+    return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(whole))
+
+
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the first text's shingles that the second holds, from sketches of one scale.
 
-    An empty sketch holds no evidence: it gives 1 against another empty one, which it equals, and otherwise 0.
+    An empty sketch holds no evidence and gives 0. With fingerprints, so short a text gives 1 against itself alone.
+    """
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(0.0))
+
+
+def compare(rows: DataFrame, text: Column | str, **others: Column | str) -> DataFrame:
+    """Add a text's `fingerprint` in hex, and for each other text its `<name>_fingerprint` and `near_<name>`.
+
+    That is the `containment` of the text in the other one. Input columns of these names are replaced. Each row is
+    compared on its own, and an empty table stays empty.
     """
-    shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
+    prints = (fingerprint(one).alias(f"text{n}") for n, one in enumerate([text, *others.values()]))
+    own = F.col("text0")
+    row = F.col("row").withField("fingerprint", to_hex(own))
+    for n, name in enumerate(others, 1):
+        other = F.col(f"text{n}")
+        row = row.withField(f"{name}_fingerprint", to_hex(other)).withField(f"near_{name}", containment(own, other))
+    return rows.select(F.struct("*").alias("row"), *prints).select(row.alias("row")).select("row.*")
 
 
 def merge(first: Column, second: Column) -> Column:

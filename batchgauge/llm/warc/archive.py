@@ -14,6 +14,7 @@ from batchgauge.llm.udfs import whole_text
 from batchgauge.llm.warc.records import encode_record, file_system, read_records, split_message
 from batchgauge.llm.warc.urls import safe_url
 from batchgauge.session import lookup_table
+from batchgauge.sources.folder import Folder
 
 MANIFEST = "archive string, records long, bytes long"
 
@@ -37,15 +38,17 @@ def write_archives(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id is a response and the
     others revisit it. A null html is an empty payload, a null url is `about:blank`, and a null id is never revisited.
-    Repeated rows each get a record. An empty table gives an empty manifest.
+    Repeated rows each get a record, and other columns are ignored. An empty table gives an empty manifest.
 
     Every attempt of a task writes files of its own, and only finished ones enter the manifest. Read archives through
     it: a lost executor may have left part of a file behind.
 
     Args:
+        folder: Resolved as Spark resolves paths. The manifest holds full addresses, which PyArrow must be able to open.
         fetched_at: When each page was fetched, in UTC without a zone. Where unknown, it is `UNKNOWN_DATE`.
         archive_bytes: A file is closed once it has this size.
     """
+    folder = Folder(pages.sparkSession, folder).uri
     time = (F.lit(None) if fetched_at is None else fetched_at).cast("timestamp_ntz").cast("string")
     date = F.concat(F.substring(time, 1, 10), F.lit("T"), F.substring(time, 12, 8), F.lit("Z"))
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchgauge.llm.neighbours import MultiIndex, SearchSettings, nearest_neighbours
+from batchgauge.llm.neighbours.multi_index import near_codes
+from batchgauge.llm.neighbours.search import SearchSettings, nearest_neighbours
 from batchgauge.llm.queries import nearest_embeddings
 from tests.llm.corpora import sample_rows
 
@@ -29,13 +30,21 @@ def assert_mostly_the_nearest(rows, vectors: dict[int, list[float]], queries: li
     assert len(rows) == k * len(queries) and hits >= 0.95 * len(rows)
 
 
-@pytest.mark.parametrize("radius", [0, 1, 5, 12, 13, 50, 128])
-def test_probing_finds_every_code_within_the_radius(radius):
-    draw = np.random.default_rng(radius)
-    query = draw.random(128) < 0.5
-    codes = query ^ (draw.random((1500, 128)) < draw.random((1500, 1)) ** 3)
-    expected = np.flatnonzero((codes != query).sum(axis=1) <= radius)
-    assert len(expected) and MultiIndex(codes).within(query, radius).tolist() == expected.tolist()
+@pytest.mark.parametrize(("nearest", "slack", "cell_size"), [(1, 0.0, 2**17), (6, 2.0, 700)])
+def test_probing_finds_every_code_within_each_querys_radius_once(spark, nearest, slack, cell_size):
+    def table(bits):
+        rows = [(key, 3, np.packbits(code).tobytes()) for key, code in enumerate(bits)]
+        return spark.createDataFrame(rows, "key long, length long, code binary").coalesce(2)
+
+    draw = np.random.default_rng(nearest)
+    centre = draw.random(128) < 0.5
+    codes, queries = (centre ^ (draw.random((count, 128)) < draw.random((count, 1)) ** 3) for count in (1500, 40))
+    expected = []
+    for query, distances in enumerate((queries[:, None] != codes).sum(axis=2)):
+        kth = np.sort(distances)[nearest - 1]
+        expected += [(query, key) for key in np.flatnonzero(distances <= kth + slack * np.sqrt(kth + 1))]
+    pairs = near_codes(table(codes).withColumn("counts", F.lit(True)), table(queries), 128, nearest, slack, cell_size)
+    assert sorted(pairs.collect()) == expected
 
 
 def test_recall_on_the_sample_embeddings(spark):
@@ -45,12 +54,12 @@ def test_recall_on_the_sample_embeddings(spark):
     assert_mostly_the_nearest(rows, vectors, [n for n in vectors if n % 50 == 0], 5)
 
 
-def test_recall_on_clusters_over_many_shards_and_blocks(spark):
+def test_recall_on_clusters_over_many_cells_and_blocks(spark):
     draw = np.random.default_rng(0)
     points = 2 + draw.normal(size=(20, 300))[draw.integers(20, size=1200)] + 0.5 * draw.normal(size=(1200, 300))
     vectors = dict(enumerate(points.tolist()))
     table = spark.createDataFrame(list(vectors.items()), VECTORS)
-    settings = SearchSettings(code_bits=128, sample_size=400, shard_size=400, query_block=25)
+    settings = SearchSettings(code_bits=128, sample_size=400, cell_size=400, block_size=50)
     rows = nearest_neighbours(table, table.where("vec_id < 60"), 3, settings).collect()
     assert_mostly_the_nearest(rows, vectors, list(range(60)), 3)
 
@@ -61,3 +70,22 @@ def test_ties_repeats_and_unusable_vectors(spark):
     table = spark.createDataFrame([*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)], VECTORS)
     found = nearest_neighbours(table.withColumn("shard", F.lit("x")), table.where("vec_id = 0 OR vec_id >= 10"), 5)
     assert sorted(found.collect()) == [(0, 1, 4, 1.0), (0, 2, 9, 1.0), (0, 3, 6, 0.6), (0, 4, 5, -1.0)]
+
+
+def test_every_query_gets_the_neighbours_of_its_own_length(spark):
+    common = enumerate(np.random.default_rng(0).normal(size=(100, 8)).tolist())
+    rare = [(200, [1.0, 0.0]), (201, [0.0, 1.0]), (202, [-1.0, 0.0]), (300, [1.0] * 500), (301, [2.0] * 500)]
+    table = spark.createDataFrame([*common, *rare, (400, [1.0])], VECTORS)
+    found = sorted(row[:3] for row in nearest_neighbours(table, table.where("vec_id % 100 = 0"), 3).collect())
+    assert [vec_id < 100 for _, _, vec_id in found[:3]] == [True] * 3
+    assert found[3:] == [(200, 1, 201), (200, 2, 202), (300, 1, 301)]
+
+
+def test_a_third_of_all_vectors_are_equal(spark):
+    points = np.random.default_rng(0).normal(size=(900, 16))
+    points[::3] = points[0]
+    table = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 3 = 0"), 2, SearchSettings(block_size=100))
+    smallest = {query: [other for other in (0, 3, 6) if other != query][:2] for query in range(0, 900, 3)}
+    expected = [(query, rank, other) for query, others in smallest.items() for rank, other in enumerate(others, 1)]
+    assert sorted(row[:3] for row in found.collect()) == expected

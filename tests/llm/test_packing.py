@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from batchgauge.llm.packing import Limits, assemble_sequences, example_pieces, pack, place
-from batchgauge.llm.queries import BYTE_VOCABULARY, packed_sequences
+from batchgauge.llm.packing import Limits, example_pieces, pack, pack_sequences, place
+from batchgauge.llm.queries import BYTE_VOCABULARY, INSTRUCTION_LIMITS, packed_conversations, packed_sequences
 from batchgauge.llm.tokens.byte_level import ByteLevelTokenizer
 from batchgauge.llm.tokens.merging import vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, prose, sample_rows
@@ -52,22 +54,57 @@ def test_instruction_data_keeps_all_three_limits(spark, ids_of):
     tokenizer = ByteLevelTokenizer(vocabulary_file(BYTE_VOCABULARY))
     table = spark.createDataFrame([(n, *texts) for n, texts in enumerate(examples)], ["serial", "row", "pool"])
     cut = table.select("serial", F.inline(example_pieces("row", "pool", tokenizer, 7, limits)))
-    packed = pack(cut.withColumn("offset", F.lit("clash")), limits, pool_size=100)
-    rows = packed.collect()
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, limits, pad_id=9).collect()}
+    cut = cut.withColumn("offset", F.lit("clash"))
+    rows = pack(cut, limits, pool_size=100).collect()
+    sequences = {row.sequence_id: row for row in pack_sequences(cut, limits, pad_id=9, pool_size=100).collect()}
 
     for number, own in gapless(rows, "sequence_id", "offset").items():
-        ids, used = np.frombuffer(sequences[number].ids, "<u4"), sum(row.length for row in own)
-        assert len(own) == len(sequences[number].segments) <= 4 and sum(row.loss_tokens for row in own) <= 40
+        (_, ids, segments), used = sequences[number], sum(row.length for row in own)
+        assert [(row.serial, row.offset) for row in own] == [(segment.serial, segment.offset) for segment in segments]
+        assert len(own) <= 4 and sum(row.loss_tokens for row in own) <= 40
         assert used <= len(ids) == 96 and set(ids[used:]) <= {9}
     by_example = gapless(rows, "serial", "start")
     for number, (prompt, response) in enumerate(examples):
         own = by_example[number]
-        parts = [np.frombuffer(sequences[row.sequence_id].ids, "<u4")[row.offset :][: row.length] for row in own]
+        parts = [sequences[row.sequence_id].input_ids[row.offset :][: row.length] for row in own]
         assert np.concatenate(parts).tolist() == [*ids_of(prompt), *ids_of(response), 7]
         assert sum(row.loss_tokens for row in own) == len(ids_of(response)) + 1
 
 
+def test_each_limit_binds_on_the_sample_conversations_and_only_answers_bear_loss(spark, sample_corpus, ids_of):
+    turns = {(row["conv_id"], row["turn"]): row for row in sample_rows(sample_corpus, "conversations")}
+    examples, loads = defaultdict(list), []
+    for _, ids, segments in packed_conversations(spark, sample_corpus).collect():
+        loads.append((sum(one.length for one in segments), len(segments), sum(one.loss_tokens for one in segments)))
+        for one in segments:
+            examples[one.conv_id, one.turn].append((one.start, ids[one.offset :][: one.length], one.loss_tokens))
+
+    assert tuple(map(max, zip(*loads))) == astuple(INSTRUCTION_LIMITS)
+    assert examples.keys() == {key for key, row in turns.items() if row["role"] == "assistant"}
+    for (conv_id, turn), pieces in examples.items():
+        prompt, answer = (ids_of(turns.get((conv_id, at), {}).get("text")) for at in (turn - 1, turn))
+        assert [token for _, ids, _ in sorted(pieces) for token in ids] == [*prompt, *answer, 0]
+        assert sum(loss for *_, loss in pieces) == len(answer) + 1
+
+
+def test_every_choice_is_the_fitting_piece_with_the_greatest_dot_product():
+    draw, capacity = np.random.default_rng(0), (97, 5, 41)
+    lengths = draw.integers(1, 60, 200)
+    losses = draw.integers(0, np.minimum(lengths, 41) + 1)
+    waiting = {piece: (length, 1, loss) for piece, (length, loss) in enumerate(zip(lengths.tolist(), losses.tolist()))}
+    scarcity = [Fraction(sum(amounts), limit**3) for amounts, limit in zip(zip(*waiting.values()), capacity)]
+    sequence, room, expected = 0, capacity, {}
+    while waiting:
+        fitting = [piece for piece, needs in waiting.items() if all(need <= left for need, left in zip(needs, room))]
+        if not fitting:
+            sequence, room = sequence + 1, capacity
+            continue
+        best = max(fitting, key=lambda piece: sum(a * b * c for a, b, c in zip(scarcity, waiting[piece], room)))
+        expected[best] = (sequence, capacity[0] - room[0])
+        room = [left - need for left, need in zip(room, waiting.pop(best))]
+    assert dict(enumerate(zip(*place(lengths, losses, Limits(*capacity))))) == expected
+
+
 def test_pieces_that_complement_each_other_share_a_sequence():
     sequences, offsets = place(np.array([5, 5, 5, 5]), np.array([0, 0, 4, 4]), Limits(10, 8, 4))
     assert (sequences.tolist(), offsets.tolist()) == ([0, 1, 0, 1], [5, 5, 0, 0])

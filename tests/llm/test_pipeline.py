@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from batchgauge.llm import queries
+from batchgauge.llm.tokens.merging import vocabulary_file
 from batchgauge.session import store_pass
 from tests.llm.corpora import document_table, documents, prose
 
@@ -17,7 +20,7 @@ from tests.llm.corpora import document_table, documents, prose
 @pytest.fixture(scope="module")
 def empty_corpus(tmp_path_factory, sample_corpus) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in ("documents", "labels", "pages", "embeddings", "conversations"):
         pq.write_table(pq.read_schema(f"{sample_corpus}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
@@ -48,8 +51,14 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, empty_cor
         assert all((row.n_chars or 0) == len(row.text or "") and set(row[5:]) == {"extra"} for row in rows)
         docs = result
 
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, empty_corpus).where("start = 0").collect()
-    assert len(pieces) == len(texts) and {piece.doc_id for piece in pieces} == set(texts)
+    pieces = defaultdict(dict)
+    for sequence in store_pass(corpus_pipeline.STAGES[-1][1](spark, docs, empty_corpus)).collect():
+        assert len(sequence.input_ids) == 1024 and sequence.doc_ids == [one.doc_id for one in sequence.segments]
+        for segment in sequence.segments:
+            pieces[segment.doc_id][segment.start] = sequence.input_ids[segment.offset :][: segment.length]
+    ids = {doc_id: [token for start in sorted(own) for token in own[start]] for doc_id, own in pieces.items()}
+    decode = Tokenizer.from_file(str(vocabulary_file(queries.BYTE_VOCABULARY))).decode
+    assert {doc_id: decode(own[:-1]) or None for doc_id, own in ids.items()} == texts
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
@@ -88,7 +97,12 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
         queries.simhash_groups,
         queries.repeated_passages,
         queries.packed_sequences,
+        queries.packed_conversations,
+        queries.document_fingerprints,
         queries.nearest_embeddings,
+        queries.borrowed_passages,
+        queries.document_runs,
+        queries.conversation_trie,
     ]
     with ThreadPoolExecutor(5) as pool:
         assert list(pool.map(lambda job: job(spark, empty_corpus).collect(), jobs)) == [[]] * len(jobs)

@@ -53,10 +53,31 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     assert Counter((row.text, row.x0, row.before) for row in sharded) == Counter((text, "mine", 1) for text in texts)
 
 
-def test_the_sample_corpus_without_python(spark, sample_corpus):
-    result = document_shards(spark, sample_corpus)
-    rows = result.collect()
+def test_rows_follow_the_textbook_curve_through_their_ranks(spark):
+    def level(values, own):
+        return int(16 * (sum(value < own for value in values) + values.count(own) / 2) / len(values))
+
+    def along_curve(x, y):
+        distance = 0
+        for side in (8, 4, 2, 1):
+            right, up = x & side > 0, y & side > 0
+            distance += side * side * (3 * right ^ up)
+            if not up:
+                x, y = (15 - y, 15 - x) if right else (y, x)
+        return distance
+
+    draw = random.Random(0)
+    sizes, hosts = [int(draw.lognormvariate(2, 2)) for _ in range(300)], draw.choices("aaaabcdefghijklmnop", k=300)
+    table = spark.createDataFrame(list(zip(range(300), sizes, hosts)), ["id", "size", "host"])
+    sharded = assign_shards(table, ["size", "host"], 7, ["id"], bits=4).orderBy("shard", "slot")
+    expected = sorted((along_curve(level(sizes, sizes[n]), level(hosts, hosts[n])), n) for n in range(300))
+    assert sharded.select("curve_index", "id").collect() == expected
+
+
+def test_the_sample_corpus_without_python(spark, sample_corpus, monkeypatch):
+    # Any step that needed a Python worker would fail to start one.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    rows = document_shards(spark, sample_corpus).collect()
     assert_even_runs(rows, 16)
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(sample_corpus)}
     assert {row[:3] for row in rows} == {(doc_id, len(data) + 1, crc32(data)) for doc_id, data in texts.items()}
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from batchgauge.llm import sketches
+from batchgauge.llm.ordering import beside_next
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -30,11 +33,32 @@ def test_containment_between_very_unequal_texts(spark):
     book = f"{prose(3, 60_000)} {page} {prose(4, 60_000)}"
     half = f"{page} {prose(5, 1000)}"
     pairs = [(page, book), (half, book), (prose(6, 1000), book), (book, page), ("", book), (None, "")]
-    share = sketches.containment(sketches.sketch("part"), sketches.sketch("whole"))
+    share = sketches.containment(sketches.fingerprint("part"), sketches.fingerprint("whole"))
     shares = [row[0] for row in spark.createDataFrame(pairs, "part string, whole string").select(share).collect()]
     assert shares == [1, pytest.approx(0.5, abs=0.06), 0, pytest.approx(1 / 121, rel=0.2), 0, 1]
 
 
+def test_each_document_is_compared_with_the_next_and_unrelated_short_texts_are_not_alike(spark):
+    def plain_fingerprint(text):
+        return plain_sketch(text) or [xxhash.xxh64_intdigest(text, 42) | 2**63]
+
+    short = ["the train is late", "buy cheap shoes"]
+    assert not any(map(plain_sketch, short))
+    texts = [*short, *ODD_TEXTS, *(prose(n % 4, 10 * n) for n in range(30)), "again", "again"]
+    ids = [-9, -8, *(None if n % 7 == 0 else n // 3 for n in range(len(texts) - 4)), 99, 99]
+    ordered = sorted((doc_id is not None, doc_id or 0, text or "", doc_id) for doc_id, text in zip(ids, texts))
+    expected = Counter()
+    for (*_, text, doc_id), (*_, following, _) in zip(ordered, ordered[1:] + ordered[:1]):
+        own, other = plain_fingerprint(text), plain_fingerprint(following)
+        written = ("".join(f"{value:016x}" for value in hashes) for hashes in (own, other))
+        expected[doc_id, *written, len(set(own) & set(other)) / len(own)] += 1
+
+    pairs = beside_next(documents(spark, texts, ids).withColumn("key", F.lit(1))).withColumn("near_next", F.lit("x"))
+    compared = sketches.compare(pairs, "text", next="next_text")
+    assert Counter(compared.select("doc_id", "fingerprint", "next_fingerprint", "near_next").collect()) == expected
+    assert [row[-1] for row in expected if row[0] == -9] == [0]
+
+
 def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
     first, second = prose(7, 300), f"{prose(7, 100)} {prose(8, 200)}"
     expected = sorted({*plain_sketch(first), *plain_sketch(second)})

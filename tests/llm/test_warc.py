@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -88,3 +89,20 @@ def test_many_archives_merge_into_ordered_histories(spark, tmp_path):
 def test_the_sample_pages(spark, sample_corpus):
     pages = [(row["page_id"], row["html"]) for row in sample_rows(sample_corpus, "pages")]
     assert Counter(row[:5] for row in page_archive(spark, sample_corpus).collect()) == expected_records(pages)
+
+
+def test_a_relative_folder_is_resolved_once_for_the_archives_and_their_manifest(spark, tmp_path):
+    relative = os.path.relpath(tmp_path / "my archives", spark._jvm.System.getProperty("user.dir"))
+    pages = spark.createDataFrame([(1, "http://example.org", "<p>")], "page_id long, url string, html string")
+    (capture,) = capture_index(write_archives(pages, relative)).collect()
+    assert capture.archive.startswith(f"file:{tmp_path}/my archives/")
+    assert read_payload(capture.archive, capture.offset) == b"<p>"
+
+
+def test_no_task_gets_all_captures_of_a_hot_url(unaided, tmp_path):
+    url = "concat('http://example.org/', if(id % 2 = 0, 'hot', string(id))) AS url"
+    pages = unaided.range(4000).selectExpr("id AS page_id", url, "'' AS html")
+    index = capture_index(write_archives(pages, str(tmp_path)), range_size=200)
+    hot = [row for row in index.withColumn("task", F.spark_partition_id()).collect() if row.url.endswith("hot")]
+    assert sorted(row.visit for row in hot) == list(range(1, 2001))
+    assert max(Counter(row.task for row in hot).values()) < 1500

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.analytics import queries as analytics
 from batchgauge.models import queries as models
-from batchgauge.plans import ingest, maintenance, quality, refresh, staging
+from batchgauge.plans import archiving, ingest, maintenance, quality, refresh, staging
 from batchgauge.session import build_session
 from batchgauge.settings import parse_settings
 from batchgauge.sources.database import Database, DatabaseReport
@@ -24,7 +24,7 @@ from batchgauge.sources.historian import DEFAULT_FETCH, http_source
 from batchgauge.streaming import queries as streaming
 from batchgauge.streaming.files import IN_PLACE, Arrivals
 
-_JOB_MODULES = (refresh, staging, ingest, quality, maintenance, streaming, analytics, models)
+_JOB_MODULES = (refresh, archiving, staging, ingest, quality, maintenance, streaming, analytics, models)
 _CREDENTIALS = {"user": "BATCHGAUGE_DB_USER", "password": "BATCHGAUGE_DB_PASSWORD"}
 _HISTORIAN_HEADERS = "BATCHGAUGE_HISTORIAN_HEADERS"
 _UNLESS_GIVEN = {
@@ -80,7 +80,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             command.add_argument("--end", type=_moment, help="exclusive end of the run, if before the present")
             command.add_argument("--now", type=_moment, help="the present, to repeat a run; by default the clock")
         if "archive_dir" in accepts:
-            command.add_argument("--archive", help="output folder of sensor_archive_compaction, to read from")
+            command.add_argument("--archive", help="folder of the dated archives, to read only the needed days")
         if "arrivals" in accepts:
             command.add_argument("--landing", help="folder in which files arrive; by default the input table")
             command.add_argument("--files-per-increment", type=int, help="most files that one increment takes")

@@ -33,6 +33,11 @@ def wall_clock(second: int | str) -> str:
     return f"({_EPOCH} + CAST({second} AS INTERVAL SECOND))"
 
 
+def date_of(second: int | str) -> str:
+    """The calendar date of an epoch second."""
+    return f"CAST({wall_clock(second)} AS DATE)"
+
+
 def floor_to(second: str, width: int) -> str:
     """The start of the clock-aligned period of `width` seconds that holds `second`."""
     return f"(({second}) - pmod({second}, {width}))"

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from batchgauge.functions.clock import DAY, wall_clock
+from batchgauge.functions.clock import date_of, wall_clock
 
 # Lines with similar starts share a bound, so that the pushed filter stays short.
 MOST_BOUNDS = 12
 
+# Stored tables repeat a row's time in these columns, as a date and as an epoch second, for Spark to skip files by.
+SKIPPING_COLUMNS = ("plant_date", "plant_second")
+
 
 @dataclass(frozen=True)
 class LineStarts:
@@ -30,37 +34,36 @@ class LineStarts:
         """Every start moved back."""
         return LineStarts({line: second - int(lookback.total_seconds()) for line, second in self.seconds.items()})
 
-    def months(self) -> LineStarts:
-        """Every start moved back to the beginning of its calendar month."""
-        days = {line: self.seconds[line] // DAY - start.day + 1 for line, start in self.dates().items()}
-        return LineStarts({line: day * DAY for line, day in days.items()})
-
-    def dates(self) -> dict[int, date]:
-        """The calendar date of each start."""
-        return {line: date(1970, 1, 1) + timedelta(days=second // DAY) for line, second in self.seconds.items()}
-
     def second(self, line: str = "line_id") -> str:
         """An expression for a line's start; null for other lines."""
         return f"try_element_at({self._map()}, {line})"
 
-    def as_rows(self, spark: SparkSession) -> DataFrame:
-        """One row per `line_id`, with its `second`."""
-        return spark.sql(f"SELECT explode({self._map()}) AS (line_id, second)")
-
-    def keep(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows of these lines whose column `time`, a time or an epoch second, is not before their line's start.
+    def keep(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """The rows of these lines that are not before their line's start, by the columns that `time_filter` names.
 
         Beside the exact test goes one of plain comparisons, which Spark can hand on to the source.
         """
-        as_time = str if dict(rows.dtypes)[time] == "bigint" else wall_clock
-        pushed = bounds_by_line("line_id", self.seconds, lambda second: f"{time} >= {as_time(f'{second}L')}")
-        return rows.where(f"({pushed}) AND {time} >= {as_time(self.second())}")
+        reaches = partial(time_filter, rows.columns, time, ">=")
+        return rows.where(f"({bounds_by_line('line_id', self.seconds, reaches)}) AND {reaches(self.second())}")
 
     def _map(self) -> str:
         entries = ", ".join(f"{line}L, {second}L" for line, second in self.seconds.items())
         return f"CAST(map({entries}) AS map<bigint, bigint>)"
 
 
+def time_filter(columns: Collection[str], time: str | None, relation: str, second: int | str) -> str:
+    """`>=` or `<=` against an epoch second, on the column `time` and on the `SKIPPING_COLUMNS` that there are."""
+    bounds = {time: wall_clock(second), "plant_date": date_of(second), "plant_second": second}
+    return " AND ".join(f"{column} {relation} {bound}" for column, bound in bounds.items() if column in columns)
+
+
+def slice_folders(starts: Mapping[str, int], other_lines: int | str = "NULL") -> str:
+    """A partition filter for the stored payloads that reach the date of their line's start. Codes are SQL literals."""
+    entries = ", ".join(f"md5({code}), {second}L" for code, second in starts.items())
+    start = f"try_element_at(CAST(map({entries}) AS map<string, bigint>), line_key)"
+    return f"last_date >= {date_of(f'coalesce({start}, {other_lines})')}"
+
+
 def bounds_by_line(column: str, starts: Mapping[int | str, int], reaches: Callable[[int], str]) -> str:
     """A condition `column IN (...) AND ... OR ...` that holds at least wherever a row `reaches` its line's start.
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 
 from batchgauge.functions.clock import epoch_second, plant_time, to_utc, wall_clock
 from batchgauge.functions.sql import all_present, named, text
-from batchgauge.operators.line_starts import LineStarts, bounds_by_line
+from batchgauge.operators.line_starts import SKIPPING_COLUMNS, LineStarts, bounds_by_line, slice_folders, time_filter
 from batchgauge.operators.standards import IS_COMPLETE
 from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, measure
 from batchgauge.settings import DEFAULT_RESUME, ResumeSettings
 
+# Only a row with both behind times can be a checkpoint.
+TIMED_PK = f"CASE WHEN {all_present('behind_start_datetime', 'behind_end_datetime')} THEN pk END"
+
 
 @dataclass(frozen=True)
 class ReportState:
@@ -34,14 +37,13 @@ def checkpoints(reports: DataFrame) -> DataFrame:
 
     That is the largest `pk`, which need not be the latest batch.
     """
-    timed_pk = f"CASE WHEN {all_present('behind_start_datetime', 'behind_end_datetime')} THEN pk END"
     return reports.groupBy("line_id").agg(
         *named(
             last_pk="max(pk)",
-            checkpoint_pk=f"max({timed_pk})",
-            checkpoint_start=f"max_by(behind_start_datetime, {timed_pk})",
-            checkpoint_end=f"max_by(behind_end_datetime, {timed_pk})",
-            checkpoint_spec=f"max_by(behind_norm_name, {timed_pk})",
+            checkpoint_pk=f"max({TIMED_PK})",
+            checkpoint_start=f"max_by(behind_start_datetime, {TIMED_PK})",
+            checkpoint_end=f"max_by(behind_end_datetime, {TIMED_PK})",
+            checkpoint_spec=f"max_by(behind_norm_name, {TIMED_PK})",
         )
     )
 
@@ -69,7 +71,7 @@ class ResumeScan:
     """Restricts tables to each line's range: from a lookback before its resume point up to the end of the run.
 
     The run ends at its settings' `end` or at the present, whichever is earlier. The `resume_points` have one row per
-    catalogued line. Their starts also choose the files to read, so a new line costs only its own history.
+    catalogued line. On rows from an archive the same filters prune files, so a new line costs only its own history.
     """
 
     def __init__(self, points: DataFrame, settings: ResumeSettings = DEFAULT_RESUME) -> None:
@@ -93,7 +95,7 @@ class ResumeScan:
 
     def sensor_rows(self, rows: DataFrame) -> DataFrame:
         """Stored sensor rows, by `line_id` and `dt`."""
-        return self.sensor_starts.keep(rows, "dt").where(f"dt < {self._end}")
+        return self._up_to_end(self.sensor_starts.keep(rows, "dt"), "dt")
 
     def readings(self, rows: DataFrame) -> DataFrame:
         """The same for decoded readings, which have no source to hand a filter to."""
@@ -101,20 +103,25 @@ class ResumeScan:
 
     def target_records(self, records: DataFrame) -> DataFrame:
         """Target records by their start alone: an earlier one that is still in force is not kept."""
-        return self.record_starts.keep(records, "start_time").where(f"start_time < {self._end}")
+        return self._up_to_end(self.record_starts.keep(records, "start_time"), "start_time")
 
     def incomplete_records(self, records: DataFrame) -> DataFrame:
         """The incomplete records that are in range, or might be because they lack a line or a start."""
         incomplete = records.where(f"NOT {IS_COMPLETE}").selectExpr("*", "'incomplete' AS verdict")
-        earliest = wall_clock(f"{min(self.record_starts.seconds.values(), default=0)}L")
-        unplaced = f"start_time IS NULL OR line_id IS NULL AND start_time >= {earliest} AND start_time < {self._end}"
-        return self.target_records(incomplete).unionByName(incomplete.where(unplaced))
+        columns, earliest = records.columns, min(self.record_starts.seconds.values(), default=0)
+        undated = incomplete.where(f"{'plant_date' if 'plant_date' in columns else 'start_time'} IS NULL")
+        lineless = incomplete.where(f"line_id IS NULL AND {time_filter(columns, 'start_time', '>=', earliest)}")
+        unplaced = undated.drop(*SKIPPING_COLUMNS).unionByName(self._up_to_end(lineless, "start_time"))
+        return self.target_records(incomplete).unionByName(unplaced)
 
     def payloads(self, payloads: DataFrame) -> DataFrame:
         """Payloads whose slice reaches into their line's range; for unknown lines, into any line's range."""
         starts = self.payload_starts
         if not starts:
             return payloads.where("false")
+        if "line_key" in payloads.columns:
+            folders = slice_folders(starts, other_lines=min(starts.values()))
+            payloads = payloads.where(folders).drop("line_key", "last_date")
 
         def reaches(second: int | str) -> str:
             return f"(slice_end >= {wall_clock(second)} OR slice_start >= {wall_clock(second)})"
@@ -122,7 +129,7 @@ class ResumeScan:
         unknown = f"line_code NOT IN ({', '.join(starts)}) AND {reaches(min(starts.values()))}"
         exactly = reaches(f"try_element_at({self._start_map()}, line_code)")
         known = f"({bounds_by_line('line_code', starts, reaches)}) AND {exactly}"
-        return payloads.where(f"slice_start < {self._end} AND ({known} OR {unknown})")
+        return self._up_to_end(payloads.where(f"{known} OR {unknown}"), "slice_start")
 
     def spans(self, spans: DataFrame) -> DataFrame:
         """Spans of epoch seconds, as `densify` takes them, cut down to their line's range."""
@@ -135,6 +142,9 @@ class ResumeScan:
             ),
         )
 
+    def _up_to_end(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(time_filter(rows.columns, time, "<=", self.end_second - 1)).drop(*SKIPPING_COLUMNS)
+
     def _start_map(self) -> str:
         entries = ", ".join(f"{code}, {second}L" for code, second in self.payload_starts.items())
         return f"CAST(map({entries}) AS map<string, bigint>)"

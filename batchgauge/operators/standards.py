@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from batchgauge.functions.clock import epoch_second, midpoint_second
 from batchgauge.functions.signals import clean_spec
 from batchgauge.functions.sql import all_present, named, record
+from batchgauge.operators.line_starts import SKIPPING_COLUMNS
 
 IS_COMPLETE = (
     f"({all_present('line_id', 'start_time', 'end_time', 'zk_standard', 'spec')}"
@@ -23,6 +24,7 @@ HAS_TARGET = "(station = 'front' OR zk_standard > 0)"
 def target_records(front: DataFrame, behind: DataFrame) -> DataFrame:
     """Both standards tables as one, with a `station`. The behind station weighs nothing, so has no weight target."""
     shared = ["id", "line_no AS line_id", "start_time", "end_time", "spec", "std2 AS zk_standard"]
+    shared += [column for column in SKIPPING_COLUMNS if column in front.columns and column in behind.columns]
     return front.selectExpr("'front' AS station", *shared, "std1 AS zl_standard").unionByName(
         behind.selectExpr("'behind' AS station", *shared), allowMissingColumns=True
     )

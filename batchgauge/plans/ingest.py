@@ -12,13 +12,13 @@ from batchgauge.functions.sql import named
 from batchgauge.operators.dense import densify, heard_hours, pivot_signals
 from batchgauge.operators.resume import ResumeScan
 from batchgauge.plans.inputs import read_feed, read_parsed_payloads
+from batchgauge.schemas import FINAL_WEIGHTS, SIGNALS
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.sources import feed, payloads
-from batchgauge.sources.plant import read_table
+from batchgauge.sources.archive import BY_DATE_AND_LINE, Archive
+from batchgauge.sources.plant import read_sensor_frame, read_table
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.table import BY_LINE, Table, by_date
-
-BY_LINE_AND_DATE = by_date("dt") | BY_LINE
+from batchgauge.sources.table import Table
 
 
 def payload_validation(
@@ -51,7 +51,7 @@ def sensor_frame_build(
     parsed = read_parsed_payloads(spark, data_dir)
     frame = payload_frame(parsed, read_table(spark, data_dir, "tag_catalog"), Quarantine(spark, folder, strict))
     # The fill has already brought each line's day into one task, so the dense rows need no shuffle.
-    table = Table(spark, f"{folder}/sensor_frame", BY_LINE_AND_DATE, sort_by=["dt"], gather=False)
+    table = Table(spark, f"{folder}/sensor_frame", BY_DATE_AND_LINE, sort_by=["dt"], gather=False)
     return table.write(frame).read()
 
 
@@ -84,27 +84,22 @@ def sensor_archive_compaction(
     Stores the table `sensor_archive`, split by line and date. Only the days that the input has are rewritten, and
     with `only_date` only those of that date.
     """
-    landed = read_table(spark, data_dir, "sensor_samples")
+    landed = read_sensor_frame(spark, data_dir)
     if only_date is not None:
         midnight = f"TIMESTAMP_NTZ'{only_date.isoformat()}'"
         landed = landed.where(f"dt >= {midnight} AND dt < {midnight} + INTERVAL 1 DAY")
-    archive = sensor_archive(spark, output_folder(spark, output_dir)).replace(landed.distinct())
+    archive = Archive(spark, output_folder(spark, output_dir), "sensor_samples").replace(landed.distinct())
 
     day = {"line_id": "line_id", "sample_date": "CAST(dt AS DATE)"}
     source = landed.groupBy(*named(**day)).agg(*named(source_rows="count(*)"))
     written = (
-        archive.read(None if only_date is None else archive.partitions_of(landed))
+        (archive.read() if only_date is None else archive.between(only_date, only_date))
         .groupBy(*named(**day))
         .agg(*named(row_count="count(*)", first_dt="min(dt)", last_dt="max(dt)"))
     )
     return source.join(written, list(day))
 
 
-def sensor_archive(spark: SparkSession, folder: str) -> Table:
-    """The table that `sensor_archive_compaction` keeps in its output folder."""
-    return Table(spark, f"{folder}/sensor_archive", BY_LINE_AND_DATE, sort_by=["dt"])
-
-
 def payload_frame(
     parsed: DataFrame, tags: DataFrame, quarantine: Quarantine, scan: ResumeScan | None = None
 ) -> DataFrame:
@@ -120,10 +115,16 @@ def payload_frame(
     if scan is not None:
         readings, spans = scan.readings(readings), scan.spans(spans)
     with alongside(parsed.sparkSession, *payloads.quarantine_jobs(parsed, entries, quarantine)):
-        return densify(pivot_signals(readings, "payload_id"), spans)
+        return densify(pivot_signals(readings, "payload_id", _signals(tags)), spans)
 
 
 def feed_frame(readings: DataFrame, tags: DataFrame, lines: DataFrame) -> DataFrame:
     """The sensor frame of raw feed readings."""
     placed = feed.place_readings(readings, tags, lines)
-    return densify(pivot_signals(placed, "reading_id"), heard_hours(placed))
+    return densify(pivot_signals(placed, "reading_id", _signals(tags)), heard_hours(placed))
+
+
+def _signals(tags: DataFrame) -> list[str]:
+    """The usual signals, and the channels of a final scale if any line has tags for them."""
+    scales = tags.where(tags["column_name"].isin(*FINAL_WEIGHTS)).select("column_name").collect()
+    return [*SIGNALS, *(channel for channel in FINAL_WEIGHTS if (channel,) in scales)]

@@ -12,9 +12,9 @@ from batchgauge.operators.standards import target_records
 from batchgauge.schemas import CHANNELS, STATIONS
 from batchgauge.session import spread_out
 from batchgauge.settings import ReportSettings
+from batchgauge.sources.archive import Archive
 from batchgauge.sources.payloads import parse_payloads
-from batchgauge.sources.plant import read_table
-from batchgauge.sources.recent_files import read_recent
+from batchgauge.sources.plant import read_sensor_frame, read_table
 from batchgauge.sources.report_store import ParquetReport
 
 
@@ -28,13 +28,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return read_table(spark, data_dir, "tag_readings"), *read_catalogs(spark, data_dir)
 
 
-def read_payloads(spark: SparkSession, data_dir: str, scan: ResumeScan | None = None) -> DataFrame:
-    """The landed payloads, spread over the cores for parsing: all, or those in the range of a scan."""
-    if scan is None:
-        return spread_out(read_table(spark, data_dir, "tag_payloads"), "payload_id")
-    times = ["slice_start", "slice_end"]
-    recent = read_recent(spark, data_dir, "tag_payloads", "line_code", times, scan.payload_starts)
-    return spread_out(scan.payloads(recent), "payload_id")
+def read_payloads(
+    spark: SparkSession, data_dir: str, scan: ResumeScan | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """The landed or archived payloads, spread over the cores for parsing: all, or those in the range of a scan."""
+    name = "tag_payloads"
+    payloads = Archive(spark, archive_dir, name).read() if archive_dir else read_table(spark, data_dir, name)
+    return spread_out(scan.payloads(payloads) if scan else payloads, "payload_id")
 
 
 def read_parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +42,19 @@ def read_parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_payloads(read_payloads(spark, data_dir), read_table(spark, data_dir, "line_catalog"))
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stations' target records."""
-    return target_records(*(read_table(spark, data_dir, f"{station}_standards") for station in STATIONS))
+def read_records(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Both stations' target records: from the archive folder if it holds them, and else from the data folder."""
+
+    def standards(name: str) -> DataFrame:
+        archive = archive_dir and Archive(spark, archive_dir, name)
+        return archive.read() if archive and archive.table.exists else read_table(spark, data_dir, name)
+
+    return target_records(*(standards(f"{station}_standards") for station in STATIONS))
 
 
-def read_recent_records(spark: SparkSession, data_dir: str, scan: ResumeScan) -> DataFrame:
-    """The same from only those files that reach into the range of a scan."""
-    tables, starts = (f"{station}_standards" for station in STATIONS), scan.record_starts.seconds
-    return target_records(*(read_recent(spark, data_dir, name, "line_no", ["start_time"], starts) for name in tables))
+def read_frame(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The landed or archived sensor rows with every channel that they have, as the report takes them."""
+    return Archive(spark, archive_dir, "sensor_samples").read() if archive_dir else read_sensor_frame(spark, data_dir)
 
 
 def read_samples(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from batchgauge.operators.batches import BATCH
 from batchgauge.operators.capability import CHANNEL, bucket_start
 from batchgauge.operators.cells import sensor_cells, spec_cells
 from batchgauge.operators.presence import each_second
-from batchgauge.plans.inputs import read_channel_pieces, read_records, read_samples, read_steady_pieces
+from batchgauge.plans.inputs import read_channel_pieces, read_frame, read_records, read_samples, read_steady_pieces
 from batchgauge.schemas import CHANNELS, FLAGS, SIDE_COUNTS, SPEEDS, STATIONS
 from batchgauge.session import materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -26,7 +26,7 @@ def batch_quality_report(
 
     Stores the table `quality_report`, ordered by line and batch start.
     """
-    rows = report.quality_report(read_samples(spark, data_dir), read_records(spark, data_dir), settings)
+    rows = report.quality_report(read_frame(spark, data_dir), read_records(spark, data_dir), settings)
     table = Table(spark, f"{output_folder(spark, output_dir)}/quality_report")
     return report.pack_metrics(table.write(rows.orderBy(*report.REPORT_KEY)).read())
 

@@ -15,15 +15,8 @@ from batchgauge.operators import resume as resuming
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ReportState, ResumeScan
 from batchgauge.operators.standards import IS_COMPLETE
-from batchgauge.plans.ingest import feed_frame, payload_frame, sensor_archive
-from batchgauge.plans.inputs import (
-    open_report,
-    read_catalogs,
-    read_feed,
-    read_payloads,
-    read_recent_records,
-    read_records,
-)
+from batchgauge.plans.ingest import feed_frame, payload_frame
+from batchgauge.plans.inputs import open_report, read_catalogs, read_feed, read_frame, read_payloads, read_records
 from batchgauge.schemas import STATIONS, WRITTEN_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, DEFAULT_RESUME, UP_TO_NOW, ReportSettings, ResumeSettings
@@ -33,7 +26,6 @@ from batchgauge.sources.historian import DEFAULT_FETCH, FetchSettings, Source, l
 from batchgauge.sources.payloads import parse_payloads
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.recent_files import read_recent
 from batchgauge.sources.report_store import ParquetReport, ReportStore
 
 
@@ -49,6 +41,7 @@ def report_refresh_job(
     standards: Database | None = None,
     fetch: FetchSettings = DEFAULT_FETCH,
     lines: DataFrame | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The main job: turn every line's new historian payloads into batch rows and merge them into the report.
 
@@ -62,6 +55,7 @@ def report_refresh_job(
         standards: Take the two standards tables from this database instead of the data folder.
         fetch: How the historian is asked.
         lines: Refresh only these rows of the line catalog.
+        archive_dir: The output folder of `dated_input_archive`, of which only each line's own dates are read.
     """
     folder = output_folder(spark, output_dir)
     target = target or open_report(spark, data_dir, folder)
@@ -69,11 +63,11 @@ def report_refresh_job(
     tags, all_lines = read_catalogs(spark, data_dir)
     resume = resume or (UP_TO_NOW if historian else DEFAULT_RESUME)
     state, scan = _resume(target, tags, all_lines if lines is None else lines, resume)
-    records = read_target_records(standards, scan) if standards else read_recent_records(spark, data_dir, scan)
+    records = read_target_records(standards, scan) if standards else read_records(spark, data_dir, archive_dir)
 
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
         if historian is None:
-            landed = read_payloads(spark, data_dir, scan)
+            landed = read_payloads(spark, data_dir, scan, archive_dir)
         else:
             landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder), fetch)
         frame = payload_frame(parse_payloads(landed, all_lines), tags, quarantine, scan)
@@ -93,14 +87,13 @@ def incremental_refresh(
     """The same as `report_refresh_job` from the sensor archive, reading only what follows each line's checkpoint.
 
     Args:
-        archive_dir: The output folder of `sensor_archive_compaction`, to read instead of `sensor_samples`. Of that
-            archive, only the folders of each line's own dates are even listed.
+        archive_dir: The output folder of `sensor_archive_compaction`, to read instead of `sensor_samples`. Only each
+            line's own dates are read. The standards come from there too, if `dated_input_archive` keeps them there.
     """
     target = target or open_report(spark, data_dir, output_folder(spark, output_dir))
-    state, scan = _resume(target, *read_catalogs(spark, data_dir), resume)
-    samples, records = _scan_samples(spark, data_dir, scan, archive_dir), read_recent_records(spark, data_dir, scan)
-    computed = quality_report(samples, scan.target_records(records), settings)
-    return changed_rows(target, merge_into(target, computed, state))
+    samples, records = read_frame(spark, data_dir, archive_dir), read_records(spark, data_dir, archive_dir)
+    changes = refresh_from_samples(target, samples, records, *read_catalogs(spark, data_dir), settings, resume)
+    return changed_rows(target, changes)
 
 
 def refresh_in_database(
@@ -123,7 +116,7 @@ def refresh_in_database(
     records = read_target_records(database, scan)
     quarantine = Quarantine(spark, output_folder(spark, output_dir), strict)
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
-        computed = quality_report(_scan_samples(spark, data_dir, scan, archive_dir), records, settings)
+        computed = quality_report(scan.sensor_rows(read_frame(spark, data_dir, archive_dir)), records, settings)
 
     counts = {f"{station}_records": f"count_if(station = '{station}' AND {IS_COMPLETE})" for station in STATIONS}
     by_line = records.groupBy("line_id").agg(*named(**counts))
@@ -198,7 +191,7 @@ def resume_sensor_scan(
 ) -> DataFrame:
     """The distinct archive rows that each line's next run needs. `archive_dir` is as for `incremental_refresh`."""
     scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
-    return _scan_samples(spark, data_dir, scan, archive_dir).distinct()
+    return scan.sensor_rows(read_frame(spark, data_dir, archive_dir)).distinct()
 
 
 def resume_standards_scan(
@@ -207,10 +200,11 @@ def resume_standards_scan(
     output_dir: str | None = None,
     resume: ResumeSettings = DEFAULT_RESUME,
     strict: bool = False,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Both stations' target records for each line's next run. Incomplete ones in that range are quarantined."""
     scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
-    records = read_recent_records(spark, data_dir, scan)
+    records = read_records(spark, data_dir, archive_dir)
     Quarantine(spark, output_folder(spark, output_dir), strict).add("standards", scan.incomplete_records(records))
     return scan.target_records(records.where(IS_COMPLETE)).selectExpr(
         "station",
@@ -233,7 +227,10 @@ def refresh_from_samples(
     settings: ReportSettings = DEFAULT_REPORT,
     resume: ResumeSettings = DEFAULT_RESUME,
 ) -> DataFrame:
-    """One refresh from a sensor frame. It resumes from what the target holds, and returns what `merge_into` does."""
+    """One refresh from a sensor frame. It resumes from what the target holds, and returns what `merge_into` does.
+
+    Of samples and records that come from `Archive.read`, only the files of each line's own dates are read.
+    """
     state, scan = _resume(target, tags, lines, resume)
     computed = quality_report(scan.sensor_rows(samples), scan.target_records(records), settings)
     return merge_into(target, computed, state)
@@ -267,11 +264,3 @@ def _resume(
 ) -> tuple[ReportState, ResumeScan]:
     state = target.state()
     return state, ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
-
-
-def _scan_samples(spark: SparkSession, data_dir: str, scan: ResumeScan, archive_dir: str | None) -> DataFrame:
-    if archive_dir is None:
-        starts = scan.sensor_starts.seconds
-        return scan.sensor_rows(read_recent(spark, data_dir, "sensor_samples", "line_id", ["dt"], starts))
-    archive = sensor_archive(spark, archive_dir)
-    return scan.sensor_rows(archive.read(archive.partitions_since(scan.sensor_starts.dates())))

@@ -18,8 +18,9 @@ SIDES = ("op", "mc")
 GAUGES = tuple(f"{station}_{metric}" for station, metric in product(STATIONS, METRICS))
 MEASUREMENTS = tuple(f"{metric}_{side}" for metric, side in product(METRICS, SIDES))
 
-# The cutting station has no scale, so six of the eight possible channels are measured.
+# As a rule the cutting station has no scale, so six of the eight possible channels are measured.
 CHANNELS = ("front_zl_op", "front_zl_mc", "front_zk_op", "front_zk_mc", "behind_zk_op", "behind_zk_mc")
+FINAL_WEIGHTS = ("behind_zl_op", "behind_zl_mc")
 STATION_SPEED = {"front": "top_extruder_velocity", "behind": "line_velocity_real"}
 SPEEDS = ("top_extruder_velocity", "line_velocity_real", "line_velocity_set")
 FLAGS = ("control", "status")

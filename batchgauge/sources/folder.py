@@ -1,9 +1,8 @@
-"""Small files and listings on whatever file system Spark is configured for."""
+"""Small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -17,48 +16,32 @@ class Folder:
         self._files = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(self._path_type(path))
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine and to other libraries."""
+        return self._root.toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
-    def is_single_file(self) -> bool:
-        """Whether the path is a file rather than a folder."""
-        return self._files.getFileStatus(self._root).isFile()
-
-    def glob(self, pattern: str) -> list[str]:
-        """The names that match a pattern, in ascending order. They leave the JVM as one text, not one by one."""
-        found = self._files.globStatus(self._path(pattern))
-        if not found:
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{self._root.toString()}/")[1:])
-
-    def read_text(self, name: str, offset: int = 0, size: int | None = None) -> str:
-        """The content of a small text file, or of some bytes in a larger one."""
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
         stream = self._files.open(self._path(name))
         try:
-            stream.seek(offset)
-            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size)).decode()
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_texts(self, name: str, parts: Iterable[str]) -> list[int]:
-        """Create a file from its parts, one at a time, and return their sizes in bytes."""
-        stream, sizes = self._files.create(self._path(name), False), []
+    def publish_text(self, name: str, content: str) -> None:
+        """Create a text file that appears whole or not at all. Raises `FileExistsError` rather than replace one."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
-            for part in map(str.encode, parts):
-                stream.write(part)
-                sizes.append(len(part))
+            stream.write(content.encode())
         finally:
             stream.close()
-        return sizes
-
-    def publish_text(self, name: str, content: str) -> None:
-        """Create a text file that appears whole or not at all. Raises `FileExistsError` rather than replace one."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.write_texts(draft, [content])
-        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
+        if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
 
     def _path(self, name: str):

@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.functions.clock import epoch_second, format_historian_time, wall_clock
 from batchgauge.functions.sql import named, text
+from batchgauge.operators.line_starts import slice_folders
 from batchgauge.operators.ordered import number_rows
 from batchgauge.schemas import TABLES
-from batchgauge.session import measure
+from batchgauge.session import lookup_table, measure
 from batchgauge.settings import DEFAULT_RESUME
+from batchgauge.sources.archive import BY_SLICE
 from batchgauge.sources.payloads import IS_DOCUMENT, PAYLOAD_HEADER, SLICE_LENGTH, read_documents
-from batchgauge.sources.table import Table, by_month
+from batchgauge.sources.table import Table
 
 SLICE = ("line_code", "slice_start", "slice_end")
 
-# The landing table's note of its largest id, which spares a run the reading of older slices.
-_LAST_ID = "last_payload_id"
-
 # Called on executors with a line's code, its tags and a slice's inclusive bounds as text; returns the response.
 Source = Callable[[str, Sequence[str], str, str], str]
 
@@ -94,9 +93,8 @@ def plan_slices(ranges: DataFrame, length: timedelta = SLICE_LENGTH) -> DataFram
 
 
 def landing_table(spark: SparkSession, output_dir: str) -> Table:
-    """The newest response for each slice: the columns of `tag_payloads`, and whether the response is `usable`."""
-    keys = ["slice_start", "slice_end", "line_code"]
-    return Table(spark, f"{output_dir}/tag_payloads", by_month("slice_start"), sort_by=["slice_start"], keys=keys)
+    """Every response, by slice date and line: the columns of `tag_payloads`, and whether the response is `usable`."""
+    return Table(spark, f"{output_dir}/tag_payloads", BY_SLICE, sort_by=["slice_start"])
 
 
 def land_slices(
@@ -104,14 +102,16 @@ def land_slices(
 ) -> DataFrame:
     """Fetch those of `plan_slices` that have no usable response yet, and return the newest payload of each.
 
-    A response such as an error page is landed, but asked for again by the next run. So is a slice that was cut short,
-    since it has other bounds. If a slice fails in every attempt, the slices fetched with it are landed first, so a
-    restart goes on from there.
+    Responses are only ever appended. One such as an error page is landed, but asked for again by the next run. So is a
+    slice that was cut short, since it has other bounds. If a slice fails in every attempt, the slices fetched with it
+    are landed first, so a restart goes on from there. Nothing is read from before a line's first slice.
     """
-    missing, landed_up_to = slices, landing.notes.get(_LAST_ID, 0)
+    starts = slices.groupBy("line_code").agg(*named(second=epoch_second("min(slice_start)"))).collect()
+    in_reach = slice_folders({text(code): second for code, second in starts})
+    missing, landed_up_to = slices, landing.notes.get("last_payload_id", 0)
     if landing.exists:
-        missing = slices.join(landing.read_around(slices).where("usable"), list(SLICE), "left_anti")
-        if _LAST_ID not in landing.notes:
+        missing = slices.join(landing.scan().where(f"{in_reach} AND usable"), list(SLICE), "left_anti")
+        if "last_payload_id" not in landing.notes:
             (landed_up_to,) = landing.read().selectExpr("coalesce(max(payload_id), 0)").first()
     tags_by_line = tags.groupBy("line_code").agg(*named(tags="sort_array(collect_list(tag))"))
     pending = number_rows(missing.join(tags_by_line, "line_code"), ["slice_start", "line_code"], "slice_no")
@@ -119,19 +119,14 @@ def land_slices(
 
     # A first run commits even without slices, so that the table exists.
     pending_count = max(pending.count(), 0 if landing.exists else 1)
-    for first_id in range(landed_up_to + 1, landed_up_to + pending_count + 1, settings.slices_per_commit):
-        requests = pending.where(f"payload_id >= {first_id} AND payload_id < {first_id + settings.slices_per_commit}")
-        responses, (failure, last_id) = measure(
-            _fetch(requests, source, settings), "min(error)", "max(if(error IS NULL, payload_id, NULL))"
-        )
-        if last_id is not None:
-            landing.notes[_LAST_ID] = last_id
-        now = wall_clock(epoch_second(f"convert_timezone({text(settings.plant_zone)}, localtimestamp())"))
-        answered = read_documents(responses.where("error IS NULL"))
-        landing.upsert(answered.select(*PAYLOAD_HEADER, *named(fetched_at=now, payload="payload", usable=IS_DOCUMENT)))
-        if failure is not None:
-            raise FetchError(failure)
-    return landing.read_around(slices).join(slices, list(SLICE), "left_semi").select(*TABLES["tag_payloads"])
+    for last_id in range(landed_up_to, landed_up_to + pending_count, settings.slices_per_commit):
+        requests = pending.where(f"payload_id > {last_id} AND payload_id <= {last_id + settings.slices_per_commit}")
+        _land(_fetch(requests, source, settings), landing, last_id, settings.plant_zone)
+
+    landed = landing.scan().where(in_reach)
+    newest = landed.join(slices, list(SLICE), "left_semi").groupBy(*SLICE).agg(*named(payload_id="max(payload_id)"))
+    wanted = lookup_table(newest.select("payload_id"))
+    return landed.join(wanted, "payload_id", "left_semi").select(*TABLES["tag_payloads"])
 
 
 def describe_landed(slices: DataFrame, landed: DataFrame) -> DataFrame:
@@ -150,6 +145,18 @@ def describe_landed(slices: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def _land(responses: DataFrame, landing: Table, last_id: int, plant_zone: str) -> None:
+    """Append the responses that came, then raise if any did not. Noting the largest id spares later runs a scan."""
+    largest_id = f"coalesce(max(if(error IS NULL, payload_id, NULL)), {last_id})"
+    responses, (failure, last_id) = measure(responses, "min(error)", largest_id)
+    now = wall_clock(epoch_second(f"convert_timezone({text(plant_zone)}, localtimestamp())"))
+    answered = read_documents(responses.where("error IS NULL"))
+    rows = answered.select(*PAYLOAD_HEADER, *named(fetched_at=now, payload="payload", usable=IS_DOCUMENT))
+    landing.append(rows, last_payload_id=last_id)
+    if failure is not None:
+        raise FetchError(failure)
+
+
 def _fetch(requests: DataFrame, source: Source, settings: FetchSettings) -> DataFrame:
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgauge.schemas import TABLES, ddl
+from batchgauge.schemas import FINAL_WEIGHTS, TABLES, ddl
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_sensor_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `sensor_samples` with its declared schema, and with the channels of a final scale if any file has them."""
+    path = table_path(data_dir, "sensor_samples")
+    declared = read_table(spark, data_dir, "sensor_samples")
+    try:
+        stored = spark.read.parquet(path, mergeSchema=True).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+    scale = {channel: "double" for channel in FINAL_WEIGHTS if channel in stored}
+    return spark.read.schema(ddl({**TABLES["sensor_samples"], **scale})).parquet(path) if scale else declared
+
+
 def read_verified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table after checking its stored schema.
 

@@ -1,35 +1,33 @@
-"""Parquet tables that change all at once or not at all.
+"""Partitioned Parquet folders that change all at once or not at all.
 
-Spark's own overwrite deletes before it writes, and cannot replace a table that it reads. Here every write goes to a
-new folder, `<table>/data/write=<name>/<partition>`, and a small commit, published last, makes it count.
+Spark's own overwrite deletes before it writes, and cannot replace a table that it reads. So every write is appended
+under a number of its own, and a small commit, published last, makes it count:
 
-A stopped or failed job leaves the previous version readable. No file is ever changed or removed; use
-`Table.superseded_folders` to feed the storage's retention policy. A table has one writer at a time.
+    <table>/data/<partitions>/write=<number>/
+    <table>/begun/<number>
+    <table>/commits/<version>.json
+
+A reader turns the commit into one more partition filter, and Spark does all the pruning. A stopped or failed job leaves
+the previous version readable. No file is ever changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from datetime import date
+import json
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgauge.functions.clock import epoch_second, month_of
-from batchgauge.functions.sql import named
-from batchgauge.operators.ordered import keep_first
+from batchgauge.functions.clock import month_of
 from batchgauge.schemas import ddl
-from batchgauge.sources.commits import CommitLog, Write
 from batchgauge.sources.folder import Folder
 
 BY_LINE = {"line_id": "line_id"}
 
-# So many upserts to a month are compacted into one, and so many of these again: each row is rewritten only rarely.
-WRITES_PER_MERGE = 16
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_TIME_RANGES = 8
+_EMPTY = {"types": {}, "columns": [], "first": 1, "last": 0, "abandoned": [], "replaced": {}, "notes": {}}
 
 
 def by_month(time: str) -> dict[str, str]:
@@ -38,22 +36,21 @@ def by_month(time: str) -> dict[str, str]:
 
 
 def by_date(time: str) -> dict[str, str]:
-    """The partitioning by `month` and calendar `date`."""
-    return by_month(time) | {"date": f"CAST({time} AS DATE)"}
+    """The partitioning by the calendar date of a time, as `plant_date`."""
+    return {"plant_date": f"CAST({time} AS DATE)"}
 
 
 class Table:
     """A table as of the moment it was opened or last written through this object. Readers need only its path.
 
     Args:
-        partition_by: Partition columns with the expressions that derive them. Values must be numbers or dates, and
-            the first column should have few, such as months.
+        partition_by: Partition columns with the expressions that derive them. The first is a date or a number, and
+            its values are the table's periods.
         sort_by: The order of rows within each file of a partitioned table.
         gather: Shuffle each partition's rows into few files. Without it, every task writes its own.
-        keys: For `upsert`, the columns that identify a row and decide its partition. The first is a time or a number.
 
     Attributes:
-        notes: A few JSON values of the writer's own, such as a counter. They are committed with the next write.
+        version: How many writes have been committed.
     """
 
     def __init__(
@@ -63,184 +60,124 @@ class Table:
         partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
         gather: bool = True,
-        keys: Sequence[str] = (),
     ) -> None:
         self.path = path
-        self._spark = spark
-        self._partition_by = dict(partition_by or {})
-        self._sort_by, self._gather, self._keys = tuple(sort_by), gather, list(keys)
-        self._folder = Folder(spark, path)
-        self._log = CommitLog(self._folder)
-        self.notes = dict(self._log.facts.get("notes", {}))
-
-    @property
-    def version(self) -> int:
-        """How many writes have been committed."""
-        return self._log.version
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._partition_by, self._sort_by, self._gather = dict(partition_by or {}), tuple(sort_by), gather
+        self.version = _newest_version(self._folder)
+        self._facts = json.loads(self._folder.read_text(_commit_name(self.version))) if self.version else _EMPTY
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed, even if it had no rows."""
         return self.version > 0
 
-    def read(self, partitions: Collection[str] | None = None, where: str = "true") -> DataFrame:
-        """The committed rows: all, or those of some partitions, in which case no other folder is listed.
+    @property
+    def notes(self) -> Mapping:
+        """The few JSON values, such as a counter, that writers have committed along with their rows."""
+        return self._facts["notes"]
 
-        `where` is a condition on keys or partition columns.
-        """
+    def scan(self) -> DataFrame:
+        """The committed rows with their partition columns, by which later filters skip files."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        if partitions is None:
-            return self._scan(map(self._log.writes, self._log.months), where)
-        months, wanted = map(self._log.writes, _months_of(partitions)), set(partitions)
-        return self._scan(([one.without(set(one.partitions) - wanted) for one in writes] for writes in months), where)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the earliest to the latest of `rows` in each of their partitions, and perhaps more."""
-        time = self._time_number(rows)
-        touched = rows.groupBy(F.expr(self._partition_name())).agg(*named(low=f"min({time})", high=f"max({time})"))
-        ranges = {name: (low, high) for name, low, high in touched.collect()}
-        timed = sorted(bounds for bounds in ranges.values() if None not in bounds)
-        # A short filter is quicker to evaluate, and most new rows fall in the newest partitions.
-        near = [f"_time BETWEEN {low} AND {high}" for low, high in timed[-_TIME_RANGES:]]
-        older = [f"_time <= {high}" for _, high in timed[-_TIME_RANGES - 1 : -_TIME_RANGES]]
-        return self.read(ranges, " OR ".join(["_time IS NULL", *older, *near]))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions into which rows fall. An unpartitioned table has one, with an empty name."""
-        return sorted(row[0] for row in rows.selectExpr(self._partition_name()).distinct().collect())
-
-    def partitions_since(self, starts: Mapping[int, date], and_earlier: int = 0) -> list[str]:
-        """The partitions that can hold the given lines' rows from each one's date on, and so many more per line."""
-        found, still_earlier = [], dict.fromkeys(starts, and_earlier)
-        earliest = min(starts.values(), default=date.max)
-        for month in reversed(self._log.months):
-            if month < f"month={earliest.replace(day=1)}" and not any(still_earlier.values()):
-                break
-            for name in sorted({name for write in self._log.writes(month) for name in write.partitions}, reverse=True):
-                values = dict(level.split("=") for level in name.split("/"))
-                line = int(values["line_id"]) if "line_id" in values else None
-                start = earliest if line is None else starts.get(line, date.max)
-                period = "date" if "date" in values else "month"
-                if values[period] >= str(start if period == "date" else start.replace(day=1)):
-                    found.append(name)
-                elif still_earlier.get(line):
-                    found.append(name)
-                    still_earlier[line] -= 1
-        return found
-
-    def write(self, rows: DataFrame) -> Table:
+        files = self._spark.read.schema(f"{ddl(self._facts['types'])}, write bigint").parquet(f"{self.path}/data")
+        return files.where(self._is_current()).selectExpr(*self._facts["types"])
+
+    def read(self, periods: Collection | None = None) -> DataFrame:
+        """The committed rows as they were given: all, or those of some periods."""
+        rows = self.scan() if periods is None else self.scan().where(is_among(self._facts["period"], periods))
+        return rows.selectExpr(*self._facts["columns"])
+
+    def periods_of(self, rows: DataFrame) -> list:
+        """The periods into which rows fall."""
+        return [period for (period,) in rows.selectExpr(next(iter(self._partition_by.values()))).distinct().collect()]
+
+    def write(self, rows: DataFrame, **notes: object) -> Table:
         """Make rows the whole content of the table."""
-        self._commit(rows, self._log.months, lambda _, new: [new])
+        return self._commit(rows, None, notes)
+
+    def append(self, rows: DataFrame, **notes: object) -> Table:
+        """Add rows. Columns that only some writes have are null in the others."""
+        return self._commit(rows, (), notes)
+
+    def replace(self, rows: DataFrame, periods: Collection, **notes: object) -> Table:
+        """Add rows in place of all that these periods hold. The rest stay untouched."""
+        return self._commit(rows, periods, notes)
+
+    def superseded_files(self) -> DataFrame:
+        """Each `path` that this version does not use. It can go once no reader of an older one is still at work."""
+        files = self._spark.read.format("binaryFile").load(f"{self.path}/data")
+        is_spent = f"write <= {self._facts['last']} AND NOT ({self._is_current()})"
+        return files.where(is_spent if "write" in files.columns else "false").select("path")
+
+    def _commit(self, rows: DataFrame, emptied: Collection | None, notes: Mapping) -> Table:
+        number = next(n for n in count(self._facts["last"] + 1) if not self._folder.exists(f"begun/{n}"))
+        self._folder.publish_text(f"begun/{number}", "")
+        types = self._store(rows, number)
+
+        kept = self._facts if emptied is not None else _EMPTY | {"first": number, "last": number - 1}
+        self._publish(
+            {
+                "types": kept["types"] | types,
+                "columns": list(dict.fromkeys([*kept["columns"], *rows.columns])),
+                "period": next(iter(self._partition_by), None),
+                "first": kept["first"],
+                "last": number,
+                "abandoned": [*kept["abandoned"], *range(kept["last"] + 1, number)],
+                "replaced": kept["replaced"] | {_text(period): number for period in emptied or () if self.exists},
+                "notes": {**self.notes, **notes},
+            }
+        )
         return self
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> Table:
-        """Replace the partitions into which rows fall, and empty any others named. The rest stay untouched."""
-        emptied = set(partitions)
+    def _store(self, rows: DataFrame, number: int) -> dict[str, str]:
+        if not self._partition_by:
+            rows.write.parquet(f"{self.path}/data/write={number}")
+            return dict(rows.dtypes)
+        rows = rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
+        # Rebalancing puts small partitions into single files and spreads large ones over several tasks.
+        dealt = rows.hint("rebalance", *self._partition_by) if self._gather else rows
+        levels = [*self._partition_by, "write"]
+        ordered = dealt.withColumn("write", F.lit(number)).sortWithinPartitions(*levels, *self._sort_by)
+        ordered.write.partitionBy(*levels).parquet(f"{self.path}/data", "append")
+        return dict(rows.dtypes)
 
-        def superseding(old: list[Write], new: Write) -> list[Write]:
-            return [*(write.without(emptied).without(set(new.partitions)) for write in old), new]
+    def _publish(self, facts: Mapping) -> None:
+        self._folder.publish_text(_commit_name(self.version + 1), json.dumps(facts))
+        self.version, self._facts = self.version + 1, facts
 
-        self._commit(rows, _months_of(emptied), superseding)
-        return self
+    def _is_current(self) -> str:
+        facts = self._facts
+        tests = [f"write BETWEEN {facts['first']} AND {facts['last']}"]
+        if facts["abandoned"]:
+            tests.append(f"NOT {is_among('write', facts['abandoned'])}")
+        if entries := ", ".join(f"'{period}', {number}" for period, number in facts["replaced"].items()):
+            tests.append(f"write >= coalesce(try_element_at(map({entries}), {_as_text(facts['period'])}), 0)")
+        return " AND ".join(tests)
 
-    def upsert(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Append rows that from now on hide any stored ones with the same `keys`, and return them as written.
-
-        What this writes follows the size of the rows, not that of the table. They must have distinct keys, unless
-        `settle` makes one row per key of them and the stored rows with their keys; then they are read several times.
-        """
-        if settle and self.exists:
-            key = F.struct(*self._keys).alias("_key")
-            stored = self.read_around(rows).select("*", key).join(rows.select(key), "_key", "semi")
-            rows = stored.drop("_key").unionByName(rows)
-        added = self._commit(settle(rows) if settle else rows, (), lambda old, new: [*old, new])
-        written = self._scan(self._log.writes(month)[-1:] for month in added)
-        while due := [writes for month in added if (writes := self._due_for_merging(month))]:
-            added = self._commit(self._scan(due), (), _merged)
-        return written
-
-    def superseded_folders(self) -> Iterator[str]:
-        """Data folders that this version does not use. They can go once no reader or writer is still at work."""
-        for write in (name.removeprefix("data/write=") for name in self._folder.glob("data/write=*")):
-            for month in self._listed(write):
-                in_use = {name for own in self._log.writes(month) if own.name == write for name in own.partitions}
-                yield from (self._location(write, name) for name in self._listed(write, month) if name not in in_use)
-
-    def _commit(
-        self, rows: DataFrame, months: Iterable[str], update: Callable[[list[Write], Write], list[Write]]
-    ) -> list[str]:
-        """Write rows, `update` the manifests of these months and of the rows' own, and return the latter."""
-        name, laid_out = f"{self.version + 1:012d}-{uuid.uuid4().hex}", self._lay_out(rows)
-        laid_out.write.partitionBy(*self._partition_by).parquet(self._location(name))
-        written = self._listed(name)
-
-        def revised(month: str) -> list[Write]:
-            return update(self._log.writes(month), Write(name, self._listed(name, month) if month in written else []))
-
-        facts = {"schema": ddl(dict(laid_out.dtypes)), "columns": rows.columns, "keys": self._keys}
-        self._log.publish(name, {*months, *written}, revised, facts | {"notes": self.notes})
-        return written
-
-    def _scan(self, months: Iterable[list[Write]], where: str = "true") -> DataFrame:
-        """The rows of some writes to each month. Where several hold a partition, a key's latest row counts."""
-        facts, folders, overlapping = self._log.facts, [], False
-        for writes in months:
-            names = [name for write in writes for name in write.partitions]
-            overlapping |= len(names) > len(set(names))
-            for write in writes:
-                places = _months_of(write.partitions) if write.whole else write.partitions
-                folders += [self._location(write.name, place) for place in places]
-        schema = f"{facts['schema']}, write string"
-        if folders:
-            rows = self._spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
-        else:
-            rows = self._spark.createDataFrame([], schema).limit(0)
-        rows = rows.where(where)
-        if overlapping and facts["keys"]:
-            rows = keep_first(rows, facts["keys"], ["write DESC"])
-        return rows.selectExpr(*facts["columns"])
-
-    def _due_for_merging(self, month: str) -> list[Write]:
-        newest = self._log.writes(month)[-WRITES_PER_MERGE:]
-        return newest if len(newest) == WRITES_PER_MERGE and newest[0].merges == newest[-1].merges else []
-
-    def _listed(self, write: str, month: str | None = None) -> list[str]:
-        """The months in a write's folder, or the partitions of one of them."""
-        root, levels = f"data/write={write}/", [f"{column}=*" for column in self._partition_by]
-        pattern = "/".join(levels[:1] if month is None else [month, *levels[1:]])
-        return [name.removeprefix(root) for name in self._folder.glob(root + pattern)] if "*" in pattern else [pattern]
-
-    def _location(self, write: str, partition: str = "") -> str:
-        return f"{self.path}/data/write={write}/{partition}".rstrip("/")
-
-    def _partition_name(self) -> str:
-        levels = (
-            f", concat('{column}=', coalesce(CAST({value} AS STRING), '{_NULL_PARTITION}'))"
-            for column, value in self._partition_by.items()
-        )
-        return f"concat_ws('/'{''.join(levels)})"
 
-    def _time_number(self, rows: DataFrame) -> str:
-        """The first key as a number, stored as `_time`, because readers skip nothing by a zoneless time."""
-        key = self._keys[0]
-        return epoch_second(key) if dict(rows.dtypes)[key] == "timestamp_ntz" else key
+def is_among(value: str, periods: Collection) -> str:
+    """True if an expression is one of some dates or numbers, of which one may be None."""
+    return f"{_as_text(value)} IN ({', '.join(f"'{_text(period)}'" for period in periods)})" if periods else "false"
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        if self._keys:
-            rows = rows.withColumn("_time", F.expr(self._time_number(rows)))
-        if not self._partition_by:
-            return rows
-        rows = rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
-        if self._gather:
-            # Rebalancing puts small partitions into single files and spreads large ones over several tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        return rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+
+def _text(period: object) -> str:
+    return "" if period is None else str(period)
+
+
+def _as_text(value: str) -> str:
+    return f"coalesce(CAST({value} AS STRING), '')"
 
 
-def _merged(old: list[Write], new: Write) -> list[Write]:
-    return [*old[:-WRITES_PER_MERGE], new._replace(merges=old[-1].merges + 1)]
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the newest."""
+    beyond = 1
+    while folder.exists(_commit_name(beyond)):
+        beyond *= 2
+    unsure = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect_left(unsure, True, key=lambda version: not folder.exists(_commit_name(version)))
 
 
-def _months_of(partitions: Iterable[str]) -> list[str]:
-    return sorted({name.partition("/")[0] for name in partitions})
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"

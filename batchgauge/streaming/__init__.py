@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as data arrives.
 
 Plant data can be days late and must still count, which rules out watermarks; without them Spark's state store
-would grow for ever. These jobs keep their state in tables split by time instead. An increment appends the rows that
-it changes, with merges that are idempotent and independent of order. So results do not depend on how a stream is
-cut, an increment that is replayed after a stop changes nothing, and its cost does not grow with the history.
+would grow for ever. These jobs keep their state in tables split by date and micro-batch instead. An increment appends
+the rows that it changes, and readers merge them in ways that are idempotent and independent of order. So results do
+not depend on how a stream is cut, an increment that is replayed after a stop changes nothing, and what it reads and
+writes does not grow with the history.
 """

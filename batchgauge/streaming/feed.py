@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,10 @@ from batchgauge.session import alongside, materialize
 from batchgauge.sources import payloads
 from batchgauge.sources.feed import settle_redeliveries, type_readings
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.table import Table, by_date
+from batchgauge.sources.table import Table
+from batchgauge.streaming.increments import Increments, Revisions
 from batchgauge.streaming.job import StreamJob
 
-_READING = ("dt", "tag")
-
 
 class PayloadIngest(StreamJob):
     """Decodes landing payloads into `readings`, one per tag and second, from the largest `payload_id`.
@@ -29,13 +29,13 @@ class PayloadIngest(StreamJob):
         super().__init__(spark, output_dir)
         self._lines, self._tags = lines, tags
         self.quarantine = Quarantine(spark, output_dir)
-        self.readings = Table(spark, f"{output_dir}/readings", by_date("dt"), sort_by=["tag", "dt"], keys=_READING)
+        latest_fetch = partial(settle_redeliveries, delivery="payload_id")
+        self.readings = Increments(spark, f"{output_dir}/readings", "dt", latest_fetch, sort_by=["tag", "dt"])
 
-    def absorb(self, increment: DataFrame) -> None:
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         parsed, entries = payloads.decode_payloads(payloads.parse_payloads(increment, self._lines), self._tags)
         with alongside(self.spark, *payloads.quarantine_jobs(parsed, entries, self.quarantine)):
-            placed = payloads.payload_readings(entries)
-            self.readings.upsert(placed, lambda rows: settle_redeliveries(rows, "payload_id"))
+            self.readings.append(payloads.payload_readings(entries), micro_batch)
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -70,7 +70,7 @@ class LatestTagValues(StreamJob):
             .selectExpr("* EXCEPT (newest)", "newest.dt AS value_dt", *(f"newest.{column}" for column in VALUE_COLUMNS))
         )
 
-    def absorb(self, increment: DataFrame) -> None:
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         self.values.write(increment)
 
     def result(self) -> DataFrame:
@@ -96,21 +96,21 @@ class TagWindows(StreamJob):
         self._window_start = wall_clock(floor_to(epoch_second("dt"), int(window.total_seconds())))
         self._window_end = f"{self._window_start} + {interval(window)} - INTERVAL 1 SECOND"
         self._is_late = f"received_at > dt + {interval(late_after)}"
-        delivery = ("received_at", "reading_id")
-        self.late = Table(spark, f"{output_dir}/late_readings", by_date("received_at"), keys=delivery)
-        self.counted = Table(spark, f"{output_dir}/counted_readings", by_date("dt"), keys=_READING)
-        self.windows = Table(spark, f"{output_dir}/tag_windows", by_date("window_start"), keys=("window_start", "tag"))
+        self.late = Increments(spark, f"{output_dir}/late_readings", "received_at", lambda rows: rows.distinct())
+        self.counted = Increments(spark, f"{output_dir}/counted_readings", "dt", settle_redeliveries)
+        self.windows = Revisions(spark, f"{output_dir}/tag_windows", ["window_start", "tag"])
 
-    def absorb(self, increment: DataFrame) -> None:
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         numbers = materialize(type_readings(increment, self._tags).where("number_value IS NOT NULL"))
         late = numbers.where(self._is_late).select(*increment.columns)
         on_time = numbers.where(f"NOT {self._is_late}").select("tag", "dt", "reading_id", "number_value")
-        with alongside(self.spark, lambda: self.late.upsert(late.distinct())):
-            changed = self.counted.upsert(on_time, settle_redeliveries)
-            windows = changed.select("tag", *named(window_start=self._window_start))
+        with alongside(self.spark, lambda: self.late.append(late.distinct(), micro_batch)):
+            self.counted.append(on_time, micro_batch)
+            changed = self.counted.added(micro_batch)
+            windows = changed.select("tag", *named(window_start=self._window_start)).distinct()
             edges = changed.select(*named(dt=f"explode(array({self._window_start}, {self._window_end}))"))
-            readings = self.counted.read_around(edges)
-            self.windows.upsert(self._summarize(readings).join(windows, ["tag", "window_start"], "left_semi"))
+            summaries = self._summarize(self.counted.around(edges))
+            self.windows.append(summaries.join(windows, ["tag", "window_start"], "left_semi"), micro_batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()

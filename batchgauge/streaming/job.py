@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from batchgauge.streaming.increments import Increments
+
 
 class StreamJob(ABC):
-    """A job with its tables and its stream's progress in `output_dir`. Started on the same folder, it resumes."""
+    """A job with its tables and its stream's progress in `output_dir`. Started on the same folder, it resumes.
+
+    Attributes:
+        compact_every: After so many micro-batches, the stream itself compacts the closed dates.
+    """
 
     output_mode = "append"
+    compact_every = 240
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -22,20 +30,24 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def absorb(self, increment: DataFrame) -> None:
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         """Bring the tables up to date with one increment. Absorbing it again, even after a failure, is harmless."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
+    def compact(self) -> dict[str, list[date]]:
+        """Compact the closed dates of every table, and return them by its path. The stream must not be running."""
+        return {increments.table.path: increments.compact() for increments in self._increments()}
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with one of Spark's triggers, such as `processingTime="1 minute"`."""
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/progress/{type(self).__name__}")
-            .foreachBatch(lambda increment, _: self.absorb(increment))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -46,6 +58,17 @@ class StreamJob(ABC):
         try:
             return self.result()
         except FileNotFoundError:
-            # Nothing has arrived yet. An empty increment creates the tables.
-            self.absorb(self.spark.createDataFrame([], self.prepare(stream).schema))
+            # Nothing has arrived yet. An empty increment, before the stream's first, creates the tables.
+            self.absorb(self.spark.createDataFrame([], self.prepare(stream).schema), micro_batch=-1)
             return self.result()
+
+    def _take(self, increment: DataFrame, micro_batch: int) -> None:
+        # Only the newest micro-batch is ever replayed. Older ids would pass for replays, and their rows would be lost.
+        if any(increments.holds(micro_batch + 1) for increments in self._increments()):
+            raise RuntimeError(f"The tables in {self.output_dir} are ahead of the stream's progress; use a new folder")
+        self.absorb(increment, micro_batch)
+        if (micro_batch + 1) % self.compact_every == 0:
+            self.compact()
+
+    def _increments(self) -> list[Increments]:
+        return [member for member in vars(self).values() if isinstance(member, Increments)]

@@ -30,6 +30,20 @@ def stream_report_refresh(
     return pack_metrics(job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples")))
 
 
+def stream_report_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
+) -> DataFrame:
+    """The nightly run of `stream_report_refresh`: catch up, then rewrite the closed dates with one row per key."""
+    job = LiveReport(spark, output_folder(spark, output_dir), read_records(spark, data_dir), settings)
+    job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))
+    job.compact()
+    return pack_metrics(job.result())
+
+
 def stream_report_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = IN_PLACE
 ) -> DataFrame:

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgauge.functions.clock import epoch_second, floor_to, wall_clock
-from batchgauge.functions.sql import choose, named, over
-from batchgauge.operators.cells import merge_sensor_cells, sensor_cells
+from batchgauge.functions.clock import wall_clock
+from batchgauge.functions.sql import named
+from batchgauge.operators.cells import sensor_cells
 from batchgauge.operators.line_starts import LineStarts, bounds_by_line
 from batchgauge.operators.merge import distinct_versions
 from batchgauge.operators.replay import latest_values
 from batchgauge.operators.report import REPORT_KEY, batch_figures, conform, report_rows
 from batchgauge.operators.standards import ANCHOR_SECOND
 from batchgauge.operators.timeline import STATION
-from batchgauge.schemas import STATIONS, WRITTEN_REPORT
+from batchgauge.schemas import WRITTEN_REPORT
 from batchgauge.session import alongside, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
-from batchgauge.sources.report_store import BY_MONTH
-from batchgauge.sources.table import BY_LINE, Table, by_month
+from batchgauge.streaming.increments import Increments, Revisions
 from batchgauge.streaming.job import StreamJob
+from batchgauge.streaming.lines import ChangedLines, mark_of_row
 from batchgauge.streaming.sensors import cell_table
 
 
@@ -27,8 +27,7 @@ class LiveReport(StreamJob):
 
     A batch's trim, target and limits depend on the whole batch, so no running aggregate can give its figures.
     Instead each increment recomputes its lines from the last batch that the new rows cannot affect: as a rule just
-    the open batch, and further back when rows are late. Tables are split by line and by the month in which a batch
-    ends, and only those from that batch on are rewritten.
+    the open batch, and further back when rows are late. It appends those batches and withdraws their former rows.
     """
 
     def __init__(
@@ -36,67 +35,33 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self._records, self._settings = records, settings
-        self._cells = cell_table(spark, f"{output_dir}/sensor_cells", settings)
-        self._first_buckets = Table(spark, f"{output_dir}/first_buckets")
-        self._first = dict(self._first_buckets.read().collect()) if self._first_buckets.exists else {}
-        self._figures = Table(spark, f"{output_dir}/batch_figures", by_month("end_datetime") | BY_LINE)
-        layout = by_month("behind_end_datetime") | BY_LINE
-        self.report = Table(spark, f"{output_dir}/quality_report", layout, sort_by=["behind_start_datetime"])
-
-    def absorb(self, increment: DataFrame) -> None:
-        fresh = materialize(sensor_cells(increment, self._settings))
-        with alongside(self.spark, lambda: self._cells.upsert(fresh, merge_sensor_cells)):
-            bucket = named(second=floor_to("min(cell)", self._settings.bucket_seconds))
-            changed = LineStarts.of(fresh.groupBy("line_id").agg(*bucket), "second")
-            first, settled = self._first_seconds(changed), self._settled_until(changed)
-        starts = LineStarts(
-            {line: min(ends.seconds.get(line, first[line]) for ends in settled.values()) for line in changed.seconds}
-        )
-
-        cells = starts.keep(self._cells.read(self._cells.partitions_since(starts.dates())), "cell")
-        settled_end = choose("station", {station: ends.second() for station, ends in settled.items()})
-        is_settled = f"(start_datetime <= {wall_clock(settled_end)}) <=> true"
-        figures = batch_figures(cells, self._records_from(starts), self._settings).where(f"NOT {is_settled}")
-        months = starts.months()
-        if self._figures.exists:
-            partners = self._figures.partitions_since(months.earlier(self._settings.pairing_window).dates())
-            figures = figures.unionByName(self._figures.read(partners).where(is_settled))
+        self._cells = cell_table(spark, f"{output_dir}/sensor_cells")
+        self._figures = Revisions(spark, f"{output_dir}/batch_figures", ["end_datetime", *STATION])
+        self.report = Revisions(spark, f"{output_dir}/quality_report", ["behind_end_datetime", "line_id"])
+
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
+        settings = self._settings
+        self._cells.append(sensor_cells(increment, settings), micro_batch)
+        changed = ChangedLines(self._cells.added(micro_batch), settings.bucket_seconds, self._figures)
+        # The last batch that starts before the new rows may still be open there. The one before it is not.
+        settled_ends = changed.marks("start_datetime", place=2, mark="end_datetime")
+        starts, is_open = changed.earliest(settled_ends), f"(start_datetime <= {mark_of_row(settled_ends)}) IS NOT TRUE"
+
+        figures = batch_figures(self._cells.since(starts), self._records_from(starts), settings).where(is_open)
+        if self._figures.table.exists:
+            partners = self._figures.since(starts.earlier(settings.pairing_window))
+            figures = figures.unionByName(partners.where(f"NOT {is_open}"))
         figures = materialize(figures)
 
-        def rewrite(table: Table, rows: DataFrame, end: str) -> None:
-            table.replace(rows.where(f"{end} >= {wall_clock(months.second())}"), table.partitions_since(months.dates()))
+        def store_figures() -> None:
+            self._figures.restate(figures.where(is_open), micro_batch, starts, is_open, **changed.notes)
 
-        with alongside(self.spark, lambda: rewrite(self._figures, figures, "end_datetime")):
-            rewrite(self.report, report_rows(figures, self._settings), "behind_end_datetime")
+        with alongside(self.spark, store_figures):
+            self.report.restate(starts.keep(report_rows(figures, settings), "behind_end_datetime"), micro_batch, starts)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _first_seconds(self, changed: LineStarts) -> dict[int, int]:
-        """Where each line's history begins, so that a new line is not looked for in earlier dates."""
-        first = self._first | {line: min(at, self._first.get(line, at)) for line, at in changed.seconds.items()}
-        if first != self._first:
-            self._first_buckets.write(LineStarts(first).as_rows(self.spark))
-            self._first = first
-        return first
-
-    def _settled_until(self, changed: LineStarts) -> dict[str, LineStarts]:
-        """Per station, the end of each changed line's last stored batch that is safe from the new rows, if any.
-
-        The last batch that starts before the new rows may still be open there. The one before it is not.
-        """
-        safe = []
-        if self._figures.exists:
-            safe = (
-                self._figures.read(self._figures.partitions_since(changed.dates(), and_earlier=2))
-                .where(f"start_datetime < {wall_clock(changed.second())}")
-                .select("*", *named(place=f"row_number() {over(STATION, ['start_datetime DESC'])}"))
-                .where("place = 2")
-                .selectExpr(*STATION, epoch_second("end_datetime"))
-                .collect()
-            )
-        return {name: LineStarts({line: end for line, station, end in safe if station == name}) for name in STATIONS}
-
     def _records_from(self, starts: LineStarts) -> DataFrame:
         """The records that anchor from each line's start on. An anchor lies between a record's two times."""
 
@@ -116,19 +81,20 @@ class ReportUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        batch = ["behind_start_datetime", "line_id"]
-        self._versions = Table(spark, f"{output_dir}/report_versions", BY_MONTH, keys=[*batch, "run_id"])
-        self.report = Table(spark, f"{output_dir}/merged_reports", BY_MONTH, sort_by=REPORT_KEY, keys=batch)
+        start = "behind_start_datetime"
+        self._versions = Increments(spark, f"{output_dir}/report_versions", start, distinct_versions)
+        self.report = Revisions(spark, f"{output_dir}/merged_reports", [start, "line_id"])
 
-    def absorb(self, increment: DataFrame) -> None:
-        fresh = self._versions.upsert(distinct_versions(conform(increment, keep=["run_id"])))
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
+        self._versions.append(conform(increment, keep=["run_id"]), micro_batch)
+        fresh = self._versions.added(micro_batch)
         merged = (
-            self._versions.read_around(fresh)
-            .join(fresh, list(REPORT_KEY), "left_semi")
+            self._versions.around(fresh)
+            .join(fresh.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_semi")
             .groupBy(*REPORT_KEY)
             .agg(*named(last_run_id="max(run_id)", version_count="count(*)", **latest_values()))
         )
-        self.report.upsert(merged.selectExpr("last_run_id", "version_count", *WRITTEN_REPORT))
+        self.report.append(merged.selectExpr("last_run_id", "version_count", *WRITTEN_REPORT), micro_batch)
 
     def result(self) -> DataFrame:
         return self.report.read()

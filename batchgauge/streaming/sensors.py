@@ -11,22 +11,20 @@ from batchgauge.functions.sql import all_present, double, fan_out, named
 from batchgauge.operators.batches import number_batches, spec_pieces
 from batchgauge.operators.cells import merge_sensor_cells, sensor_cells, spec_cells
 from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
-from batchgauge.operators.line_starts import LineStarts
 from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
 from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS, STATIONS
-from batchgauge.session import lookup_table, materialize
+from batchgauge.session import materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
-from batchgauge.sources.table import BY_LINE, Table, by_date, by_month
+from batchgauge.streaming.increments import Increments, Merge, Revisions
 from batchgauge.streaming.job import StreamJob
+from batchgauge.streaming.lines import ChangedLines, mark_of_row
 
 
-def cell_table(spark: SparkSession, path: str, settings: ReportSettings | None = None) -> Table:
-    """A stream's cells by date. With `settings`, cells of one line and time differ by what can start a batch."""
-    names = ("norm_name", *settings.split_by) if settings else ()
-    labels = [f"{station}_{name}" for station in STATIONS for name in names]
-    return Table(spark, path, by_date(wall_clock("cell")), ["line_id", "cell"], keys=["cell", "line_id", *labels])
+def cell_table(spark: SparkSession, path: str, merge: Merge = merge_sensor_cells) -> Increments:
+    """A stream's cells."""
+    return Increments(spark, path, wall_clock("cell"), merge, sort_by=["line_id", "cell"])
 
 
 class TenSecondBuckets(StreamJob):
@@ -35,16 +33,15 @@ class TenSecondBuckets(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
-        self.buckets = Table(spark, f"{output_dir}/buckets", by_date("dt"), ["line_id", "dt"], keys=["dt", "line_id"])
+        self.buckets = Increments(spark, f"{output_dir}/buckets", "dt", self._merge, sort_by=["line_id", "dt"])
 
-    def absorb(self, increment: DataFrame) -> None:
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         cells = sensor_cells(increment, self._settings, shared=SPEEDS + FLAGS)
         times = named(
             dt=wall_clock(floor_to("cell", self._settings.bucket_seconds)),
             first_dt=wall_clock(f"cell + {first_offset('seconds')}"),
         )
-        parts = materialize(cells.select("line_id", *times, *SIGNALS, "front_running", "behind_running"))
-        self.buckets.upsert(parts, self._merge)
+        self.buckets.append(cells.select("line_id", *times, *SIGNALS, "front_running", "behind_running"), micro_batch)
 
     def result(self) -> DataFrame:
         return self.buckets.read()
@@ -59,38 +56,22 @@ class TenSecondBuckets(StreamJob):
 class BatchRuns(StreamJob):
     """Keeps `batch_runs`: every batch at either station, with `closed_at` null for the one that is still open.
 
-    A line is cut again from the batches into which its new rows fall. Only its months from there on are rewritten.
+    A line is cut again from the batches into which its new rows fall. Only those are written again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
-        self._cells = cell_table(spark, f"{output_dir}/spec_cells", settings)
-        self.runs = Table(spark, f"{output_dir}/batch_runs", by_month("last_dt") | BY_LINE, ["station", "first_dt"])
-
-    def absorb(self, increment: DataFrame) -> None:
-        fresh = materialize(spec_cells(increment, self._settings))
-        self._cells.upsert(fresh, merge_sensor_cells)
-        if not self.runs.exists:
-            self.runs.write(self._cut(self._cells.read()))
-            return
-
-        changed = LineStarts.of(fresh.groupBy("line_id").agg(*named(cell="min(cell)")), "cell")
-        stored = self.runs.read(self.runs.partitions_since(changed.dates(), and_earlier=1))
-        reopened = lookup_table(
-            stored.where(f"first_dt < {wall_clock(changed.second())}")
-            .groupBy(*STATION)
-            .agg(*named(reopened_at="max(first_dt)"))
-        )
-        by_line = reopened.groupBy("line_id").agg(*named(second=epoch_second("min(reopened_at)")))
-        starts = LineStarts(changed.seconds | LineStarts.of(by_line, floor_to("second", MINUTE)).seconds)
-
-        def part(runs: DataFrame, condition: str) -> DataFrame:
-            return runs.join(reopened, list(STATION), "left").where(condition).drop("reopened_at")
+        self._cells = cell_table(spark, f"{output_dir}/spec_cells")
+        self.runs = Revisions(spark, f"{output_dir}/batch_runs", ["last_dt", *STATION])
 
-        months, is_final = self.runs.partitions_since(starts.dates()), "(first_dt < reopened_at) <=> true"
-        recut = self._cut(starts.keep(self._cells.read(self._cells.partitions_since(starts.dates())), "cell"))
-        self.runs.replace(part(self.runs.read(months), is_final).unionByName(part(recut, f"NOT {is_final}")), months)
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
+        self._cells.append(spec_cells(increment, self._settings), micro_batch)
+        changed = ChangedLines(self._cells.added(micro_batch), MINUTE, self.runs)
+        reopened = changed.marks("first_dt", place=1, mark="first_dt")
+        starts, is_open = changed.earliest(reopened, MINUTE), f"(first_dt < {mark_of_row(reopened)}) IS NOT TRUE"
+        recut = self._cut(self._cells.since(starts)).where(is_open)
+        self.runs.restate(recut, micro_batch, starts, is_open, **changed.notes)
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -131,12 +112,13 @@ class OutOfSpecAlerts(StreamJob):
         super().__init__(spark, output_dir)
         self._settings = settings
         self._targets = self._index_targets(front_standards)
-        self._checks = cell_table(spark, f"{output_dir}/checked_seconds")
-        alert = ["minute_start", "line_id", "channel"]
-        self.alerts = Table(spark, f"{output_dir}/alerts", by_date("minute_start"), keys=alert)
+        self._checks = cell_table(spark, f"{output_dir}/checked_seconds", self._merge)
+        self.alerts = Revisions(spark, f"{output_dir}/alerts", ["minute_start", "line_id", "channel"])
 
-    def absorb(self, increment: DataFrame) -> None:
-        checks = self._checks.upsert(materialize(self._merge(self._check(increment))), self._merge)
+    def absorb(self, increment: DataFrame, micro_batch: int) -> None:
+        self._checks.append(self._merge(self._check(increment)), micro_batch)
+        fresh = self._checks.added(micro_batch)
+        checks = self._checks.around(fresh).join(fresh, ["line_id", "cell"], "left_semi")
         channels = (
             {
                 "channel": f"'{channel}'",
@@ -149,7 +131,7 @@ class OutOfSpecAlerts(StreamJob):
         # Counts only grow, so no other minute can ever have had an alert that must be withdrawn.
         eligible = f"checked_count >= {self.MIN_CHECKED} AND 2 * failed_count > {self.MIN_CHECKED}"
         minutes = checks.select("line_id", fan_out(channels)).where(eligible)
-        self.alerts.upsert(minutes.selectExpr("*", "2 * failed_count > checked_count AS raised"))
+        self.alerts.append(minutes.selectExpr("*", "2 * failed_count > checked_count AS raised"), micro_batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("raised").drop("raised")

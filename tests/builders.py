@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -64,6 +65,13 @@ def payload(payload_id: int, start: int, end: int, text: str | None, line_code:
     return {"payload_id": payload_id, "line_code": line_code, **times, "payload": text}
 
 
+def response(*rows: dict, prefix: str = "", **extra_tags: dict) -> str:
+    """Sensor rows as the historian's JSON. Each tag is the `prefix` and the name of its signal."""
+    signals = [name for name in rows[0] if name not in ("line_id", "dt")]
+    tags = {prefix + signal: {f"{row['dt']:%Y/%m/%d %H:%M:%S}": row[signal] for row in rows} for signal in signals}
+    return json.dumps({"Result": tags | extra_tags})
+
+
 def readings(entries: Iterable[tuple[str, int, str]], delays: Mapping[int, int] | None = None) -> list[dict]:
     """Feed rows from tag, second and JSON text. Those of some seconds may be delivered so much later."""
     return [

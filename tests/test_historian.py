@@ -16,7 +16,6 @@ from batchgauge.sources.historian import (
     landing_table,
     plan_slices,
 )
-from batchgauge.sources.table import Table
 from tests.builders import at, frame, rows_of
 
 RANGES = {"line_code": "string", "range_start": "timestamp_ntz", "range_end": "timestamp_ntz"}
@@ -69,20 +68,33 @@ def test_a_failed_slice_is_named_and_a_restart_fetches_only_what_is_missing(fetc
     assert (fetch(third, failures=0).count(), third.read_text()) == (3, "")
 
 
-def test_ids_go_on_from_older_slices_which_are_read_only_if_their_largest_id_was_not_noted(
-    spark, fetch, tmp_path, monkeypatch
-):
+def test_ids_go_on_from_older_slices_which_are_read_only_if_their_largest_id_was_not_noted(spark, fetch, tmp_path):
     old = {"payload_id": 40, "line_code": "L1", "slice_start": at(-99 * DAY), "slice_end": at(-99 * DAY)}
-    landing_table(spark, str(tmp_path)).upsert(frame(spark, "tag_payloads", [old]).selectExpr("*", "true AS usable"))
+    landing_table(spark, str(tmp_path)).append(frame(spark, "tag_payloads", [old]).selectExpr("*", "true AS usable"))
+    (old_file,) = tmp_path.rglob("*.parquet")
     with pytest.raises(FetchError):
         fetch(tmp_path / "first", failures=3)
 
-    read, asked = Table.read, []
+    old_file.write_text("Made unreadable for this test.")
+    assert rows_of(fetch(tmp_path / "second", failures=0), "payload_id") == [(41,), (42,), (43,)]
 
-    def recorded_read(table, partitions=None, where="true"):
-        asked.append(partitions and list(partitions))
-        return read(table, partitions, where)
 
-    monkeypatch.setattr(Table, "read", recorded_read)
-    assert rows_of(fetch(tmp_path / "second", failures=0), "payload_id") == [(41,), (42,), (43,)]
-    assert asked == [["month=2022-03-01"]] * 2
+def test_only_refused_and_short_slices_are_fetched_again_and_every_response_stays(spark, tmp_path):
+    tags, log = frame(spark, "tag_catalog", [{"tag": "a", "line_code": "L/1 é"}]), tmp_path / "log"
+
+    def run(end, refused=None):
+        def source(line_code, line_tags, start, end):
+            with log.open("a") as file:
+                file.write(f"{start[8:13]}\n")
+            return "busy" if start == refused else json.dumps({"Result": {"a": {start: 1}}})
+
+        log.write_text("")
+        slices = plan_slices(frame(spark, RANGES, [{"line_code": "L/1 é", "range_start": at(0), "range_end": at(end)}]))
+        landed = land_slices(slices, tags, source, landing_table(spark, str(tmp_path)), QUICK)
+        return sorted(log.read_text().splitlines()), [number for (number,) in rows_of(landed, "payload_id")]
+
+    assert run(DAY + 5, refused=NOON) == (["13 00", "13 12", "14 00"], [1, 2, 3])
+    assert run(DAY + 9) == (["13 12", "14 00"], [1, 4, 5])
+    landing = landing_table(spark, str(tmp_path))
+    assert rows_of(landing.read(), "payload_id", "usable") == [(n, n != 2) for n in range(1, 6)]
+    assert landing.superseded_files().count() == 0

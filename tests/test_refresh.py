@@ -13,20 +13,16 @@ from batchgauge.plans import ingest, refresh
 from batchgauge.plans.inputs import open_report
 from batchgauge.schemas import SIGNALS
 from batchgauge.sources.database import DatabaseReport, embedded_database
-from batchgauge.sources.folder import Folder
 from batchgauge.sources.historian import FetchSettings, http_source
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError
-from tests.builders import CATALOGS, at, payload, rows_of, sample, standard, write_plant
+from batchgauge.sources.table import Table
+from tests.builders import CATALOGS, at, payload, response, rows_of, sample, standard, write_plant
+from tests.probes import stop
 
 UNTRIMMED = ReportSettings(trim_buckets=0)
 SPAN = ("behind_start_datetime", "behind_end_datetime")
 
 
-def response(*rows, **extra_tags):
-    tags = {signal: {f"{row['dt']:%Y/%m/%d %H:%M:%S}": row[signal] for row in rows} for signal in SIGNALS}
-    return json.dumps({"Result": tags | extra_tags})
-
-
 @pytest.fixture
 def plant(tmp_path):
     good = payload(1, 0, 299, response(sample(0), sample(200, "B"), stray={"2022/03/13 00:00:00": 1}))
@@ -40,13 +36,10 @@ def test_a_refresh_grows_the_open_batch_survives_a_stop_and_then_changes_nothing
     def run(**resume):
         return refresh.report_refresh_job(spark, plant, output, UNTRIMMED, ResumeSettings(**resume))
 
-    def stop(*_):
-        raise OSError("stopped")
-
     ((first_id,),) = rows_of(run(end=at(100)), "id")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Quarantine, "add", lambda *_: None)
-        patch.setattr(Folder, "publish_text", stop)
+        patch.setattr(Table, "_publish", stop)
         run()
     assert rows_of(open_report(spark, plant, output).read(), "pk", *SPAN) == [(1, at(0), at(90))]
 

@@ -3,55 +3,91 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from batchgauge import ResumeSettings
 from batchgauge.functions.clock import DAY, HOUR
 from batchgauge.operators.line_starts import MOST_BOUNDS, bounds_by_line
 from batchgauge.operators.resume import ResumeScan
-from batchgauge.plans import ingest, refresh
-from batchgauge.schemas import TABLES
-from batchgauge.session import session_with
+from batchgauge.plans import archiving, ingest, refresh
+from batchgauge.plans.inputs import read_records
+from batchgauge.sources.archive import Archive
+from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError
-from tests.builders import CATALOGS, arrow_table, at, rows_of, sample, standard, stored, write_plant
+from tests.builders import CATALOGS, at, payload, rows_of, sample, standard, stored, write_plant
+from tests.comparison import assert_same_rows
+from tests.probes import scan_metrics
 
 DAYS = (-300, -200, -100, 0)
 IN_RANGE = [(1, at(0)), *((2, at(day * DAY)) for day in DAYS)]
 FROM_LAST_YEAR = ResumeSettings(default_start=at(-365 * DAY))
 
 
+@pytest.fixture(scope="module")
+def plant(tmp_path_factory):
+    """Line 1 is up to date and line 2 has no checkpoint. Line 1 also ran on the eve of each old day of line 2."""
+    days = [*product((1, 2), DAYS), *((1, day - 1) for day in DAYS[:-1])]
+    records = [standard(f"{line} {day}", day * DAY, day * DAY, line_no=line) for line, day in days if line == 2]
+    records += [standard(f"1 {day}", day * DAY, day * DAY) for line, day in days if day % 100 or (line, day) == (1, 0)]
+    return write_plant(
+        tmp_path_factory.mktemp("the plant"),
+        line_catalog=[{"line_id": line, "line_code": f"L{line}"} for line in (1, 2)],
+        tag_catalog=[{"tag": f"t{line}", "line_code": f"L{line}", "column_name": "status"} for line in (1, 2)],
+        batch_reports=[stored(1, 12 * HOUR, 13 * HOUR)],
+        sensor_samples=[sample(day * DAY, line_id=line) for line, day in days],
+        tag_payloads=[
+            *(payload(n, day * DAY, day * DAY, "{}", f"L{line}") for n, (line, day) in enumerate(days)),
+            payload(-1, -150 * DAY, 0, "{}"),
+            payload(-2, -400 * DAY, -400 * DAY, "{}", "unknown"),
+        ],
+        front_standards=records,
+    )
+
+
+@pytest.fixture(scope="module")
+def archives(spark, plant, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("the archives"))
+    ingest.sensor_archive_compaction(spark, plant, folder)
+    archiving.dated_input_archive(spark, plant, folder)
+    return folder
+
+
 @pytest.fixture
-def plant(tmp_path):
-    """Line 1 is up to date and line 2 has no checkpoint. Each sensor row is a file of its own."""
-    folder = tmp_path / "the plant"
-    tables = {
-        "line_catalog": [{"line_id": line, "line_code": f"L{line}"} for line in (1, 2)],
-        "tag_catalog": [{"tag": f"t{line}", "line_code": f"L{line}", "column_name": "status"} for line in (1, 2)],
-        "batch_reports": [stored(1, 12 * HOUR, 13 * HOUR)],
-        "sensor_samples": [sample(day * DAY, line_id=line) for line in (1, 2) for day in DAYS],
-    }
-    for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
-        for n, row in enumerate(rows):
-            pq.write_table(arrow_table(TABLES[name], [row]), folder / f"{name}.parquet" / f"{n}.parquet")
-    return str(folder)
-
-
-def test_a_line_without_a_checkpoint_does_not_make_the_others_read_their_history(spark, plant):
-    plain = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
-    rows = refresh.resume_sensor_scan(plain, plant, FROM_LAST_YEAR).select("line_id", "dt")
-    assert sorted(rows.collect()) == IN_RANGE
-    reader = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert reader.metrics().apply("numOutputRows").value() == len(IN_RANGE)
-
-
-def test_of_the_archive_only_each_lines_own_dates_are_listed(spark, plant, tmp_path):
-    ingest.sensor_archive_compaction(spark, plant, str(tmp_path / "archive"))
-    rows = refresh.resume_sensor_scan(spark, plant, FROM_LAST_YEAR, str(tmp_path / "archive"))
-    assert (rows_of(rows, "line_id", "dt"), len(rows.inputFiles())) == (IN_RANGE, len(IN_RANGE))
+def scan(spark, plant):
+    return ResumeScan(refresh.resume_points(spark, plant, FROM_LAST_YEAR), FROM_LAST_YEAR)
+
+
+def test_a_line_without_a_checkpoint_does_not_make_the_others_read_their_sensor_history(spark, plant, archives):
+    rows = refresh.resume_sensor_scan(spark, plant, FROM_LAST_YEAR, archives)
+    assert_same_rows(rows, refresh.resume_sensor_scan(spark, plant, FROM_LAST_YEAR))
+    assert rows_of(rows, "line_id", "dt") == IN_RANGE
+    assert scan_metrics(rows) == {"numFiles": len(IN_RANGE), "numOutputRows": len(IN_RANGE)}
+
+
+def test_nor_their_payloads_but_for_one_that_reaches_into_their_range(spark, plant, archives, scan):
+    rows = scan.payloads(Archive(spark, archives, "tag_payloads").read())
+    assert_same_rows(rows, scan.payloads(read_table(spark, plant, "tag_payloads")))
+    expected = [("L1", at(-150 * DAY)), *((f"L{line}", time) for line, time in IN_RANGE)]
+    assert rows_of(rows, "line_code", "slice_start") == expected
+    assert scan_metrics(rows) == {"numFiles": len(expected), "numOutputRows": len(expected)}
+
+
+def test_nor_their_records(spark, plant, archives, scan):
+    rows = scan.target_records(read_records(spark, plant, archives))
+    assert_same_rows(rows, scan.target_records(read_records(spark, plant)))
+    assert rows_of(rows, "line_id", "start_time") == IN_RANGE
+    assert scan_metrics(rows)["numOutputRows"] == len(IN_RANGE)
+
+    up_to_date = ResumeScan(refresh.resume_points(spark, plant).where("line_id = 1"))
+    assert scan_metrics(up_to_date.target_records(read_records(spark, plant, archives)))["numFiles"] == 1
+
+
+def test_dates_after_the_end_of_a_run_are_not_read(spark, plant, archives):
+    resume = ResumeSettings(default_start=at(-365 * DAY), end=at(-200 * DAY))
+    assert scan_metrics(refresh.resume_sensor_scan(spark, plant, resume, archives))["numFiles"] == 1
 
 
 def test_many_lines_share_few_bounds_and_an_outlier_gets_its_own():
@@ -66,11 +102,14 @@ def test_without_a_given_present_a_run_ends_at_the_plants_clock(spark, plant):
     assert all(timedelta(0) < clock - end < timedelta(minutes=5) for (end,) in ends)
 
 
-def test_only_incomplete_records_in_range_are_rejected_and_only_once(spark, tmp_path):
+@pytest.mark.parametrize("archived", [False, True])
+def test_only_incomplete_records_in_range_are_rejected_and_only_once(spark, tmp_path, archived):
     def scan(*records, strict=False):
         tables = {"batch_reports": [stored(1, 0, 10)], "front_standards": [standard("good", 0, 9), *records]}
-        plant = write_plant(tmp_path / "in", **CATALOGS, **tables)
-        return rows_of(refresh.resume_standards_scan(spark, plant, output, strict=strict), "id")
+        plant, folder = write_plant(tmp_path / "in", **CATALOGS, **tables), None
+        if archived:
+            archiving.dated_input_archive(spark, plant, folder := f"{tmp_path}/archives {strict}")
+        return rows_of(refresh.resume_standards_scan(spark, plant, output, strict=strict, archive_dir=folder), "id")
 
     output = str(tmp_path / "out")
     old, recent = standard("old", -24 * HOUR - 1, 9, spec=None), standard("recent", -24 * HOUR, 9, spec=None)

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import re
-from datetime import date, timedelta
+from datetime import date
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from batchgauge import ReportSettings, ResumeSettings
 from batchgauge.functions.clock import DAY
 from batchgauge.plans.ingest import sensor_archive_compaction
 from batchgauge.plans.refresh import refresh_in_database
 from batchgauge.schemas import STORED_REPORT, TABLES
-from batchgauge.sources import table as tables
 from batchgauge.sources.database import Database, DatabaseReport, embedded_database
-from batchgauge.sources.folder import Folder
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.table import BY_LINE, Table, by_date
+from batchgauge.sources.table import Table
 from tests.builders import CATALOGS, at, frame, rows_of, sample, stored, write_plant
 from tests.comparison import assert_same_rows
+from tests.probes import files_of, scan_metrics, stop
 
 CHANGES = {**STORED_REPORT, "action": "string"}
 
@@ -30,59 +27,41 @@ CHANGES = {**STORED_REPORT, "action": "string"}
 class TestTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: Table(spark, str(tmp_path), {"tens": "x DIV 10"}, keys=["x"])
+        return lambda: Table(spark, str(tmp_path), {"tens": "x DIV 10"})
 
     @pytest.fixture
     def numbers(self, spark):
         return lambda *values: frame(spark, {"x": "bigint"}, [{"x": x} for x in values])
 
-    def test_only_the_named_partitions_change(self, open_table, numbers):
+    def test_only_the_named_periods_change(self, open_table, numbers):
         table = open_table().write(numbers(1, 11, 21, None))
-        untouched = table.read(["tens=0"]).inputFiles()
-        table.replace(numbers(12, 31), ["tens=2"])
-        assert rows_of(table.upsert(numbers(12, 13), lambda rows: rows.distinct()), "x") == [(12,), (13,)]
+        untouched = files_of(table.read([0]))
+        table.replace(numbers(12, 31), [1, 2]).append(numbers(13))
 
         reopened = open_table()
         assert rows_of(reopened.read(), "x") == [(None,), (1,), (12,), (13,), (31,)]
-        assert reopened.read(["tens=0"]).inputFiles() == untouched
-        assert sorted(Path(folder).name for folder in reopened.superseded_folders()) == ["tens=1", "tens=2"]
-
-    def test_upserts_hide_older_rows_and_are_compacted_in_tiers(self, spark, open_table, numbers, monkeypatch):
-        monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
-        table, files = open_table(), []
-        for turn in range(5):
-            table.upsert(numbers(0, turn + 1, None).selectExpr("x", f"{turn} AS turn"))
-            files.append(len(table.read(["tens=0"]).inputFiles()))
-        assert files == [1, 1, 2, 1, 2]
-        by_path = Table(spark, table.path).read()
-        assert rows_of(by_path, "x", "turn") == [(None, 4), (0, 4), *((turn + 1, turn) for turn in range(5))]
-
-    def test_work_on_one_date_of_many_partitions_looks_at_no_other(self, spark, tmp_path, monkeypatch):
-        def rows(value):
-            return spark.sql(f"SELECT DATE'2022-03-13' AS day, id AS line_id, {value} AS x FROM range(2)")
-
-        def write_with_other_dates(writer, path):
-            """Spark would take minutes to write so many files, so the other partitions are empty folders."""
-            write(writer, path)
-            for day, line in product((date(2022, 1, 1) + timedelta(n) for n in range(1000)), range(20)):
-                Path(path, f"month={day.replace(day=1)}/date={day}/line_id={line}").mkdir(parents=True, exist_ok=True)
-
-        write, layout = DataFrameWriter.parquet, by_date("day") | BY_LINE
-        with monkeypatch.context() as patch:
-            patch.setattr(DataFrameWriter, "parquet", write_with_other_dates)
-            Table(spark, str(tmp_path), layout).write(rows(1))
-
-        table, seen = Table(spark, str(tmp_path), layout), []
-        for name in ("glob", "read_text"):
-            monkeypatch.setattr(Folder, name, lambda *a, call=getattr(Folder, name): seen.append(call(*a)) or seen[-1])
-        read = DataFrameReader.parquet
-        monkeypatch.setattr(DataFrameReader, "parquet", lambda *a: seen.append(a) or read(*a))
-        table.replace(rows(2))
-        assert rows_of(table.read(table.partitions_of(rows(0))), "line_id", "x") == [(0, 2), (1, 2)]
-        assert set(re.findall(r"month=[\d-]+", str(seen))) == {"month=2022-03-01"}
-        listed = [entry for entry in seen if not isinstance(entry, str)]
-        assert set(re.findall(r"date=[\d-]+", str(listed))) == {"date=2022-03-13"}
-        assert max(file.stat().st_size for file in tmp_path.glob("commits/*.json")) < 5000
+        assert files_of(reopened.read([0])) == untouched
+        assert sorted(Path(path).parts[-3] for (path,) in reopened.superseded_files().collect()) == ["tens=1", "tens=2"]
+        assert rows_of(reopened.replace(numbers(), [None, 3]).read(), "x") == [(1,), (12,), (13,)]
+
+    def test_spark_opens_only_the_current_files_of_the_periods_asked_for(self, open_table, numbers):
+        table = open_table().write(numbers(*range(0, 200, 5))).replace(numbers(70, 71, 72), [7])
+        assert scan_metrics(table.read([7, 8])) == {"numFiles": 2, "numOutputRows": 5}
+
+    def test_the_files_of_a_stopped_write_never_count_and_its_notes_neither(self, open_table, numbers, monkeypatch):
+        table = open_table().append(numbers(1), turn=1)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Table, "_publish", stop)
+            table.append(numbers(2, 20), turn=2)
+        assert table.notes == open_table().notes == {"turn": 1}
+
+        table.append(numbers(2, 20)).append(numbers(3))
+        assert rows_of(open_table().read(), "x") == [(1,), (2,), (3,), (20,)]
+        assert table.superseded_files().count() == 2
+
+    def test_a_reader_needs_only_the_path_and_sees_every_column_that_was_appended(self, spark, open_table, numbers):
+        table = open_table().append(numbers(1)).append(numbers(2).selectExpr("x", "'new' AS y")).append(numbers(3))
+        assert sorted(Table(spark, table.path).read([0]).collect()) == [(1, None), (2, "new"), (3, None)]
 
     def test_a_failed_write_leaves_the_previous_version(self, open_table, numbers):
         table = open_table().write(numbers(1))
@@ -175,11 +154,12 @@ class TestDatabase:
 
 def test_the_archive_is_split_and_ordered_and_dates_are_rewritten_alone(spark, tmp_path):
     output = str(tmp_path / "out")
-    sensor_archive_compaction(spark, write_plant(tmp_path / "a", sensor_samples=map(sample, [5, -1, 3, 3, -9])), output)
+    older = [*map(sample, [5, -1, 3, 3, -9]), sample(8, line_id=2)]
+    sensor_archive_compaction(spark, write_plant(tmp_path / "a", sensor_samples=older), output)
     newer = write_plant(tmp_path / "b", sensor_samples=map(sample, [7, 7, -2]))
     counts = sensor_archive_compaction(spark, newer, output, only_date=date(2022, 3, 13))
     assert rows_of(counts, "sample_date", "source_rows", "row_count") == [(date(2022, 3, 13), 2, 1)]
 
-    (older_day,) = Path(output).glob("sensor_archive/data/*/*/date=2022-03-12/line_id=1/*.parquet")
+    (older_day,) = Path(output).glob("sensor_archive/data/plant_date=2022-03-12/line_id=1/*/*.parquet")
     assert pq.ParquetFile(older_day).read()["dt"].to_pylist() == [at(-9), at(-1)]
-    assert rows_of(Table(spark, f"{output}/sensor_archive").read(), "dt") == [(at(-9),), (at(-1),), (at(7),)]
+    assert rows_of(Table(spark, f"{output}/sensor_archive").read(), "dt") == [(at(n),) for n in (-9, -1, 7, 8)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,15 +16,19 @@ from batchgauge import ReportSettings
 from batchgauge.cli import jobs
 from batchgauge.definitions import sql_definition
 from batchgauge.functions.clock import DAY, HOUR
+from batchgauge.operators.line_starts import LineStarts
 from batchgauge.operators.report import quality_report
 from batchgauge.operators.standards import target_records
 from batchgauge.sources.table import Table
 from batchgauge.streaming.feed import PayloadIngest, TagWindows
 from batchgauge.streaming.files import Arrivals
+from batchgauge.streaming.increments import Revisions
+from batchgauge.streaming.job import StreamJob
 from batchgauge.streaming.reports import LiveReport, ReportUpsert
 from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
 from tests.builders import CATALOGS, at, batch, frame, payload, readings, rows_of, sample, standard
 from tests.comparison import assert_same_rows, run_sql
+from tests.probes import scan_metrics
 
 STREAMED = ("sensor_samples", "tag_payloads", "tag_readings", "staged_reports")
 
@@ -69,10 +74,11 @@ def assert_all_jobs_match_their_definitions(run, plant):
             assert_same_rows(result, run_sql(sql_definition(name), plant))
 
 
-def test_every_job_takes_in_the_files_that_were_added_since_its_last_run(spark, awkward_plant, tmp_path):
+def test_every_job_takes_in_the_files_that_were_added_since_its_last_run(spark, awkward_plant, tmp_path, monkeypatch):
     def run(name):
         return jobs()[name](spark, str(tmp_path / "in"), f"{tmp_path}/{name}").toArrow()
 
+    monkeypatch.setattr(StreamJob, "compact_every", 2)
     for parts in ([0], [1], [2, 3]):
         assert_all_jobs_match_their_definitions(run, land_parts(awkward_plant, tmp_path / "in", parts, of=4))
 
@@ -85,7 +91,7 @@ def test_a_stream_may_start_before_its_first_file(spark, awkward_plant, tmp_path
 def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awkward_plant, tmp_path, monkeypatch):
     plant = land_parts(awkward_plant, tmp_path / "in", range(3), of=3)
     to_stop = {f"{tmp_path}/{name}/{table}" for name, table in PUBLISHED.items()}
-    commit = Table._commit
+    commit = Table._publish
 
     def stop_once_in_the_second_increment(table, *arguments):
         if table.version == 1 and table.path in to_stop:
@@ -99,7 +105,7 @@ def test_every_job_resumes_after_a_stop_in_the_middle_of_an_increment(spark, awk
             run()
         return run().toArrow()
 
-    monkeypatch.setattr(Table, "_commit", stop_once_in_the_second_increment)
+    monkeypatch.setattr(Table, "_publish", stop_once_in_the_second_increment)
     assert_all_jobs_match_their_definitions(stop_and_resume, plant)
 
     for table, (definition, is_set_aside) in SET_ASIDE.items():
@@ -125,25 +131,71 @@ def test_the_live_report_follows_new_and_late_rows_and_leaves_other_lines_alone(
         [voids_line_2, splits_an_old_batch],
     ]
 
-    job, seen, files_of_line_3 = LiveReport(spark, str(tmp_path), records, settings), [], set()
-    for increment in increments:
+    job, seen = LiveReport(spark, str(tmp_path), records, settings), []
+    for micro_batch, increment in enumerate(increments):
         seen += increment
-        job.absorb(frame(spark, "sensor_samples", increment))
+        job.absorb(frame(spark, "sensor_samples", increment), micro_batch)
         assert_same_rows(job.result(), quality_report(frame(spark, "sensor_samples", seen), records, settings))
-        files_of_line_3.update(file for file in job.result().inputFiles() if "line_id=3" in file)
     assert {line for (line,) in rows_of(job.result(), "line_id")} == {1, 3}
-    assert len(files_of_line_3) == 1
+    assert rows_of(job.report.table.read().where("line_id = 3"), "micro_batch") == [(0,)]
+
+    files = set(tmp_path.rglob("*"))
+    LiveReport(spark, str(tmp_path), records, settings).absorb(frame(spark, "sensor_samples", increments[2]), 2)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_line_that_was_idle_for_months_is_taken_up_at_its_open_batch(spark, tmp_path):
+    settings = ReportSettings(trim_buckets=0)
+    records = target_records(frame(spark, "front_standards"), frame(spark, "behind_standards"))
+    earlier = [sample(day * DAY, spec) for day, spec in ((-400, "A"), (-300, "B"), (-90, "C"), (-89, "C"))]
+    later = [sample(0, "C"), sample(10, "D")]
+    report, runs = LiveReport(spark, f"{tmp_path}/report", records, settings), BatchRuns(spark, f"{tmp_path}/runs")
+    for job, (micro_batch, rows) in product((report, runs), enumerate((earlier, later))):
+        job.absorb(frame(spark, "sensor_samples", rows), micro_batch)
+
+    assert_same_rows(report.result(), quality_report(frame(spark, "sensor_samples", earlier + later), records, settings))
+    expected = [("A", 1, at(-300 * DAY)), ("B", 1, at(-90 * DAY)), ("C", 3, at(10)), ("D", 1, None)]
+    assert rows_of(runs.result().where("station = 'front'"), "spec", "row_count", "closed_at") == expected
+    assert rows_of(runs.runs.added(1).select("spec").dropna().distinct(), "spec") == [("C",), ("D",)]
+
+
+def test_closed_dates_are_compacted_and_a_late_row_opens_one_again(spark, tmp_path):
+    def rows(*entries):
+        values = ({"dt": at(day * DAY), "line_id": line, "x": x} for day, line, x in entries)
+        return frame(spark, {"dt": "timestamp_ntz", "line_id": "bigint", "x": "int"}, values)
+
+    table, first_day = Revisions(spark, str(tmp_path), ["dt", "line_id"]), "plant_date = '2022-03-13'"
+    table.append(rows((0, 1, 10), (0, 2, 20), (0, 3, 30)), 0)
+    table.restate(rows((0, 1, 11), (1, 1, 12)), 1, LineStarts({1: 0, 2: 0}))
+    table.append(rows((2, 1, 13)), 2)
+    assert scan_metrics(table.read(first_day)) == {"numFiles": 2, "numOutputRows": 6}
+
+    assert (table.compact(), table.compact()) == ([at(0).date(), at(DAY).date()], [])
+    assert rows_of(table.read(), "x") == [(11,), (12,), (13,), (30,)]
+    assert scan_metrics(table.read(first_day)) == {"numFiles": 1, "numOutputRows": 2}
+
+    table.append(rows((0, 3, 31)), 3)
+    table.append(rows((2, 1, 14)), 4)
+    assert table.compact() == [at(0).date()]
+    assert rows_of(table.read(), "x") == [(11,), (12,), (14,), (31,)]
+
+
+def test_a_stream_whose_progress_was_lost_refuses_to_skip_rows(spark, awkward_plant, tmp_path):
+    plant, output = land_parts(awkward_plant, tmp_path / "in", [0], of=1), str(tmp_path / "out")
+    TenSecondBuckets(spark, output).absorb(frame(spark, "sensor_samples", [sample(0)]), micro_batch=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's progress"):
+        jobs()["stream_ten_second_buckets"](spark, plant, output)
 
 
 def test_late_rows_withdraw_an_alert(spark, tmp_path):
     job = OutOfSpecAlerts(spark, str(tmp_path), frame(spark, "front_standards", [standard("f", 0, 10**9)]))
     too_wide = [sample(second, front_zk_op=304.25) for second in range(5)]
-    job.absorb(frame(spark, "sensor_samples", too_wide * 2))
+    job.absorb(frame(spark, "sensor_samples", too_wide * 2), 0)
     alerts = rows_of(job.result(), "channel", "minute_start", "checked_count", "failed_count")
     assert alerts == [("front_zk_op", at(0), 5, 5)]
 
     on_the_limit = [sample(second, front_zk_op=304.0) for second in range(5, 10)]
-    job.absorb(frame(spark, "sensor_samples", too_wide + on_the_limit))
+    job.absorb(frame(spark, "sensor_samples", too_wide + on_the_limit), 1)
     assert job.result().count() == 0
 
 
@@ -180,10 +232,15 @@ def test_an_increment_writes_as_much_late_in_a_day_after_two_years_as_early_in_o
         (make, rows), folder = cases[case], tmp_path / f"{case}-{months}"
         job = make(spark, str(folder))
         earlier = [6 * HOUR * shift - DAY * days for days in range(1, 30 * months + 2, 30) for shift in range(4)]
-        job.absorb(rows([*earlier, *range(0, now, 10)]))
+        job.absorb(rows([*earlier, *range(0, now, 10)]), 0)
         before = set(folder.rglob("*.parquet"))
-        job.absorb(rows(range(now, now + 60, 10)))
-        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+        job.absorb(rows(range(now, now + 60, 10)), 1)
+        written = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+        if months == 1:
+            result = job.result().toArrow()
+            assert any(job.compact().values())
+            assert_same_rows(job.result(), result)
+        return written
 
     with ThreadPoolExecutor(max_workers=7) as pool:
         young = pool.map(partial(bytes_of_a_minute, months=1, now=600), range(len(cases)))

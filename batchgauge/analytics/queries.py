@@ -12,6 +12,7 @@ from batchgauge.analytics import (
     feed_health,
     material,
     resampling,
+    rhythms,
     scorecards,
     segments,
     studies,
@@ -193,6 +194,11 @@ def mean_shift_segments(spark: SparkSession, data_dir: str, settings: ReportSett
     return segments.level_segments(read_channel_pieces(spark, data_dir, settings), settings)
 
 
+def periodic_disturbances(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+    """The strongest rhythm in each batch and channel, to tell surging or a hunting controller from random scatter."""
+    return rhythms.strongest_rhythms(read_channel_pieces(spark, data_dir, settings), settings)
+
+
 def bootstrap_cpk_interval(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """A 90 percent interval for each batch's final width Cpk: how far a short batch's figure can be trusted."""
     pieces = read_channel_pieces(spark, data_dir, settings, "behind")

@@ -20,6 +20,7 @@ from batchgauge.schemas import (
     FIGURE_COLUMNS,
     METRICS,
     REPORT_HEADER,
+    ROLLUPS,
     SIDE_COUNTS,
     SIDE_FIGURES,
     SIDES,
@@ -118,6 +119,16 @@ def report_rows(figures: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -
     return align_batches(figures, settings).selectExpr(*_fitted(values))
 
 
+def final_weights(report: DataFrame) -> DataFrame:
+    """The part of report rows that a final scale fills. Batches that it did not weigh have counts of 0 and no figures.
+
+    The plant has no target for the final weight, so each batch is judged against its own level.
+    """
+    sides = (f"{name}_{side}" for side in SIDES for name in SIDE_FIGURES + SIDE_COUNTS)
+    weights = (f"behind_zl_{name}" for name in ("standard", *ROLLUPS, *sides))
+    return report.select(*REPORT_KEY, "behind_norm_name", "behind_count", *weights)
+
+
 def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fit computed rows to the written columns, after those in `keep`.
 

@@ -7,7 +7,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators import integrity
-from batchgauge.operators.report import REPORT_KEY, pack_metrics, widen
+from batchgauge.operators.rebuild import line_spans, rebuild
+from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report, widen
+from batchgauge.plans.inputs import open_report, read_frame, read_records
 from batchgauge.schemas import METRICS, REPORT_NOTES, ROLLUPS, STATIONS, STORED_REPORT
 from batchgauge.session import alongside, materialize, output_folder
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
@@ -59,5 +61,40 @@ def report_duplicate_cleanup(spark: SparkSession, data_dir: str, output_dir: str
     return decisions
 
 
+def report_rebuild_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Recompute the history after late readings or corrected targets, and make the stored report agree with it.
+
+    A refresh never revisits older batches. This job replaces, inserts and deletes them, wherever a line has sensor
+    rows, in the same `batch_reports` table. It first saves the former rows to `report_history`, and then commits the
+    whole report at once. Returns the replaced and inserted rows as written, and the deleted ones as they were.
+
+    Args:
+        archive_dir: As for `incremental_refresh`.
+    """
+    folder = output_folder(spark, output_dir)
+    target, samples = open_report(spark, data_dir, folder), read_frame(spark, data_dir, archive_dir)
+    with alongside(spark, lambda: line_spans(samples)) as (spans,):
+        computed = materialize(quality_report(samples, read_records(spark, data_dir, archive_dir), settings))
+    rebuilt, version = rebuild(target.read(), computed, spans.result()), target.table.version
+    former = rebuilt.former.selectExpr("*", f"{version} AS report_version")
+    history = report_history(spark, folder).replace(former, [version])
+    target.rewrite(rebuilt.report)
+
+    deleted = history.read([version]).where("action = 'delete'").selectExpr("*", "pk AS stored_pk")
+    changes = target.read().join(rebuilt.keys, "pk").unionByName(deleted, allowMissingColumns=True)
+    return pack_metrics(changes, leading=["action", "stored_pk", "pk", "id"])
+
+
+def report_history(spark: SparkSession, output_dir: str) -> Table:
+    """The rows that rebuilds replaced or deleted, once for each `report_version` in which they were found."""
+    return Table(spark, f"{output_dir}/report_history", {"report_version": "report_version"}, REPORT_KEY, gather=False)
+
+
 def _report_table(spark: SparkSession, folder: str, name: str) -> Table:
     return Table(spark, f"{folder}/{name}", BY_MONTH, sort_by=REPORT_KEY)

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences. It belongs to `batchgauge.llm`.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given, extra ones included. A null text counts as empty, and an empty table
-passes through every stage.
+last return the columns that they were given, extra ones included. A null text counts as empty, a very long one is read
+whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgauge.llm import queries
+from batchgauge.llm.packing import pack_sequences
 from batchgauge.llm.pii.detection import redact, train_classifier
 from batchgauge.llm.simhash import drop_near_duplicates
 from batchgauge.llm.suffixes.repeats import remove_repeats
@@ -42,8 +43,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 1,024 tokens."""
-    return queries.pack_documents(docs)
+    """One row per sequence: its 1,024 padded `input_ids`, the `segments` that lie in it, and their `doc_ids`."""
+    sequences = pack_sequences(queries.document_pieces(docs), pad_id=queries.END_ID)
+    return sequences.withColumn("doc_ids", F.col("segments.doc_id"))
 
 
 STAGES = [

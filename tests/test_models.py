@@ -231,3 +231,14 @@ def test_speed_advice_stops_short_of_a_planted_limit(spark):
         "tight": ["marginal", None, None],
         "hopeless": ["incapable", None, None],
     }
+
+
+def test_the_trial_hall_is_advised_only_speeds_that_it_has_run_and_that_should_stay_capable(spark):
+    hall = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    advice = queries.trial_speed_advice(spark, hall).toPandas().set_index(["line_id", "spec"])
+    advised = advice[advice.outlook.isin(["capable", "likely"])]
+    assert advice.index.is_unique and advice.line_speed.count() == len(advised) > len(advice) / 4
+    assert advised.expected_cpk.min() >= 1.33
+
+    tried = run_sql(sql_definition("batch_conditions"), hall).to_pandas().groupby(["line_id", "spec"]).line_speed
+    assert advised.line_speed.between(tried.min()[advised.index] - 1e-6, tried.max()[advised.index] + 1e-6).all()

@@ -78,7 +78,8 @@ def near_codes(
         radius = f"least({bits}, bigint(distance + {slack}D * sqrt(distance + 1)))"
         radii = ranked.where(f"place = {nearest}").select(*named(key="query", radius=radius))
         bounded = store_pass(queries.join(radii, "key", "left").fillna(bits, "radius"))
-        hits = hits.join(bounded.selectExpr("key AS query", "radius"), "query").where("distance <= radius").drop("radius")
+        limits = bounded.selectExpr("key AS query", "radius")
+        hits = hits.join(limits, "query").where("distance <= radius").drop("radius")
         unfinished, searched, reach = bounded.where(f"radius > {reach}"), reach, 2 * reach + 1
     return hits.select("query", "key")
 
@@ -86,7 +87,7 @@ def near_codes(
 def _postings(layout: Substrings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for table, values in enumerate(layout.values(_words(batch["code"])).T):
-            cell = {"length": batch["length"], "table_no": np.full(len(batch), table), "leading": values >> layout.local}
+            cell = dict(zip(_CELL, [batch["length"], np.full(len(batch), table), values >> layout.local]))
             yield pa.record_batch(cell | {name: batch[name] for name in ("key", "code", "counts")})
 
 

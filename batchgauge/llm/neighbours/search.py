@@ -42,10 +42,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest vectors found for each query, by exact cosine, with ties going to the smaller id.
 
-    Both tables have `vec_id` and `embedding`; other columns are ignored. A query is compared with the vectors of its own
-    length, never finds its own id, and gets fewer results only if there are no more such vectors. Rows take no part if
-    their id is null, or their vector is null, zero or not finite throughout. Rows that share an id count as one, with
-    their best score. Without vectors or queries the result is empty.
+    Both tables have `vec_id` and `embedding`; other columns are ignored. A query is compared with the vectors of its
+    own length, never finds its own id, and gets fewer results only if there are no more such vectors. Rows take no part
+    if their id is null, or their vector is null, zero or not finite throughout. Rows that share an id count as one,
+    with their best score. Without vectors or queries the result is empty.
     """
     # Of equal vectors, only those with the smallest ids can be a result: k, and one that may be the query itself.
     copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))

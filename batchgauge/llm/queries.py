@@ -132,7 +132,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Training sequences of instruction data: each assistant turn, after the turn before it as a prompt without loss."""
+    """Training sequences of instruction data: each assistant turn, prompted without loss by the turn before it."""
     turns = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
     in_order = Series(["conv_id"], ["turn", "role", "text"], TURN_RANGE)
     examples = scan(turns.fillna("", ["role", "text"]), in_order, prompt=previous("text")).where("role = 'assistant'")
@@ -174,7 +174,7 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_runs(documents: DataFrame) -> DataFrame:
-    """Each document's number of runs, its longest one (the earliest, if several), and digests of all and of the rest."""
+    """Each document's number of runs, its longest one (of several, the first), and digests of all and of the rest."""
     found = documents.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
     longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
     lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"

@@ -36,7 +36,7 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = 5) -> Co
 
 
 def fingerprint(text: Column | str, scale: int = SCALE) -> Column:
-    """The sketch, or where that is empty, a hash of the whole text. This one is negative, so that no sketch holds it."""
+    """The sketch, or where that is empty, a hash of the whole text. This one is negative, so no sketch holds it."""
     hashes, whole = sketch(text, scale), F.xxhash64(whole_text(text)).bitwiseOR(-(2**63))
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(whole))
 

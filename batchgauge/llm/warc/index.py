@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from batchgauge.functions.sql import named
 from batchgauge.llm.joins import join_hot_apart
 from batchgauge.llm.ordering import bucket_of, sorted_literal
 from batchgauge.llm.warc.loser_tree import merge_runs
@@ -62,7 +63,7 @@ def capture_index(manifest: DataFrame, range_size: int = 2**15) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("range")) - F.col("count")
     starts = merged.groupBy("range").count().select("range", earlier.alias("earlier"))
     index = merged.join(F.broadcast(starts), "range").withColumn("ordinal", F.col("earlier") + F.col("position"))
-    histories = store_pass(index.groupBy("url_key").agg(F.min("ordinal").alias("opening"), F.count("*").alias("visits")))
+    histories = store_pass(index.groupBy("url_key").agg(*named(opening="min(ordinal)", visits="count(*)")))
     visits = join_hot_apart(index, histories, "url_key", "visits").withColumn("visit", F.expr("ordinal - opening + 1"))
     return visits.drop("range", "earlier", "position", "opening")
 

@@ -58,8 +58,7 @@ def test_long_conversations_that_fork_and_end_anywhere_over_several_levels_of_ch
 
 def test_a_third_are_one_conversation_and_a_third_share_only_their_first_turn(spark):
     opening = ("system", "Be brief.")
-    shapes = (lambda n: [opening, ("user", "hi")], lambda n: [opening, ("user", f"{n}?")], lambda n: [("user", f"{n}!")])
-    conversations = {97 * n: shapes[n % 3](n) for n in range(4500)}
+    conversations = {97 * n: [opening] * (n % 3 < 2) + [("user", f"{n}?" if n % 3 else "hi")] for n in range(4500)}
     assert_walked(built(spark, conversations), conversations)
 
 

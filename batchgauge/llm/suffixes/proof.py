@@ -19,20 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from batchgauge.functions.sql import named
+from batchgauge.llm.suffixes.sample_sort import each_block
 from batchgauge.llm.suffixes.scratch import Scratch
 
 # Where a fragment's bytes start in its block's symbols, and the number of its first window among the sorted ones.
 _PLACE = np.dtype([("anchor", "i8"), ("start", "u4"), ("first", "u4"), ("windows", "u4"), ("copies", "u1")])
 _FRAGMENTS = pa.schema({"anchor": "int64", "data": "binary", "copies": "int64", "first": "int64", "block": "int64"})
 
+_FRAGMENTS_HELD = 2**17
 _FRAGMENTS_AT_ONCE = 2**12
 
+# Only periodic text keeps one anchor for longer.
+_MOST_WINDOWS = 64
+
 
 def fragment_places(marked: np.ndarray, starts: np.ndarray, anchors: np.ndarray, is_copied: np.ndarray) -> bytes:
     """A block's `fragments`, from the start and anchor of each sorted window, and whether its whole text is copied."""
     numbers = np.flatnonzero(marked)
     is_head = np.ones(len(numbers), bool)
     is_head[1:] = (np.diff(anchors[numbers]) != 0) | (np.diff(starts[numbers]) != 1)
+    is_head |= (numbers - np.maximum.accumulate(numbers * is_head)) % _MOST_WINDOWS == 0
     heads, sizes = numbers[is_head], np.diff(np.flatnonzero(is_head), append=len(numbers))
     return np.rec.fromarrays([anchors[heads], starts[heads], heads, sizes, 1 + is_copied[heads]], _PLACE).tobytes()
 
@@ -60,15 +66,22 @@ def with_false_marks(scratch: Scratch, blocks: DataFrame, length: int) -> DataFr
 
 
 def _fragments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct fragments."""
-    for batch in batches:
-        for block, symbols, places in zip(batch["block"].to_pylist(), batch["symbols"], batch["fragments"]):
-            text, distinct = symbols.as_py(), {}
-            for anchor, start, first, windows, copies in np.frombuffer(places.as_py(), _PLACE).tolist():
-                data = text[start : start + windows + length - 1]
-                distinct[data] = (anchor, data, 2 if data in distinct else copies, first, block)
-            if distinct:
-                yield pa.record_batch(list(map(list, zip(*distinct.values()))), schema=_FRAGMENTS)
+    """The blocks' fragments. Those that are equal travel once for as many as a task holds at a time."""
+
+    def held() -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*distinct.values()))), schema=_FRAGMENTS)
+
+    distinct = {}
+    for block in each_block(batches):
+        text, number = block["symbols"], block["block"]
+        for anchor, start, first, windows, copies in np.frombuffer(block["fragments"], _PLACE).tolist():
+            data = text[start : start + windows + length - 1]
+            distinct[data] = (anchor, data, 2 if data in distinct else copies, first, number)
+        if len(distinct) >= _FRAGMENTS_HELD:
+            yield held()
+            distinct.clear()
+    if distinct:
+        yield held()
 
 
 def _doubtful_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +95,13 @@ def _all_windows_recur(fragments: Iterable[tuple[int, bytes, int]], length: int)
     recurs = {}
     for _, data, copies in fragments:
         recurs[data] = copies > 1 or data in recurs
-    if all(recurs.values()):
-        return True
-    windows = {data: [data[at : at + length] for at in range(len(data) - length + 1)] for data in recurs}
-    counts = Counter(window for own in windows.values() for window in own)
-    return all(recurs[data] or min(map(counts.get, own)) > 1 for data, own in windows.items())
+    for data in (data for data, is_repeated in recurs.items() if not is_repeated):
+        # A fragment that occurs once is as a rule the end of a passage, which another occurrence carries on.
+        if not any(data in other for other in recurs if other is not data):
+            counts = Counter(window for other in recurs for window in _windows(other, length))
+            return all(recurs[own] or min(map(counts.get, _windows(own, length))) > 1 for own in recurs)
+    return True
+
+
+def _windows(data: bytes, length: int) -> list[bytes]:
+    return [data[at : at + length] for at in range(len(data) - length + 1)]

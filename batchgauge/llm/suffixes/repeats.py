@@ -25,6 +25,14 @@ from batchgauge.llm.suffixes.proof import fragment_places, with_false_marks
 from batchgauge.llm.suffixes.sample_sort import Block, SampleSort, each_block
 from batchgauge.llm.suffixes.scratch import Scratch
 
+# The sorts take dozens of steps that do little with each byte. In small tasks, starting Python would cost as much.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 _NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary, anchors binary, shares binary"
 _MARKED = f"block long, symbols binary, {layout.PIECES}, suspects binary, marks binary, fragments binary"
 _SPANS = "digest binary, copies long, start long, end long"
@@ -81,7 +89,7 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
     texts = documents.select(F.col("text").cast("binary").alias("data")).where(F.length("data") >= length)
     distinct = texts.groupBy("data").agg(F.count("*").alias("copies"))
 
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession, _TASK_SIZES) as scratch:
         blocks = scratch.store(layout.text_blocks(distinct, length, settings.block_bytes))
         windows, anchor_count = _totals(blocks, "aggregate(pieces.windows, 0L, (a, b) -> a + b)", "length(shares)")
         wave_bytes = max(settings.least_wave_bytes, int(settings.wave_share * windows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ class Scratch:
     """Parquet tables in new folders under the shared one. Leaving the block removes those that are still there.
 
     They are computed in a session of their own, which deletes a step's shuffle files once its table is written.
+    `conf` has further settings for that session.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, conf: Mapping[str, str] | None = None) -> None:
         self._home = spark
-        self._spark = session_with(spark, _FREE_SHUFFLES)
+        self._spark = session_with(spark, {**_FREE_SHUFFLES, **(conf or {})})
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:

@@ -77,6 +77,19 @@ def copied_windows(pieces: list[dict], length: int) -> np.ndarray:
     return window_starts(pieces, length) & is_copied
 
 
+def combine_fragments(
+    data: bytes, starts: np.ndarray, shares: np.ndarray, is_shared: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each shared fragment, the windows of one anchor, is the first with its bytes, and has an equal."""
+    numbers, seen = np.flatnonzero(is_shared), {}
+    begins = np.flatnonzero(starts)[(np.cumsum(shares, dtype=np.int64) - shares)[numbers]]
+    fragments = map(data.__getitem__, map(slice, begins.tolist(), (begins + shares[numbers] + length - 1).tolist()))
+    firsts = np.fromiter(map(seen.setdefault, fragments, numbers.tolist()), np.int64)
+    copies, recurs = np.bincount(firsts, minlength=len(shares)), np.zeros(len(shares), bool)
+    recurs[numbers] = copies[firsts] > 1
+    return copies > 0, recurs
+
+
 def covered_bytes(starts: np.ndarray, length: int) -> np.ndarray:
     """Whether each byte lies in one of the windows that start where marked."""
     covered, reach = starts.copy(), 1

@@ -16,6 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from batchgauge.functions.sql import named
@@ -26,32 +27,33 @@ from batchgauge.llm.suffixes.scratch import Scratch
 _PLACE = np.dtype([("anchor", "i8"), ("start", "u4"), ("first", "u4"), ("windows", "u4"), ("copies", "u1")])
 _FRAGMENTS = pa.schema({"anchor": "int64", "data": "binary", "copies": "int64", "first": "int64", "block": "int64"})
 
-_FRAGMENTS_HELD = 2**17
+_FRAGMENTS_HELD = 2**15
 _FRAGMENTS_AT_ONCE = 2**12
 
 # Only periodic text keeps one anchor for longer.
 _MOST_WINDOWS = 64
 
 
-def fragment_places(marked: np.ndarray, starts: np.ndarray, anchors: np.ndarray, is_copied: np.ndarray) -> bytes:
-    """A block's `fragments`, from the start and anchor of each sorted window, and whether its whole text is copied."""
+def fragment_places(marked: np.ndarray, starts: np.ndarray, anchors: np.ndarray, is_known: np.ndarray) -> bytes:
+    """A block's `fragments`, from the start and anchor of each sorted window, and whether it is known to repeat."""
     numbers = np.flatnonzero(marked)
     is_head = np.ones(len(numbers), bool)
-    is_head[1:] = (np.diff(anchors[numbers]) != 0) | (np.diff(starts[numbers]) != 1)
+    is_head[1:] = (np.diff(anchors[numbers]) != 0) | (np.diff(starts[numbers]) != 1) | np.diff(is_known[numbers])
     is_head |= (numbers - np.maximum.accumulate(numbers * is_head)) % _MOST_WINDOWS == 0
     heads, sizes = numbers[is_head], np.diff(np.flatnonzero(is_head), append=len(numbers))
-    return np.rec.fromarrays([anchors[heads], starts[heads], heads, sizes, 1 + is_copied[heads]], _PLACE).tobytes()
+    return np.rec.fromarrays([anchors[heads], starts[heads], heads, sizes, 1 + is_known[heads]], _PLACE).tobytes()
 
 
 def with_false_marks(scratch: Scratch, blocks: DataFrame, length: int) -> DataFrame:
     """Add `false_marks` to blocks with `symbols` and `fragments`: the marked windows that occur once only, or null.
 
-    Nearly all anchors are cleared as their fragments stream by, a bounded number at a time. The windows of the others
-    are counted one by one, across the cluster.
+    Nearly all anchors are cleared as their fragments stream by, a bounded number at a time, and a frequent anchor's in
+    several tasks. The windows of the others are counted one by one, across the cluster.
     """
     cut = partial(_fragments, length)
     fragments = blocks.select("block", "symbols", "fragments").mapInArrow(cut, from_arrow_schema(_FRAGMENTS))
-    by_anchor = fragments.select("anchor", "data", "copies").repartition("anchor").sortWithinPartitions("anchor")
+    ranges = fragments.select("anchor", "data", "copies").repartitionByRange("anchor", F.xxhash64("data"))
+    by_anchor = ranges.sortWithinPartitions("anchor")
     doubtful = scratch.store(by_anchor.mapInArrow(partial(_doubtful_anchors, length), "anchor long"))
     if doubtful.isEmpty():
         return blocks.selectExpr("*", "CAST(NULL AS array<long>) AS false_marks")

@@ -33,8 +33,8 @@ _TASK_SIZES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
-_NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary, anchors binary, shares binary"
-_MARKED = f"block long, symbols binary, {layout.PIECES}, suspects binary, marks binary, fragments binary"
+_NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary, known binary, anchors binary, shares binary"
+_MARKED = f"block long, symbols binary, {layout.PIECES}, suspects binary, known binary, marks binary, fragments binary"
 _SPANS = "digest binary, copies long, start long, end long"
 
 
@@ -101,7 +101,7 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
 
         (size,) = _totals(narrowed, "size")
         verdicts = equal_neighbours(sort, narrowed.select("block", "symbols", "wanted"), size, length)
-        marked = sort.deliver(verdicts, narrowed, partial(_mark, length), _MARKED)
+        marked = sort.deliver(verdicts, narrowed, _mark, _MARKED)
         scratch.release(narrowed)
 
         proven = with_false_marks(scratch, marked, length).drop("symbols", "fragments")
@@ -109,36 +109,40 @@ def _spans_by_digest(documents: DataFrame, settings: SuffixSettings) -> DataFram
 
 
 def _narrow(length: int, block: Block, routes: np.ndarray, shared: np.ndarray) -> dict:
-    """The block with only the bytes of its `suspects`, the windows whose anchor is shared."""
-    shared, shares = shared | (routes & 1 == 1), np.frombuffer(block["shares"], np.uint8)
-    suspects = layout.window_starts(block["pieces"], length)
-    suspects[suspects.copy()] = np.repeat(shared, shares)
+    """The block with only the bytes of its `suspects`, the windows whose anchor is shared.
+
+    Of fragments that are equal within the block, one stands for all. Their windows are `known` to repeat.
+    """
+    starts, shares = layout.window_starts(block["pieces"], length), np.frombuffer(block["shares"], np.uint8)
+    is_sorted, recurs = layout.combine_fragments(block["data"], starts, shares, shared | (routes & 1 == 1), length)
+    suspects, known = np.zeros_like(starts), layout.copied_windows(block["pieces"], length)
+    suspects[starts] = np.repeat(is_sorted, shares)
+    known[starts] |= np.repeat(recurs, shares)
     covered = layout.covered_bytes(suspects, length)
     columns = block_columns(block["block"], np.frombuffer(block["data"], np.uint8)[covered], suspects[covered], length)
     return columns | {
         "size": [len(columns["symbols"][0])],
         "pieces": [block["pieces"]],
         "suspects": [np.packbits(suspects).tobytes()],
-        "anchors": [np.frombuffer(block["anchors"], np.int64)[shared].tobytes()],
-        "shares": [shares[shared].tobytes()],
+        "known": [np.packbits(known).tobytes()],
+        "anchors": [np.frombuffer(block["anchors"], np.int64)[is_sorted].tobytes()],
+        "shares": [shares[is_sorted].tobytes()],
     }
 
 
-def _mark(length: int, block: Block, routes: np.ndarray, equal: np.ndarray) -> dict:
+def _mark(block: Block, routes: np.ndarray, equal: np.ndarray) -> dict:
     """The block with `marks` on the suspects that equal a neighbour in the suffix order, and their `fragments`."""
-    marks, is_copied = equal | (routes & 1 == 1), layout.copied_windows(block["pieces"], length)
+    marks, starts = equal | (routes & 1 == 1), np.flatnonzero(_bits(block["wanted"]))
     anchors = np.repeat(np.frombuffer(block["anchors"], np.int64), np.frombuffer(block["shares"], np.uint8))
-    starts = np.flatnonzero(_bits(block["wanted"]))
-    fragments = fragment_places(marks, starts, anchors, is_copied[_bits(block["suspects"], len(is_copied))])
-    kept = {name: [block[name]] for name in ("block", "symbols", "pieces", "suspects")}
+    fragments = fragment_places(marks, starts, anchors, _bits(block["known"])[_bits(block["suspects"])])
+    kept = {name: [block[name]] for name in ("block", "symbols", "pieces", "suspects", "known")}
     return kept | {"marks": [np.packbits(marks).tobytes()], "fragments": [fragments]}
 
 
 def _widen(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of the texts that are covered by rightly marked windows, or copied whole."""
+    """The spans of the texts that known or rightly marked windows cover."""
     for block in each_block(batches):
-        repeated = layout.copied_windows(block["pieces"], length)
-        suspects = _bits(block["suspects"], len(repeated))
+        repeated, suspects = _bits(block["known"]), _bits(block["suspects"])
         marks = _bits(block["marks"], np.count_nonzero(suspects))
         marks[block["false_marks"] or []] = False
         repeated[suspects] |= marks

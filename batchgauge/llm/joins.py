@@ -38,8 +38,8 @@ def meet_in_cells(
 ) -> DataFrame:
     """Let `answer` see the rows of both sides that agree in the columns `cell`. Both sides are read twice.
 
-    A cell with over `most` rows on either side is split into parts of about that size, and each part of one side meets
-    each of the other. Neither table is ever empty.
+    A cell with over `most` rows on either side is split into parts of about that size, by a hash of the long columns,
+    and each part of one side meets each of the other. Neither table is ever empty.
     """
 
     def parts(rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from math import log2
 
 import numpy as np
@@ -67,21 +67,19 @@ def near_codes(
     """
     layout = Substrings.for_codes(codes.count(), bits, cell_size)
     postings = store_pass(codes.mapInArrow(partial(_postings, layout), f"{_CELL_FIELDS}, counts boolean"))
-    hits = codes.sparkSession.createDataFrame([], _HITS).limit(0)
-    unfinished, searched, reach = queries.selectExpr("*", f"{bits}L AS radius"), -1, 2 * layout.tables - 1
-    while not unfinished.isEmpty():
-        send = partial(_probes, layout, searched, reach)
-        probes = store_pass(unfinished.mapInArrow(send, f"{_CELL_FIELDS}, radius long, fewest long, most long"))
-        found = meet_in_cells(postings, probes, _CELL, cell_size, partial(_probe_cell, layout, nearest, slack), _HITS)
-        hits = store_pass(hits.unionByName(found))
+    probe_cell = partial(_probe_cell, layout, nearest, slack)
+    unfinished, reach, pairs = queries.selectExpr("*", f"{bits}L AS radius"), 2 * layout.tables - 1, []
+    while not (pairs and unfinished.isEmpty()):
+        probes = store_pass(unfinished.mapInArrow(partial(_probes, layout, reach), f"{_CELL_FIELDS}, reach long"))
+        hits = store_pass(meet_in_cells(postings, probes, _CELL, cell_size, probe_cell, _HITS))
         ranked = hits.where("counts").selectExpr("*", f"row_number() {over(['query'], ['distance'])} AS place")
         radius = f"least({bits}, bigint(distance + {slack}D * sqrt(distance + 1)))"
         radii = ranked.where(f"place = {nearest}").select(*named(key="query", radius=radius))
-        bounded = store_pass(queries.join(radii, "key", "left").fillna(bits, "radius"))
-        limits = bounded.selectExpr("key AS query", "radius")
-        hits = hits.join(limits, "query").where("distance <= radius").drop("radius")
-        unfinished, searched, reach = bounded.where(f"radius > {reach}"), reach, 2 * reach + 1
-    return hits.select("query", "key")
+        bounded = store_pass(unfinished.drop("radius").join(radii, "key", "left").fillna(bits, "radius"))
+        finished = bounded.where(f"radius <= {reach}").selectExpr("key AS query", "radius")
+        pairs.append(hits.join(finished, "query").where("distance <= radius").select("query", "key"))
+        unfinished, reach = bounded.where(f"radius > {reach}"), 2 * reach + 1
+    return reduce(DataFrame.union, pairs)
 
 
 def _postings(layout: Substrings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,56 +89,51 @@ def _postings(layout: Substrings, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(cell | {name: batch[name] for name in ("key", "code", "counts")})
 
 
-def _probes(
-    layout: Substrings, searched: int, reach: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per query and cell that it has yet to probe, with the `fewest` and `most` local bits to flip there."""
-    leading_bits = layout.width - layout.local
+def _probes(layout: Substrings, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per query and cell that can hold a code within its `reach`, which is its radius at most."""
     for batch in batches:
-        radii = np.minimum(batch["radius"].to_numpy(), reach)
+        reaches = np.minimum(batch["radius"].to_numpy(), reach)
         for table, values in enumerate(layout.values(_words(batch["code"])).T):
-            done, allowed = layout.allowance(searched, table), layout.allowance(radii, table)
-            for mask in _flips(leading_bits, done + 1 - layout.local, allowed.max()).tolist():
-                spent = mask.bit_count()
-                cell = [batch["length"], np.full(len(batch), table), values >> layout.local ^ mask]
-                flips = {"fewest": np.full(len(batch), done + 1 - spent), "most": allowed - spent}
-                columns = dict(zip(_CELL, cell)) | {name: batch[name] for name in ("key", "code", "radius")} | flips
-                yield pa.record_batch(columns).filter(allowed >= max(spent, done + 1))
+            allowed = layout.allowance(reaches, table)
+            for mask in _flips(layout.width - layout.local, int(allowed.max())).tolist():
+                cell = dict(zip(_CELL, [batch["length"], np.full(len(batch), table), values >> layout.local ^ mask]))
+                probes = pa.record_batch(cell | {"key": batch["key"], "code": batch["code"], "reach": reaches})
+                yield probes.filter(allowed >= mask.bit_count())
 
 
 def _probe_cell(layout: Substrings, nearest: int, slack: float, postings: pa.Table, probes: pa.Table) -> pa.Table:
-    """The codes found that may lie within each query's radius. Only a code's closest table reports it."""
-    table, local = postings["table_no"][0].as_py(), (1 << layout.local) - 1
+    """For each query, the codes within its reach that may lie within its radius, and the nearest that it came across.
+
+    Only a code's closest table reports it.
+    """
+    table, leading, local = postings["table_no"][0].as_py(), postings["leading"][0].as_py(), (1 << layout.local) - 1
     codes, asked = (_words(rows["code"].combine_chunks()) for rows in (postings, probes))
     values, keys, counts = layout.values(codes), postings["key"].to_numpy(), postings["counts"].to_numpy()
     by_bucket, sizes = np.argsort(values[:, table] & local), np.bincount(values[:, table] & local, minlength=local + 1)
     ends, words, hits = np.cumsum(sizes), np.ascontiguousarray(codes[by_bucket].T), []
-    limits = zip(*(probes[name].to_pylist() for name in ("key", "radius", "fewest", "most")))
-    for code, own, (query, radius, fewest, most) in zip(asked, layout.values(asked), limits):
-        buckets = own[table] & local ^ _flips(layout.local, fewest, most)
+    requests = zip(asked, layout.values(asked), probes["key"].to_pylist(), probes["reach"].to_pylist())
+    for code, own, query, reach in requests:
+        allowed = layout.allowance(reach, table) - int(own[table] >> layout.local ^ leading).bit_count()
+        buckets = own[table] & local ^ _flips(layout.local, allowed)
         filled = sizes[buckets]
         places = np.repeat(ends[buckets] - np.cumsum(filled), filled) + np.arange(filled.sum())
         distances = np.bitwise_count(words.take(places, axis=1) ^ code[:, None]).sum(axis=0, dtype=np.int16)
-        rows, distances = by_bucket[places[distances <= radius]], distances[distances <= radius]
-        # The nearest codes of this cell alone already bound the radius.
-        for bound in np.sort(distances[counts[rows]])[nearest - 1 : nearest].tolist():
-            radius = bound + slack * (bound + 1) ** 0.5
-        kept = (distances <= radius) & (np.bitwise_count(values[rows] ^ own).argmin(axis=1) == table)
-        hits.append((np.full(kept.sum(), query), rows[kept], distances[kept]))
+        counted = distances[counts[rows := by_bucket[places]]]
+        if len(counted) >= nearest:
+            # The nearest codes of this cell alone already bound the radius.
+            bound = int(np.partition(counted, nearest - 1)[nearest - 1])
+            near = distances <= max(bound, min(reach, bound + slack * (bound + 1) ** 0.5))
+            rows, distances = rows[near], distances[near]
+        is_closest = np.bitwise_count(values[rows] ^ own).argmin(axis=1) == table
+        hits.append((np.full(is_closest.sum(), query), rows[is_closest], distances[is_closest]))
     queries, rows, distances = map(np.concatenate, zip(*hits))
     return pa.table({"query": queries, "key": keys[rows], "distance": distances.astype(int), "counts": counts[rows]})
 
 
-def _flips(bits: int, fewest: int, most: int) -> np.ndarray:
-    """All masks over so many bits in which between `fewest` and `most` are set."""
-    masks, starts = _masks_by_weight(bits)
-    return masks[starts[min(max(fewest, 0), bits + 1)] : starts[min(max(most + 1, 0), bits + 1)]]
-
-
 @cache
-def _masks_by_weight(bits: int) -> tuple[np.ndarray, list[int]]:
-    weights = np.bitwise_count(np.arange(1 << bits))
-    return np.argsort(weights, kind="stable"), [0, *np.cumsum(np.bincount(weights)).tolist()]
+def _flips(bits: int, most: int) -> np.ndarray:
+    """All masks over so many bits in which at most `most` are set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)).astype(int) <= most)
 
 
 def _words(codes: pa.Array) -> np.ndarray:

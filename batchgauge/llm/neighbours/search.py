@@ -48,7 +48,7 @@ def nearest_neighbours(
     with their best score. Without vectors or queries the result is empty.
     """
     # Of equal vectors, only those with the smallest ids can be a result: k, and one that may be the query itself.
-    copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copy_no = F.dense_rank().over(Window.partitionBy(F.xxhash64("embedding"), F.hash("embedding")).orderBy("vec_id"))
     points = store_pass(_usable(vectors).withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no"))
     sample = points.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_size).toArrow()["embedding"]
     codebook = Codebook.fit(sample.combine_chunks(), settings.code_bits, k, settings.target_recall)

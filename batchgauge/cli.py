@@ -30,6 +30,7 @@ _HISTORIAN_HEADERS = "BATCHGAUGE_HISTORIAN_HEADERS"
 _UNLESS_GIVEN = {
     **dict.fromkeys(("output", "settings", "end", "now", "historian", "database", "archive", "landing")),
     "strict": False,
+    "compact": False,
     "standards_in_database": False,
     "connections": DEFAULT_FETCH.connections,
     "files_per_increment": IN_PLACE.files_per_increment,
@@ -76,6 +77,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             command.add_argument("--settings", type=Path, help="TOML file with [report] and [resume] settings")
         if "strict" in accepts:
             command.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
+        if "compact" in accepts:
+            command.add_argument("--compact", action="store_true", help="also gather the small files of closed dates")
         if "resume" in accepts:
             command.add_argument("--end", type=_moment, help="exclusive end of the run, if before the present")
             command.add_argument("--now", type=_moment, help="the present, to repeat a run; by default the clock")
@@ -109,6 +112,7 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str
         "settings": settings,
         "resume": replace(resume, end=options.end or resume.end, now=options.now or resume.now),
         "strict": options.strict,
+        "compact": options.compact,
         "fetch": replace(DEFAULT_FETCH, connections=options.connections, plant_zone=resume.plant_zone),
         "arrivals": Arrivals(options.landing, options.files_per_increment),
     }

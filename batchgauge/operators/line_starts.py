@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from batchgauge.functions.clock import date_of, wall_clock
+from batchgauge.functions.clock import DAY, date_of, wall_clock
 
 # Lines with similar starts share a bound, so that the pushed filter stays short.
 MOST_BOUNDS = 12
@@ -34,6 +34,10 @@ class LineStarts:
         """Every start moved back."""
         return LineStarts({line: second - int(lookback.total_seconds()) for line, second in self.seconds.items()})
 
+    def first_date(self) -> date:
+        """The date of the earliest start, or the last of all dates if there is none."""
+        return min((date(1970, 1, 1) + timedelta(second // DAY) for second in self.seconds.values()), default=date.max)
+
     def second(self, line: str = "line_id") -> str:
         """An expression for a line's start; null for other lines."""
         return f"try_element_at({self._map()}, {line})"

@@ -25,13 +25,18 @@ _DESCRIBED_BY = {
 }
 
 
-def dated_input_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dated_input_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Append landed payloads and target records to archives kept by date, and count what these hold by line and date.
 
     Rows are stored unchanged, broken ones too, and each id once: a later load adds only what is new. Pass the output
     folder to a refresh as its `archive_dir`.
+
+    Args:
+        compact: Also gather the small files of the dates that several loads, but not the newest, have added to.
     """
-    archives = _load(spark, data_dir, output_folder(spark, output_dir), list(_DESCRIBED_BY))
+    archives = _load(spark, data_dir, output_folder(spark, output_dir), list(_DESCRIBED_BY), compact)
     return reduce(DataFrame.union, map(_inventory, _DESCRIBED_BY, archives))
 
 
@@ -43,13 +48,14 @@ def archived_payload_refresh(
     resume: ResumeSettings = DEFAULT_RESUME,
     target: ReportStore | None = None,
     strict: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """The scheduled run from a landing folder: archive its payloads and records, then `report_refresh_job` on all.
 
     The data folder need hold only what has landed since the last run, as the lookback comes from the archives.
     """
     folder = output_folder(spark, output_dir)
-    _load(spark, data_dir, folder, ["tag_payloads", *_STANDARDS])
+    _load(spark, data_dir, folder, ["tag_payloads", *_STANDARDS], compact)
     return report_refresh_job(spark, data_dir, folder, settings, resume, target, strict, archive_dir=folder)
 
 
@@ -60,17 +66,21 @@ def archived_sensor_refresh(
     settings: ReportSettings = DEFAULT_REPORT,
     resume: ResumeSettings = DEFAULT_RESUME,
     target: ReportStore | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """The same as `archived_payload_refresh` for lines that land sensor rows, with `incremental_refresh`."""
     folder = output_folder(spark, output_dir)
-    _load(spark, data_dir, folder, ["sensor_samples", *_STANDARDS])
+    _load(spark, data_dir, folder, ["sensor_samples", *_STANDARDS], compact)
     return incremental_refresh(spark, data_dir, folder, settings, resume, target, archive_dir=folder)
 
 
-def _load(spark: SparkSession, data_dir: str, folder: str, names: Sequence[str]) -> list[Archive]:
+def _load(spark: SparkSession, data_dir: str, folder: str, names: Sequence[str], compact: bool) -> list[Archive]:
     def load(name: str) -> Archive:
         rows = read_sensor_frame(spark, data_dir) if name == "sensor_samples" else read_table(spark, data_dir, name)
-        return Archive(spark, folder, name).add(rows)
+        archive = Archive(spark, folder, name).add(rows)
+        if compact:
+            archive.table.compact()
+        return archive
 
     with alongside(spark, *(partial(load, name) for name in names)) as loads:
         return [archive.result() for archive in loads]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators.batches import steady_pieces
@@ -32,8 +34,8 @@ def read_payloads(
     spark: SparkSession, data_dir: str, scan: ResumeScan | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """The landed or archived payloads, spread over the cores for parsing: all, or those in the range of a scan."""
-    name = "tag_payloads"
-    payloads = Archive(spark, archive_dir, name).read() if archive_dir else read_table(spark, data_dir, name)
+    name, since = "tag_payloads", scan and scan.sensor_starts.first_date()
+    payloads = Archive(spark, archive_dir, name).read(since) if archive_dir else read_table(spark, data_dir, name)
     return spread_out(scan.payloads(payloads) if scan else payloads, "payload_id")
 
 
@@ -42,19 +44,25 @@ def read_parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_payloads(read_payloads(spark, data_dir), read_table(spark, data_dir, "line_catalog"))
 
 
-def read_records(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Both stations' target records: from the archive folder if it holds them, and else from the data folder."""
 
     def standards(name: str) -> DataFrame:
         archive = archive_dir and Archive(spark, archive_dir, name)
-        return archive.read() if archive and archive.table.exists else read_table(spark, data_dir, name)
+        return archive.read(since) if archive and archive.table.exists else read_table(spark, data_dir, name)
 
     return target_records(*(standards(f"{station}_standards") for station in STATIONS))
 
 
-def read_frame(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def read_frame(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """The landed or archived sensor rows with every channel that they have, as the report takes them."""
-    return Archive(spark, archive_dir, "sensor_samples").read() if archive_dir else read_sensor_frame(spark, data_dir)
+    if archive_dir:
+        return Archive(spark, archive_dir, "sensor_samples").read(since)
+    return read_sensor_frame(spark, data_dir)
 
 
 def read_samples(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:

@@ -63,7 +63,10 @@ def report_refresh_job(
     tags, all_lines = read_catalogs(spark, data_dir)
     resume = resume or (UP_TO_NOW if historian else DEFAULT_RESUME)
     state, scan = _resume(target, tags, all_lines if lines is None else lines, resume)
-    records = read_target_records(standards, scan) if standards else read_records(spark, data_dir, archive_dir)
+    if standards:
+        records = read_target_records(standards, scan)
+    else:
+        records = read_records(spark, data_dir, archive_dir, scan.record_starts.first_date())
 
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
         if historian is None:
@@ -91,9 +94,10 @@ def incremental_refresh(
             line's own dates are read. The standards come from there too, if `dated_input_archive` keeps them there.
     """
     target = target or open_report(spark, data_dir, output_folder(spark, output_dir))
-    samples, records = read_frame(spark, data_dir, archive_dir), read_records(spark, data_dir, archive_dir)
-    changes = refresh_from_samples(target, samples, records, *read_catalogs(spark, data_dir), settings, resume)
-    return changed_rows(target, changes)
+    state, scan = _resume(target, *read_catalogs(spark, data_dir), resume)
+    records = scan.target_records(read_records(spark, data_dir, archive_dir, scan.record_starts.first_date()))
+    computed = quality_report(_scan_samples(spark, data_dir, scan, archive_dir), records, settings)
+    return changed_rows(target, merge_into(target, computed, state))
 
 
 def refresh_in_database(
@@ -116,7 +120,7 @@ def refresh_in_database(
     records = read_target_records(database, scan)
     quarantine = Quarantine(spark, output_folder(spark, output_dir), strict)
     with alongside(spark, lambda: quarantine.add("standards", scan.incomplete_records(records))):
-        computed = quality_report(scan.sensor_rows(read_frame(spark, data_dir, archive_dir)), records, settings)
+        computed = quality_report(_scan_samples(spark, data_dir, scan, archive_dir), records, settings)
 
     counts = {f"{station}_records": f"count_if(station = '{station}' AND {IS_COMPLETE})" for station in STATIONS}
     by_line = records.groupBy("line_id").agg(*named(**counts))
@@ -191,7 +195,7 @@ def resume_sensor_scan(
 ) -> DataFrame:
     """The distinct archive rows that each line's next run needs. `archive_dir` is as for `incremental_refresh`."""
     scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
-    return scan.sensor_rows(read_frame(spark, data_dir, archive_dir)).distinct()
+    return _scan_samples(spark, data_dir, scan, archive_dir).distinct()
 
 
 def resume_standards_scan(
@@ -204,7 +208,7 @@ def resume_standards_scan(
 ) -> DataFrame:
     """Both stations' target records for each line's next run. Incomplete ones in that range are quarantined."""
     scan = ResumeScan(resume_points(spark, data_dir, resume), resume)
-    records = read_records(spark, data_dir, archive_dir)
+    records = read_records(spark, data_dir, archive_dir, scan.record_starts.first_date())
     Quarantine(spark, output_folder(spark, output_dir), strict).add("standards", scan.incomplete_records(records))
     return scan.target_records(records.where(IS_COMPLETE)).selectExpr(
         "station",
@@ -264,3 +268,7 @@ def _resume(
 ) -> tuple[ReportState, ResumeScan]:
     state = target.state()
     return state, ResumeScan(resuming.resume_points(tags, lines, state.checkpoints, resume), resume)
+
+
+def _scan_samples(spark: SparkSession, data_dir: str, scan: ResumeScan, archive_dir: str | None) -> DataFrame:
+    return scan.sensor_rows(read_frame(spark, data_dir, archive_dir, scan.sensor_starts.first_date()))

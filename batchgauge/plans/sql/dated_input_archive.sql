@@ -1,5 +1,6 @@
 WITH landed AS (
-    SELECT 'tag_payloads' AS source, line_code AS line, slice_start AS first_time, slice_end AS last_time, payload AS text
+    SELECT 'tag_payloads' AS source, line_code AS line, slice_start AS first_time, slice_end AS last_time,
+           payload AS text
     FROM tag_payloads
     UNION ALL
     SELECT 'front_standards', line_no::VARCHAR, start_time, end_time, spec FROM front_standards

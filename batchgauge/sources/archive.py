@@ -41,12 +41,14 @@ class _Layout:
     partition_by: Mapping[str, str]
     sort_by: Sequence[str]
     derived: Mapping[str, str] = field(default_factory=dict)
+    days_spanned: str | None = None
 
 
+_SLICE_DAYS = "date_diff({last_date}, {plant_date})".format(**BY_SLICE)
 _RECORDS = (["id"], by_date("start_time"), ["line_no", "start_time"], {"plant_second": epoch_second("start_time")})
 _LAYOUTS = {
     "sensor_samples": _Layout("sensor_archive", ["line_id", "dt"], BY_DATE_AND_LINE, ["dt"]),
-    "tag_payloads": _Layout("payload_archive", ["payload_id"], BY_SLICE, ["slice_start"]),
+    "tag_payloads": _Layout("payload_archive", ["payload_id"], BY_SLICE, ["slice_start"], days_spanned=_SLICE_DAYS),
     **{f"{station}_standards": _Layout(f"{station}_standards_archive", *_RECORDS) for station in STATIONS},
 }
 
@@ -58,17 +60,18 @@ class Archive:
         self._layout = layout = _LAYOUTS[name]
         self.table = Table(spark, f"{folder}/{layout.folder}", layout.partition_by, layout.sort_by)
 
-    def read(self) -> DataFrame:
-        """All rows, with the columns by which filters skip files."""
-        return self.table.scan()
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows, with the columns by which filters skip files. Those that end before `since` may be left out."""
+        days_spanned = self.table.notes.get("days_spanned", 0)
+        return self.table.scan(since and date.fromordinal(max(1, since.toordinal() - days_spanned)))
 
     def between(self, first: date, last: date) -> DataFrame:
         """The rows of these dates, both included."""
-        return self.read().where(F.col("plant_date").between(first, last))
+        return self.table.scan(first).where(F.col("plant_date").between(first, last))
 
     def undated(self) -> DataFrame:
         """The records without a start."""
-        return self.read().where("plant_date IS NULL")
+        return self.table.scan(date.max).where("plant_date IS NULL")
 
     def add(self, rows: DataFrame) -> Archive:
         """Append the rows whose key is not stored yet. Loads may overlap, repeat or restart, in any order.
@@ -83,7 +86,7 @@ class Archive:
                 return self
             changed = rows.where(is_among(layout.partition_by["plant_date"], dates))
             new = keep_first(changed, keys, keys).join(table.read(dates), keys, "left_anti")
-        table.append(self._with_derived(new))
+        table.append(self._with_derived(new), **self._notes(rows))
         return self
 
     def replace(self, rows: DataFrame) -> Archive:
@@ -95,8 +98,15 @@ class Archive:
             rewritten = lookup_table(rows.select(folder.alias("folder")).distinct())
             others = self.table.read(dates).withColumn("folder", folder).join(rewritten, "folder", "left_anti")
             rows = rows.unionByName(others.drop("folder"), allowMissingColumns=True)
-        self.table.replace(rows, dates)
+        self.table.replace(rows, dates, **self._notes(rows))
         return self
 
+    def _notes(self, rows: DataFrame) -> dict[str, int]:
+        """By how many days a row can end after its date, which is how far back a reader must look."""
+        if self._layout.days_spanned is None:
+            return {}
+        longest = f"greatest(max({self._layout.days_spanned}), {self.table.notes.get('days_spanned', 0)})"
+        return {"days_spanned": rows.selectExpr(longest).first()[0]}
+
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *named(**self._layout.derived))

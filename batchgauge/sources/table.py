@@ -16,17 +16,21 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import month_of
+from batchgauge.functions.sql import named
 from batchgauge.schemas import ddl
 from batchgauge.sources.folder import Folder
 
 BY_LINE = {"line_id": "line_id"}
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY = {"types": {}, "columns": [], "first": 1, "last": 0, "abandoned": [], "replaced": {}, "notes": {}}
 
 
@@ -77,17 +81,17 @@ class Table:
         """The few JSON values, such as a counter, that writers have committed along with their rows."""
         return self._facts["notes"]
 
-    def scan(self) -> DataFrame:
-        """The committed rows with their partition columns, by which later filters skip files."""
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        files = self._spark.read.schema(f"{ddl(self._facts['types'])}, write bigint").parquet(f"{self.path}/data")
-        return files.where(self._is_current()).selectExpr(*self._facts["types"])
+    def scan(self, since: date | None = None) -> DataFrame:
+        """The committed rows with their partition columns, by which later filters skip files.
+
+        With `since`, Spark does not even list the folders of earlier dates. Rows without a date are still included.
+        """
+        return self._scan(None if since is None else _patterns_from(since))
 
     def read(self, periods: Collection | None = None) -> DataFrame:
         """The committed rows as they were given: all, or those of some periods."""
-        rows = self.scan() if periods is None else self.scan().where(is_among(self._facts["period"], periods))
-        return rows.selectExpr(*self._facts["columns"])
+        patterns = None if periods is None else [_text(period) or _NULL_PARTITION for period in periods]
+        return self._scan(patterns).selectExpr(*self._facts["columns"])
 
     def periods_of(self, rows: DataFrame) -> list:
         """The periods into which rows fall."""
@@ -105,11 +109,41 @@ class Table:
         """Add rows in place of all that these periods hold. The rest stay untouched."""
         return self._commit(rows, periods, notes)
 
+    def compact(self) -> list:
+        """Rewrite the periods in which writes have piled up, in one job, and return them.
+
+        Those that the newest write added to are still growing, and are left for later.
+        """
+        period = self._facts["period"]
+        writes = named(is_piled="min(write) < max(write)", is_growing=f"max(write) = {self._facts['last']}")
+        folders = self._files().where(self._is_current()).groupBy(*self._partition_by).agg(*writes)
+        due = folders.groupBy(period).agg(*named(is_due="any(is_piled) AND NOT any(is_growing)")).where("is_due")
+        if periods := [row[period] for row in due.collect()]:
+            self.replace(self.read(periods), periods)
+        return periods
+
     def superseded_files(self) -> DataFrame:
         """Each `path` that this version does not use. It can go once no reader of an older one is still at work."""
-        files = self._spark.read.format("binaryFile").load(f"{self.path}/data")
-        is_spent = f"write <= {self._facts['last']} AND NOT ({self._is_current()})"
-        return files.where(is_spent if "write" in files.columns else "false").select("path")
+        return self._files().where(f"write <= {self._facts['last']} AND NOT ({self._is_current()})").select("path")
+
+    def _files(self) -> DataFrame:
+        """The listing, with the partition columns. No file is opened."""
+        types = {name: self._facts["types"][name] for name in (self._facts["period"], *self._partition_by) if name}
+        reader = self._spark.read.format("binaryFile").schema(ddl({"path": "string", **types, "write": "bigint"}))
+        return reader.load(f"{self.path}/data")
+
+    def _scan(self, patterns: Sequence[str] | None) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+        types, root = self._facts["types"], f"{self.path}/data"
+        reader = self._spark.read.schema(f"{ddl(types)}, write bigint").option("basePath", root)
+        try:
+            files = reader.parquet(root if patterns is None else f"{root}/*={{{','.join(patterns)}}}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or not self._folder.exists("data"):
+                raise
+            return self._spark.createDataFrame([], ddl(types)).limit(0)
+        return files.where(self._is_current()).selectExpr(*types)
 
     def _commit(self, rows: DataFrame, emptied: Collection | None, notes: Mapping) -> Table:
         number = next(n for n in count(self._facts["last"] + 1) if not self._folder.exists(f"begun/{n}"))
@@ -162,6 +196,13 @@ def is_among(value: str, periods: Collection) -> str:
     return f"{_as_text(value)} IN ({', '.join(f"'{_text(period)}'" for period in periods)})" if periods else "false"
 
 
+def _patterns_from(first: date) -> list[str]:
+    """Globs for this date, for any that has a greater digit after the same ones, and for what is no date."""
+    text = first.isoformat()
+    later = (f"{text[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(text) if digit not in "-9")
+    return [text, *later, "[^0-9]*"]
+
+
 def _text(period: object) -> str:
     return "" if period is None else str(period)
 

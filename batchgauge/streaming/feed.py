@@ -106,9 +106,8 @@ class TagWindows(StreamJob):
         on_time = numbers.where(f"NOT {self._is_late}").select("tag", "dt", "reading_id", "number_value")
         with alongside(self.spark, lambda: self.late.append(late.distinct(), micro_batch)):
             self.counted.append(on_time, micro_batch)
-            changed = self.counted.added(micro_batch)
-            windows = changed.select("tag", *named(window_start=self._window_start)).distinct()
-            edges = changed.select(*named(dt=f"explode(array({self._window_start}, {self._window_end}))"))
+            windows = on_time.select("tag", *named(window_start=self._window_start)).distinct()
+            edges = on_time.select(*named(dt=f"explode(array({self._window_start}, {self._window_end}))"))
             summaries = self._summarize(self.counted.around(edges))
             self.windows.append(summaries.join(windows, ["tag", "window_start"], "left_semi"), micro_batch)
 

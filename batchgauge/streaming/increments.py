@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgauge.functions.clock import epoch_second
+from batchgauge.functions.clock import DAY, epoch_second
 from batchgauge.functions.sql import named
 from batchgauge.operators.line_starts import SKIPPING_COLUMNS, LineStarts
 from batchgauge.operators.ordered import keep_first
@@ -38,24 +38,21 @@ class Increments:
         if not self.holds(micro_batch):
             self.table.append(self._stamped(rows, micro_batch), micro_batch=micro_batch, **notes)
 
-    def added(self, micro_batch: int) -> DataFrame:
-        """The rows of the newest micro-batch as it appended them."""
-        return self.table.scan().where(f"micro_batch = {micro_batch}").drop("micro_batch", *SKIPPING_COLUMNS)
-
-    def read(self, where: str = "true") -> DataFrame:
+    def read(self, where: str = "true", since: date | None = None) -> DataFrame:
         """One row per key. A condition on `plant_date` or `plant_second` skips files; it may also name keys."""
-        return self._settled(self.table.scan().where(where))
+        return self._settled(self.table.scan(since).where(where))
 
     def since(self, starts: LineStarts) -> DataFrame:
         """The same for some lines, each from its own start on."""
-        return self._settled(starts.keep(self.table.scan()))
+        return self._settled(starts.keep(self.table.scan(starts.first_date())))
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The same for the dates of some rows, the last date only from its earliest such row on."""
         by_day = rows.groupBy(*named(**by_date(self._time))).agg(*named(second=f"min({epoch_second(self._time)})"))
-        *earlier, (last, second) = sorted(by_day.collect()) or [(None, 0)]
-        whole_days = is_among("plant_date", [day for day, _ in earlier])
-        return self.read(f"{whole_days} OR {is_among('plant_date', [last])} AND plant_second >= {second}")
+        earliest = dict(by_day.collect()) or {date.max: 0}
+        latest = max(earliest.values())
+        in_reach = f"(plant_second < {latest - latest % DAY} OR plant_second >= {latest})"
+        return self.read(f"{is_among('plant_date', earliest)} AND {in_reach}", since=min(earliest))
 
     def compact(self) -> list[date]:
         """Rewrite the closed dates with one row per key, in one job, and return them.

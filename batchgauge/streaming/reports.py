@@ -40,11 +40,11 @@ class LiveReport(StreamJob):
         self.report = Revisions(spark, f"{output_dir}/quality_report", ["behind_end_datetime", "line_id"])
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
-        settings = self._settings
-        self._cells.append(sensor_cells(increment, settings), micro_batch)
-        changed = ChangedLines(self._cells.added(micro_batch), settings.bucket_seconds, self._figures)
-        # The last batch that starts before the new rows may still be open there. The one before it is not.
-        settled_ends = changed.marks("start_datetime", place=2, mark="end_datetime")
+        settings, fresh = self._settings, materialize(sensor_cells(increment, self._settings))
+        with alongside(self.spark, lambda: self._cells.append(fresh, micro_batch)):
+            changed = ChangedLines(fresh, settings.bucket_seconds, self._figures)
+            # The last batch that starts before the new rows may still be open there. The one before it is not.
+            settled_ends = changed.marks("start_datetime", place=2, mark="end_datetime")
         starts, is_open = changed.earliest(settled_ends), f"(start_datetime <= {mark_of_row(settled_ends)}) IS NOT TRUE"
 
         figures = batch_figures(self._cells.since(starts), self._records_from(starts), settings).where(is_open)
@@ -56,8 +56,10 @@ class LiveReport(StreamJob):
         def store_figures() -> None:
             self._figures.restate(figures.where(is_open), micro_batch, starts, is_open, **changed.notes)
 
+        is_final = " AND ".join(f"behind_end_datetime <= {wall_clock(ends.second())}" for ends in settled_ends.values())
+        may_change = f"({is_final}) IS NOT TRUE"
         with alongside(self.spark, store_figures):
-            self.report.restate(starts.keep(report_rows(figures, settings), "behind_end_datetime"), micro_batch, starts)
+            self.report.restate(report_rows(figures, settings).where(may_change), micro_batch, starts, may_change)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -87,10 +89,9 @@ class ReportUpsert(StreamJob):
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         self._versions.append(conform(increment, keep=["run_id"]), micro_batch)
-        fresh = self._versions.added(micro_batch)
         merged = (
-            self._versions.around(fresh)
-            .join(fresh.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_semi")
+            self._versions.around(increment)
+            .join(increment.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_semi")
             .groupBy(*REPORT_KEY)
             .agg(*named(last_run_id="max(run_id)", version_count="count(*)", **latest_values()))
         )

@@ -14,8 +14,8 @@ from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
 from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
 from batchgauge.operators.timeline import STATION
-from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS, STATIONS
-from batchgauge.session import materialize
+from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS
+from batchgauge.session import alongside, materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
 from batchgauge.streaming.increments import Increments, Merge, Revisions
 from batchgauge.streaming.job import StreamJob
@@ -66,9 +66,10 @@ class BatchRuns(StreamJob):
         self.runs = Revisions(spark, f"{output_dir}/batch_runs", ["last_dt", *STATION])
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
-        self._cells.append(spec_cells(increment, self._settings), micro_batch)
-        changed = ChangedLines(self._cells.added(micro_batch), MINUTE, self.runs)
-        reopened = changed.marks("first_dt", place=1, mark="first_dt")
+        fresh = materialize(spec_cells(increment, self._settings))
+        with alongside(self.spark, lambda: self._cells.append(fresh, micro_batch)):
+            changed = ChangedLines(fresh, MINUTE, self.runs)
+            reopened = changed.marks("first_dt", place=1, mark="first_dt")
         starts, is_open = changed.earliest(reopened, MINUTE), f"(first_dt < {mark_of_row(reopened)}) IS NOT TRUE"
         recut = self._cut(self._cells.since(starts)).where(is_open)
         self.runs.restate(recut, micro_batch, starts, is_open, **changed.notes)
@@ -116,8 +117,8 @@ class OutOfSpecAlerts(StreamJob):
         self.alerts = Revisions(spark, f"{output_dir}/alerts", ["minute_start", "line_id", "channel"])
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
-        self._checks.append(self._merge(self._check(increment)), micro_batch)
-        fresh = self._checks.added(micro_batch)
+        fresh = materialize(self._merge(self._check(increment)))
+        self._checks.append(fresh, micro_batch)
         checks = self._checks.around(fresh).join(fresh, ["line_id", "cell"], "left_semi")
         channels = (
             {

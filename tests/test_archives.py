@@ -62,6 +62,20 @@ def test_loads_may_overlap_stop_and_repeat_and_leave_other_dates_untouched(spark
         assert_same_rows(Archive(spark, str(output), name).read().select(*TABLES[name]), frame(spark, name, rows))
 
 
+def test_only_closed_dates_with_several_loads_are_compacted(spark, tmp_path):
+    loads = [[-DAY, 0], [10, DAY], [DAY + 10]]
+    for starts in loads:
+        records = [standard(str(start), start, start) for start in starts]
+        landed = [payload(start, start, start, "{}") for start in starts]
+        plant = write_plant(tmp_path / "in", front_standards=records, tag_payloads=landed)
+        dated_input_archive(spark, plant, f"{tmp_path}/out", compact=starts is loads[-1])
+
+    for name in ("front_standards", "tag_payloads"):
+        archive = Archive(spark, f"{tmp_path}/out", name)
+        assert scan_metrics(archive.read()) == {"numFiles": 4, "numOutputRows": 5}
+        assert ["=2022-03-13/" in path for (path,) in archive.table.superseded_files().collect()] == [True, True]
+
+
 def test_a_range_of_dates_and_the_records_without_a_start_are_read_alone(spark, tmp_path):
     records = [*RECORDS, *(standard(f"day {day}", day * DAY, day * DAY) for day in range(1, 9))]
     archive = Archive(spark, str(tmp_path), "front_standards").add(frame(spark, "front_standards", records))

@@ -13,7 +13,7 @@ from batchgauge.functions.clock import DAY, HOUR
 from batchgauge.operators.line_starts import MOST_BOUNDS, bounds_by_line
 from batchgauge.operators.resume import ResumeScan
 from batchgauge.plans import archiving, ingest, refresh
-from batchgauge.plans.inputs import read_records
+from batchgauge.plans.inputs import read_payloads, read_records
 from batchgauge.sources.archive import Archive
 from batchgauge.sources.plant import read_table
 from batchgauge.sources.quarantine import Quarantine, RejectedInputError
@@ -74,6 +74,10 @@ def test_nor_their_payloads_but_for_one_that_reaches_into_their_range(spark, pla
     assert rows_of(rows, "line_code", "slice_start") == expected
     assert scan_metrics(rows) == {"numFiles": len(expected), "numOutputRows": len(expected)}
 
+    up_to_date = ResumeScan(refresh.resume_points(spark, plant).where("line_id = 1"))
+    rows = read_payloads(spark, plant, up_to_date, archives).where("line_code = 'L1'")
+    assert rows_of(rows, "line_code", "slice_start") == expected[:2]
+
 
 def test_nor_their_records(spark, plant, archives, scan):
     rows = scan.target_records(read_records(spark, plant, archives))

@@ -16,7 +16,7 @@ from batchgauge.plans.refresh import refresh_in_database
 from batchgauge.schemas import STORED_REPORT, TABLES
 from batchgauge.sources.database import Database, DatabaseReport, embedded_database
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.sources.table import Table
+from batchgauge.sources.table import Table, by_date
 from tests.builders import CATALOGS, at, frame, rows_of, sample, stored, write_plant
 from tests.comparison import assert_same_rows
 from tests.probes import files_of, scan_metrics, stop
@@ -48,6 +48,15 @@ class TestTable:
         table = open_table().write(numbers(*range(0, 200, 5))).replace(numbers(70, 71, 72), [7])
         assert scan_metrics(table.read([7, 8])) == {"numFiles": 2, "numOutputRows": 5}
 
+    def test_earlier_dates_are_not_even_listed(self, spark, tmp_path):
+        days = [date(1999, 12, 31), *(date(2019, month, day) for month in (9, 10) for day in (9, 10)), date(2100, 1, 1)]
+        rows = spark.createDataFrame([(day,) for day in [*days, None]], "day date")
+        table = Table(spark, str(tmp_path), by_date("day")).write(rows)
+        for skipped, since in enumerate([*days, date.max]):
+            listed = {Path(file).parts[-3].removeprefix("plant_date=") for file in table.scan(since).inputFiles()}
+            assert listed == {*map(str, days[skipped:]), "__HIVE_DEFAULT_PARTITION__"}
+        assert table.read([]).count() == table.read([date(2000, 1, 1)]).count() == 0
+
     def test_the_files_of_a_stopped_write_never_count_and_its_notes_neither(self, open_table, numbers, monkeypatch):
         table = open_table().append(numbers(1), turn=1)
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

@@ -153,10 +153,11 @@ def test_a_line_that_was_idle_for_months_is_taken_up_at_its_open_batch(spark, tm
     for job, (micro_batch, rows) in product((report, runs), enumerate((earlier, later))):
         job.absorb(frame(spark, "sensor_samples", rows), micro_batch)
 
-    assert_same_rows(report.result(), quality_report(frame(spark, "sensor_samples", earlier + later), records, settings))
+    everything = frame(spark, "sensor_samples", earlier + later)
+    assert_same_rows(report.result(), quality_report(everything, records, settings))
     expected = [("A", 1, at(-300 * DAY)), ("B", 1, at(-90 * DAY)), ("C", 3, at(10)), ("D", 1, None)]
     assert rows_of(runs.result().where("station = 'front'"), "spec", "row_count", "closed_at") == expected
-    assert rows_of(runs.runs.added(1).select("spec").dropna().distinct(), "spec") == [("C",), ("D",)]
+    assert set(rows_of(runs.runs.table.read().where("micro_batch = 1 AND NOT withdrawn"), "spec")) == {("C",), ("D",)}
 
 
 def test_closed_dates_are_compacted_and_a_late_row_opens_one_again(spark, tmp_path):

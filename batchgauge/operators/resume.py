@@ -143,7 +143,8 @@ class ResumeScan:
         )
 
     def _up_to_end(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.where(time_filter(rows.columns, time, "<=", self.end_second - 1)).drop(*SKIPPING_COLUMNS)
+        folders = time_filter(rows.columns, None, "<=", self.end_second - 1) or "true"
+        return rows.where(f"{time} < {self._end} AND {folders}").drop(*SKIPPING_COLUMNS)
 
     def _start_map(self) -> str:
         entries = ", ".join(f"{code}, {second}L" for code, second in self.payload_starts.items())

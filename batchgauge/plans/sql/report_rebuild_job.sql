@@ -1,6 +1,6 @@
 -- uses: batch_quality_report, stored_rows
 WITH placed AS (
-    SELECT s.* EXCLUDE (shift_name, front_control_rate, extra_info), behind_start_datetime > last_dt AS is_later,
+    SELECT s.*, behind_start_datetime > last_dt AS is_later,
            coalesce(behind_start_datetime BETWEEN first_dt AND last_dt, false) AS in_span
     FROM stored_rows s
     LEFT JOIN (SELECT line_id, min(dt) AS first_dt, max(dt) AS last_dt FROM sensor_samples GROUP BY ALL) USING (line_id)
@@ -42,7 +42,8 @@ SELECT if(stored_pk IS NULL, 'insert', 'replace') AS action, stored_pk, pk,
        * EXCLUDE (stored_pk, pk, id)
 FROM keyed
 UNION ALL BY NAME
-SELECT 'delete' AS action, p.pk AS stored_pk, p.* EXCLUDE (is_later, in_span)
+SELECT 'delete' AS action, p.pk AS stored_pk, pk, id, line_id, control_rate,
+       COLUMNS('^(front|behind)_(start_datetime|end_datetime|norm_name|count)$'), metric_figures, metric_counts
 FROM placed p
 ANTI JOIN keyed k ON k.stored_pk = p.pk
 WHERE in_span

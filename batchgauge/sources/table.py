@@ -129,8 +129,8 @@ class Table:
     def _files(self) -> DataFrame:
         """The listing, with the partition columns. No file is opened."""
         types = {name: self._facts["types"][name] for name in (self._facts["period"], *self._partition_by) if name}
-        reader = self._spark.read.format("binaryFile").schema(ddl({"path": "string", **types, "write": "bigint"}))
-        return reader.load(f"{self.path}/data")
+        listing = {"path": "string", "modificationTime": "timestamp_ltz", "length": "bigint", "content": "binary"}
+        return self._spark.read.load(f"{self.path}/data", "binaryFile", ddl(listing | types | {"write": "bigint"}))
 
     def _scan(self, patterns: Sequence[str] | None) -> DataFrame:
         if not self.exists:

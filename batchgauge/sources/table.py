@@ -128,9 +128,9 @@ class Table:
 
     def _files(self) -> DataFrame:
         """The listing, with the partition columns. No file is opened."""
-        types = {name: self._facts["types"][name] for name in (self._facts["period"], *self._partition_by) if name}
-        listing = {"path": "string", "modificationTime": "timestamp_ltz", "length": "bigint", "content": "binary"}
-        return self._spark.read.load(f"{self.path}/data", "binaryFile", ddl(listing | types | {"write": "bigint"}))
+        files = self._spark.read.load(f"{self.path}/data", "binaryFile")
+        # A table without files has no folders to tell its partition columns.
+        return files.withColumns({name: F.lit(None) for name in {*self._facts["types"], "write"} - set(files.columns)})
 
     def _scan(self, patterns: Sequence[str] | None) -> DataFrame:
         if not self.exists:

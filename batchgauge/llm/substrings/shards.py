@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
@@ -85,10 +84,10 @@ def route(scratch: Scratch, passages: DataFrame, keying: Keying, shard_words: in
 
     deal = partial(_deal_keys, max(1, ceil(key_count / KEYS_PER_TASK)))
     questions = blocks.select("block", "keys").mapInArrow(deal, "bucket long, asker long, keys binary")
-    replies = questions.groupBy("bucket").applyInArrow(_first_blocks, "asker long, pairs binary")
-    answered = blocks.drop("keys").groupBy("block").cogroup(replies.groupBy(F.col("asker")))
+    replies = scratch.store(questions.groupBy("bucket").applyInArrow(_first_blocks, "asker long, pairs binary"))
+    answered = blocks.drop("keys").groupBy("block").cogroup(replies.groupBy("asker"))
     excerpts = scratch.store(answered.applyInArrow(cut, from_arrow_schema(_EXCERPT)))
-    scratch.release(blocks)
+    scratch.release(blocks, replies)
     return excerpts
 
 

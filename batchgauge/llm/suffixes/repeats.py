@@ -27,10 +27,10 @@ from batchgauge.llm.suffixes.scratch import Scratch
 
 # The sorts take dozens of steps that do little with each byte. In small tasks, starting Python would cost as much.
 _TASK_SIZES = {
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _NARROWED = f"{BLOCKS}, size long, {layout.PIECES}, suspects binary, known binary, anchors binary, shares binary"
@@ -148,6 +148,9 @@ def _widen(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         repeated[suspects] |= marks
         if repeated.any():
             yield pa.record_batch(layout.text_spans(block["pieces"], repeated, length))
+    # The sorts are over. Spark reuses this worker for the caller's next steps, which should not inherit their memory.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _bits(packed: bytes, count: int | None = None) -> np.ndarray:

@@ -56,7 +56,8 @@ def archived_payload_refresh(
     """
     folder = output_folder(spark, output_dir)
     _load(spark, data_dir, folder, ["tag_payloads", *_STANDARDS], compact)
-    return report_refresh_job(spark, data_dir, folder, settings, resume, target, strict, archive_dir=folder)
+    refresh = partial(report_refresh_job, archive_dir=folder, compact=compact)
+    return refresh(spark, data_dir, folder, settings, resume, target, strict)
 
 
 def archived_sensor_refresh(

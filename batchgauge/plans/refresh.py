@@ -42,6 +42,7 @@ def report_refresh_job(
     fetch: FetchSettings = DEFAULT_FETCH,
     lines: DataFrame | None = None,
     archive_dir: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """The main job: turn every line's new historian payloads into batch rows and merge them into the report.
 
@@ -56,6 +57,7 @@ def report_refresh_job(
         fetch: How the historian is asked.
         lines: Refresh only these rows of the line catalog.
         archive_dir: The output folder of `dated_input_archive`, of which only each line's own dates are read.
+        compact: Afterwards, gather the small files that frequent runs leave among fetched and quarantined rows.
     """
     folder = output_folder(spark, output_dir)
     target = target or open_report(spark, data_dir, folder)
@@ -74,8 +76,12 @@ def report_refresh_job(
         else:
             landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder), fetch)
         frame = payload_frame(parse_payloads(landed, all_lines), tags, quarantine, scan)
-    computed = quality_report(frame, scan.target_records(records), settings)
-    return changed_rows(target, merge_into(target, computed, state))
+    changes = merge_into(target, quality_report(frame, scan.target_records(records), settings), state)
+    if compact:
+        quarantine.compact()
+        if historian:
+            landing_table(spark, folder).compact()
+    return changed_rows(target, changes)
 
 
 def incremental_refresh(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,9 @@ class PayloadIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.readings.read()
 
+    def compact(self) -> dict[str, list[date]]:
+        return super().compact() | self.quarantine.compact()
+
 
 class LatestTagValues(StreamJob):
     """Publishes each tag's newest usable value as `latest_values`: the live form of forward fill.

@@ -9,6 +9,8 @@ hours. An archive adds columns that Spark does skip by, and `ResumeScan` filters
     last_date      The folder of the date up to which a payload's slice reaches.
     plant_second   A record's start as a number. A day's records are too few for a folder per line, so they are
                    ordered by line, and Parquet's statistics skip the lines that have no use for that day.
+    last_second    The later of a record's two times as a number, for streams, which need all that still last.
+    load           The number of the load that brought a record. Compaction keeps it.
 """
 
 from __future__ import annotations
@@ -42,14 +44,23 @@ class _Layout:
     sort_by: Sequence[str]
     derived: Mapping[str, str] = field(default_factory=dict)
     days_spanned: str | None = None
+    numbers_loads: bool = False
 
 
 _SLICE_DAYS = "date_diff({last_date}, {plant_date})".format(**BY_SLICE)
-_RECORDS = (["id"], by_date("start_time"), ["line_no", "start_time"], {"plant_second": epoch_second("start_time")})
+_LAST_TIME = "greatest(start_time, end_time)"
+_RECORDS = {
+    "keys": ["id"],
+    "partition_by": by_date("start_time"),
+    "sort_by": ["line_no", "start_time"],
+    "derived": {"plant_second": epoch_second("start_time"), "last_second": epoch_second(_LAST_TIME)},
+    "days_spanned": f"date_diff(CAST({_LAST_TIME} AS DATE), CAST(start_time AS DATE))",
+    "numbers_loads": True,
+}
 _LAYOUTS = {
     "sensor_samples": _Layout("sensor_archive", ["line_id", "dt"], BY_DATE_AND_LINE, ["dt"]),
     "tag_payloads": _Layout("payload_archive", ["payload_id"], BY_SLICE, ["slice_start"], days_spanned=_SLICE_DAYS),
-    **{f"{station}_standards": _Layout(f"{station}_standards_archive", *_RECORDS) for station in STATIONS},
+    **{f"{station}_standards": _Layout(f"{station}_standards_archive", **_RECORDS) for station in STATIONS},
 }
 
 
@@ -60,6 +71,11 @@ class Archive:
         self._layout = layout = _LAYOUTS[name]
         self.table = Table(spark, f"{folder}/{layout.folder}", layout.partition_by, layout.sort_by)
 
+    @property
+    def last_load(self) -> int:
+        """A number that no stored record's `load` exceeds, and that of every later load does."""
+        return self.table.last_write
+
     def read(self, since: date | None = None) -> DataFrame:
         """The rows, with the columns by which filters skip files. Those that end before `since` may be left out."""
         days_spanned = self.table.notes.get("days_spanned", 0)
@@ -73,6 +89,10 @@ class Archive:
         """The records without a start."""
         return self.table.scan(date.max).where("plant_date IS NULL")
 
+    def added_after(self, load: int) -> DataFrame:
+        """The records that came after some `last_load`, of whatever date. No older file is opened."""
+        return self.table.scan(after_write=load).where(F.col("load") > load)
+
     def add(self, rows: DataFrame) -> Archive:
         """Append the rows whose key is not stored yet. Loads may overlap, repeat or restart, in any order.
 
@@ -109,4 +129,5 @@ class Archive:
         return {"days_spanned": rows.selectExpr(longest).first()[0]}
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *named(**self._layout.derived))
+        load = {"load": f"{self.last_load + 1}L"} if self._layout.numbers_loads else {}
+        return rows.select("*", *named(**self._layout.derived, **load))

@@ -81,12 +81,18 @@ class Table:
         """The few JSON values, such as a counter, that writers have committed along with their rows."""
         return self._facts["notes"]
 
-    def scan(self, since: date | None = None) -> DataFrame:
+    @property
+    def last_write(self) -> int:
+        """The number of the newest committed write, or 0. Every later write has a greater one."""
+        return self._facts["last"]
+
+    def scan(self, since: date | None = None, after_write: int = 0) -> DataFrame:
         """The committed rows with their partition columns, by which later filters skip files.
 
         With `since`, Spark does not even list the folders of earlier dates. Rows without a date are still included.
+        With `after_write`, it opens only the files of later writes.
         """
-        return self._scan(None if since is None else _patterns_from(since))
+        return self._scan(None if since is None else _patterns_from(since), after_write)
 
     def read(self, periods: Collection | None = None) -> DataFrame:
         """The committed rows as they were given: all, or those of some periods."""
@@ -132,7 +138,7 @@ class Table:
         # A table without files has no folders to tell its partition columns.
         return files.withColumns({name: F.lit(None) for name in {*self._facts["types"], "write"} - set(files.columns)})
 
-    def _scan(self, patterns: Sequence[str] | None) -> DataFrame:
+    def _scan(self, patterns: Sequence[str] | None, after_write: int = 0) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         types, root = self._facts["types"], f"{self.path}/data"
@@ -143,7 +149,7 @@ class Table:
             if error.getCondition() != "PATH_NOT_FOUND" or not self._folder.exists("data"):
                 raise
             return self._spark.createDataFrame([], ddl(types)).limit(0)
-        return files.where(self._is_current()).selectExpr(*types)
+        return files.where(self._is_current(after_write)).selectExpr(*types)
 
     def _commit(self, rows: DataFrame, emptied: Collection | None, notes: Mapping) -> Table:
         number = next(n for n in count(self._facts["last"] + 1) if not self._folder.exists(f"begun/{n}"))
@@ -181,9 +187,9 @@ class Table:
         self._folder.publish_text(_commit_name(self.version + 1), json.dumps(facts))
         self.version, self._facts = self.version + 1, facts
 
-    def _is_current(self) -> str:
+    def _is_current(self, after_write: int = 0) -> str:
         facts = self._facts
-        tests = [f"write BETWEEN {facts['first']} AND {facts['last']}"]
+        tests = [f"write BETWEEN {max(facts['first'], after_write + 1)} AND {facts['last']}"]
         if facts["abandoned"]:
             tests.append(f"NOT {is_among('write', facts['abandoned'])}")
         if entries := ", ".join(f"'{period}', {number}" for period, number in facts["replaced"].items()):

@@ -20,21 +20,29 @@ class ChangedLines:
 
     Args:
         batches: The stored batches of both stations, dated by their end. They must be written with `notes`.
+        moments: Further changes, by `line_id` and `second`. Those outside a line's stored history change nothing.
 
     Attributes:
         first: Where each line's history begins, so that a new line is not looked for in earlier dates.
     """
 
-    def __init__(self, cells: DataFrame, width: int, batches: Revisions) -> None:
+    def __init__(self, cells: DataFrame, width: int, batches: Revisions, moments: DataFrame | None = None) -> None:
         self._batches = batches
-        self._changed = LineStarts.of(cells.groupBy("line_id").agg(*named(cell="min(cell)")), floor_to("cell", width))
-        known = dict(batches.table.notes.get("first_seconds", []))
-        self.first = known | {line: min(at, known.get(line, at)) for line, at in self._changed.seconds.items()}
+        first, last = (dict(batches.table.notes.get(edge, [])) for edge in ("first_seconds", "last_seconds"))
+        periods = cells.select("line_id", *named(period=floor_to("cell", width)))
+        if moments is not None and first:
+            is_stored = f"period BETWEEN {LineStarts(first).second()} AND {LineStarts(last).second()}"
+            others = moments.select("line_id", *named(period=floor_to("second", width)))
+            periods = periods.union(others.where(is_stored))
+        spans = periods.groupBy("line_id").agg(*named(start="min(period)", end="max(period)")).collect()
+        self._changed = LineStarts({line: start for line, start, _ in spans})
+        self.first = first | {line: min(start, first.get(line, start)) for line, start, _ in spans}
+        self._last = last | {line: max(end, last.get(line, end)) for line, _, end in spans}
 
     @property
     def notes(self) -> dict[str, list]:
         """What the next increment needs to know."""
-        return {"first_seconds": list(self.first.items())}
+        return {"first_seconds": list(self.first.items()), "last_seconds": list(self._last.items())}
 
     def marks(self, start: str, place: int, mark: str) -> dict[str, LineStarts]:
         """Per station, the time `mark` of each line's `place`-th last batch with a `start` before the new rows."""

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators.report import pack_metrics
 from batchgauge.plans.inputs import read_catalogs, read_records
+from batchgauge.schemas import STATIONS
 from batchgauge.session import SHUFFLE_PARTITIONS, few_partitions, output_folder, session_with
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
+from batchgauge.sources.archive import Archive
 from batchgauge.sources.plant import read_table
 from batchgauge.streaming.feed import LatestTagValues, PayloadIngest, TagWindows
 from batchgauge.streaming.files import IN_PLACE, Arrivals
 from batchgauge.streaming.reports import LiveReport, ReportUpsert
 from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
+from batchgauge.streaming.targets import ArchivedTargets
 
 
 def stream_report_refresh(
@@ -24,21 +27,45 @@ def stream_report_refresh(
     output_dir: str | None = None,
     settings: ReportSettings = DEFAULT_REPORT,
     arrivals: Arrivals = IN_PLACE,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """The batch quality report, kept current while sensor rows arrive."""
-    job = LiveReport(spark, output_folder(spark, output_dir), read_records(spark, data_dir), settings)
+    """The batch quality report, kept current while sensor rows arrive.
+
+    Args:
+        archive_dir: The output folder of `dated_input_archive`, whose standards to follow instead of the data folder's.
+    """
+    job = _live_report(spark, data_dir, output_dir, settings, archive_dir)
     return pack_metrics(job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples")))
 
 
+def stream_archived_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = DEFAULT_REPORT,
+    arrivals: Arrivals = IN_PLACE,
+) -> DataFrame:
+    """Archive the landed target records, then catch the live report up with them and with the new sensor rows.
+
+    The standards tables need hold only what has landed since the last run. A record that comes after its batch has
+    closed restates that batch, as soon as any line has new rows.
+    """
+    folder = output_folder(spark, output_dir)
+    for name in (f"{station}_standards" for station in STATIONS):
+        Archive(spark, folder, name).add(read_table(spark, data_dir, name))
+    return stream_report_refresh(spark, data_dir, folder, settings, arrivals, archive_dir=folder)
+
+
 def stream_report_compaction(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: ReportSettings = DEFAULT_REPORT,
     arrivals: Arrivals = IN_PLACE,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The nightly run of `stream_report_refresh`: catch up, then rewrite the closed dates with one row per key."""
-    job = LiveReport(spark, output_folder(spark, output_dir), read_records(spark, data_dir), settings)
+    job = _live_report(spark, data_dir, output_dir, settings, archive_dir)
     job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))
     job.compact()
     return pack_metrics(job.result())
@@ -109,8 +136,16 @@ def stream_out_of_spec_alerts(
     output_dir: str | None = None,
     settings: ReportSettings = DEFAULT_REPORT,
     arrivals: Arrivals = IN_PLACE,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """The minutes in which an upstream channel was mostly out of tolerance."""
-    standards = read_table(spark, data_dir, "front_standards")
+    standards = ArchivedTargets(spark, archive_dir) if archive_dir else read_table(spark, data_dir, "front_standards")
     job = OutOfSpecAlerts(spark, output_folder(spark, output_dir), standards, settings)
     return job.catch_up(arrivals.stream(spark, data_dir, "sensor_samples"))
+
+
+def _live_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: ReportSettings, archive_dir: str | None
+) -> LiveReport:
+    records = ArchivedTargets(spark, archive_dir) if archive_dir else read_records(spark, data_dir)
+    return LiveReport(spark, output_folder(spark, output_dir), records, settings)

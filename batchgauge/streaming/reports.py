@@ -20,6 +20,7 @@ from batchgauge.streaming.increments import Increments, Revisions
 from batchgauge.streaming.job import StreamJob
 from batchgauge.streaming.lines import ChangedLines, mark_of_row
 from batchgauge.streaming.sensors import cell_table
+from batchgauge.streaming.targets import ArchivedTargets
 
 
 class LiveReport(StreamJob):
@@ -28,10 +29,18 @@ class LiveReport(StreamJob):
     A batch's trim, target and limits depend on the whole batch, so no running aggregate can give its figures.
     Instead each increment recomputes its lines from the last batch that the new rows cannot affect: as a rule just
     the open batch, and further back when rows are late. It appends those batches and withdraws their former rows.
+
+    Args:
+        records: Fixed `target_records`, or archives to follow. A newly archived record counts as a late row at its
+            anchor, so the next increment, of whichever lines, restates the batch that it belongs to.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        records: DataFrame | ArchivedTargets,
+        settings: ReportSettings = DEFAULT_REPORT,
     ) -> None:
         super().__init__(spark, output_dir)
         self._records, self._settings = records, settings
@@ -42,7 +51,8 @@ class LiveReport(StreamJob):
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
         settings, fresh = self._settings, materialize(sensor_cells(increment, self._settings))
         with alongside(self.spark, lambda: self._cells.append(fresh, micro_batch)):
-            changed = ChangedLines(fresh, settings.bucket_seconds, self._figures)
+            new_anchors, loads = self._new_targets()
+            changed = ChangedLines(fresh, settings.bucket_seconds, self._figures, new_anchors)
             # The last batch that starts before the new rows may still be open there. The one before it is not.
             settled_ends = changed.marks("start_datetime", place=2, mark="end_datetime")
         starts, is_open = changed.earliest(settled_ends), f"(start_datetime <= {mark_of_row(settled_ends)}) IS NOT TRUE"
@@ -54,24 +64,35 @@ class LiveReport(StreamJob):
         figures = materialize(figures)
 
         def store_figures() -> None:
-            self._figures.restate(figures.where(is_open), micro_batch, starts, is_open, **changed.notes)
+            self._figures.restate(figures.where(is_open), micro_batch, starts, is_open, loads=loads, **changed.notes)
 
         is_final = " AND ".join(f"behind_end_datetime <= {wall_clock(ends.second())}" for ends in settled_ends.values())
         may_change = f"({is_final}) IS NOT TRUE"
         with alongside(self.spark, store_figures):
-            self.report.restate(report_rows(figures, settings).where(may_change), micro_batch, starts, may_change)
+            rows = report_rows(figures, settings).where(may_change)
+            self.report.restate(rows, micro_batch, starts, may_change, loads=loads)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
+    def _new_targets(self) -> tuple[DataFrame | None, dict[str, int]]:
+        """The anchors of the records that the tables do not reflect yet, and the loads that they then will."""
+        if isinstance(self._records, DataFrame):
+            return None, {}
+        self._records.reopen()
+        # Each table has its own note: a stop can fall between their commits, and a load before the replay.
+        seen = (revisions.table.notes.get("loads", {}) for revisions in (self._figures, self.report))
+        return self._records.anchors_since(*seen), dict(self._records.loads)
+
     def _records_from(self, starts: LineStarts) -> DataFrame:
         """The records that anchor from each line's start on. An anchor lies between a record's two times."""
 
         def reaches(second: int) -> str:
             return f"(start_time >= {wall_clock(second)} OR end_time >= {wall_clock(second)})"
 
+        records = self._records if isinstance(self._records, DataFrame) else self._records.records(starts)
         pushed = bounds_by_line("line_id", starts.seconds, reaches)
-        return self._records.where(f"({pushed}) AND {ANCHOR_SECOND} >= {starts.second()}")
+        return records.where(f"({pushed}) AND {ANCHOR_SECOND} >= {starts.second()}")
 
 
 class ReportUpsert(StreamJob):

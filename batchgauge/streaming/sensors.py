@@ -11,6 +11,7 @@ from batchgauge.functions.sql import all_present, double, fan_out, named
 from batchgauge.operators.batches import number_batches, spec_pieces
 from batchgauge.operators.cells import merge_sensor_cells, sensor_cells, spec_cells
 from batchgauge.operators.intervals import IntervalIndex, flatten_intervals
+from batchgauge.operators.line_starts import LineStarts
 from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
 from batchgauge.operators.timeline import STATION
@@ -20,6 +21,7 @@ from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
 from batchgauge.streaming.increments import Increments, Merge, Revisions
 from batchgauge.streaming.job import StreamJob
 from batchgauge.streaming.lines import ChangedLines, mark_of_row
+from batchgauge.streaming.targets import ArchivedTargets
 
 
 def cell_table(spark: SparkSession, path: str, merge: Merge = merge_sensor_cells) -> Increments:
@@ -98,6 +100,10 @@ class OutOfSpecAlerts(StreamJob):
     Unlike the report, this judges every second against whichever record's interval covers it, the latest started
     first. The state is one bit per second that was checked and one per second that failed. An alert that late rows
     withdraw stays in the table, no longer `raised`.
+
+    Args:
+        front_standards: Fixed records, or archives to follow. A row is then judged by the records that are archived
+            when it arrives, and a record that comes later raises no alert for the past.
     """
 
     MIN_CHECKED = 5
@@ -107,12 +113,13 @@ class OutOfSpecAlerts(StreamJob):
         self,
         spark: SparkSession,
         output_dir: str,
-        front_standards: DataFrame,
+        front_standards: DataFrame | ArchivedTargets,
         settings: ReportSettings = DEFAULT_REPORT,
     ) -> None:
         super().__init__(spark, output_dir)
         self._settings = settings
-        self._targets = self._index_targets(front_standards)
+        is_fixed = isinstance(front_standards, DataFrame)
+        self._targets = self._index_targets(front_standards) if is_fixed else front_standards
         self._checks = cell_table(spark, f"{output_dir}/checked_seconds", self._merge)
         self.alerts = Revisions(spark, f"{output_dir}/alerts", ["minute_start", "line_id", "channel"])
 
@@ -154,6 +161,13 @@ class OutOfSpecAlerts(StreamJob):
         keys = ["line_id", "front_norm_name"]
         return IntervalIndex(flatten_intervals(intervals, keys, "target"), keys, grain_bits=10)
 
+    def _targets_for(self, samples: DataFrame) -> IntervalIndex:
+        if isinstance(self._targets, IntervalIndex):
+            return self._targets
+        self._targets.reopen()
+        starts = LineStarts.of(samples.groupBy("line_id").agg(*named(dt="min(dt)")), epoch_second("dt"))
+        return self._index_targets(self._targets.standards("front", starts))
+
     def _check(self, samples: DataFrame) -> DataFrame:
         bits = {}
         for channel in self._CHANNELS:
@@ -166,7 +180,7 @@ class OutOfSpecAlerts(StreamJob):
         running = samples.where(is_running("front", self._settings.min_speed)).select(
             "*", *named(second=epoch_second("dt"), **cell_of("second", MINUTE))
         )
-        return self._targets.covering(running).select("line_id", "cell", *named(**bits))
+        return self._targets_for(samples).covering(running).select("line_id", "cell", *named(**bits))
 
     @staticmethod
     def _merge(checks: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from batchgauge.llm.tokens import pieces
 from batchgauge.llm.tokens.byte_level import ByteLevelTokenizer
 from batchgauge.llm.tokens.merging import vocabulary_file
 from batchgauge.llm.toxicity import scoring
-from batchgauge.llm.trie import TURN_RANGE, Trie, prefix_trie
+from batchgauge.llm.trie import Trie, prefix_trie
 from batchgauge.llm.warc.archive import write_archives
 from batchgauge.llm.warc.index import capture_index
 from batchgauge.operators.ordered import Series, previous, scan
@@ -44,6 +44,9 @@ LABEL_FOLDS = 5
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 
+# Consecutive turn numbers that one task takes together. Null numbers come first.
+_TURN_RANGE = f"coalesce(shiftright(turn, 10), {-(2**62)}L)"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables."""
@@ -134,7 +137,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Training sequences of instruction data: each assistant turn, prompted without loss by the turn before it."""
     turns = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    in_order = Series(["conv_id"], ["turn", "role", "text"], TURN_RANGE)
+    in_order = Series(["conv_id"], ["turn", "role", "text"], _TURN_RANGE)
     examples = scan(turns.fillna("", ["role", "text"]), in_order, prompt=previous("text")).where("role = 'assistant'")
     tokenizer = ByteLevelTokenizer(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
     cut = F.inline(packing.example_pieces("prompt", "text", tokenizer, END_ID, INSTRUCTION_LIMITS))

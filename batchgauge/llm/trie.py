@@ -7,18 +7,20 @@ prefix of another are the leaves, and every figure of a node is a sum over the w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgauge.functions.sql import UP_TO_HERE, named, over
+from batchgauge.functions.sql import UP_TO_HERE, WHOLE, named, over
 from batchgauge.llm.joins import join_hot_apart
 from batchgauge.llm.suffixes.scratch import Scratch
-from batchgauge.operators.ordered import Series, running_sum, scan, series_sum
+from batchgauge.operators.ordered import Series, running_sum, scan, series_sum, sorted_blocks
+from batchgauge.session import lookup_table
 
-# No task holds more of a conversation than the turns of one such range of numbers. Null numbers come first.
-TURN_RANGE = f"coalesce(shiftright(turn, 10), {-(2**62)}L)"
+# A conversation with more turns than this is spread over several tasks.
+TURNS_AT_ONCE = 2**14
 
 # Turns are digested in chunks, and the chunks' digests again, so the work does not grow with the square of a length.
 CHUNK_TURNS = 32
@@ -63,6 +65,44 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
         return Trie(_with_parents(nodes), scratch.keep(ends.drop("depth")))
 
 
+def most_turns(turns: DataFrame) -> int:
+    """The number of rows of the longest conversation."""
+    return turns.groupBy("conv_id").count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
+def number_turns(turns: DataFrame, order: Sequence[str], longest: int, size: str = "0L") -> DataFrame:
+    """Add each turn's `place` among its conversation's `places`, and the sums of `size`, `so_far` and in `total`.
+
+    A short conversation is one window. A long one is cut by a sort, even where its turns tie or repeat, and its parts
+    hand their sums on.
+
+    Args:
+        longest: At least `most_turns`.
+    """
+    running, whole = (over(["conv_id"], order, frame) for frame in (UP_TO_HERE, WHOLE))
+    sums = named(
+        place=f"count(1) {running}",
+        places=f"count(1) {whole}",
+        so_far=f"sum({size}) {running}",
+        total=f"sum({size}) {whole}",
+    )
+    if longest <= TURNS_AT_ONCE:
+        return turns.select("*", *sums)
+    long_ones = lookup_table(turns.groupBy("conv_id").count().where(f"count > {TURNS_AT_ONCE}").select("conv_id"))
+    # Equal rows are told apart by where they were read, which a repeated task finds again.
+    spread = turns.withColumn("origin", F.spark_partition_id()).join(long_ones, "conv_id", "semi")
+    in_parts = scan(
+        sorted_blocks(spread, ["conv_id", *order, "origin"]),
+        Series(["conv_id"], ["range_offset"], "range_no"),
+        place=running_sum("1"),
+        places=series_sum("1"),
+        so_far=running_sum(size),
+        total=series_sum(size),
+    )
+    at_once = turns.join(long_ones, "conv_id", "anti").select("*", *sums)
+    return at_once.union(in_parts.select(*at_once.columns))
+
+
 def _paths(scratch: Scratch, turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """One row for each conversation and node on its way, the root included. `tail` is the bytes from there on."""
     content = _digest(f"concat({_digest('role')}, binary(text))")
@@ -72,18 +112,11 @@ def _paths(scratch: Scratch, turns: DataFrame, conversations: DataFrame | None)
     if conversations is not None:
         known = known.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
     known = scratch.store(known.withColumn("conv_id", F.col("conv_id").cast("long")).dropna(subset="conv_id"))
-    (longest,) = known.groupBy("conv_id").count().selectExpr("coalesce(max(count), 0)").first()
+    longest = most_turns(known)
 
     # Every conversation opens with the same textless item, which sorts before all its turns.
     roots = known.select("conv_id").distinct().select("*", *named(turn="NULL", item="X'00'", bytes="0L"))
-    numbered = scan(
-        known.dropna(subset="item").unionByName(roots),
-        Series(["conv_id"], ["turn", "item"], TURN_RANGE),
-        place=running_sum("1"),
-        places=series_sum("1"),
-        so_far=running_sum("bytes"),
-        total=series_sum("bytes"),
-    )
+    numbered = number_turns(known.dropna(subset="item").unionByName(roots), ["turn", "item"], longest + 1, "bytes")
     figures = named(depth="place - 1", is_end="place = places", tail="total - so_far + bytes")
     paths = scratch.store(_name_prefixes(numbered.select("conv_id", "item", "bytes", *figures), longest).drop("item"))
     scratch.release(known)

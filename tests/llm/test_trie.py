@@ -6,11 +6,14 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchgauge.llm import trie
 from batchgauge.llm.queries import conversation_trie, describe_trie
-from batchgauge.llm.trie import prefix_trie
+from batchgauge.llm.trie import most_turns, number_turns, prefix_trie
+from batchgauge.operators.ordered import sorted_blocks
+from batchgauge.session import session_with
 from tests.llm.corpora import prose, sample_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -47,7 +50,9 @@ def built(spark, conversations: dict[int, list[tuple[str, str]]]) -> list:
     return describe_trie(prefix_trie(spark.createDataFrame(turns, TURNS), ids)).collect()
 
 
-def test_long_conversations_that_fork_and_end_anywhere_over_several_levels_of_chunks(spark, monkeypatch):
+@pytest.mark.parametrize("at_once", [trie.TURNS_AT_ONCE, 9])
+def test_long_conversations_that_fork_and_end_anywhere_over_several_levels_of_chunks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(trie, "TURNS_AT_ONCE", at_once)
     monkeypatch.setattr(trie, "CHUNK_TURNS", 3)
     draw, turns = random.Random(0), [("user", "hi"), ("assistant", "hi"), ("user", "héllo"), ("userh", "i"), ("", "")]
     stems = [draw.choices(turns, k=22) for _ in range(3)]
@@ -62,6 +67,22 @@ def test_a_third_are_one_conversation_and_a_third_share_only_their_first_turn(sp
     assert_walked(built(spark, conversations), conversations)
 
 
+def test_a_long_conversation_of_one_unnumbered_turn_over_and_over_is_split(spark, monkeypatch):
+    def watched(*arguments):
+        ranges.append(sorted_blocks(*arguments))
+        return ranges[-1]
+
+    ranges, uncoalesced = [], session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(trie, "TURNS_AT_ONCE", 100)
+    monkeypatch.setattr(trie, "sorted_blocks", watched)
+    turns = uncoalesced.range(0, 8000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS conv_id", "int(NULL) AS turn")
+    numbered = number_turns(turns, ["turn"], most_turns(turns), "2").drop("turn").collect()
+
+    expected = [(0, n, 4000, 2 * n, 8000) for n in range(1, 4001)] + [(n, 1, 1, 2, 2) for n in range(1, 8000, 2)]
+    assert sorted(numbered) == expected
+    assert max(size for _, size in ranges[0].groupBy("range_no").count().collect()) < 2000
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     long = prose(0, 200_000)
     turns = [

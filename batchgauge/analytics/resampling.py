@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from batchgauge.functions.sql import named
 from batchgauge.operators.capability import CHANNEL, channel_figures
@@ -21,6 +24,9 @@ SAMPLES_PER_CHUNK = 2**15
 # Resamples are drawn in groups of at most this many counts, to bound a task's memory.
 _COUNTS_AT_ONCE = 2**22
 
+# However short a chunk is, its sums take kilobytes. They leave Python as soon as there are this many.
+_SUMS_AT_ONCE = 2**18
+
 
 def cpk_intervals(
     pieces: DataFrame,
@@ -36,10 +42,11 @@ def cpk_intervals(
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    @F.pandas_udf("array<double>")
-    def combine(parts: pd.Series, half_tolerances: pd.Series) -> pd.Series:
-        batches = zip(parts, half_tolerances, strict=True)
-        return pd.Series([_interval(sum(sums).reshape(-1, 3), half, tails) for sums, half in batches])
+    @F.arrow_udf("array<double>")
+    def combine(parts: pa.Array, half_tolerances: pa.Array) -> pa.Array:
+        totals = (sum(sums.values.to_numpy() for sums in own.values).reshape(-1, 3) for own in parts)
+        batches = zip(totals, half_tolerances.to_numpy(zero_copy_only=False), strict=True)
+        return pa.array([_interval(sums, half, tails) for sums, half in batches], pa.list_(pa.float64()))
 
     pieces = materialize(pieces)
     intervals = (
@@ -62,24 +69,30 @@ def resampled_chunks(pieces: DataFrame, resamples: int, samples_per_chunk: int)
     One multinomial divides a resample's draws among the chunks. Each chunk works it out from the same seed.
     """
 
-    @F.pandas_udf("array<double>")
-    def draw(chunks: pd.Series, context: pd.DataFrame) -> pd.Series:
-        results = []
-        for readings, batch in zip(chunks, context.itertuples(), strict=True):
-            total, place = batch.sizes.sum(), np.searchsorted(batch.chunks, batch.chunk)
-            shares = np.random.default_rng(abs(batch.seed)).multinomial(total, batch.sizes / total, resamples)
-            random = np.random.default_rng([abs(batch.seed), place + 1])
-            results.append(_resample(readings - batch.standard, shares[:, place], random).ravel())
-        return pd.Series(results)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _SUMS_AT_ONCE // (3 * resamples))
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            chunks = zip(some["readings"], some["context"].to_pylist(), strict=True)
+            sums = [_chunk_sums(readings.values.to_numpy(), resamples, **context) for readings, context in chunks]
+            yield some.drop_columns(["readings", "context"]).append_column("sums", pa.array(sums))
 
     chunks = materialize(valid_chunks(pieces, samples_per_chunk))
     layout = "sort_array(collect_list(struct(chunk, size(readings) AS n)))"
     layouts = chunks.groupBy(*CHANNEL).agg(*named(layout=layout))
     seed = f"xxhash64({', '.join(CHANNEL)}) AS seed"
     context = F.expr(f"struct(standard, chunk, layout.chunk AS chunks, layout.n AS sizes, {seed})")
-    return chunks.join(lookup_table(layouts), list(CHANNEL)).select(
-        *CHANNEL, *named(half_tolerance="(usl - lsl) / 2"), draw("readings", context).alias("sums")
+    placed = chunks.join(lookup_table(layouts), list(CHANNEL)).select(
+        *CHANNEL, *named(half_tolerance="(usl - lsl) / 2"), "readings", context.alias("context")
     )
+    return placed.mapInArrow(draw, placed.drop("readings", "context").schema.add("sums", ArrayType(DoubleType())))
+
+
+def _chunk_sums(
+    readings: np.ndarray, resamples: int, standard: float, chunk: int, chunks: list[int], sizes: list[int], seed: int
+) -> np.ndarray:
+    total, place = sum(sizes), chunks.index(chunk)
+    shares = np.random.default_rng(abs(seed)).multinomial(total, np.divide(sizes, total), resamples)
+    return _resample(readings - standard, shares[:, place], np.random.default_rng([abs(seed), place + 1])).ravel()
 
 
 def _resample(deviations: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

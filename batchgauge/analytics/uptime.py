@@ -13,7 +13,7 @@ from batchgauge.operators.ordered import Series, collapse_runs, next_second_with
 from batchgauge.operators.presence import cell_of, merge_cells, moments, stretches
 from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, STATION_SPEED, STATIONS
-from batchgauge.session import lookup_table, materialize
+from batchgauge.session import in_bounded_tasks, lookup_table, materialize, measure
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 # Rows further apart than this many seconds belong to different recordings.
@@ -38,9 +38,11 @@ def stops(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> Data
     timed = samples.select("*", *named(second=epoch_second("dt")))
     cells = merge_cells(timed.select("line_id", *named(**labels, **cell_of("second", MINUTE))))
     stations = ({"station": f"'{name}'", "cause": f"{name}_cause", "spec": f"{name}_spec"} for name in STATIONS)
-    stacked = stretches(cells, list(labels), MINUTE, LONGEST_GAP).select("*", fan_out(stations))
+    stacked = stretches(cells, list(labels), MINUTE, LONGEST_GAP, samples.count()).select("*", fan_out(stations))
+    # A minute in which anything changes is split into seconds, so there can be far more moments than cells.
+    timeline, (moment_count,) = measure(moments(stacked, STATION, MINUTE).drop("cells", *labels), "count(*)")
     numbered = number_runs(
-        materialize(moments(stacked, STATION, MINUTE).drop("cells", *labels)),
+        in_bounded_tasks(timeline, moment_count, *STATION, "block"),
         Series(STATION, ["second"], "block"),
         "episode",
         state="struct(cause IS NULL AS running, second, last_second)",

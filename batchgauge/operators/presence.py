@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from batchgauge.functions.clock import DAY, MINUTE, floor_to
 from batchgauge.functions.sql import UP_TO_HERE, named, over
+from batchgauge.session import in_bounded_tasks
+
+# A cell is as a rule several rows, so a task can take the cells of more rows than it could hold themselves.
+_ROWS_PER_CELL = 4
 
 
 def cell_width(bucket_seconds: int) -> int:
@@ -53,13 +57,15 @@ def merge_cells(cells: DataFrame, first_of: Sequence[str] = (), any_of: Sequence
 
 
 def stretches(
-    cells: DataFrame, labels: Sequence[str], bucket_seconds: int, longest_gap: int | None = None
+    cells: DataFrame, labels: Sequence[str], bucket_seconds: int, longest_gap: int | None = None, frame_rows: int = 0
 ) -> DataFrame:
     """Gather a line's consecutive cells into one row for as long as nothing happens.
 
     A stretch ends when a label changes, after more than `longest_gap` seconds without a row, and with its `block`
     of about a day, by which the result is partitioned. A cell that shares its bucket with another is a stretch of
     its own. `cells` holds the cells' other columns in time order, and `last_second` and `row_count` sum them up.
+
+    Given `frame_rows`, the number of rows that the cells stand for, tasks do not grow with a line's history.
     """
     block_seconds = bucket_seconds * max(1, DAY // bucket_seconds)
     day = ["line_id", "block"]
@@ -75,8 +81,9 @@ def stretches(
         breaks.append(f"cell + {first_offset('seconds')} - lag({last_second}) {in_order} > {longest_gap}")
 
     content = [column for column in cells.columns if column not in ("line_id", "cell", *labels)]
+    placed = cells.select("*", *named(block=floor_to("cell", block_seconds), bucket=floor_to("cell", bucket_seconds)))
     return (
-        cells.select("*", *named(block=floor_to("cell", block_seconds), bucket=floor_to("cell", bucket_seconds)))
+        in_bounded_tasks(placed, frame_rows / _ROWS_PER_CELL, *day)
         .select("*", *named(breaks=" OR ".join(breaks)))
         .select("*", *named(stretch=f"count_if(breaks) {over(day, ['cell'], UP_TO_HERE)}"))
         .groupBy(*day, "stretch", *labels)

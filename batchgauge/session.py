@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BROADCAST_BYTES = 32 * 2**20
 
+# So many sensor rows take about a hundred megabytes in a sort or a hash table.
+ROWS_PER_TASK = 2**19
+
 # An aggregate that overstates a table's size: JSON spells out every value and its column's name.
 SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
@@ -118,6 +122,15 @@ def few_partitions(spark: SparkSession, per_core: int) -> int:
     return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), per_core * spark.sparkContext.defaultParallelism)
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
+    """Partition rows by keys, in as many tasks as a step needs that holds `row_count` rows in all.
+
+    Spark sizes tasks by compressed bytes, of which sensor rows have few, and makes no more than its shuffle partitions.
+    """
+    tasks, cores = ceil(row_count / ROWS_PER_TASK), few_partitions(rows.sparkSession, per_core=1)
+    return rows.repartition(tasks, *keys) if tasks > cores else rows.repartition(*keys)
+
+
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the costly work on each of its rows.
 

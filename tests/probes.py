@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable
 
@@ -21,6 +22,11 @@ def files_of(rows: DataFrame) -> set[str]:
 
 def scan_metrics(rows: DataFrame) -> Counter[str]:
     """Run a query afresh, and total how many files its scans opened and how many rows they decoded."""
+    return plan_metrics(rows, "FileSourceScanExec", "numFiles", "numOutputRows")
+
+
+def plan_metrics(rows: DataFrame, operator: str, *names: str) -> Counter[str]:
+    """Run a query afresh, and total some metrics of one kind of operator."""
     (rows := rows.select("*")).collect()
     totals, nodes = Counter(), [rows._jdf.queryExecution().executedPlan()]
     for node in nodes:
@@ -30,11 +36,17 @@ def scan_metrics(rows: DataFrame) -> Counter[str]:
             nodes.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             nodes.append(node.plan())
-        elif kind == "FileSourceScanExec":
-            totals.update({name: node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")})
+        elif kind == operator:
+            totals.update({name: node.metrics().apply(name).value() for name in names})
     return totals
 
 
+def shuffles(rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by key that is planned for rows which have not been computed yet."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)]
+
+
 def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How much a job reads from any file, footers and commits included. Nothing else may run meanwhile."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics

@@ -231,8 +231,9 @@ def tolerance_what_if(spark: SparkSession, data_dir: str, settings: ReportSettin
 
 def trim_sensitivity(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """How much the edge trim flatters each line."""
-    cells = sensor_cells(read_samples(spark, data_dir), settings)
-    return studies.trim_scenarios(sampled_pieces(cells, read_records(spark, data_dir), settings), settings)
+    samples, records = read_samples(spark, data_dir), read_records(spark, data_dir)
+    pieces = sampled_pieces(sensor_cells(samples, settings), records, settings, frame_rows=samples.count())
+    return studies.trim_scenarios(pieces, settings)
 
 
 def station_transport_lag(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:

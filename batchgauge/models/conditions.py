@@ -35,7 +35,8 @@ def measure_conditions(samples: DataFrame, records: DataFrame, settings: ReportS
         manual_share, untargeted_share: The shares of samples without automatic control, and without a target record.
     """
     cells = sensor_cells(samples, settings, shared=("control", *STATION_SPEED.values()))
-    running = batches.drop_idle(batches.sampled_pieces(cells, records, settings, keep_idle=True))
+    with_idle = batches.sampled_pieces(cells, records, settings, keep_idle=True, frame_rows=samples.count())
+    running = batches.drop_idle(with_idle)
     pieces = materialize(batches.trim_edges(running, settings.trim_buckets))
     channels = capability.channel_pieces(pieces, measured_channels(samples), settings)
     outcomes = (

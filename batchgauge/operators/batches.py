@@ -54,11 +54,16 @@ def number_batches(pieces: DataFrame) -> DataFrame:
 
 
 def sampled_pieces(
-    cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT, keep_idle: bool = False
+    cells: DataFrame,
+    records: DataFrame,
+    settings: ReportSettings = DEFAULT_REPORT,
+    keep_idle: bool = False,
+    frame_rows: int = 0,
 ) -> DataFrame:
     """Pieces of `sensor_cells`, with the first row of each bucket as its sample.
 
-    A bucket whose first row is idle gives no sample, unless `keep_idle` keeps it with `running` false.
+    A bucket whose first row is idle gives no sample, unless `keep_idle` keeps it with `running` false. Tasks are
+    sized by `frame_rows`, the number of sensor rows behind the cells.
     """
     columns, stations = cells.columns, stations_of(cells)
     fields = {}
@@ -69,7 +74,7 @@ def sampled_pieces(
     fields |= {name: _of_moment_or_cell(name, f"c.{name}") for name in FLAGS if name in columns}
 
     wanted = "cells" if keep_idle else f"filter(cells, c -> {fields.pop('running')})"
-    timeline = anchored_timeline(cells, records, settings, settings.bucket_seconds)
+    timeline = anchored_timeline(cells, records, settings, settings.bucket_seconds, frame_rows)
     return _pieces(timeline, f"CASE WHEN NOT before.bucket <=> bucket THEN {wanted} END", fields)
 
 
@@ -129,7 +134,8 @@ def trim_edges(pieces: DataFrame, trim_buckets: int | str) -> DataFrame:
 
 def steady_pieces(samples: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """From a sensor frame to the steady middle of each batch, without idle time and edges."""
-    return trim_edges(sampled_pieces(sensor_cells(samples, settings), records, settings), settings.trim_buckets)
+    pieces = sampled_pieces(sensor_cells(samples, settings), records, settings, frame_rows=samples.count())
+    return trim_edges(pieces, settings.trim_buckets)
 
 
 def sample_fields(pieces: DataFrame) -> list[str]:

@@ -39,12 +39,15 @@ def quality_report(samples: DataFrame, records: DataFrame, settings: ReportSetti
 
     Repeated sensor rows count once, their order does not matter, and lines do not affect each other.
     """
-    return report_rows(materialize(batch_figures(sensor_cells(samples, settings), records, settings)), settings)
+    figures = batch_figures(sensor_cells(samples, settings), records, settings, samples.count())
+    return report_rows(materialize(figures), settings)
 
 
-def batch_figures(cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
+def batch_figures(
+    cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT, frame_rows: int = 0
+) -> DataFrame:
     """From `sensor_cells` to one row per station and batch, with a struct of figures for each metric and side."""
-    pieces = trim_edges(sampled_pieces(cells, records, settings), settings.trim_buckets)
+    pieces = trim_edges(sampled_pieces(cells, records, settings, frame_rows=frame_rows), settings.trim_buckets)
     figures = channel_figures(channel_pieces(pieces, measured_channels(cells), settings), settings)
     fields = ", ".join(("standard", "sample_count", "control_rate", *SIDE_FIGURES, *SIDE_COUNTS))
     by_channel = {

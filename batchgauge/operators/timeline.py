@@ -29,7 +29,9 @@ def spec_timeline(cells: DataFrame, settings: ReportSettings) -> DataFrame:
     return moments(stacked, STATION, MINUTE).select("*", *named(before=before))
 
 
-def anchored_timeline(cells: DataFrame, records: DataFrame, settings: ReportSettings, bucket_seconds: int) -> DataFrame:
+def anchored_timeline(
+    cells: DataFrame, records: DataFrame, settings: ReportSettings, bucket_seconds: int, frame_rows: int = 0
+) -> DataFrame:
     """The timeline of any cells, with the record that is `anchored` on each moment, if there is one.
 
     Records travel among the cells, so no join shuffles these again. A record's presence splits its bucket into
@@ -39,8 +41,9 @@ def anchored_timeline(cells: DataFrame, records: DataFrame, settings: ReportSett
         "line_id", *named(candidate="struct(station, spec, record)", **cell_of("second", cell_width(bucket_seconds)))
     )
     together = cells.unionByName(candidates, allowMissingColumns=True)
+    labels = [*label_columns(cells, settings), "candidate"]
     stacked = (
-        _by_station(stretches(together, [*label_columns(cells, settings), "candidate"], bucket_seconds), settings)
+        _by_station(stretches(together, labels, bucket_seconds, frame_rows=frame_rows), settings)
         .where("candidate IS NULL OR candidate.station = station")
         .withColumns({"spec": F.expr("coalesce(candidate.spec, spec)"), "is_sensor": F.expr("candidate IS NULL")})
     )

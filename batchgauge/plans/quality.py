@@ -81,9 +81,10 @@ def behind_standards_attach(spark: SparkSession, data_dir: str, settings: Report
 
 def resample_ten_seconds(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The sensor frame reduced to buckets, with targets and batches. A batch is null while its station is idle."""
-    cells = sensor_cells(read_samples(spark, data_dir), settings, shared=SPEEDS + FLAGS)
+    samples = read_samples(spark, data_dir)
+    cells = sensor_cells(samples, settings, shared=SPEEDS + FLAGS)
     buckets = batches.unpack_samples(
-        batches.sampled_pieces(cells, read_records(spark, data_dir), settings, keep_idle=True)
+        batches.sampled_pieces(cells, read_records(spark, data_dir), settings, keep_idle=True, frame_rows=samples.count())
     )
     targets = ["front_zl_standard", "front_zk_standard", "behind_zk_standard"]
 
@@ -174,9 +175,11 @@ def batch_alignment(spark: SparkSession, data_dir: str, settings: ReportSettings
 
 def unreported_batches(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """The production that the report leaves out, batch by batch, and why."""
-    cells = sensor_cells(read_samples(spark, data_dir).drop(*CHANNELS), settings, shared=())
+    samples = read_samples(spark, data_dir).drop(*CHANNELS)
+    cells = sensor_cells(samples, settings, shared=())
     no_records = read_records(spark, data_dir).limit(0)
-    return report.left_out_batches(batches.sampled_pieces(cells, no_records, settings), settings)
+    pieces = batches.sampled_pieces(cells, no_records, settings, frame_rows=samples.count())
+    return report.left_out_batches(pieces, settings)
 
 
 def _channel_figures(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:

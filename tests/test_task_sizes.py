@@ -6,7 +6,9 @@ import pytest
 
 from batchgauge.analytics import uptime
 from batchgauge.functions.clock import DAY
-from batchgauge.plans.inputs import read_samples
+from batchgauge.operators.batches import steady_pieces
+from batchgauge.plans.inputs import read_records, read_samples
+from batchgauge.settings import ReportSettings
 from tests.builders import at, rows_of, sample, write_plant
 from tests.probes import shuffles
 
@@ -29,3 +31,9 @@ def test_stops_are_numbered_in_as_many_tasks_as_their_moments_need(spark, plant)
     stops = uptime.stops(read_samples(spark, plant))
     assert shuffles(stops).count(80) == 2
     assert rows_of(stops.where("station = 'front'"), "first_dt", "row_count") == [(at(day + 15), 5) for day in DAYS]
+
+
+def test_batches_are_cut_in_as_many_tasks_as_their_cells_need(spark, plant):
+    pieces = steady_pieces(read_samples(spark, plant), read_records(spark, plant), ReportSettings(trim_buckets=0))
+    assert pieces.rdd.getNumPartitions() == 10
+    assert rows_of(pieces, "batch", "batch_samples") == [(1, 80)] * 80

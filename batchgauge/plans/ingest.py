@@ -88,7 +88,7 @@ def sensor_archive_compaction(
     if only_date is not None:
         midnight = f"TIMESTAMP_NTZ'{only_date.isoformat()}'"
         landed = landed.where(f"dt >= {midnight} AND dt < {midnight} + INTERVAL 1 DAY")
-    archive = Archive(spark, output_folder(spark, output_dir), "sensor_samples").replace(landed.distinct())
+    archive = Archive(spark, output_folder(spark, output_dir), "sensor_samples").replace(landed)
 
     day = {"line_id": "line_id", "sample_date": "CAST(dt AS DATE)"}
     source = landed.groupBy(*named(**day)).agg(*named(source_rows="count(*)"))

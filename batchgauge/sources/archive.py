@@ -26,7 +26,7 @@ from batchgauge.functions.clock import epoch_second
 from batchgauge.functions.sql import named
 from batchgauge.operators.ordered import keep_first
 from batchgauge.schemas import STATIONS
-from batchgauge.session import lookup_table
+from batchgauge.session import in_bounded_tasks, lookup_table
 from batchgauge.sources.table import BY_LINE, Table, by_date, is_among
 
 BY_DATE_AND_LINE = by_date("dt") | BY_LINE
@@ -45,6 +45,7 @@ class _Layout:
     derived: Mapping[str, str] = field(default_factory=dict)
     days_spanned: str | None = None
     numbers_loads: bool = False
+    bounded_folders: bool = False
 
 
 _SLICE_DAYS = "date_diff({last_date}, {plant_date})".format(**BY_SLICE)
@@ -58,7 +59,7 @@ _RECORDS = {
     "numbers_loads": True,
 }
 _LAYOUTS = {
-    "sensor_samples": _Layout("sensor_archive", ["line_id", "dt"], BY_DATE_AND_LINE, ["dt"]),
+    "sensor_samples": _Layout("sensor_archive", ["line_id", "dt"], BY_DATE_AND_LINE, ["dt"], bounded_folders=True),
     "tag_payloads": _Layout("payload_archive", ["payload_id"], BY_SLICE, ["slice_start"], days_spanned=_SLICE_DAYS),
     **{f"{station}_standards": _Layout(f"{station}_standards_archive", **_RECORDS) for station in STATIONS},
 }
@@ -110,17 +111,31 @@ class Archive:
         return self
 
     def replace(self, rows: DataFrame) -> Archive:
-        """Store rows in place of all that their folders hold, such as a line's day. Other dates stay untouched."""
+        """Store rows, each once, in place of all that their folders hold, such as a line's day. The rest stays."""
         dates, partition_by = self.table.periods_of(rows), self._layout.partition_by
-        rows = self._with_derived(rows)
+        stored = self._with_derived(rows)
         if self.table.exists:
             folder = F.expr(f"struct({', '.join(f'{value} AS {name}' for name, value in partition_by.items())})")
             rewritten = lookup_table(rows.select(folder.alias("folder")).distinct())
             others = self.table.read(dates).withColumn("folder", folder).join(rewritten, "folder", "left_anti")
-            rows = rows.unionByName(others.drop("folder"), allowMissingColumns=True)
-        self.table.replace(rows, dates, **self._notes(rows))
+            stored = stored.unionByName(others.drop("folder"), allowMissingColumns=True)
+        self.table.replace(self._once(stored), dates, gathered=self._layout.bounded_folders, **self._notes(stored))
         return self
 
+    def _once(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """One row per key, or without `keys` the distinct rows.
+
+        A line's day has a bounded number of seconds. So for sensor rows, one shuffle by folder serves both to find
+        the repeats and to write the files.
+        """
+        if not self._layout.bounded_folders:
+            return keep_first(rows, keys, keys) if keys else rows.distinct()
+        folders = self._layout.partition_by
+        placed = rows.withColumns({name: F.expr(value) for name, value in folders.items()})
+        dealt = in_bounded_tasks(placed, rows.count(), *folders)
+        once = keep_first(dealt, list(dict.fromkeys([*folders, *keys])), keys) if keys else dealt.distinct()
+        return once.select(*rows.columns)
+
     def _notes(self, rows: DataFrame) -> dict[str, int]:
         """By how many days a row can end after its date, which is how far back a reader must look."""
         if self._layout.days_spanned is None:

@@ -107,13 +107,16 @@ class Table:
         """Make rows the whole content of the table."""
         return self._commit(rows, None, notes)
 
-    def append(self, rows: DataFrame, **notes: object) -> Table:
-        """Add rows. Columns that only some writes have are null in the others."""
-        return self._commit(rows, (), notes)
+    def append(self, rows: DataFrame, *, gathered: bool = False, **notes: object) -> Table:
+        """Add rows. Columns that only some writes have are null in the others.
 
-    def replace(self, rows: DataFrame, periods: Collection, **notes: object) -> Table:
+        Rows that are `gathered`, with each partition in one task already, are not shuffled again.
+        """
+        return self._commit(rows, (), notes, gathered)
+
+    def replace(self, rows: DataFrame, periods: Collection, *, gathered: bool = False, **notes: object) -> Table:
         """Add rows in place of all that these periods hold. The rest stay untouched."""
-        return self._commit(rows, periods, notes)
+        return self._commit(rows, periods, notes, gathered)
 
     def compact(self) -> list:
         """Rewrite the periods in which writes have piled up, in one job, and return them.
@@ -151,10 +154,10 @@ class Table:
             return self._spark.createDataFrame([], ddl(types)).limit(0)
         return files.where(self._is_current(after_write)).selectExpr(*types)
 
-    def _commit(self, rows: DataFrame, emptied: Collection | None, notes: Mapping) -> Table:
+    def _commit(self, rows: DataFrame, emptied: Collection | None, notes: Mapping, gathered: bool = False) -> Table:
         number = next(n for n in count(self._facts["last"] + 1) if not self._folder.exists(f"begun/{n}"))
         self._folder.publish_text(f"begun/{number}", "")
-        types = self._store(rows, number)
+        types = self._store(rows, number, self._gather and not gathered)
 
         kept = self._facts if emptied is not None else _EMPTY | {"first": number, "last": number - 1}
         self._publish(
@@ -171,13 +174,13 @@ class Table:
         )
         return self
 
-    def _store(self, rows: DataFrame, number: int) -> dict[str, str]:
+    def _store(self, rows: DataFrame, number: int, gather: bool) -> dict[str, str]:
         if not self._partition_by:
             rows.write.parquet(f"{self.path}/data/write={number}")
             return dict(rows.dtypes)
         rows = rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
         # Rebalancing puts small partitions into single files and spreads large ones over several tasks.
-        dealt = rows.hint("rebalance", *self._partition_by) if self._gather else rows
+        dealt = rows.hint("rebalance", *self._partition_by) if gather else rows
         levels = [*self._partition_by, "write"]
         ordered = dealt.withColumn("write", F.lit(number)).sortWithinPartitions(*levels, *self._sort_by)
         ordered.write.partitionBy(*levels).parquet(f"{self.path}/data", "append")

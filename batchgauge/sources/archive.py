@@ -100,14 +100,14 @@ class Archive:
         Stored keys are read only for the dates of the load, and whole rows move only for dates with something new.
         """
         keys, layout, table = list(self._layout.keys), self._layout, self.table
-        new = keep_first(rows, keys, keys)
+        new = rows
         if table.exists:
             dates = table.periods_of(rows.join(table.read(table.periods_of(rows)), keys, "left_anti"))
             if not dates:
                 return self
             changed = rows.where(is_among(layout.partition_by["plant_date"], dates))
-            new = keep_first(changed, keys, keys).join(table.read(dates), keys, "left_anti")
-        table.append(self._with_derived(new), **self._notes(rows))
+            new = changed.join(table.read(dates), keys, "left_anti")
+        table.append(self._with_derived(self._once(new, keys)), gathered=layout.bounded_folders, **self._notes(rows))
         return self
 
     def replace(self, rows: DataFrame) -> Archive:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from batchgauge.functions.clock import DAY
 from batchgauge.plans.ingest import sensor_archive_compaction
 from batchgauge.sources.archive import Archive
-from tests.builders import rows_of, sample, write_plant
+from tests.builders import frame, rows_of, sample, write_plant
 from tests.probes import scan_metrics, shuffles
 
 ROWS = [sample(day * DAY + second) for day in range(3) for second in range(20)]
@@ -28,3 +28,10 @@ def test_compaction_drops_repeats_in_the_task_that_writes_their_day(spark, tmp_p
     assert writes == [[12]]
     assert rows_of(counts, "source_rows", "row_count") == [(40, 20)] * 3
     assert scan_metrics(Archive(spark, str(tmp_path), "sensor_samples").read())["numFiles"] == 3
+
+
+def test_a_load_drops_repeats_in_the_task_that_writes_their_day(spark, tmp_path, writes):
+    archive = Archive(spark, str(tmp_path), "sensor_samples").add(frame(spark, "sensor_samples", ROWS[:30] * 2))
+    assert writes == [[6]]
+    archive.add(frame(spark, "sensor_samples", ROWS * 2))
+    assert scan_metrics(archive.read()) == {"numFiles": 4, "numOutputRows": 60}

@@ -11,6 +11,7 @@ from batchgauge.functions.signals import value_column
 from batchgauge.functions.sql import UP_TO_HERE, named, over
 from batchgauge.operators.ordered import Series, forward_fill
 from batchgauge.schemas import SIGNALS
+from batchgauge.session import in_bounded_tasks, measure
 
 
 def pivot_signals(readings: DataFrame, delivery: str, signals: Sequence[str] = tuple(SIGNALS)) -> DataFrame:
@@ -22,7 +23,10 @@ def pivot_signals(readings: DataFrame, delivery: str, signals: Sequence[str] = t
         signal: f"max_by({value_column(signal)}, CASE WHEN column_name = '{signal}' THEN {delivery} END)"
         for signal in signals
     }
-    return readings.groupBy("line_id", "dt").agg(*named(**columns))
+    dated = readings.select("*", *named(day="CAST(dt AS DATE)"))
+    # The aggregation sorts its rows. After this shuffle it does so once, and only a bounded number in each task.
+    by_day = in_bounded_tasks(dated, readings.count(), "line_id", "day")
+    return by_day.groupBy("line_id", "day", "dt").agg(*named(**columns)).drop("day")
 
 
 def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
@@ -32,7 +36,8 @@ def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
     `last_second`; they may overlap or repeat.
 
     No grid is built or shuffled. Values are carried along the sparse rows, together with how far the coverage
-    reaches, and only then does each row expand into the seconds up to the next one.
+    reaches, and only then does each row expand into the seconds up to the next one. So tasks are sized by the
+    covered seconds, which their few sparse rows do not show.
     """
     signals = [column for column in sparse.columns if column not in ("line_id", "dt")]
     days = f"sequence({floor_to('first_second', DAY)}, last_second, {DAY})"
@@ -42,16 +47,14 @@ def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("line_id", *named(second="greatest(first_second, day)"))
         .agg(*named(covered_until=f"max(least(last_second, day + {DAY - 1}))", is_reading="false"))
     )
+    openings, (covered,) = measure(openings, "coalesce(sum(covered_until - second + 1), 0)")
     readings = sparse.select(
         "line_id", *signals, *named(second=epoch_second("dt"), covered_until="second - 1", is_reading="true")
     )
     day, order = ["line_id", "day"], ["second", "is_reading"]
     holds_until = f"least(max(covered_until) {over(day, order, UP_TO_HERE)}, lead(second) {over(day, order)} - 1)"
-    timeline = (
-        readings.unionByName(openings, allowMissingColumns=True)
-        .select("*", *named(day=floor_to("second", DAY)))
-        .select(*day, *order, *signals, *named(holds_until=holds_until))
-    )
+    events = readings.unionByName(openings, allowMissingColumns=True).select("*", *named(day=floor_to("second", DAY)))
+    timeline = in_bounded_tasks(events, covered, *day).select(*day, *order, *signals, *named(holds_until=holds_until))
     return (
         forward_fill(timeline, Series(["line_id"], order, "day"), signals)
         .where("holds_until >= second")

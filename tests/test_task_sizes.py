@@ -7,9 +7,11 @@ import pytest
 from batchgauge.analytics import uptime
 from batchgauge.functions.clock import DAY
 from batchgauge.operators.batches import steady_pieces
+from batchgauge.operators.dense import densify, pivot_signals
 from batchgauge.plans.inputs import read_records, read_samples
 from batchgauge.settings import ReportSettings
-from tests.builders import at, rows_of, sample, write_plant
+from batchgauge.sources.feed import place_readings
+from tests.builders import CATALOGS, at, frame, readings, rows_of, sample, write_plant
 from tests.probes import shuffles
 
 DAYS = [day * DAY for day in range(40)]
@@ -37,3 +39,15 @@ def test_batches_are_cut_in_as_many_tasks_as_their_cells_need(spark, plant):
     pieces = steady_pieces(read_samples(spark, plant), read_records(spark, plant), ReportSettings(trim_buckets=0))
     assert pieces.rdd.getNumPartitions() == 10
     assert rows_of(pieces, "batch", "batch_samples") == [(1, 80)] * 80
+
+
+def test_readings_are_pivoted_by_their_number_and_filled_by_the_seconds_they_cover(spark):
+    feed = frame(spark, "tag_readings", readings(("front_zk_op", day, value) for day in DAYS for value in "123"))
+    tags, lines = (frame(spark, name, CATALOGS[name]) for name in ("tag_catalog", "line_catalog"))
+    sparse = pivot_signals(place_readings(feed, tags, lines), "reading_id")
+    assert sparse.rdd.getNumPartitions() == 6
+
+    spans = spark.createDataFrame([(1, day, day + 9) for day in DAYS], ["line_id", "first_second", "last_second"])
+    dense = densify(sparse, spans)
+    assert dense.rdd.getNumPartitions() == 20
+    assert rows_of(dense, "dt", "front_zk_op") == [(at(day + second), 3) for day in DAYS for second in range(10)]

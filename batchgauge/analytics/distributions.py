@@ -11,7 +11,7 @@ from batchgauge.functions.quality import EPSILON
 from batchgauge.functions.signals import is_running
 from batchgauge.functions.sql import double, fan_out, named, record
 from batchgauge.schemas import CHANNELS, STATIONS
-from batchgauge.session import broadcast_if_small, materialize
+from batchgauge.session import broadcast_if_small, fits_one_task, in_bounded_tasks, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -31,10 +31,14 @@ def running_rows(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT)
         f"{station}_spec": f"CASE WHEN {is_running(station, settings.min_speed)} THEN {station}_norm_name END"
         for station in STATIONS
     }
+    running = samples.select("line_id", "dt", *CHANNELS, *named(**specs)).where(
+        " OR ".join(f"{spec} <> ''" for spec in specs)
+    )
+    # Few rows repeat. In a large table, looking for them before the shuffle makes each task hold all that it reads.
+    if not fits_one_task(row_count := samples.count()):
+        running = in_bounded_tasks(running.selectExpr("*", "CAST(dt AS DATE) AS day"), row_count, "line_id", "day")
     return (
-        samples.select("line_id", "dt", *CHANNELS, *named(**specs))
-        .where(" OR ".join(f"{spec} <> ''" for spec in specs))
-        .distinct()
+        running.distinct()
         .select("line_id", *CHANNELS, fan_out({"station": f"'{name}'", "spec": f"{name}_spec"} for name in STATIONS))
         .where("spec <> ''")
     )

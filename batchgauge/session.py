@@ -122,6 +122,11 @@ def few_partitions(spark: SparkSession, per_core: int) -> int:
     return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), per_core * spark.sparkContext.defaultParallelism)
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether a task may hold so many sensor rows."""
+    return row_count <= ROWS_PER_TASK
+
+
 def in_bounded_tasks(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
     """Partition rows by keys, in as many tasks as a step needs that holds `row_count` rows in all.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchgauge.analytics import uptime
+from batchgauge.analytics import distributions, uptime
 from batchgauge.functions.clock import DAY
 from batchgauge.operators.batches import steady_pieces
 from batchgauge.operators.dense import densify, pivot_signals
@@ -51,3 +51,10 @@ def test_readings_are_pivoted_by_their_number_and_filled_by_the_seconds_they_cov
     dense = densify(sparse, spans)
     assert dense.rdd.getNumPartitions() == 20
     assert rows_of(dense, "dt", "front_zk_op") == [(at(day + second), 3) for day in DAYS for second in range(10)]
+
+
+def test_repeats_among_running_rows_are_found_after_one_shuffle(spark, plant):
+    samples = read_samples(spark, plant)
+    rows = distributions.running_rows(samples.union(samples))
+    assert shuffles(rows) == [80]
+    assert rows_of(distributions.approximate_quantiles(rows), "sample_count") == [(600,)] * 6

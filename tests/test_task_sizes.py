@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from batchgauge.analytics import distributions, uptime
-from batchgauge.functions.clock import DAY
+from batchgauge.functions.clock import DAY, epoch_second
 from batchgauge.operators.batches import steady_pieces
 from batchgauge.operators.dense import densify, pivot_signals
 from batchgauge.plans.inputs import read_records, read_samples
@@ -47,7 +47,7 @@ def test_readings_are_pivoted_by_their_number_and_filled_by_the_seconds_they_cov
     sparse = pivot_signals(place_readings(feed, tags, lines), "reading_id")
     assert sparse.rdd.getNumPartitions() == 6
 
-    spans = spark.createDataFrame([(1, day, day + 9) for day in DAYS], ["line_id", "first_second", "last_second"])
+    spans = sparse.selectExpr("line_id", f"{epoch_second('dt')} AS first_second", "first_second + 9 AS last_second")
     dense = densify(sparse, spans)
     assert dense.rdd.getNumPartitions() == 20
     assert rows_of(dense, "dt", "front_zk_op") == [(at(day + second), 3) for day in DAYS for second in range(10)]

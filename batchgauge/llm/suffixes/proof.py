@@ -48,7 +48,8 @@ def with_false_marks(scratch: Scratch, blocks: DataFrame, length: int) -> DataFr
     """Add `false_marks` to blocks with `symbols` and `fragments`: the marked windows that occur once only, or null.
 
     Nearly all anchors are cleared as their fragments stream by, a bounded number at a time, and a frequent anchor's in
-    several tasks. The windows of the others are counted one by one, across the cluster.
+    several tasks. The windows of the others are counted one by one, across the cluster. Equal fragments are combined
+    first, so a passage is taken apart once, however many blocks hold it.
     """
     cut = partial(_fragments, length)
     fragments = blocks.select("block", "symbols", "fragments").mapInArrow(cut, from_arrow_schema(_FRAGMENTS))
@@ -59,6 +60,8 @@ def with_false_marks(scratch: Scratch, blocks: DataFrame, length: int) -> DataFr
         return blocks.selectExpr("*", "CAST(NULL AS array<long>) AS false_marks")
     alone = (
         fragments.join(doubtful, "anchor", "semi")
+        .groupBy("data")
+        .agg(*named(copies="sum(copies)", block="min(block)", first="min(first)"))
         .selectExpr("*", f"explode(sequence(0, length(data) - {length})) AS shift")
         .groupBy(*named(bytes=f"substring(data, shift + 1, {length})"))
         .agg(*named(copies="sum(copies)", block="min(block)", number="min(first + shift)"))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from batchgauge.llm.queries import repeated_passages
 from batchgauge.llm.suffixes.keys import WindowHasher, dense_rank, locate, sorted_order
+from batchgauge.llm.suffixes.proof import fragment_places, with_false_marks
 from batchgauge.llm.suffixes.repeats import SuffixSettings, remove_repeats, repeated_spans
 from batchgauge.llm.suffixes.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.probes import plan_metrics
 
 
 def counted_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
@@ -85,6 +87,19 @@ def test_passages_whose_hashes_collide_are_told_apart_even_if_one_is_frequent(sp
     assert_counted_spans(spark, texts, SuffixSettings(range_size=64 if copies > 1 else 2**19))
 
 
+def test_a_passage_is_taken_apart_once_however_many_tasks_hold_it(spark):
+    places = fragment_places(np.ones(7, bool), np.arange(7), np.zeros(7, np.int64), np.zeros(7, bool))
+    blocks = spark.range(0, 12, numPartitions=12).select(
+        F.col("id").alias("block"),
+        F.expr("binary(if(id = 5, '012345678x', '0123456789'))").alias("symbols"),
+        F.lit(places).alias("fragments"),
+    )
+    with Scratch(spark) as scratch:
+        refuted = with_false_marks(scratch, blocks, 4).where("false_marks IS NOT NULL").select("block", "false_marks")
+        assert refuted.collect() == [(5, [6])]
+        assert plan_metrics(refuted, "GenerateExec", "numOutputRows") == {"numOutputRows": 2 * 7}
+
+
 def test_no_task_gets_the_rows_of_a_hot_text_or_all_the_short_ones(unaided):
     texts = [[prose(0, 60), None, prose(0, 60), prose(n % 50, 40)][n % 4] for n in range(4000)]
     tasks = repeated_spans(documents(unaided, texts).repartition(4)).groupBy(F.spark_partition_id(), "text").count()

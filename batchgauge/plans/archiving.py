@@ -36,7 +36,7 @@ def dated_input_archive(
     Args:
         compact: Also gather the small files of the dates that several loads, but not the newest, have added to.
     """
-    archives = _load(spark, data_dir, output_folder(spark, output_dir), list(_DESCRIBED_BY), compact)
+    archives = load_archives(spark, list(_DESCRIBED_BY), data_dir, output_folder(spark, output_dir), compact)
     return reduce(DataFrame.union, map(_inventory, _DESCRIBED_BY, archives))
 
 
@@ -55,7 +55,7 @@ def archived_payload_refresh(
     The data folder need hold only what has landed since the last run, as the lookback comes from the archives.
     """
     folder = output_folder(spark, output_dir)
-    _load(spark, data_dir, folder, ["tag_payloads", *_STANDARDS], compact)
+    load_archives(spark, ["tag_payloads", *_STANDARDS], data_dir, folder, compact)
     refresh = partial(report_refresh_job, archive_dir=folder, compact=compact)
     return refresh(spark, data_dir, folder, settings, resume, target, strict)
 
@@ -71,11 +71,15 @@ def archived_sensor_refresh(
 ) -> DataFrame:
     """The same as `archived_payload_refresh` for lines that land sensor rows, with `incremental_refresh`."""
     folder = output_folder(spark, output_dir)
-    _load(spark, data_dir, folder, ["sensor_samples", *_STANDARDS], compact)
+    load_archives(spark, ["sensor_samples", *_STANDARDS], data_dir, folder, compact)
     return incremental_refresh(spark, data_dir, folder, settings, resume, target, archive_dir=folder)
 
 
-def _load(spark: SparkSession, data_dir: str, folder: str, names: Sequence[str], compact: bool) -> list[Archive]:
+def load_archives(
+    spark: SparkSession, names: Sequence[str], data_dir: str, folder: str, compact: bool = False
+) -> list[Archive]:
+    """Add these input tables to their archives in `folder`, side by side."""
+
     def load(name: str) -> Archive:
         rows = read_sensor_frame(spark, data_dir) if name == "sensor_samples" else read_table(spark, data_dir, name)
         archive = Archive(spark, folder, name).add(rows)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -122,6 +123,22 @@ def few_partitions(spark: SparkSession, per_core: int) -> int:
     return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), per_core * spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in one task per core while the block runs, unless the session names a number of its own.
+
+    Spark would start a task for each folder, which costs far more than listing the few files of a date.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
+
+
 def fits_one_task(row_count: int) -> bool:
     """Whether a task may hold so many sensor rows."""
     return row_count <= ROWS_PER_TASK

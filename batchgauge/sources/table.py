@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from batchgauge.functions.clock import month_of
 from batchgauge.functions.sql import named
 from batchgauge.schemas import ddl
+from batchgauge.session import few_listing_tasks
 from batchgauge.sources.folder import Folder
 
 BY_LINE = {"line_id": "line_id"}
@@ -137,7 +138,8 @@ class Table:
 
     def _files(self) -> DataFrame:
         """The listing, with the partition columns. No file is opened."""
-        files = self._spark.read.load(f"{self.path}/data", "binaryFile")
+        with few_listing_tasks(self._spark):
+            files = self._spark.read.load(f"{self.path}/data", "binaryFile")
         # A table without files has no folders to tell its partition columns.
         return files.withColumns({name: F.lit(None) for name in {*self._facts["types"], "write"} - set(files.columns)})
 
@@ -147,7 +149,8 @@ class Table:
         types, root = self._facts["types"], f"{self.path}/data"
         reader = self._spark.read.schema(f"{ddl(types)}, write bigint").option("basePath", root)
         try:
-            files = reader.parquet(root if patterns is None else f"{root}/*={{{','.join(patterns)}}}")
+            with few_listing_tasks(self._spark):
+                files = reader.parquet(root if patterns is None else f"{root}/*={{{','.join(patterns)}}}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND" or not self._folder.exists("data"):
                 raise

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.operators.report import pack_metrics
+from batchgauge.plans.archiving import load_archives
 from batchgauge.plans.inputs import read_catalogs, read_records
 from batchgauge.schemas import STATIONS
 from batchgauge.session import SHUFFLE_PARTITIONS, few_partitions, output_folder, session_with
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
-from batchgauge.sources.archive import Archive
 from batchgauge.sources.plant import read_table
 from batchgauge.streaming.feed import LatestTagValues, PayloadIngest, TagWindows
 from batchgauge.streaming.files import IN_PLACE, Arrivals
@@ -51,8 +51,7 @@ def stream_archived_refresh(
     closed restates that batch, as soon as any line has new rows.
     """
     folder = output_folder(spark, output_dir)
-    for name in (f"{station}_standards" for station in STATIONS):
-        Archive(spark, folder, name).add(read_table(spark, data_dir, name))
+    load_archives(spark, [f"{station}_standards" for station in STATIONS], data_dir, folder)
     return stream_report_refresh(spark, data_dir, folder, settings, arrivals, archive_dir=folder)
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from batchgauge.session import alongside
 from batchgauge.streaming.increments import Increments
 
 
@@ -39,7 +40,11 @@ class StreamJob(ABC):
 
     def compact(self) -> dict[str, list[date]]:
         """Compact the closed dates of every table, and return them by its path. The stream must not be running."""
-        return {increments.table.path: increments.compact() for increments in self._increments()}
+        tables = {increments.table.path: increments.compact for increments in self._increments()}
+        if not tables:
+            return {}
+        with alongside(self.spark, *tables.values()) as compacted:
+            return {path: dates.result() for path, dates in zip(tables, compacted, strict=True)}
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with one of Spark's triggers, such as `processingTime="1 minute"`."""

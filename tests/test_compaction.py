@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from threading import Barrier
 
 from batchgauge import ReportSettings, ResumeSettings
 from batchgauge.functions.clock import DAY
 from batchgauge.plans.refresh import report_refresh_job
 from batchgauge.sources.historian import FetchSettings, landing_table
 from batchgauge.sources.quarantine import Quarantine
-from batchgauge.streaming.feed import PayloadIngest
+from batchgauge.streaming.feed import LatestTagValues, PayloadIngest
+from batchgauge.streaming.increments import Increments
+from batchgauge.streaming.reports import LiveReport
+from batchgauge.streaming.targets import ArchivedTargets
 from tests.builders import CATALOGS, at, frame, payload, response, rows_of, sample, standard, write_plant
 from tests.probes import scan_metrics
 
@@ -48,3 +52,16 @@ def test_quarantined_records_without_a_start_are_compacted_too(spark, tmp_path):
         quarantine.add("standards", frame(spark, "front_standards", [standard(name, 0, 9, start_time=start)]))
     assert list(quarantine.compact().values()) == [[None]]
     assert scan_metrics(quarantine.read("standards")) == {"numFiles": 2, "numOutputRows": 3}
+
+
+def test_the_tables_of_a_stream_are_compacted_side_by_side(spark, tmp_path, monkeypatch):
+    all_begun, folder = Barrier(3, timeout=20), str(tmp_path)
+
+    def compact(increments):
+        all_begun.wait()
+        return [increments.table.path]
+
+    monkeypatch.setattr(Increments, "compact", compact)
+    paths = [f"{folder}/{name}" for name in ("sensor_cells", "batch_figures", "quality_report")]
+    assert LiveReport(spark, folder, ArchivedTargets(spark, folder)).compact() == {path: [path] for path in paths}
+    assert LatestTagValues(spark, folder, frame(spark, "tag_catalog")).compact() == {}

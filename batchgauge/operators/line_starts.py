@@ -61,11 +61,18 @@ def time_filter(columns: Collection[str], time: str | None, relation: str, secon
     return " AND ".join(f"{column} {relation} {bound}" for column, bound in bounds.items() if column in columns)
 
 
-def slice_folders(starts: Mapping[str, int], other_lines: int | str = "NULL") -> str:
-    """A partition filter for the stored payloads that reach the date of their line's start. Codes are SQL literals."""
+def slices_in_reach(stored: DataFrame, starts: Mapping[str, int], other_lines: int | str = "NULL") -> DataFrame:
+    """Skip the folders and pages of a `SliceTable` that end before their line's start. Codes are SQL literals."""
     entries = ", ".join(f"md5({code}), {second}L" for code, second in starts.items())
     start = f"try_element_at(CAST(map({entries}) AS map<string, bigint>), line_key)"
-    return f"last_date >= {date_of(f'coalesce({start}, {other_lines})')}"
+    if starts and "last_second" in stored.columns:
+        start = f"if(line_key = 'all', least({min(starts.values())}L, {other_lines}), {start})"
+        # The page index takes a long IN list for a range, so every line is compared on its own.
+        own = (f"line_code = {code} AND last_second >= {second}L" for code, second in starts.items())
+        others = " AND ".join([*(f"line_code <> {code}" for code in starts), f"last_second >= {other_lines}"])
+        stored = stored.where(" OR ".join(["last_second IS NULL", *own, others]))
+    in_reach = stored.where(f"last_date >= {date_of(f'coalesce({start}, {other_lines})')}")
+    return in_reach.drop("line_key", "last_date", "last_second")
 
 
 def bounds_by_line(column: str, starts: Mapping[int | str, int], reaches: Callable[[int], str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from batchgauge.functions.clock import epoch_second, plant_time, to_utc, wall_clock
 from batchgauge.functions.sql import all_present, named, text
-from batchgauge.operators.line_starts import SKIPPING_COLUMNS, LineStarts, bounds_by_line, slice_folders, time_filter
+from batchgauge.operators.line_starts import SKIPPING_COLUMNS, LineStarts, bounds_by_line, slices_in_reach, time_filter
 from batchgauge.operators.standards import IS_COMPLETE
 from batchgauge.session import SIZE_IN_BYTES, broadcast_if_small, measure
 from batchgauge.settings import DEFAULT_RESUME, ResumeSettings
@@ -120,8 +120,7 @@ class ResumeScan:
         if not starts:
             return payloads.where("false")
         if "line_key" in payloads.columns:
-            folders = slice_folders(starts, other_lines=min(starts.values()))
-            payloads = payloads.where(folders).drop("line_key", "last_date")
+            payloads = slices_in_reach(payloads, starts, other_lines=min(starts.values()))
 
         def reaches(second: int | str) -> str:
             return f"(slice_end >= {wall_clock(second)} OR slice_start >= {wall_clock(second)})"

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgauge.functions.clock import epoch_second, format_historian_time, wall_clock
 from batchgauge.functions.sql import named, text
-from batchgauge.operators.line_starts import LineStarts, slice_folders
+from batchgauge.operators.line_starts import LineStarts, slices_in_reach
 from batchgauge.operators.ordered import number_rows
 from batchgauge.schemas import TABLES
 from batchgauge.session import lookup_table, measure
 from batchgauge.settings import DEFAULT_RESUME
-from batchgauge.sources.archive import BY_SLICE
 from batchgauge.sources.payloads import IS_DOCUMENT, PAYLOAD_HEADER, SLICE_LENGTH, read_documents
+from batchgauge.sources.slices import BY_SLICE, SLICE_ORDER, SliceTable
 from batchgauge.sources.table import Table
 
 SLICE = ("line_code", "slice_start", "slice_end")
@@ -94,7 +94,7 @@ def plan_slices(ranges: DataFrame, length: timedelta = SLICE_LENGTH) -> DataFram
 
 def landing_table(spark: SparkSession, output_dir: str) -> Table:
     """Every response, by slice date and line: the columns of `tag_payloads`, and whether the response is `usable`."""
-    return Table(spark, f"{output_dir}/tag_payloads", BY_SLICE, sort_by=["slice_start"])
+    return SliceTable(spark, f"{output_dir}/tag_payloads", BY_SLICE, SLICE_ORDER)
 
 
 def land_slices(
@@ -107,10 +107,10 @@ def land_slices(
     are landed first, so a restart goes on from there. Nothing is read from before a line's first slice.
     """
     starts = slices.groupBy("line_code").agg(*named(second=epoch_second("min(slice_start)"))).collect()
-    since, in_reach = LineStarts(dict(starts)).first_date(), slice_folders({text(code): at for code, at in starts})
+    since, by_code = LineStarts(dict(starts)).first_date(), {text(code): at for code, at in starts}
     missing, landed_up_to = slices, landing.notes.get("last_payload_id", 0)
     if landing.exists:
-        missing = slices.join(landing.scan(since).where(f"{in_reach} AND usable"), list(SLICE), "left_anti")
+        missing = slices.join(slices_in_reach(landing.scan(since), by_code).where("usable"), list(SLICE), "left_anti")
         if "last_payload_id" not in landing.notes:
             (landed_up_to,) = landing.read().selectExpr("coalesce(max(payload_id), 0)").first()
     tags_by_line = tags.groupBy("line_code").agg(*named(tags="sort_array(collect_list(tag))"))
@@ -123,7 +123,7 @@ def land_slices(
         requests = pending.where(f"payload_id > {last_id} AND payload_id <= {last_id + settings.slices_per_commit}")
         _land(_fetch(requests, source, settings), landing, last_id, settings.plant_zone)
 
-    landed = landing.scan(since).where(in_reach)
+    landed = slices_in_reach(landing.scan(since), by_code)
     newest = landed.join(slices, list(SLICE), "left_semi").groupBy(*SLICE).agg(*named(payload_id="max(payload_id)"))
     wanted = lookup_table(newest.select("payload_id"))
     return landed.join(wanted, "payload_id", "left_semi").select(*TABLES["tag_payloads"])

@@ -58,6 +58,8 @@ class Table:
         version: How many writes have been committed.
     """
 
+    _parquet_options: Mapping[str, str] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -181,14 +183,17 @@ class Table:
         if not self._partition_by:
             rows.write.parquet(f"{self.path}/data/write={number}")
             return dict(rows.dtypes)
-        rows = rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
+        rows = self._placed(rows)
         # Rebalancing puts small partitions into single files and spreads large ones over several tasks.
         dealt = rows.hint("rebalance", *self._partition_by) if gather else rows
         levels = [*self._partition_by, "write"]
         ordered = dealt.withColumn("write", F.lit(number)).sortWithinPartitions(*levels, *self._sort_by)
-        ordered.write.partitionBy(*levels).parquet(f"{self.path}/data", "append")
+        ordered.write.options(**self._parquet_options).partitionBy(*levels).parquet(f"{self.path}/data", "append")
         return dict(rows.dtypes)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({column: F.expr(value) for column, value in self._partition_by.items()})
+
     def _publish(self, facts: Mapping) -> None:
         self._folder.publish_text(_commit_name(self.version + 1), json.dumps(facts))
         self.version, self._facts = self.version + 1, facts

@@ -5,7 +5,8 @@ hours. An archive adds columns that Spark does skip by, and `ResumeScan` filters
 
     plant_date     The folder of a row's date. Records without a start lie under null.
     line_id        The folder of a sensor row's line.
-    line_key       The folder of a payload's line: a digest, because a line's code may be any text.
+    line_key       The folder of a payload's line: a digest, because a line's code may be any text. The lines of a
+                   large load share one; see `SliceTable`.
     last_date      The folder of the date up to which a payload's slice reaches.
     plant_second   A record's start as a number. A day's records are too few for a folder per line, so they are
                    ordered by line, and Parquet's statistics skip the lines that have no use for that day.
@@ -27,13 +28,10 @@ from batchgauge.functions.sql import named
 from batchgauge.operators.ordered import keep_first
 from batchgauge.schemas import STATIONS
 from batchgauge.session import in_bounded_tasks, lookup_table
+from batchgauge.sources.slices import BY_SLICE, SLICE_ORDER, SliceTable
 from batchgauge.sources.table import BY_LINE, Table, by_date, is_among
 
 BY_DATE_AND_LINE = by_date("dt") | BY_LINE
-BY_SLICE = by_date("slice_start") | {
-    "last_date": "CAST(greatest(slice_start, slice_end) AS DATE)",
-    "line_key": "md5(line_code)",
-}
 
 
 @dataclass(frozen=True)
@@ -46,6 +44,7 @@ class _Layout:
     days_spanned: str | None = None
     numbers_loads: bool = False
     bounded_folders: bool = False
+    table: type[Table] = Table
 
 
 _SLICE_DAYS = "date_diff({last_date}, {plant_date})".format(**BY_SLICE)
@@ -60,7 +59,9 @@ _RECORDS = {
 }
 _LAYOUTS = {
     "sensor_samples": _Layout("sensor_archive", ["line_id", "dt"], BY_DATE_AND_LINE, ["dt"], bounded_folders=True),
-    "tag_payloads": _Layout("payload_archive", ["payload_id"], BY_SLICE, ["slice_start"], days_spanned=_SLICE_DAYS),
+    "tag_payloads": _Layout(
+        "payload_archive", ["payload_id"], BY_SLICE, SLICE_ORDER, days_spanned=_SLICE_DAYS, table=SliceTable
+    ),
     **{f"{station}_standards": _Layout(f"{station}_standards_archive", **_RECORDS) for station in STATIONS},
 }
 
@@ -70,7 +71,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self._layout = layout = _LAYOUTS[name]
-        self.table = Table(spark, f"{folder}/{layout.folder}", layout.partition_by, layout.sort_by)
+        self.table = layout.table(spark, f"{folder}/{layout.folder}", layout.partition_by, layout.sort_by)
 
     @property
     def last_load(self) -> int:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from batchgauge import ReportSettings
 from batchgauge.functions.clock import DAY, HOUR
+from batchgauge.operators.resume import ResumeScan
 from batchgauge.plans import refresh
 from batchgauge.plans.archiving import archived_payload_refresh, archived_sensor_refresh, dated_input_archive
 from batchgauge.plans.inputs import open_report, read_catalogs, read_frame, read_records
@@ -129,3 +131,18 @@ def test_a_refresh_reads_as_much_after_two_years_as_after_a_month(spark, tmp_pat
     young, old = list(bytes_of_runs(1)), list(bytes_of_runs(24))
     assert old == pytest.approx(young, rel=0.02)
     assert len(list(Path(tmp_path, "archives 24").rglob("*.parquet"))) == 4 * 25
+
+
+def test_a_large_load_makes_a_file_per_date_of_which_only_the_lines_in_range_are_decoded(spark, tmp_path):
+    days = enumerate(product(range(101), range(0, 4 * DAY, DAY)))
+    landed = frame(spark, "tag_payloads", [payload(n, day, day + 9, "{}", f"L{line}") for n, (line, day) in days])
+    archive = Archive(spark, str(tmp_path), "tag_payloads").add(landed).add(landed)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert_same_rows(archive.read().select(*TABLES["tag_payloads"]), landed)
+
+    # Even lines resume on the first day and odd ones on the last. The line L100 is unknown.
+    starts = {line: at(line % 2 * 3 * DAY + 12 * HOUR) for line in range(100)}
+    points = [{"line_id": line, "line_code": f"L{line}", "resume_at": start} for line, start in starts.items()]
+    scan = ResumeScan(frame(spark, {"line_id": "bigint", "line_code": "string", "resume_at": "timestamp_ntz"}, points))
+    assert_same_rows(scan.payloads(archive.read()), scan.payloads(landed))
+    assert scan_metrics(scan.payloads(archive.read())) == {"numFiles": 4, "numOutputRows": 51 * 4 + 50}

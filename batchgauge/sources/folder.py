@@ -53,5 +53,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
 
+    def set_modified(self, name: str, epoch_seconds: float) -> None:
+        """Set a file's modification time, by which a stream orders the files that it finds."""
+        self._files.setTimes(self._path(name), round(1000 * epoch_seconds), -1)
+
     def _path(self, name: str):
         return self._path_type(self._root, name)

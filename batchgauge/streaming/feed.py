@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgauge.functions.clock import epoch_second, floor_to, interval, wall_clock
 from batchgauge.functions.signals import VALUE_COLUMNS
 from batchgauge.functions.sql import named
-from batchgauge.session import alongside, materialize
+from batchgauge.session import alongside, in_bounded_tasks, materialize
 from batchgauge.sources import payloads
 from batchgauge.sources.feed import settle_redeliveries, type_readings
 from batchgauge.sources.quarantine import Quarantine
@@ -100,7 +100,7 @@ class TagWindows(StreamJob):
         self._window_end = f"{self._window_start} + {interval(window)} - INTERVAL 1 SECOND"
         self._is_late = f"received_at > dt + {interval(late_after)}"
         self.late = Increments(spark, f"{output_dir}/late_readings", "received_at", lambda rows: rows.distinct())
-        self.counted = Increments(spark, f"{output_dir}/counted_readings", "dt", settle_redeliveries)
+        self.counted = Increments(spark, f"{output_dir}/counted_readings", "dt", self._settle)
         self.windows = Revisions(spark, f"{output_dir}/tag_windows", ["window_start", "tag"])
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
@@ -117,6 +117,11 @@ class TagWindows(StreamJob):
     def result(self) -> DataFrame:
         return self.windows.read()
 
+    @staticmethod
+    def _settle(readings: DataFrame) -> DataFrame:
+        # Few readings repeat, so settling them before the shuffle would only hold a whole split in memory.
+        return settle_redeliveries(in_bounded_tasks(readings, readings.count(), "tag", "dt"))
+
     def _summarize(self, readings: DataFrame) -> DataFrame:
         return readings.groupBy("tag", *named(window_start=self._window_start)).agg(
             *named(

@@ -77,6 +77,16 @@ class Increments:
         return self._merge(versions.drop("micro_batch", *SKIPPING_COLUMNS))
 
 
+class MergedIncrements(Increments):
+    """Increments that each have one row per key already. Only dates that several of them share are merged again."""
+
+    def _settled(self, versions: DataFrame) -> DataFrame:
+        by_day = versions.groupBy("plant_date").agg(*named(is_shared="min(micro_batch) < max(micro_batch)"))
+        is_shared = is_among("plant_date", [day for day, _ in by_day.where("is_shared").collect()])
+        single = versions.where(f"NOT {is_shared}").drop("micro_batch", *SKIPPING_COLUMNS)
+        return super()._settled(versions.where(is_shared)).unionByName(single)
+
+
 class Revisions(Increments):
     """Increments in which a key's newest version counts, unless it was withdrawn. The first key is the time."""
 

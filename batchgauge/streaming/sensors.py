@@ -18,15 +18,15 @@ from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS
 from batchgauge.session import alongside, materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
-from batchgauge.streaming.increments import Increments, Merge, Revisions
+from batchgauge.streaming.increments import Increments, Merge, MergedIncrements, Revisions
 from batchgauge.streaming.job import StreamJob
 from batchgauge.streaming.lines import ChangedLines, mark_of_row
 from batchgauge.streaming.targets import ArchivedTargets
 
 
 def cell_table(spark: SparkSession, path: str, merge: Merge = merge_sensor_cells) -> Increments:
-    """A stream's cells."""
-    return Increments(spark, path, wall_clock("cell"), merge, sort_by=["line_id", "cell"])
+    """A stream's cells, which must be merged within each increment."""
+    return MergedIncrements(spark, path, wall_clock("cell"), merge, sort_by=["line_id", "cell"])
 
 
 class TenSecondBuckets(StreamJob):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from batchgauge.functions.clock import DAY
 from batchgauge.streaming.feed import TagWindows
-from tests.builders import CATALOGS, frame, readings, rows_of
-from tests.probes import shuffles
+from batchgauge.streaming.sensors import OutOfSpecAlerts
+from tests.builders import CATALOGS, at, frame, readings, rows_of, sample, standard
+from tests.probes import plan_metrics, shuffles
 
 
 def test_counted_readings_are_settled_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
@@ -14,3 +16,22 @@ def test_counted_readings_are_settled_in_as_many_tasks_as_they_need(spark, tmp_p
     job.absorb(frame(spark, "tag_readings", feed), 0)
     assert shuffles(job.counted.read()) == [10]
     assert rows_of(job.result(), "reading_count", "min_value") == [(100, 2)]
+
+
+def absorb_five_days(job):
+    """Six seconds a day that are too wide, in two increments which overlap on the third day."""
+    rows = [sample(day * DAY + second, front_zk_op=305.0) for day in range(5) for second in range(6)]
+    for micro_batch, increment in enumerate((rows[:16], rows[14:])):
+        job.absorb(frame(job.spark, "sensor_samples", increment), micro_batch)
+    return job
+
+
+def shuffled_rows(rows):
+    return plan_metrics(rows, "ShuffleExchangeExec", "shuffleRecordsWritten").total()
+
+
+def test_checked_seconds_are_merged_only_on_a_date_that_increments_share(spark, tmp_path):
+    standards = frame(spark, "front_standards", [standard("f", 0, 5 * DAY)])
+    job = absorb_five_days(OutOfSpecAlerts(spark, str(tmp_path), standards))
+    assert shuffled_rows(job._checks.read()) <= 2
+    assert rows_of(job.result(), "minute_start", "failed_count") == [(at(day * DAY), 6) for day in range(5)]

@@ -16,7 +16,7 @@ from batchgauge.operators.ordered import collapse_runs
 from batchgauge.operators.presence import cell_of, first_offset
 from batchgauge.operators.timeline import STATION
 from batchgauge.schemas import CHANNELS, FLAGS, SIGNALS, SPEEDS
-from batchgauge.session import alongside, materialize
+from batchgauge.session import alongside, in_bounded_tasks, materialize
 from batchgauge.settings import DEFAULT_REPORT, RelativeLimits, ReportSettings
 from batchgauge.streaming.increments import Increments, Merge, MergedIncrements, Revisions
 from batchgauge.streaming.job import StreamJob
@@ -52,7 +52,8 @@ class TenSecondBuckets(StreamJob):
     def _merge(parts: DataFrame) -> DataFrame:
         values = [column for column in parts.columns if column not in ("line_id", "dt")]
         merged = {name: f"bool_or({name})" if name in FLAGS else f"min_by({name}, first_dt)" for name in values}
-        return parts.groupBy("line_id", "dt").agg(*named(**merged))
+        # The aggregation sorts its rows. After this shuffle it does so once, and only a bounded number in each task.
+        return in_bounded_tasks(parts, parts.count(), "line_id", "dt").groupBy("line_id", "dt").agg(*named(**merged))
 
 
 class BatchRuns(StreamJob):

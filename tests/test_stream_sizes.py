@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from batchgauge.functions.clock import DAY
 from batchgauge.streaming.feed import TagWindows
-from batchgauge.streaming.sensors import OutOfSpecAlerts
+from batchgauge.streaming.sensors import OutOfSpecAlerts, TenSecondBuckets
 from tests.builders import CATALOGS, at, frame, readings, rows_of, sample, standard
 from tests.probes import plan_metrics, shuffles
 
@@ -18,6 +18,15 @@ def test_counted_readings_are_settled_in_as_many_tasks_as_they_need(spark, tmp_p
     assert rows_of(job.result(), "reading_count", "min_value") == [(100, 2)]
 
 
+def test_buckets_are_merged_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("batchgauge.session.ROWS_PER_TASK", 20)
+    job = TenSecondBuckets(spark, str(tmp_path))
+    for micro_batch, offset in enumerate((5, 2)):
+        job.absorb(frame(spark, "sensor_samples", map(sample, range(offset, 1000, 10))), micro_batch)
+    assert shuffles(job.result()) == [10]
+    assert rows_of(job.result(), "first_dt") == [(at(second),) for second in range(2, 1000, 10)]
+
+
 def absorb_five_days(job):
     """Six seconds a day that are too wide, in two increments which overlap on the third day."""
     rows = [sample(day * DAY + second, front_zk_op=305.0) for day in range(5) for second in range(6)]

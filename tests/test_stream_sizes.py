@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from batchgauge.functions.clock import DAY
 from batchgauge.streaming.feed import TagWindows
-from batchgauge.streaming.sensors import OutOfSpecAlerts, TenSecondBuckets
+from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
 from tests.builders import CATALOGS, at, frame, readings, rows_of, sample, standard
 from tests.probes import plan_metrics, shuffles
 
@@ -44,3 +44,9 @@ def test_checked_seconds_are_merged_only_on_a_date_that_increments_share(spark,
     job = absorb_five_days(OutOfSpecAlerts(spark, str(tmp_path), standards))
     assert shuffled_rows(job._checks.read()) <= 2
     assert rows_of(job.result(), "minute_start", "failed_count") == [(at(day * DAY), 6) for day in range(5)]
+
+
+def test_spec_cells_are_merged_only_on_a_date_that_increments_share(spark, tmp_path):
+    job = absorb_five_days(BatchRuns(spark, str(tmp_path)))
+    assert shuffled_rows(job._cells.read()) <= 2
+    assert rows_of(job.result(), "first_dt", "last_dt", "row_count") == [(at(0), at(4 * DAY + 5), 30)] * 2

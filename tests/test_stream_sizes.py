@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from batchgauge.functions.clock import DAY
+from batchgauge.operators.standards import target_records
+from batchgauge.settings import ReportSettings
 from batchgauge.streaming.feed import TagWindows
+from batchgauge.streaming.reports import LiveReport
 from batchgauge.streaming.sensors import BatchRuns, OutOfSpecAlerts, TenSecondBuckets
 from tests.builders import CATALOGS, at, frame, readings, rows_of, sample, standard
 from tests.probes import plan_metrics, shuffles
@@ -50,3 +53,10 @@ def test_spec_cells_are_merged_only_on_a_date_that_increments_share(spark, tmp_p
     job = absorb_five_days(BatchRuns(spark, str(tmp_path)))
     assert shuffled_rows(job._cells.read()) <= 2
     assert rows_of(job.result(), "first_dt", "last_dt", "row_count") == [(at(0), at(4 * DAY + 5), 30)] * 2
+
+
+def test_sensor_cells_are_merged_only_on_a_date_that_increments_share(spark, tmp_path):
+    records = target_records(frame(spark, "front_standards"), frame(spark, "behind_standards"))
+    job = absorb_five_days(LiveReport(spark, str(tmp_path), records, ReportSettings(trim_buckets=0)))
+    assert shuffled_rows(job._cells.read()) <= 2
+    assert rows_of(job.result(), "behind_end_datetime", "behind_zk_valid_count_op") == [(at(4 * DAY), 5)]

@@ -26,7 +26,10 @@ def spec_cells(samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT) ->
 def sensor_cells(
     samples: DataFrame, settings: ReportSettings = DEFAULT_REPORT, shared: Sequence[str] = ("control",)
 ) -> DataFrame:
-    """Bucket-sized cells with every channel that the frame has, who was running, and the `shared` signals."""
+    """Bucket-sized cells with every channel that the frame has, who was running, and the `shared` signals.
+
+    A row may stand for `held_seconds` equal ones, if these lie in one period of the bucket's `cell_width`.
+    """
     values = {
         **{column: column for column in measured_channels(samples)},
         **{f"{station}_running": is_running(station, settings.min_speed) for station in STATIONS},
@@ -45,6 +48,13 @@ def merge_sensor_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def count_rows(samples: DataFrame) -> int:
+    """How many one-second rows a sensor frame stands for."""
+    if "held_seconds" in samples.columns:
+        return samples.selectExpr("coalesce(sum(held_seconds), 0)").first()[0]
+    return samples.count()
+
+
 def measured_channels(frame: DataFrame) -> list[str]:
     """The channels that a sensor frame or its cells have. Statistics are computed for these and no others."""
     columns = frame.columns
@@ -63,4 +73,7 @@ def label_columns(frame: DataFrame, settings: ReportSettings) -> list[str]:
 
 def _single_cells(samples: DataFrame, settings: ReportSettings, width: int, values: Mapping[str, str]) -> DataFrame:
     timed = samples.select("*", *named(second=epoch_second("dt")))
-    return timed.select("line_id", *label_columns(samples, settings), *named(**cell_of("second", width), **values))
+    cell = cell_of("second", width)
+    if "held_seconds" in samples.columns:
+        cell["seconds"] += " * (shiftleft(1L, CAST(held_seconds AS INT)) - 1)"
+    return timed.select("line_id", *label_columns(samples, settings), *named(**cell, **values))

@@ -29,7 +29,7 @@ def pivot_signals(readings: DataFrame, delivery: str, signals: Sequence[str] = t
     return by_day.groupBy("line_id", "day", "dt").agg(*named(**columns)).drop("day")
 
 
-def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
+def densify(sparse: DataFrame, spans: DataFrame, period: int | None = None) -> DataFrame:
     """One row for each second that a span covers, with every signal's latest non-null value on its line.
 
     `sparse` comes from `pivot_signals`. `spans` has `line_id` and the inclusive epoch seconds `first_second` and
@@ -38,6 +38,9 @@ def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
     No grid is built or shuffled. Values are carried along the sparse rows, together with how far the coverage
     reaches, and only then does each row expand into the seconds up to the next one. So tasks are sized by the
     covered seconds, which their few sparse rows do not show.
+
+    With a `period`, the seconds for which a sparse row holds within one clock-aligned period of that length stay
+    together: the row at `dt` then stands for `held_seconds` equal rows.
     """
     signals = [column for column in sparse.columns if column not in ("line_id", "dt")]
     days = f"sequence({floor_to('first_second', DAY)}, last_second, {DAY})"
@@ -55,11 +58,13 @@ def densify(sparse: DataFrame, spans: DataFrame) -> DataFrame:
     holds_until = f"least(max(covered_until) {over(day, order, UP_TO_HERE)}, lead(second) {over(day, order)} - 1)"
     events = readings.unionByName(openings, allowMissingColumns=True).select("*", *named(day=floor_to("second", DAY)))
     timeline = in_bounded_tasks(events, covered, *day).select(*day, *order, *signals, *named(holds_until=holds_until))
+    step = period or 1
+    held = {"held_seconds": f"least(holds_until + 1, tick + {step}) - greatest(second, tick)"} if period else {}
     return (
         forward_fill(timeline, Series(["line_id"], order, "day"), signals)
         .where("holds_until >= second")
-        .select("line_id", *signals, *named(tick="explode(sequence(second, holds_until))"))
-        .select("line_id", *named(dt=wall_clock("tick")), *signals)
+        .select("*", *named(tick=f"explode(sequence({floor_to('second', step)}, holds_until, {step}))"))
+        .select("line_id", *named(dt=wall_clock("greatest(second, tick)"), **held), *signals)
     )
 
 

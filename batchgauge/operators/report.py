@@ -14,7 +14,7 @@ from batchgauge.functions.sql import named
 from batchgauge.operators.asof import asof_join
 from batchgauge.operators.batches import BATCH, sampled_pieces, trim_edges
 from batchgauge.operators.capability import bucket_start, channel_figures, channel_pieces
-from batchgauge.operators.cells import measured_channels, sensor_cells
+from batchgauge.operators.cells import count_rows, measured_channels, sensor_cells
 from batchgauge.schemas import (
     COUNT_COLUMNS,
     FIGURE_COLUMNS,
@@ -39,7 +39,7 @@ def quality_report(samples: DataFrame, records: DataFrame, settings: ReportSetti
 
     Repeated sensor rows count once, their order does not matter, and lines do not affect each other.
     """
-    figures = batch_figures(sensor_cells(samples, settings), records, settings, samples.count())
+    figures = batch_figures(sensor_cells(samples, settings), records, settings, count_rows(samples))
     return report_rows(materialize(figures), settings)
 
 

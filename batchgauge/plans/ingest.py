@@ -101,11 +101,16 @@ def sensor_archive_compaction(
 
 
 def payload_frame(
-    parsed: DataFrame, tags: DataFrame, quarantine: Quarantine, scan: ResumeScan | None = None
+    parsed: DataFrame,
+    tags: DataFrame,
+    quarantine: Quarantine,
+    scan: ResumeScan | None = None,
+    period: int | None = None,
 ) -> DataFrame:
     """The sensor frame of `parse_payloads`: a row for every second that an `ok` payload covers.
 
     With a `scan`, only seconds and entries in each line's range count, and no earlier value is carried in.
+    `period` is as for `densify`.
     """
     parsed, entries = payloads.decode_payloads(parsed, tags)
     readings = payloads.payload_readings(entries)
@@ -115,7 +120,7 @@ def payload_frame(
     if scan is not None:
         readings, spans = scan.readings(readings), scan.spans(spans)
     with alongside(parsed.sparkSession, *payloads.quarantine_jobs(parsed, entries, quarantine)):
-        return densify(pivot_signals(readings, "payload_id", _signals(tags)), spans)
+        return densify(pivot_signals(readings, "payload_id", _signals(tags)), spans, period)
 
 
 def feed_frame(readings: DataFrame, tags: DataFrame, lines: DataFrame) -> DataFrame:

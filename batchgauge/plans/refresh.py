@@ -12,6 +12,7 @@ from batchgauge.functions.clock import interval, month_of
 from batchgauge.functions.sql import named
 from batchgauge.operators import merge
 from batchgauge.operators import resume as resuming
+from batchgauge.operators.presence import cell_width
 from batchgauge.operators.report import REPORT_KEY, pack_metrics, quality_report
 from batchgauge.operators.resume import ReportState, ResumeScan
 from batchgauge.operators.standards import IS_COMPLETE
@@ -75,7 +76,8 @@ def report_refresh_job(
             landed = read_payloads(spark, data_dir, scan, archive_dir)
         else:
             landed = land_slices(plan_slices(scan.ranges()), tags, historian, landing_table(spark, folder), fetch)
-        frame = payload_frame(parse_payloads(landed, all_lines), tags, quarantine, scan)
+        parsed = parse_payloads(landed, all_lines)
+        frame = payload_frame(parsed, tags, quarantine, scan, period=cell_width(settings.bucket_seconds))
     changes = merge_into(target, quality_report(frame, scan.target_records(records), settings), state)
     if compact:
         quarantine.compact()

@@ -42,9 +42,12 @@ BATCH = (*STATION, "batch")
 PIECE = (*STATION, "first_second")
 
 
-def spec_pieces(cells: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
-    """The pieces of `spec_cells`, without samples and not yet numbered. Each day stands on its own."""
-    return collapse_days(count_along_days(spec_timeline(cells, settings)))
+def spec_pieces(cells: DataFrame, settings: ReportSettings = DEFAULT_REPORT, frame_rows: int = 0) -> DataFrame:
+    """The pieces of `spec_cells`, without samples and not yet numbered. Each day stands on its own.
+
+    Tasks are sized by `frame_rows`, the number of sensor rows behind the cells.
+    """
+    return collapse_days(count_along_days(spec_timeline(cells, settings, frame_rows)))
 
 
 def number_batches(pieces: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ STATION = ("line_id", "station")
 STATION_DAY = (*STATION, "block")
 
 
-def spec_timeline(cells: DataFrame, settings: ReportSettings) -> DataFrame:
+def spec_timeline(cells: DataFrame, settings: ReportSettings, frame_rows: int = 0) -> DataFrame:
     """The timeline of `spec_cells`."""
-    stacked = _by_station(stretches(cells, label_columns(cells, settings), MINUTE), settings)
+    stacked = _by_station(stretches(cells, label_columns(cells, settings), MINUTE, frame_rows=frame_rows), settings)
     before = f"lag(struct(bucket, batch_key)) {over(STATION_DAY, ['second'])}"
     return moments(stacked, STATION, MINUTE).select("*", *named(before=before))
 

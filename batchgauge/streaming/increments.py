@@ -80,11 +80,19 @@ class Increments:
 class MergedIncrements(Increments):
     """Increments that each have one row per key already. Only dates that several of them share are merged again."""
 
+    def counted_since(self, starts: LineStarts) -> tuple[DataFrame, int]:
+        """The rows of `since`, and how many versions they are merged from, which costs no further pass."""
+        return self._counted(starts.keep(self.table.scan(starts.first_date())))
+
     def _settled(self, versions: DataFrame) -> DataFrame:
-        by_day = versions.groupBy("plant_date").agg(*named(is_shared="min(micro_batch) < max(micro_batch)"))
-        is_shared = is_among("plant_date", [day for day, _ in by_day.where("is_shared").collect()])
+        return self._counted(versions)[0]
+
+    def _counted(self, versions: DataFrame) -> tuple[DataFrame, int]:
+        figures = named(is_shared="min(micro_batch) < max(micro_batch)", versions="count(*)")
+        days = versions.groupBy("plant_date").agg(*figures).collect()
+        is_shared = is_among("plant_date", [day.plant_date for day in days if day.is_shared])
         single = versions.where(f"NOT {is_shared}").drop("micro_batch", *SKIPPING_COLUMNS)
-        return super()._settled(versions.where(is_shared)).unionByName(single)
+        return super()._settled(versions.where(is_shared)).unionByName(single), sum(day.versions for day in days)
 
 
 class Revisions(Increments):

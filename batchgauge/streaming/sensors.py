@@ -74,15 +74,15 @@ class BatchRuns(StreamJob):
             changed = ChangedLines(fresh, MINUTE, self.runs)
             reopened = changed.marks("first_dt", place=1, mark="first_dt")
         starts, is_open = changed.earliest(reopened, MINUTE), f"(first_dt < {mark_of_row(reopened)}) IS NOT TRUE"
-        recut = self._cut(self._cells.since(starts)).where(is_open)
+        recut = self._cut(*self._cells.counted_since(starts)).where(is_open)
         self.runs.restate(recut, micro_batch, starts, is_open, **changed.notes)
 
     def result(self) -> DataFrame:
         return self.runs.read()
 
-    def _cut(self, cells: DataFrame) -> DataFrame:
+    def _cut(self, cells: DataFrame, cell_count: int) -> DataFrame:
         runs = collapse_runs(
-            number_batches(materialize(spec_pieces(cells, self._settings))),
+            number_batches(materialize(spec_pieces(cells, self._settings, frame_rows=cell_count * MINUTE))),
             STATION,
             "batch",
             "first_second",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from batchgauge.functions.clock import DAY
 from batchgauge.operators.standards import target_records
 from batchgauge.settings import ReportSettings
@@ -60,3 +62,32 @@ def test_sensor_cells_are_merged_only_on_a_date_that_increments_share(spark, tmp
     job = absorb_five_days(LiveReport(spark, str(tmp_path), records, ReportSettings(trim_buckets=0)))
     assert shuffled_rows(job._cells.read()) <= 2
     assert rows_of(job.result(), "behind_end_datetime", "behind_zk_valid_count_op") == [(at(4 * DAY), 5)]
+
+
+@pytest.fixture
+def materialized(spark, monkeypatch):
+    """The columns and the number of partitions of everything that gets materialized."""
+    frame_type, seen = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def watched(rows):
+        stored = checkpoint(rows)
+        seen.append((stored.columns, stored.rdd.getNumPartitions()))
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", watched)
+    return seen
+
+
+def absorb_history_and_a_late_row(job):
+    """Eleven cells, and then a twelfth which reopens them all."""
+    for micro_batch, seconds in enumerate((range(DAY // 4, 3 * DAY, DAY // 4), [0])):
+        job.absorb(frame(job.spark, "sensor_samples", map(sample, seconds)), micro_batch)
+    return job
+
+
+def test_batches_are_cut_in_as_many_tasks_as_the_reopened_history_needs(spark, tmp_path, monkeypatch, materialized):
+    monkeypatch.setattr("batchgauge.session.ROWS_PER_TASK", 15)
+    job = absorb_history_and_a_late_row(BatchRuns(spark, str(tmp_path)))
+    assert [tasks for columns, tasks in materialized if "closes_day" in columns] == [11, 12]
+    assert rows_of(job.result(), "first_dt", "last_dt", "row_count") == [(at(0), at(11 * DAY // 4), 12)] * 2

@@ -69,22 +69,25 @@ def sampled_pieces(
     sized by `frame_rows`, the number of sensor rows behind the cells.
     """
     columns, stations = cells.columns, stations_of(cells)
-    fields = {}
-    for name in (*MEASUREMENTS, "running"):
-        if own := {station: f"c.{station}_{name}" for station in stations if f"{station}_{name}" in columns}:
-            fields[name] = choose("station", own)
-    fields |= {name: f"c.{name}" for name in SPEEDS if name in columns}
-    fields |= {name: _of_moment_or_cell(name, f"c.{name}") for name in FLAGS if name in columns}
-
-    wanted = "cells" if keep_idle else f"filter(cells, c -> {fields.pop('running')})"
+    own = [name for name in (*MEASUREMENTS, "running") if any(f"{station}_{name}" in columns for station in stations)]
+
+    def samples_at(station: str) -> str:
+        fields = {name: f"c.{station}_{name}" if f"{station}_{name}" in columns else "NULL" for name in own}
+        fields |= {name: f"c.{name}" for name in SPEEDS if name in columns}
+        fields |= {name: _of_moment_or_cell(name, f"c.{name}") for name in FLAGS if name in columns}
+        wanted = "cells" if keep_idle else f"filter(cells, c -> {fields.pop('running')})"
+        return _samples(wanted, fields)
+
+    # Spark interprets lambdas, so the station is chosen once per moment and not for each value of each cell.
+    samples = choose("station", {station: samples_at(station) for station in stations})
     timeline = anchored_timeline(cells, records, settings, settings.bucket_seconds, frame_rows)
-    return _pieces(timeline, f"CASE WHEN NOT before.bucket <=> bucket THEN {wanted} END", fields)
+    return _pieces(timeline, f"CASE WHEN NOT before.bucket <=> bucket THEN {samples} END")
 
 
 def target_pieces(cells: DataFrame, records: DataFrame, settings: ReportSettings = DEFAULT_REPORT) -> DataFrame:
     """Pieces of `spec_cells` whose samples cover every sensor row, as the bits `seconds`."""
     seconds = _of_moment_or_cell("seconds", f"shiftright(c.seconds, {first_offset('c.seconds')})")
-    return _pieces(anchored_timeline(cells, records, settings, MINUTE), "cells", {"seconds": seconds})
+    return _pieces(anchored_timeline(cells, records, settings, MINUTE), _samples("cells", {"seconds": seconds}))
 
 
 def drop_idle(pieces: DataFrame) -> DataFrame:
@@ -180,10 +183,14 @@ def _of_moment_or_cell(of_moment: str, of_cell: str) -> str:
     return f"if(size(cells) = 1, {of_moment}, {of_cell})"
 
 
-def _pieces(timeline: DataFrame, sampled_cells: str, fields: Mapping[str, str]) -> DataFrame:
-    """Pieces with a sample for each cell `c` in the array `sampled_cells` of each moment."""
+def _samples(cells: str, fields: Mapping[str, str]) -> str:
+    """An array with a sample for each cell `c` in some `cells` of a moment."""
     second = _of_moment_or_cell("second", f"c.cell + {first_offset('c.seconds')}")
-    samples = f"transform({sampled_cells}, c -> {record(second=second, records_seen='records_seen', **fields)})"
+    return f"transform({cells}, c -> {record(second=second, records_seen='records_seen', **fields)})"
+
+
+def _pieces(timeline: DataFrame, samples: str) -> DataFrame:
+    """Pieces with the array `samples` of each moment."""
     pieces = materialize(
         collapse_days(
             count_along_days(timeline, records_seen="count(anchored)").select("*", *named(samples=samples)),

@@ -45,10 +45,12 @@ class LineStarts:
     def keep(self, rows: DataFrame, time: str | None = None) -> DataFrame:
         """The rows of these lines that are not before their line's start, by the columns that `time_filter` names.
 
-        Beside the exact test goes one of plain comparisons, which Spark can hand on to the source.
+        Beside the exact test goes one of plain comparisons, which Spark can hand on to the source. Looking up a line
+        is slow, so only rows before the latest of all starts do it.
         """
         reaches = partial(time_filter, rows.columns, time, ">=")
-        return rows.where(f"({bounds_by_line('line_id', self.seconds, reaches)}) AND {reaches(self.second())}")
+        exact = f"{reaches(max(self.seconds.values(), default=0))} OR {reaches(self.second())}"
+        return rows.where(f"({bounds_by_line('line_id', self.seconds, reaches)}) AND ({exact})")
 
     def _map(self) -> str:
         entries = ", ".join(f"{line}L, {second}L" for line, second in self.seconds.items())

@@ -81,7 +81,10 @@ def stretches(
         breaks.append(f"cell + {first_offset('seconds')} - lag({last_second}) {in_order} > {longest_gap}")
 
     content = [column for column in cells.columns if column not in ("line_id", "cell", *labels)]
-    placed = cells.select("*", *named(block=floor_to("cell", block_seconds), bucket=floor_to("cell", bucket_seconds)))
+    places = named(block=floor_to("cell", block_seconds), bucket=floor_to("cell", bucket_seconds))
+    # Packed beforehand, a cell's values are copied as one block by the sort, the windows and the aggregation.
+    packed = named(content=f"struct(cell, {', '.join(content)})")
+    placed = cells.select("line_id", "cell", "seconds", *labels, *places, *packed)
     return (
         in_bounded_tasks(placed, frame_rows / _ROWS_PER_CELL, *day)
         .select("*", *named(breaks=" OR ".join(breaks)))
@@ -89,7 +92,7 @@ def stretches(
         .groupBy(*day, "stretch", *labels)
         .agg(
             *named(
-                cells=f"sort_array(collect_list(struct(cell, {', '.join(content)})))",
+                cells="sort_array(collect_list(content))",
                 last_second=f"max(cell) + {last_offset('max_by(seconds, cell)')}",
                 row_count="sum(bit_count(seconds))",
             )

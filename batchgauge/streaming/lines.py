@@ -71,6 +71,12 @@ class ChangedLines:
         return LineStarts({line: second - second % width for line, second in seconds.items()})
 
 
+def edge_cells(samples: DataFrame) -> DataFrame:
+    """Each line's first and last second in a sensor frame, which is all that `ChangedLines` needs of its cells."""
+    spans = samples.groupBy("line_id").agg(*named(edges="array(min(dt), max(dt))"))
+    return spans.selectExpr("line_id", "explode(edges) AS dt").select("line_id", *named(cell=epoch_second("dt")))
+
+
 def mark_of_row(marks: dict[str, LineStarts]) -> str:
     """An expression for the mark of a row's line and station, as a time; null if there is none."""
     return wall_clock(choose("station", {station: own.second() for station, own in marks.items()}))

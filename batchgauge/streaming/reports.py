@@ -9,6 +9,7 @@ from batchgauge.functions.sql import named
 from batchgauge.operators.cells import sensor_cells
 from batchgauge.operators.line_starts import LineStarts, bounds_by_line
 from batchgauge.operators.merge import distinct_versions
+from batchgauge.operators.presence import cell_width
 from batchgauge.operators.replay import latest_values
 from batchgauge.operators.report import REPORT_KEY, batch_figures, conform, report_rows
 from batchgauge.operators.standards import ANCHOR_SECOND
@@ -18,7 +19,7 @@ from batchgauge.session import alongside, materialize
 from batchgauge.settings import DEFAULT_REPORT, ReportSettings
 from batchgauge.streaming.increments import Increments, Revisions
 from batchgauge.streaming.job import StreamJob
-from batchgauge.streaming.lines import ChangedLines, mark_of_row
+from batchgauge.streaming.lines import ChangedLines, edge_cells, mark_of_row
 from batchgauge.streaming.sensors import cell_table
 from batchgauge.streaming.targets import ArchivedTargets
 
@@ -49,15 +50,17 @@ class LiveReport(StreamJob):
         self.report = Revisions(spark, f"{output_dir}/quality_report", ["behind_end_datetime", "line_id"])
 
     def absorb(self, increment: DataFrame, micro_batch: int) -> None:
-        settings, fresh = self._settings, materialize(sensor_cells(increment, self._settings))
+        settings, fresh = self._settings, sensor_cells(increment, self._settings)
         with alongside(self.spark, lambda: self._cells.append(fresh, micro_batch)):
             new_anchors, loads = self._new_targets()
-            changed = ChangedLines(fresh, settings.bucket_seconds, self._figures, new_anchors)
+            changed = ChangedLines(edge_cells(increment), settings.bucket_seconds, self._figures, new_anchors)
             # The last batch that starts before the new rows may still be open there. The one before it is not.
             settled_ends = changed.marks("start_datetime", place=2, mark="end_datetime")
         starts, is_open = changed.earliest(settled_ends), f"(start_datetime <= {mark_of_row(settled_ends)}) IS NOT TRUE"
 
-        figures = batch_figures(self._cells.since(starts), self._records_from(starts), settings).where(is_open)
+        cells, cell_count = self._cells.counted_since(starts)
+        frame_rows = cell_count * cell_width(settings.bucket_seconds)
+        figures = batch_figures(cells, self._records_from(starts), settings, frame_rows).where(is_open)
         if self._figures.table.exists:
             partners = self._figures.since(starts.earlier(settings.pairing_window))
             figures = figures.unionByName(partners.where(f"NOT {is_open}"))

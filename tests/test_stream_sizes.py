@@ -91,3 +91,12 @@ def test_batches_are_cut_in_as_many_tasks_as_the_reopened_history_needs(spark, t
     job = absorb_history_and_a_late_row(BatchRuns(spark, str(tmp_path)))
     assert [tasks for columns, tasks in materialized if "closes_day" in columns] == [11, 12]
     assert rows_of(job.result(), "first_dt", "last_dt", "row_count") == [(at(0), at(11 * DAY // 4), 12)] * 2
+
+
+def test_the_live_report_stores_cells_once_and_recomputes_in_bounded_tasks(spark, tmp_path, monkeypatch, materialized):
+    monkeypatch.setattr("batchgauge.session.ROWS_PER_TASK", 2)
+    records = target_records(frame(spark, "front_standards"), frame(spark, "behind_standards"))
+    job = absorb_history_and_a_late_row(LiveReport(spark, str(tmp_path), records, ReportSettings(trim_buckets=0)))
+    assert [tasks for columns, tasks in materialized if "closes_day" in columns] == [14, 15]
+    assert not any("cell" in columns for columns, _ in materialized)
+    assert rows_of(job.result(), "behind_start_datetime", "behind_zk_valid_count_op") == [(at(0), 12)]
